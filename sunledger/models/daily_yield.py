@@ -53,7 +53,7 @@ class DailyYieldModel:
         by_design = LinearModel.fit(working, design.design_features(), "daily_yield", design.UNTRAINED)
 
         ratio = F.try_divide(F.sum("daily_yield"), F.sum(design.expected_yield(by_design)))
-        observed = dict(working.groupBy("sky").agg(F.round(ratio, 6)).dropna().collect())
+        observed = dict(working.groupBy("sky").agg(F.round(ratio, 6).alias("factor")).dropna().collect())
         sky_factors = {sky: observed.get(sky, 1.0) for sky in solar.SKIES}
 
         weeks = working.groupBy("sid", F.trunc("gen_date", "week").alias("week")).agg(

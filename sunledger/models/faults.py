@@ -45,7 +45,7 @@ def sky_factors(readings: DataFrame) -> dict[str, float]:
     """What each of `SKIES` typically yields, relative to the mean day of the same system and month."""
     month = Window.partitionBy("sid", F.trunc("gen_date", "month"))
     shares = readings.select("sky", (F.col("productive") / F.avg("productive").over(month)).alias("share"))
-    observed = dict(shares.groupBy("sky").agg(F.round(F.avg("share"), 4)).dropna().collect())
+    observed = dict(shares.groupBy("sky").agg(F.round(F.avg("share"), 4).alias("factor")).dropna().collect())
     return {sky: observed.get(sky) or 1.0 for sky in SKIES}
 
 

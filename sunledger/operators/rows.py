@@ -30,32 +30,30 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """The row with the least `order` for each key. Rows that tie on it must be copies.
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first rows of each group, numbered from 1 in `position`.
 
-    This is an aggregate, so a hot key shrinks to one row per task before the shuffle. There is one
-    aggregate per column, so columns that nobody reads are still pruned from the scan.
+    Spark applies the limit in every task before the shuffle (a partial WindowGroupLimit), so a hot
+    group shrinks where it is read and never meets in one task.
     """
-    others = [name for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*[F.min_by(name, order).alias(name) for name in others])
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """The first row for each key. Rows that tie in the order must be copies."""
+    return top_per_group(rows, key, order, 1).drop("position")
 
 
 def live_rows(rows: DataFrame, table: Table) -> DataFrame:
     """One row per natural key: the one with the lowest pk, which is the one that updates reach.
 
     This leaves a system at most one row per period, so the calendar bounds any later window over
-    one system, however many rows it had.
-    """
-    return first_per_key(rows, table.key, "pk")
-
-
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first rows of each group, numbered from 1 in `position`.
-
-    Spark applies the limit in every task before the shuffle, so a large group never meets in one.
+    one system, however many rows it had. There is one aggregate per column, so that a report on one
+    or two measures prunes the rest and runs as a hash aggregate.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    others = [name for name in rows.columns if name not in table.key]
+    return rows.groupBy(*table.key).agg(*[F.expr(f"min_by(`{name}`, pk) AS `{name}`") for name in others])
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -23,6 +23,12 @@ UNKNOWN_COUNTRY = "_unknown"
 # Files with line breaks inside values can't be split for reading, so they are kept to a task's size.
 ROWS_PER_FILE = 2_000_000
 
+# File systems allow 255 bytes in a name, and escaping can triple a character. A longer country name
+# is cut short and given a mark and a hash; its full form is in the country's own file.
+_MAX_NAME_BYTES = 80
+_CUT_NAME_CHARACTERS = 40
+_CUT_MARK = "~~"
+
 _FORMAT = {
     "header": True,
     "escape": '"',
@@ -47,10 +53,16 @@ def _restore(text: str) -> Column:
     return F.regexp_replace(text, r"\A\\(\\+N)\z", "$1")
 
 
+def _folder_name(country_name: str) -> Column:
+    name = F.lower(country_name)
+    cut = F.concat(F.substring(name, 1, _CUT_NAME_CHARACTERS), F.lit(_CUT_MARK), F.sha2(name, 256))
+    return F.when(F.octet_length(name) <= _MAX_NAME_BYTES, name).otherwise(cut)
+
+
 def _with_country(store: Store, table: Table) -> DataFrame:
     rows = store.read(table)
     if table is COUNTRIES:
-        return rows.withColumn("country", F.lower("country_name"))
+        return rows.withColumn("country", _folder_name("country_name"))
     parents = _with_country(store, table.parent).select(F.col("sid").alias(table.parent_column), "country")
     return rows.join(parents, table.parent_column, "left").fillna({"country": UNKNOWN_COUNTRY})
 
@@ -72,11 +84,19 @@ def export_csv(store: Store, output: str) -> str:
 
 
 def read_csv_export(spark: SparkSession, output: str, table: Table | str) -> DataFrame:
-    """One table of the latest finished export, with its declared columns and `country`, the folder's name."""
-    table = declared(table)
+    """One table of the latest finished export, with its declared columns and the lower-cased `country`."""
     latest = Folder(spark, output).latest_finished()
     if latest is None:
         raise FileNotFoundError(f"no finished export in {output}")
+    rows = _read_files(spark, latest.path, declared(table))
+    if not Folder(spark, latest.path).holds_any(f"{COUNTRIES.name}/*{_CUT_MARK}*"):
+        return rows
+    names = _read_files(spark, latest.path, COUNTRIES).select("country", F.lower("country_name").alias("full_name"))
+    with_names = rows.join(names.distinct(), "country", "left").withColumn("country", F.coalesce("full_name", "country"))
+    return with_names.select(*rows.columns)
+
+
+def _read_files(spark: SparkSession, export: str, table: Table) -> DataFrame:
     reader = spark.read.schema(table.schema.add("country", TEXT)).options(**_FORMAT, multiLine=True, mode="FAILFAST")
     # Spark stores an empty folder name as null.
-    return _map_text(reader.csv(f"{latest.path}/{table.name}"), table, _restore).fillna({"country": ""})
+    return _map_text(reader.csv(f"{export}/{table.name}"), table, _restore).fillna({"country": ""})

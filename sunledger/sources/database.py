@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from sunledger.functions.units import finite
 from sunledger.operators.rows import flag_parent, having_parent, lacking_parent, union_all
 from sunledger.runtime import concurrently, is_local, scratch_folder
 from sunledger.schemas import BIGINT, COUNTRIES, DATE, DOUBLE, INT, MEASURE, SERIES, SYSTEMS, TEXT, Table
@@ -66,6 +67,10 @@ class Database:
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls(f"jdbc:derby:{path};create=true")
 
+    @property
+    def holds_non_finite_numbers(self) -> bool:
+        return self.url.startswith("jdbc:postgresql:")
+
     @property
     def text_type(self) -> str:
         """The SQL type for text of any length."""
@@ -146,7 +151,10 @@ def insert_new_rows(rows: DataFrame, database: Database, table: Table) -> None:
 
     Each task commits its rows in one transaction. If its executor is lost just after that, Spark's
     retry of the task runs into the primary key; the write is then planned again from what has arrived.
+    NaN and the infinities become null in a database that has no such values.
     """
+    if not database.holds_non_finite_numbers:
+        rows = rows.withColumns({name: finite(name) for name, kind in table.columns.items() if kind == DOUBLE})
     options = database.options(dbtable=table.name, batchsize=10_000, isolationLevel="READ_COMMITTED")
     for attempts_left in reversed(range(WRITE_ATTEMPTS)):
         present = read_database_table(rows.sparkSession, database, table.name)

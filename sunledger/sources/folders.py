@@ -33,6 +33,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(f"{self.path}/{name}"))
 
+    def holds_any(self, pattern: str) -> bool:
+        """Whether anything below matches a glob pattern."""
+        return bool(self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")))
+
     def numbered(self) -> list[NumberedFolder]:
         """The numbered folders directly below, finished or not, newest first."""
         if not self.holds(""):

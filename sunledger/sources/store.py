@@ -64,7 +64,7 @@ class Store:
         if change_sets:
             changed = union_all(change_sets)
             if len(change_sets) > 1:
-                changed = first_per_key(changed, table.row_key, -F.col(WRITE_NO))
+                changed = first_per_key(changed, table.row_key, F.desc(WRITE_NO))
             rows = rows.join(union_all(change_sets), list(table.row_key), "left_anti").unionByName(changed)
         return rows.select(*(table.stored_schema.names if with_origins else table.columns))
 
@@ -74,7 +74,7 @@ class Store:
         folders = self._read_folders(table)
         if len(folders) == 1:
             return folders[0] if table.row_key == table.key else live_rows(folders[0], table)
-        return first_per_key(union_all(folders), table.key, F.struct(*table.row_key, -F.col(WRITE_NO)))
+        return first_per_key(union_all(folders), table.key, *table.row_key, F.desc(WRITE_NO))
 
     def history(self, table: Table | str) -> DataFrame:
         """The rows of a table along with versions since replaced. Keys never change, so this is the cheap way to them."""

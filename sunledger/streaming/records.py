@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.operators import merge, validate
-from sunledger.operators.rows import top_per_group
+from sunledger.operators.rows import first_per_key
 from sunledger.plans import records
 from sunledger.plans.upsert import upsert
 from sunledger.runtime import concurrently
@@ -61,7 +61,7 @@ def patch_batch(batch: DataFrame, store: Store) -> None:
     write_rejects = partial(records.write_rejects, store, screened.where(~must_wait), SCRAPED_SYSTEMS)
     concurrently(store.spark, [partial(upsert, store, SYSTEMS, updates), write_rejects])
     # Written last: a detail may only stop waiting once it is in the system table.
-    newest = top_per_group(screened.where(must_wait), WAITING_DETAILS.key, [F.desc("crawl_id"), F.desc("record_id")], 1)
+    newest = first_per_key(screened.where(must_wait), WAITING_DETAILS.key, F.desc("crawl_id"), F.desc("record_id"))
     store.replace(WAITING_DETAILS, newest.select(*WAITING_DETAILS.columns))
 
 
