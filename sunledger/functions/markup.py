@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 # What marks the parts of the site's pages.
@@ -23,18 +24,26 @@ MAP_CENTRE = re.compile(r"center:\s*\[([0-9.-]+),\s*([0-9.-]+)\]")
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ROW_BOUNDARIES = frozenset("tr thead tbody tfoot".split())
 
+_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
 _TAG_END = r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
+
+# Most of a page is rows whose cells hold nothing but text and inline tags. Such a row is one token.
+_INLINE_TAG = r"""</?(?:a|b|i|br|img|span)(?:\ [a-z]++="[^"<]*+")*+>"""
+_PLAIN_CELL = re.compile(rf"<td>(?:{_INLINE_TAG})*+([^<]*+)", _FLAGS)
+_PLAIN_ROW = rf"""tr(?:\ class="[a-z]*+")?>
+    (?:<td>[^<]*+(?:</td>|(?:{_INLINE_TAG}[^<]*+)*+(?:</td>)?+))++
+    (?:</tr>|(?=<tr[\s>]))"""
+
 _TOKEN = re.compile(
-    rf"""(?:
-        ((?:<td>[^<]*+(?:</td>|(?=<t[dr][\s>])))++)    # a run of cells with plain text: most of any page
-      | <(script|style|textarea|title)(?=[\s/>]){_TAG_END}(.*?)(?:</\2(?=[\s/>])[^>]*+>?|\Z)
-      | <(/?)([a-z][^\s/>]*+){_TAG_END}
-      | <!--(?:-?>|.*?(?:--!?>|\Z))
-      | <[!?/][^>]*+>?
-    )((?:[^<]++|<(?![a-z/!?]))*+)                      # the text up to the next token""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    rf"""<(?:
+        ({_PLAIN_ROW})
+      | (script|style|textarea|title)(?=[\s/>]){_TAG_END}((?:[^<]++|<(?!/\2[\s/>]))*+)[^>]*+>?
+      | (/?)([a-z][^\s/>]*+){_TAG_END}
+      | !--(?:-?>|.*?(?:--!?>|\Z))
+      | [!?/][^>]*+>?
+    )([^<]*+(?:<(?![a-z/!?])[^<]*+)*+)    # the text up to the next token""",
+    _FLAGS,
 )
-_PLAIN_CELL = re.compile(r"<[tT][dD]>([^<]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _QUERY_AMPERSAND = re.compile(r"&(?=\w+=)", re.ASCII)
 
@@ -49,8 +58,9 @@ def _decode(text: str) -> str:
 def _attribute(attributes: str, wanted: str) -> str | None:
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
+            value = double_quoted or single_quoted or bare
             # In an attribute, `&copy=1` is a URL parameter and not an entity.
-            return _decode(_QUERY_AMPERSAND.sub("&amp;", double_quoted or single_quoted or bare))
+            return _decode(_QUERY_AMPERSAND.sub("&amp;", value)) if "&" in value else value
     return None
 
 
@@ -63,6 +73,7 @@ class _Anchor:
 @dataclass
 class _LadderRow:
     cells: list[str | None]
+    outer: _LadderRow | None
     link: _Anchor | None = None
 
     def as_record(self) -> dict[str, str | None]:
@@ -80,19 +91,35 @@ class _Scope:
 
     outer: _Scope | None = None
     holds_data: bool = False
-    cells: list[str | None] | None = None
     ladder_row: _LadderRow | None = None
+    cells: list[str | None] | None = None
     in_cell: bool = False
     elements: list[str] = field(default_factory=list)
+    open_counts: Counter[str] = field(default_factory=Counter)
     anchor: _Anchor | None = None
 
+    def open_element(self, name: str) -> None:
+        self.elements.append(name)
+        self.open_counts[name] += 1
+
+    def close_element(self, name: str) -> bool:
+        """Close the innermost element of that name, and all inside it. False if none is open."""
+        closed = None
+        while self.open_counts.get(name) and closed != name:
+            closed = self.elements.pop()
+            self.open_counts[closed] -= 1
+        return closed is not None
+
     def close_cell(self) -> None:
         self.in_cell = False
-        self.elements.clear()
+        if self.elements:
+            self.elements.clear()
+            self.open_counts.clear()
 
     def close_row(self) -> None:
         self.close_cell()
-        self.cells = self.ladder_row = None
+        self.cells = None
+        self.ladder_row = self.outer and self.outer.ladder_row
 
     def offer_text(self, text: str) -> None:
         """Give the text to every open cell, in this table and around it, that has none yet."""
@@ -115,6 +142,19 @@ class _PageReader:
         self.scope = _Scope()
         self.at_first_child = True
 
+    def read(self, markup: str) -> None:
+        for row, text_element, _, content, closing, name, attributes, text in _TOKEN.findall(markup):
+            if closing:
+                self.end(name.lower())
+            elif name:
+                self.start(name.lower(), attributes)
+            elif row:
+                self.plain_row(row)
+            elif text_element:
+                self.text_element(text_element.lower(), content)
+            if text:
+                self.text(_decode(text) if "&" in text else text)
+
     def start(self, name: str, attributes: str) -> None:
         scope = self.scope
         if name in ("td", "th"):
@@ -129,9 +169,10 @@ class _PageReader:
         elif name == "a":
             self._start_anchor(attributes)
         elif name == "table":
-            self.scope = _Scope(scope, scope.holds_data or _attribute(attributes, "id") == DATA_TABLE_ID)
+            holds_data = scope.holds_data or _attribute(attributes, "id") == DATA_TABLE_ID
+            self.scope = _Scope(scope, holds_data, scope.ladder_row)
         elif name not in _VOID_ELEMENTS:
-            scope.elements.append(name)
+            scope.open_element(name)
         elif name == "input" and scope.in_cell and not scope.elements and len(scope.cells) == FORM_VALUE_CELL:
             if (value := _attribute(attributes, "value")) is not None:
                 self.form_values.append(value)
@@ -143,19 +184,17 @@ class _PageReader:
         if scope.holds_data:
             self.table_rows.append(scope.cells)
         if attributes and LADDER_CLASSES.intersection((_attribute(attributes, "class") or "").split()):
-            scope.ladder_row = _LadderRow(scope.cells)
+            scope.ladder_row = _LadderRow(scope.cells, scope.ladder_row)
             self.ladder_rows.append(scope.ladder_row)
 
     def _start_anchor(self, attributes: str) -> None:
         scope = self.scope
-        if "a" in scope.elements:
-            self.end("a")
-        scope.elements.append("a")
-        anchor = scope.anchor = _Anchor(attributes)
-        while scope and self.at_first_child:
-            if scope.ladder_row and not scope.ladder_row.link:
-                scope.ladder_row.link = anchor
-            scope = scope.outer
+        scope.close_element("a")
+        scope.open_element("a")
+        scope.anchor = _Anchor(attributes)
+        row = scope.ladder_row if self.at_first_child else None
+        while row and not row.link:
+            row.link, row = scope.anchor, row.outer
 
     def end(self, name: str) -> None:
         scope = self.scope
@@ -165,10 +204,7 @@ class _PageReader:
             scope.close_row()
         elif name == "table" and scope.outer:
             self.scope = scope.outer
-        elif name in scope.elements:
-            while scope.elements.pop() != name:
-                pass
-        else:
+        elif not scope.close_element(name):
             return
         self.at_first_child = False
 
@@ -180,16 +216,19 @@ class _PageReader:
             if self.next_href is None and NEXT_LABEL in text:
                 self.next_href = _attribute(scope.anchor.attributes, "href") or ""
 
-    def plain_cells(self, markup: str) -> None:
+    def plain_row(self, markup: str) -> None:
         scope = self.scope
-        self.end("td")
+        self.start("tr", "")
+        if scope.ladder_row or NEXT_LABEL in markup or "&#" in markup:
+            # One of its anchors may matter, so the row's content is read tag by tag after all.
+            self.read(markup)
+            return
         texts = _PLAIN_CELL.findall(markup)
-        if "&" in markup:
-            texts = [_decode(text) for text in texts]
-        if scope.cells is not None:
-            scope.cells += [text or None for text in texts]
+        scope.cells += [text or None for text in (map(_decode, texts) if "&" in markup else texts)]
+        scope.close_row()
         if first_text := next(filter(None, texts), None):
-            scope.offer_text(first_text)
+            scope.offer_text(_decode(first_text))
+        self.at_first_child = False
 
     def text_element(self, name: str, content: str) -> None:
         if name == "script" and self.map_script is None and MAP_MARKER in content:
@@ -202,17 +241,7 @@ class _PageReader:
 def read_page(markup: str) -> dict[str, object]:
     """The data rows, ladder rows, form values, map centre and Next link of a page. Never raises."""
     page = _PageReader()
-    for cells, text_element, _, content, closing, name, attributes, text in _TOKEN.findall(markup):
-        if closing:
-            page.end(name.lower())
-        elif name:
-            page.start(name.lower(), attributes)
-        elif cells:
-            page.plain_cells(cells)
-        elif text_element:
-            page.text_element(text_element.lower(), content)
-        if text:
-            page.text(_decode(text) if "&" in text else text)
+    page.read(markup)
     centre = MAP_CENTRE.search(page.map_script or "")
     return {
         "data_rows": page.table_rows[HEADER_ROWS:],

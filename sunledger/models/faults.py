@@ -37,6 +37,9 @@ _MIN_DEVIATION = 0.03
 # The median absolute deviation of a normal distribution, in standard deviations.
 _NORMAL_MAD = 0.6745
 
+# Normal behaviour is learned from weeks of at least, and days of at most, this share of a first rough curve.
+_NORMAL_FROM, _NORMAL_UP_TO = 0.88, 2.5
+
 # Below this expected yield in kWh per kW, as in a polar winter, a day tells nothing.
 _MIN_EXPECTED_YIELD = 0.3
 
@@ -49,20 +52,25 @@ def sky_factors(readings: DataFrame) -> dict[str, float]:
     return {sky: observed.get(sky) or 1.0 for sky in SKIES}
 
 
+def _with_week_median(days: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add the median of the non-null values in the seven days around each day, if there are enough."""
+    size = F.size("week")
+    median = F.when(size >= MIN_READINGS_PER_WEEK, F.get(F.sort_array("week"), F.shiftright(size, 1)))
+    week = F.collect_list(value).over(by_day().rangeBetween(-3, 3))
+    return days.withColumn("week", week).withColumn(name, median).drop("week")
+
+
 def _with_expected_yield(readings: DataFrame) -> DataFrame:
-    """Add `expected`. The curve is fitted twice, the second time without the days far off the first."""
+    """Add `expected`. Faults drag a curve down, so it is fitted again without the weeks that fall below it."""
     factor = F.coalesce(look_up(F.col("sky"), sky_factors(readings)), F.lit(1.0))
-    levelled = readings.withColumn("sky_factor", factor).withColumn("level", F.col("productive") / F.col("sky_factor"))
-    normal = F.when((F.col("level") / F.col("rough_curve")).between(0.75, 1.75), F.col("level"))
-    fitted = seasons.with_curve(seasons.with_curve(levelled, F.col("level"), "rough_curve"), normal, "curve")
+    level = F.col("productive") / F.col("sky_factor")
+    rough = seasons.with_curve(readings.withColumn("sky_factor", factor), level, "rough_curve")
+    rough = _with_week_median(rough, level / F.col("rough_curve"), "rough_health")
+    is_normal = (F.coalesce("rough_health", F.lit(1.0)) >= _NORMAL_FROM) & (level <= _NORMAL_UP_TO * F.col("rough_curve"))
+    fitted = seasons.with_curve(rough, F.when(is_normal, level), "curve")
     return fitted.withColumn("expected", F.col("curve") * F.col("sky_factor"))
 
 
-def _median_of_week(readings: Column) -> Column:
-    size = F.size(readings)
-    return F.when(size >= MIN_READINGS_PER_WEEK, F.get(F.sort_array(readings), F.shiftright(size, 1)))
-
-
 def score_days(days: DataFrame, systems: DataFrame) -> DataFrame:
     """One row per live day with a yield of zero or more.
 
@@ -81,11 +89,10 @@ def score_days(days: DataFrame, systems: DataFrame) -> DataFrame:
     cause = F.when(F.col("health") == 0, OUTAGE).when(loss >= STRING_LOSS, FAILED_STRING).otherwise(SOILING_OR_SHADE)
     is_fault = (F.col("health") == 0) | ((F.col("fault_score") >= ALARM_SCORE) & (loss >= MIN_LOSS))
     lost = F.when(is_fault, F.greatest(expected - efficiency, F.lit(0.0)) * F.col("kw"))
+    judged = _with_expected_yield(materialize(readings, "readings"))
+    judged = judged.withColumn("health", F.when(can_judge, efficiency / expected))
     return (
-        _with_expected_yield(materialize(readings, "readings"))
-        .withColumn("health", F.when(can_judge, efficiency / expected))
-        .withColumn("week", F.collect_list(F.when(F.col("health") > 0, F.col("health"))).over(by_day().rangeBetween(-3, 3)))
-        .withColumn("week_health", _median_of_week(F.col("week")))
+        _with_week_median(judged, F.when(F.col("health") > 0, F.col("health")), "week_health")
         .withColumn("fault_score", loss / deviation)
         .join(systems.select("sid", capacity_kw().alias("kw")), "sid", "left")
         .select(

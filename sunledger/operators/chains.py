@@ -45,13 +45,25 @@ def follow_links(links: DataFrame, max_pages_per_task: int = MAX_PAGES_PER_TASK)
         return _follow_in_tasks(links)
     oversized = checkpoint(oversized)
     small = _follow_in_tasks(links.join(oversized, LISTING_SCOPE, "left_anti"))
-    return small.unionByName(_follow_with_joins(checkpoint(links.join(oversized, LISTING_SCOPE, "left_semi"))))
+    large = checkpoint(links.distinct().join(oversized, LISTING_SCOPE, "left_semi"))
+    return small.unionByName(_follow_with_joins(large))
+
+
+def released_places(listings: DataFrame) -> DataFrame:
+    """The pages whose rows may be loaded, which are those of complete listings, with their `page_no`.
+
+    Listings can run into each other, and a shared page counts where it is newest. A ladder page is
+    kept once per listing, with its `first_url`, because the first page says which country it is about.
+    """
+    ladder_start = F.when(F.col("kind") == "ladder", F.col("first_url")).alias("first_url")
+    complete = listings.where(F.col("ending") == COMPLETE)
+    return complete.groupBy(*LISTING_SCOPE, "url", ladder_start).agg(F.max("page_no").alias("page_no"))
 
 
 def with_unreached(listings: DataFrame, links: DataFrame) -> DataFrame:
     """The listings' rows, plus one row with an empty `first_url` for each page that none of them reaches."""
     page = [*LISTING_SCOPE, "url"]
-    return links.select(*page).join(listings, page, "left").fillna({"first_url": "", "ending": UNREACHED})
+    return links.select(*page).distinct().join(listings, page, "left").fillna({"first_url": "", "ending": UNREACHED})
 
 
 def _walk(links: list[dict]) -> Iterator[dict]:
@@ -72,7 +84,7 @@ def _follow_in_tasks(links: DataFrame) -> DataFrame:
     def walks(groups: pa.Array) -> pa.Array:
         return pa.array([list(_walk(group.as_py())) for group in groups], walks_type)
 
-    groups = links.groupBy(*LISTING_SCOPE).agg(F.collect_list(F.struct("url", "next_url", "is_first")).alias("links"))
+    groups = links.groupBy(*LISTING_SCOPE).agg(F.collect_set(F.struct("url", "next_url", "is_first")).alias("links"))
     return (
         groups.select(*LISTING_SCOPE, F.inline(walks("links")))
         .withColumns({"first_url": F.get("urls", 0), "page_count": F.size("urls")})

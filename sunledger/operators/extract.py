@@ -1,8 +1,9 @@
-"""From shredded pages to updates for the store's tables, and to the rows that must be set aside."""
+"""From shredded pages to updates for the store's tables, and to the rows that must be set aside.
 
-from __future__ import annotations
+Updates are as `merge.changed_rows` takes them, and `places` as `chains.released_places` gives them.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from sunledger.functions.text import fold, trim
 from sunledger.operators import normalize, validate
 from sunledger.operators.merge import origin
 from sunledger.operators.pages import PAGE_KEY
-from sunledger.operators.rows import flag_parent, having_parent, named, union_all
+from sunledger.operators.rows import flag_parent, union_all
 from sunledger.schemas import BIGINT, INT, TEXT, Table
 
 # `row_no` counts a page's data rows or ladder rows from 1, and is 0 where the whole page is meant.
@@ -31,14 +32,6 @@ REJECTED_ROWS = Table(
 )
 
 
-@dataclass(frozen=True)
-class Extraction:
-    """Updates as `merge.changed_rows` takes them, and `REJECTED_ROWS` rows, which may repeat."""
-
-    updates: DataFrame
-    rejects: DataFrame
-
-
 def _rejects(screened: DataFrame, raw_values: Column) -> DataFrame:
     rejected = screened.where(F.col("reason").isNotNull())
     return rejected.withColumn("raw_values", F.to_json(raw_values)).select(*REJECTED_ROWS.columns)
@@ -67,22 +60,21 @@ def countries(pages: DataFrame) -> DataFrame:
     return _named_first_pages(pages).select(F.col("owner_sid").alias("sid"), "country_name", page_origin.alias("origin"))
 
 
-def named_by_first_page(listings: DataFrame, pages: DataFrame) -> DataFrame:
-    """Listings with the `country_name` on their own first page, which a later renaming doesn't affect."""
+def named_by_first_page(places: DataFrame, pages: DataFrame) -> DataFrame:
+    """Ladder places with the `country_name` on their listing's first page, which a later renaming doesn't affect."""
     names = _named_first_pages(pages).select("crawl_id", F.col("url").alias("first_url"), "country_name").distinct()
-    return listings.where(F.col("kind") == "ladder").join(names, ["crawl_id", "first_url"], "left")
+    return places.where(F.col("kind") == "ladder").join(names, ["crawl_id", "first_url"], "left")
 
 
-def named_by_store(listings: DataFrame, stored_countries: DataFrame) -> DataFrame:
-    """Listings with the stored `country_name` of their owner."""
+def named_by_store(places: DataFrame, stored_countries: DataFrame) -> DataFrame:
+    """Ladder places with the stored `country_name` of their owner."""
     names = stored_countries.select(F.col("sid").alias("owner_sid"), "country_name")
-    return listings.where(F.col("kind") == "ladder").join(names, "owner_sid", "left")
+    return places.where(F.col("kind") == "ladder").join(names, "owner_sid", "left")
 
 
-def listed_systems(pages: DataFrame, named_listings: DataFrame) -> Extraction:
-    """The systems in complete ladder listings. A ladder also shows other countries' systems, which are set aside."""
-    places = named_listings.select(*PAGE_KEY, "page_no", "country_name")
-    rows = explode_rows(pages.where(F.col("kind") == "ladder").join(places, PAGE_KEY), "ladder_rows", "entry")
+def ladder_entries(pages: DataFrame, named_places: DataFrame) -> DataFrame:
+    """The rows of released ladder pages, with the `reason` to set one aside; ladders also show foreign systems."""
+    placed = pages.where(F.col("kind") == "ladder").join(named_places.drop("kind", "owner_sid"), PAGE_KEY)
     reason = validate.first_reason(
         {
             validate.MISSING_SID: F.col("sid").isNull(),
@@ -90,53 +82,72 @@ def listed_systems(pages: DataFrame, named_listings: DataFrame) -> Extraction:
             validate.OTHER_COUNTRY: ~fold("entry.country").eqNullSafe(F.lower("country_name")),
         }
     )
-    screened = rows.withColumn("sid", urls.key_parameter("entry.href", "sid")).withColumn("reason", reason)
-    updates = screened.where(F.col("reason").isNull()).select(
+    entries = explode_rows(placed, "ladder_rows", "entry")
+    return entries.withColumn("sid", urls.key_parameter("entry.href", "sid")).withColumn("reason", reason)
+
+
+def listed_systems(entries: DataFrame) -> DataFrame:
+    """The accepted `ladder_entries` as updates to the system table."""
+    return entries.where(F.col("reason").isNull()).select(
         "sid",
         F.coalesce(urls.key_parameter("entry.href", "id"), "sid").alias("id"),
         F.col("owner_sid").alias("country_sid"),
         trim("entry.name").alias("system_name"),
         _row_origin().alias("ladder_origin"),
     )
-    return Extraction(updates, _rejects(screened, F.col("entry")))
 
 
-def system_details(pages: DataFrame, systems: DataFrame) -> Extraction:
-    """Specifications and map positions of known systems. A page that supplies nothing hides no older one."""
-    details = pages.where(F.col("kind").isin(*urls.DETAIL_KINDS)).withColumn("sid", F.col("owner_sid"))
-    known = having_parent(details, "sid", systems)
+def system_details(pages: DataFrame) -> DataFrame:
+    """Specifications and map positions as updates to the system table. A page without one hides no older page."""
+    details = pages.withColumnRenamed("owner_sid", "sid")
     page_origin = origin(crawl_id="crawl_id", url="url")
-    specs = normalize.normalize_specs(known, ["sid", page_origin.alias("info_origin")])
-    with_map = known.where(F.col("latitude_text").isNotNull())
-    locations = normalize.normalize_locations(with_map, ["sid", page_origin.alias("location_origin")])
+    specs = normalize.normalize_specs(details, ["sid", page_origin.alias("info_origin")])
+    with_map = details.where(F.col("latitude_text").isNotNull())
+    return union_all([specs, normalize.normalize_locations(with_map, ["sid", page_origin.alias("location_origin")])])
+
+
+def _data_rows(pages: DataFrame, places: DataFrame, *grains: str) -> DataFrame:
+    of_grain = F.col("kind").isin(*grains)
+    placed = pages.where(of_grain).join(places.where(of_grain).select(*PAGE_KEY, "page_no"), PAGE_KEY)
+    return explode_rows(placed, "data_rows", "cells")
+
+
+def series(pages: DataFrame, places: DataFrame, grain: str) -> DataFrame:
+    """The rows of one grain's released pages as updates to its table."""
+    cells = {name: F.get("cells", index) for index, name in enumerate(normalize.cell_names(grain))}
+    rows = _data_rows(pages, places, grain).withColumns({**cells, "sid": F.col("owner_sid"), "origin": _row_origin()})
+    return normalize.normalize_series(rows, grain, ["sid", "origin"])
+
+
+def rejected_entries(entries: DataFrame) -> DataFrame:
+    """The `ladder_entries` that are set aside, as `REJECTED_ROWS`."""
+    return _rejects(entries, F.col("entry"))
+
+
+def rejected_data_rows(pages: DataFrame, places: DataFrame, systems: DataFrame, *grains: str) -> DataFrame:
+    """The released rows of the given grains whose period is unreadable or whose system is unknown."""
+    labels = {normalize.cell_names(grain)[0]: F.get("cells", 0) for grain in grains}
+    start = F.coalesce(*[F.when(F.col("kind") == grain, normalize.label_start(grain)) for grain in grains])
+    reason = validate.first_reason({validate.BAD_PERIOD: start.isNull(), validate.UNKNOWN_SYSTEM: ~F.col("has_system")})
+    rows = _data_rows(flag_parent(pages, "owner_sid", systems, "has_system"), places, *grains)
+    return _rejects(rows.withColumns(labels).withColumn("reason", reason), F.col("cells"))
+
+
+def rejected_details(pages: DataFrame, systems: DataFrame) -> DataFrame:
+    """The specification forms that are too short, and the specification and map pages of unknown systems."""
     reason = validate.first_reason(
         {
             validate.SHORT_FORM: (F.col("kind") == "info") & ~normalize.is_full_form(),
             validate.UNKNOWN_SYSTEM: ~F.col("has_system"),
         }
     )
-    screened = flag_parent(details, "sid", systems, "has_system").withColumns({"reason": reason, "row_no": F.lit(0)})
-    raw_values = F.struct("form_values", "latitude_text", "longitude_text")
-    return Extraction(union_all([specs, locations]), _rejects(screened, raw_values))
-
-
-def series(pages: DataFrame, listings: DataFrame, systems: DataFrame, grain: str) -> Extraction:
-    """The generation rows in complete listings of one grain."""
-    of_grain = F.col("kind") == grain
-    # Listings can run into each other; a shared page counts where it is newest.
-    places = listings.where(of_grain).groupBy(*PAGE_KEY, "owner_sid").agg(F.max("page_no").alias("page_no"))
-    places = flag_parent(places, "owner_sid", systems, "has_system").withColumnRenamed("owner_sid", "sid")
-    cells = {name: F.get("cells", index) for index, name in enumerate(normalize.cell_names(grain))}
-    rows = explode_rows(pages.where(of_grain).join(places, PAGE_KEY), "data_rows", "cells").select("*", *named(cells))
-    updates = normalize.normalize_series(rows.where("has_system"), grain, ["sid", _row_origin().alias("origin")])
-    reason = validate.first_reason(
-        {validate.BAD_PERIOD: normalize.label_start(grain).isNull(), validate.UNKNOWN_SYSTEM: ~F.col("has_system")}
-    )
-    return Extraction(updates, _rejects(rows.withColumn("reason", reason), F.col("cells")))
+    details = flag_parent(pages.where(F.col("kind").isin(*urls.DETAIL_KINDS)), "owner_sid", systems, "has_system")
+    screened = details.withColumns({"reason": reason, "row_no": F.lit(0)})
+    return _rejects(screened, F.struct("form_values", "latitude_text", "longitude_text"))
 
 
-def held_back(pages: DataFrame, listings: DataFrame) -> DataFrame:
-    """The pages of paged kinds that are in none of the complete listings, as `REJECTED_ROWS` rows."""
-    outside = pages.where(F.col("kind").isin(*urls.PAGED_KINDS)).join(listings, PAGE_KEY, "left_anti")
+def held_back(pages: DataFrame, places: DataFrame) -> DataFrame:
+    """The pages of paged kinds that are in no complete listing, as `REJECTED_ROWS`."""
+    outside = pages.where(F.col("kind").isin(*urls.PAGED_KINDS)).join(places, PAGE_KEY, "left_anti")
     screened = outside.withColumns({"reason": F.lit(validate.INCOMPLETE_LISTING), "row_no": F.lit(0)})
     return _rejects(screened, F.struct("next_href"))

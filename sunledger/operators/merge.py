@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.text import as_column
-from sunledger.operators.rows import all_of, any_of, first_per_key, join_null_safe, named
+from sunledger.operators.rows import any_of, first_per_key, join_null_safe
 from sunledger.schemas import ORIGIN, Table
 
 # New rows are numbered in this many independent sequences. Changing it changes the keys that a batch gets.
@@ -21,9 +20,7 @@ KEY_LANES = 1 << 16
 
 def origin(**parts: Column | str) -> Column:
     """An `ORIGIN` with the given fields; the others are null."""
-    return F.struct(
-        *[as_column(parts.get(field.name, F.lit(None))).cast(field.dataType).alias(field.name) for field in ORIGIN]
-    )
+    return F.struct(*[parts.get(name, F.lit(None)) for name in ORIGIN.names]).cast(ORIGIN)
 
 
 def record_origin() -> Column:
@@ -36,27 +33,25 @@ def changed_rows(live: DataFrame, updates: DataFrame, table: Table) -> DataFrame
 
     An update has the natural key and, for each field group that it supplies, the group's fields
     and origin. The newest update of a group sets all its fields, nulls too; a group that no update
-    supplies keeps its stored values. Updates with an incomplete key are ignored.
+    supplies keeps its stored values. Updates are ignored if their key is incomplete, or if they
+    would create a row without saying whose child it is.
     """
-    groups = {name: [*fields, name] for name, fields in table.field_groups.items() if name in updates.columns}
+    groups = {name: F.struct(name, *fields) for name, fields in table.field_groups.items() if name in updates.columns}
     if not groups:
         raise ValueError(f"updates to {table.name} need one of the columns: {', '.join(table.field_groups)}")
-    newest = (
-        updates.where(all_of(F.col(name).isNotNull() for name in table.key))
-        .groupBy(*table.key)
-        .agg(*[F.max_by(F.struct(*columns), name).alias(f"new_{name}") for name, columns in groups.items()])
-    )
-    wins = {
-        name: F.col(f"new_{name}").isNotNull() & (F.col(name).isNull() | (F.col(f"new_{name}.{name}") > F.col(name)))
-        for name in groups
-    }
-    row = {name: F.col(name) for name in table.stored_schema.names}
-    for name, columns in groups.items():
-        for column in columns:
-            new_value = F.col(f"new_{name}.{column}")
-            # A lone group has won in every row that is kept, so its stored values need not be read.
-            row[column] = new_value if len(groups) == 1 else F.when(wins[name], new_value).otherwise(row[column])
-    return newest.join(live, list(table.key), "left").where(any_of(wins.values())).select(*named(row))
+    # A group's struct starts with its origin, so the greatest struct is the newest update.
+    newest = [F.max(group).alias(f"new_{name}") for name, group in groups.items()]
+    met = updates.dropna(subset=table.key).groupBy(*table.key).agg(*newest).join(live, list(table.key), "left")
+    wins, merged = [], {}
+    for name, stored in groups.items():
+        new, stored_origin = F.col(f"new_{name}"), F.col(name)
+        wins.append(new[name].isNotNull() & (stored_origin.isNull() | (new[name] > stored_origin)))
+        # A lone group has won in every row that is kept, so its stored values need not be read.
+        merged[f"new_{name}"] = new if len(groups) == 1 else F.when(wins[-1], new).otherwise(stored)
+    supplied = {column for name in groups for column in (name, *table.field_groups[name])}
+    untouched = [name for name in table.stored_schema.names if name not in supplied]
+    rows = met.where(any_of(wins)).withColumns(merged).select(*untouched, *[f"{name}.*" for name in merged])
+    return rows.dropna(subset=table.parent_column) if table.parent else rows
 
 
 def missing_rows(stored: DataFrame, candidates: DataFrame, table: Table, order: Column | str) -> DataFrame:

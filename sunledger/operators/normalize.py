@@ -1,11 +1,13 @@
 """From scraped text to typed columns. An unreadable value gives null in its own column only.
 
-Rows cut from pages and records that crawlers deliver have the same text columns, so both go through here.
+Rows cut from pages and records that crawlers deliver have the same text columns, so both go through
+here. The expressions take hundreds of calls into the JVM to build, so each is built only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,38 +33,47 @@ def cell_names(grain: str) -> tuple[str, ...]:
     return DAY_CELLS if grain == "daily" else PERIOD_CELLS
 
 
+@cache
 def label_start(grain: str) -> Column:
     """The first day of the period that a raw row is labelled with."""
     return periods.period_start(grain, cell_names(grain)[0])
 
 
-def measures(grain: str) -> dict[str, Column]:
-    """The typed measures of a raw row, by name."""
-    shared = {
-        "generated_kwh": units.energy_kwh("generated_text"),
-        "efficiency_kwh_per_kw": units.efficiency_kwh_per_kw("efficiency_text"),
-        "exported_kwh": units.energy_kwh("exported_text"),
-    }
-    if grain == "daily":
-        return {
-            **shared,
-            "peak_power": F.col("peak_power_text"),
-            "peak_time": periods.clock("peak_time_text"),
-            "conditions": trim("conditions_text"),
-        }
-    return {
-        **shared,
-        "fit_credit": F.col("fit_credit_text"),
-        "low_kwh": units.energy_kwh("low_text"),
-        "high_kwh": units.energy_kwh("high_text"),
-        "average_kwh": units.energy_kwh("average_text"),
-    }
+@cache
+def _energies() -> tuple[Column, ...]:
+    return (
+        units.energy_kwh("generated_text").alias("generated_kwh"),
+        units.efficiency_kwh_per_kw("efficiency_text").alias("efficiency_kwh_per_kw"),
+        units.energy_kwh("exported_text").alias("exported_kwh"),
+    )
+
+
+@cache
+def _daily_measures() -> tuple[Column, ...]:
+    return (
+        *_energies(),
+        F.col("peak_power_text").alias("peak_power"),
+        periods.clock("peak_time_text").alias("peak_time"),
+        trim("conditions_text").alias("conditions"),
+    )
+
+
+@cache
+def _period_measures() -> tuple[Column, ...]:
+    return (
+        *_energies(),
+        F.col("fit_credit_text").alias("fit_credit"),
+        units.energy_kwh("low_text").alias("low_kwh"),
+        units.energy_kwh("high_text").alias("high_kwh"),
+        units.energy_kwh("average_text").alias("average_kwh"),
+    )
 
 
 def normalize_series(raw: DataFrame, grain: str, keep: Sequence[Column | str]) -> DataFrame:
     """Raw rows of one grain as the `keep` columns, the period's key columns and the typed measures."""
     dated = raw.withColumn("period_start", label_start(grain))
-    return dated.select(*keep, *named(periods.period_of(grain, "period_start")), *named(measures(grain)))
+    measures = _daily_measures() if grain == "daily" else _period_measures()
+    return dated.select(*keep, *named(periods.period_of(grain, "period_start")), *measures)
 
 
 def is_full_form() -> Column:
@@ -70,17 +81,18 @@ def is_full_form() -> Column:
     return F.coalesce(F.size("form_values") >= len(SPEC_FIELDS), F.lit(False))
 
 
-def spec_fields() -> dict[str, Column]:
-    """The specification fields, by name, taken from `form_values` by position."""
-    return {
-        name: _SPEC_NOTATIONS.get(name, as_column)(F.get("form_values", position))
+@cache
+def _spec_fields() -> tuple[Column, ...]:
+    """The specification fields, taken from `form_values` by position."""
+    return tuple(
+        _SPEC_NOTATIONS.get(name, as_column)(F.get("form_values", position)).alias(name)
         for position, name in enumerate(SPEC_FIELDS)
-    }
+    )
 
 
 def normalize_specs(raw: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     """The full specification forms among raw rows, as the `keep` columns and the typed fields."""
-    return raw.where((F.col("kind") == "info") & is_full_form()).select(*keep, *named(spec_fields()))
+    return raw.where((F.col("kind") == "info") & is_full_form()).select(*keep, *_spec_fields())
 
 
 def normalize_locations(raw: DataFrame, keep: Sequence[Column | str]) -> DataFrame:

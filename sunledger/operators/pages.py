@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,15 +40,20 @@ def classify(fetches: DataFrame) -> DataFrame:
     The status is `unknown` for a URL that names no kind and owner, `failed` for a fetch without
     HTML and otherwise `page`. Works on streams too.
     """
+    for columns in _classification_steps():
+        fetches = fetches.withColumns(columns)
+    return fetches
+
+
+@cache
+def _classification_steps() -> tuple[dict[str, Column], ...]:
     kind = F.col("kind")
-    status = F.when(kind.isNull(), "unknown").when(F.col("html").isNull(), "failed").otherwise("page")
-    is_first = (F.col("status") == "page") & kind.isin(*urls.PAGED_KINDS) & ~urls.has_parameter("url", "p")
     return (
-        fetches.withColumn("kind", urls.endpoint_kind("url"))
-        .withColumn("owner_sid", urls.owner_sid("url", kind))
-        .withColumn("kind", F.when(F.col("owner_sid").isNotNull(), kind))
-        .withColumn("status", status)
-        .withColumn("is_first", is_first)
+        {"kind": urls.endpoint_kind("url")},
+        {"owner_sid": urls.owner_sid("url", kind)},
+        {"kind": F.when(F.col("owner_sid").isNotNull(), kind)},
+        {"status": F.when(kind.isNull(), "unknown").when(F.col("html").isNull(), "failed").otherwise("page")},
+        {"is_first": (F.col("status") == "page") & kind.isin(*urls.PAGED_KINDS) & ~urls.has_parameter("url", "p")},
     )
 
 
@@ -85,9 +91,9 @@ def outline(classified: DataFrame) -> DataFrame:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """Each page of a paged kind, once, with `next_url`: the target of its Next link, if any."""
+    """The pages of paged kinds with `next_url`: the target of its Next link, if any."""
     paged = pages.where(F.col("kind").isin(*urls.PAGED_KINDS))
-    return paged.select(*_PAGE_HEADER, urls.link_target("url", "next_href").alias("next_url")).distinct()
+    return paged.select(*_PAGE_HEADER, urls.link_target("url", "next_href").alias("next_url"))
 
 
 def frontier(outlines: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ from sunledger.schemas import Table
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -78,8 +78,8 @@ def lacking_parent(rows: DataFrame, column: str, parents: DataFrame) -> DataFram
 
 
 def flag_parent(rows: DataFrame, column: str, parents: DataFrame, flag: str) -> DataFrame:
-    """The rows with a boolean `flag` that tells whether `column` is the sid of a parent."""
-    known = _parent_keys(parents, column).distinct().withColumn(flag, F.lit(True))
+    """The rows with a boolean `flag` that tells whether `column` is the sid of a parent. No sid may repeat."""
+    known = _parent_keys(parents, column).withColumn(flag, F.lit(True))
     return rows.join(known, column, "left").withColumn(flag, F.col(flag).isNotNull())
 
 

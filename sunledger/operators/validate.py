@@ -56,8 +56,8 @@ def accepted_ladder_records(records: DataFrame, countries: DataFrame) -> DataFra
 
 
 def known_systems(records: DataFrame, systems: DataFrame, countries: DataFrame) -> DataFrame:
-    """The `sid` of every system that is stored or that the system records create; sids may repeat."""
-    return systems.select("sid").union(accepted_ladder_records(records, countries).select("sid"))
+    """The `sid` of every system that is stored or that the system records create."""
+    return systems.select("sid").union(accepted_ladder_records(records, countries).select("sid")).distinct()
 
 
 def screen_systems(records: DataFrame, known: DataFrame, countries: DataFrame) -> DataFrame:

@@ -35,13 +35,13 @@ def series_updates(records: DataFrame, grain: str) -> DataFrame:
     return normalize.normalize_series(of_grain, grain, ["sid", record_origin().alias("origin")])
 
 
-def system_updates(accepted: DataFrame) -> DataFrame:
-    """Accepted system records as updates, each supplying only the fields of its kind."""
-    listed = accepted.where(F.col("kind") == "ladder").select(
+def system_updates(records: DataFrame, countries: DataFrame) -> DataFrame:
+    """System records as updates, each supplying only the fields of its kind."""
+    listed = validate.accepted_ladder_records(records, countries).select(
         "sid", "id", "country_sid", trim("system_name").alias("system_name"), record_origin().alias("ladder_origin")
     )
-    specs = normalize.normalize_specs(accepted, ["sid", record_origin().alias("info_origin")])
-    locations = normalize.normalize_locations(accepted, ["sid", record_origin().alias("location_origin")])
+    specs = normalize.normalize_specs(records, ["sid", record_origin().alias("info_origin")])
+    locations = normalize.normalize_locations(records, ["sid", record_origin().alias("location_origin")])
     return union_all([listed, specs, locations])
 
 
@@ -51,7 +51,7 @@ def write_rejects(store: Store, screened: DataFrame, source: Table) -> None:
 
 def upsert_days(records: DataFrame, store: Store) -> Merge:
     """Merge daily records of stored systems into the daily table, and record the rejected ones."""
-    screened = validate.screen_days(records, store.history(SYSTEMS))
+    screened = validate.screen_days(records, store.keys(SYSTEMS))
     merge_rows = partial(upsert, store, DAILY, series_updates(records, "daily"), skip_orphans=True)
     merged, _ = concurrently(store.spark, [merge_rows, partial(write_rejects, store, screened, SCRAPED_DAYS)])
     return merged
@@ -59,7 +59,7 @@ def upsert_days(records: DataFrame, store: Store) -> Merge:
 
 def upsert_periods(records: DataFrame, store: Store) -> dict[str, Merge]:
     """Route period records of stored systems to the table of their grain, and record the rejected ones."""
-    screened = validate.screen_periods(records, store.history(SYSTEMS))
+    screened = validate.screen_periods(records, store.keys(SYSTEMS))
     merge_rows = [
         partial(upsert, store, table, series_updates(records, grain), skip_orphans=True)
         for grain, table in PERIOD_SERIES.items()
@@ -70,7 +70,7 @@ def upsert_periods(records: DataFrame, store: Store) -> dict[str, Merge]:
 
 def screen_system_records(records: DataFrame, store: Store) -> DataFrame:
     """System records with the `reason` why the store can't take them, if any."""
-    countries = store.history(COUNTRIES)
+    countries = store.keys(COUNTRIES)
     known = validate.known_systems(records, store.create([SYSTEMS]).history(SYSTEMS), countries)
     return validate.screen_systems(records, known, countries)
 
@@ -78,7 +78,7 @@ def screen_system_records(records: DataFrame, store: Store) -> DataFrame:
 def patch_systems(records: DataFrame, store: Store) -> Merge:
     """Combine ladder, specification and location records into whole system rows, and record the rejected ones."""
     screened = screen_system_records(records, store)
-    merge_rows = partial(upsert, store, SYSTEMS, system_updates(screened.where(F.col("reason").isNull())))
+    merge_rows = partial(upsert, store, SYSTEMS, system_updates(records, store.history(COUNTRIES)))
     merged, _ = concurrently(store.spark, [merge_rows, partial(write_rejects, store, screened, SCRAPED_SYSTEMS)])
     return merged
 
@@ -97,7 +97,7 @@ def accepted_table(source: Table) -> Table:
 
 def quarantine(records: Mapping[Table, DataFrame], store: Store, output: Store) -> None:
     """Check the three scraped tables against a store, and write accepted and rejected records apart to `output`."""
-    countries = store.history(COUNTRIES)
+    countries = store.keys(COUNTRIES)
     known = validate.known_systems(records[SCRAPED_SYSTEMS], store.history(SYSTEMS), countries)
     screened = {
         SCRAPED_DAYS: validate.screen_days(records[SCRAPED_DAYS], known),

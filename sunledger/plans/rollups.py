@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from sunledger.operators.rollups import ROLLUPS, rollup, with_period
 from sunledger.operators.rows import having_parent
 from sunledger.plans import records
+from sunledger.runtime import concurrently
 from sunledger.schemas import DAILY, SYSTEMS
 from sunledger.sources.store import Store
 
 
 def build_rollup(source: Store, target: Store, grain: str) -> None:
     """Write the whole rollup of one grain from the daily table of `source`, which may be `target` itself."""
-    rows = rollup(source.live(DAILY), grain)
-    target.replace(ROLLUPS[grain], rows)
+    target.replace(ROLLUPS[grain], rollup(source.live(DAILY), grain))
 
 
 def refresh_rollup(day_records: DataFrame, store: Store, grain: str) -> int:
@@ -22,12 +24,13 @@ def refresh_rollup(day_records: DataFrame, store: Store, grain: str) -> int:
 
     A correction can lower a period's best day, so periods are recomputed and not adjusted. They are
     taken from the records, not from the rows that changed, so a run that stopped between its two
-    writes is completed by running it again.
+    writes is completed by running it again. A missing rollup is first built from the days as they were.
     """
     readable = records.series_updates(day_records, "daily").dropna(subset=DAILY.key)
     periods = with_period(readable, grain).select(*ROLLUPS[grain].key).distinct()
     touched = having_parent(periods, "sid", store.history(SYSTEMS))
+    steps = [partial(records.upsert_days, day_records, store)]
     if not store.exists(ROLLUPS[grain]):
-        build_rollup(store.create([DAILY]), store, grain)
-    records.upsert_days(day_records, store)
+        steps.append(partial(store.replace, ROLLUPS[grain], rollup(store.create([DAILY]).live(DAILY), grain)))
+    concurrently(store.spark, steps)
     return store.put(ROLLUPS[grain], rollup(store.live(DAILY), grain, only=touched))

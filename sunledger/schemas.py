@@ -68,9 +68,14 @@ class Table:
         """The declared columns followed by one origin per field group."""
         return struct_of({**self.columns, **dict.fromkeys(self.field_groups, ORIGIN)})
 
+    @property
+    def key_may_repeat(self) -> bool:
+        """Whether a natural key can be stored twice, as in the series, where only `pk` is guarded."""
+        return "pk" in self.columns and self.key != ("sid",)
+
     @property
     def row_key(self) -> tuple[str, ...]:
-        """What identifies one stored row. Where there is a `pk`, natural keys may repeat."""
+        """What identifies one stored row."""
         return ("pk",) if "pk" in self.columns else self.key
 
 

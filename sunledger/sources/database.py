@@ -155,7 +155,7 @@ def insert_new_rows(rows: DataFrame, database: Database, table: Table) -> None:
     """
     if not database.holds_non_finite_numbers:
         rows = rows.withColumns({name: finite(name) for name, kind in table.columns.items() if kind == DOUBLE})
-    options = database.options(dbtable=table.name, batchsize=10_000, isolationLevel="READ_COMMITTED")
+    options = database.options(dbtable=table.name, isolationLevel="READ_COMMITTED")
     for attempts_left in reversed(range(WRITE_ATTEMPTS)):
         present = read_database_table(rows.sparkSession, database, table.name)
         missing = rows.join(present, "pk", "left_anti").select(*table.columns)
@@ -181,7 +181,7 @@ def publish(store: Store, database: Database) -> DataFrame:
     for table in (SYSTEMS, *SERIES.values()):
         rows, parents = store.read(table), accepted[table.parent]
         accepted[table] = having_parent(rows, table.parent_column, parents)
-        refused.append(_refusals(lacking_parent(rows, table.parent_column, parents), table, store.history(table.parent)))
+        refused.append(_refusals(lacking_parent(rows, table.parent_column, parents), table, store.keys(table.parent)))
     for table in accepted:
         create_table(spark, database, table)
     for generation in ([COUNTRIES], [SYSTEMS], SERIES.values()):

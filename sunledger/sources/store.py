@@ -73,13 +73,20 @@ class Store:
         table = declared(table)
         folders = self._read_folders(table)
         if len(folders) == 1:
-            return folders[0] if table.row_key == table.key else live_rows(folders[0], table)
+            return live_rows(folders[0], table) if table.key_may_repeat else folders[0]
         return first_per_key(union_all(folders), table.key, *table.row_key, F.desc(WRITE_NO))
 
     def history(self, table: Table | str) -> DataFrame:
-        """The rows of a table along with versions since replaced. Keys never change, so this is the cheap way to them."""
+        """The rows of a table along with versions since replaced: the cheap way to ask whether a key is stored."""
         return union_all(self._read_folders(declared(table)))
 
+    def keys(self, table: Table | str) -> DataFrame:
+        """The distinct natural keys of a table."""
+        table = declared(table)
+        folders = self._read_folders(table)
+        keys = union_all(folders).select(*table.key)
+        return keys.distinct() if len(folders) > 1 or table.key_may_repeat else keys
+
     def replace(self, table: Table | str, rows: DataFrame) -> int:
         """Make the rows the table's whole content. Returns the number of the write."""
         return self._write(declared(table), rows, SNAPSHOT)

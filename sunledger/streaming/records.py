@@ -18,7 +18,7 @@ from sunledger.operators.rows import first_per_key
 from sunledger.plans import records
 from sunledger.plans.upsert import upsert
 from sunledger.runtime import concurrently
-from sunledger.schemas import BIGINT, DAILY, DATE, MEASURE, SCRAPED_SYSTEMS, SYSTEMS, TOTAL, Table
+from sunledger.schemas import BIGINT, COUNTRIES, DAILY, DATE, MEASURE, SCRAPED_SYSTEMS, SYSTEMS, TOTAL, Table
 from sunledger.sources.store import Store
 from sunledger.streaming.files import start
 
@@ -57,7 +57,7 @@ def patch_batch(batch: DataFrame, store: Store) -> None:
         batch = store.read(WAITING_DETAILS).unionByName(batch)
     screened = records.screen_system_records(batch, store)
     must_wait = F.col("reason") == validate.UNKNOWN_SYSTEM
-    updates = records.system_updates(screened.where(F.col("reason").isNull()))
+    updates = records.system_updates(batch, store.history(COUNTRIES))
     write_rejects = partial(records.write_rejects, store, screened.where(~must_wait), SCRAPED_SYSTEMS)
     concurrently(store.spark, [partial(upsert, store, SYSTEMS, updates), write_rejects])
     # Written last: a detail may only stop waiting once it is in the system table.

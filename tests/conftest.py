@@ -1,11 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from sunledger.runtime import materialize
 from sunledger.session import build_session
+from sunledger.sources.store import Store
 from tests import odd_tables
-from tests.tables import open_duckdb, write_tables
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +16,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # On tiny tables, optimising the generated code takes longer than running it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -20,6 +25,11 @@ def spark():
     return session
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
@@ -31,17 +41,6 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def small_dir(data_root):
-    """Sample tables of about 20 systems."""
-    return str(data_root / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def sample_db(sample_dir):
-    return open_duckdb(sample_dir)
-
-
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
@@ -52,7 +51,26 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
 def data_dir(request):
-    """The sample tables, then the awkward ones."""
+    """The sample tables, then awkward ones, then empty ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def running_jobs(request, spark):
+    """The jobs of this module's selected tests, run a few at a time since one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        running = {}
+        for parameters in (item.callspec.params for item in selected if "result" in item.fixturenames):
+            key = parameters["job"], request.getfixturevalue(parameters["data_dir"])
+            running[key] = pool.submit(lambda job, folder: materialize(job(spark, folder), "result"), *key)
+        yield running
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_jobs, job, data_dir):
+    """What the test's `job` returns for `data_dir`."""
+    return running_jobs[job, data_dir].result()

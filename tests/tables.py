@@ -1,19 +1,28 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sunledger.schemas import INPUT_TABLES, MEASURE, STORE_TABLES
+from sunledger.schemas import INPUT_TABLES, MEASURE, STORE_TABLES, declared
+from sunledger.sources.store import Store
 
 SQL_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
+def checks(*jobs):
+    """Run the test on the `result` of each of the jobs."""
+    return pytest.mark.parametrize("job", jobs)
+
+
 def to_arrow(table, rows):
     """Rows given as dicts; a column that is left out is null, and measures may be plain numbers."""
 
@@ -77,3 +86,17 @@ def assert_matches_sql(result, connection, sql):
 
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stop_once_at(table_name):
+    """Expect the enclosed job to stop where it is about to put rows into a table."""
+    put = Store.put
+
+    def put_or_stop(store, table, rows):
+        if declared(table).name == table_name:
+            raise RuntimeError("stopped for the test")
+        return put(store, table, rows)
+
+    with patch.object(Store, "put", put_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield

@@ -16,5 +16,5 @@ def restatements():
 
 
 @pytest.mark.parametrize(("job", "sql"), list(restatements()))
-def test_job_matches_its_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), open_duckdb(data_dir), sql)
+def test_job_matches_its_sql(result, data_dir, sql):
+    assert_matches_sql(result, open_duckdb(data_dir), sql)

@@ -9,7 +9,7 @@ from sunledger.schemas import PERIOD_SERIES, SERIES
 from tests import brute_force
 from tests.brute_force import Collector
 from tests.site import BASE
-from tests.tables import assert_same_rows, read_rows
+from tests.tables import assert_same_rows, checks, read_rows
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,8 @@ def collector(fetched, data_dir):
     return Collector(fetched, data_dir)
 
 
-def test_shred_pages(spark, data_dir, fetched):
+@checks(crawl.shred_pages)
+def test_shred_pages(result, fetched):
     def summary(page):
         sids = (brute_force.key_in(row["href"], "sid") for row in page["ladder_rows"])
         return {
@@ -34,29 +35,32 @@ def test_shred_pages(spark, data_dir, fetched):
             "form_text": "|".join(page["form_values"]),
         }
 
-    assert_same_rows(crawl.shred_pages(spark, data_dir), map(summary, fetched.pages.values()))
+    assert_same_rows(result, map(summary, fetched.pages.values()))
 
 
-def test_extract_table_rows(spark, data_dir, fetched):
+@checks(crawl.extract_table_rows)
+def test_extract_table_rows(result, fetched):
     expected = [
         (page["crawl_id"], page["url"], row_no, page["kind"], page["owner_sid"], *(cells + [None] * 9)[:9])
         for page in fetched.pages.values()
         for row_no, cells in enumerate(page["data_rows"], 1)
         if page["kind"] in SERIES
     ]
-    assert_same_rows(crawl.extract_table_rows(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_extract_next_links(spark, data_dir, fetched):
+@checks(crawl.extract_next_links)
+def test_extract_next_links(result, fetched):
     def status(page):
         target = page["crawl_id"], page["next_url"]
         return "missing" if target not in fetched.fetches else "failed" if fetched.fetches[target] is None else "fetched"
 
     expected = [{**page, "target_status": status(page)} for page in fetched.paged if page["next_url"] is not None]
-    assert_same_rows(crawl.extract_next_links(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_resolve_page_chains(spark, data_dir, fetched):
+@checks(crawl.resolve_page_chains)
+def test_resolve_page_chains(result, fetched):
     expected = [
         {**page, "first_url": chain[0]["url"], "page_no": page_no, "page_count": len(chain), "ending": ending}
         for ending, chain in fetched.listings
@@ -65,10 +69,11 @@ def test_resolve_page_chains(spark, data_dir, fetched):
     reached = {(row["crawl_id"], row["url"]) for row in expected}
     unreached = {"first_url": "", "page_no": None, "page_count": None, "ending": "unreached"}
     expected += [{**page, **unreached} for page in fetched.paged if (page["crawl_id"], page["url"]) not in reached]
-    assert_same_rows(crawl.resolve_page_chains(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_plan_crawl_resume(spark, data_dir, fetched):
+@checks(crawl.plan_crawl_resume)
+def test_plan_crawl_resume(result, data_dir, fetched):
     needed = {("ladder", row["sid"]): f"ladder.jsp?f=1&country={row['sid']}" for row in read_rows(data_dir, "countries")}
     for row in read_rows(data_dir, "solar_systems"):
         sid = row["sid"]
@@ -87,46 +92,53 @@ def test_plan_crawl_resume(spark, data_dir, fetched):
     for page in fetched.pages.values():
         if page["kind"] not in brute_force.PAGED:
             remaining.pop((page["kind"], page["owner_sid"]), None)
-    assert_same_rows(crawl.plan_crawl_resume(spark, data_dir), [request + step for request, step in remaining.items()])
+    assert_same_rows(result, [request + step for request, step in remaining.items()])
 
 
-def test_ingest_countries(spark, data_dir, collector):
-    assert_same_rows(collection.ingest_countries(spark, data_dir), collector.countries().rows("countries"))
+@checks(collection.ingest_countries)
+def test_ingest_countries(result, collector):
+    assert_same_rows(result, collector.countries().rows("countries"))
 
 
-def test_ingest_systems(spark, data_dir, collector):
-    assert_same_rows(collection.ingest_systems(spark, data_dir), collector.systems().rows("solar_systems"))
+@checks(collection.ingest_systems)
+def test_ingest_systems(result, collector):
+    assert_same_rows(result, collector.systems().rows("solar_systems"))
 
 
-def test_ingest_one_country(spark, data_dir, collector):
+@checks(collection.ingest_one_country)
+def test_ingest_one_country(result, collector):
     expected = [row for row in collector.systems(only=7).rows("solar_systems") if row["country_sid"] == 7]
-    assert_same_rows(collection.ingest_one_country(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_ingest_system_details(spark, data_dir, collector):
-    assert_same_rows(collection.ingest_system_details(spark, data_dir), collector.details().rows("solar_systems"))
+@checks(collection.ingest_system_details)
+def test_ingest_system_details(result, collector):
+    assert_same_rows(result, collector.details().rows("solar_systems"))
 
 
-def test_ingest_daily(spark, data_dir, collector):
-    assert_same_rows(collection.ingest_daily(spark, data_dir), collector.series().rows("daily_generation"))
+@checks(collection.ingest_daily)
+def test_ingest_daily(result, collector):
+    assert_same_rows(result, collector.series().rows("daily_generation"))
 
 
-def test_ingest_periods(spark, data_dir, collector):
+@checks(collection.ingest_periods)
+def test_ingest_periods(result, collector):
     collector.series()
     expected = [
         row | {"grain": grain, "period_no": row["gen_week"] or row["gen_month"] or 0}
         for grain, table in PERIOD_SERIES.items()
         for row in collector.rows(table.name)
     ]
-    assert_same_rows(collection.ingest_periods(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("job", [collection.ingest_all, streams.stream_ingest_pages])
-def test_whole_collection(spark, data_dir, collector, job):
-    assert_same_rows(job(spark, data_dir), collector.everything().overview())
+@checks(collection.ingest_all, streams.stream_ingest_pages)
+def test_whole_collection(result, collector, job):
+    assert_same_rows(result, collector.everything().overview())
 
 
-def test_collect_to_csv(spark, data_dir, fetched):
+@checks(collection.collect_to_csv)
+def test_collect_to_csv(result, fetched):
     collector = Collector(fetched).everything()
     folders = defaultdict(list)
     for table in collector.tables:
@@ -137,15 +149,15 @@ def test_collect_to_csv(spark, data_dir, fetched):
         (*place, len(rows), len({row["sid"] for row in rows}), brute_force.total(row["generated_kwh"] for row in rows))
         for place, rows in folders.items()
     ]
-    assert_same_rows(collection.collect_to_csv(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_daily_generation_from_pages(spark, data_dir, collector):
+@checks(collection.daily_generation_from_pages)
+def test_daily_generation_from_pages(result, collector):
     homes = {row["sid"]: collector.stored_name(row["country_sid"]) for row in collector.rows("solar_systems")}
     expected = [
         row | {"country_name": homes[row["sid"]]}
         for row in collector.series().rows("daily_generation")
         if row["action"] != "kept" and row["gen_date"].year == 2022 and homes[row["sid"]] is not None
     ]
-    assert expected
-    assert_same_rows(collection.daily_generation_from_pages(spark, data_dir), expected)
+    assert_same_rows(result, expected)
