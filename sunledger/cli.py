@@ -9,10 +9,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from sunledger.queries import access, collection, crawl, learning, places, quality, records, reports, storage, streams
+from sunledger.queries import (
+    access,
+    collection,
+    crawl,
+    extraction,
+    learning,
+    places,
+    quality,
+    records,
+    reports,
+    storage,
+    streams,
+)
 from sunledger.session import build_session
 
-_JOB_MODULES = (crawl, collection, records, streams, storage, access, quality, reports, places, learning)
+_JOB_MODULES = (crawl, extraction, collection, records, streams, storage, access, quality, reports, places, learning)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -46,9 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="a store, or a folder of Parquet tables")
     parser.add_argument(
-        "parameters", nargs="*", type=_parameter, metavar="NAME=VALUE", help="the job's parameters, as JSON or plain text"
+        "parameters", nargs="*", type=_parameter, metavar="NAME=VALUE", help="the job's parameters, as JSON or text"
     )
-    parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder; without it, show its start")
+    parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder, not to the screen")
     return parser
 
 

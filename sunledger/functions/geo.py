@@ -7,7 +7,6 @@ grows with their great-circle distance.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -48,13 +47,22 @@ def length(component: Callable[[str], Column]) -> Column:
     return F.sqrt(x * x + y * y + z * z)
 
 
-def distance_m(first: Column | str, second: Column | str) -> Column:
-    """The great-circle distance between two points, rounded to the nearest metre; null if either is null."""
-    half_chord = length(lambda axis: as_column(first)[axis] - as_column(second)[axis]) / (2 * EARTH_RADIUS_M)
-    angle = 2 * F.when(half_chord > 1, math.pi / 2).otherwise(F.asin(half_chord))
+def chord_m(first: Column | str, second: Column | str) -> Column:
+    """The straight-line distance between two points."""
+    return length(lambda axis: as_column(first)[axis] - as_column(second)[axis])
+
+
+def arc_m(chord: Column) -> Column:
+    """The great-circle distance over a chord, rounded to the nearest metre."""
+    angle = 2 * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))
     return F.floor(angle * EARTH_RADIUS_M + 0.5)
 
 
+def distance_m(first: Column | str, second: Column | str) -> Column:
+    """The great-circle distance between two points, rounded to the nearest metre."""
+    return arc_m(chord_m(first, second))
+
+
 def cube(position: Column | str, side: Column | float) -> Column:
     """The cube that holds a point, in a grid of cubes with the given side."""
     return per_axis(lambda axis: F.floor(as_column(position)[axis] / side).cast("int"))

@@ -12,6 +12,7 @@ from sunledger.schemas import MEASURE
 
 NUMBER = r"-?[0-9,]*\.?[0-9]++"
 COORDINATE = r"-?[0-9]+(?:\.[0-9]+)?"
+SITE_KEY = "[0-9]{1,18}"
 CURRENCY_SIGNS = "$€£¤"
 
 # Each unit with the power of ten that converts it to the stored unit. A unit comes before its own suffixes.
@@ -54,7 +55,7 @@ def count(text: Column | str) -> Column:
 
 def site_key(text: Column | str) -> Column:
     """One to eighteen digits as a bigint: the form of the site's keys."""
-    return F.when(matches(text, "[0-9]{1,18}"), as_column(text).try_cast("bigint"))
+    return F.when(matches(text, SITE_KEY), as_column(text).try_cast("bigint"))
 
 
 def coordinate(text: Column | str) -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sunledger.functions.text import as_column
-from sunledger.functions.units import site_key
+from sunledger.functions.units import SITE_KEY, site_key
 
 BASE_URL = "https://solar.example/"
 
@@ -42,21 +43,19 @@ def without_query(url: Column | str) -> Column:
     return F.substring_index(url, "?", 1)
 
 
-def _query(url: Column | str) -> Column:
-    return F.substr(url, F.length(without_query(url)) + 2)
-
-
-def _parameter_pattern(name: str) -> str:
-    return rf"(?:\A|&){name}(?:=([^&]*)|&|\z)"
+def _up_to_parameter(name: str) -> str:
+    """A pattern for a query from its start through the first parameter that has exactly this name."""
+    named = rf"{name}(?![^=&])"
+    return rf"(?:(?!{named})[^&]*+&)*+{named}"
 
 
 def has_parameter(url: Column | str, name: str) -> Column:
-    return _query(url).rlike(_parameter_pattern(name))
+    return as_column(url).rlike(rf"\A[^?]*+\?{_up_to_parameter(name)}")
 
 
 def parameter(url: Column | str, name: str) -> Column:
     """The undecoded value of the first parameter with exactly this name; empty if there is none."""
-    return F.regexp_extract(_query(url), _parameter_pattern(name), 1)
+    return F.regexp_extract(url, rf"\A[^?]*+\?{_up_to_parameter(name)}=([^&]*)", 1)
 
 
 def key_parameter(url: Column | str, name: str) -> Column:
@@ -64,15 +63,16 @@ def key_parameter(url: Column | str, name: str) -> Column:
     return site_key(parameter(url, name))
 
 
-def endpoint_kind(url: Column | str) -> Column:
-    """The kind of page that a URL's file name and period code stand for."""
-    file = F.substring_index(without_query(url), "/", -1)
-    period_code = parameter(url, "t")
-    choices = []
-    for name, kind in PAGE_KINDS.items():
-        fits = file == kind.file
-        choices.append(F.when(fits & (period_code == kind.period_code) if kind.period_code else fits, name))
-    return F.coalesce(*choices)
+def _url_pattern(kind: PageKind) -> str:
+    values = {kind.owner: SITE_KEY, "t": kind.period_code}
+    query = "".join(rf"(?={_up_to_parameter(name)}={value}(?![^&]))" for name, value in values.items() if value)
+    return rf"\A(?:[^?/]*+/)*+{re.escape(kind.file)}\?{query}"
+
+
+def page_kind(url: Column | str) -> Column:
+    """The kind of page that a URL stands for; null without a known file name, period code and owner."""
+    url = as_column(url)
+    return F.coalesce(*[F.when(url.rlike(_url_pattern(kind)), name) for name, kind in PAGE_KINDS.items()])
 
 
 def owner_sid(url: Column | str, kind: Column | str) -> Column:
@@ -80,8 +80,8 @@ def owner_sid(url: Column | str, kind: Column | str) -> Column:
     choices = []
     for owner in sorted({page.owner for page in PAGE_KINDS.values()}):
         kinds = [name for name, page in PAGE_KINDS.items() if page.owner == owner]
-        choices.append(F.when(as_column(kind).isin(kinds), key_parameter(url, owner)))
-    return F.coalesce(*choices)
+        choices.append(F.when(as_column(kind).isin(kinds), parameter(url, owner)))
+    return F.coalesce(*choices).try_cast("bigint")
 
 
 def link_target(url: Column | str, href: Column | str) -> Column:

@@ -28,7 +28,7 @@ SYSTEM_LEVELS = Table("system_levels", {"sid": BIGINT, "level": DOUBLE}, key=("s
 LEVEL_HALF_LIFE_DAYS = 21
 
 # A level starts from 1 with the weight of about this many kWh per kW, so a few days can't throw it far.
-LEVEL_PRIOR_WEIGHT = 2.0
+LEVEL_PRIOR = 2.0
 
 
 def _with_design(days: DataFrame, systems: DataFrame) -> DataFrame:
@@ -60,15 +60,16 @@ class DailyYieldModel:
             F.sum("daily_yield").alias("actual"), F.sum(_expected_yield(by_design, sky_factors)).alias("expected")
         )
         age = F.datediff(F.max("week").over(Window.partitionBy("sid")), "week")
-        actual, expected = (F.sum(F.col("weight") * F.col(name)) + LEVEL_PRIOR_WEIGHT for name in ("actual", "expected"))
+        actual, expected = (F.sum(F.col("weight") * F.col(name)) + LEVEL_PRIOR for name in ("actual", "expected"))
         weighted = weeks.withColumn("weight", F.pow(F.lit(0.5), age / LEVEL_HALF_LIFE_DAYS))
         return cls(by_design, sky_factors, weighted.groupBy("sid").agg(F.round(actual / expected, 6).alias("level")))
 
     def predict(self, days: DataFrame, systems: DataFrame) -> DataFrame:
         """Add `predicted_kwh` to rows with `sid`, `kw`, `gen_date` and `conditions`. A new system has level 1."""
         level = F.coalesce("level", F.lit(1.0))
-        predicted = F.col("kw") * F.least(_expected_yield(self.by_design, self.sky_factors) * level, F.lit(solar.MAX_KWH_PER_KW))
-        return _with_design(days, systems).join(self.levels, "sid", "left").select(*days.columns, predicted.alias("predicted_kwh"))
+        per_kw = F.least(_expected_yield(self.by_design, self.sky_factors) * level, F.lit(solar.MAX_KWH_PER_KW))
+        known = _with_design(days, systems).join(self.levels, "sid", "left")
+        return known.select(*days.columns, (F.col("kw") * per_kw).alias("predicted_kwh"))
 
     def save(self, store: Store) -> None:
         parts = [

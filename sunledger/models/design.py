@@ -88,7 +88,8 @@ def _with_monthly_sunshine(traits: DataFrame) -> DataFrame:
 def monthly_examples(months: DataFrame, systems: DataFrame) -> DataFrame:
     """Each located system's `actual_efficiency` per month of the year, with its fold and its features' inputs."""
     plausible = F.col("gen_month").between(1, 12) & F.col("efficiency_kwh_per_kw").between(0, solar.MAX_KWH_PER_KW)
-    actual = months.where(plausible).groupBy("sid", "gen_month").agg(exact_mean("efficiency_kwh_per_kw").alias("actual_efficiency"))
+    mean = exact_mean("efficiency_kwh_per_kw").alias("actual_efficiency")
+    actual = months.where(plausible).groupBy("sid", "gen_month").agg(mean)
     examples = _with_monthly_sunshine(actual.join(design_traits(systems.where(is_located())), "sid"))
     return materialize(examples.withColumn("fold", fold()), "examples")
 
@@ -108,4 +109,5 @@ def cross_predict(examples: DataFrame) -> DataFrame:
 def predict_months(model: LinearModel, systems: DataFrame) -> DataFrame:
     """Twelve rows per system, which needs no history: `sid`, `gen_month` and `predicted_efficiency`."""
     months = design_traits(systems).withColumn("gen_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-    return _with_monthly_sunshine(months).select("sid", "gen_month", expected_yield(model).alias("predicted_efficiency"))
+    predicted = expected_yield(model).alias("predicted_efficiency")
+    return _with_monthly_sunshine(months).select("sid", "gen_month", predicted)

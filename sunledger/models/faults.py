@@ -66,7 +66,8 @@ def _with_expected_yield(readings: DataFrame) -> DataFrame:
     level = F.col("productive") / F.col("sky_factor")
     rough = seasons.with_curve(readings.withColumn("sky_factor", factor), level, "rough_curve")
     rough = _with_week_median(rough, level / F.col("rough_curve"), "rough_health")
-    is_normal = (F.coalesce("rough_health", F.lit(1.0)) >= _NORMAL_FROM) & (level <= _NORMAL_UP_TO * F.col("rough_curve"))
+    is_normal_week = F.coalesce("rough_health", F.lit(1.0)) >= _NORMAL_FROM
+    is_normal = is_normal_week & (level <= _NORMAL_UP_TO * F.col("rough_curve"))
     fitted = seasons.with_curve(rough, F.when(is_normal, level), "curve")
     return fitted.withColumn("expected", F.col("curve") * F.col("sky_factor"))
 

@@ -30,7 +30,8 @@ def _parameter_table(name: str) -> Table:
 def save_parameters(store: Store, name: str, parameters: Mapping[str, float]) -> None:
     """Write a model's few named numbers as a table."""
     entries = F.map_from_arrays(F.lit(list(parameters)), F.lit(list(parameters.values()))).cast("map<string, double>")
-    store.replace(_parameter_table(name), store.spark.range(1, numPartitions=1).select(F.explode(entries).alias("name", "value")))
+    rows = store.spark.range(1, numPartitions=1).select(F.explode(entries).alias("name", "value"))
+    store.replace(_parameter_table(name), rows)
 
 
 def load_parameters(store: Store, name: str) -> dict[str, float]:

@@ -37,7 +37,8 @@ def weather_adjusted(
     readings = materialize(
         days.where(F.col("efficiency_kwh_per_kw") > 0)
         .join(systems.select("sid", "country_sid"), "sid")
-        .select("sid", "country_sid", F.unix_date("gen_date").alias("day"), F.log("efficiency_kwh_per_kw").alias("log_yield")),
+        .withColumns({"day": F.unix_date("gen_date"), "log_yield": F.log("efficiency_kwh_per_kw")})
+        .select("sid", *_DAY, "log_yield"),
         "readings",
     )
     blocks = readings.groupBy("country_sid").agg(F.ceil(F.count("*") / readings_per_block).alias("blocks"))
@@ -103,11 +104,13 @@ def _refine(start: DataFrame, readings: DataFrame, tolerance: float) -> DataFram
         if state.where(F.abs(residual) > tolerance).isEmpty():
             return state.select("sid", "country_sid", F.size("days").cast("bigint").alias("day_count"), "effect")
         leads = _lead(state.select("sid", "country_sid", "direction", F.explode("days").alias("day")), "direction")
-        probed = checkpoint(state.join(leads.select("sid", "lead"), "sid").withColumn("image", direction + F.col("lead")))
+        probed = state.join(leads.select("sid", "lead"), "sid")
+        probed = checkpoint(probed.withColumn("image", direction + F.col("lead")))
         energy = F.sum(residual * residual / diagonal)
         step = F.try_divide(energy, F.sum(direction * image))
-        next_energy = energy - 2 * step * F.sum(residual * image / diagonal) + step * step * F.sum(image * image / diagonal)
-        moves = probed.groupBy("country_sid").agg(step.alias("step"), F.try_divide(next_energy, energy).alias("momentum"))
+        overlap, image_energy = F.sum(residual * image / diagonal), F.sum(image * image / diagonal)
+        momentum = F.try_divide(energy - 2 * step * overlap + step * step * image_energy, energy)
+        moves = probed.groupBy("country_sid").agg(step.alias("step"), momentum.alias("momentum"))
         state = checkpoint(
             probed.join(moves.fillna(0.0), "country_sid")
             .withColumns({"effect": effect + F.col("step") * direction, "residual": residual - F.col("step") * image})

@@ -137,4 +137,5 @@ def group_profiles(clustered: DataFrame) -> DataFrame:
 def with_centre_distance(clustered: DataFrame, groups: DataFrame) -> DataFrame:
     """Add each profile's Euclidean `centre_distance` to its group's mean; a large one marks a misfit."""
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
-    return clustered.join(groups, "group_no").select(*clustered.columns, F.sqrt(_total(squares)).alias("centre_distance"))
+    distance = F.sqrt(_total(squares)).alias("centre_distance")
+    return clustered.join(groups, "group_no").select(*clustered.columns, distance)

@@ -57,7 +57,8 @@ def _named_first_pages(pages: DataFrame) -> DataFrame:
 def countries(pages: DataFrame) -> DataFrame:
     """The country that each first ladder page names. Its listing need not be complete."""
     page_origin = origin(crawl_id="crawl_id", page_no=F.lit(1), url="url")
-    return _named_first_pages(pages).select(F.col("owner_sid").alias("sid"), "country_name", page_origin.alias("origin"))
+    named = _named_first_pages(pages).withColumnRenamed("owner_sid", "sid")
+    return named.select("sid", "country_name", page_origin.alias("origin"))
 
 
 def named_by_first_page(places: DataFrame, pages: DataFrame) -> DataFrame:

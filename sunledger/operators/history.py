@@ -21,12 +21,8 @@ TRACKED_SPECS = ("number_of_panels", "size_w", "inverter_size_w", "tilt_deg")
 def daily_revisions(records: DataFrame, days: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """The daily records whose generation differs from the figure before them, starting from the live stored one."""
     arrival = ["crawl_id", "record_id"]
-    sightings = (
-        normalize.normalize_series(records, "daily", ["sid", *arrival])
-        .select(*DAILY.key, *arrival, "generated_kwh")
-        .dropna(subset=DAILY.key)
-        .distinct()
-    )
+    typed = normalize.normalize_series(records, "daily", ["sid", *arrival])
+    sightings = typed.select(*DAILY.key, *arrival, "generated_kwh").distinct()
     # Stored rows have no crawl, and null sorts first.
     figures = union_all([days.select(*DAILY.key, "generated_kwh"), sightings])
     return (

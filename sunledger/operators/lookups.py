@@ -84,7 +84,8 @@ def decide_get_or_create(
     require_known("column", [*match, *defaults], table.columns)
     given = {**{name: name for name in match}, **defaults, "pk": F.lit(None)}
     new_row = {name: as_column(given.get(name, F.lit(None))).cast(kind) for name, kind in table.columns.items()}
-    asked = requests.select(*match, F.col("request_id").alias("first_request_id"), F.struct(*named(new_row)).alias("new"))
+    new = F.struct(*named(new_row)).alias("new")
+    asked = requests.select(*match, F.col("request_id").alias("first_request_id"), new)
     matches = _matches(stored, match, F.struct(*table.columns))
     questions = join_null_safe(first_per_key(asked, match, "first_request_id"), matches, match, "left")
 
@@ -102,7 +103,8 @@ def decide_get_or_create(
         .otherwise(REFUSED)
     )
     decided = questions.join(created, "first_request_id", "left")
-    return decided.select(*match, "first_request_id", status.alias("status"), F.coalesce("answer", "created").alias("row"))
+    row = F.coalesce("answer", "created")
+    return decided.select(*match, "first_request_id", status.alias("status"), row.alias("row"))
 
 
 def answer_requests(requests: DataFrame, decisions: DataFrame, match: Sequence[str]) -> DataFrame:

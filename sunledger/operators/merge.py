@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.operators.rows import any_of, first_per_key, join_null_safe
+from sunledger.operators.rows import any_of, first_per_key, join_null_safe, none_null
 from sunledger.schemas import ORIGIN, Table
 
 # New rows are numbered in this many independent sequences. Changing it changes the keys that a batch gets.
@@ -41,7 +41,7 @@ def changed_rows(live: DataFrame, updates: DataFrame, table: Table) -> DataFrame
         raise ValueError(f"updates to {table.name} need one of the columns: {', '.join(table.field_groups)}")
     # A group's struct starts with its origin, so the greatest struct is the newest update.
     newest = [F.max(group).alias(f"new_{name}") for name, group in groups.items()]
-    met = updates.dropna(subset=table.key).groupBy(*table.key).agg(*newest).join(live, list(table.key), "left")
+    met = updates.where(none_null(table.key)).groupBy(*table.key).agg(*newest).join(live, list(table.key), "left")
     wins, merged = [], {}
     for name, stored in groups.items():
         new, stored_origin = F.col(f"new_{name}"), F.col(name)
@@ -51,7 +51,7 @@ def changed_rows(live: DataFrame, updates: DataFrame, table: Table) -> DataFrame
     supplied = {column for name in groups for column in (name, *table.field_groups[name])}
     untouched = [name for name in table.stored_schema.names if name not in supplied]
     rows = met.where(any_of(wins)).withColumns(merged).select(*untouched, *[f"{name}.*" for name in merged])
-    return rows.dropna(subset=table.parent_column) if table.parent else rows
+    return rows.where(F.isnotnull(table.parent_column)) if table.parent else rows
 
 
 def missing_rows(stored: DataFrame, candidates: DataFrame, table: Table, order: Column | str) -> DataFrame:

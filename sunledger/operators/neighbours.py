@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions import geo
-from sunledger.operators.ordered import SLICE_ROWS, SlicedGroups
+from sunledger.operators.ordered import SlicedGroups
 from sunledger.operators.rows import named, top_per_group
-from sunledger.runtime import materialize
+from sunledger.runtime import materialize, spread
 
 NEIGHBOURS = 5
 MAX_DISTANCE_M = 25_000
@@ -28,7 +28,7 @@ _BLOCK_BITS = 40
 
 
 def nearest(
-    systems: DataFrame, count: int = NEIGHBOURS, max_distance_m: int = MAX_DISTANCE_M, slice_rows: int = SLICE_ROWS
+    systems: DataFrame, count: int = NEIGHBOURS, max_distance_m: int = MAX_DISTANCE_M, slice_rows: int = 20_000
 ) -> DataFrame:
     """Up to `count` rows per located system: `sid`, `position`, `neighbour_sid` and `distance_m`.
 
@@ -38,7 +38,7 @@ def nearest(
     # A spot's list has one entry to spare, because a system must leave itself out.
     wanted = count + 1
     spots = materialize(_with_search_radius(_spots(located, wanted), wanted, max_distance_m, slice_rows), "spots")
-    candidates = _systems_in_radius(spots, max_distance_m)
+    candidates = _systems_in_radius(spread(spots, *_SPOT), max_distance_m)
     lists = (
         top_per_group(candidates, _SPOT, ["distance_m", "neighbour_sid"], wanted)
         .groupBy(*_SPOT)
@@ -59,13 +59,15 @@ def _spots(located: DataFrame, wanted: int) -> DataFrame:
 
 
 def _with_search_radius(spots: DataFrame, wanted: int, max_distance_m: int, slice_rows: int) -> DataFrame:
-    """Add `radius_m`. Any `wanted` spots bound the distance to the nearest ones, and those next in Z-order do so closely."""
+    """Add `radius_m`. Any `wanted` spots bound the distance to the nearest; those next in Z-order do so closely."""
     ordered = spots.withColumn("z_order", geo.z_order()).withColumn("block", F.shiftright("z_order", _BLOCK_BITS))
     sliced = SlicedGroups(ordered, ["block"], ["z_order", *_SPOT], slice_rows)
-    around = F.collect_list("point").over(sliced.within_slice.rowsBetween(-wanted, wanted))
-    distances = F.sort_array(F.transform("around", lambda other: geo.distance_m("point", other)))
-    radius = F.least(F.get(distances, wanted - 1), F.when(F.size("sids") == wanted, 0), F.lit(max_distance_m))
-    return sliced.rows.withColumn("around", around).select(*_SPOT, "point", "sids", radius.alias("radius_m"))
+    steps = range(-wanted, wanted + 1)
+    around = {f"spot_{index}": F.lag("point", step).over(sliced.within_slice) for index, step in enumerate(steps)}
+    chords = F.array(*[F.coalesce(geo.chord_m("point", other), F.lit(math.inf)) for other in around])
+    enough_spots = geo.arc_m(F.get(F.sort_array(chords), wanted - 1))
+    radius = F.least(enough_spots, F.when(F.size("sids") == wanted, 0), F.lit(max_distance_m))
+    return sliced.rows.withColumns(around).select(*_SPOT, "point", "sids", radius.alias("radius_m"))
 
 
 def _systems_in_radius(spots: DataFrame, max_distance_m: int) -> DataFrame:
@@ -83,8 +85,9 @@ def _systems_in_radius(spots: DataFrame, max_distance_m: int) -> DataFrame:
         .withColumn("cube", geo.cube("other", side))
         .select("other", "sids", "level", "cube.*")
     )
+    # Spark's size estimate misses how both sides have multiplied, so it must not choose to broadcast one.
     return (
-        probes.join(targets, ["level", *geo.AXES])
+        probes.join(targets.hint("merge"), ["level", *geo.AXES])
         .withColumn("distance_m", geo.distance_m("point", "other"))
         .where(F.col("distance_m") <= F.col("radius_m"))
         .select(*_SPOT, "distance_m", F.explode("sids").alias("neighbour_sid"))

@@ -3,8 +3,8 @@
 A window sends each group to one task. Here a large group is first cut into slices of consecutive
 rows, the window runs per slice, and one summary row per slice carries the result across the cuts.
 The cuts are rows drawn by hash: they fall where the rows are and come out the same on every retry.
-They only divide the work and have no effect on the result. Group columns must not be null, and the
-order columns must be unique within a group.
+They only divide the work and have no effect on the result. A row with a null group column is in no
+group, and the order columns must be unique within a group.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunledger.operators.rows import none_null
+
 SLICE_ROWS = 500_000
 
 # Bounds both tables that are broadcast here: the cuts, and at most twice as many slice summaries.
@@ -33,7 +35,7 @@ class SlicedGroups:
     """
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int = SLICE_ROWS):
-        place = F.struct(*order)
+        rows, place = rows.where(none_null(group)), F.struct(*order)
         drawn = rows.select(*group, place.alias("_cut"), F.xxhash64(*order).alias("_draw"))
         cuts = F.broadcast(
             drawn.where(F.pmod("_draw", F.lit(slice_rows)) == 0)

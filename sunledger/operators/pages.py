@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,21 +39,14 @@ def classify(fetches: DataFrame) -> DataFrame:
     The status is `unknown` for a URL that names no kind and owner, `failed` for a fetch without
     HTML and otherwise `page`. Works on streams too.
     """
-    for columns in _classification_steps():
-        fetches = fetches.withColumns(columns)
-    return fetches
-
-
-@cache
-def _classification_steps() -> tuple[dict[str, Column], ...]:
-    kind = F.col("kind")
-    return (
-        {"kind": urls.endpoint_kind("url")},
-        {"owner_sid": urls.owner_sid("url", kind)},
-        {"kind": F.when(F.col("owner_sid").isNotNull(), kind)},
-        {"status": F.when(kind.isNull(), "unknown").when(F.col("html").isNull(), "failed").otherwise("page")},
-        {"is_first": (F.col("status") == "page") & kind.isin(*urls.PAGED_KINDS) & ~urls.has_parameter("url", "p")},
-    )
+    kind, failed = F.col("kind"), F.col("html").isNull()
+    is_first = kind.isNotNull() & ~failed & kind.isin(*urls.PAGED_KINDS) & ~urls.has_parameter("url", "p")
+    tags = {
+        "owner_sid": urls.owner_sid("url", kind),
+        "status": F.when(kind.isNull(), "unknown").when(failed, "failed").otherwise("page"),
+        "is_first": is_first,
+    }
+    return fetches.withColumn("kind", urls.page_kind("url")).withColumns(tags)
 
 
 def _read_html(fetches: DataFrame, parts: Iterable[str]) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.operators.ordered import with_position
 from sunledger.operators.rows import union_all
+from sunledger.runtime import concurrently
 from sunledger.schemas import Table
 
 MAX_CHILDREN_PER_RECORD = 100_000
@@ -34,8 +36,10 @@ def with_children(
     names = list(children)
     if not names:
         return parents.withColumn("part", F.lit(0))
-    stacked = union_all(_child_rows(name, table, rows, max_children) for name, (table, rows) in children.items())
-    lists = stacked.groupBy("sid", "part").agg(*[F.sort_array(F.collect_list(name))["row"].alias(name) for name in names])
+    each_list = [partial(_child_rows, name, table, rows, max_children) for name, (table, rows) in children.items()]
+    stacked = union_all(concurrently(parents.sparkSession, each_list))
+    in_order = [F.sort_array(F.collect_list(name))["row"].alias(name) for name in names]
+    lists = stacked.groupBy("sid", "part").agg(*in_order)
     filled = {name: F.coalesce(name, F.array().cast(lists.schema[name].dataType)) for name in names}
     return parents.join(lists, "sid", "left").withColumns({"part": F.coalesce("part", F.lit(0)), **filled})
 

@@ -35,10 +35,8 @@ def system_requests(systems: DataFrame, kinds: Iterable[str], base_url: str = ur
     """The first page of each given kind for each system, as `kind`, `sid` and `url`."""
     kinds = list(kinds)
     require_known("kind of system page", kinds, SYSTEM_KINDS)
-    requests = [
-        F.struct(F.lit(kind).alias("kind"), "sid", urls.first_url(kind, F.col("sid"), F.col("id"), base_url).alias("url"))
-        for kind in kinds
-    ]
+    first_urls = {kind: urls.first_url(kind, F.col("sid"), F.col("id"), base_url) for kind in kinds}
+    requests = [F.struct(F.lit(kind).alias("kind"), "sid", url.alias("url")) for kind, url in first_urls.items()]
     return systems.select(F.inline(F.array(*requests)))
 
 
@@ -47,7 +45,7 @@ def first_systems(systems: DataFrame, limit: int | None = None) -> DataFrame:
     if limit is None:
         return with_position(systems.withColumn("_all", F.lit(0)), ["_all"], ["sid"]).drop("_all")
     chosen = systems.orderBy("sid").limit(limit)
-    return chosen.withColumn("position", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("sid")).cast("bigint"))
+    return chosen.withColumn("position", F.row_number().over(Window.orderBy("sid")).cast("bigint"))
 
 
 def remaining_requests(needed: DataFrame, pages: DataFrame, listings: DataFrame) -> DataFrame:

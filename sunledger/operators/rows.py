@@ -21,6 +21,10 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
+def none_null(columns: Iterable[str]) -> Column:
+    return all_of(F.isnotnull(name) for name in columns)
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 

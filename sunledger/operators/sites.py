@@ -44,7 +44,9 @@ def site_clusters(systems: DataFrame, link_distance_m: int = LINK_DISTANCE_M, wi
         .withColumn("cube", geo.cube("point", side))
     )
     links = _linked_cubes(located.select("point").distinct(), side, link_distance_m, witnesses)
-    cubes = located.groupBy("cube").agg(F.min("sid").alias("sid"), F.count("*").alias("systems"), F.sum("kw").alias("kw"))
+    cubes = located.groupBy("cube").agg(
+        F.min("sid").alias("sid"), F.count("*").alias("systems"), F.sum("kw").alias("kw")
+    )
     cubes = _with_component(cubes, links)
     clusters = cubes.groupBy("component").agg(
         F.min("sid").alias("cluster_sid"),
@@ -72,10 +74,14 @@ def _is_linked(link_distance_m: int) -> Column:
     """Whether the contents `a` and `b` hold a linked pair of points; null if their summaries can't tell."""
 
     def gap(axis: str) -> Column:
-        ahead, behind = F.col(f"b.low.{axis}") - F.col(f"a.high.{axis}"), F.col(f"a.low.{axis}") - F.col(f"b.high.{axis}")
+        ahead = F.col(f"b.low.{axis}") - F.col(f"a.high.{axis}")
+        behind = F.col(f"a.low.{axis}") - F.col(f"b.high.{axis}")
         return F.greatest(ahead, behind, F.lit(0.0))
 
-    witnessed = F.exists("a.witnesses", lambda p: F.exists("b.witnesses", lambda q: geo.distance_m(p, q) <= link_distance_m))
+    def reaches_b(point: Column) -> Column:
+        return F.exists("b.witnesses", lambda other: geo.distance_m(point, other) <= link_distance_m)
+
+    witnessed = F.exists("a.witnesses", reaches_b)
     all_compared = (F.size("a.witnesses") == F.col("a.size")) & (F.size("b.witnesses") == F.col("b.size"))
     too_far = geo.length(gap) > link_distance_m + geo.ROUNDING_MARGIN_M
     return F.when(too_far, False).when(witnessed, True).when(all_compared, False)
@@ -83,19 +89,20 @@ def _is_linked(link_distance_m: int) -> Column:
 
 def _linked_cubes(points: DataFrame, side: float, link_distance_m: int, witnesses: int) -> DataFrame:
     """The pairs of cubes, `left` and `right`, that hold a linked pair of points."""
-    cubes = _summarize(points, side, witnesses)
+    cubes = checkpoint(_summarize(points, side, witnesses))
     steps = F.expr(f"array({', '.join(f'array{step}' for step in _FORWARD_STEPS)})")
     nearby = geo.per_axis(lambda axis: F.col("left")[axis] + F.col("step")[geo.AXES.index(axis)])
     pairs = (
         cubes.select(F.col("cube").alias("left"), F.explode(steps).alias("step"))
         .select("left", nearby.alias("right"))
-        .join(cubes.toDF("right", "b"), "right")
+        .join(cubes.toDF("right", "b").hint("shuffle_hash"), "right")
         .join(cubes.toDF("left", "a"), "left")
         .withColumns({"part_a": F.col("left"), "part_b": F.col("right")})
     )
     found = []
     while True:
-        judged = checkpoint(pairs.select("left", "right", "part_a", "part_b", _is_linked(link_distance_m).alias("linked")))
+        verdict = _is_linked(link_distance_m).alias("linked")
+        judged = checkpoint(pairs.select("left", "right", "part_a", "part_b", verdict))
         found.append(judged.where("linked").select("left", "right"))
         undecided = judged.where(F.col("linked").isNull()).join(found[-1], ["left", "right"], "left_anti")
         if undecided.isEmpty():
@@ -133,7 +140,8 @@ def _with_component(cubes: DataFrame, links: DataFrame) -> DataFrame:
     """Add each cube's `component`, by joining linked cubes within ever larger tiles."""
     cubes = cubes.withColumn("component", F.col("cube"))
     for tile in [*(geo.cube("left", side) for side in _TILE_SIDES), F.lit("globe")]:
-        per_tile = checkpoint(links.withColumn("tile", tile).groupBy("tile").applyInArrow(_join_within_tile, links.schema))
+        tiles = links.withColumn("tile", tile).groupBy("tile")
+        per_tile = checkpoint(tiles.applyInArrow(_join_within_tile, links.schema))
         roots = per_tile.groupBy("left").agg(F.min("right").alias("root"))
         cubes = cubes.join(roots.toDF("component", "root"), "component", "left")
         cubes = cubes.withColumn("component", F.coalesce("root", "component")).drop("root")

@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import lookups, merge
 from sunledger.operators.rows import having_parent
-from sunledger.runtime import materialize
+from sunledger.runtime import checkpoint, materialize
 from sunledger.schemas import Table, declared
 from sunledger.sources.store import WRITE_NO, Store
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
+# From this size on, it pays to find out which part of a table a batch can touch before merging it.
+LARGE_TABLE_BYTES = 1 << 30
+
+# The most values of one key column that are broadcast for that.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -44,6 +50,21 @@ def _put_with_keys(store: Store, table: Table, rows: DataFrame, identity: Sequen
     return Merge(store, table, store.put(table, merge.with_new_keys(rows, identity, highest)), highest)
 
 
+def rows_to_write(store: Store, table: Table, updates: DataFrame) -> DataFrame:
+    """The `merge.changed_rows` of a stored table, which is created if needed.
+
+    A large table is first narrowed, where it is scanned, to the systems and periods that the updates
+    name, so that a small batch doesn't shuffle all of it. A key column with too many values is skipped.
+    """
+    within = []
+    if store.create([table]).size_in_bytes(table) >= LARGE_TABLE_BYTES:
+        for column in filter(None, ["sid", table.period_column]):
+            named = checkpoint(updates.select(column).distinct())
+            if named.count() <= MAX_BROADCAST_KEYS:
+                within.append(F.broadcast(named))
+    return merge.changed_rows(store.live(table, within), updates, table)
+
+
 def upsert(store: Store, table: Table | str, updates: DataFrame, skip_orphans: bool = False) -> Merge:
     """Merge updates into a table, creating it if needed. Only the rows that change are written.
 
@@ -51,8 +72,7 @@ def upsert(store: Store, table: Table | str, updates: DataFrame, skip_orphans: b
     stored are left out; this is checked once the updates are down to one row per key.
     """
     table = declared(table)
-    store.create([table])
-    changed = merge.changed_rows(store.live(table), updates, table)
+    changed = rows_to_write(store, table, updates)
     if skip_orphans:
         changed = having_parent(changed, table.parent_column, store.history(table.parent))
     return _put_with_keys(store, table, changed, table.key)

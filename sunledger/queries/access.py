@@ -142,7 +142,8 @@ def systems_with_series(
     """Write every system with the chosen series nested inside, for modelling, and summarise each system's lists."""
     require_known("series", series, SERIES)
     children = {grain: (SERIES[grain], read_table(spark, data_dir, SERIES[grain])) for grain in series}
-    dataset = _write_dataset(with_children(read_table(spark, data_dir, SYSTEMS), children), "systems_with_series", output)
+    nested = with_children(read_table(spark, data_dir, SYSTEMS), children)
+    dataset = _write_dataset(nested, "systems_with_series", output)
     if not series:
         return dataset.select("sid", "system_name")
     summary = {

@@ -7,13 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.runtime import scratch_folder, spread
-from sunledger.schemas import Table
+from sunledger.schemas import CRAWL_PAGES, SCRAPED_DAYS, Table
 from sunledger.sources.store import Store, read_table
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of pages or scraped text, laid out for parsing on all cores."""
-    return spread(read_table(spark, data_dir, table), *table.key)
+    """A table of pages or scraped text. The two that take long to parse are laid out for all cores."""
+    rows = read_table(spark, data_dir, table)
+    return spread(rows, *table.key) if table in (CRAWL_PAGES, SCRAPED_DAYS) else rows
 
 
 def read_live(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import urls
 from sunledger.operators import chains, pages, requests
-from sunledger.operators.extract import explode_rows
 from sunledger.operators.rows import union_all
 from sunledger.queries.common import output_store, read_raw
 from sunledger.runtime import materialize
-from sunledger.schemas import BIGINT, COUNTRIES, CRAWL_PAGES, DAY_CELLS, SERIES, SYSTEMS, TEXT, Table
+from sunledger.schemas import BIGINT, COUNTRIES, CRAWL_PAGES, SERIES, SYSTEMS, TEXT, Table
 from sunledger.sources.store import Store, empty_table, read_table
 
 REMAINING_REQUESTS = Table(
@@ -96,16 +95,6 @@ def shred_pages(spark: SparkSession, data_dir: str, output: str | None = None) -
     )
 
 
-def extract_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the raw cells of every data row out of the generation pages, complete listing or not."""
-    shredded = pages.shred(_classified(spark, data_dir).where(F.col("kind").isin(*SERIES)))
-    distinct = shredded.select(*pages.PAGE_KEY, "kind", "owner_sid", "data_rows").dropDuplicates(pages.PAGE_KEY)
-    cells = [F.get("cells", index).alias(f"cell_{index + 1}") for index in range(len(DAY_CELLS))]
-    return explode_rows(distinct, "data_rows", "cells").select(
-        *pages.PAGE_KEY, "row_no", "kind", F.col("owner_sid").alias("sid"), *cells
-    )
-
-
 def extract_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the crawl's frontier: each page's Next link, and whether its target has been fetched."""
     return pages.frontier(_outlines(spark, data_dir))

@@ -30,7 +30,8 @@ def predict_daily_generation(
     training = examples.where(~is_held_out)
     DailyYieldModel.fit(training, systems).save(results)
     predictions = DailyYieldModel.load(results).predict(examples.where(is_held_out), systems)
-    errors = held_out_errors(with_baseline(predictions, training), {"model": "predicted_kwh", "baseline": "baseline_kwh"})
+    compared = with_baseline(predictions, training)
+    errors = held_out_errors(compared, {"model": "predicted_kwh", "baseline": "baseline_kwh"})
     results.replace(HELD_OUT_ERRORS, errors)
     return predictions.select("sid", "gen_date", "actual_kwh", "predicted_kwh")
 
@@ -66,8 +67,10 @@ def fit_seasonal_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.seasonal_curves(read_live(spark, data_dir, DAILY))
 
 
-def cluster_seasonal_profiles(spark: SparkSession, data_dir: str, output: str | None = None, groups: int = 4) -> DataFrame:
-    """Group systems by the shape of their year, write each group's mean shape, and say how far each system is from it."""
+def cluster_seasonal_profiles(
+    spark: SparkSession, data_dir: str, output: str | None = None, groups: int = 4
+) -> DataFrame:
+    """Group systems by the shape of their year, write each group's mean shape, and give each system's distance."""
     clustered = seasons.cluster_profiles(seasons.profiles(read_live(spark, data_dir, MONTHLY)), groups)
     results = output_store(spark, output)
     results.replace(seasons.PROFILE_GROUPS, seasons.group_profiles(clustered))

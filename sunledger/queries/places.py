@@ -39,7 +39,10 @@ def compare_yield_estimates(
 
 
 def nearest_systems(
-    spark: SparkSession, data_dir: str, count: int = neighbours.NEIGHBOURS, max_distance_m: int = neighbours.MAX_DISTANCE_M
+    spark: SparkSession,
+    data_dir: str,
+    count: int = neighbours.NEIGHBOURS,
+    max_distance_m: int = neighbours.MAX_DISTANCE_M,
 ) -> DataFrame:
     """Find each system's nearest neighbours, which share its weather."""
     return neighbours.nearest(read_table(spark, data_dir, SYSTEMS), count, max_distance_m)

@@ -87,7 +87,9 @@ def upsert_periods(spark: SparkSession, data_dir: str, output: str | None = None
     store = working_store(spark, data_dir, output, [SYSTEMS, *PERIOD_SERIES.values()])
     merged = records.upsert_periods(read_raw(spark, data_dir, SCRAPED_PERIODS), store)
     outcomes = stack_grains({grain: merge.outcome() for grain, merge in merged.items()})
-    return decimals_as_doubles(outcomes.select(*PERIOD_KEY, *PERIOD_MEASURES, "action", "stored_pk", "origin.record_id"))
+    return decimals_as_doubles(
+        outcomes.select(*PERIOD_KEY, *PERIOD_MEASURES, "action", "stored_pk", "origin.record_id")
+    )
 
 
 def patch_systems(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -40,7 +40,8 @@ def refresh_monthly_rollup(spark: SparkSession, data_dir: str, output: str | Non
     store = working_store(spark, data_dir, output, [SYSTEMS, DAILY])
     write_no = refresh_rollup(read_raw(spark, data_dir, SCRAPED_DAYS), store, "monthly")
     table = ROLLUPS["monthly"]
-    return decimals_as_doubles(store.live(table).select(*table.columns, (F.col(WRITE_NO) == write_no).alias("refreshed")))
+    refreshed = (F.col(WRITE_NO) == write_no).alias("refreshed")
+    return decimals_as_doubles(store.live(table).select(*table.columns, refreshed))
 
 
 def rolling_generation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def outage_runs(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFr
 def country_monthly_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each country's generation, reporting capacity and daily yield per kilowatt, month by month."""
     store = Store(spark, data_dir)
-    return decimals_as_doubles(reports.country_monthly_yield(store.live(DAILY), store.read(SYSTEMS), store.read(COUNTRIES)))
+    report = reports.country_monthly_yield(store.live(DAILY), store.read(SYSTEMS), store.read(COUNTRIES))
+    return decimals_as_doubles(report)
 
 
 def country_top_systems(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

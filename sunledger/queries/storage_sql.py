@@ -17,9 +17,14 @@ FROM (
 ) GROUP BY ALL
 """
 
+COMPACT_STORE = STORE_TABLES
+
 EXPORT_CSV = f"""
 WITH series AS (
-    {union(f"SELECT sid, generated_kwh, {table == 'daily_generation'} AS is_daily FROM {table}" for table in SERIES_KEYS)}
+    SELECT sid, generated_kwh, true AS is_daily FROM daily_generation
+    UNION ALL SELECT sid, generated_kwh, false FROM weekly_generation
+    UNION ALL SELECT sid, generated_kwh, false FROM monthly_generation
+    UNION ALL SELECT sid, generated_kwh, false FROM yearly_generation
 )
 SELECT coalesce(lower(country_name), '_unknown') AS folder, solar_systems.sid, system_name, post_code, comments, size_w,
     count(*) FILTER (is_daily) AS daily_rows, count(*) FILTER (NOT is_daily) AS period_rows,

@@ -68,6 +68,11 @@ class Table:
         """The declared columns followed by one origin per field group."""
         return struct_of({**self.columns, **dict.fromkeys(self.field_groups, ORIGIN)})
 
+    @property
+    def period_column(self) -> str | None:
+        """The key column that places a row in time, if there is one."""
+        return next((name for name in self.key if name in ("gen_date", "gen_year")), None)
+
     @property
     def key_may_repeat(self) -> bool:
         """Whether a natural key can be stored twice, as in the series, where only `pk` is guarded."""

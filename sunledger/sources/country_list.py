@@ -21,7 +21,8 @@ def read_country_list(spark: SparkSession, path: str) -> DataFrame:
     """
     # Rows of one file block are read in order, so the rising id orders them within it.
     line_order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path, lineSep="\n").select(line_order.alias("order"), F.split(trim_end("value"), ":").alias("pieces"))
+    pieces = F.split(trim_end("value"), ":")
+    lines = spark.read.text(path, lineSep="\n").select(line_order.alias("order"), pieces.alias("pieces"))
     return (
         lines.where(F.size("pieces") > 1)
         .groupBy(F.get("pieces", 0).alias("country_name"))

@@ -1,6 +1,6 @@
 """The store as CSV files, with one folder per country, in a form that reads back without loss.
 
-    <output>/00000001-export/<table>/country=<lower-cased name>/part-*.csv
+    <output>/export=1/<table>/country=<lower-cased name>/part-*.csv
 
 Each export gets the next number, so exporting again neither doubles rows nor removes files.
 """
@@ -41,7 +41,8 @@ _FORMAT = {
 
 def _map_text(rows: DataFrame, table: Table, change: Callable[[str], Column]) -> DataFrame:
     texts = [name for name, kind in table.columns.items() if kind == TEXT]
-    return rows.withColumns({name: F.when(F.col(name).startswith("\\"), change(name)).otherwise(F.col(name)) for name in texts})
+    changed = {name: F.when(rows[name].startswith("\\"), change(name)).otherwise(rows[name]) for name in texts}
+    return rows.withColumns(changed)
 
 
 def _protect(text: str) -> Column:
@@ -89,11 +90,11 @@ def read_csv_export(spark: SparkSession, output: str, table: Table | str) -> Dat
     if latest is None:
         raise FileNotFoundError(f"no finished export in {output}")
     rows = _read_files(spark, latest.path, declared(table))
-    if not Folder(spark, latest.path).holds_any(f"{COUNTRIES.name}/*{_CUT_MARK}*"):
+    if not Folder(spark, latest.path).matching(f"{COUNTRIES.name}/*{_CUT_MARK}*"):
         return rows
     names = _read_files(spark, latest.path, COUNTRIES).select("country", F.lower("country_name").alias("full_name"))
-    with_names = rows.join(names.distinct(), "country", "left").withColumn("country", F.coalesce("full_name", "country"))
-    return with_names.select(*rows.columns)
+    with_names = rows.join(names.distinct(), "country", "left")
+    return with_names.withColumn("country", F.coalesce("full_name", "country")).select(*rows.columns)
 
 
 def _read_files(spark: SparkSession, export: str, table: Table) -> DataFrame:

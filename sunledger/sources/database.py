@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from collections.abc import Mapping
 from contextlib import closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from urllib.parse import urlparse
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from sunledger.functions.units import finite
 from sunledger.operators.rows import flag_parent, having_parent, lacking_parent, union_all
-from sunledger.runtime import concurrently, is_local, scratch_folder
+from sunledger.runtime import checkpoint, concurrently, is_local, scratch_folder
 from sunledger.schemas import BIGINT, COUNTRIES, DATE, DOUBLE, INT, MEASURE, SERIES, SYSTEMS, TEXT, Table
 from sunledger.sources.store import Store
 
@@ -65,7 +67,7 @@ class Database:
         path = urlparse(scratch_folder(spark, "database")).path
         # Derby would otherwise leave its log in the working directory.
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(f"jdbc:derby:{path};create=true")
+        return cls(f"jdbc:derby:{path};create=true", max_connections=4)
 
     @property
     def holds_non_finite_numbers(self) -> bool:
@@ -79,28 +81,30 @@ class Database:
     def options(self, **more: object) -> dict[str, object]:
         return {**self.properties, "url": self.url, **more}
 
-    def connect(self, spark: SparkSession) -> closing:
-        """A JDBC connection for the statements that Spark's reader and writer can't issue."""
+    def execute(self, spark: SparkSession, sql: str) -> None:
+        """Run one of the few statements that Spark's reader and writer can't issue."""
         jvm = spark._jvm
         properties = jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         if class_name := self.properties.get("driver"):
             jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(class_name)
-        return closing(jvm.java.sql.DriverManager.getConnection(self.url, properties))
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            with closing(connection.createStatement()) as statement:
+                statement.execute(sql)
 
 
 def has_table(spark: SparkSession, database: Database, name: str) -> bool:
     if not _TABLE_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a table name")
-    with database.connect(spark) as connection, closing(connection.createStatement()) as statement:
-        try:
-            statement.execute(f"SELECT 1 FROM {name} WHERE 1 = 0")
-        except Py4JJavaError as error:
-            # SQL state class 42 is a fault in the statement, which here can only be its table.
-            if not (error.java_exception.getSQLState() or "").startswith("42"):
-                raise
+    try:
+        database.execute(spark, f"SELECT 1 FROM {name} WHERE 1 = 0")
+    except Py4JJavaError as error:
+        # SQL state class 42 is a fault in the statement, which here can only be its table.
+        is_sql_error = is_instance_of(spark.sparkContext._gateway, error.java_exception, "java.sql.SQLException")
+        if is_sql_error and (error.java_exception.getSQLState() or "").startswith("42"):
             return False
+        raise
     return True
 
 
@@ -123,9 +127,8 @@ def read_database_table(spark: SparkSession, database: Database, name: str) -> D
     least, greatest = load(query=f'SELECT MIN("{split}") AS lo, MAX("{split}") AS hi FROM {name}').first()
     if least is None:
         return whole
-    return load(
-        dbtable=name, partitionColumn=split, lowerBound=least, upperBound=greatest, numPartitions=database.max_connections
-    )
+    ranges = {"partitionColumn": split, "lowerBound": least, "upperBound": greatest}
+    return load(dbtable=name, numPartitions=database.max_connections, **ranges)
 
 
 def create_table(spark: SparkSession, database: Database, table: Table, with_foreign_key: bool = True) -> None:
@@ -142,8 +145,14 @@ def create_table(spark: SparkSession, database: Database, table: Table, with_for
         parts.append('UNIQUE ("sid")')
     if table.parent and with_foreign_key:
         parts.append(f'FOREIGN KEY ("{table.parent_column}") REFERENCES {table.parent.name} ("sid")')
-    with database.connect(spark) as connection, closing(connection.createStatement()) as statement:
-        statement.execute(f"CREATE TABLE {table.name} ({', '.join(parts)})")
+    database.execute(spark, f"CREATE TABLE {table.name} ({', '.join(parts)})")
+
+
+def _storable(rows: DataFrame, database: Database, table: Table) -> DataFrame:
+    """The table's columns; NaN and the infinities become null for a database that has no such values."""
+    if not database.holds_non_finite_numbers:
+        rows = rows.withColumns({name: finite(name) for name, kind in table.columns.items() if kind == DOUBLE})
+    return rows.select(*table.columns)
 
 
 def insert_new_rows(rows: DataFrame, database: Database, table: Table) -> None:
@@ -151,14 +160,11 @@ def insert_new_rows(rows: DataFrame, database: Database, table: Table) -> None:
 
     Each task commits its rows in one transaction. If its executor is lost just after that, Spark's
     retry of the task runs into the primary key; the write is then planned again from what has arrived.
-    NaN and the infinities become null in a database that has no such values.
     """
-    if not database.holds_non_finite_numbers:
-        rows = rows.withColumns({name: finite(name) for name, kind in table.columns.items() if kind == DOUBLE})
     options = database.options(dbtable=table.name, isolationLevel="READ_COMMITTED")
     for attempts_left in reversed(range(WRITE_ATTEMPTS)):
         present = read_database_table(rows.sparkSession, database, table.name)
-        missing = rows.join(present, "pk", "left_anti").select(*table.columns)
+        missing = _storable(rows.join(present, "pk", "left_anti"), database, table)
         in_key_order = missing.repartitionByRange(database.max_connections, "pk").sortWithinPartitions("pk")
         try:
             in_key_order.write.format("jdbc").options(**options).mode("append").save()
@@ -169,8 +175,34 @@ def insert_new_rows(rows: DataFrame, database: Database, table: Table) -> None:
             log.warning("writing %s failed; trying again with the rows that are still missing", table.name)
 
 
+def update_changed_rows(rows: DataFrame, database: Database, table: Table) -> None:
+    """Overwrite the database's rows that differ from those with the same pk.
+
+    Spark finds them and writes them to a table made for the purpose, from which one MERGE applies them.
+    """
+    spark = rows.sparkSession
+    present = read_database_table(spark, database, table.name).select(*table.columns)
+    if present.isEmpty():
+        return
+    changed = checkpoint(_storable(rows.join(present, "pk", "left_semi"), database, table).subtract(present))
+    if changed.isEmpty():
+        return
+    staging = replace(table, name=f"changes_{uuid.uuid4().hex}", parent=None)
+    assignments = ", ".join(f'"{name}" = source."{name}"' for name in table.columns if name not in ("pk", *table.key))
+    create_table(spark, database, staging)
+    try:
+        insert_new_rows(changed, database, staging)
+        database.execute(
+            spark,
+            f'MERGE INTO {table.name} target USING {staging.name} source ON target."pk" = source."pk" '
+            f"WHEN MATCHED THEN UPDATE SET {assignments}",
+        )
+    finally:
+        database.execute(spark, f"DROP TABLE {staging.name}")
+
+
 def publish(store: Store, database: Database) -> DataFrame:
-    """Write the store's six tables to a database, parents first, adding only rows that it lacks.
+    """Write the store's six tables to a database, parents first: only the rows that are new or have changed.
 
     Rows that would break a foreign key are left out and returned as `REFUSED_ROWS`, with the reason
     `missing_parent` or, if the parent was itself left out, `refused_parent`.
@@ -182,10 +214,15 @@ def publish(store: Store, database: Database) -> DataFrame:
         rows, parents = store.read(table), accepted[table.parent]
         accepted[table] = having_parent(rows, table.parent_column, parents)
         refused.append(_refusals(lacking_parent(rows, table.parent_column, parents), table, store.keys(table.parent)))
+
+    def write(table: Table) -> None:
+        update_changed_rows(accepted[table], database, table)
+        insert_new_rows(accepted[table], database, table)
+
     for table in accepted:
         create_table(spark, database, table)
-    for generation in ([COUNTRIES], [SYSTEMS], SERIES.values()):
-        concurrently(spark, [partial(insert_new_rows, accepted[table], database, table) for table in generation])
+    for siblings in ([COUNTRIES], [SYSTEMS], SERIES.values()):
+        concurrently(spark, [partial(write, table) for table in siblings])
     return union_all(refused)
 
 

@@ -1,4 +1,4 @@
-"""Numbered output folders on any file system that Spark can reach.
+"""Numbered output folders, such as `export=3`, on any file system that Spark can reach.
 
 A write never replaces files. It goes to the next numbered folder, which counts only once it holds
 a success marker, so a write that was stopped halfway is simply never read.
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
-_NUMBERED = re.compile(r"([0-9]+)-([a-z]+)")
+_NUMBERED = re.compile(rf"/([a-z]+)=([0-9]+)(?:/{SUCCESS_MARKER})?\Z")
 
 
 @dataclass(frozen=True, order=True)
@@ -30,31 +30,35 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def holds(self, name: str) -> bool:
-        return self._files.exists(self._hadoop_path(f"{self.path}/{name}"))
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below that match a glob pattern."""
+        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
+        return [status.getPath().toString() for status in found]
 
-    def holds_any(self, pattern: str) -> bool:
-        """Whether anything below matches a glob pattern."""
-        return bool(self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")))
+    def started(self) -> list[NumberedFolder]:
+        """The numbered folders directly below, oldest first."""
+        return self._numbered("*=*")
 
-    def numbered(self) -> list[NumberedFolder]:
-        """The numbered folders directly below, finished or not, newest first."""
-        if not self.holds(""):
-            return []
-        names = [status.getPath().getName() for status in self._files.listStatus(self._hadoop_path(self.path))]
-        found = filter(None, map(_NUMBERED.fullmatch, names))
-        return sorted((NumberedFolder(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in found), reverse=True)
-
-    def next_numbered(self, label: str) -> NumberedFolder:
-        number = max((folder.number for folder in self.numbered()), default=0) + 1
-        return NumberedFolder(number, label, f"{self.path}/{number:08d}-{label}")
-
-    def is_finished(self, folder: NumberedFolder) -> bool:
-        return self._files.exists(self._hadoop_path(f"{folder.path}/{SUCCESS_MARKER}"))
+    def finished(self) -> list[NumberedFolder]:
+        """Those of them that were written to the end."""
+        return self._numbered(f"*=*/{SUCCESS_MARKER}")
 
     def latest_finished(self) -> NumberedFolder | None:
-        return next(filter(self.is_finished, self.numbered()), None)
+        return max(self.finished(), default=None)
+
+    def next_numbered(self, label: str) -> NumberedFolder:
+        return self._child(label, max((folder.number for folder in self.started()), default=0) + 1)
 
     def mark_finished(self, folder: NumberedFolder) -> None:
         """Add the success marker, unless Spark's own writer has left one."""
         self._files.createNewFile(self._hadoop_path(f"{folder.path}/{SUCCESS_MARKER}"))
+
+    def size_in_bytes(self, folder: NumberedFolder) -> int:
+        return self._files.getContentSummary(self._hadoop_path(folder.path)).getLength()
+
+    def _child(self, label: str, number: int) -> NumberedFolder:
+        return NumberedFolder(number, label, f"{self.path}/{label}={number}")
+
+    def _numbered(self, pattern: str) -> list[NumberedFolder]:
+        matches = filter(None, map(_NUMBERED.search, self.matching(pattern)))
+        return sorted(self._child(match[1], int(match[2])) for match in matches)

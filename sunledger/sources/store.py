@@ -8,15 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.operators.rows import first_per_key, live_rows, union_all
+from sunledger.operators.rows import first_per_key, live_rows
 from sunledger.runtime import concurrently
-from sunledger.schemas import STORE_TABLES, Table, declared
+from sunledger.schemas import INT, STORE_TABLES, Table, declared
 from sunledger.sources.folders import Folder, NumberedFolder
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 
-# The column in which `Store.live` tells which write a row comes from.
+# The column in which `Store.live` and `Store.history` tell which write a row comes from.
 WRITE_NO = "write_no"
 
 
@@ -26,17 +26,20 @@ class Store:
     Parquet has no MERGE, and overwriting a table in place loses it if the job stops. So a table is
     its latest snapshot plus the sets of changed rows written since, each in a folder of its own::
 
-        daily_generation/00000001-snapshot/
-        daily_generation/00000002-changes/
+        daily_generation/snapshot=1/
+        daily_generation/changes=2/
 
     A plain `daily_generation.parquet` serves as the first snapshot, so any folder of Parquet
     tables can be opened as a store. Nothing is ever deleted. A table takes one writer at a time.
+
+    After every `compaction_interval` change sets, a table gets a new snapshot if its changes have
+    grown to half the size of the old one. That keeps all rewriting in proportion to the changes.
     """
 
-    def __init__(self, spark: SparkSession, location: str, max_change_sets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, location: str, compaction_interval: int = 16) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self.max_change_sets = max_change_sets
+        self.compaction_interval = compaction_interval
 
     def exists(self, table: Table | str) -> bool:
         return bool(self._current_folders(declared(table)))
@@ -45,6 +48,9 @@ class Store:
         """Whether the table is absent or has no rows."""
         return not self.exists(table) or self.history(table).isEmpty()
 
+    def size_in_bytes(self, table: Table | str) -> int:
+        return sum(self._sizes(declared(table)))
+
     def create(self, tables: Iterable[Table] = STORE_TABLES, copy_of: Store | None = None) -> Store:
         """Create the tables that are missing: as copies where `copy_of` has them, else empty."""
 
@@ -60,32 +66,37 @@ class Store:
     def read(self, table: Table | str, with_origins: bool = False) -> DataFrame:
         """Every row of a table, with its declared schema."""
         table = declared(table)
-        rows, *change_sets = self._read_folders(table)
-        if change_sets:
-            changed = union_all(change_sets)
-            if len(change_sets) > 1:
-                changed = first_per_key(changed, table.row_key, F.desc(WRITE_NO))
-            rows = rows.join(union_all(change_sets), list(table.row_key), "left_anti").unionByName(changed)
+        rows, changes = self._snapshot_and_changes(table)
+        if changes is not None:
+            latest = first_per_key(changes, table.row_key, F.desc(WRITE_NO))
+            rows = rows.join(changes, list(table.row_key), "left_anti").unionByName(latest)
         return rows.select(*(table.stored_schema.names if with_origins else table.columns))
 
-    def live(self, table: Table | str) -> DataFrame:
-        """One row per natural key, the one that updates reach, with its origins and `write_no`."""
+    def live(self, table: Table | str, within: Iterable[DataFrame] = ()) -> DataFrame:
+        """One row per natural key, the one that updates reach, with its origins and `write_no`.
+
+        Each frame `within` lists the wanted values of some key columns, and applies before the shuffle.
+        """
         table = declared(table)
-        folders = self._read_folders(table)
-        if len(folders) == 1:
-            return live_rows(folders[0], table) if table.key_may_repeat else folders[0]
-        return first_per_key(union_all(folders), table.key, *table.row_key, F.desc(WRITE_NO))
+        rows, changes = self._snapshot_and_changes(table)
+        if changes is not None:
+            rows = rows.union(changes)
+        for wanted in within:
+            rows = rows.join(wanted, wanted.columns, "left_semi")
+        if changes is not None:
+            return first_per_key(rows, table.key, *table.row_key, F.desc(WRITE_NO))
+        return live_rows(rows, table) if table.key_may_repeat else rows
 
     def history(self, table: Table | str) -> DataFrame:
-        """The rows of a table along with versions since replaced: the cheap way to ask whether a key is stored."""
-        return union_all(self._read_folders(declared(table)))
+        """A table's rows along with versions since replaced: the cheap way to ask whether a key is stored."""
+        rows, changes = self._snapshot_and_changes(declared(table))
+        return rows if changes is None else rows.union(changes)
 
     def keys(self, table: Table | str) -> DataFrame:
         """The distinct natural keys of a table."""
         table = declared(table)
-        folders = self._read_folders(table)
-        keys = union_all(folders).select(*table.key)
-        return keys.distinct() if len(folders) > 1 or table.key_may_repeat else keys
+        keys = self.history(table).select(*table.key)
+        return keys.distinct() if table.key_may_repeat or len(self._current_folders(table)) > 1 else keys
 
     def replace(self, table: Table | str, rows: DataFrame) -> int:
         """Make the rows the table's whole content. Returns the number of the write."""
@@ -97,41 +108,60 @@ class Store:
         The rows must have distinct, non-null row keys. An absent table is created.
         """
         table = declared(table)
-        folders = self._current_folders(table)
-        if len(folders) > self.max_change_sets:
-            self.compact(table)
-        return self._write(table, rows, CHANGES if folders else SNAPSHOT)
+        change_sets = len(self._current_folders(table)) - 1
+        if change_sets < 0:
+            return self.replace(table, rows)
+        if change_sets and change_sets % self.compaction_interval == 0:
+            snapshot_size, *change_sizes = self._sizes(table)
+            if 2 * sum(change_sizes) >= snapshot_size:
+                self.compact(table)
+        return self._write(table, rows, CHANGES)
 
     def compact(self, table: Table | str) -> None:
-        """Fold the change sets into a new snapshot, which any Parquet reader can use on its own."""
-        self.replace(table, self.read(table, with_origins=True))
+        """Fold the change sets into a new snapshot, which any Parquet reader can use on its own.
+
+        A series is laid out in order of time, so that filters and merges on a period skip most files.
+        """
+        table = declared(table)
+        layout = [table.period_column] if table.period_column else []
+        self.replace(table, self.read(table, with_origins=True).orderBy(*layout, *table.key, *table.row_key))
 
     def obsolete_folders(self, table: Table | str) -> list[str]:
         """Folders from before the latest snapshot, for a retention job to remove once no reader uses them."""
         table = declared(table)
         current = self._current_folders(table)
-        return [old.path for old in self._home(table).numbered() if current and old.number < current[0].number]
+        return [old.path for old in self._home(table).started() if current and old.number < current[0].number]
 
     def _home(self, table: Table) -> Folder:
         return Folder(self.spark, f"{self.location}/{table.name}")
 
     def _current_folders(self, table: Table) -> list[NumberedFolder]:
+        """The latest snapshot and the change sets after it."""
         home = self._home(table)
-        folders = []
-        for folder in filter(home.is_finished, home.numbered()):
-            folders.insert(0, folder)
-            if folder.label == SNAPSHOT:
-                return folders
-        if Folder(self.spark, self.location).holds(f"{table.name}.parquet"):
-            folders.insert(0, NumberedFolder(0, SNAPSHOT, f"{home.path}.parquet"))
-        return folders
-
-    def _read_folders(self, table: Table) -> list[DataFrame]:
+        folders = home.finished()
+        snapshots = [index for index, folder in enumerate(folders) if folder.label == SNAPSHOT]
+        if snapshots:
+            return folders[snapshots[-1] :]
+        if Folder(self.spark, self.location).matching(f"{table.name}.parquet"):
+            return [NumberedFolder(0, SNAPSHOT, f"{home.path}.parquet"), *folders]
+        return []
+
+    def _sizes(self, table: Table) -> list[int]:
+        return list(map(self._home(table).size_in_bytes, self._current_folders(table)))
+
+    def _snapshot_and_changes(self, table: Table) -> tuple[DataFrame, DataFrame | None]:
         folders = self._current_folders(table)
         if not folders:
             raise FileNotFoundError(f"no table {table.name} in {self.location}")
-        reader = self.spark.read.schema(table.stored_schema)
-        return [reader.parquet(folder.path).withColumn(WRITE_NO, F.lit(folder.number)) for folder in folders]
+        snapshot, *change_sets = folders
+        rows = self.spark.read.schema(table.stored_schema).parquet(snapshot.path)
+        rows = rows.withColumn(WRITE_NO, F.lit(snapshot.number))
+        if not change_sets:
+            return rows, None
+        # The folders' names make their number a partition column, so one scan reads them all.
+        reader = self.spark.read.schema(table.stored_schema.add(CHANGES, INT))
+        reader = reader.option("basePath", f"{self.location}/{table.name}")
+        return rows, reader.parquet(*[folder.path for folder in change_sets]).withColumnRenamed(CHANGES, WRITE_NO)
 
     def _write(self, table: Table, rows: DataFrame, label: str) -> int:
         _require_fit(table, rows)
@@ -152,7 +182,7 @@ def _require_fit(table: Table, rows: DataFrame) -> None:
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the table's declared columns."""
-    return spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()])
+    return spark.range(0).select(F.lit(None).cast(table.schema).alias("row")).select("row.*")
 
 
 def read_table(spark: SparkSession, location: str, table: Table | str) -> DataFrame:

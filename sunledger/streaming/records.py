@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sunledger.operators import merge, validate
+from sunledger.operators import validate
 from sunledger.operators.rows import first_per_key
 from sunledger.plans import records
-from sunledger.plans.upsert import upsert
+from sunledger.plans.upsert import rows_to_write, upsert
 from sunledger.runtime import concurrently
 from sunledger.schemas import BIGINT, COUNTRIES, DAILY, DATE, MEASURE, SCRAPED_SYSTEMS, SYSTEMS, TOTAL, Table
 from sunledger.sources.store import Store
@@ -43,15 +43,15 @@ def keep_daily_current(stream: DataFrame, store: Store, interval: str | None = N
 
 def keep_systems_current(stream: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Patch the system table from a stream of partial records. Details wait until their system is listed."""
-    return start(stream, store, "systems", partial(patch_batch, store=store), interval)
+    return start(stream, store, "systems", partial(_patch_batch, store=store), interval)
 
 
 def keep_country_totals_current(stream: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Maintain `COUNTRY_TOTALS` from a stream of daily records; a correction replaces its day's earlier figure."""
-    return start(stream, store.create([COUNTRY_TOTALS]), "country_totals", partial(total_batch, store=store), interval)
+    return start(stream, store.create([COUNTRY_TOTALS]), "country_totals", partial(_total_batch, store=store), interval)
 
 
-def patch_batch(batch: DataFrame, store: Store) -> None:
+def _patch_batch(batch: DataFrame, store: Store) -> None:
     """Apply a batch of system records together with the details still waiting, and keep those that must wait on."""
     if store.exists(WAITING_DETAILS):
         batch = store.read(WAITING_DETAILS).unionByName(batch)
@@ -65,16 +65,15 @@ def patch_batch(batch: DataFrame, store: Store) -> None:
     store.replace(WAITING_DETAILS, newest.select(*WAITING_DETAILS.columns))
 
 
-def total_batch(batch: DataFrame, store: Store) -> None:
-    """Record a batch's readings, then add up again the country-days that it touches."""
+def _total_batch(batch: DataFrame, store: Store) -> None:
+    """Record a batch's readings, then add up again the days that it touches."""
     homes = store.read(SYSTEMS).select("sid", "country_sid")
     updates = records.series_updates(batch, "daily").select(*LATEST_READINGS.stored_schema.names)
-    store.create([LATEST_READINGS])
-    store.put(LATEST_READINGS, merge.changed_rows(store.live(LATEST_READINGS), updates, LATEST_READINGS))
-    touched_days = updates.select("gen_date").distinct()
+    store.put(LATEST_READINGS, rows_to_write(store, LATEST_READINGS, updates))
+    # Day labels span one century, which bounds this at 36,525 rows.
+    touched_days = F.broadcast(updates.select("gen_date").distinct())
     totals = (
-        store.live(LATEST_READINGS)
-        .join(touched_days, "gen_date", "left_semi")
+        store.live(LATEST_READINGS, within=[touched_days])
         .join(homes, "sid")
         .groupBy(*COUNTRY_TOTALS.key)
         .agg(

@@ -27,8 +27,25 @@ PERIODS = {
     "monthly": ["Dec 20", "DEC 20", "jan 21", "DEC 99", "Jan 2021", "Sept 22", "Jan  21", "Total", None],
     "yearly": ["2020", "2021", "0001", "0000", "21", "2021*", " 2021", None],
 }
-SPOTS = [(10.0, 20.0), (10.0, 179.999), (10.0, -179.999), (89.9999, 0.0), (89.9999, 180.0), (70.0, 30.0), (-33.87, 100.0)]
-ODD_SPOTS = [(None, 5.0), (0.0, 0.0), (-0.0, 17.0), (NAN, 1.0), (1.0, INF), (151.21, -33.87), (68.6, 30.0), (-4e-7, -40.0)]
+SPOTS = [
+    (10.0, 20.0),
+    (10.0, 179.999),
+    (10.0, -179.999),
+    (89.9999, 0.0),
+    (89.9999, 180.0),
+    (70.0, 30.0),
+    (-33.87, 100.0),
+]
+ODD_SPOTS = [
+    (None, 5.0),
+    (0.0, 0.0),
+    (-0.0, 17.0),
+    (NAN, 1.0),
+    (1.0, INF),
+    (151.21, -33.87),
+    (68.6, 30.0),
+    (-4e-7, -40.0),
+]
 
 SIDS = range(40)
 
@@ -91,7 +108,11 @@ def build(seed=7):
         return {"record_id": number, "crawl_id": pick([1, 2, 2, 3, 10**15]), "sid": sid(), "fetched_at": FETCHED_AT}
 
     def texts():
-        return {"generated_text": pick(ENERGIES), "efficiency_text": pick(EFFICIENCIES), "exported_text": pick(ENERGIES)}
+        return {
+            "generated_text": pick(ENERGIES),
+            "efficiency_text": pick(EFFICIENCIES),
+            "exported_text": pick(ENERGIES),
+        }
 
     def scraped_day(number):
         return {
@@ -140,7 +161,21 @@ def build(seed=7):
         return [value for value in values for _ in range(pick([0, 1, 1, 1, 1, 1, 1, 2]))]
 
     names = ["Nullland", "Ö East/West", "ö east/west", "007", "a=b%20: *?", "", "Ñ" * 300, "Empty"]
-    lines = ["A:1", "", "no colon", " A:2", "A:3 \xa0", "B:", ":4", "C:5:6", "D: 7", "E:" + "9" * 19, "Ö:0\t", "B:x", "a:8"]
+    lines = [
+        "A:1",
+        "",
+        "no colon",
+        " A:2",
+        "A:3 \xa0",
+        "B:",
+        ":4",
+        "C:5:6",
+        "D: 7",
+        "E:" + "9" * 19,
+        "Ö:0\t",
+        "B:x",
+        "a:8",
+    ]
     owners = [*range(16), 99]
     months = list(itertools.product(range(2018, 2022), range(1, 13)))
     return {
@@ -158,7 +193,9 @@ def build(seed=7):
             {"pk": next(pks), "sid": 0, "gen_year": 2020, "gen_month": 12},
             period(1, gen_year=2020, gen_month=13),
         ],
-        "yearly_generation": [period(owner, gen_year=year) for owner, year in some(itertools.product([*SIDS, 99], [2020, 2021]))],
+        "yearly_generation": [
+            period(owner, gen_year=year) for owner, year in some(itertools.product([*SIDS, 99], [2020, 2021]))
+        ],
         "scraped_days": with_repeats([scraped_day(number) for number in range(600)]),
         "scraped_periods": with_repeats([scraped_period(number) for number in range(600)]),
         "scraped_systems": with_repeats([scraped_system(number) for number in range(300)]),

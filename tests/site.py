@@ -45,7 +45,11 @@ def awkward_crawls():
     day = ["02/12/20", "850Wh", "2.5kWh/kW", "-", "3.1kW", "1:05PM", " Fine&nbsp;", "9 to 21C", ""]
     month = ["Dec 20", "1.005MWh", "6.7kWh/kW", "400kWh", "&#8364;12.00", "9kWh", "41kWh", "33.5kWh"]
     fetches = [
-        fetch(1, seven, ladder([("sid=1&id=5", " Roof A ", " ö EAST/west "), ("sid=2", "B", "Elsewhere")], "f=1&country=7&p=1")),
+        fetch(
+            1,
+            seven,
+            ladder([("sid=1&id=5", " Roof A ", " ö EAST/west "), ("sid=2", "B", "Elsewhere")], "f=1&country=7&p=1"),
+        ),
         fetch(1, f"{seven}&p=1", ladder([("sid=50", "", "Ö East/West"), ("id=3", "No sid", "Ö East/West")])),
         fetch(2, seven, ladder([("sid=51&sid=52", "Renamed", "Newland"), ("sid=0", "Zero", "Newland")])),
         fetch(3, seven, ladder([("sid=53", "Held back", "Newest")], "f=1&country=7&p=1")),
@@ -63,7 +67,9 @@ def awkward_crawls():
         fetch(2, "listmap.jsp?sid=1", "<p>Too many requests"),
         fetch(1, "listmap.jsp?sid=0", map_at("1.2.3", "400")),
         fetch(1, "listmap.jsp?sid=54", map_at("10", "20")),
-        fetch(1, daily, figures([day, ["01/12/20", "1kWh"], ["01/12/20", "2kWh"], ["Total", "3kWh"]], "id=5&sid=1&p=9")),
+        fetch(
+            1, daily, figures([day, ["01/12/20", "1kWh"], ["01/12/20", "2kWh"], ["Total", "3kWh"]], "id=5&sid=1&p=9")
+        ),
         fetch(1, f"{daily}&p=9", figures([["2/12/20", "junk"], ["01/06/22", "4kWh"]], "id=5&sid=1&p=2")),
         fetch(1, f"{daily}&p=2", figures([["01/06/22", "5kWh"], ["02/06/22", "n/a"], []])),
         fetch(1, "list.jsp?sid=1", figures([["01/06/22", "6kWh"]], "id=5&sid=1")),

@@ -70,7 +70,9 @@ def _same(left, right):
 
 def assert_same_rows(result, expected):
     """Compare a DataFrame, in any row order, with tuples or with dicts that have at least its columns."""
-    expected = [tuple(row[name] for name in result.columns) if isinstance(row, dict) else tuple(row) for row in expected]
+    expected = [
+        tuple(row[name] for name in result.columns) if isinstance(row, dict) else tuple(row) for row in expected
+    ]
     actual = [tuple(row) for row in result.collect()]
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{result.columns}\n{got} !=\n{wanted}"

@@ -37,10 +37,11 @@ def test_the_last_line_wins_in_a_file_that_is_read_in_many_pieces(spark, tmp_pat
 
 @pytest.fixture(scope="module")
 def published(spark, odd_dir):
-    """An in-process database that got a few rows from a write that stopped, and then two whole writes."""
+    """An in-process database that got a few outdated rows from a write that stopped, and then two whole writes."""
     tables, target = Store(spark, odd_dir), database.Database.embedded(spark)
     database.create_table(spark, target, COUNTRIES)
-    database.insert_new_rows(tables.read(COUNTRIES).where("sid < 9"), target, COUNTRIES)
+    outdated = tables.read(COUNTRIES).where("sid < 9").replace("Nullland", "Oldland")
+    database.insert_new_rows(outdated, target, COUNTRIES)
     database.publish(tables, target)
     return target, database.publish(tables, target)
 
@@ -59,16 +60,17 @@ def test_published_rows_arrive_once_and_the_rest_are_refused(spark, odd_dir, pub
 
 @pytest.mark.parametrize(("table", "sid"), [(SYSTEMS, 0), (DAILY, 12345)])
 def test_the_database_enforces_its_keys(spark, odd_dir, published, table, sid):
-    intruder = Store(spark, odd_dir).read(table).limit(1).withColumns({"pk": F.lit(10**10), "sid": F.lit(sid).cast("long")})
+    intruder = Store(spark, odd_dir).read(table).limit(1).withColumns(
+        {"pk": F.lit(10**10), "sid": F.lit(sid).cast("long")}
+    )
     with pytest.raises(Py4JJavaError, match="constraint"):
         database.insert_new_rows(intruder, published[0], table)
 
 
 def test_any_table_can_be_read_by_name_alone(spark, published):
     target, _ = published
-    with target.connect(spark) as connection:
-        connection.createStatement().execute("CREATE TABLE notes (note VARCHAR(9), stars INT)")
-        connection.createStatement().execute("INSERT INTO notes VALUES ('a', -5), ('b', NULL), ('b', 900), ('b', 900)")
+    target.execute(spark, "CREATE TABLE notes (note VARCHAR(9), stars INT)")
+    target.execute(spark, "INSERT INTO notes VALUES ('a', -5), ('b', NULL), ('b', 900), ('b', 900)")
     notes = database.read_database_table(spark, target, "notes")
     assert notes.dtypes == [("NOTE", "string"), ("STARS", "int")]
     assert notes.rdd.getNumPartitions() > 1
@@ -85,7 +87,8 @@ def test_connection_settings_come_from_the_session(spark):
     session = spark.newSession()
     assert database.Database.from_settings(session) is None
     # These credentials are made up.
-    for name, value in {"url": "jdbc:postgresql://db.example/solar", "password": "sesame", "maxConnections": "3"}.items():
+    settings = {"url": "jdbc:postgresql://db.example/solar", "password": "sesame", "maxConnections": "3"}
+    for name, value in settings.items():
         session.conf.set(database.SETTINGS_PREFIX + name, value)
     found = database.Database.from_settings(session)
     assert found == database.Database("jdbc:postgresql://db.example/solar", {"password": "sesame"}, 3)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sunledger.operators import merge
 from sunledger.operators.extract import REJECTED_ROWS
 from sunledger.operators.validate import REJECTED_RECORDS
-from sunledger.plans import ingest, records
+from sunledger.plans import ingest, records, upsert
 from sunledger.queries import collection, records_sql, reports, reports_sql
 from sunledger.queries import records as record_jobs
 from sunledger.schemas import (
@@ -25,7 +25,15 @@ from sunledger.schemas import (
 )
 from sunledger.sources.store import Store
 from tests.brute_force import Collector, Crawl
-from tests.tables import assert_matches_sql, assert_same_rows, checks, open_duckdb, read_rows, stop_once_at
+from tests.tables import (
+    assert_matches_sql,
+    assert_same_rows,
+    checks,
+    open_duckdb,
+    physical_plan,
+    read_rows,
+    stop_once_at,
+)
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +54,9 @@ def test_new_days_get_unused_keys_and_stored_days_keep_theirs(result, data_dir):
 
 def test_keys_do_not_depend_on_order_or_partitioning(spark):
     rows = spark.range(200_000).withColumn("pk", F.when(F.col("id") % 9 == 0, -F.col("id")))
-    first, second = (merge.with_new_keys(each, ["id"], 50) for each in (rows, rows.repartition(5).orderBy(F.desc("id"))))
+    first, second = (
+        merge.with_new_keys(each, ["id"], 50) for each in (rows, rows.repartition(5).orderBy(F.desc("id")))
+    )
     assert first.exceptAll(second).isEmpty()
     assert first.select("pk").distinct().count() == 200_000
     assert first.where(F.col("pk").between(1, 50)).isEmpty()
@@ -77,6 +87,20 @@ def test_daily_batches_merge_in_any_order_and_any_number_of_times(store, odd, od
     assert {row.reason for row in rejects} == {"missing_sid", "bad_period", "unknown_system"}
 
 
+def test_a_large_table_is_narrowed_before_it_is_shuffled(store, odd, monkeypatch):
+    updates = records.series_updates(odd.read(SCRAPED_DAYS), "daily")
+    store.create([DAILY], copy_of=odd)
+    for batch in (updates.where("origin.crawl_id = 1"), updates):
+        expected = upsert.rows_to_write(store, DAILY, batch).collect()
+        with monkeypatch.context() as patch:
+            patch.setattr(upsert, "LARGE_TABLE_BYTES", 0)
+            narrowed = upsert.rows_to_write(store, DAILY, batch)
+        below_the_last_shuffle = physical_plan(narrowed).rpartition("Exchange hashpartitioning")[2]
+        assert below_the_last_shuffle.count("LeftSemi") >= 2
+        assert_same_rows(narrowed, expected)
+        upsert.upsert(store, DAILY, batch)
+
+
 def test_replaying_older_system_records_undoes_nothing(store, odd):
     store.create([COUNTRIES, SYSTEMS], copy_of=odd)
     records.patch_systems(odd.read(SCRAPED_SYSTEMS), store)

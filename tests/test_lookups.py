@@ -56,8 +56,12 @@ def test_filters_reach_the_parquet_scan(spark, odd_dir):
 
 def test_get_or_create_works_on_any_table_and_defaults_win(spark, store):
     store.put(COUNTRIES, frame(spark, COUNTRIES, [{"sid": 0, "pk": 4, "country_name": "Old"}]))
-    requests = spark.createDataFrame([(1, 0, "Old"), (2, 5, "new"), (3, 5, "new")], "request_id long, sid long, country_name string")
-    answers = get_or_create(store, "countries", requests, ["sid", "country_name"], {"country_name": F.upper("country_name")})
+    requests = spark.createDataFrame(
+        [(1, 0, "Old"), (2, 5, "new"), (3, 5, "new")], "request_id long, sid long, country_name string"
+    )
+    answers = get_or_create(
+        store, "countries", requests, ["sid", "country_name"], {"country_name": F.upper("country_name")}
+    )
     expected = [(1, "found", "Old"), (2, "created", "NEW"), (3, "found", "NEW")]
     assert_same_rows(answers.select("request_id", "status", "row.country_name"), expected)
     old, new = store.read(COUNTRIES).orderBy("sid").collect()
@@ -104,4 +108,6 @@ def test_requests_go_to_the_given_site(spark, odd_dir, tmp_path):
     base = "https://mirror.example/a%20b/"
     assert all(row.url.startswith(base) for row in crawl.plan_generation_requests(spark, odd_dir, base).collect())
     without_countries = crawl.plan_ladder_requests(spark, str(tmp_path), base).where("plan_name = 'known'")
-    assert {row.url for row in without_countries.collect()} == {f"{base}ladder.jsp?f=1&country={sid}" for sid in range(257)}
+    assert {row.url for row in without_countries.collect()} == {
+        f"{base}ladder.jsp?f=1&country={sid}" for sid in range(257)
+    }

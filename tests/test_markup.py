@@ -74,7 +74,9 @@ INLINE = st.sampled_from(
 
 def tables_of(content):
     def wrapped(openings, inner, closings, most):
-        return st.tuples(st.sampled_from(openings), st.lists(inner, max_size=most).map("".join), st.sampled_from(closings))
+        return st.tuples(
+            st.sampled_from(openings), st.lists(inner, max_size=most).map("".join), st.sampled_from(closings)
+        )
 
     cells = wrapped(["<td>", "<td>", "<TD align=left>", "<th>"], content, ["</td>", ""], 2).map("".join)
     rows = wrapped(["<tr>", '<tr class="e">', "<TR class='x e2'>"], cells, ["</tr>", "</tr>\n", ""], 4).map("".join)
@@ -93,7 +95,9 @@ def test_broken_markup_never_raises(pieces):
     assert set(read_page("".join(pieces))) >= {"data_rows", "next_href"}
 
 
-@pytest.mark.parametrize("piece", ['<a b="', "<!--", "<script>", "<b>", "<b></i>", "<tr><td><b>x", "<td>", "9", "<table><td><a>"])
+@pytest.mark.parametrize(
+    "piece", ['<a b="', "<!--", "<script>", "<b>", "<b></i>", "<tr><td><b>x", "<td>", "9", "<table><td><a>"]
+)
 def test_junk_takes_linear_time(piece):
     started = time.process_time()
     read_page("<p>&#" + piece * 50_000)

@@ -77,22 +77,31 @@ def test_daily_predictions_beat_the_baseline_without_seeing_held_out_figures(spa
     def blank_held_out(row):
         return {"generated_kwh": 0, "efficiency_kwh_per_kw": 0} if row["gen_date"] >= learning.HELD_OUT_FROM else {}
 
-    blind = learning.predict_daily_generation(spark, altered(sample_dir, tmp_path / "blind", DAILY.name, blank_held_out))
+    blind = learning.predict_daily_generation(
+        spark, altered(sample_dir, tmp_path / "blind", DAILY.name, blank_held_out)
+    )
     blind = blind.join(predictions, list(DAILY.key), "left_semi")
     assert_same_rows(blind.drop("actual_kwh"), predictions.drop("actual_kwh").collect())
 
     new_system = frame(spark, SYSTEMS, [{"sid": -1, "pk": -1, "country_sid": -1, "latitude": 48.0, "longitude": 9.0}])
-    days = [(-1, 5.0, datetime.date(2024, month, 15), conditions) for month, conditions in [(6, "Fine"), (6, "Cloudy"), (12, "Cloudy")]]
+    days = [
+        (-1, 5.0, datetime.date(2024, month, 15), conditions)
+        for month, conditions in [(6, "Fine"), (6, "Cloudy"), (12, "Cloudy")]
+    ]
     days = spark.createDataFrame(days, "sid long, kw double, gen_date date, conditions string")
     ranked = DailyYieldModel.load(store).predict(days, new_system).orderBy(F.desc("predicted_kwh"))
-    assert [(row.gen_date.month, row.conditions) for row in ranked.collect()] == [(6, "Fine"), (6, "Cloudy"), (12, "Cloudy")]
+    assert [
+        (row.gen_date.month, row.conditions) for row in ranked.collect()
+    ] == [(6, "Fine"), (6, "Cloudy"), (12, "Cloudy")]
 
 
 def test_forecasts_beat_persistence_without_seeing_the_future(spark, store, sample_dir, tmp_path):
     forecasts = learning.forecast_next_day(spark, sample_dir, output=store.location)
     sizes = {row["sid"]: row["size_w"] for row in read_rows(sample_dir, SYSTEMS.name)}
     errors = {
-        name: math.sqrt(np.mean([((row[column] - row.actual_kwh) / sizes[row.sid] * 1000) ** 2 for row in forecasts.collect()]))
+        name: math.sqrt(
+            np.mean([((row[column] - row.actual_kwh) / sizes[row.sid] * 1000) ** 2 for row in forecasts.collect()])
+        )
         for name, column in {"model": "forecast_kwh", "baseline": "previous_kwh"}.items()
     }
     assert errors["model"] <= 0.95 * errors["baseline"]
@@ -102,14 +111,18 @@ def test_forecasts_beat_persistence_without_seeing_the_future(spark, store, samp
     tables = Store(spark, sample_dir)
     so_far = daily_examples(tables.live(DAILY).where(F.col("gen_date") <= eve), tables.read(SYSTEMS))
     model = LinearModel(load_parameters(store, "forecast_weights"))
-    made_that_evening = forecast.with_forecast(forecast.outlooks(so_far), model).join(forecasts, list(DAILY.key), "left_semi")
+    outlooks = forecast.outlooks(so_far).join(forecasts, list(DAILY.key), "left_semi")
+    made_that_evening = forecast.with_forecast(outlooks, model)
     shown = [*DAILY.key, "forecast_kwh"]
-    assert_same_rows(made_that_evening.select(shown), forecasts.where(F.date_sub("gen_date", 1) <= eve).select(shown).collect())
+    assert_same_rows(
+        made_that_evening.select(shown), forecasts.where(F.date_sub("gen_date", 1) <= eve).select(shown).collect()
+    )
 
 
 @checks(learning.predict_new_system_yield)
 def test_every_month_of_a_located_system_is_predicted(result, data_dir):
-    expected = f"""SELECT sid, gen_month, ((sid % 5 + 5) % 5)::INTEGER AS fold, avg(efficiency_kwh_per_kw::DOUBLE) AS actual_efficiency
+    expected = f"""SELECT sid, gen_month, ((sid % 5 + 5) % 5)::INTEGER AS fold,
+            avg(efficiency_kwh_per_kw::DOUBLE) AS actual_efficiency
         FROM {LIVE_MONTHS} JOIN solar_systems USING (sid)
         WHERE {LOCATED} AND gen_month BETWEEN 1 AND 12 AND efficiency_kwh_per_kw BETWEEN 0 AND 12 GROUP BY ALL"""
     assert_matches_sql(result.drop("predicted_efficiency"), open_duckdb(data_dir), expected)
@@ -127,8 +140,12 @@ def test_new_system_predictions_beat_the_mean_without_the_systems_own_figures(sp
         value = row["efficiency_kwh_per_kw"]
         return {"efficiency_kwh_per_kw": value / 2} if row["sid"] % 5 == 0 and value and value <= 12 else {}
 
-    changed = learning.predict_new_system_yield(spark, altered(sample_dir, tmp_path / "half", "monthly_generation", halve_one_fold))
-    assert_same_rows(changed.where("fold = 0").drop("actual_efficiency"), [row.asDict() for row in rows if row.fold == 0])
+    changed = learning.predict_new_system_yield(
+        spark, altered(sample_dir, tmp_path / "half", "monthly_generation", halve_one_fold)
+    )
+    assert_same_rows(
+        changed.where("fold = 0").drop("actual_efficiency"), [row.asDict() for row in rows if row.fold == 0]
+    )
 
     model = LinearModel(load_parameters(store, "monthly_design_weights"))
     southern = frame(spark, SYSTEMS, [{"sid": -1, "pk": -1, "country_sid": -1, "latitude": -35.0, "longitude": 140.0}])
@@ -163,7 +180,9 @@ def test_profiles_are_grouped_tightly(result, data_dir):
     shapes = {sid: np.array(means, float) / float(sum(means)) for sid, means in years.fetchall()}
     groups = dict(result.select("sid", "group_no").collect())
     assert set(groups.values()) <= {0, 1, 2, 3}
-    centres = {number: np.mean([shapes[sid] for sid in shapes if groups[sid] == number], 0) for number in set(groups.values())}
+    centres = {
+        number: np.mean([shapes[sid] for sid in shapes if groups[sid] == number], 0) for number in set(groups.values())
+    }
     expected = [
         (sid, int(shape.argmax()) + 1, groups[sid], float(np.linalg.norm(shape - centres[groups[sid]])))
         for sid, shape in shapes.items()
@@ -178,7 +197,11 @@ def test_profile_groups_ignore_row_order_and_size(spark):
     shapes = [(sid, chance.dirichlet(np.ones(12)).tolist()) for sid in range(60)]
     shapes += [(sid + 100, shape) for sid, shape in shapes[:10]]
     forwards, backwards = (
-        dict(seasons.cluster_profiles(spark.createDataFrame(rows, "sid long, profile array<double>")).drop("profile").collect())
+        dict(
+            seasons.cluster_profiles(
+                spark.createDataFrame(rows, "sid long, profile array<double>")
+            ).drop("profile").collect()
+        )
         for rows in (shapes, shapes[::-1])
     )
     assert forwards == backwards
@@ -221,8 +244,12 @@ def test_most_stated_sides_are_inferred_rightly(result, data_dir):
 
 
 def test_a_systems_own_orientation_does_not_affect_its_inferred_side(spark, sample_dir, tmp_path):
-    turned = altered(sample_dir, tmp_path, SYSTEMS.name, lambda row: {"orientation": "West"} if row["sid"] % 5 == 0 else {})
-    before, after = (learning.infer_orientation(spark, each).where("fold = 0").drop("stated_side") for each in (sample_dir, turned))
+    turned = altered(
+        sample_dir, tmp_path, SYSTEMS.name, lambda row: {"orientation": "West"} if row["sid"] % 5 == 0 else {}
+    )
+    before, after = (
+        learning.infer_orientation(spark, each).where("fold = 0").drop("stated_side") for each in (sample_dir, turned)
+    )
     assert_same_rows(after, before.collect())
 
 
@@ -282,10 +309,21 @@ def test_planted_faults_are_found_and_healthy_days_are_left_alone(spark, tmp_pat
         for number in range(500):
             date, conditions = datetime.date(2021, 1, 1) + datetime.timedelta(number), chance.choice(list(skies))
             truth[sid, date] = fault if 30 * sid + 20 <= number < 30 * sid + 50 else None
-            value = (4 + 2 * math.cos(number / 58.1)) * skies[conditions] * chance.gauss(1, 0.05) * planted[truth[sid, date]]
-            days.append({"pk": len(days), "sid": sid, "gen_date": date, "efficiency_kwh_per_kw": round(value, 3), "conditions": conditions})
+            healthy = (4 + 2 * math.cos(number / 58.1)) * skies[conditions] * chance.gauss(1, 0.05)
+            value = healthy * planted[truth[sid, date]]
+            days.append(
+                {
+                    "pk": len(days),
+                    "sid": sid,
+                    "gen_date": date,
+                    "efficiency_kwh_per_kw": round(value, 3),
+                    "conditions": conditions,
+                }
+            )
     systems = [{"sid": sid, "pk": sid, "country_sid": 1, "size_w": 2000.0} for sid in range(12)]
-    scored = learning.detect_faults(spark, write_tables(tmp_path, daily_generation=days, solar_systems=systems)).collect()
+    scored = learning.detect_faults(
+        spark, write_tables(tmp_path, daily_generation=days, solar_systems=systems)
+    ).collect()
     for fault in planted:
         verdicts = [row.fault == fault for row in scored if truth[row.sid, row.gen_date] == fault]
         assert np.mean(verdicts) >= (0.85 if fault else 0.995), fault

@@ -25,7 +25,8 @@ def damaged(originals, count=1500):
         value = chance.choice(originals) or ""
         for _ in range(chance.choice([1, 1, 2])):
             at = chance.randrange(len(value) + 1)
-            value = value[:at] + chance.choice(["", *"0123456789" * 3, *",.-/: \n\xa0kWM٣"]) + value[at + chance.randrange(2) :]
+            inserted = chance.choice(["", *"0123456789" * 3, *",.-/: \n\xa0kWM٣"])
+            value = value[:at] + inserted + value[at + chance.randrange(2) :]
         texts.add(value)
     return list(texts)
 

@@ -15,7 +15,10 @@ from sunledger.sources.store import Store
 from tests.tables import assert_matches_sql, assert_same_rows, open_duckdb
 
 CHANCE = random.Random(3)
-ROWS = [(CHANCE.choice([0, 0, CHANCE.randrange(60)]), place, CHANCE.choice([None, 1.0, 1.0, 1.0, 2.5])) for place in range(900)]
+ROWS = [
+    (CHANCE.choice([0, 0, CHANCE.randrange(60)]), place, CHANCE.choice([None, 1.0, 1.0, 1.0, 2.5]))
+    for place in range(900)
+]
 GROUPS = [list(rows) for _, rows in itertools.groupby(sorted(ROWS, key=lambda row: row[:2]), key=lambda row: row[0])]
 
 
@@ -47,7 +50,9 @@ def test_runs_continue_across_slices(rows, slice_rows):
 @pytest.mark.parametrize("slice_rows", [20, ordered.SLICE_ROWS])
 def test_positions_and_medians_are_exact(rows, slice_rows):
     positions = [(row[1], position) for group in GROUPS for position, row in enumerate(group, 1)]
-    assert_same_rows(ordered.with_position(rows, ["team"], ["place"], slice_rows).select("place", "position"), positions)
+    assert_same_rows(
+        ordered.with_position(rows, ["team"], ["place"], slice_rows).select("place", "position"), positions
+    )
     medians = [(group[0][0], float(statistics.median(row[1] * 7 % 50 for row in group))) for group in GROUPS]
     values = rows.withColumn("value", F.col("place") * 7 % 50)
     assert_same_rows(ordered.median_per_group(values, ["team"], "value", "place", slice_rows), medians)

@@ -4,8 +4,8 @@ from collections import defaultdict
 
 import pytest
 
-from sunledger.queries import collection, crawl, streams
-from sunledger.schemas import PERIOD_SERIES, SERIES
+from sunledger.queries import collection, crawl, extraction, streams
+from sunledger.schemas import PERIOD_SERIES, SERIES, SPEC_FIELDS
 from tests import brute_force
 from tests.brute_force import Collector
 from tests.site import BASE
@@ -22,6 +22,24 @@ def collector(fetched, data_dir):
     return Collector(fetched, data_dir)
 
 
+def place(page):
+    return page["crawl_id"], page["url"], page["owner_sid"]
+
+
+def ladder_verdicts(fetched):
+    """Each row of a complete ladder, with the reason to set it aside."""
+    for first, page in fetched.released("ladder"):
+        name = brute_force.country_name(first)
+        for row_no, row in enumerate(page["ladder_rows"], 1):
+            if brute_force.key_in(row["href"], "sid") is None:
+                yield page, row_no, row, "missing_sid"
+            elif name is None:
+                yield page, row_no, row, "unknown_country"
+            else:
+                is_own = row["country"] is not None and brute_force.trim(row["country"]).lower() == name.lower()
+                yield page, row_no, row, None if is_own else "other_country"
+
+
 @checks(crawl.shred_pages)
 def test_shred_pages(result, fetched):
     def summary(page):
@@ -38,7 +56,7 @@ def test_shred_pages(result, fetched):
     assert_same_rows(result, map(summary, fetched.pages.values()))
 
 
-@checks(crawl.extract_table_rows)
+@checks(extraction.extract_table_rows)
 def test_extract_table_rows(result, fetched):
     expected = [
         (page["crawl_id"], page["url"], row_no, page["kind"], page["owner_sid"], *(cells + [None] * 9)[:9])
@@ -49,11 +67,71 @@ def test_extract_table_rows(result, fetched):
     assert_same_rows(result, expected)
 
 
+@checks(extraction.extract_countries)
+def test_extract_countries(result, fetched):
+    first_pages = [chain[0] for _, chain in fetched.listings if chain[0]["kind"] == "ladder"]
+    names = [(*place(page), brute_force.country_name(page)) for page in first_pages if page["ladder_rows"]]
+    assert_same_rows(result, names)
+
+
+@checks(extraction.extract_systems)
+def test_extract_systems(result, fetched):
+    expected = set()
+    for page, row_no, row, reason in ladder_verdicts(fetched):
+        sid, account = brute_force.key_in(row["href"], "sid"), brute_force.key_in(row["href"], "id")
+        if not reason:
+            fields = sid if account is None else account, page["owner_sid"], brute_force.trim(row["name"])
+            expected.add((page["crawl_id"], page["url"], row_no, sid, *fields))
+    assert_same_rows(result, expected)
+
+
+@checks(extraction.extract_system_specs)
+def test_extract_system_specs(result, fetched):
+    expected = [
+        (*place(page), *[read(text) for read, text in zip(brute_force.SPEC_READERS, page["form_values"])])
+        for page in fetched.oldest_first("info")
+        if len(page["form_values"]) >= len(SPEC_FIELDS)
+    ]
+    assert_same_rows(result, expected)
+
+
+@checks(extraction.extract_locations)
+def test_extract_locations(result, fetched):
+    expected = [
+        (*place(page), brute_force.coordinate(page["latitude_text"]), brute_force.coordinate(page["longitude_text"]))
+        for page in fetched.oldest_first("location")
+        if page["latitude_text"]
+    ]
+    assert_same_rows(result, expected)
+
+
+@checks(extraction.quarantine_pages)
+def test_quarantine_pages(result, fetched, collector):
+    known = {row["sid"] for row in collector.everything().rows("solar_systems")}
+    released = {place(page) for kind in brute_force.PAGED for _, page in fetched.released(kind)}
+    reasons = {(*place(page), row_no): reason for page, row_no, _, reason in ladder_verdicts(fetched)}
+    for page in fetched.pages.values():
+        unknown = None if page["owner_sid"] in known else "unknown_system"
+        if page["kind"] not in brute_force.PAGED:
+            is_short = page["kind"] == "info" and len(page["form_values"]) < len(SPEC_FIELDS)
+            reasons[*place(page), 0] = "short_form" if is_short else unknown
+        elif place(page) not in released:
+            reasons[*place(page), 0] = "incomplete_listing"
+        elif page["kind"] in SERIES:
+            for row_no, cells in enumerate(page["data_rows"], 1):
+                is_readable = cells and brute_force.period(page["kind"], cells[0])
+                reasons[*place(page), row_no] = unknown if is_readable else "bad_period"
+    expected = [(*key, reason) for key, reason in reasons.items() if reason]
+    assert_same_rows(result.select("crawl_id", "url", "owner_sid", "row_no", "reason"), expected)
+
+
 @checks(crawl.extract_next_links)
 def test_extract_next_links(result, fetched):
     def status(page):
         target = page["crawl_id"], page["next_url"]
-        return "missing" if target not in fetched.fetches else "failed" if fetched.fetches[target] is None else "fetched"
+        if target not in fetched.fetches:
+            return "missing"
+        return "failed" if fetched.fetches[target] is None else "fetched"
 
     expected = [{**page, "target_status": status(page)} for page in fetched.paged if page["next_url"] is not None]
     assert_same_rows(result, expected)
@@ -74,7 +152,9 @@ def test_resolve_page_chains(result, fetched):
 
 @checks(crawl.plan_crawl_resume)
 def test_plan_crawl_resume(result, data_dir, fetched):
-    needed = {("ladder", row["sid"]): f"ladder.jsp?f=1&country={row['sid']}" for row in read_rows(data_dir, "countries")}
+    needed = {
+        ("ladder", row["sid"]): f"ladder.jsp?f=1&country={row['sid']}" for row in read_rows(data_dir, "countries")
+    }
     for row in read_rows(data_dir, "solar_systems"):
         sid = row["sid"]
         query = f"id={sid if row['id'] is None else row['id']}&sid={sid}"
@@ -143,7 +223,8 @@ def test_collect_to_csv(result, fetched):
     folders = defaultdict(list)
     for table in collector.tables:
         for row in collector.rows(table):
-            country = row["sid"] if table == "countries" else collector.tables["solar_systems"][row["sid"],]["country_sid"]
+            systems = collector.tables["solar_systems"]
+            country = row["sid"] if table == "countries" else systems[row["sid"],]["country_sid"]
             folders[collector.stored_name(country).lower(), table].append(row)
     expected = [
         (*place, len(rows), len({row["sid"] for row in rows}), brute_force.total(row["generated_kwh"] for row in rows))
@@ -152,7 +233,7 @@ def test_collect_to_csv(result, fetched):
     assert_same_rows(result, expected)
 
 
-@checks(collection.daily_generation_from_pages)
+@checks(extraction.daily_generation_from_pages)
 def test_daily_generation_from_pages(result, collector):
     homes = {row["sid"]: collector.stored_name(row["country_sid"]) for row in collector.rows("solar_systems")}
     expected = [

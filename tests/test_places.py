@@ -22,11 +22,15 @@ def crowded_places():
     chance = random.Random(11)
 
     def town(latitude, longitude, spread, count):
-        return [(chance.gauss(latitude, spread), (chance.gauss(longitude, spread) + 180) % 360 - 180) for _ in range(count)]
+        return [
+            (chance.gauss(latitude, spread), (chance.gauss(longitude, spread) + 180) % 360 - 180) for _ in range(count)
+        ]
 
     def ring(radius_km, count):
         angles = [2 * math.pi * step / count for step in range(count)]
-        return [(radius_km * DEGREES_PER_KM * math.sin(a), 50 + radius_km * DEGREES_PER_KM * math.cos(a)) for a in angles]
+        return [
+            (radius_km * DEGREES_PER_KM * math.sin(a), 50 + radius_km * DEGREES_PER_KM * math.cos(a)) for a in angles
+        ]
 
     return [
         *town(48, 11, 0.01, 150),
@@ -50,7 +54,14 @@ def crowded_dir(tmp_path_factory):
     positions = crowded_places()
     random.Random(2).shuffle(positions)
     systems = [
-        {"sid": sid, "pk": sid, "country_sid": sid % 3, "latitude": latitude, "longitude": longitude, "size_w": 500.0 * (sid % 5)}
+        {
+            "sid": sid,
+            "pk": sid,
+            "country_sid": sid % 3,
+            "latitude": latitude,
+            "longitude": longitude,
+            "size_w": 500.0 * (sid % 5),
+        }
         for sid, (latitude, longitude) in enumerate(positions)
     ]
     return write_tables(tmp_path_factory.mktemp("crowded"), solar_systems=systems)
@@ -110,7 +121,11 @@ def test_measured_months_are_set_beside_the_latest_estimate(spark, tmp_path):
         (2, json.dumps({"outputs": {"monthly": [{"month": 1, "E_d": 500}]}})),
     ]
     answers = [
-        {"url": urls[sid], "fetched_at": datetime.datetime(2023, 1, day), "body": body} for day, (sid, body) in enumerate(bodies, 1)
+        {
+            "url": urls[sid],
+            "fetched_at": datetime.datetime(2023, 1, day),
+            "body": body,
+        } for day, (sid, body) in enumerate(bodies, 1)
     ]
     assert_same_rows(
         places.compare_yield_estimates(spark, folder, frame(spark, YIELD_ANSWERS, answers)),

@@ -36,7 +36,9 @@ def test_coverage_is_close_to_the_true_counts(result, data_dir):
 
 
 def test_beyond_the_sketch_size_repeats_and_spellings_change_no_estimate(spark):
-    scraped = spark.range(150_000).select((F.col("id") % 50_000).alias("sid"), F.format_string("1/%d/22", F.col("id") % 3 + 1).alias("date_text"))
+    scraped = spark.range(150_000).select(
+        (F.col("id") % 50_000).alias("sid"), F.format_string("1/%d/22", F.col("id") % 3 + 1).alias("date_text")
+    )
     respelled = scraped.withColumn("date_text", F.concat(F.lit("0"), "date_text"))
     once, twice = (
         sorted(sketches.scrape_coverage(rows).drop("row_count").collect())

@@ -58,7 +58,9 @@ def test_the_final_state_is_that_of_one_batch(stream_in_disorder, store, odd_dir
 
 def test_details_wait_for_their_system(stream_in_disorder, store, odd_dir):
     stream_in_disorder(records.keep_systems_current, SCRAPED_SYSTEMS, SYSTEMS)
-    assert_same_rows(store.read(SYSTEMS).drop("pk"), open_duckdb(odd_dir).sql(streams_sql.STREAM_PATCH_SYSTEMS).fetchall())
+    assert_same_rows(
+        store.read(SYSTEMS).drop("pk"), open_duckdb(odd_dir).sql(streams_sql.STREAM_PATCH_SYSTEMS).fetchall()
+    )
     assert store.read(records.WAITING_DETAILS).join(store.keys(SYSTEMS), "sid").isEmpty()
     rejects = store.read(REJECTED_RECORDS).collect()
     assert len({row.record_id for row in rejects}) == len(rejects)
