@@ -24,6 +24,7 @@ from sunledger.schemas import BIGINT, DOUBLE, Table
 from sunledger.sources.store import Store
 
 SYSTEM_LEVELS = Table("system_levels", {"sid": BIGINT, "level": DOUBLE}, key=("sid",))
+_DESIGN_WEIGHTS, _SKY_FACTORS = "daily_design_weights", "sky_factors"
 
 LEVEL_HALF_LIFE_DAYS = 21
 
@@ -73,16 +74,16 @@ class DailyYieldModel:
 
     def save(self, store: Store) -> None:
         parts = [
-            partial(save_parameters, store, "design_weights", self.by_design.weights),
-            partial(save_parameters, store, "sky_factors", self.sky_factors),
+            partial(self.by_design.save, store, _DESIGN_WEIGHTS),
+            partial(save_parameters, store, _SKY_FACTORS, self.sky_factors),
             partial(store.replace, SYSTEM_LEVELS, self.levels),
         ]
         concurrently(store.spark, parts)
 
     @classmethod
     def load(cls, store: Store) -> DailyYieldModel:
-        by_design = LinearModel(load_parameters(store, "design_weights"))
-        return cls(by_design, load_parameters(store, "sky_factors"), store.read(SYSTEM_LEVELS))
+        by_design = LinearModel.load(store, _DESIGN_WEIGHTS)
+        return cls(by_design, load_parameters(store, _SKY_FACTORS), store.read(SYSTEM_LEVELS))
 
 
 def with_baseline(days: DataFrame, training: DataFrame) -> DataFrame:

@@ -18,9 +18,11 @@ from sunledger.functions.text import fold as folded_text
 from sunledger.functions.units import exact_mean
 from sunledger.models.examples import FOLDS, fold
 from sunledger.models.linear import LinearModel
-from sunledger.operators.rows import named
+from sunledger.operators.rows import join_back, named
 from sunledger.runtime import concurrently, materialize
 
+MODEL_NAME = "monthly_design_weights"
+
 SHADINGS = ("no", "low", "medium", "high")
 
 # Stands in until there is something to learn from: a typical 3 kWh per kW under a full day's sun.
@@ -37,7 +39,7 @@ def design_traits(systems: DataFrame) -> DataFrame:
     """
     latitude = F.when(is_located(), F.col("latitude"))
     typical = systems.groupBy("country_sid").agg(F.round(F.avg(latitude), 3).alias("typical_latitude"))
-    placed = systems.join(typical, "country_sid", "left")
+    placed = join_back(systems, typical, "country_sid", "left")
     placed = placed.withColumn("site_latitude", F.coalesce(latitude, "typical_latitude", F.lit(0.0)))
     tilt = F.when(F.col("tilt_deg").between(0, 90), F.col("tilt_deg"))
     traits = {

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from sunledger.models.linear import LinearModel
 from sunledger.operators.timeline import by_day, trailing_count, trailing_sum
 
+MODEL_NAME = "forecast_weights"
+
 # Stands in until there is something to learn from: tomorrow will be like today.
 PERSISTENCE = LinearModel({"today": 1.0})
 

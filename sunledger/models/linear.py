@@ -55,6 +55,13 @@ class LinearModel:
         values = [fitted.intercept, *fitted.coefficients]
         return cls({name: round(float(value), _WEIGHT_DIGITS) for name, value in zip([INTERCEPT, *features], values)})
 
+    def save(self, store: Store, name: str) -> None:
+        save_parameters(store, name, self.weights)
+
+    @classmethod
+    def load(cls, store: Store, name: str) -> LinearModel:
+        return cls(load_parameters(store, name))
+
     def predict(self, features: Mapping[str, Column]) -> Column:
         terms = (column * self.weights[name] for name, column in features.items() if self.weights.get(name))
         return sum(terms, F.lit(self.weights.get(INTERCEPT, 0.0)))

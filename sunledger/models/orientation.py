@@ -52,6 +52,6 @@ def infer_sides(days: DataFrame, systems: DataFrame, min_days: int = 20) -> Data
         )
         for preference, (side, default) in enumerate(DEFAULT_PEAK_MINUTES.items())
     ]
-    return usual.join(typical, "fold", "left").select(
+    return usual.join(F.broadcast(typical), "fold", "left").select(
         "sid", "peak_days", "fold", "stated_side", F.least(*candidates)["side"].alias("inferred_side")
     )

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.operators.rows import join_back
 from sunledger.runtime import checkpoint, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -84,7 +85,7 @@ def _lead(per_reading: DataFrame, value: str) -> DataFrame:
     """Per system, `lead`, the sum of the value's excess over each day's mean, and the `days` that it shares."""
     means = per_reading.groupBy(*_DAY).agg(F.avg(value).alias("mean"), F.count("*").alias("company"))
     return (
-        per_reading.join(means.where(F.col("company") > 1), _DAY)
+        join_back(per_reading, means.where(F.col("company") > 1), _DAY)
         .groupBy("sid")
         .agg(
             F.sum(F.col(value) - F.col("mean")).alias("lead"),
@@ -112,7 +113,7 @@ def _refine(start: DataFrame, readings: DataFrame, tolerance: float) -> DataFram
         momentum = F.try_divide(energy - 2 * step * overlap + step * step * image_energy, energy)
         moves = probed.groupBy("country_sid").agg(step.alias("step"), momentum.alias("momentum"))
         state = checkpoint(
-            probed.join(moves.fillna(0.0), "country_sid")
+            join_back(probed, moves.fillna(0.0), "country_sid")
             .withColumns({"effect": effect + F.col("step") * direction, "residual": residual - F.col("step") * image})
             .withColumn("direction", residual / diagonal + F.col("momentum") * direction)
             .select(*state.columns)

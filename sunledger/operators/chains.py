@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from sunledger.runtime import checkpoint, concurrently, ship_with_tasks
+from sunledger.operators.rows import join_back
+from sunledger.runtime import checkpoint, concurrently, materialize, ship_with_tasks
 from sunledger.schemas import TEXT, struct_of
 
 ship_with_tasks(__name__)
@@ -43,7 +44,7 @@ def follow_links(links: DataFrame, max_pages_per_task: int = MAX_PAGES_PER_TASK)
     oversized = sizes.where(F.col("count") > max_pages_per_task).select(*LISTING_SCOPE)
     if oversized.isEmpty():
         return _follow_in_tasks(links)
-    oversized = checkpoint(oversized)
+    oversized = materialize(oversized, "oversized")
     small = _follow_in_tasks(links.join(oversized, LISTING_SCOPE, "left_anti"))
     large = checkpoint(links.distinct().join(oversized, LISTING_SCOPE, "left_semi"))
     return small.unionByName(_follow_with_joins(large))
@@ -105,7 +106,7 @@ def _follow_with_joins(links: DataFrame) -> DataFrame:
         F.max_by(ending, "page_no").alias("ending"),
         F.max_by("next_url", "page_no").alias("last_target"),
     )
-    return reached.join(ends, _LISTING_KEY).select(*_COLUMNS)
+    return join_back(reached, ends, _LISTING_KEY).select(*_COLUMNS)
 
 
 def _reach(links: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def system_details(pages: DataFrame) -> DataFrame:
 
 def _data_rows(pages: DataFrame, places: DataFrame, *grains: str) -> DataFrame:
     of_grain = F.col("kind").isin(*grains)
-    placed = pages.where(of_grain).join(places.where(of_grain).select(*PAGE_KEY, "page_no"), PAGE_KEY)
+    placed = pages.where(of_grain).join(places.where(of_grain).drop("kind", "owner_sid"), PAGE_KEY)
     return explode_rows(placed, "data_rows", "cells")
 
 
@@ -130,7 +130,7 @@ def rejected_data_rows(pages: DataFrame, places: DataFrame, systems: DataFrame,
     labels = {normalize.cell_names(grain)[0]: F.get("cells", 0) for grain in grains}
     start = F.coalesce(*[F.when(F.col("kind") == grain, normalize.label_start(grain)) for grain in grains])
     reason = validate.first_reason({validate.BAD_PERIOD: start.isNull(), validate.UNKNOWN_SYSTEM: ~F.col("has_system")})
-    rows = _data_rows(flag_parent(pages, "owner_sid", systems, "has_system"), places, *grains)
+    rows = _data_rows(pages, flag_parent(places, "owner_sid", systems, "has_system"), *grains)
     return _rejects(rows.withColumns(labels).withColumn("reason", reason), F.col("cells"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.text import as_column
 from sunledger.operators import merge
 from sunledger.operators.rows import all_of, first_per_key, having_parent, join_null_safe, named
+from sunledger.runtime import checkpoint, is_broadcastable
 from sunledger.schemas import Table, require_known
 
 COMPARISONS = {
@@ -45,7 +46,13 @@ def where_compares(rows: DataFrame, column: str, /, **comparisons: object) -> Da
 
 
 def by_pk(requests: DataFrame, pk_column: str, rows: DataFrame) -> DataFrame:
-    """Each request with `found` and the other columns of the row that has its key, null if there is none."""
+    """Each request with `found` and the other columns of the row that has its key, null if there is none.
+
+    Unless very many keys are asked for, the rows are picked out where they are scanned and only those are shuffled.
+    """
+    wanted = checkpoint(requests.select(F.col(pk_column).alias("pk")).distinct())
+    if is_broadcastable(wanted):
+        rows = rows.join(F.broadcast(wanted), "pk", "left_semi")
     answered = requests.join(rows.withColumnRenamed("pk", "_found_pk"), F.col(pk_column) == F.col("_found_pk"), "left")
     others = [name for name in rows.columns if name != "pk"]
     return answered.select(*requests.columns, F.col("_found_pk").isNotNull().alias("found"), *others)

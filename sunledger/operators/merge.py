@@ -17,6 +17,9 @@ from sunledger.schemas import ORIGIN, Table
 # New rows are numbered in this many independent sequences. Changing it changes the keys that a batch gets.
 KEY_LANES = 1 << 16
 
+# New keys stay below this, so a huge key that came from elsewhere doesn't use up the range.
+KEY_LIMIT = 1 << 62
+
 
 def origin(**parts: Column | str) -> Column:
     """An `ORIGIN` with the given fields; the others are null."""
@@ -57,16 +60,23 @@ def changed_rows(live: DataFrame, updates: DataFrame, table: Table) -> DataFrame
 def missing_rows(stored: DataFrame, candidates: DataFrame, table: Table, order: Column | str) -> DataFrame:
     """The distinct candidates that equal no stored row in all declared columns, with a null `pk`.
 
-    Of identical candidates, the one with the least `order` supplies any further columns.
+    Of identical candidates, the one with the least `order` supplies any further columns. Those with
+    an incomplete key are ignored.
     """
     content = [name for name in table.columns if name != "pk"]
-    absent = join_null_safe(first_per_key(candidates, content, order), stored.select(*content), content, "left_anti")
+    distinct = first_per_key(candidates.where(none_null(table.key)), content, order)
+    absent = join_null_safe(distinct, stored.select(*content), content, "left_anti")
     return absent.withColumn("pk", F.lit(None).cast("bigint"))
 
 
 def highest_pk(rows: DataFrame) -> int:
     """The key above which new rows are numbered; never negative."""
-    return rows.agg(F.greatest(F.max("pk"), F.lit(0))).first()[0]
+    return rows.where(F.col("pk") < KEY_LIMIT).agg(F.greatest(F.max("pk"), F.lit(0))).first()[0]
+
+
+def is_key_above(highest: int) -> Column:
+    """Whether a row's `pk` was handed out after `highest_pk` gave this value."""
+    return (F.col("pk") > highest) & (F.col("pk") < KEY_LIMIT)
 
 
 def with_new_keys(rows: DataFrame, identity: Sequence[str], above: int) -> DataFrame:
@@ -79,7 +89,8 @@ def with_new_keys(rows: DataFrame, identity: Sequence[str], above: int) -> DataF
     is_new = F.col("pk").isNull()
     lane_so_far = Window.partitionBy("_lane").orderBy(*identity).rowsBetween(Window.unboundedPreceding, 0)
     offset = (F.count_if(is_new).over(lane_so_far) - 1) * KEY_LANES + F.col("_lane") + 1
-    new_pk = F.coalesce(F.try_add(F.lit(above), offset), F.raise_error(f"no keys are left above {above}"))
+    exhausted = F.raise_error(f"no keys are left above {above}")
+    new_pk = F.when(offset < KEY_LIMIT - above, offset + above).otherwise(exhausted)
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(KEY_LANES)))
         .withColumn("pk", F.when(is_new, new_pk).otherwise(F.col("pk")))

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions import geo
-from sunledger.operators.ordered import SlicedGroups
-from sunledger.operators.rows import named, top_per_group
+from sunledger.operators.ordered import SLICE_ROWS, SlicedGroups
+from sunledger.operators.rows import join_back, named, top_per_group
 from sunledger.runtime import materialize, spread
 
 NEIGHBOURS = 5
@@ -26,9 +26,13 @@ _SPOT = ["latitude", "longitude"]
 # Spots that agree in all higher bits of their Z-order number lie in one block of about 1.4 degrees.
 _BLOCK_BITS = 40
 
+# All spots in a cube of this side are at distance 0 from each other. This many of them make a crowd.
+_CROWD_SIDE_M = 0.25
+_CROWD_SPOTS = 32
+
 
 def nearest(
-    systems: DataFrame, count: int = NEIGHBOURS, max_distance_m: int = MAX_DISTANCE_M, slice_rows: int = 20_000
+    systems: DataFrame, count: int = NEIGHBOURS, max_distance_m: int = MAX_DISTANCE_M, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Up to `count` rows per located system: `sid`, `position`, `neighbour_sid` and `distance_m`.
 
@@ -38,7 +42,7 @@ def nearest(
     # A spot's list has one entry to spare, because a system must leave itself out.
     wanted = count + 1
     spots = materialize(_with_search_radius(_spots(located, wanted), wanted, max_distance_m, slice_rows), "spots")
-    candidates = _systems_in_radius(spread(spots, *_SPOT), max_distance_m)
+    candidates = _candidates(spots, wanted, max_distance_m)
     lists = (
         top_per_group(candidates, _SPOT, ["distance_m", "neighbour_sid"], wanted)
         .groupBy(*_SPOT)
@@ -46,7 +50,7 @@ def nearest(
     )
     others = F.slice(F.filter("closest", lambda entry: entry["neighbour_sid"] != F.col("sid")), 1, count)
     return (
-        located.join(lists, _SPOT)
+        join_back(located, lists, _SPOT)
         .select("sid", F.posexplode(others).alias("index", "entry"))
         .select("sid", (F.col("index") + 1).alias("position"), "entry.neighbour_sid", "entry.distance_m")
     )
@@ -70,16 +74,39 @@ def _with_search_radius(spots: DataFrame, wanted: int, max_distance_m: int, slic
     return sliced.rows.withColumns(around).select(*_SPOT, "point", "sids", radius.alias("radius_m"))
 
 
-def _systems_in_radius(spots: DataFrame, max_distance_m: int) -> DataFrame:
-    """Each spot with every `neighbour_sid` within its radius, and the `distance_m` to it."""
+def _candidates(spots: DataFrame, wanted: int, max_distance_m: int) -> DataFrame:
+    """Each spot with the `neighbour_sid` and `distance_m` of some systems that include its nearest ones.
+
+    No radius thins out a crowd, but sids do: its spots want no higher sid than its own lowest ones.
+    So a crowd searches once, for all its spots, and keeps only those sids.
+    """
+    placed = spots.withColumn("crowd", geo.cube("point", _CROWD_SIDE_M))
+    packed = placed.where(F.col("radius_m") == 0)
+    crowds = packed.groupBy("crowd").count().where(F.col("count") >= max(_CROWD_SPOTS, wanted)).select("crowd")
+    columns = [*_SPOT, "distance_m", "neighbour_sid"]
+    if crowds.isEmpty():
+        return _search(spread(spots, *_SPOT), spots, max_distance_m).select(*columns)
+    crowds = materialize(crowds, "crowds")
+    members = placed.join(crowds, "crowd", "left_semi")
+    lowest = top_per_group(members.select("crowd", "point", F.explode("sids").alias("sid")), ["crowd"], ["sid"], wanted)
+    scouts = lowest.where(F.col("position") == wanted).withColumn("radius_m", F.lit(1))
+    shared = _search(scouts, spots, 1).where(F.col("neighbour_sid") <= F.col("sid"))
+    in_crowds = members.join(shared.select("crowd", "other", "neighbour_sid"), "crowd")
+    in_crowds = in_crowds.withColumn("distance_m", geo.distance_m("point", "other"))
+    elsewhere = _search(placed.join(crowds, "crowd", "left_anti"), spots, max_distance_m)
+    return in_crowds.select(*columns).union(elsewhere.select(*columns))
+
+
+def _search(centres: DataFrame, spots: DataFrame, max_radius_m: int) -> DataFrame:
+    """Each centre with every `neighbour_sid` within `radius_m` of its `point`, found at `other` and `distance_m`."""
     reach = F.col("radius_m") + geo.ROUNDING_MARGIN_M
     side = F.pow(F.lit(2.0), "level")
     # A ball touches at most two cubes per axis of the finest grid whose side is at least its diameter.
-    probes = spots.drop("sids").withColumn("level", F.ceil(F.log2(2 * reach)).cast("int"))
+    probes = centres.drop("sids").withColumn("level", F.ceil(F.log2(2 * reach)).cast("int"))
     for axis in geo.AXES:
         low, high = (F.floor((F.col("point")[axis] + shift) / side).cast("int") for shift in (-reach, reach))
         probes = probes.withColumn(axis, F.explode(F.sequence(low, high)))
-    coarsest = math.ceil(math.log2(2 * (max_distance_m + geo.ROUNDING_MARGIN_M)))
+    coarsest = math.ceil(math.log2(2 * (max_radius_m + geo.ROUNDING_MARGIN_M)))
     targets = (
         spots.select(F.col("point").alias("other"), "sids", F.explode(F.lit([*range(1, coarsest + 1)])).alias("level"))
         .withColumn("cube", geo.cube("other", side))
@@ -90,7 +117,7 @@ def _systems_in_radius(spots: DataFrame, max_distance_m: int) -> DataFrame:
         probes.join(targets.hint("merge"), ["level", *geo.AXES])
         .withColumn("distance_m", geo.distance_m("point", "other"))
         .where(F.col("distance_m") <= F.col("radius_m"))
-        .select(*_SPOT, "distance_m", F.explode("sids").alias("neighbour_sid"))
+        .withColumn("neighbour_sid", F.explode("sids"))
     )
 
 

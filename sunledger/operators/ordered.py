@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.operators.rows import none_null
+from sunledger.operators.rows import join_back, none_null
 
-SLICE_ROWS = 500_000
+# The size of a slice in a small table. In a large one, the limit on cuts makes slices larger.
+SLICE_ROWS = 10_000
 
 # Bounds both tables that are broadcast here: the cuts, and at most twice as many slice summaries.
 MAX_CUTS = 4095
@@ -85,7 +86,7 @@ def median_per_group(
     """The exact `median` of a non-null value per group; for an even count, the mean of the middle two."""
     values = rows.select(*group, value, tie_breaker)
     sizes = values.groupBy(*group).count()
-    ranked = with_position(values, group, [value, tie_breaker], slice_rows).join(sizes, list(group))
+    ranked = join_back(with_position(values, group, [value, tie_breaker], slice_rows), sizes, group)
     middle = ranked.where((2 * F.col("position") - F.col("count")).between(0, 2))
     return middle.groupBy(*group).agg(F.avg(value).alias("median"))
 

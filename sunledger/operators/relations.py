@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sunledger.operators.ordered import with_position
 from sunledger.operators.rows import union_all
-from sunledger.runtime import concurrently
+from sunledger.runtime import concurrently, materialize
 from sunledger.schemas import Table
 
 MAX_CHILDREN_PER_RECORD = 100_000
@@ -56,6 +56,7 @@ def _with_part(rows: DataFrame, parent_column: str, order: Sequence[str], max_ch
     oversized = rows.groupBy(parent_column).count().where(F.col("count") > max_children)
     if oversized.isEmpty():
         return rows.withColumn("part", F.lit(0))
+    oversized = materialize(oversized, "oversized")
     numbered = with_position(rows.join(oversized, parent_column, "left_semi"), [parent_column], order)
     split = numbered.withColumn("part", F.floor((F.col("position") - 1) / max_children).cast("int")).drop("position")
     return rows.join(oversized, parent_column, "left_anti").withColumn("part", F.lit(0)).unionByName(split)

@@ -15,7 +15,7 @@ from sunledger.functions.solar import MAX_KWH_PER_KW
 from sunledger.functions.text import category
 from sunledger.operators.ordered import median_per_group
 from sunledger.operators.rollups import with_period
-from sunledger.operators.rows import named, top_per_group
+from sunledger.operators.rows import join_back, named, top_per_group
 from sunledger.runtime import checkpoint
 
 
@@ -136,7 +136,7 @@ def degradation_rates(months: DataFrame, systems: DataFrame, min_pairs: int = 6)
         .join(systems.select("sid", category("panel_brand").alias("panel_brand")), "sid")
     )
     brands = median_per_group(per_system, ["panel_brand"], "yearly_retention", "sid")
-    return per_system.join(brands, "panel_brand").select(
+    return join_back(per_system, brands, "panel_brand").select(
         "sid", "panel_brand", "pair_count", "yearly_retention", F.col("median").alias("brand_retention")
     )
 

@@ -60,6 +60,15 @@ def live_rows(rows: DataFrame, table: Table) -> DataFrame:
     return rows.groupBy(*table.key).agg(*[F.expr(f"min_by(`{name}`, pk) AS `{name}`") for name in others])
 
 
+def join_back(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, among which one key may be hot, to an aggregate by that key.
+
+    Joined as it is, the aggregate would finish inside the join's stage, where adaptive execution
+    neither learns its size nor splits a hot key. A shuffle of its own makes both possible.
+    """
+    return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The join columns come from the left side."""
     renamed = {name: f"_right_{name}" for name in on}
@@ -84,7 +93,7 @@ def lacking_parent(rows: DataFrame, column: str, parents: DataFrame) -> DataFram
 def flag_parent(rows: DataFrame, column: str, parents: DataFrame, flag: str) -> DataFrame:
     """The rows with a boolean `flag` that tells whether `column` is the sid of a parent. No sid may repeat."""
     known = _parent_keys(parents, column).withColumn(flag, F.lit(True))
-    return rows.join(known, column, "left").withColumn(flag, F.col(flag).isNotNull())
+    return join_back(rows, known, column, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import geo
 from sunledger.functions.units import capacity_kw
-from sunledger.operators.rows import top_per_group, union_all
+from sunledger.operators.rows import join_back, top_per_group, union_all
 from sunledger.runtime import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,7 +53,7 @@ def site_clusters(systems: DataFrame, link_distance_m: int = LINK_DISTANCE_M, wi
         F.sum("systems").alias("cluster_size"),
         F.coalesce(F.sum("kw"), F.lit(0.0)).alias("cluster_kw"),
     )
-    per_cube = cubes.select("cube", "component").join(clusters, "component").drop("component")
+    per_cube = join_back(cubes.select("cube", "component"), clusters, "component").drop("component")
     return located.select("sid", "cube").join(per_cube, "cube").drop("cube")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.urls import DETAIL_KINDS
 from sunledger.operators.normalize import is_full_form, label_start
-from sunledger.operators.rows import flag_parent, having_parent
+from sunledger.operators.rows import first_per_key, flag_parent, having_parent, lacking_parent
+from sunledger.runtime import checkpoint, is_broadcastable
 from sunledger.schemas import BIGINT, PERIOD_SERIES, TEXT, Table
 
 MISSING_SID = "missing_sid"
@@ -31,22 +32,42 @@ def first_reason(faults: dict[str, Column]) -> Column:
     return F.coalesce(*[F.when(applies, reason) for reason, applies in faults.items()])
 
 
-def _screen(records: DataFrame, systems: DataFrame, faults: dict[str, Column]) -> DataFrame:
-    reason = first_reason({MISSING_SID: F.col("sid").isNull(), **faults, UNKNOWN_SYSTEM: ~F.col("has_system")})
-    return flag_parent(records, "sid", systems, "has_system").withColumn("reason", reason).drop("has_system")
+def _with_reason(records: DataFrame, faults: dict[str, Column]) -> DataFrame:
+    return records.withColumn("reason", first_reason({MISSING_SID: F.col("sid").isNull(), **faults}))
 
 
-def screen_days(records: DataFrame, systems: DataFrame) -> DataFrame:
-    """Daily records with a `reason` that is null for those that can be stored."""
-    return _screen(records, systems, {BAD_PERIOD: label_start("daily").isNull()})
+def screen_days(records: DataFrame) -> DataFrame:
+    """Daily records with a `reason` that is null for those that are sound in themselves."""
+    return _with_reason(records, {BAD_PERIOD: label_start("daily").isNull()})
 
 
-def screen_periods(records: DataFrame, systems: DataFrame) -> DataFrame:
-    """Weekly, monthly and yearly records with a `reason` that is null for those that can be stored."""
+def screen_periods(records: DataFrame) -> DataFrame:
+    """Weekly, monthly and yearly records with a `reason` that is null for those that are sound in themselves."""
     grain = F.col("grain")
     start = F.coalesce(*[F.when(grain == name, label_start(name)) for name in PERIOD_SERIES])
-    faults = {BAD_KIND: grain.isNull() | ~grain.isin(*PERIOD_SERIES), BAD_PERIOD: start.isNull()}
-    return _screen(records, systems, faults)
+    return _with_reason(records, {BAD_KIND: grain.isNull() | ~grain.isin(*PERIOD_SERIES), BAD_PERIOD: start.isNull()})
+
+
+def screen_systems(records: DataFrame, countries: DataFrame) -> DataFrame:
+    """System records with a `reason` that is null for those that are sound and, in a ladder, of a stored country."""
+    kind = F.col("kind")
+    faults = {
+        BAD_KIND: kind.isNull() | ~kind.isin("ladder", *DETAIL_KINDS),
+        SHORT_FORM: (kind == "info") & ~is_full_form(),
+        UNKNOWN_COUNTRY: (kind == "ladder") & ~F.col("has_country"),
+    }
+    return _with_reason(flag_parent(records, "country_sid", countries, "has_country"), faults).drop("has_country")
+
+
+def require_system(screened: DataFrame, systems: DataFrame) -> DataFrame:
+    """Give the last `reason` to the screened records that have none yet and belong to none of the systems.
+
+    Unknown sids are normally few. Then they are broadcast, and the records need no shuffle.
+    """
+    unknown = checkpoint(lacking_parent(screened.select("sid").distinct(), "sid", systems))
+    verdicts = unknown.withColumn("last_reason", F.lit(UNKNOWN_SYSTEM))
+    judged = screened.join(F.broadcast(verdicts) if is_broadcastable(unknown) else verdicts, "sid", "left")
+    return judged.withColumn("reason", F.coalesce("reason", "last_reason")).drop("last_reason")
 
 
 def accepted_ladder_records(records: DataFrame, countries: DataFrame) -> DataFrame:
@@ -56,24 +77,13 @@ def accepted_ladder_records(records: DataFrame, countries: DataFrame) -> DataFra
 
 
 def known_systems(records: DataFrame, systems: DataFrame, countries: DataFrame) -> DataFrame:
-    """The `sid` of every system that is stored or that the system records create."""
-    return systems.select("sid").union(accepted_ladder_records(records, countries).select("sid")).distinct()
-
-
-def screen_systems(records: DataFrame, known: DataFrame, countries: DataFrame) -> DataFrame:
-    """System records with a `reason` that is null for those that can be stored; see `known_systems`."""
-    kind = F.col("kind")
-    faults = {
-        BAD_KIND: kind.isNull() | ~kind.isin("ladder", *DETAIL_KINDS),
-        SHORT_FORM: (kind == "info") & ~is_full_form(),
-        UNKNOWN_COUNTRY: (kind == "ladder") & ~F.col("has_country"),
-    }
-    return _screen(flag_parent(records, "country_sid", countries, "has_country"), known, faults).drop("has_country")
+    """The `sid` of every system that is stored or that the system records create; sids may repeat."""
+    return systems.select("sid").union(accepted_ladder_records(records, countries).select("sid"))
 
 
 def accepted(screened: DataFrame, source: Table) -> DataFrame:
     """The screened records that can be stored, each once."""
-    return screened.where(F.col("reason").isNull()).select(*source.columns).distinct()
+    return first_per_key(screened.where(F.col("reason").isNull()).select(*source.columns), source.key, "crawl_id")
 
 
 def rejected(screened: DataFrame, source: Table) -> DataFrame:
@@ -89,5 +99,5 @@ def rejected(screened: DataFrame, source: Table) -> DataFrame:
             F.coalesce(*labels, F.lit(None).cast(TEXT)).alias("raw_label"),
             F.to_json(F.struct(*source.columns)).alias("raw_values"),
         )
-        .distinct()
+        .dropDuplicates(list(source.key))
     )

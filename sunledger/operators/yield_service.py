@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sunledger.functions import solar
 from sunledger.functions.text import plain_decimal
 from sunledger.functions.units import finite
-from sunledger.operators.rows import named
+from sunledger.operators.rows import join_back, named
 
 SERVICE_URL = "https://yield.example/api/"
 
@@ -115,7 +115,7 @@ def compare_with_estimates(
     The `status` is `shortfall` below the given share of the estimate, otherwise `as_expected`, and
     `no_estimate` if the service gave none or could not be asked.
     """
-    answered = requests.where(F.col("url").isNotNull()).join(estimates, "url").select("sid", "expected_kwh")
+    answered = join_back(requests, estimates, "url").select("sid", "expected_kwh")
     measured, expected = F.col("measured_kwh"), F.col("expected_kwh")
     status = F.when(expected.isNull(), "no_estimate").when(measured < shortfall_below * expected, "shortfall")
     comparison = {

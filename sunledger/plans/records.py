@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.text import trim
 from sunledger.operators import normalize, validate
 from sunledger.operators.merge import record_origin
-from sunledger.operators.rows import having_parent, union_all
+from sunledger.operators.rows import union_all
 from sunledger.plans.upsert import Merge, insert_missing, upsert
 from sunledger.runtime import concurrently
 from sunledger.schemas import (
@@ -45,49 +45,42 @@ def system_updates(records: DataFrame, countries: DataFrame) -> DataFrame:
     return union_all([listed, specs, locations])
 
 
-def write_rejects(store: Store, screened: DataFrame, source: Table) -> None:
-    store.put(validate.REJECTED_RECORDS, validate.rejected(screened, source))
+def _write_rejects(store: Store, source: Table, screened: DataFrame, systems: DataFrame) -> None:
+    store.put(validate.REJECTED_RECORDS, validate.rejected(validate.require_system(screened, systems), source))
 
 
 def upsert_days(records: DataFrame, store: Store) -> Merge:
     """Merge daily records of stored systems into the daily table, and record the rejected ones."""
-    screened = validate.screen_days(records, store.keys(SYSTEMS))
-    merge_rows = partial(upsert, store, DAILY, series_updates(records, "daily"), skip_orphans=True)
-    merged, _ = concurrently(store.spark, [merge_rows, partial(write_rejects, store, screened, SCRAPED_DAYS)])
+    merge = partial(upsert, store, DAILY, series_updates(records, "daily"), skip_orphans=True)
+    reject = partial(_write_rejects, store, SCRAPED_DAYS, validate.screen_days(records), store.history(SYSTEMS))
+    merged, _ = concurrently(store.spark, [merge, reject])
     return merged
 
 
 def upsert_periods(records: DataFrame, store: Store) -> dict[str, Merge]:
     """Route period records of stored systems to the table of their grain, and record the rejected ones."""
-    screened = validate.screen_periods(records, store.keys(SYSTEMS))
-    merge_rows = [
+    merges = [
         partial(upsert, store, table, series_updates(records, grain), skip_orphans=True)
         for grain, table in PERIOD_SERIES.items()
     ]
-    *merged, _ = concurrently(store.spark, [*merge_rows, partial(write_rejects, store, screened, SCRAPED_PERIODS)])
+    reject = partial(_write_rejects, store, SCRAPED_PERIODS, validate.screen_periods(records), store.history(SYSTEMS))
+    *merged, _ = concurrently(store.spark, [*merges, reject])
     return dict(zip(PERIOD_SERIES, merged))
 
 
-def screen_system_records(records: DataFrame, store: Store) -> DataFrame:
-    """System records with the `reason` why the store can't take them, if any."""
-    countries = store.keys(COUNTRIES)
-    known = validate.known_systems(records, store.create([SYSTEMS]).history(SYSTEMS), countries)
-    return validate.screen_systems(records, known, countries)
-
-
 def patch_systems(records: DataFrame, store: Store) -> Merge:
     """Combine ladder, specification and location records into whole system rows, and record the rejected ones."""
-    screened = screen_system_records(records, store)
-    merge_rows = partial(upsert, store, SYSTEMS, system_updates(records, store.history(COUNTRIES)))
-    merged, _ = concurrently(store.spark, [merge_rows, partial(write_rejects, store, screened, SCRAPED_SYSTEMS)])
+    countries = store.keys(COUNTRIES)
+    known = validate.known_systems(records, store.create([SYSTEMS]).history(SYSTEMS), countries)
+    merge = partial(upsert, store, SYSTEMS, system_updates(records, countries))
+    reject = partial(_write_rejects, store, SCRAPED_SYSTEMS, validate.screen_systems(records, countries), known)
+    merged, _ = concurrently(store.spark, [merge, reject])
     return merged
 
 
 def append_missing(records: DataFrame, store: Store, grain: str) -> Merge:
     """Add the readable rows of stored systems that the grain's table doesn't hold yet. Nothing is updated."""
-    candidates = series_updates(records, grain).dropna(subset=SERIES[grain].key)
-    candidates = having_parent(candidates, "sid", store.history(SYSTEMS))
-    return insert_missing(store, SERIES[grain], candidates, "origin.record_id")
+    return insert_missing(store, SERIES[grain], series_updates(records, grain), "origin.record_id", skip_orphans=True)
 
 
 def accepted_table(source: Table) -> Table:
@@ -99,11 +92,13 @@ def quarantine(records: Mapping[Table, DataFrame], store: Store, output: Store)
     """Check the three scraped tables against a store, and write accepted and rejected records apart to `output`."""
     countries = store.keys(COUNTRIES)
     known = validate.known_systems(records[SCRAPED_SYSTEMS], store.history(SYSTEMS), countries)
-    screened = {
-        SCRAPED_DAYS: validate.screen_days(records[SCRAPED_DAYS], known),
-        SCRAPED_PERIODS: validate.screen_periods(records[SCRAPED_PERIODS], known),
-        SCRAPED_SYSTEMS: validate.screen_systems(records[SCRAPED_SYSTEMS], known, countries),
+    sound = {
+        SCRAPED_DAYS: validate.screen_days(records[SCRAPED_DAYS]),
+        SCRAPED_PERIODS: validate.screen_periods(records[SCRAPED_PERIODS]),
+        SCRAPED_SYSTEMS: validate.screen_systems(records[SCRAPED_SYSTEMS], countries),
     }
+    last_checks = [partial(validate.require_system, rows, known) for rows in sound.values()]
+    screened = dict(zip(sound, concurrently(store.spark, last_checks)))
     results = {accepted_table(source): validate.accepted(rows, source) for source, rows in screened.items()}
     results[validate.REJECTED_RECORDS] = union_all(validate.rejected(rows, source) for source, rows in screened.items())
     concurrently(store.spark, [partial(output.put, table, rows) for table, rows in results.items()])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import lookups, merge
 from sunledger.operators.rows import having_parent
-from sunledger.runtime import checkpoint, materialize
+from sunledger.runtime import checkpoint, is_broadcastable, materialize
 from sunledger.schemas import Table, declared
 from sunledger.sources.store import WRITE_NO, Store
 
@@ -19,9 +19,6 @@ INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 # From this size on, it pays to find out which part of a table a batch can touch before merging it.
 LARGE_TABLE_BYTES = 1 << 30
 
-# The most values of one key column that are broadcast for that.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 @dataclass(frozen=True)
 class Merge:
@@ -33,7 +30,7 @@ class Merge:
     highest_pk_before: int
 
     def is_inserted(self) -> Column:
-        return F.col("pk") > self.highest_pk_before
+        return merge.is_key_above(self.highest_pk_before)
 
     def outcome(self) -> DataFrame:
         """The table's live rows, with the `action` taken on each and `stored_pk`, its key beforehand.
@@ -45,7 +42,9 @@ class Merge:
         return self.store.live(self.table).withColumns({"action": action, "stored_pk": stored_pk})
 
 
-def _put_with_keys(store: Store, table: Table, rows: DataFrame, identity: Sequence[str]) -> Merge:
+def _put_with_keys(store: Store, table: Table, rows: DataFrame, identity: Sequence[str], skip_orphans: bool) -> Merge:
+    if skip_orphans:
+        rows = having_parent(rows, table.parent_column, store.history(table.parent))
     highest = merge.highest_pk(store.history(table))
     return Merge(store, table, store.put(table, merge.with_new_keys(rows, identity, highest)), highest)
 
@@ -60,7 +59,7 @@ def rows_to_write(store: Store, table: Table, updates: DataFrame) -> DataFrame:
     if store.create([table]).size_in_bytes(table) >= LARGE_TABLE_BYTES:
         for column in filter(None, ["sid", table.period_column]):
             named = checkpoint(updates.select(column).distinct())
-            if named.count() <= MAX_BROADCAST_KEYS:
+            if is_broadcastable(named):
                 within.append(F.broadcast(named))
     return merge.changed_rows(store.live(table, within), updates, table)
 
@@ -72,18 +71,16 @@ def upsert(store: Store, table: Table | str, updates: DataFrame, skip_orphans: b
     stored are left out; this is checked once the updates are down to one row per key.
     """
     table = declared(table)
-    changed = rows_to_write(store, table, updates)
-    if skip_orphans:
-        changed = having_parent(changed, table.parent_column, store.history(table.parent))
-    return _put_with_keys(store, table, changed, table.key)
+    return _put_with_keys(store, table, rows_to_write(store, table, updates), table.key, skip_orphans)
 
 
-def insert_missing(store: Store, table: Table | str, candidates: DataFrame, order: Column | str) -> Merge:
+def insert_missing(
+    store: Store, table: Table | str, candidates: DataFrame, order: Column | str, skip_orphans: bool = False
+) -> Merge:
     """Insert each distinct candidate unless an identical row is stored, even where its natural key is taken."""
     table = declared(table)
-    store.create([table])
-    missing = merge.missing_rows(store.read(table), candidates, table, order)
-    return _put_with_keys(store, table, missing, [name for name in table.columns if name != "pk"])
+    missing = merge.missing_rows(store.create([table]).read(table), candidates, table, order)
+    return _put_with_keys(store, table, missing, [name for name in table.columns if name != "pk"], skip_orphans)
 
 
 def get_or_create(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from sunledger.models import design, faults, forecast, orientation, performance, seasons, sky
 from sunledger.models.daily_yield import DailyYieldModel, with_baseline
 from sunledger.models.examples import HELD_OUT_ERRORS, daily_examples, held_out_errors
-from sunledger.models.linear import save_parameters
 from sunledger.queries.common import output_store, read_live
 from sunledger.runtime import concurrently, materialize
 from sunledger.schemas import DAILY, MONTHLY, SYSTEMS
@@ -46,7 +45,7 @@ def forecast_next_day(
     model, results = forecast.fit(outlooks.where(~is_held_out)), output_store(spark, output)
     forecasts = forecast.with_forecast(outlooks.where(is_held_out), model)
     errors = held_out_errors(forecasts, {"model": "forecast_kwh", "baseline": "previous_kwh"})
-    save_model = partial(save_parameters, results, "forecast_weights", model.weights)
+    save_model = partial(model.save, results, forecast.MODEL_NAME)
     concurrently(spark, [save_model, partial(results.replace, HELD_OUT_ERRORS, errors)])
     return forecasts.select("sid", "gen_date", "actual_kwh", "previous_kwh", "forecast_kwh")
 
@@ -56,7 +55,7 @@ def predict_new_system_yield(spark: SparkSession, data_dir: str, output: str | N
     examples = design.monthly_examples(read_live(spark, data_dir, MONTHLY), read_table(spark, data_dir, SYSTEMS))
 
     def save_model() -> None:
-        save_parameters(output_store(spark, output), "monthly_design_weights", design.fit_monthly(examples).weights)
+        design.fit_monthly(examples).save(output_store(spark, output), design.MODEL_NAME)
 
     predictions, _ = concurrently(spark, [partial(design.cross_predict, examples), save_model])
     return predictions.select("sid", "gen_month", "fold", "actual_efficiency", "predicted_efficiency")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import history, normalize, sketches
 from sunledger.operators.rollups import PERIOD_KEY, stack_grains
-from sunledger.operators.rows import decimals_as_doubles
+from sunledger.operators.rows import decimals_as_doubles, join_back
 from sunledger.operators.validate import REJECTED_RECORDS
 from sunledger.plans import records
 from sunledger.queries.common import output_store, read_live, read_raw, working_store
@@ -105,7 +105,7 @@ def insert_missing_rows(spark: SparkSession, data_dir: str, output: str | None =
     merged = records.append_missing(read_raw(spark, data_dir, SCRAPED_PERIODS), store, "monthly")
     rows = store.read(MONTHLY, with_origins=True)
     per_key = rows.groupBy(*MONTHLY.key).agg(F.count("*").alias("key_rows"))
-    inserted = rows.where(merged.is_inserted()).join(per_key, list(MONTHLY.key))
+    inserted = join_back(rows.where(merged.is_inserted()), per_key, MONTHLY.key)
     return decimals_as_doubles(inserted.select("origin.record_id", *MONTHLY.key, *PERIOD_MEASURES, "key_rows"))
 
 

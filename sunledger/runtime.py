@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -61,6 +62,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def is_broadcastable(keys: DataFrame) -> bool:
+    """Whether a stored or checkpointed list of keys is short enough to send to every executor."""
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
 def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Spread a small file scan over all cores ahead of costly parsing. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -75,8 +75,11 @@ def export_csv(store: Store, output: str) -> str:
 
     def write(table: Table) -> None:
         rows = _map_text(_with_country(store, table).select(*table.columns, "country"), table, _protect)
-        # Rebalancing gives a small country one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", "country").write.partitionBy("country")
+        # Rebalancing gives a small country one file and spreads a large one over many tasks. It would
+        # leave all of the countries' own tiny files to a single task.
+        cores = store.spark.sparkContext.defaultParallelism
+        rows = rows.repartition(cores, "country") if table is COUNTRIES else rows.hint("rebalance", "country")
+        writer = rows.write.partitionBy("country")
         writer.options(**_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(f"{export.path}/{table.name}")
 
     concurrently(store.spark, [partial(write, table) for table in STORE_TABLES])

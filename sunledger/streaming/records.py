@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.operators import validate
-from sunledger.operators.rows import first_per_key
+from sunledger.operators.normalize import is_full_form
+from sunledger.operators.rows import first_per_key, lacking_parent
 from sunledger.plans import records
 from sunledger.plans.upsert import rows_to_write, upsert
 from sunledger.runtime import concurrently
@@ -55,13 +56,15 @@ def _patch_batch(batch: DataFrame, store: Store) -> None:
     """Apply a batch of system records together with the details still waiting, and keep those that must wait on."""
     if store.exists(WAITING_DETAILS):
         batch = store.read(WAITING_DETAILS).unionByName(batch)
-    screened = records.screen_system_records(batch, store)
-    must_wait = F.col("reason") == validate.UNKNOWN_SYSTEM
-    updates = records.system_updates(batch, store.history(COUNTRIES))
-    write_rejects = partial(records.write_rejects, store, screened.where(~must_wait), SCRAPED_SYSTEMS)
-    concurrently(store.spark, [partial(upsert, store, SYSTEMS, updates), write_rejects])
+    countries = store.keys(COUNTRIES)
+    merge = partial(upsert, store, SYSTEMS, records.system_updates(batch, countries))
+    rejects = validate.rejected(validate.screen_systems(batch, countries), SCRAPED_SYSTEMS)
+    concurrently(store.spark, [merge, partial(store.put, validate.REJECTED_RECORDS, rejects)])
+
     # Written last: a detail may only stop waiting once it is in the system table.
-    newest = first_per_key(screened.where(must_wait), WAITING_DETAILS.key, F.desc("crawl_id"), F.desc("record_id"))
+    details = batch.where((F.col("kind") == "location") | ((F.col("kind") == "info") & is_full_form()))
+    waiting = lacking_parent(details.where(F.col("sid").isNotNull()), "sid", store.history(SYSTEMS))
+    newest = first_per_key(waiting, WAITING_DETAILS.key, F.desc("crawl_id"), F.desc("record_id"))
     store.replace(WAITING_DETAILS, newest.select(*WAITING_DETAILS.columns))
 
 

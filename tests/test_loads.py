@@ -62,10 +62,14 @@ def test_keys_do_not_depend_on_order_or_partitioning(spark):
     assert first.where(F.col("pk").between(1, 50)).isEmpty()
 
 
+def test_a_huge_stored_key_does_not_use_up_the_range(spark):
+    assert merge.highest_pk(spark.createDataFrame([(-3,), (7,), (2**63 - 1,)], "pk long")) == 7
+
+
 def test_running_out_of_keys_is_an_error(spark):
     rows = spark.range(3).withColumn("pk", F.lit(None).cast("bigint"))
     with pytest.raises(Exception, match="no keys are left"):
-        merge.with_new_keys(rows, ["id"], 2**63 - 2).collect()
+        merge.with_new_keys(rows, ["id"], merge.KEY_LIMIT - 2).collect()
 
 
 def test_daily_batches_merge_in_any_order_and_any_number_of_times(store, odd, odd_dir):

@@ -13,7 +13,7 @@ from sunledger.functions.solar import SKIES
 from sunledger.models import design, faults, forecast, performance, seasons, sky
 from sunledger.models.daily_yield import DailyYieldModel
 from sunledger.models.examples import HELD_OUT_ERRORS, daily_examples
-from sunledger.models.linear import LinearModel, load_parameters
+from sunledger.models.linear import LinearModel
 from sunledger.queries import learning
 from sunledger.queries.common_sql import LIVE_DAYS, LIVE_MONTHS, LOCATED, SIZED, trim
 from sunledger.schemas import DAILY, SYSTEMS
@@ -110,7 +110,7 @@ def test_forecasts_beat_persistence_without_seeing_the_future(spark, store, samp
     eve = datetime.date(2022, 11, 14)
     tables = Store(spark, sample_dir)
     so_far = daily_examples(tables.live(DAILY).where(F.col("gen_date") <= eve), tables.read(SYSTEMS))
-    model = LinearModel(load_parameters(store, "forecast_weights"))
+    model = LinearModel.load(store, forecast.MODEL_NAME)
     outlooks = forecast.outlooks(so_far).join(forecasts, list(DAILY.key), "left_semi")
     made_that_evening = forecast.with_forecast(outlooks, model)
     shown = [*DAILY.key, "forecast_kwh"]
@@ -147,7 +147,7 @@ def test_new_system_predictions_beat_the_mean_without_the_systems_own_figures(sp
         changed.where("fold = 0").drop("actual_efficiency"), [row.asDict() for row in rows if row.fold == 0]
     )
 
-    model = LinearModel(load_parameters(store, "monthly_design_weights"))
+    model = LinearModel.load(store, design.MODEL_NAME)
     southern = frame(spark, SYSTEMS, [{"sid": -1, "pk": -1, "country_sid": -1, "latitude": -35.0, "longitude": 140.0}])
     year = dict(design.predict_months(model, southern).drop("sid").collect())
     assert len(year) == 12 and year[12] > 1.5 * year[6] > 0

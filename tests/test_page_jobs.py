@@ -213,7 +213,7 @@ def test_ingest_periods(result, collector):
 
 
 @checks(collection.ingest_all, streams.stream_ingest_pages)
-def test_whole_collection(result, collector, job):
+def test_whole_collection(result, collector):
     assert_same_rows(result, collector.everything().overview())
 
 

@@ -38,6 +38,7 @@ def crowded_places():
         *town(-17, 180, 0.03, 120),
         *town(30, 30, 1e-5, 60),
         *town(31, 31, 1e-9, 40),
+        *town(32, 32, 2e-6, 400),
         *[(48.0, 11.0)] * 30,
         *[(90 - chance.random() / 20, chance.uniform(-180, 180)) for _ in range(40)],
         # Rings just out of, and just within, each other's reach.
@@ -93,6 +94,13 @@ def test_a_town_too_large_to_compare_in_pairs(spark):
     assert_same_rows(sites.site_clusters(town).drop("sid").distinct(), [(0, side * side, float(side * side))])
 
 
+def test_a_crowd_within_a_centimetre_is_not_compared_in_pairs(spark):
+    jitter = F.pmod(F.xxhash64("id"), F.lit(10**6)) * 1e-13
+    crowd = spark.range(50_000).select(F.col("id").alias("sid"), (48 + jitter).alias("latitude"))
+    nearest = neighbours.nearest(crowd.withColumn("longitude", F.lit(11.0))).where("sid > 4")
+    assert_same_rows(nearest.groupBy("position", "neighbour_sid").count(), [(sid + 1, sid, 49_995) for sid in range(5)])
+
+
 def test_regions_are_a_parameter(spark, odd_dir):
     regions = [Region("north", (-180, 180), (60, 90)), Region("east", (0, 180), (-90, 90))]
     labels = dict(places.assign_radiation_source(spark, odd_dir, regions).drop("corrected_source").collect())
