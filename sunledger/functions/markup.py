@@ -25,6 +25,8 @@ _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param
 _ROW_BOUNDARIES = frozenset("tr thead tbody tfoot".split())
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
+
+# A tag's attributes and closing bracket; a bracket inside a quoted value closes nothing.
 _TAG_END = r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
 
 # Most of a page is rows whose cells hold nothing but text and inline tags. Such a row is one token.
@@ -133,6 +135,8 @@ class _Scope:
 
 
 class _PageReader:
+    """Collects a page's parts as its tokens go by. It builds no tree and only tracks what is open."""
+
     def __init__(self) -> None:
         self.table_rows: list[list[str | None]] = []
         self.ladder_rows: list[_LadderRow] = []
@@ -220,7 +224,7 @@ class _PageReader:
         scope = self.scope
         self.start("tr", "")
         if scope.ladder_row or NEXT_LABEL in markup or "&#" in markup:
-            # One of its anchors may matter, so the row's content is read tag by tag after all.
+            # An anchor in it may be a ladder link or a Next link, perhaps spelled in entities: read every tag.
             self.read(markup)
             return
         texts = _PLAIN_CELL.findall(markup)

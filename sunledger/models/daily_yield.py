@@ -12,13 +12,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions import solar
 from sunledger.functions.text import look_up
 from sunledger.models import design
 from sunledger.models.linear import LinearModel, load_parameters, save_parameters
+from sunledger.operators.rows import named
 from sunledger.runtime import concurrently, materialize
 from sunledger.schemas import BIGINT, DOUBLE, Table
 from sunledger.sources.store import Store
@@ -32,13 +33,39 @@ LEVEL_HALF_LIFE_DAYS = 21
 LEVEL_PRIOR = 2.0
 
 
-def _with_design(days: DataFrame, systems: DataFrame) -> DataFrame:
-    placed = days.join(design.design_traits(systems), "sid").withColumn("sky", solar.stated_sky())
-    return design.with_sunshine(placed, solar.year_angle("gen_date"))
+def _with_design(rows: DataFrame, systems: DataFrame, date: str) -> DataFrame:
+    return design.with_sunshine(rows.join(design.design_traits(systems), "sid"), solar.year_angle(date))
 
 
-def _expected_yield(by_design: LinearModel, sky_factors: Mapping[str, float]) -> Column:
-    return design.expected_yield(by_design) * F.coalesce(look_up(F.col("sky"), sky_factors), F.lit(1.0))
+def _weeks(examples: DataFrame) -> DataFrame:
+    """Per system and week, all that training needs: the days and their total yield, overall and under each sky."""
+    figures = {"days": F.count("*"), "total": F.sum("daily_yield"), "mean_yield": F.avg("daily_yield")}
+    for index, sky in enumerate(solar.SKIES):
+        figures[f"days_{index}"] = F.count_if(F.col("sky") == sky)
+        figures[f"total_{index}"] = F.sum(F.when(F.col("sky") == sky, F.col("daily_yield")))
+    thursday = F.date_add(F.trunc("gen_date", "week"), 3).alias("midweek")
+    return examples.withColumn("sky", solar.stated_sky()).groupBy("sid", thursday).agg(*named(figures))
+
+
+def _sky_factors(weeks: DataFrame, by_design: LinearModel) -> dict[str, float]:
+    """What the days under each sky yielded, relative to what their systems' designs lead one to expect."""
+    ratios = [
+        F.round(F.try_divide(F.sum(f"total_{index}"), F.sum(F.col(f"days_{index}") * F.col("expected"))), 6)
+        for index in range(len(solar.SKIES))
+    ]
+    observed = weeks.withColumn("expected", design.expected_yield(by_design)).agg(*ratios).first()
+    return {sky: factor or 1.0 for sky, factor in zip(solar.SKIES, observed)}
+
+
+def _levels(weeks: DataFrame, by_design: LinearModel, sky_factors: Mapping[str, float]) -> DataFrame:
+    """Each system's yield relative to its design and its skies, its latest weeks counting most."""
+    sky_gains = (F.col(f"days_{index}") * (sky_factors[sky] - 1) for index, sky in enumerate(solar.SKIES))
+    expected = design.expected_yield(by_design) * sum(sky_gains, F.col("days"))
+    age = F.datediff(F.max("midweek").over(Window.partitionBy("sid")), "midweek")
+    weight = F.pow(F.lit(0.5), age / LEVEL_HALF_LIFE_DAYS)
+    weighted = weeks.select("sid", (weight * F.col("total")).alias("actual"), (weight * expected).alias("expected"))
+    level = (F.sum("actual") + LEVEL_PRIOR) / (F.sum("expected") + LEVEL_PRIOR)
+    return weighted.groupBy("sid").agg(F.round(level, 6).alias("level"))
 
 
 @dataclass(frozen=True)
@@ -50,26 +77,18 @@ class DailyYieldModel:
     @classmethod
     def fit(cls, examples: DataFrame, systems: DataFrame) -> DailyYieldModel:
         """Learn from `examples.daily_examples`. Days of zero are outages, which say nothing about a working system."""
-        working = materialize(_with_design(examples.where(F.col("daily_yield") > 0), systems), "training")
-        by_design = LinearModel.fit(working, design.design_features(), "daily_yield", design.UNTRAINED)
-
-        ratio = F.try_divide(F.sum("daily_yield"), F.sum(design.expected_yield(by_design)))
-        observed = dict(working.groupBy("sky").agg(F.round(ratio, 6).alias("factor")).dropna().collect())
-        sky_factors = {sky: observed.get(sky, 1.0) for sky in solar.SKIES}
-
-        weeks = working.groupBy("sid", F.trunc("gen_date", "week").alias("week")).agg(
-            F.sum("daily_yield").alias("actual"), F.sum(_expected_yield(by_design, sky_factors)).alias("expected")
-        )
-        age = F.datediff(F.max("week").over(Window.partitionBy("sid")), "week")
-        actual, expected = (F.sum(F.col("weight") * F.col(name)) + LEVEL_PRIOR for name in ("actual", "expected"))
-        weighted = weeks.withColumn("weight", F.pow(F.lit(0.5), age / LEVEL_HALF_LIFE_DAYS))
-        return cls(by_design, sky_factors, weighted.groupBy("sid").agg(F.round(actual / expected, 6).alias("level")))
+        working = examples.where(F.col("daily_yield") > 0)
+        weeks = materialize(_with_design(_weeks(working), systems, "midweek"), "weeks")
+        by_design = LinearModel.fit(weeks, design.design_features(), "mean_yield", design.UNTRAINED, weight="days")
+        sky_factors = _sky_factors(weeks, by_design)
+        return cls(by_design, sky_factors, _levels(weeks, by_design, sky_factors))
 
     def predict(self, days: DataFrame, systems: DataFrame) -> DataFrame:
         """Add `predicted_kwh` to rows with `sid`, `kw`, `gen_date` and `conditions`. A new system has level 1."""
         level = F.coalesce("level", F.lit(1.0))
-        per_kw = F.least(_expected_yield(self.by_design, self.sky_factors) * level, F.lit(solar.MAX_KWH_PER_KW))
-        known = _with_design(days, systems).join(self.levels, "sid", "left")
+        sky_factor = F.coalesce(look_up(solar.stated_sky(), self.sky_factors), F.lit(1.0))
+        per_kw = F.least(design.expected_yield(self.by_design) * sky_factor * level, F.lit(solar.MAX_KWH_PER_KW))
+        known = _with_design(days, systems, "gen_date").join(self.levels, "sid", "left")
         return known.select(*days.columns, (F.col("kw") * per_kw).alias("predicted_kwh"))
 
     def save(self, store: Store) -> None:

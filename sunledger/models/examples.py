@@ -27,12 +27,12 @@ def fold() -> Column:
 
 
 def daily_examples(days: DataFrame, systems: DataFrame) -> DataFrame:
-    """The physically possible live days of systems with a size: `actual_kwh`, `kw` and their ratio `daily_yield`."""
+    """The physically possible live days of sized systems, with `actual_kwh`, `kw` and their ratio `daily_yield`."""
     actual = F.col("generated_kwh").cast("double")
     return (
         days.join(sized_systems(systems).select("sid", "kw"), "sid")
         .where(actual.between(0, MAX_KWH_PER_KW * F.col("kw")))
-        .select("sid", "gen_date", "conditions", "kw", actual.alias("actual_kwh"))
+        .withColumn("actual_kwh", actual)
         .withColumn("daily_yield", F.coalesce(F.try_divide("actual_kwh", "kw"), F.lit(0.0)))
     )
 

@@ -45,13 +45,21 @@ class LinearModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Mapping[str, Column], label: str, default: LinearModel) -> LinearModel:
+    def fit(
+        cls,
+        examples: DataFrame,
+        features: Mapping[str, Column],
+        label: str,
+        default: LinearModel,
+        weight: str | None = None,
+    ) -> LinearModel:
         """Least squares over all examples, whose features must be finite; `default` if there are none."""
         if examples.isEmpty():
             return default
-        rows = examples.select(F.col(label).alias("label"), *named(features))
+        targets = {"label": F.col(label), "weight": F.col(weight) if weight else F.lit(1)}
+        rows = examples.select(*named(targets), *named(features))
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-        fitted = LinearRegression(solver="normal", regParam=RIDGE).fit(vectors)
+        fitted = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight").fit(vectors)
         values = [fitted.intercept, *fitted.coefficients]
         return cls({name: round(float(value), _WEIGHT_DIGITS) for name, value in zip([INTERCEPT, *features], values)})
 

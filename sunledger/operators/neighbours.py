@@ -9,8 +9,9 @@ spot follows the local density, and the result is exact.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions import geo
@@ -121,42 +122,44 @@ def _search(centres: DataFrame, spots: DataFrame, max_radius_m: int) -> DataFram
     )
 
 
-def _twice_the_median(ascending: Column) -> Column:
-    """The sum of the middle two values, which stays exact for decimals."""
-    size = F.size(ascending)
-    return F.get(ascending, F.shiftright(size - 1, 1)) + F.get(ascending, F.shiftright(size, 1))
-
-
-def with_peer_median(days: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Each live, non-negative daily `efficiency` with the `peer_count` and `peer_median` of its neighbours' that day.
+def _with_peer_median(days: DataFrame, neighbours: DataFrame, count: int) -> DataFrame:
+    """Each reading, as `sid`, `month` and `efficiency`, with the `peer_count` and `peer_median` of that day.
 
     Readings travel to the systems that need them packed by month, in a thirtieth of the rows.
     """
     reading = F.struct(F.dayofmonth("gen_date"), "efficiency_kwh_per_kw")
     packed = (
         days.where(F.col("efficiency_kwh_per_kw") >= 0)
-        .groupBy("sid", F.trunc("gen_date", "month").alias("month"))
+        .groupBy(F.col("sid").alias("source"), F.trunc("gen_date", "month").alias("month"))
         .agg(F.map_from_entries(F.collect_list(reading)).alias("readings"))
     )
-    from_peers = neighbours.join(packed.withColumnRenamed("sid", "neighbour_sid"), "neighbour_sid")
-    gathered = from_peers.groupBy("sid", "month").agg(F.collect_list("readings").alias("peers"))
-    that_day = F.sort_array(F.array_compact(F.transform("peers", lambda peer: F.try_element_at(peer, F.col("day")))))
-    return (
-        packed.join(gathered, ["sid", "month"], "left")
-        .select("sid", "month", "peers", F.explode("readings").alias("day", "efficiency"))
-        .withColumn("that_day", that_day)
-        .select(
-            "sid",
-            F.date_add("month", F.col("day") - 1).alias("gen_date"),
-            "efficiency",
-            F.coalesce(F.array_size("that_day"), F.lit(0)).alias("peer_count"),
-            (_twice_the_median(F.col("that_day")) * F.lit(0.5).cast("decimal(1,1)")).alias("peer_median"),
+    # Along with its first neighbour, a system asks for its own readings.
+    sources = F.when(F.col("position") == 1, F.array("neighbour_sid", "sid")).otherwise(F.array("neighbour_sid"))
+    is_own = F.col("source") == F.col("sid")
+    gathered = (
+        neighbours.select("sid", F.explode(sources).alias("source"))
+        .join(packed, "source")
+        .groupBy("sid", "month")
+        .agg(
+            F.first(F.when(is_own, F.col("readings")), ignorenulls=True).alias("own"),
+            F.collect_list(F.when(~is_own, F.col("readings"))).alias("peers"),
         )
     )
+    that_day = F.array(*[F.try_element_at(F.get("peers", index), F.col("day")) for index in range(count)])
+    peer_count = sum(F.get("falling", index).isNotNull().cast("int") for index in range(count))
+    upper, lower = (F.get("falling", F.shiftright(F.col("peer_count") - step, 1)) for step in (1, 0))
+    return (
+        gathered.select("sid", "month", "peers", F.explode("own").alias("day", "efficiency"))
+        .withColumn("falling", F.sort_array(that_day, asc=False))
+        .withColumn("peer_count", peer_count)
+        .select("sid", "month", "efficiency", "peer_count", ((upper + lower) * Decimal("0.5")).alias("peer_median"))
+    )
 
 
-def peer_underperformance(days: DataFrame, neighbours: DataFrame, min_peers: int = 2) -> DataFrame:
-    """Per system and month, its yield against its neighbours' median, and the days on which it made under half."""
+def peer_underperformance(
+    days: DataFrame, systems: DataFrame, count: int = NEIGHBOURS, min_peers: int = 2
+) -> DataFrame:
+    """Per system and month, its live yield against its neighbours' median, and the days on which it made under half."""
     compared = (F.col("peer_count") >= min_peers) & (F.col("peer_median") > 0)
     own, median = F.when(compared, F.col("efficiency")), F.when(compared, F.col("peer_median"))
     figures = {
@@ -164,7 +167,10 @@ def peer_underperformance(days: DataFrame, neighbours: DataFrame, min_peers: int
         "low_days": F.count_if(own * 2 < median),
         "peer_ratio": F.try_divide(F.sum(own).cast("double"), F.sum(median).cast("double")),
     }
-    months = with_peer_median(days, neighbours).groupBy(
-        "sid", F.year("gen_date").alias("gen_year"), F.month("gen_date").alias("gen_month")
+    return (
+        _with_peer_median(days, nearest(systems, count), count)
+        .groupBy("sid", "month")
+        .agg(*named(figures))
+        .where(F.col("days_compared") > 0)
+        .select("sid", F.year("month").alias("gen_year"), F.month("month").alias("gen_month"), *figures)
     )
-    return months.agg(*named(figures)).where(F.col("days_compared") > 0)

@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, NumericType
 
 from sunledger.schemas import Table
 
@@ -53,11 +53,12 @@ def live_rows(rows: DataFrame, table: Table) -> DataFrame:
     """One row per natural key: the one with the lowest pk, which is the one that updates reach.
 
     This leaves a system at most one row per period, so the calendar bounds any later window over
-    one system, however many rows it had. There is one aggregate per column, so that a report on one
-    or two measures prunes the rest and runs as a hash aggregate.
+    one system, however many rows it had. Numbers alone fit a hash aggregate, which spares the sort.
     """
-    others = [name for name in rows.columns if name not in table.key]
-    return rows.groupBy(*table.key).agg(*[F.expr(f"min_by(`{name}`, pk) AS `{name}`") for name in others])
+    others = rows.drop(*table.key).schema
+    if not all(isinstance(field.dataType, NumericType) for field in others):
+        return first_per_key(rows, table.key, "pk")
+    return rows.groupBy(*table.key).agg(*[F.min_by(name, "pk").alias(name) for name in others.names])
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

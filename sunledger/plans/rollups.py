@@ -10,13 +10,13 @@ from sunledger.operators.rollups import ROLLUPS, rollup, with_period
 from sunledger.operators.rows import having_parent
 from sunledger.plans import records
 from sunledger.runtime import concurrently
-from sunledger.schemas import DAILY, SYSTEMS
+from sunledger.schemas import DAILY, ENERGY_MEASURES, SYSTEMS
 from sunledger.sources.store import Store
 
 
 def build_rollup(source: Store, target: Store, grain: str) -> None:
     """Write the whole rollup of one grain from the daily table of `source`, which may be `target` itself."""
-    target.replace(ROLLUPS[grain], rollup(source.live(DAILY), grain))
+    target.replace(ROLLUPS[grain], rollup(source.live(DAILY, *ENERGY_MEASURES), grain))
 
 
 def refresh_rollup(day_records: DataFrame, store: Store, grain: str) -> int:
@@ -31,6 +31,7 @@ def refresh_rollup(day_records: DataFrame, store: Store, grain: str) -> int:
     touched = having_parent(periods, "sid", store.history(SYSTEMS))
     steps = [partial(records.upsert_days, day_records, store)]
     if not store.exists(ROLLUPS[grain]):
-        steps.append(partial(store.replace, ROLLUPS[grain], rollup(store.create([DAILY]).live(DAILY), grain)))
+        days_before = store.create([DAILY]).live(DAILY, *ENERGY_MEASURES)
+        steps.append(partial(store.replace, ROLLUPS[grain], rollup(days_before, grain)))
     concurrently(store.spark, steps)
-    return store.put(ROLLUPS[grain], rollup(store.live(DAILY), grain, only=touched))
+    return store.put(ROLLUPS[grain], rollup(store.live(DAILY, *ENERGY_MEASURES), grain, only=touched))

@@ -61,7 +61,7 @@ def rows_to_write(store: Store, table: Table, updates: DataFrame) -> DataFrame:
             named = checkpoint(updates.select(column).distinct())
             if is_broadcastable(named):
                 within.append(F.broadcast(named))
-    return merge.changed_rows(store.live(table, within), updates, table)
+    return merge.changed_rows(store.live(table, within=within), updates, table)
 
 
 def upsert(store: Store, table: Table | str, updates: DataFrame, skip_orphans: bool = False) -> Merge:

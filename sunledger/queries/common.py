@@ -17,9 +17,9 @@ def read_raw(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spread(rows, *table.key) if table in (CRAWL_PAGES, SCRAPED_DAYS) else rows
 
 
-def read_live(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A series with one row per natural key."""
-    return Store(spark, data_dir).live(table).select(*table.columns)
+def read_live(spark: SparkSession, data_dir: str, table: Table, *measures: str) -> DataFrame:
+    """The keys and the given measures of a series, with one row per natural key."""
+    return Store(spark, data_dir).live(table, *measures)
 
 
 def output_store(spark: SparkSession, output: str | None) -> Store:

@@ -13,7 +13,7 @@ from sunledger.models.daily_yield import DailyYieldModel, with_baseline
 from sunledger.models.examples import HELD_OUT_ERRORS, daily_examples, held_out_errors
 from sunledger.queries.common import output_store, read_live
 from sunledger.runtime import concurrently, materialize
-from sunledger.schemas import DAILY, MONTHLY, SYSTEMS
+from sunledger.schemas import DAILY, EFFICIENCY, GENERATED, MONTHLY, SYSTEMS
 from sunledger.sources.store import read_table
 
 HELD_OUT_FROM = datetime.date(2022, 11, 1)
@@ -23,8 +23,9 @@ def predict_daily_generation(
     spark: SparkSession, data_dir: str, output: str | None = None, held_out_from: datetime.date = HELD_OUT_FROM
 ) -> DataFrame:
     """Train and save the model of a day's generation under a known sky, and predict the held-out days with it."""
+    days = read_live(spark, data_dir, DAILY, GENERATED, "conditions")
     systems, results = read_table(spark, data_dir, SYSTEMS), output_store(spark, output)
-    examples = materialize(daily_examples(read_live(spark, data_dir, DAILY), systems), "examples")
+    examples = materialize(daily_examples(days, systems), "examples")
     is_held_out = F.col("gen_date") >= held_out_from
     training = examples.where(~is_held_out)
     DailyYieldModel.fit(training, systems).save(results)
@@ -39,7 +40,8 @@ def forecast_next_day(
     spark: SparkSession, data_dir: str, output: str | None = None, held_out_from: datetime.date = HELD_OUT_FROM
 ) -> DataFrame:
     """Train and save the next-day forecast, and forecast each held-out day from the days before it."""
-    examples = daily_examples(read_live(spark, data_dir, DAILY), read_table(spark, data_dir, SYSTEMS))
+    days = read_live(spark, data_dir, DAILY, GENERATED)
+    examples = daily_examples(days, read_table(spark, data_dir, SYSTEMS))
     outlooks = materialize(forecast.outlooks(examples).where(F.col("actual_kwh").isNotNull()), "outlooks")
     is_held_out = F.col("gen_date") >= held_out_from
     model, results = forecast.fit(outlooks.where(~is_held_out)), output_store(spark, output)
@@ -52,7 +54,8 @@ def forecast_next_day(
 
 def predict_new_system_yield(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save the model of monthly yield from place and design, and predict each system as if it were new."""
-    examples = design.monthly_examples(read_live(spark, data_dir, MONTHLY), read_table(spark, data_dir, SYSTEMS))
+    months = read_live(spark, data_dir, MONTHLY, EFFICIENCY)
+    examples = design.monthly_examples(months, read_table(spark, data_dir, SYSTEMS))
 
     def save_model() -> None:
         design.fit_monthly(examples).save(output_store(spark, output), design.MODEL_NAME)
@@ -63,14 +66,16 @@ def predict_new_system_yield(spark: SparkSession, data_dir: str, output: str | N
 
 def fit_seasonal_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each system's yield over the year with one sine wave, which gives its expected output on any day."""
-    return seasons.seasonal_curves(read_live(spark, data_dir, DAILY))
+    days = read_live(spark, data_dir, DAILY, EFFICIENCY)
+    return seasons.seasonal_curves(days)
 
 
 def cluster_seasonal_profiles(
     spark: SparkSession, data_dir: str, output: str | None = None, groups: int = 4
 ) -> DataFrame:
     """Group systems by the shape of their year, write each group's mean shape, and give each system's distance."""
-    clustered = seasons.cluster_profiles(seasons.profiles(read_live(spark, data_dir, MONTHLY)), groups)
+    months = read_live(spark, data_dir, MONTHLY, GENERATED)
+    clustered = seasons.cluster_profiles(seasons.profiles(months), groups)
     results = output_store(spark, output)
     results.replace(seasons.PROFILE_GROUPS, seasons.group_profiles(clustered))
     placed = seasons.with_centre_distance(clustered, results.read(seasons.PROFILE_GROUPS))
@@ -81,7 +86,8 @@ def infer_conditions(
     spark: SparkSession, data_dir: str, output: str | None = None, held_out_from: datetime.date = HELD_OUT_FROM
 ) -> DataFrame:
     """Train and save the sky classifier, and apply it to the days without a stated sky and to the held-out days."""
-    days = materialize(sky.with_brightness(read_live(spark, data_dir, DAILY)), "brightness")
+    days = read_live(spark, data_dir, DAILY, EFFICIENCY, "conditions")
+    days = materialize(sky.with_brightness(days), "brightness")
     is_training = F.col("stated_conditions").isNotNull() & (F.col("gen_date") < held_out_from)
     model = sky.SkyModel.fit(days.where(is_training))
     model.save(output_store(spark, output))
@@ -90,14 +96,17 @@ def infer_conditions(
 
 def infer_orientation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer from its peak times whether each system faces east, west or noon, beside what its owner stated."""
-    return orientation.infer_sides(read_live(spark, data_dir, DAILY), read_table(spark, data_dir, SYSTEMS))
+    days = read_live(spark, data_dir, DAILY, "peak_time")
+    return orientation.infer_sides(days, read_table(spark, data_dir, SYSTEMS))
 
 
 def weather_adjusted_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each system against the others in its country, fairly although they report on different days."""
-    return performance.weather_adjusted(read_live(spark, data_dir, DAILY), read_table(spark, data_dir, SYSTEMS))
+    days = read_live(spark, data_dir, DAILY, EFFICIENCY)
+    return performance.weather_adjusted(days, read_table(spark, data_dir, SYSTEMS))
 
 
 def detect_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every system-day for outages, failed strings and soiling or shade, and price what they cost."""
-    return faults.score_days(read_live(spark, data_dir, DAILY), read_table(spark, data_dir, SYSTEMS))
+    days = read_live(spark, data_dir, DAILY, EFFICIENCY, "conditions")
+    return faults.score_days(days, read_table(spark, data_dir, SYSTEMS))

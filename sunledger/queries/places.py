@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators import neighbours, sites, yield_service
 from sunledger.queries.common import read_live
-from sunledger.schemas import DAILY, MONTHLY, SYSTEMS, YIELD_ANSWERS
+from sunledger.schemas import DAILY, EFFICIENCY, GENERATED, MONTHLY, SYSTEMS, YIELD_ANSWERS
 from sunledger.sources.store import read_table
 
 
@@ -34,7 +34,7 @@ def compare_yield_estimates(
     """Show each measured month beside the yield service's estimate, from `answers` or the `yield_answers` table."""
     answers = read_table(spark, data_dir, YIELD_ANSWERS) if answers is None else answers
     requests = plan_yield_requests(spark, data_dir, service_url)
-    months = read_live(spark, data_dir, MONTHLY)
+    months = read_live(spark, data_dir, MONTHLY, GENERATED)
     return yield_service.compare_with_estimates(months, requests, yield_service.monthly_estimates(answers))
 
 
@@ -50,7 +50,8 @@ def nearest_systems(
 
 def peer_underperformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each system's yield, month by month, with what its nearest neighbours made on the same days."""
-    return neighbours.peer_underperformance(read_live(spark, data_dir, DAILY), nearest_systems(spark, data_dir))
+    days = read_live(spark, data_dir, DAILY, EFFICIENCY)
+    return neighbours.peer_underperformance(days, read_table(spark, data_dir, SYSTEMS))
 
 
 def site_clusters(spark: SparkSession, data_dir: str, link_distance_m: int = sites.LINK_DISTANCE_M) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.operators import audit, rollups, timeline
 from sunledger.operators.rows import decimals_as_doubles, union_all
 from sunledger.queries.common import read_live
-from sunledger.schemas import DAILY, PERIOD_SERIES, STORE_TABLES, SYSTEMS
+from sunledger.schemas import DAILY, ENERGY_MEASURES, GENERATED, PERIOD_SERIES, STORE_TABLES, SYSTEMS
 from sunledger.sources.store import Store, read_table
 
 
@@ -25,16 +25,19 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the daily figures that are physically impossible or contradict each other, with the rule that they break."""
-    flagged = audit.implausible_readings(read_live(spark, data_dir, DAILY), read_table(spark, data_dir, SYSTEMS))
+    days = read_live(spark, data_dir, DAILY, *ENERGY_MEASURES)
+    flagged = audit.implausible_readings(days, read_table(spark, data_dir, SYSTEMS))
     return decimals_as_doubles(flagged)
 
 
 def reconcile_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the site's weekly, monthly and yearly totals against the sums of the stored days."""
-    reported = {grain: read_live(spark, data_dir, table) for grain, table in PERIOD_SERIES.items()}
-    return decimals_as_doubles(rollups.reconcile(read_live(spark, data_dir, DAILY), reported))
+    days = read_live(spark, data_dir, DAILY, GENERATED)
+    reported = {grain: read_live(spark, data_dir, table, GENERATED) for grain, table in PERIOD_SERIES.items()}
+    return decimals_as_doubles(rollups.reconcile(days, reported))
 
 
 def daily_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of days for which a system has no figure, so that they can be fetched again."""
-    return timeline.gaps(read_live(spark, data_dir, DAILY))
+    days = read_live(spark, data_dir, DAILY, GENERATED)
+    return timeline.gaps(days)

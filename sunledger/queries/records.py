@@ -15,6 +15,7 @@ from sunledger.schemas import (
     COUNTRIES,
     DAILY,
     DAILY_MEASURES,
+    GENERATED,
     MONTHLY,
     PERIOD_MEASURES,
     PERIOD_SERIES,
@@ -111,7 +112,8 @@ def insert_missing_rows(spark: SparkSession, data_dir: str, output: str | None =
 
 def daily_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each time that a later record changed a day's generation figure."""
-    revisions = history.daily_revisions(read_raw(spark, data_dir, SCRAPED_DAYS), read_live(spark, data_dir, DAILY))
+    days = read_live(spark, data_dir, DAILY, GENERATED)
+    revisions = history.daily_revisions(read_raw(spark, data_dir, SCRAPED_DAYS), days)
     return decimals_as_doubles(revisions)
 
 

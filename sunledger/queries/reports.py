@@ -10,7 +10,7 @@ from sunledger.operators.rollups import ROLLUPS
 from sunledger.operators.rows import decimals_as_doubles
 from sunledger.plans.rollups import build_rollup, refresh_rollup
 from sunledger.queries.common import output_store, read_live, read_raw, working_store
-from sunledger.schemas import COUNTRIES, DAILY, MONTHLY, SCRAPED_DAYS, SYSTEMS, YEARLY
+from sunledger.schemas import COUNTRIES, DAILY, EFFICIENCY, EXPORTED, GENERATED, MONTHLY, SCRAPED_DAYS, SYSTEMS, YEARLY
 from sunledger.sources.store import WRITE_NO, Store, read_table
 
 
@@ -46,25 +46,29 @@ def refresh_monthly_rollup(spark: SparkSession, data_dir: str, output: str | Non
 
 def rolling_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each system-day its generation over the last 7 and 30 days, the year so far and all time."""
-    return decimals_as_doubles(timeline.rolling_generation(read_live(spark, data_dir, DAILY)))
+    days = read_live(spark, data_dir, DAILY, GENERATED)
+    return decimals_as_doubles(timeline.rolling_generation(days))
 
 
 def outage_runs(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
     """Find the spells in which a system reported zero day after day, and estimate the energy that they cost."""
-    return timeline.outages(read_live(spark, data_dir, DAILY), min_days)
+    days = read_live(spark, data_dir, DAILY, GENERATED)
+    return timeline.outages(days, min_days)
 
 
 def country_monthly_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each country's generation, reporting capacity and daily yield per kilowatt, month by month."""
     store = Store(spark, data_dir)
-    report = reports.country_monthly_yield(store.live(DAILY), store.read(SYSTEMS), store.read(COUNTRIES))
+    report = reports.country_monthly_yield(store.live(DAILY, GENERATED), store.read(SYSTEMS), store.read(COUNTRIES))
     return decimals_as_doubles(report)
 
 
 def country_top_systems(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the most efficient systems of each country and year."""
     store = Store(spark, data_dir)
-    ranking = reports.country_top_systems(store.live(YEARLY), store.read(SYSTEMS), store.read(COUNTRIES), count)
+    ranking = reports.country_top_systems(
+        store.live(YEARLY, GENERATED, EFFICIENCY), store.read(SYSTEMS), store.read(COUNTRIES), count
+    )
     return decimals_as_doubles(ranking)
 
 
@@ -75,25 +79,30 @@ def capacity_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yield_by_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report mean yield for every combination of hemisphere, orientation, shading and panel brand, with subtotals."""
-    return reports.yield_by_design(read_live(spark, data_dir, MONTHLY), read_table(spark, data_dir, SYSTEMS))
+    months = read_live(spark, data_dir, MONTHLY, EFFICIENCY)
+    return reports.yield_by_design(months, read_table(spark, data_dir, SYSTEMS))
 
 
 def export_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report feed-in earnings and the credit per exported kilowatt-hour by country, year and currency."""
-    earnings = reports.export_earnings(read_live(spark, data_dir, MONTHLY), read_table(spark, data_dir, SYSTEMS))
+    months = read_live(spark, data_dir, MONTHLY, EXPORTED, "fit_credit")
+    earnings = reports.export_earnings(months, read_table(spark, data_dir, SYSTEMS))
     return decimals_as_doubles(earnings)
 
 
 def degradation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the share of its yield that each system, and each panel brand, keeps from one year to the next."""
-    return reports.degradation_rates(read_live(spark, data_dir, MONTHLY), read_table(spark, data_dir, SYSTEMS))
+    months = read_live(spark, data_dir, MONTHLY, EFFICIENCY)
+    return reports.degradation_rates(months, read_table(spark, data_dir, SYSTEMS))
 
 
 def inverter_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the days per year on which a system's peak hit its inverters' limit, a sign that they are too small."""
-    return reports.inverter_clipping(read_live(spark, data_dir, DAILY), read_table(spark, data_dir, SYSTEMS))
+    days = read_live(spark, data_dir, DAILY, "peak_power")
+    return reports.inverter_clipping(days, read_table(spark, data_dir, SYSTEMS))
 
 
 def approx_efficiency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 10th, 50th and 90th percentile of daily yield for each country and month of the year."""
-    return sketches.efficiency_quantiles(read_live(spark, data_dir, DAILY), read_table(spark, data_dir, SYSTEMS))
+    days = read_live(spark, data_dir, DAILY, EFFICIENCY)
+    return sketches.efficiency_quantiles(days, read_table(spark, data_dir, SYSTEMS))

@@ -104,7 +104,8 @@ SPEC_FIELDS = {
     "comments": TEXT,
 }
 
-ENERGY_MEASURES = {"generated_kwh": MEASURE, "efficiency_kwh_per_kw": MEASURE, "exported_kwh": MEASURE}
+GENERATED, EFFICIENCY, EXPORTED = "generated_kwh", "efficiency_kwh_per_kw", "exported_kwh"
+ENERGY_MEASURES = {GENERATED: MEASURE, EFFICIENCY: MEASURE, EXPORTED: MEASURE}
 DAILY_MEASURES = {**ENERGY_MEASURES, "peak_power": TEXT, "peak_time": TEXT, "conditions": TEXT}
 PERIOD_MEASURES = {
     **ENERGY_MEASURES,

@@ -72,15 +72,18 @@ class Store:
             rows = rows.join(changes, list(table.row_key), "left_anti").unionByName(latest)
         return rows.select(*(table.stored_schema.names if with_origins else table.columns))
 
-    def live(self, table: Table | str, within: Iterable[DataFrame] = ()) -> DataFrame:
+    def live(self, table: Table | str, *columns: str, within: Iterable[DataFrame] = ()) -> DataFrame:
         """One row per natural key, the one that updates reach, with its origins and `write_no`.
 
-        Each frame `within` lists the wanted values of some key columns, and applies before the shuffle.
+        With `columns`, only those are kept beside the keys. Each frame `within` lists the wanted values
+        of some key columns, and applies before the shuffle.
         """
         table = declared(table)
         rows, changes = self._snapshot_and_changes(table)
         if changes is not None:
             rows = rows.union(changes)
+        if columns:
+            rows = rows.select(*dict.fromkeys([*table.row_key, *table.key, *columns, WRITE_NO]))
         for wanted in within:
             rows = rows.join(wanted, wanted.columns, "left_semi")
         if changes is not None:

@@ -90,9 +90,8 @@ def test_daily_predictions_beat_the_baseline_without_seeing_held_out_figures(spa
     ]
     days = spark.createDataFrame(days, "sid long, kw double, gen_date date, conditions string")
     ranked = DailyYieldModel.load(store).predict(days, new_system).orderBy(F.desc("predicted_kwh"))
-    assert [
-        (row.gen_date.month, row.conditions) for row in ranked.collect()
-    ] == [(6, "Fine"), (6, "Cloudy"), (12, "Cloudy")]
+    order = [(row.gen_date.month, row.conditions) for row in ranked.collect()]
+    assert order == [(6, "Fine"), (6, "Cloudy"), (12, "Cloudy")]
 
 
 def test_forecasts_beat_persistence_without_seeing_the_future(spark, store, sample_dir, tmp_path):
@@ -196,14 +195,8 @@ def test_profile_groups_ignore_row_order_and_size(spark):
     chance = np.random.default_rng(1)
     shapes = [(sid, chance.dirichlet(np.ones(12)).tolist()) for sid in range(60)]
     shapes += [(sid + 100, shape) for sid, shape in shapes[:10]]
-    forwards, backwards = (
-        dict(
-            seasons.cluster_profiles(
-                spark.createDataFrame(rows, "sid long, profile array<double>")
-            ).drop("profile").collect()
-        )
-        for rows in (shapes, shapes[::-1])
-    )
+    frames = [spark.createDataFrame(rows, "sid long, profile array<double>") for rows in (shapes, shapes[::-1])]
+    forwards, backwards = (dict(seasons.cluster_profiles(each).drop("profile").collect()) for each in frames)
     assert forwards == backwards
     assert all(forwards[sid] == forwards[sid + 100] for sid in range(10))
 

@@ -129,11 +129,8 @@ def test_measured_months_are_set_beside_the_latest_estimate(spark, tmp_path):
         (2, json.dumps({"outputs": {"monthly": [{"month": 1, "E_d": 500}]}})),
     ]
     answers = [
-        {
-            "url": urls[sid],
-            "fetched_at": datetime.datetime(2023, 1, day),
-            "body": body,
-        } for day, (sid, body) in enumerate(bodies, 1)
+        {"url": urls[sid], "fetched_at": datetime.datetime(2023, 1, day), "body": body}
+        for day, (sid, body) in enumerate(bodies, 1)
     ]
     assert_same_rows(
         places.compare_yield_estimates(spark, folder, frame(spark, YIELD_ANSWERS, answers)),
