@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -71,6 +72,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(parameters.keys() - accepted):
         parser.error(f"{options.job} has no parameter {unknown[0]}; it takes: {', '.join(accepted) or 'none'}")
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("sunledger").setLevel(logging.INFO)
     result = job(build_session(), options.data_dir, **parameters)
     if options.save:
         result.write.parquet(options.save)

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sunledger.functions.numeric import positive
 from sunledger.functions.text import fold, look_up
 
 # No fixed panel yields more in a day; larger figures are data errors.
@@ -28,6 +29,11 @@ ASPECTS = {
 SKIES = ("fine", "partly cloudy", "mostly cloudy", "cloudy", "showers", "snow")
 
 
+def capacity_kw() -> Column:
+    """A system's size in kilowatts; null if the recorded size is not usable."""
+    return positive("size_w") / 1000
+
+
 def aspect(orientation: Column | str = "orientation") -> Column:
     """The angle meant by a compass direction, in any case and with any outer white space; else null."""
     return look_up(fold(orientation), ASPECTS)

@@ -78,23 +78,3 @@ def credit_currency(text: Column | str) -> Column:
     """The sign in front of a feed-in credit, or `none`."""
     sign = F.substring(trim(text), 1, 1)
     return F.when(sign.isin(*CURRENCY_SIGNS), sign).otherwise("none")
-
-
-def finite(number: Column | str) -> Column:
-    """The number, or null if it is NaN or infinite."""
-    return F.when(F.abs(number) < float("inf"), as_column(number))
-
-
-def positive(number: Column | str) -> Column:
-    """The number if it is finite and above zero, else null."""
-    return F.when(as_column(number) > 0, finite(number))
-
-
-def capacity_kw(size_w: Column | str = "size_w") -> Column:
-    """A system's size in kilowatts; null if the recorded size is not usable."""
-    return positive(size_w) / 1000
-
-
-def exact_mean(measure: Column | str) -> Column:
-    """The mean of a decimal column as a double, summed exactly and not rounded to a decimal scale."""
-    return F.try_divide(F.sum(measure).cast("double"), F.count(measure))

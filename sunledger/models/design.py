@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import solar
 from sunledger.functions.geo import is_located
-from sunledger.functions.text import fold as folded_text
-from sunledger.functions.units import exact_mean
-from sunledger.models.examples import FOLDS, fold
+from sunledger.functions.numeric import exact_mean
+from sunledger.functions.text import fold
+from sunledger.models.examples import FOLDS, fold_no
 from sunledger.models.linear import LinearModel
 from sunledger.operators.rows import join_back, named
 from sunledger.runtime import concurrently, materialize
@@ -45,7 +45,7 @@ def design_traits(systems: DataFrame) -> DataFrame:
     traits = {
         "towards_equator": F.cos(F.radians(solar.aspect())) * F.signum("site_latitude"),
         "tilt_mismatch": F.abs(tilt - F.abs("site_latitude")) / 90,
-        **{f"shading_{level}": (folded_text("shading") == level).cast("double") for level in SHADINGS},
+        **{f"shading_{level}": (fold("shading") == level).cast("double") for level in SHADINGS},
     }
     return placed.select("sid", "site_latitude", *named(traits)).fillna(0.0, list(traits))
 
@@ -93,7 +93,7 @@ def monthly_examples(months: DataFrame, systems: DataFrame) -> DataFrame:
     mean = exact_mean("efficiency_kwh_per_kw").alias("actual_efficiency")
     actual = months.where(plausible).groupBy("sid", "gen_month").agg(mean)
     examples = _with_monthly_sunshine(actual.join(design_traits(systems.where(is_located())), "sid"))
-    return materialize(examples.withColumn("fold", fold()), "examples")
+    return materialize(examples.withColumn("fold", fold_no()), "examples")
 
 
 def fit_monthly(examples: DataFrame) -> LinearModel:

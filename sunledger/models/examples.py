@@ -7,8 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.solar import MAX_KWH_PER_KW
-from sunledger.operators.reports import sized_systems
+from sunledger.functions.solar import MAX_KWH_PER_KW, capacity_kw
 from sunledger.operators.rows import named
 from sunledger.schemas import BIGINT, DOUBLE, TEXT, Table
 
@@ -21,7 +20,7 @@ HELD_OUT_ERRORS = Table(
 )
 
 
-def fold() -> Column:
+def fold_no() -> Column:
     """A system's fold in cross-validation."""
     return F.pmod("sid", F.lit(FOLDS)).cast("int")
 
@@ -30,7 +29,7 @@ def daily_examples(days: DataFrame, systems: DataFrame) -> DataFrame:
     """The physically possible live days of sized systems, with `actual_kwh`, `kw` and their ratio `daily_yield`."""
     actual = F.col("generated_kwh").cast("double")
     return (
-        days.join(sized_systems(systems).select("sid", "kw"), "sid")
+        days.join(systems.select("sid", capacity_kw().alias("kw")), "sid")
         .where(actual.between(0, MAX_KWH_PER_KW * F.col("kw")))
         .withColumn("actual_kwh", actual)
         .withColumn("daily_yield", F.coalesce(F.try_divide("actual_kwh", "kw"), F.lit(0.0)))

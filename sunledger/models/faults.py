@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.solar import SKIES, stated_sky
+from sunledger.functions.solar import SKIES, capacity_kw, stated_sky
 from sunledger.functions.text import look_up
-from sunledger.functions.units import capacity_kw
 from sunledger.models import seasons
 from sunledger.operators.rows import named
 from sunledger.operators.timeline import by_day

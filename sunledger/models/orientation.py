@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.solar import aspect
 from sunledger.functions.text import matches
-from sunledger.models.examples import FOLDS, fold
+from sunledger.models.examples import FOLDS, fold_no
 from sunledger.operators.rows import named
 from sunledger.runtime import checkpoint
 
@@ -39,7 +39,7 @@ def infer_sides(days: DataFrame, systems: DataFrame, min_days: int = 20) -> Data
         days.groupBy("sid")
         .agg(F.count("peak_time").alias("peak_days"), F.median(_peak_minute()).alias("minute"))
         .where(F.col("peak_days") >= min_days)
-        .join(systems.select("sid", fold().alias("fold"), stated_side().alias("stated_side")), "sid")
+        .join(systems.select("sid", fold_no().alias("fold"), stated_side().alias("stated_side")), "sid")
     )
     medians = {side: F.median(F.when(F.col("stated_side") == side, F.col("minute"))) for side in DEFAULT_PEAK_MINUTES}
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))

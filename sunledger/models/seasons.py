@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -12,7 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from sunledger.functions.solar import MAX_KWH_PER_KW, year_angle
 from sunledger.operators.rows import named
-from sunledger.runtime import checkpoint, concurrently
+from sunledger.runtime import checkpoint, concurrently, materialize
 from sunledger.schemas import BIGINT, DOUBLE, INT, Table
 
 PROFILE_GROUPS = Table(
@@ -23,6 +24,8 @@ PROFILE_GROUPS = Table(
 
 # K-means finds a local optimum, so it is started several times and the best result is kept.
 _SEEDS = (1, 2, 3)
+_MIN_PARTITIONS = 4
+_PROFILES_PER_PARTITION = 250_000
 
 _CURVE_DAMPING = 0.01
 _PAIRS = ("cc", "cs", "ss", "cy", "sy", "yy")
@@ -117,14 +120,16 @@ def profiles(months: DataFrame) -> DataFrame:
 
 def cluster_profiles(shapes: DataFrame, groups: int = 4) -> DataFrame:
     """Add a `group_no` to `profiles` by k-means."""
-    # The starting centres are drawn per partition, so rows are put in a fixed place and order first.
-    partitions = shapes.sparkSession.sparkContext.defaultParallelism
-    shapes = checkpoint(shapes.repartition(partitions, "sid").sortWithinPartitions("sid"))
-    if shapes.isEmpty():
+    shapes = materialize(shapes, "profiles")
+    count = shapes.count()
+    if not count:
         return shapes.withColumn("group_no", F.lit(0))
     vectors = shapes.withColumn("features", array_to_vector("profile"))
-    fits = [partial(KMeans(k=groups, seed=seed, predictionCol="group_no").fit, vectors) for seed in _SEEDS]
-    best = min(concurrently(shapes.sparkSession, fits), key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    # The starting centres are drawn per partition, so the rows' place and order depend on the data alone.
+    partitions = max(_MIN_PARTITIONS, math.ceil(count / _PROFILES_PER_PARTITION))
+    settled = checkpoint(vectors.select("sid", "features").repartition(partitions, "sid").sortWithinPartitions("sid"))
+    fits = [partial(KMeans(k=groups, seed=seed, predictionCol="group_no").fit, settled) for seed in _SEEDS]
+    best = min(concurrently(shapes.sparkSession, fits), key=lambda model: round(model.summary.trainingCost / count, 12))
     return best.transform(vectors).drop("features")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import periods, units
 from sunledger.functions.text import as_column, trim
-from sunledger.operators.rows import named
+from sunledger.operators.rows import named, with_computed_once
 from sunledger.schemas import DAY_CELLS, PERIOD_CELLS, SPEC_FIELDS
 
 # The specification fields that are converted; the others keep the form's text as it is.
@@ -71,7 +71,7 @@ def _period_measures() -> tuple[Column, ...]:
 
 def normalize_series(raw: DataFrame, grain: str, keep: Sequence[Column | str]) -> DataFrame:
     """Raw rows of one grain as the `keep` columns, the period's key columns and the typed measures."""
-    dated = raw.withColumn("period_start", label_start(grain))
+    dated = with_computed_once(raw, "period_start", label_start(grain))
     measures = _daily_measures() if grain == "daily" else _period_measures()
     return dated.select(*keep, *named(periods.period_of(grain, "period_start")), *measures)
 

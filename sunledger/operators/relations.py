@@ -16,10 +16,10 @@ from sunledger.schemas import Table
 MAX_CHILDREN_PER_RECORD = 100_000
 
 
-def with_parent(children: DataFrame, table: Table, parents: DataFrame, name: str, how: str = "left") -> DataFrame:
-    """Rows of `table` with their whole parent row as the struct `name`, which is null for an orphan."""
-    whole = parents.select(F.col("sid").alias(table.parent_column), F.struct(*parents.columns).alias(name))
-    return children.join(whole, table.parent_column, how).select(*children.columns, name)
+def with_parent(children: DataFrame, column: str, parents: DataFrame, name: str, how: str = "left") -> DataFrame:
+    """Each child with the whole parent row whose sid is in `column`, as the struct `name`; null for an orphan."""
+    whole = parents.select(F.col("sid").alias(column), F.struct(*parents.columns).alias(name))
+    return children.join(whole, column, how).select(*children.columns, name)
 
 
 def with_children(

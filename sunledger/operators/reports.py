@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import periods, units
 from sunledger.functions.geo import is_located
-from sunledger.functions.solar import MAX_KWH_PER_KW
+from sunledger.functions.numeric import positive
+from sunledger.functions.solar import MAX_KWH_PER_KW, capacity_kw
 from sunledger.functions.text import category
 from sunledger.operators.ordered import median_per_group
 from sunledger.operators.rollups import with_period
-from sunledger.operators.rows import join_back, named, top_per_group
+from sunledger.operators.rows import join_back, named, top_per_group, with_computed_once
 from sunledger.runtime import checkpoint
 
 
@@ -25,9 +26,9 @@ def _with_country_name(report: DataFrame, countries: DataFrame) -> DataFrame:
     return report.join(names, "country_sid", "left").select("country_sid", "country_name", *others)
 
 
-def sized_systems(systems: DataFrame) -> DataFrame:
+def _sized(systems: DataFrame) -> DataFrame:
     """The systems with a usable size, which is added as `kw`."""
-    return systems.withColumn("kw", units.capacity_kw()).where(F.col("kw").isNotNull())
+    return systems.withColumn("kw", capacity_kw()).where(F.col("kw").isNotNull())
 
 
 def country_monthly_yield(days: DataFrame, systems: DataFrame, countries: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def country_monthly_yield(days: DataFrame, systems: DataFrame, countries: DataFr
         .agg(F.count("*").alias("days"), F.sum("generated_kwh").alias("kwh"))
     )
     report = (
-        per_system.join(sized_systems(systems), "sid")
+        per_system.join(_sized(systems), "sid")
         .groupBy("country_sid", "gen_year", "gen_month")
         .agg(
             F.count("*").alias("system_count"),
@@ -66,7 +67,7 @@ def capacity_growth(systems: DataFrame, countries: DataFrame) -> DataFrame:
     """Systems and kilowatts installed per country and year, with running totals."""
     so_far = Window.partitionBy("country_sid").orderBy("install_year")
     report = (
-        sized_systems(systems)
+        _sized(systems)
         .groupBy("country_sid", F.year(periods.day("installation_date")).alias("install_year"))
         .agg(F.count("*").alias("systems_added"), F.sum("kw").alias("kw_added"))
         .where(F.col("install_year").isNotNull())
@@ -100,12 +101,11 @@ def yield_by_design(months: DataFrame, systems: DataFrame) -> DataFrame:
 
 def export_earnings(months: DataFrame, systems: DataFrame) -> DataFrame:
     """Feed-in credit and the tariff that it implies, per country, year and currency."""
-    credits = {"currency": units.credit_currency("fit_credit"), "credit": units.credit_amount("fit_credit")}
     sums = [F.sum("credit").alias("credit"), F.sum("exported_kwh").alias("exported_kwh")]
     per_system = (
-        months.withColumns(credits)
+        with_computed_once(months, "credit", units.credit_amount("fit_credit"))
         .where((F.col("exported_kwh") > 0) & F.col("credit").isNotNull())
-        .groupBy("sid", "gen_year", "currency")
+        .groupBy("sid", "gen_year", units.credit_currency("fit_credit").alias("currency"))
         .agg(F.count("*").alias("months"), *sums)
     )
     return (
@@ -143,9 +143,9 @@ def degradation_rates(months: DataFrame, systems: DataFrame, min_pairs: int = 6)
 
 def inverter_clipping(days: DataFrame, systems: DataFrame) -> DataFrame:
     """Per system and year, how often the day's peak reached the inverters' limit."""
-    limit = units.positive("inverter_size_w") * F.greatest("number_of_inverters", F.lit(1))
-    limits = systems.select("sid", limit.alias("limit_w"), (units.positive("size_w") / limit).alias("size_to_limit"))
-    peaks = days.select("sid", F.year("gen_date").alias("gen_year"), units.power_w("peak_power").alias("peak_w"))
+    limit = positive("inverter_size_w") * F.greatest("number_of_inverters", F.lit(1))
+    limits = systems.select("sid", limit.alias("limit_w"), (positive("size_w") / limit).alias("size_to_limit"))
+    peaks = with_computed_once(with_period(days, "yearly"), "peak_w", units.power_w("peak_power"))
     return (
         peaks.where(F.col("peak_w") > 0)
         .join(limits.where(F.col("limit_w").isNotNull()), "sid")

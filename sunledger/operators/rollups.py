@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.numeric import exact_mean
 from sunledger.functions.periods import period_no, period_of
-from sunledger.functions.units import exact_mean
 from sunledger.operators.rows import named, union_all
 from sunledger.schemas import BIGINT, DOUBLE, MEASURE, PERIOD_SERIES, TOTAL, Table
 

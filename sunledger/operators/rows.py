@@ -29,6 +29,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Like `withColumn`, for a costly expression that will be filtered on.
+
+    Spark pushes a filter below a projection by repeating its expression, but not below an `explode`.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

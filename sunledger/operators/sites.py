@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions import geo
-from sunledger.functions.units import capacity_kw
+from sunledger.functions.solar import capacity_kw
 from sunledger.operators.rows import join_back, top_per_group, union_all
 from sunledger.runtime import checkpoint, ship_with_tasks
 

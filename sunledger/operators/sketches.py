@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions import periods
-from sunledger.operators.rows import named
+from sunledger.operators.rows import named, with_computed_once
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
@@ -30,7 +30,7 @@ def scrape_coverage(records: DataFrame, log2_sketch_size: int = 14) -> DataFrame
     up to the sketch's size, and the months' sketches merge into the overall one. The default size has
     a standard error of 0.8%.
     """
-    dated = records.select("sid", periods.day("date_text").alias("gen_date"))
+    dated = with_computed_once(records, "gen_date", periods.day("date_text")).select("sid", "gen_date")
     counted = {"system_count": F.col("sid"), "system_days": F.xxhash64("sid", "gen_date")}
     monthly = (
         dated.dropna()

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions import solar
+from sunledger.functions.numeric import finite
 from sunledger.functions.text import plain_decimal
-from sunledger.functions.units import finite
 from sunledger.operators.rows import join_back, named
 
 SERVICE_URL = "https://yield.example/api/"
@@ -26,8 +26,8 @@ class Region:
     latitude: tuple[float, float]
 
 
-# The service's radiation datasets by region, in order of preference. The default keeps the bounds
-# that stored requests were made with; the corrected list follows the satellites' real coverage.
+# The service's radiation datasets by region, in order of preference. The default list leaves Africa,
+# the Americas and nearly all of Europe to the worldwide dataset; the corrected one reaches into them.
 DEFAULT_REGIONS = (
     Region("pvgis-sarah2", longitude=(17, 51), latitude=(68.6, math.inf)),
     Region("pvgis-sarah", longitude=(65, 120), latitude=(-35, math.inf)),

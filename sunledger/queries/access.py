@@ -95,17 +95,17 @@ def get_or_create_systems(spark: SparkSession, data_dir: str, output: str | None
 def systems_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the systems whose country is stored, with that country's name."""
     countries = read_table(spark, data_dir, COUNTRIES)
-    systems = with_parent(read_table(spark, data_dir, SYSTEMS), SYSTEMS, countries, "country", how="inner")
+    systems = with_parent(read_table(spark, data_dir, SYSTEMS), "country_sid", countries, "country", how="inner")
     return systems.select("sid", "id", "system_name", "country_sid", "country.country_name")
 
 
 def series_with_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every row of the four series with the name, country, position and size of its system."""
     rows = scan_series_by_name(spark, data_dir).select("table_name", "pk", "sid", "generated_kwh")
-    shown = [f"system.{name}" for name in ("system_name", "country_sid", "latitude", "longitude", "size_w")]
-    systems = read_table(spark, data_dir, SYSTEMS).alias("system").select("sid", *shown)
-    attached = with_parent(rows, DAILY, systems, "system")
-    return attached.select(*rows.columns, F.col("system").isNotNull().alias("has_system"), *shown)
+    shown = ["system_name", "country_sid", "latitude", "longitude", "size_w"]
+    systems = read_table(spark, data_dir, SYSTEMS).select("sid", *shown)
+    attached = with_parent(rows, "sid", systems, "system").withColumn("has_system", F.isnotnull("system"))
+    return attached.select(*rows.columns, "has_system", *[f"system.{name}" for name in shown])
 
 
 def _write_dataset(nested: DataFrame, name: str, output: str | None) -> DataFrame:

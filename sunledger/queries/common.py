@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from sunledger.runtime import scratch_folder, spread
 from sunledger.schemas import CRAWL_PAGES, SCRAPED_DAYS, Table
 from sunledger.sources.store import Store, read_table
 
+log = logging.getLogger(__name__)
+
 
 def read_raw(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table of pages or scraped text. The two that take long to parse are laid out for all cores."""
@@ -22,10 +25,17 @@ def read_live(spark: SparkSession, data_dir: str, table: Table, *measures: str)
     return Store(spark, data_dir).live(table, *measures)
 
 
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a job writes: the given folder, or a new one in the shared scratch space."""
+    folder = output or scratch_folder(spark, "output")
+    log.info("writing to %s", folder)
+    return folder
+
+
 def output_store(spark: SparkSession, output: str | None) -> Store:
-    return Store(spark, output or scratch_folder(spark, "output"))
+    return Store(spark, output_folder(spark, output))
 
 
 def working_store(spark: SparkSession, data_dir: str, output: str | None, tables: Iterable[Table]) -> Store:
     """The store at `output`, with a copy of each of the input's tables that it doesn't have yet."""
-    return output_store(spark, output).create(tables, copy_of=Store(spark, data_dir))
+    return output_store(spark, output).copy_from(Store(spark, data_dir), tables)

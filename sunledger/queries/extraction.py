@@ -79,5 +79,5 @@ def daily_generation_from_pages(spark: SparkSession, data_dir: str, year: int =
         .agg(F.max_by("generated_kwh", "origin").alias("generated_kwh"))
     )
     systems, countries = read_table(spark, data_dir, SYSTEMS), read_table(spark, data_dir, COUNTRIES)
-    homes = with_parent(systems, SYSTEMS, countries, "country", how="inner").select("sid", "country.country_name")
+    homes = with_parent(systems, "country_sid", countries, "country", how="inner").select("sid", "country.country_name")
     return decimals_as_doubles(newest.join(homes, "sid").select("country_name", *DAILY.key, "generated_kwh"))

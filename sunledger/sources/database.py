@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from sunledger.functions.units import finite
+from sunledger.functions.numeric import finite
 from sunledger.operators.rows import flag_parent, having_parent, lacking_parent, union_all
 from sunledger.runtime import checkpoint, concurrently, is_local, scratch_folder
 from sunledger.schemas import BIGINT, COUNTRIES, DATE, DOUBLE, INT, MEASURE, SERIES, SYSTEMS, TEXT, Table

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,17 +51,13 @@ class Store:
     def size_in_bytes(self, table: Table | str) -> int:
         return sum(self._sizes(declared(table)))
 
-    def create(self, tables: Iterable[Table] = STORE_TABLES, copy_of: Store | None = None) -> Store:
-        """Create the tables that are missing: as copies where `copy_of` has them, else empty."""
+    def create(self, tables: Iterable[Table] = STORE_TABLES) -> Store:
+        """Create, empty, those of the tables that are missing."""
+        return self._add_missing(tables, partial(empty_table, self.spark))
 
-        def create_table(table: Table) -> None:
-            if copy_of and copy_of.exists(table):
-                self.replace(table, copy_of.read(table, with_origins=True))
-            else:
-                self.replace(table, empty_table(self.spark, table))
-
-        concurrently(self.spark, [partial(create_table, table) for table in tables if not self.exists(table)])
-        return self
+    def copy_from(self, source: Store, tables: Iterable[Table] = STORE_TABLES) -> Store:
+        """Copy those of the tables that are missing here and that the source has."""
+        return self._add_missing(filter(source.exists, tables), partial(source.read, with_origins=True))
 
     def read(self, table: Table | str, with_origins: bool = False) -> DataFrame:
         """Every row of a table, with its declared schema."""
@@ -135,6 +131,13 @@ class Store:
         current = self._current_folders(table)
         return [old.path for old in self._home(table).started() if current and old.number < current[0].number]
 
+    def _add_missing(self, tables: Iterable[Table], content: Callable[[Table], DataFrame]) -> Store:
+        def add(table: Table) -> None:
+            self.replace(table, content(table))
+
+        concurrently(self.spark, [partial(add, table) for table in tables if not self.exists(table)])
+        return self
+
     def _home(self, table: Table) -> Folder:
         return Folder(self.spark, f"{self.location}/{table.name}")
 

@@ -39,12 +39,12 @@ COUNTRY_TOTALS = Table(
 
 def keep_daily_current(stream: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Merge a stream of daily records into the daily table."""
-    return start(stream, store, "daily", partial(records.upsert_days, store=store), interval)
+    return start(stream, store.create([DAILY]), "daily", partial(records.upsert_days, store=store), interval)
 
 
 def keep_systems_current(stream: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Patch the system table from a stream of partial records. Details wait until their system is listed."""
-    return start(stream, store, "systems", partial(_patch_batch, store=store), interval)
+    return start(stream, store.create([SYSTEMS]), "systems", partial(_patch_batch, store=store), interval)
 
 
 def keep_country_totals_current(stream: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

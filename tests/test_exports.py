@@ -1,6 +1,7 @@
 """Values survive the trip through CSV files, text files and a SQL database."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -67,6 +68,16 @@ def test_the_database_enforces_its_keys(spark, odd_dir, published, table, sid):
         database.insert_new_rows(intruder, published[0], table)
 
 
+def test_a_write_that_meets_rows_of_a_lost_task_is_planned_again(spark, odd_dir, published):
+    target, countries = published[0], Store(spark, odd_dir).read(COUNTRIES)
+    arrived = database.read_database_table(spark, target, COUNTRIES.name)
+    # The first plan doesn't know of the rows, as if their task had committed and then been lost.
+    with patch.object(database, "read_database_table", side_effect=[arrived.limit(0), arrived]) as planning:
+        database.insert_new_rows(countries, target, COUNTRIES)
+    assert planning.call_count == 2
+    assert_same_rows(arrived, countries.collect())
+
+
 def test_any_table_can_be_read_by_name_alone(spark, published):
     target, _ = published
     target.execute(spark, "CREATE TABLE notes (note VARCHAR(9), stars INT)")

@@ -73,7 +73,7 @@ def test_running_out_of_keys_is_an_error(spark):
 
 
 def test_daily_batches_merge_in_any_order_and_any_number_of_times(store, odd, odd_dir):
-    store.create([SYSTEMS, DAILY], copy_of=odd)
+    store.copy_from(odd, [SYSTEMS, DAILY])
     scraped = odd.read(SCRAPED_DAYS)
     records.upsert_days(scraped.where("crawl_id > 2"), store)
     early_keys = set(store.read(DAILY).select("pk", *DAILY.key).collect())
@@ -93,7 +93,7 @@ def test_daily_batches_merge_in_any_order_and_any_number_of_times(store, odd, od
 
 def test_a_large_table_is_narrowed_before_it_is_shuffled(store, odd, monkeypatch):
     updates = records.series_updates(odd.read(SCRAPED_DAYS), "daily")
-    store.create([DAILY], copy_of=odd)
+    store.copy_from(odd, [DAILY])
     for batch in (updates.where("origin.crawl_id = 1"), updates):
         expected = upsert.rows_to_write(store, DAILY, batch).collect()
         with monkeypatch.context() as patch:
@@ -106,7 +106,7 @@ def test_a_large_table_is_narrowed_before_it_is_shuffled(store, odd, monkeypatch
 
 
 def test_replaying_older_system_records_undoes_nothing(store, odd):
-    store.create([COUNTRIES, SYSTEMS], copy_of=odd)
+    store.copy_from(odd, [COUNTRIES, SYSTEMS])
     records.patch_systems(odd.read(SCRAPED_SYSTEMS), store)
     patched = store.read(SYSTEMS).collect()
     records.patch_systems(odd.read(SCRAPED_SYSTEMS).where("crawl_id = 1"), store)
@@ -136,7 +136,7 @@ def test_a_rollup_refresh_that_stopped_after_merging_the_days_can_be_run_again(s
 
 
 def test_a_stopped_collection_can_be_run_again(store, odd, odd_dir):
-    store.create(copy_of=odd)
+    store.copy_from(odd)
     with stop_once_at(DAILY.name):
         ingest.ingest_all(odd.read(CRAWL_PAGES), store)
     finished_early = {table: store.read(table).collect() for table in STORE_TABLES if table is not DAILY}
@@ -166,6 +166,12 @@ def test_loading_days_into_an_empty_store_runs_the_earlier_stages(store, odd, od
         assert_same_rows(store.read(table).drop("pk"), expected.rows(table.name))
 
 
+def test_a_mistyped_data_folder_leaves_no_empty_tables_behind(spark, store, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        collection.ingest_all(spark, str(tmp_path / "mistyped"), output=store.location)
+    assert not any(map(store.exists, STORE_TABLES))
+
+
 def test_an_unknown_grain_is_an_error(store, odd):
     with pytest.raises(ValueError, match="unknown grain 'daily'"):
         ingest.ingest_periods(odd.read(CRAWL_PAGES), store, ["weekly", "daily"])

@@ -95,7 +95,7 @@ def test_any_subset_of_series_can_be_nested(spark, odd_dir):
 def test_a_child_gets_its_whole_parent(spark, odd_dir):
     tables = Store(spark, odd_dir)
     countries = {row["sid"]: row for row in read_rows(odd_dir, COUNTRIES.name)}
-    for row in relations.with_parent(tables.read(SYSTEMS), SYSTEMS, tables.read(COUNTRIES), "country").collect():
+    for row in relations.with_parent(tables.read(SYSTEMS), "country_sid", tables.read(COUNTRIES), "country").collect():
         assert (row.country and row.country.asDict()) == countries.get(row.country_sid)
 
 

@@ -20,7 +20,7 @@ def stream_in_disorder(spark, store, odd_dir, tmp_path):
     """Deliver a table shuffled, in three files that overlap, with a failure in the middle of the second batch."""
 
     def run(job, source, written):
-        store.create(copy_of=Store(spark, odd_dir))
+        store.copy_from(Store(spark, odd_dir))
         rows = read_rows(odd_dir, source.name)
         random.Random(4).shuffle(rows)
         inbox = tmp_path / "inbox"
