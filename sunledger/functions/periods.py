@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sunledger.functions.text import as_column, matches
-from sunledger.schemas import SERIES, require_known
+from sunledger.schemas import PERIOD_SERIES, SERIES, require_known
 
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 YEAR = "(?!0000)[0-9]{4}"
@@ -82,6 +82,14 @@ def period_of(grain: str, date: Column | str) -> dict[str, Column]:
     return {"gen_year": F.year(date)}
 
 
+def days_of_period(grain: str, date: Column | str) -> Column:
+    """An array of all the days in the ISO week, month or year that contains a date."""
+    require_known("grain", [grain], PERIOD_SERIES)
+    unit = {"weekly": "week", "monthly": "month", "yearly": "year"}[grain]
+    first = F.trunc(date, unit)
+    return F.sequence(first, F.date_sub(first + F.expr(f"INTERVAL 1 {unit}"), 1))
+
+
 def period_no(period: dict[str, Column]) -> Column:
     """A period's number within its year: the week, the month, or 0 for the whole year."""
     return period.get("gen_week", period.get("gen_month", F.lit(0)))

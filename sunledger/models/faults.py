@@ -15,7 +15,6 @@ from sunledger.functions.text import look_up
 from sunledger.models import seasons
 from sunledger.operators.rows import named
 from sunledger.operators.timeline import by_day
-from sunledger.runtime import materialize
 
 OUTAGE = "outage"
 FAILED_STRING = "failed_string"
@@ -89,8 +88,7 @@ def score_days(days: DataFrame, systems: DataFrame) -> DataFrame:
     cause = F.when(F.col("health") == 0, OUTAGE).when(loss >= STRING_LOSS, FAILED_STRING).otherwise(SOILING_OR_SHADE)
     is_fault = (F.col("health") == 0) | ((F.col("fault_score") >= ALARM_SCORE) & (loss >= MIN_LOSS))
     lost = F.when(is_fault, F.greatest(expected - efficiency, F.lit(0.0)) * F.col("kw"))
-    judged = _with_expected_yield(materialize(readings, "readings"))
-    judged = judged.withColumn("health", F.when(can_judge, efficiency / expected))
+    judged = _with_expected_yield(readings).withColumn("health", F.when(can_judge, efficiency / expected))
     return (
         _with_week_median(judged, F.when(F.col("health") > 0, F.col("health")), "week_health")
         .withColumn("fault_score", loss / deviation)

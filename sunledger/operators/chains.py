@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from sunledger.operators.rows import join_back
+from sunledger.operators.rows import join_back, oversized_groups
 from sunledger.runtime import checkpoint, concurrently, materialize, ship_with_tasks
 from sunledger.schemas import TEXT, struct_of
 
@@ -40,8 +40,7 @@ def follow_links(links: DataFrame, max_pages_per_task: int = MAX_PAGES_PER_TASK)
     and `last_target` (where its last page points). The ending is `complete` without such a target,
     `loop` if the target is one of the listing's own pages, and otherwise `open`.
     """
-    sizes = links.groupBy(*LISTING_SCOPE).count()
-    oversized = sizes.where(F.col("count") > max_pages_per_task).select(*LISTING_SCOPE)
+    oversized = oversized_groups(links, LISTING_SCOPE, max_pages_per_task)
     if oversized.isEmpty():
         return _follow_in_tasks(links)
     oversized = materialize(oversized, "oversized")

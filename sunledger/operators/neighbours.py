@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import geo
 from sunledger.operators.ordered import SLICE_ROWS, SlicedGroups
-from sunledger.operators.rows import join_back, named, top_per_group
+from sunledger.operators.rows import join_back, named, oversized_groups, top_per_group
 from sunledger.runtime import materialize, spread
 
 NEIGHBOURS = 5
@@ -27,7 +27,7 @@ _SPOT = ["latitude", "longitude"]
 # Spots that agree in all higher bits of their Z-order number lie in one block of about 1.4 degrees.
 _BLOCK_BITS = 40
 
-# All spots in a cube of this side are at distance 0 from each other. This many of them make a crowd.
+# All spots in a cube of this side are at distance 0 from each other. More than this many make a crowd.
 _CROWD_SIDE_M = 0.25
 _CROWD_SPOTS = 32
 
@@ -82,8 +82,7 @@ def _candidates(spots: DataFrame, wanted: int, max_distance_m: int) -> DataFrame
     So a crowd searches once, for all its spots, and keeps only those sids.
     """
     placed = spots.withColumn("crowd", geo.cube("point", _CROWD_SIDE_M))
-    packed = placed.where(F.col("radius_m") == 0)
-    crowds = packed.groupBy("crowd").count().where(F.col("count") >= max(_CROWD_SPOTS, wanted)).select("crowd")
+    crowds = oversized_groups(placed.where(F.col("radius_m") == 0), ["crowd"], max(_CROWD_SPOTS, wanted))
     columns = [*_SPOT, "distance_m", "neighbour_sid"]
     if crowds.isEmpty():
         return _search(spread(spots, *_SPOT), spots, max_distance_m).select(*columns)
@@ -137,8 +136,7 @@ def _with_peer_median(days: DataFrame, neighbours: DataFrame, count: int) -> Dat
     sources = F.when(F.col("position") == 1, F.array("neighbour_sid", "sid")).otherwise(F.array("neighbour_sid"))
     is_own = F.col("source") == F.col("sid")
     gathered = (
-        neighbours.select("sid", F.explode(sources).alias("source"))
-        .join(packed, "source")
+        join_back(neighbours.select("sid", F.explode(sources).alias("source")), packed, "source")
         .groupBy("sid", "month")
         .agg(
             F.first(F.when(is_own, F.col("readings")), ignorenulls=True).alias("own"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.operators.ordered import with_position
-from sunledger.operators.rows import union_all
+from sunledger.operators.rows import oversized_groups, union_all
 from sunledger.runtime import concurrently, materialize
 from sunledger.schemas import Table
 
@@ -53,7 +53,7 @@ def _child_rows(name: str, table: Table, rows: DataFrame, max_children: int) ->
 
 
 def _with_part(rows: DataFrame, parent_column: str, order: Sequence[str], max_children: int) -> DataFrame:
-    oversized = rows.groupBy(parent_column).count().where(F.col("count") > max_children)
+    oversized = oversized_groups(rows, [parent_column], max_children)
     if oversized.isEmpty():
         return rows.withColumn("part", F.lit(0))
     oversized = materialize(oversized, "oversized")

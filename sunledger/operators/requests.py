@@ -44,6 +44,7 @@ def first_systems(systems: DataFrame, limit: int | None = None) -> DataFrame:
     """Systems with their `position` in order of sid; with a limit, only that many, the same ones every time."""
     if limit is None:
         return with_position(systems.withColumn("_all", F.lit(0)), ["_all"], ["sid"]).drop("_all")
+    # Each task keeps its lowest sids, so the window only ever sees `limit` rows.
     chosen = systems.orderBy("sid").limit(limit)
     return chosen.withColumn("position", F.row_number().over(Window.orderBy("sid")).cast("bigint"))
 

@@ -34,13 +34,10 @@ def with_period(days: DataFrame, grain: str) -> DataFrame:
     return days.withColumns(period_of(grain, "gen_date"))
 
 
-def rollup(days: DataFrame, grain: str, only: DataFrame | None = None) -> DataFrame:
-    """Totals, extremes and means per system and period, skipping nulls; `only` lists the keys to compute."""
-    days = with_period(days, grain)
-    key = list(ROLLUPS[grain].key)
-    if only is not None:
-        days = days.join(only, key, "left_semi")
-    return days.groupBy(*key).agg(
+def rollup(days: DataFrame, grain: str) -> DataFrame:
+    """Totals, extremes and means per system and period, skipping nulls."""
+    periods = with_period(days, grain).groupBy(*ROLLUPS[grain].key)
+    return periods.agg(
         F.count("generated_kwh").alias("day_count"),
         F.sum("generated_kwh").alias("generated_kwh"),
         F.sum("exported_kwh").alias("exported_kwh"),

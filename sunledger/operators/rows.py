@@ -42,6 +42,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def oversized_groups(rows: DataFrame, group: Sequence[str], max_rows: int) -> DataFrame:
+    """The keys of the groups with more rows than that. Only partial counts are shuffled."""
+    return rows.groupBy(*group).count().where(F.col("count") > max_rows).drop("count")
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first rows of each group, numbered from 1 in `position`.
 

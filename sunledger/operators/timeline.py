@@ -49,9 +49,8 @@ def rolling_generation(days: DataFrame) -> DataFrame:
     )
 
 
-def gaps(days: DataFrame) -> DataFrame:
-    """The stretches without a generation figure, from a system's first figure to the latest date of any system."""
-    latest_date = days.agg(F.max("gen_date")).scalar()
+def gaps(days: DataFrame, latest_date: Column) -> DataFrame:
+    """The stretches without a generation figure, from a system's first figure through `latest_date`."""
     covered = days.where(F.isnotnull("generated_kwh")).withColumn("next_covered", F.lead("gen_date").over(by_day()))
     bounds = {"gap_start": F.date_add("gen_date", 1), "gap_end": F.coalesce(F.date_sub("next_covered", 1), latest_date)}
     length = F.datediff("gap_end", "gap_start") + 1

@@ -84,6 +84,10 @@ def yield_requests(
     return systems.withColumns(choices).select("sid", *choices, F.when(can_ask, url).alias("url"))
 
 
+def _of_month(twelve_values: Column, month: Column) -> Column:
+    return F.when(month.between(1, 12), F.element_at(twelve_values, month))
+
+
 def monthly_estimates(answers: DataFrame) -> DataFrame:
     """Read the service's answers (`url`, `fetched_at`, JSON `body`) into `url` and `expected_kwh` per month.
 
@@ -94,7 +98,7 @@ def monthly_estimates(answers: DataFrame) -> DataFrame:
         F.from_json("body", _OFF_GRID_ANSWER)["outputs"]["monthly"],
         lambda entry: F.struct(
             entry["month"].alias("month"),
-            (entry["E_d"] * F.get(F.lit(_DAYS_IN_MONTH), entry["month"] - 1) / 1000).alias("E_m"),
+            (entry["E_d"] * _of_month(F.lit(_DAYS_IN_MONTH), entry["month"]) / 1000).alias("E_m"),
         ),
     )
     is_grid = F.substring_index("url", "?", 1).endswith(GRID_ENDPOINT)
@@ -127,6 +131,6 @@ def compare_with_estimates(
         months.where(F.col("generated_kwh").isNotNull())
         .join(requests.select("sid").join(answered, "sid", "left"), "sid")
         .withColumn("measured_kwh", F.col("generated_kwh").cast("double"))
-        .withColumn("expected_kwh", F.get("expected_kwh", F.col("gen_month") - 1))
+        .withColumn("expected_kwh", _of_month(expected, F.col("gen_month")))
         .select("sid", "gen_year", "gen_month", measured, expected, *named(comparison))
     )

@@ -5,10 +5,13 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sunledger.functions.periods import days_of_period
 from sunledger.operators.rollups import ROLLUPS, rollup, with_period
 from sunledger.operators.rows import having_parent
 from sunledger.plans import records
+from sunledger.plans.upsert import narrowing
 from sunledger.runtime import concurrently
 from sunledger.schemas import DAILY, ENERGY_MEASURES, SYSTEMS
 from sunledger.sources.store import Store
@@ -16,22 +19,25 @@ from sunledger.sources.store import Store
 
 def build_rollup(source: Store, target: Store, grain: str) -> None:
     """Write the whole rollup of one grain from the daily table of `source`, which may be `target` itself."""
-    target.replace(ROLLUPS[grain], rollup(source.live(DAILY, *ENERGY_MEASURES), grain))
+    target.replace(ROLLUPS[grain], rollup(source.live_by_system(DAILY, *ENERGY_MEASURES), grain))
 
 
 def refresh_rollup(day_records: DataFrame, store: Store, grain: str) -> int:
-    """Merge daily records, then recompute only the periods that they fall in. Returns the rollup's write number.
+    """Merge daily records, then rewrite only the periods that they fall in. Returns the rollup's write number.
 
     A correction can lower a period's best day, so periods are recomputed and not adjusted. They are
     taken from the records, not from the rows that changed, so a run that stopped between its two
     writes is completed by running it again. A missing rollup is first built from the days as they were.
     """
-    readable = records.series_updates(day_records, "daily").dropna(subset=DAILY.key)
-    periods = with_period(readable, grain).select(*ROLLUPS[grain].key).distinct()
-    touched = having_parent(periods, "sid", store.history(SYSTEMS))
     steps = [partial(records.upsert_days, day_records, store)]
     if not store.exists(ROLLUPS[grain]):
-        days_before = store.create([DAILY]).live(DAILY, *ENERGY_MEASURES)
+        days_before = store.create([DAILY]).live_by_system(DAILY, *ENERGY_MEASURES)
         steps.append(partial(store.replace, ROLLUPS[grain], rollup(days_before, grain)))
     concurrently(store.spark, steps)
-    return store.put(ROLLUPS[grain], rollup(store.live(DAILY, *ENERGY_MEASURES), grain, only=touched))
+
+    named = records.series_updates(day_records, "daily").select(*DAILY.key)
+    named_periods = with_period(named, grain).select(*ROLLUPS[grain].key).distinct()
+    touched = having_parent(named_periods, "sid", store.history(SYSTEMS))
+    dates = named.select("gen_date").distinct().select(F.explode(days_of_period(grain, "gen_date")).alias("gen_date"))
+    days = store.live_by_system(DAILY, *ENERGY_MEASURES, within=narrowing(store, DAILY, named.select("sid"), dates))
+    return store.put(ROLLUPS[grain], rollup(days, grain).join(touched, touched.columns, "left_semi"))

@@ -49,19 +49,22 @@ def _put_with_keys(store: Store, table: Table, rows: DataFrame, identity: Sequen
     return Merge(store, table, store.put(table, merge.with_new_keys(rows, identity, highest)), highest)
 
 
-def rows_to_write(store: Store, table: Table, updates: DataFrame) -> DataFrame:
-    """The `merge.changed_rows` of a stored table, which is created if needed.
+def narrowing(store: Store, table: Table, *key_values: DataFrame) -> list[DataFrame]:
+    """Filters for `within` that keep a small batch from shuffling all of a large table.
 
-    A large table is first narrowed, where it is scanned, to the systems and periods that the updates
-    name, so that a small batch doesn't shuffle all of it. A key column with too many values is skipped.
+    Each frame has the values that the batch needs of one key column. One with too many is left out.
     """
-    within = []
-    if store.create([table]).size_in_bytes(table) >= LARGE_TABLE_BYTES:
-        for column in filter(None, ["sid", table.period_column]):
-            named = checkpoint(updates.select(column).distinct())
-            if is_broadcastable(named):
-                within.append(F.broadcast(named))
-    return merge.changed_rows(store.live(table, within=within), updates, table)
+    if store.size_in_bytes(table) < LARGE_TABLE_BYTES:
+        return []
+    distinct = [checkpoint(values.distinct()) for values in key_values]
+    return [F.broadcast(values) for values in distinct if is_broadcastable(values)]
+
+
+def rows_to_write(store: Store, table: Table, updates: DataFrame) -> DataFrame:
+    """The `merge.changed_rows` of a stored table, which is created if needed."""
+    named = [updates.select(column) for column in ("sid", table.period_column) if column]
+    within = narrowing(store.create([table]), table, *named)
+    return merge.changed_rows(store.live(table, within), updates, table)
 
 
 def upsert(store: Store, table: Table | str, updates: DataFrame, skip_orphans: bool = False) -> Merge:

@@ -21,8 +21,8 @@ def read_raw(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def read_live(spark: SparkSession, data_dir: str, table: Table, *measures: str) -> DataFrame:
-    """The keys and the given measures of a series, with one row per natural key."""
-    return Store(spark, data_dir).live(table, *measures)
+    """The keys and the given measures of a series, with one row per natural key, partitioned by system."""
+    return Store(spark, data_dir).live_by_system(table, *measures)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

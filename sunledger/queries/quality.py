@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunledger.operators import audit, rollups, timeline
 from sunledger.operators.rows import decimals_as_doubles, union_all
@@ -40,4 +41,5 @@ def reconcile_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of days for which a system has no figure, so that they can be fetched again."""
     days = read_live(spark, data_dir, DAILY, GENERATED)
-    return timeline.gaps(days)
+    latest_date = Store(spark, data_dir).history(DAILY).agg(F.max("gen_date")).scalar()
+    return timeline.gaps(days, latest_date)

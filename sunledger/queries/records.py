@@ -10,12 +10,11 @@ from sunledger.operators.rollups import PERIOD_KEY, stack_grains
 from sunledger.operators.rows import decimals_as_doubles, join_back
 from sunledger.operators.validate import REJECTED_RECORDS
 from sunledger.plans import records
-from sunledger.queries.common import output_store, read_live, read_raw, working_store
+from sunledger.queries.common import output_store, read_raw, working_store
 from sunledger.schemas import (
     COUNTRIES,
     DAILY,
     DAILY_MEASURES,
-    GENERATED,
     MONTHLY,
     PERIOD_MEASURES,
     PERIOD_SERIES,
@@ -112,7 +111,7 @@ def insert_missing_rows(spark: SparkSession, data_dir: str, output: str | None =
 
 def daily_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each time that a later record changed a day's generation figure."""
-    days = read_live(spark, data_dir, DAILY, GENERATED)
+    days = Store(spark, data_dir).live(DAILY)
     revisions = history.daily_revisions(read_raw(spark, data_dir, SCRAPED_DAYS), days)
     return decimals_as_doubles(revisions)
 

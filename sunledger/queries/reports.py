@@ -59,16 +59,16 @@ def outage_runs(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFr
 def country_monthly_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each country's generation, reporting capacity and daily yield per kilowatt, month by month."""
     store = Store(spark, data_dir)
-    report = reports.country_monthly_yield(store.live(DAILY, GENERATED), store.read(SYSTEMS), store.read(COUNTRIES))
+    days = store.live_by_system(DAILY, GENERATED)
+    report = reports.country_monthly_yield(days, store.read(SYSTEMS), store.read(COUNTRIES))
     return decimals_as_doubles(report)
 
 
 def country_top_systems(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the most efficient systems of each country and year."""
     store = Store(spark, data_dir)
-    ranking = reports.country_top_systems(
-        store.live(YEARLY, GENERATED, EFFICIENCY), store.read(SYSTEMS), store.read(COUNTRIES), count
-    )
+    years = store.live_by_system(YEARLY, GENERATED, EFFICIENCY)
+    ranking = reports.country_top_systems(years, store.read(SYSTEMS), store.read(COUNTRIES), count)
     return decimals_as_doubles(ranking)
 
 

@@ -22,9 +22,10 @@ _YEAR = "year(gen_date)::INTEGER AS gen_year"
 _MONTH = f"{_YEAR}, month(gen_date)::INTEGER AS gen_month"
 _FIGURES = """
     count(generated_kwh) AS day_count, sum(generated_kwh)::DOUBLE AS generated_kwh,
-    sum(exported_kwh)::DOUBLE AS exported_kwh, avg(efficiency_kwh_per_kw::DOUBLE) AS efficiency_kwh_per_kw,
+    sum(exported_kwh)::DOUBLE AS exported_kwh,
+    sum(efficiency_kwh_per_kw)::DOUBLE / count(efficiency_kwh_per_kw) AS efficiency_kwh_per_kw,
     min(generated_kwh)::DOUBLE AS low_kwh, max(generated_kwh)::DOUBLE AS high_kwh,
-    avg(generated_kwh::DOUBLE) AS average_kwh"""
+    sum(generated_kwh)::DOUBLE / count(generated_kwh) AS average_kwh"""
 
 ROLLUP_WEEKLY = f"""
 SELECT sid, isoyear(gen_date)::INTEGER AS gen_year, week(gen_date)::INTEGER AS gen_week, {_FIGURES}

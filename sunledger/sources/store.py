@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.operators.rows import first_per_key, live_rows
+from sunledger.operators.rows import first_per_key, live_rows, oversized_groups
 from sunledger.runtime import concurrently
 from sunledger.schemas import INT, STORE_TABLES, Table, declared
 from sunledger.sources.folders import Folder, NumberedFolder
@@ -19,6 +19,8 @@ CHANGES = "changes"
 # The column in which `Store.live` and `Store.history` tell which write a row comes from.
 WRITE_NO = "write_no"
 
+MAX_ROWS_PER_SYSTEM = 50_000
+
 
 class Store:
     """A folder of tables that can be updated without rewriting them.
@@ -68,28 +70,32 @@ class Store:
             rows = rows.join(changes, list(table.row_key), "left_anti").unionByName(latest)
         return rows.select(*(table.stored_schema.names if with_origins else table.columns))
 
-    def live(self, table: Table | str, *columns: str, within: Iterable[DataFrame] = ()) -> DataFrame:
-        """One row per natural key, the one that updates reach, with its origins and `write_no`.
+    def live(self, table: Table | str, within: Iterable[DataFrame] = ()) -> DataFrame:
+        """One row per natural key, the one that updates reach, with its origins and `write_no`."""
+        return self._only_live(declared(table), self.history(table, within))
+
+    def live_by_system(self, table: Table | str, *measures: str, within: Iterable[DataFrame] = ()) -> DataFrame:
+        """The keys and the given measures of a series' live rows, partitioned by `sid`.
 
-        With `columns`, only those are kept beside the keys. Each frame `within` lists the wanted values
-        of some key columns, and applies before the shuffle.
+        The one shuffle serves every later window, grouping and join by system. That is safe while no
+        system has many more rows than the calendar has days; otherwise repeats are removed first.
         """
         table = declared(table)
-        rows, changes = self._snapshot_and_changes(table)
-        if changes is not None:
-            rows = rows.union(changes)
-        if columns:
-            rows = rows.select(*dict.fromkeys([*table.row_key, *table.key, *columns, WRITE_NO]))
-        for wanted in within:
-            rows = rows.join(wanted, wanted.columns, "left_semi")
-        if changes is not None:
-            return first_per_key(rows, table.key, *table.row_key, F.desc(WRITE_NO))
-        return live_rows(rows, table) if table.key_may_repeat else rows
+        rows = self.history(table, within).select("pk", *table.key, *measures, WRITE_NO)
+        if oversized_groups(rows, ["sid"], MAX_ROWS_PER_SYSTEM).isEmpty():
+            return self._only_live(table, rows.repartition("sid"))
+        return self._only_live(table, rows).repartition("sid")
+
+    def history(self, table: Table | str, within: Iterable[DataFrame] = ()) -> DataFrame:
+        """A table's rows along with versions since replaced: the cheap way to ask whether a key is stored.
 
-    def history(self, table: Table | str) -> DataFrame:
-        """A table's rows along with versions since replaced: the cheap way to ask whether a key is stored."""
+        Each frame `within` lists the wanted values of a key column, and applies ahead of any shuffle.
+        """
         rows, changes = self._snapshot_and_changes(declared(table))
-        return rows if changes is None else rows.union(changes)
+        rows = rows if changes is None else rows.union(changes)
+        for wanted in within:
+            rows = rows.join(wanted, wanted.columns, "left_semi")
+        return rows
 
     def keys(self, table: Table | str) -> DataFrame:
         """The distinct natural keys of a table."""
@@ -131,6 +137,11 @@ class Store:
         current = self._current_folders(table)
         return [old.path for old in self._home(table).started() if current and old.number < current[0].number]
 
+    def _only_live(self, table: Table, history: DataFrame) -> DataFrame:
+        if len(self._current_folders(table)) > 1:
+            return first_per_key(history, table.key, *table.row_key, F.desc(WRITE_NO))
+        return live_rows(history, table) if table.key_may_repeat else history
+
     def _add_missing(self, tables: Iterable[Table], content: Callable[[Table], DataFrame]) -> Store:
         def add(table: Table) -> None:
             self.replace(table, content(table))

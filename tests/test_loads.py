@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import merge
 from sunledger.operators.extract import REJECTED_ROWS
+from sunledger.operators.rollups import ROLLUPS, rollup
 from sunledger.operators.validate import REJECTED_RECORDS
 from sunledger.plans import ingest, records, upsert
+from sunledger.plans.rollups import refresh_rollup
 from sunledger.queries import collection, records_sql, reports, reports_sql
 from sunledger.queries import records as record_jobs
 from sunledger.schemas import (
@@ -135,6 +137,13 @@ def test_a_rollup_refresh_that_stopped_after_merging_the_days_can_be_run_again(s
     assert_matches_sql(refreshed, open_duckdb(odd_dir), reports_sql.REFRESH_MONTHLY_ROLLUP)
 
 
+@pytest.mark.parametrize("grain", ["weekly", "yearly"])
+def test_a_refresh_that_reads_part_of_a_large_table_equals_a_whole_rollup(store, odd, monkeypatch, grain):
+    monkeypatch.setattr(upsert, "LARGE_TABLE_BYTES", 0)
+    refresh_rollup(odd.read(SCRAPED_DAYS), store.copy_from(odd, [SYSTEMS, DAILY]), grain)
+    assert_same_rows(store.read(ROLLUPS[grain]), rollup(store.live(DAILY), grain).collect())
+
+
 def test_a_stopped_collection_can_be_run_again(store, odd, odd_dir):
     store.copy_from(odd)
     with stop_once_at(DAILY.name):
