@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.operators.rows import any_of, first_per_key, join_null_safe, none_null
+from sunledger.operators.rows import any_of, first_per_key, none_null, union_all
 from sunledger.schemas import ORIGIN, Table
 
 # New rows are numbered in this many independent sequences. Changing it changes the keys that a batch gets.
@@ -64,9 +64,8 @@ def missing_rows(stored: DataFrame, candidates: DataFrame, table: Table, order:
     an incomplete key are ignored.
     """
     content = [name for name in table.columns if name != "pk"]
-    distinct = first_per_key(candidates.where(none_null(table.key)), content, order)
-    absent = join_null_safe(distinct, stored.select(*content), content, "left_anti")
-    return absent.withColumn("pk", F.lit(None).cast("bigint"))
+    together = union_all([stored, candidates.where(none_null(table.key)).drop("pk")])
+    return first_per_key(together, content, F.asc_nulls_last("pk"), order).where(F.col("pk").isNull())
 
 
 def highest_pk(rows: DataFrame) -> int:

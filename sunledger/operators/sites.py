@@ -37,6 +37,7 @@ _FORWARD_STEPS = [step for step in itertools.product(range(-2, 3), repeat=3) if
 
 def site_clusters(systems: DataFrame, link_distance_m: int = LINK_DISTANCE_M, witnesses: int = WITNESSES) -> DataFrame:
     """Each located system with the lowest sid, the number of systems and the capacity of its cluster."""
+    # A cube's diagonal is just short enough to be rounded down to the link distance.
     side = (link_distance_m + 0.49) / math.sqrt(3)
     located = (
         systems.where(geo.is_located())

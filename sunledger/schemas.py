@@ -81,7 +81,7 @@ class Table:
     @property
     def row_key(self) -> tuple[str, ...]:
         """What identifies one stored row."""
-        return ("pk",) if "pk" in self.columns else self.key
+        return ("pk",) if self.key_may_repeat else self.key
 
 
 LADDER_FIELDS = {"id": BIGINT, "country_sid": BIGINT, "system_name": TEXT}

@@ -128,8 +128,8 @@ class Store:
         A series is laid out in order of time, so that filters and merges on a period skip most files.
         """
         table = declared(table)
-        layout = [table.period_column] if table.period_column else []
-        self.replace(table, self.read(table, with_origins=True).orderBy(*layout, *table.key, *table.row_key))
+        order = dict.fromkeys(filter(None, [table.period_column, *table.key, *table.row_key]))
+        self.replace(table, self.read(table, with_origins=True).orderBy(*order))
 
     def obsolete_folders(self, table: Table | str) -> list[str]:
         """Folders from before the latest snapshot, for a retention job to remove once no reader uses them."""
