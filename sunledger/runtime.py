@@ -5,8 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -24,6 +25,20 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the enclosed actions."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -67,6 +82,11 @@ def is_broadcastable(keys: DataFrame) -> bool:
     return keys.count() <= MAX_BROADCAST_KEYS
 
 
+def broadcast_if_short(keys: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it is short enough. A longer one is joined by shuffle."""
+    return keys.hint("broadcast") if is_broadcastable(keys) else keys
+
+
 def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Spread a small file scan over all cores ahead of costly parsing. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

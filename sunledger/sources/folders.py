@@ -53,8 +53,13 @@ class Folder:
         """Add the success marker, unless Spark's own writer has left one."""
         self._files.createNewFile(self._hadoop_path(f"{folder.path}/{SUCCESS_MARKER}"))
 
-    def size_in_bytes(self, folder: NumberedFolder) -> int:
-        return self._files.getContentSummary(self._hadoop_path(folder.path)).getLength()
+    def size_in_bytes(self, folder: NumberedFolder | None = None) -> int:
+        """The size of a numbered folder, or of everything at this path."""
+        return self._files.getContentSummary(self._hadoop_path((folder or self).path)).getLength()
+
+    def qualified(self) -> str:
+        """This path in full, with the scheme and authority of its file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
     def _child(self, label: str, number: int) -> NumberedFolder:
         return NumberedFolder(number, label, f"{self.path}/{label}={number}")
