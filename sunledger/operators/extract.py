@@ -5,6 +5,8 @@ Updates are as `merge.changed_rows` takes them, and `places` as `chains.released
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +31,23 @@ REJECTED_ROWS = Table(
         "raw_values": TEXT,
     },
     key=(*PAGE_KEY, "row_no"),
+    removable=True,
 )
 
 
+def _rejection(raw_values: Column) -> Column:
+    *place_and_reason, raw_column = REJECTED_ROWS.columns
+    row = F.struct(*place_and_reason, F.to_json(raw_values).alias(raw_column))
+    return F.when(F.col("reason").isNotNull(), row).alias("rejection")
+
+
+def rejections(rows: DataFrame) -> DataFrame:
+    """The `REJECTED_ROWS` in a `rejection` column."""
+    return rows.where(F.col("reason").isNotNull()).select("rejection.*")
+
+
 def _rejects(screened: DataFrame, raw_values: Column) -> DataFrame:
-    rejected = screened.where(F.col("reason").isNotNull())
-    return rejected.withColumn("raw_values", F.to_json(raw_values)).select(*REJECTED_ROWS.columns)
+    return rejections(screened.select("reason", _rejection(raw_values)))
 
 
 def _row_origin() -> Column:
@@ -107,17 +120,31 @@ def system_details(pages: DataFrame) -> DataFrame:
     return union_all([specs, normalize.normalize_locations(with_map, ["sid", page_origin.alias("location_origin")])])
 
 
-def _data_rows(pages: DataFrame, places: DataFrame, *grains: str) -> DataFrame:
+def _data_rows(pages: DataFrame, places: DataFrame, grains: Sequence[str]) -> DataFrame:
+    """The rows of released pages, with their `sid`, `origin` and named cells. The grains must have the same cells."""
     of_grain = F.col("kind").isin(*grains)
     placed = pages.where(of_grain).join(places.where(of_grain).drop("kind", "owner_sid"), PAGE_KEY)
-    return explode_rows(placed, "data_rows", "cells")
+    cells = {name: F.get("cells", index) for index, name in enumerate(normalize.cell_names(grains[0]))}
+    rows = explode_rows(placed, "data_rows", "cells")
+    return rows.withColumns({**cells, "sid": F.col("owner_sid"), "origin": _row_origin()})
 
 
 def series(pages: DataFrame, places: DataFrame, grain: str) -> DataFrame:
-    """The rows of one grain's released pages as updates to its table."""
-    cells = {name: F.get("cells", index) for index, name in enumerate(normalize.cell_names(grain))}
-    rows = _data_rows(pages, places, grain).withColumns({**cells, "sid": F.col("owner_sid"), "origin": _row_origin()})
-    return normalize.normalize_series(rows, grain, ["sid", "origin"])
+    """The rows of one grain's released pages, typed, whether or not they can be stored."""
+    return normalize.normalize_series(_data_rows(pages, places, [grain]), grain, ["sid", "origin"])
+
+
+def judged_series(pages: DataFrame, places: DataFrame, systems: DataFrame, grains: Sequence[str]) -> DataFrame:
+    """The released daily rows, or period rows of some grains, for `normalize.series_updates` and `rejections`.
+
+    A row is set aside if its period is unreadable or its system is unknown.
+    """
+    rows = _data_rows(pages, flag_parent(places, "owner_sid", systems, "has_system"), grains)
+    faults = {validate.BAD_PERIOD: F.isnull("period_start"), validate.UNKNOWN_SYSTEM: ~F.col("has_system")}
+    dated = normalize.with_period_start(rows, grains, F.col("kind"))
+    judged = dated.withColumn("reason", validate.first_reason(faults))
+    header = ["sid", "origin", F.col("kind").alias("grain"), "period_start"]
+    return judged.select(*header, *normalize.measures(grains[0]), "reason", _rejection(F.col("cells")))
 
 
 def rejected_entries(entries: DataFrame) -> DataFrame:
@@ -125,15 +152,6 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
     return _rejects(entries, F.col("entry"))
 
 
-def rejected_data_rows(pages: DataFrame, places: DataFrame, systems: DataFrame, *grains: str) -> DataFrame:
-    """The released rows of the given grains whose period is unreadable or whose system is unknown."""
-    labels = {normalize.cell_names(grain)[0]: F.get("cells", 0) for grain in grains}
-    start = F.coalesce(*[F.when(F.col("kind") == grain, normalize.label_start(grain)) for grain in grains])
-    reason = validate.first_reason({validate.BAD_PERIOD: start.isNull(), validate.UNKNOWN_SYSTEM: ~F.col("has_system")})
-    rows = _data_rows(pages, flag_parent(places, "owner_sid", systems, "has_system"), *grains)
-    return _rejects(rows.withColumns(labels).withColumn("reason", reason), F.col("cells"))
-
-
 def rejected_details(pages: DataFrame, systems: DataFrame) -> DataFrame:
     """The specification forms that are too short, and the specification and map pages of unknown systems."""
     reason = validate.first_reason(

@@ -78,6 +78,7 @@ def decide_get_or_create(
     requests: DataFrame,
     match: Sequence[str],
     defaults: Mapping[str, Column | str],
+    highest_pk: int,
     parents: DataFrame | None = None,
 ) -> DataFrame:
     """Decide each distinct question among the requests, a question being the values of the `match` columns.
@@ -100,7 +101,7 @@ def decide_get_or_create(
     if parents is not None:
         tries = having_parent(tries, table.parent_column, parents)
     winners = first_per_key(tries, table.key, "first_request_id").join(stored, list(table.key), "left_anti")
-    winners = merge.with_new_keys(winners, table.key, merge.highest_pk(stored))
+    winners = merge.with_new_keys(winners, table.key, highest_pk)
     created = winners.select("first_request_id", F.struct(*table.columns).alias("created"))
 
     status = (

@@ -68,9 +68,14 @@ def missing_rows(stored: DataFrame, candidates: DataFrame, table: Table, order:
     return first_per_key(together, content, F.asc_nulls_last("pk"), order).where(F.col("pk").isNull())
 
 
+def highest_key() -> Column:
+    """An aggregate: the key above which new rows are numbered; never negative."""
+    return F.greatest(F.max(F.when(F.col("pk") < KEY_LIMIT, F.col("pk"))), F.lit(0))
+
+
 def highest_pk(rows: DataFrame) -> int:
-    """The key above which new rows are numbered; never negative."""
-    return rows.where(F.col("pk") < KEY_LIMIT).agg(F.greatest(F.max("pk"), F.lit(0))).first()[0]
+    """The `highest_key` of rows, by a scan."""
+    return rows.agg(highest_key()).first()[0]
 
 
 def is_key_above(highest: int) -> Column:
@@ -84,14 +89,15 @@ def with_new_keys(rows: DataFrame, identity: Sequence[str], above: int) -> DataF
     One sequence would need one task. Instead the `identity` columns, which must be unique, hash each
     row to a lane, and lane i hands out the i-th key of every block of `KEY_LANES` keys. That leaves
     holes, but the keys depend on neither row order nor partitioning, so a retried task repeats them.
+    Rows that have a key are not shuffled.
     """
-    is_new = F.col("pk").isNull()
-    lane_so_far = Window.partitionBy("_lane").orderBy(*identity).rowsBetween(Window.unboundedPreceding, 0)
-    offset = (F.count_if(is_new).over(lane_so_far) - 1) * KEY_LANES + F.col("_lane") + 1
+    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity)).cast("bigint")
+    offset = (turn - 1) * KEY_LANES + F.col("_lane") + 1
     exhausted = F.raise_error(f"no keys are left above {above}")
-    new_pk = F.when(offset < KEY_LIMIT - above, offset + above).otherwise(exhausted)
-    return (
-        rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(KEY_LANES)))
-        .withColumn("pk", F.when(is_new, new_pk).otherwise(F.col("pk")))
+    numbered = (
+        rows.where(F.col("pk").isNull())
+        .withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(KEY_LANES)))
+        .withColumn("pk", F.when(offset < KEY_LIMIT - above, offset + above).otherwise(exhausted))
         .drop("_lane")
     )
+    return rows.where(F.col("pk").isNotNull()).union(numbered)

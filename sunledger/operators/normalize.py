@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sunledger.functions import periods, units
 from sunledger.functions.text import as_column, trim
 from sunledger.operators.rows import named, with_computed_once
-from sunledger.schemas import DAY_CELLS, PERIOD_CELLS, SPEC_FIELDS
+from sunledger.schemas import DAY_CELLS, PERIOD_CELLS, SERIES, SPEC_FIELDS
 
 # The specification fields that are converted; the others keep the form's text as it is.
 _SPEC_NOTATIONS = {
@@ -69,11 +69,28 @@ def _period_measures() -> tuple[Column, ...]:
     )
 
 
+def measures(grain: str) -> tuple[Column, ...]:
+    """The typed measures of a raw row. The three period grains have the same ones."""
+    return _daily_measures() if grain == "daily" else _period_measures()
+
+
+def with_period_start(raw: DataFrame, grains: Sequence[str], grain: Column | None = None) -> DataFrame:
+    """Add `period_start`, the first day that a row's label means. Rows of several grains name theirs in `grain`."""
+    starts = [label_start(name) if grain is None else F.when(grain == name, label_start(name)) for name in grains]
+    return with_computed_once(raw, "period_start", F.coalesce(*starts))
+
+
 def normalize_series(raw: DataFrame, grain: str, keep: Sequence[Column | str]) -> DataFrame:
     """Raw rows of one grain as the `keep` columns, the period's key columns and the typed measures."""
-    dated = with_computed_once(raw, "period_start", label_start(grain))
-    measures = _daily_measures() if grain == "daily" else _period_measures()
-    return dated.select(*keep, *named(periods.period_of(grain, "period_start")), *measures)
+    dated = with_period_start(raw, [grain])
+    return dated.select(*keep, *named(periods.period_of(grain, "period_start")), *measures(grain))
+
+
+def series_updates(typed: DataFrame, grain: str) -> DataFrame:
+    """Updates to a grain's table from typed rows: those that have its `grain` and no `reason` to be set aside."""
+    accepted = typed.where((F.col("grain") == grain) & F.col("reason").isNull())
+    period = named(periods.period_of(grain, "period_start"))
+    return accepted.select("sid", "origin", *period, *SERIES[grain].field_groups["origin"])
 
 
 def is_full_form() -> Column:

@@ -27,7 +27,7 @@ _PAGE_CONTENT = {
     "longitude_text": TEXT,
     "next_href": TEXT,
 }
-SHREDDED_PAGES = Table("shredded_pages", {**_PAGE_HEADER, **_PAGE_CONTENT}, key=tuple(PAGE_KEY))
+SHREDDED_PAGES = Table("shredded_pages", {**_PAGE_HEADER, **_PAGE_CONTENT}, key=tuple(PAGE_KEY), split_by="kind")
 
 # How many pages a task holds as Python objects at a time.
 _PAGES_PER_STEP = 256

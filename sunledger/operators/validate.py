@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.urls import DETAIL_KINDS
-from sunledger.operators.normalize import is_full_form, label_start
+from sunledger.operators.normalize import is_full_form, with_period_start
 from sunledger.operators.rows import first_per_key, flag_parent, having_parent, lacking_parent
 from sunledger.runtime import checkpoint, is_broadcastable
 from sunledger.schemas import BIGINT, PERIOD_SERIES, TEXT, Table
@@ -20,10 +20,14 @@ UNKNOWN_SYSTEM = "unknown_system"
 OTHER_COUNTRY = "other_country"
 INCOMPLETE_LISTING = "incomplete_listing"
 
+# The reasons that a record loses once its parent is stored.
+MISSING_PARENT = (UNKNOWN_COUNTRY, UNKNOWN_SYSTEM)
+
 REJECTED_RECORDS = Table(
     "rejected_records",
     {"table_name": TEXT, "record_id": BIGINT, "sid": BIGINT, "reason": TEXT, "raw_label": TEXT, "raw_values": TEXT},
     key=("table_name", "record_id"),
+    removable=True,
 )
 
 
@@ -37,15 +41,15 @@ def _with_reason(records: DataFrame, faults: dict[str, Column]) -> DataFrame:
 
 
 def screen_days(records: DataFrame) -> DataFrame:
-    """Daily records with a `reason` that is null for those that are sound in themselves."""
-    return _with_reason(records, {BAD_PERIOD: label_start("daily").isNull()})
+    """Daily records with their `period_start`, and a `reason` that is null for those sound in themselves."""
+    return _with_reason(with_period_start(records, ["daily"]), {BAD_PERIOD: F.isnull("period_start")})
 
 
 def screen_periods(records: DataFrame) -> DataFrame:
-    """Weekly, monthly and yearly records with a `reason` that is null for those that are sound in themselves."""
+    """The same for weekly, monthly and yearly records."""
     grain = F.col("grain")
-    start = F.coalesce(*[F.when(grain == name, label_start(name)) for name in PERIOD_SERIES])
-    return _with_reason(records, {BAD_KIND: grain.isNull() | ~grain.isin(*PERIOD_SERIES), BAD_PERIOD: start.isNull()})
+    faults = {BAD_KIND: grain.isNull() | ~grain.isin(*PERIOD_SERIES), BAD_PERIOD: F.isnull("period_start")}
+    return _with_reason(with_period_start(records, list(PERIOD_SERIES), grain), faults)
 
 
 def screen_systems(records: DataFrame, countries: DataFrame) -> DataFrame:
@@ -59,12 +63,14 @@ def screen_systems(records: DataFrame, countries: DataFrame) -> DataFrame:
     return _with_reason(flag_parent(records, "country_sid", countries, "has_country"), faults).drop("has_country")
 
 
-def require_system(screened: DataFrame, systems: DataFrame) -> DataFrame:
+def require_system(screened: DataFrame, systems: DataFrame, unscreened: DataFrame | None = None) -> DataFrame:
     """Give the last `reason` to the screened records that have none yet and belong to none of the systems.
 
-    Unknown sids are normally few. Then they are broadcast, and the records need no shuffle.
+    Unknown sids are normally few. Then they are broadcast, and the records need no shuffle. Given the
+    `unscreened` records too, finding them reads one column and parses nothing.
     """
-    unknown = checkpoint(lacking_parent(screened.select("sid").distinct(), "sid", systems))
+    sids = (screened if unscreened is None else unscreened).select("sid").distinct()
+    unknown = checkpoint(lacking_parent(sids, "sid", systems))
     verdicts = unknown.withColumn("last_reason", F.lit(UNKNOWN_SYSTEM))
     judged = screened.join(F.broadcast(verdicts) if is_broadcastable(unknown) else verdicts, "sid", "left")
     return judged.withColumn("reason", F.coalesce("reason", "last_reason")).drop("last_reason")
@@ -86,18 +92,25 @@ def accepted(screened: DataFrame, source: Table) -> DataFrame:
     return first_per_key(screened.where(F.col("reason").isNull()).select(*source.columns), source.key, "crawl_id")
 
 
-def rejected(screened: DataFrame, source: Table) -> DataFrame:
-    """The other screened records, each once, as `REJECTED_RECORDS` rows with their values as JSON."""
+def rejection(source: Table) -> Column:
+    """A screened record's `REJECTED_RECORDS` row, with its values as JSON; null if it can be stored."""
     labels = [name for name in ("date_text", "period_text") if name in source.columns]
-    return (
-        screened.where(F.col("reason").isNotNull())
-        .select(
-            F.lit(source.name).alias("table_name"),
-            "record_id",
-            "sid",
-            "reason",
-            F.coalesce(*labels, F.lit(None).cast(TEXT)).alias("raw_label"),
-            F.to_json(F.struct(*source.columns)).alias("raw_values"),
-        )
-        .dropDuplicates(list(source.key))
+    row = F.struct(
+        F.lit(source.name).alias("table_name"),
+        "record_id",
+        "sid",
+        "reason",
+        F.coalesce(*labels, F.lit(None).cast(TEXT)).alias("raw_label"),
+        F.to_json(F.struct(*source.columns)).alias("raw_values"),
     )
+    return F.when(F.col("reason").isNotNull(), row).alias("rejection")
+
+
+def rejections(rows: DataFrame) -> DataFrame:
+    """The rows in a `rejection` column, each once."""
+    return rows.where(F.col("reason").isNotNull()).select("rejection.*").distinct()
+
+
+def rejected(screened: DataFrame, source: Table) -> DataFrame:
+    """The screened records that can't be stored, each once, as `REJECTED_RECORDS` rows."""
+    return rejections(screened.select("reason", rejection(source)))

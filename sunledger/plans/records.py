@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -13,11 +13,11 @@ from sunledger.functions.text import trim
 from sunledger.operators import normalize, validate
 from sunledger.operators.merge import record_origin
 from sunledger.operators.rows import union_all
-from sunledger.plans.upsert import Merge, insert_missing, upsert
-from sunledger.runtime import concurrently
+from sunledger.operators.validate import MISSING_PARENT
+from sunledger.plans.upsert import Merge, insert_missing, revise, upsert
+from sunledger.runtime import concurrently, materialize
 from sunledger.schemas import (
     COUNTRIES,
-    DAILY,
     PERIOD_SERIES,
     SCRAPED_DAYS,
     SCRAPED_PERIODS,
@@ -29,58 +29,77 @@ from sunledger.schemas import (
 from sunledger.sources.store import Store
 
 
-def series_updates(records: DataFrame, grain: str) -> DataFrame:
-    """The daily records, or the period records of one grain, as typed updates to their table."""
-    of_grain = records if grain == "daily" else records.where(F.col("grain") == grain)
-    return normalize.normalize_series(of_grain, grain, ["sid", record_origin().alias("origin")])
+def read_series(records: DataFrame, source: Table, store: Store) -> DataFrame:
+    """Parse and judge daily or period records, once, for `normalize.series_updates` and `validate.rejections`."""
+    is_daily = source is SCRAPED_DAYS
+    sound = validate.screen_days(records) if is_daily else validate.screen_periods(records)
+    typed = validate.require_system(sound, store.history(SYSTEMS), records).select(
+        "sid",
+        record_origin().alias("origin"),
+        F.lit("daily").alias("grain") if is_daily else "grain",
+        "period_start",
+        *normalize.measures("daily" if is_daily else "monthly"),
+        "reason",
+        validate.rejection(source),
+    )
+    return materialize(typed, source.name)
 
 
 def system_updates(records: DataFrame, countries: DataFrame) -> DataFrame:
-    """System records as updates, each supplying only the fields of its kind."""
+    """System records, parsed once, as updates that each supply only the fields of their kind."""
     listed = validate.accepted_ladder_records(records, countries).select(
         "sid", "id", "country_sid", trim("system_name").alias("system_name"), record_origin().alias("ladder_origin")
     )
     specs = normalize.normalize_specs(records, ["sid", record_origin().alias("info_origin")])
     locations = normalize.normalize_locations(records, ["sid", record_origin().alias("location_origin")])
-    return union_all([listed, specs, locations])
+    return materialize(union_all([listed, specs, locations]), "system-updates")
+
 
+def _revise_rejects(store: Store, source: Table, rejects: DataFrame, record_ids: DataFrame) -> None:
+    """Record a batch's rejects, and retire those of its records that have found their parent since."""
+    may_be_stale = (F.col("table_name") == source.name) & (F.isnull("reason") | F.col("reason").isin(*MISSING_PARENT))
+    revise(store, validate.REJECTED_RECORDS, rejects, [may_be_stale, record_ids])
 
-def _write_rejects(store: Store, source: Table, screened: DataFrame, systems: DataFrame) -> None:
-    store.put(validate.REJECTED_RECORDS, validate.rejected(validate.require_system(screened, systems), source))
+
+def _upsert_series(records: DataFrame, source: Table, store: Store, grains: Sequence[str]) -> dict[str, Merge]:
+    typed = read_series(records, source, store)
+    merges = [partial(upsert, store, SERIES[grain], normalize.series_updates(typed, grain)) for grain in grains]
+    reject = partial(_revise_rejects, store, source, validate.rejections(typed), typed.select("origin.record_id"))
+    *merged, _ = concurrently(store.spark, [*merges, reject])
+    return dict(zip(grains, merged))
 
 
 def upsert_days(records: DataFrame, store: Store) -> Merge:
     """Merge daily records of stored systems into the daily table, and record the rejected ones."""
-    merge = partial(upsert, store, DAILY, series_updates(records, "daily"), skip_orphans=True)
-    reject = partial(_write_rejects, store, SCRAPED_DAYS, validate.screen_days(records), store.history(SYSTEMS))
-    merged, _ = concurrently(store.spark, [merge, reject])
-    return merged
+    return _upsert_series(records, SCRAPED_DAYS, store, ["daily"])["daily"]
 
 
 def upsert_periods(records: DataFrame, store: Store) -> dict[str, Merge]:
     """Route period records of stored systems to the table of their grain, and record the rejected ones."""
-    merges = [
-        partial(upsert, store, table, series_updates(records, grain), skip_orphans=True)
-        for grain, table in PERIOD_SERIES.items()
-    ]
-    reject = partial(_write_rejects, store, SCRAPED_PERIODS, validate.screen_periods(records), store.history(SYSTEMS))
-    *merged, _ = concurrently(store.spark, [*merges, reject])
-    return dict(zip(PERIOD_SERIES, merged))
+    return _upsert_series(records, SCRAPED_PERIODS, store, list(PERIOD_SERIES))
 
 
 def patch_systems(records: DataFrame, store: Store) -> Merge:
     """Combine ladder, specification and location records into whole system rows, and record the rejected ones."""
     countries = store.keys(COUNTRIES)
     known = validate.known_systems(records, store.create([SYSTEMS]).history(SYSTEMS), countries)
-    merge = partial(upsert, store, SYSTEMS, system_updates(records, countries))
-    reject = partial(_write_rejects, store, SCRAPED_SYSTEMS, validate.screen_systems(records, countries), known)
-    merged, _ = concurrently(store.spark, [merge, reject])
+
+    def reject() -> None:
+        screened = validate.require_system(validate.screen_systems(records, countries), known)
+        rejects = validate.rejected(screened, SCRAPED_SYSTEMS)
+        _revise_rejects(store, SCRAPED_SYSTEMS, rejects, records.select("record_id"))
+
+    merged, _ = concurrently(store.spark, [lambda: upsert(store, SYSTEMS, system_updates(records, countries)), reject])
     return merged
 
 
 def append_missing(records: DataFrame, store: Store, grain: str) -> Merge:
     """Add the readable rows of stored systems that the grain's table doesn't hold yet. Nothing is updated."""
-    return insert_missing(store, SERIES[grain], series_updates(records, grain), "origin.record_id", skip_orphans=True)
+    if grain == "daily":
+        typed = read_series(records, SCRAPED_DAYS, store)
+    else:
+        typed = read_series(records.where(F.col("grain") == grain), SCRAPED_PERIODS, store)
+    return insert_missing(store, SERIES[grain], normalize.series_updates(typed, grain), "origin.record_id")
 
 
 def accepted_table(source: Table) -> Table:
@@ -89,7 +108,10 @@ def accepted_table(source: Table) -> Table:
 
 
 def quarantine(records: Mapping[Table, DataFrame], store: Store, output: Store) -> None:
-    """Check the three scraped tables against a store, and write accepted and rejected records apart to `output`."""
+    """Check the three scraped tables against a store, and write accepted and rejected records apart to `output`.
+
+    Both replace those of an earlier run, so a record whose parent has arrived since is not in both.
+    """
     countries = store.keys(COUNTRIES)
     known = validate.known_systems(records[SCRAPED_SYSTEMS], store.history(SYSTEMS), countries)
     sound = {
@@ -97,8 +119,8 @@ def quarantine(records: Mapping[Table, DataFrame], store: Store, output: Store)
         SCRAPED_PERIODS: validate.screen_periods(records[SCRAPED_PERIODS]),
         SCRAPED_SYSTEMS: validate.screen_systems(records[SCRAPED_SYSTEMS], countries),
     }
-    last_checks = [partial(validate.require_system, rows, known) for rows in sound.values()]
+    last_checks = [partial(validate.require_system, rows, known, records[source]) for source, rows in sound.items()]
     screened = dict(zip(sound, concurrently(store.spark, last_checks)))
     results = {accepted_table(source): validate.accepted(rows, source) for source, rows in screened.items()}
     results[validate.REJECTED_RECORDS] = union_all(validate.rejected(rows, source) for source, rows in screened.items())
-    concurrently(store.spark, [partial(output.put, table, rows) for table, rows in results.items()])
+    concurrently(store.spark, [partial(output.replace, table, rows) for table, rows in results.items()])

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.periods import days_of_period
 from sunledger.operators.rollups import ROLLUPS, rollup, with_period
-from sunledger.operators.rows import having_parent
 from sunledger.plans import records
-from sunledger.plans.upsert import narrowing
-from sunledger.runtime import concurrently
-from sunledger.schemas import DAILY, ENERGY_MEASURES, SYSTEMS
+from sunledger.plans.upsert import scope_of
+from sunledger.runtime import concurrently, materialize
+from sunledger.schemas import DAILY, ENERGY_MEASURES
 from sunledger.sources.store import Store
 
 
@@ -33,11 +32,10 @@ def refresh_rollup(day_records: DataFrame, store: Store, grain: str) -> int:
     if not store.exists(ROLLUPS[grain]):
         days_before = store.create([DAILY]).live_by_system(DAILY, *ENERGY_MEASURES)
         steps.append(partial(store.replace, ROLLUPS[grain], rollup(days_before, grain)))
-    concurrently(store.spark, steps)
-
-    named = records.series_updates(day_records, "daily").select(*DAILY.key)
-    named_periods = with_period(named, grain).select(*ROLLUPS[grain].key).distinct()
-    touched = having_parent(named_periods, "sid", store.history(SYSTEMS))
-    dates = named.select("gen_date").distinct().select(F.explode(days_of_period(grain, "gen_date")).alias("gen_date"))
-    days = store.live_by_system(DAILY, *ENERGY_MEASURES, within=narrowing(store, DAILY, named.select("sid"), dates))
-    return store.put(ROLLUPS[grain], rollup(days, grain).join(touched, touched.columns, "left_semi"))
+    accepted = concurrently(store.spark, steps)[0].updates
+
+    touched = with_period(accepted, grain).groupBy(*ROLLUPS[grain].key).agg(F.min("gen_date").alias("gen_date"))
+    touched = materialize(touched, "touched-periods")
+    their_days = touched.select("sid", F.explode(days_of_period(grain, "gen_date")).alias("gen_date"))
+    days = store.live_by_system(DAILY, *ENERGY_MEASURES, within=scope_of(DAILY, their_days))
+    return store.put(ROLLUPS[grain], rollup(days, grain).join(touched, list(ROLLUPS[grain].key), "left_semi"))

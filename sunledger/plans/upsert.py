@@ -1,4 +1,7 @@
-"""Writes to the store's tables by natural key: upsert, insert-if-absent and get-or-create."""
+"""Writes to the store's tables by natural key: upsert, insert-if-absent, get-or-create and revision.
+
+A write reads only the years, days and systems that its batch names, and writes only the rows that change.
+"""
 
 from __future__ import annotations
 
@@ -9,24 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.operators import lookups, merge
-from sunledger.operators.rows import having_parent
-from sunledger.runtime import checkpoint, is_broadcastable, materialize
-from sunledger.schemas import Table, declared
-from sunledger.sources.store import WRITE_NO, Store
+from sunledger.operators.rows import first_per_key, none_null, union_all
+from sunledger.runtime import is_broadcastable, materialize
+from sunledger.schemas import REMOVED, Table, declared
+from sunledger.sources.store import Scope, Store, in_periods
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
-# From this size on, it pays to find out which part of a table a batch can touch before merging it.
-LARGE_TABLE_BYTES = 1 << 30
-
 
 @dataclass(frozen=True)
 class Merge:
-    """A finished write to one table."""
+    """A finished write to one table, and the accepted updates that it was made from."""
 
     store: Store
     table: Table
-    write_no: int
+    updates: DataFrame
     highest_pk_before: int
 
     def is_inserted(self) -> Column:
@@ -35,55 +35,59 @@ class Merge:
     def outcome(self) -> DataFrame:
         """The table's live rows, with the `action` taken on each and `stored_pk`, its key beforehand.
 
-        Ask for it before the table is written again.
+        A stored row counts as updated if an update met its key, whether or not that changed it, and
+        `batch_origin` is the origin of the newest such update. Ask before the table is written again.
         """
-        action = F.when(self.is_inserted(), INSERTED).when(F.col(WRITE_NO) == self.write_no, UPDATED).otherwise(KEPT)
-        stored_pk = F.when(~self.is_inserted(), F.col("pk"))
-        return self.store.live(self.table).withColumns({"action": action, "stored_pk": stored_pk})
-
+        origins = F.array(*[name for name in self.table.field_groups if name in self.updates.columns])
+        met = self.updates.groupBy(*self.table.key).agg(F.max(F.array_max(origins)).alias("batch_origin"))
+        action = F.when(self.is_inserted(), INSERTED).when(F.isnotnull("batch_origin"), UPDATED).otherwise(KEPT)
+        rows = self.store.live(self.table).join(met, list(self.table.key), "left")
+        return rows.withColumns({"action": action, "stored_pk": F.when(~self.is_inserted(), F.col("pk"))})
 
-def _put_with_keys(store: Store, table: Table, rows: DataFrame, identity: Sequence[str], skip_orphans: bool) -> Merge:
-    if skip_orphans:
-        rows = having_parent(rows, table.parent_column, store.history(table.parent))
-    highest = merge.highest_pk(store.history(table))
-    return Merge(store, table, store.put(table, merge.with_new_keys(rows, identity, highest)), highest)
 
+def scope_of(table: Table, keys: DataFrame) -> Scope:
+    """The part of a table that rows with these keys lie in.
 
-def narrowing(store: Store, table: Table, *key_values: DataFrame) -> list[DataFrame]:
-    """Filters for `within` that keep a small batch from shuffling all of a large table.
-
-    Each frame has the values that the batch needs of one key column. One with too many is left out.
+    The calendar bounds the periods, which skip folders and files. The systems keep other rows out of
+    the shuffle, if they are few enough to broadcast.
     """
-    if store.size_in_bytes(table) < LARGE_TABLE_BYTES:
-        return []
-    distinct = [checkpoint(values.distinct()) for values in key_values]
-    return [F.broadcast(values) for values in distinct if is_broadcastable(values)]
-
+    systems, scope = keys.select("sid").distinct(), []
+    if table.period_column:
+        scope.append(in_periods(table, keys.agg(F.collect_set(table.period_column)).first()[0]))
+    return [*scope, F.broadcast(systems)] if is_broadcastable(systems) else scope
 
-def rows_to_write(store: Store, table: Table, updates: DataFrame) -> DataFrame:
-    """The `merge.changed_rows` of a stored table, which is created if needed."""
-    named = [updates.select(column) for column in ("sid", table.period_column) if column]
-    within = narrowing(store.create([table]), table, *named)
-    return merge.changed_rows(store.live(table, within), updates, table)
 
+def upsert(store: Store, table: Table | str, updates: DataFrame) -> Merge:
+    """Merge updates into a table, creating it if needed.
 
-def upsert(store: Store, table: Table | str, updates: DataFrame, skip_orphans: bool = False) -> Merge:
-    """Merge updates into a table, creating it if needed. Only the rows that change are written.
-
-    See `merge.changed_rows` for what updates look like. With `skip_orphans`, rows whose parent isn't
-    stored are left out; this is checked once the updates are down to one row per key.
+    See `merge.changed_rows` for what updates look like. They are read several times, so they should be
+    stored and not parsed anew.
     """
     table = declared(table)
-    return _put_with_keys(store, table, rows_to_write(store, table, updates), table.key, skip_orphans)
+    live = store.create([table]).live(table, scope_of(table, updates))
+    return _put_with_keys(store, table, merge.changed_rows(live, updates, table), table.key, updates)
 
 
-def insert_missing(
-    store: Store, table: Table | str, candidates: DataFrame, order: Column | str, skip_orphans: bool = False
-) -> Merge:
+def insert_missing(store: Store, table: Table | str, candidates: DataFrame, order: Column | str) -> Merge:
     """Insert each distinct candidate unless an identical row is stored, even where its natural key is taken."""
     table = declared(table)
-    missing = merge.missing_rows(store.create([table]).read(table), candidates, table, order)
-    return _put_with_keys(store, table, missing, [name for name in table.columns if name != "pk"], skip_orphans)
+    stored = store.create([table]).read(table, within=scope_of(table, candidates))
+    content = [name for name in table.columns if name != "pk"]
+    return _put_with_keys(store, table, merge.missing_rows(stored, candidates, table, order), content, candidates)
+
+
+def revise(store: Store, table: Table, rows: DataFrame, judged: Scope) -> None:
+    """Make the rows the whole content of a part of a removable table. Earlier rows of that part are taken out."""
+    if store.exists(table):
+        earlier = store.live(table, judged).select(*table.key, F.lit(True).alias(REMOVED))
+        rows = first_per_key(union_all([rows, earlier]), table.key, F.asc_nulls_first(REMOVED))
+    store.put(table, rows)
+
+
+def _put_with_keys(store: Store, table: Table, rows: DataFrame, identity: Sequence[str], updates: DataFrame) -> Merge:
+    highest = store.highest_pk(table)
+    store.put(table, merge.with_new_keys(rows, identity, highest))
+    return Merge(store, table, updates.where(none_null(table.key)), highest)
 
 
 def get_or_create(
@@ -101,7 +105,8 @@ def get_or_create(
     table = declared(table)
     store.create(filter(None, [table.parent, table]))
     parents = store.history(table.parent) if table.parent else None
-    decisions = lookups.decide_get_or_create(store.read(table), table, requests, match, defaults or {}, parents)
+    stored, highest = store.read(table), store.highest_pk(table)
+    decisions = lookups.decide_get_or_create(stored, table, requests, match, defaults or {}, highest, parents)
     decisions = materialize(decisions, "decisions")
     store.put(table, decisions.where(F.col("status") == lookups.CREATED).select("row.*"))
     return lookups.answer_requests(requests, decisions, match)

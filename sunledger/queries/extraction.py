@@ -11,7 +11,7 @@ from sunledger.operators.relations import with_parent
 from sunledger.operators.rows import decimals_as_doubles, first_per_key, union_all
 from sunledger.plans.ingest import released_places, shredded_pages
 from sunledger.queries.common import read_raw
-from sunledger.schemas import COUNTRIES, CRAWL_PAGES, DAILY, DAY_CELLS, LADDER_FIELDS, SERIES, SYSTEMS
+from sunledger.schemas import COUNTRIES, CRAWL_PAGES, DAILY, DAY_CELLS, LADDER_FIELDS, PERIOD_SERIES, SERIES, SYSTEMS
 from sunledger.sources.store import read_table
 
 
@@ -64,7 +64,8 @@ def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         extract.held_back(pages, places),
         extract.rejected_entries(entries),
         extract.rejected_details(pages, known),
-        extract.rejected_data_rows(pages, places, known, *SERIES),
+        extract.rejections(extract.judged_series(pages, places, known, ["daily"])),
+        extract.rejections(extract.judged_series(pages, places, known, list(PERIOD_SERIES))),
     ]
     return first_per_key(union_all(rejects), extract.REJECTED_ROWS.key, "reason")
 

@@ -26,6 +26,8 @@ from sunledger.schemas import (
 )
 from sunledger.sources.store import Store, read_table
 
+_MERGE_REPORT = ("action", "stored_pk", "batch_origin.record_id")
+
 
 def _normalized(raw: DataFrame, grain: str) -> DataFrame:
     return decimals_as_doubles(normalize.normalize_series(raw, grain, ["record_id", "sid"]).distinct())
@@ -72,7 +74,7 @@ def upsert_daily(spark: SparkSession, data_dir: str, output: str | None = None)
     """Merge the daily records into the daily table, and say what happened to each day and which record won."""
     store = working_store(spark, data_dir, output, [SYSTEMS, DAILY])
     outcome = records.upsert_days(read_raw(spark, data_dir, SCRAPED_DAYS), store).outcome()
-    return decimals_as_doubles(outcome.select(*DAILY.key, *DAILY_MEASURES, "action", "stored_pk", "origin.record_id"))
+    return decimals_as_doubles(outcome.select(*DAILY.key, *DAILY_MEASURES, *_MERGE_REPORT))
 
 
 def assign_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -87,9 +89,7 @@ def upsert_periods(spark: SparkSession, data_dir: str, output: str | None = None
     store = working_store(spark, data_dir, output, [SYSTEMS, *PERIOD_SERIES.values()])
     merged = records.upsert_periods(read_raw(spark, data_dir, SCRAPED_PERIODS), store)
     outcomes = stack_grains({grain: merge.outcome() for grain, merge in merged.items()})
-    return decimals_as_doubles(
-        outcomes.select(*PERIOD_KEY, *PERIOD_MEASURES, "action", "stored_pk", "origin.record_id")
-    )
+    return decimals_as_doubles(outcomes.select(*PERIOD_KEY, *PERIOD_MEASURES, *_MERGE_REPORT))
 
 
 def patch_systems(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

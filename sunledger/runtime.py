@@ -56,15 +56,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/sunledger/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to shared scratch space and read them back.
+def materialize(rows: DataFrame, label: str, split_by: str | None = None) -> DataFrame:
+    """Write rows to shared scratch space, with a folder for each value of `split_by`, and read them back.
 
     For large results that several jobs read in part: they survive the loss of an executor, and
     readers get column pruning, pushed filters and a true size for choosing joins.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

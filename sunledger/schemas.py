@@ -40,6 +40,8 @@ def struct_of(columns: Mapping[str, DataType]) -> StructType:
 # A scraped record fills in record_id; a row read from a page fills in the last three fields.
 ORIGIN = struct_of({"crawl_id": BIGINT, "record_id": BIGINT, "page_no": INT, "url": TEXT, "row_no": INT})
 
+REMOVED = "removed"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -50,6 +52,8 @@ class Table:
         parent, parent_column: The table whose `sid` each row refers to, and the referring column.
         field_groups: Fields that are always updated together, under the name of the
             bookkeeping column that records their origin.
+        split_by: A column with few values, each of which gets a folder. A table with a period is split by year.
+        removable: Whether rows can be taken out again, which the bookkeeping column `REMOVED` records.
     """
 
     name: str
@@ -58,6 +62,8 @@ class Table:
     parent: Table | None = None
     parent_column: str | None = None
     field_groups: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    split_by: str | None = None
+    removable: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -65,8 +71,9 @@ class Table:
 
     @property
     def stored_schema(self) -> StructType:
-        """The declared columns followed by one origin per field group."""
-        return struct_of({**self.columns, **dict.fromkeys(self.field_groups, ORIGIN)})
+        """The declared columns followed by the bookkeeping columns."""
+        removal = {REMOVED: BOOLEAN} if self.removable else {}
+        return struct_of({**self.columns, **dict.fromkeys(self.field_groups, ORIGIN), **removal})
 
     @property
     def period_column(self) -> str | None:
@@ -220,10 +227,19 @@ LOOKUP_REQUESTS = Table(
     key=("request_id",),
 )
 COUNTRY_LINES = Table("country_lines", {"line_no": BIGINT, "line_text": TEXT}, key=("line_no",))
-YIELD_ANSWERS = Table("yield_answers", {"url": TEXT, "fetched_at": TIMESTAMP, "body": TEXT}, key=("url", "fetched_at"))
+YIELD_ANSWERS = Table(
+    "yield_answers",
+    {"answer_id": BIGINT, "url": TEXT, "fetched_at": TIMESTAMP, "body": TEXT},
+    key=("answer_id",),
+)
+FAULT_REPORTS = Table(
+    "fault_reports",
+    {"report_id": BIGINT, "sid": BIGINT, "first_date": DATE, "last_date": DATE, "cause": TEXT},
+    key=("report_id",),
+)
 
 SCRAPED_TABLES = (SCRAPED_DAYS, SCRAPED_PERIODS, SCRAPED_SYSTEMS)
-INPUT_TABLES = (CRAWL_PAGES, *SCRAPED_TABLES, LOOKUP_REQUESTS, COUNTRY_LINES, YIELD_ANSWERS)
+INPUT_TABLES = (CRAWL_PAGES, *SCRAPED_TABLES, LOOKUP_REQUESTS, COUNTRY_LINES, YIELD_ANSWERS, FAULT_REPORTS)
 _TABLES = {table.name: table for table in (*STORE_TABLES, *INPUT_TABLES)}
 
 

@@ -53,6 +53,14 @@ class Folder:
         """Add the success marker, unless Spark's own writer has left one."""
         self._files.createNewFile(self._hadoop_path(f"{folder.path}/{SUCCESS_MARKER}"))
 
+    def note(self, folder: NumberedFolder, name: str, number: int) -> None:
+        """Keep a number with a folder, in the name of an empty file that Parquet readers pass over."""
+        self._files.createNewFile(self._hadoop_path(f"{folder.path}/_{name}-{number}"))
+
+    def noted(self, folder: NumberedFolder, name: str) -> int | None:
+        found = self._files.globStatus(self._hadoop_path(f"{folder.path}/_{name}-*")) or []
+        return max((int(status.getPath().getName().rpartition("-")[2]) for status in found), default=None)
+
     def size_in_bytes(self, folder: NumberedFolder | None = None) -> int:
         """The size of a numbered folder, or of everything at this path."""
         return self._files.getContentSummary(self._hadoop_path((folder or self).path)).getLength()

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import datetime
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.operators.rows import first_per_key, live_rows, oversized_groups
+from sunledger.operators import merge
+from sunledger.operators.rows import first_per_key, live_rows
 from sunledger.runtime import concurrently
-from sunledger.schemas import INT, STORE_TABLES, Table, declared
+from sunledger.schemas import INT, REMOVED, STORE_TABLES, Table, declared
 from sunledger.sources.folders import Folder, NumberedFolder
 
 SNAPSHOT = "snapshot"
@@ -19,7 +21,13 @@ CHANGES = "changes"
 # The column in which `Store.live` and `Store.history` tell which write a row comes from.
 WRITE_NO = "write_no"
 
-MAX_ROWS_PER_SYSTEM = 50_000
+# The partition column of a table with a period.
+YEAR = "year"
+
+_HIGHEST_PK = "highest_pk"
+
+# The part of a table to read: conditions on key columns, and frames that list the wanted values of some.
+Scope = Sequence[Column | DataFrame]
 
 
 class Store:
@@ -28,8 +36,9 @@ class Store:
     Parquet has no MERGE, and overwriting a table in place loses it if the job stops. So a table is
     its latest snapshot plus the sets of changed rows written since, each in a folder of its own::
 
-        daily_generation/snapshot=1/
-        daily_generation/changes=2/
+        daily_generation/snapshot=1/year=2021/
+        daily_generation/snapshot=1/year=2022/
+        daily_generation/changes=2/year=2022/
 
     A plain `daily_generation.parquet` serves as the first snapshot, so any folder of Parquet
     tables can be opened as a store. Nothing is ever deleted. A table takes one writer at a time.
@@ -48,10 +57,18 @@ class Store:
 
     def is_empty(self, table: Table | str) -> bool:
         """Whether the table is absent or has no rows."""
-        return not self.exists(table) or self.history(table).isEmpty()
+        return not self.exists(table) or (self.live if declared(table).removable else self.history)(table).isEmpty()
+
+    def change_sets(self, table: Table | str) -> int:
+        """How many sets of changed rows have been written since the latest snapshot."""
+        return len(self._current_folders(declared(table))[1:])
 
-    def size_in_bytes(self, table: Table | str) -> int:
-        return sum(self._sizes(declared(table)))
+    def highest_pk(self, table: Table | str) -> int:
+        """The key above which new rows are numbered. Each write notes it, so only a foreign table is scanned."""
+        table = declared(table)
+        folders = self._current_folders(table)
+        noted = self._home(table).noted(folders[-1], _HIGHEST_PK) if folders else 0
+        return merge.highest_pk(self.history(table)) if noted is None else noted
 
     def create(self, tables: Iterable[Table] = STORE_TABLES) -> Store:
         """Create, empty, those of the tables that are missing."""
@@ -61,41 +78,34 @@ class Store:
         """Copy those of the tables that are missing here and that the source has."""
         return self._add_missing(filter(source.exists, tables), partial(source.read, with_origins=True))
 
-    def read(self, table: Table | str, with_origins: bool = False) -> DataFrame:
-        """Every row of a table, with its declared schema."""
+    def read(self, table: Table | str, with_origins: bool = False, within: Scope = ()) -> DataFrame:
+        """Every row of a table, or of a part of it, with its declared schema."""
         table = declared(table)
-        rows, changes = self._snapshot_and_changes(table)
+        rows, changes = self._snapshot_and_changes(table, within)
         if changes is not None:
             latest = first_per_key(changes, table.row_key, F.desc(WRITE_NO))
             rows = rows.join(changes, list(table.row_key), "left_anti").unionByName(latest)
-        return rows.select(*(table.stored_schema.names if with_origins else table.columns))
+        return _not_removed(table, rows).select(*(table.stored_schema.names if with_origins else table.columns))
 
-    def live(self, table: Table | str, within: Iterable[DataFrame] = ()) -> DataFrame:
+    def live(self, table: Table | str, within: Scope = ()) -> DataFrame:
         """One row per natural key, the one that updates reach, with its origins and `write_no`."""
-        return self._only_live(declared(table), self.history(table, within))
+        table = declared(table)
+        return _not_removed(table, self._only_live(table, self.history(table, within)))
 
-    def live_by_system(self, table: Table | str, *measures: str, within: Iterable[DataFrame] = ()) -> DataFrame:
+    def live_by_system(self, table: Table | str, *measures: str, within: Scope = ()) -> DataFrame:
         """The keys and the given measures of a series' live rows, partitioned by `sid`.
 
-        The one shuffle serves every later window, grouping and join by system. That is safe while no
-        system has many more rows than the calendar has days; otherwise repeats are removed first.
+        Repeats are removed first, so the calendar bounds a system's rows. The partitioning then serves
+        every later window, grouping and join by system.
         """
         table = declared(table)
         rows = self.history(table, within).select("pk", *table.key, *measures, WRITE_NO)
-        if oversized_groups(rows, ["sid"], MAX_ROWS_PER_SYSTEM).isEmpty():
-            return self._only_live(table, rows.repartition("sid"))
         return self._only_live(table, rows).repartition("sid")
 
-    def history(self, table: Table | str, within: Iterable[DataFrame] = ()) -> DataFrame:
-        """A table's rows along with versions since replaced: the cheap way to ask whether a key is stored.
-
-        Each frame `within` lists the wanted values of a key column, and applies ahead of any shuffle.
-        """
-        rows, changes = self._snapshot_and_changes(declared(table))
-        rows = rows if changes is None else rows.union(changes)
-        for wanted in within:
-            rows = rows.join(wanted, wanted.columns, "left_semi")
-        return rows
+    def history(self, table: Table | str, within: Scope = ()) -> DataFrame:
+        """A table's rows along with versions since replaced: the cheap way to ask whether a key is stored."""
+        rows, changes = self._snapshot_and_changes(declared(table), within)
+        return rows if changes is None else rows.union(changes)
 
     def keys(self, table: Table | str) -> DataFrame:
         """The distinct natural keys of a table."""
@@ -110,7 +120,8 @@ class Store:
     def put(self, table: Table | str, rows: DataFrame) -> int:
         """Add rows, replacing stored ones with the same row key. Returns the number of the write.
 
-        The rows must have distinct, non-null row keys. An absent table is created.
+        The rows must have distinct, non-null row keys. An absent table is created. In a removable table,
+        a row in which `REMOVED` is set takes the stored one out.
         """
         table = declared(table)
         change_sets = len(self._current_folders(table)) - 1
@@ -125,11 +136,10 @@ class Store:
     def compact(self, table: Table | str) -> None:
         """Fold the change sets into a new snapshot, which any Parquet reader can use on its own.
 
-        A series is laid out in order of time, so that filters and merges on a period skip most files.
+        Each file gets one stretch of time, so that a filter on a few days skips most of a year's files.
         """
         table = declared(table)
-        order = dict.fromkeys(filter(None, [table.period_column, *table.key, *table.row_key]))
-        self.replace(table, self.read(table, with_origins=True).orderBy(*order))
+        self.replace(table, self.read(table, with_origins=True).repartitionByRange(*_file_order(table)))
 
     def obsolete_folders(self, table: Table | str) -> list[str]:
         """Folders from before the latest snapshot, for a retention job to remove once no reader uses them."""
@@ -166,29 +176,71 @@ class Store:
     def _sizes(self, table: Table) -> list[int]:
         return list(map(self._home(table).size_in_bytes, self._current_folders(table)))
 
-    def _snapshot_and_changes(self, table: Table) -> tuple[DataFrame, DataFrame | None]:
+    def _snapshot_and_changes(self, table: Table, within: Scope) -> tuple[DataFrame, DataFrame | None]:
         folders = self._current_folders(table)
         if not folders:
             raise FileNotFoundError(f"no table {table.name} in {self.location}")
         snapshot, *change_sets = folders
         rows = self.spark.read.schema(table.stored_schema).parquet(snapshot.path)
-        rows = rows.withColumn(WRITE_NO, F.lit(snapshot.number))
+        rows = _narrowed(table, rows.withColumn(WRITE_NO, F.lit(snapshot.number)), within)
         if not change_sets:
             return rows, None
         # The folders' names make their number a partition column, so one scan reads them all.
         reader = self.spark.read.schema(table.stored_schema.add(CHANGES, INT))
         reader = reader.option("basePath", f"{self.location}/{table.name}")
-        return rows, reader.parquet(*[folder.path for folder in change_sets]).withColumnRenamed(CHANGES, WRITE_NO)
+        changes = reader.parquet(*[folder.path for folder in change_sets]).withColumnRenamed(CHANGES, WRITE_NO)
+        return rows, _narrowed(table, changes, within)
 
     def _write(self, table: Table, rows: DataFrame, label: str) -> int:
         _require_fit(table, rows)
-        home = self._home(table)
+        home, keys = self._home(table), Observation()
+        rows = rows.select(*[name for name in table.stored_schema.names if name in rows.columns])
+        if has_keys := "pk" in table.columns:
+            highest_before = self.highest_pk(table) if label == CHANGES else 0
+            rows = rows.observe(keys, merge.highest_key().alias(_HIGHEST_PK))
+        split = YEAR if table.period_column else table.split_by
+        if split:
+            rows = _with_year(table, rows).sortWithinPartitions(split, *_file_order(table))
         folder = home.next_numbered(label)
-        rows.select(*[name for name in table.stored_schema.names if name in rows.columns]).write.parquet(folder.path)
+        rows.write.parquet(folder.path, partitionBy=split)
+        if has_keys:
+            home.note(folder, _HIGHEST_PK, max(highest_before, keys.get[_HIGHEST_PK]))
         home.mark_finished(folder)
         return folder.number
 
 
+def in_periods(table: Table, periods: Collection[datetime.date] | Collection[int]) -> Column:
+    """A condition for `within`: the table's period column has one of the days or years. Other years aren't read."""
+    if not periods:
+        return F.lit(False)
+    by_day = table.period_column == "gen_date"
+    years = {period.year if by_day else period for period in periods}
+    values = ", ".join(f"DATE '{period}'" if by_day else str(period) for period in sorted(periods))
+    return F.expr(f"{YEAR} IN ({', '.join(map(str, sorted(years)))}) AND {table.period_column} IN ({values})")
+
+
+def _with_year(table: Table, rows: DataFrame) -> DataFrame:
+    """Add `YEAR` to the rows of a table with a period, unless their folders have supplied it."""
+    if not table.period_column or YEAR in rows.columns:
+        return rows
+    return rows.withColumn(YEAR, F.year("gen_date") if table.period_column == "gen_date" else F.col("gen_year"))
+
+
+def _narrowed(table: Table, scan: DataFrame, within: Scope) -> DataFrame:
+    scan = _with_year(table, scan)
+    for wanted in within:
+        scan = scan.where(wanted) if isinstance(wanted, Column) else scan.join(wanted, wanted.columns, "left_semi")
+    return scan.select(*table.stored_schema.names, WRITE_NO)
+
+
+def _not_removed(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(REMOVED).isNull()) if table.removable else rows
+
+
+def _file_order(table: Table) -> list[str]:
+    return list(dict.fromkeys(filter(None, [table.split_by, table.period_column, *table.key, *table.row_key])))
+
+
 def _require_fit(table: Table, rows: DataFrame) -> None:
     given = {field.simpleString() for field in rows.schema}
     missing = {field.simpleString() for field in table.schema} - given

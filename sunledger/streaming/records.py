@@ -14,13 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.operators import validate
-from sunledger.operators.normalize import is_full_form
-from sunledger.operators.rows import first_per_key, lacking_parent
+from sunledger.operators.merge import changed_rows
+from sunledger.operators.normalize import is_full_form, series_updates
+from sunledger.operators.rows import first_per_key, join_back, lacking_parent
 from sunledger.plans import records
-from sunledger.plans.upsert import rows_to_write, upsert
+from sunledger.plans.upsert import scope_of, upsert
 from sunledger.runtime import concurrently
-from sunledger.schemas import BIGINT, COUNTRIES, DAILY, DATE, MEASURE, SCRAPED_SYSTEMS, SYSTEMS, TOTAL, Table
-from sunledger.sources.store import Store
+from sunledger.schemas import (
+    BIGINT,
+    COUNTRIES,
+    DAILY,
+    DATE,
+    MEASURE,
+    SCRAPED_DAYS,
+    SCRAPED_SYSTEMS,
+    SYSTEMS,
+    TOTAL,
+    Table,
+)
+from sunledger.sources.store import Store, in_periods
 from sunledger.streaming.files import start
 
 WAITING_DETAILS = Table("waiting_system_details", SCRAPED_SYSTEMS.columns, key=("sid", "kind"))
@@ -69,15 +81,21 @@ def _patch_batch(batch: DataFrame, store: Store) -> None:
 
 
 def _total_batch(batch: DataFrame, store: Store) -> None:
-    """Record a batch's readings, then add up again the days that it touches."""
+    """Record a batch's readings, then add up again the days of the countries that it touches."""
+    readings = series_updates(records.read_series(batch, SCRAPED_DAYS, store), "daily")
+    readings = readings.select(*LATEST_READINGS.stored_schema.names)
+    earlier = store.create([LATEST_READINGS]).live(LATEST_READINGS, scope_of(LATEST_READINGS, readings))
+    store.put(LATEST_READINGS, changed_rows(earlier, readings, LATEST_READINGS))
+    store.put(COUNTRY_TOTALS, touched_totals(store, readings))
+
+
+def touched_totals(store: Store, readings: DataFrame) -> DataFrame:
+    """The totals of the country-days in which readings fall, from the `LATEST_READINGS` of those days alone."""
     homes = store.read(SYSTEMS).select("sid", "country_sid")
-    updates = records.series_updates(batch, "daily").select(*LATEST_READINGS.stored_schema.names)
-    store.put(LATEST_READINGS, rows_to_write(store, LATEST_READINGS, updates))
-    # Day labels span one century, which bounds this at 36,525 rows.
-    touched_days = F.broadcast(updates.select("gen_date").distinct())
-    totals = (
-        store.live(LATEST_READINGS, within=[touched_days])
-        .join(homes, "sid")
+    touched = readings.join(homes, "sid").select(*COUNTRY_TOTALS.key).distinct()
+    days = in_periods(LATEST_READINGS, readings.agg(F.collect_set("gen_date")).first()[0])
+    return (
+        join_back(store.live(LATEST_READINGS, [days]).join(homes, "sid"), touched, COUNTRY_TOTALS.key, "left_semi")
         .groupBy(*COUNTRY_TOTALS.key)
         .agg(
             F.count("*").alias("system_count"),
@@ -85,4 +103,3 @@ def _total_batch(batch: DataFrame, store: Store) -> None:
             F.sum("generated_kwh").alias("generated_kwh"),
         )
     )
-    store.put(COUNTRY_TOTALS, totals)

@@ -1,7 +1,10 @@
 """Loads can be repeated, reordered and restarted, and account for what they leave out."""
 
+import datetime
 import json
+import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,10 +34,12 @@ from tests.tables import (
     assert_matches_sql,
     assert_same_rows,
     checks,
+    frame,
     open_duckdb,
     physical_plan,
     read_rows,
     stop_once_at,
+    write_tables,
 )
 
 
@@ -82,9 +87,9 @@ def test_daily_batches_merge_in_any_order_and_any_number_of_times(store, odd, od
     records.upsert_days(scraped.where("crawl_id <= 2"), store)
     outcome = records.upsert_days(scraped, store).outcome()
 
-    assert outcome.where("action != 'kept'").isEmpty()
-    expected = open_duckdb(odd_dir).sql(f"SELECT * EXCLUDE (action, stored_pk) FROM ({records_sql.UPSERT_DAILY})")
-    assert_same_rows(outcome.select(*DAILY.key, *DAILY_MEASURES, "origin.record_id"), expected.fetchall())
+    met_again = "* EXCLUDE (stored_pk) REPLACE (replace(action, 'inserted', 'updated') AS action)"
+    expected = open_duckdb(odd_dir).sql(f"SELECT {met_again} FROM ({records_sql.UPSERT_DAILY})")
+    assert_same_rows(outcome.select(*DAILY.key, *DAILY_MEASURES, "action", "origin.record_id"), expected.fetchall())
     keys = store.read(DAILY).select("pk", *DAILY.key).collect()
     assert len({row.pk for row in keys}) == len(keys)
     assert set(odd.read(DAILY).select("pk", *DAILY.key).collect()) <= early_keys <= set(keys)
@@ -93,18 +98,55 @@ def test_daily_batches_merge_in_any_order_and_any_number_of_times(store, odd, od
     assert {row.reason for row in rejects} == {"missing_sid", "bad_period", "unknown_system"}
 
 
-def test_a_large_table_is_narrowed_before_it_is_shuffled(store, odd, monkeypatch):
-    updates = records.series_updates(odd.read(SCRAPED_DAYS), "daily")
-    store.copy_from(odd, [DAILY])
-    for batch in (updates.where("origin.crawl_id = 1"), updates):
-        expected = upsert.rows_to_write(store, DAILY, batch).collect()
-        with monkeypatch.context() as patch:
-            patch.setattr(upsert, "LARGE_TABLE_BYTES", 0)
-            narrowed = upsert.rows_to_write(store, DAILY, batch)
-        below_the_last_shuffle = physical_plan(narrowed).rpartition("Exchange hashpartitioning")[2]
-        assert below_the_last_shuffle.count("LeftSemi") >= 2
-        assert_same_rows(narrowed, expected)
-        upsert.upsert(store, DAILY, batch)
+@pytest.mark.parametrize(
+    "job",
+    [
+        record_jobs.upsert_daily,
+        record_jobs.upsert_periods,
+        record_jobs.patch_systems,
+        collection.ingest_countries,
+        collection.ingest_systems,
+        collection.ingest_one_country,
+        collection.ingest_daily,
+        collection.ingest_periods,
+    ],
+)
+def test_a_second_run_reports_the_keys_that_it_meets_and_changes_nothing(spark, store, odd_dir, job):
+    first = [row.asDict() for row in job(spark, odd_dir, output=store.location).collect()]
+    tables = {table: store.read(table).collect() for table in STORE_TABLES if store.exists(table)}
+    second = job(spark, odd_dir, output=store.location).drop("stored_pk")
+    assert_same_rows(second, [row | {"action": row["action"].replace("inserted", "updated")} for row in first])
+    assert {row["action"] for row in first} > {"kept"}
+    assert all(row.get("record_id") is None for row in first if row["action"] == "kept")
+    for table, rows in tables.items():
+        assert_same_rows(store.read(table), rows)
+
+
+def test_a_merge_reads_only_the_year_day_and_systems_of_its_batch(spark, store, odd):
+    store.copy_from(odd, [SYSTEMS, DAILY])
+    records.upsert_days(odd.read(SCRAPED_DAYS), store)
+    batch = frame(spark, SCRAPED_DAYS, [{"record_id": 900, "crawl_id": 9, "sid": 20, "date_text": "03/01/21"}])
+    with patch.object(merge, "highest_pk", side_effect=AssertionError("scanned for the highest key")):
+        merged = records.upsert_days(batch, store)
+    plan = physical_plan(store.live(DAILY, upsert.scope_of(DAILY, merged.updates)))
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*year#[0-9]+ = 2021", plan)) == 2
+    assert plan.count("EqualTo(gen_date,2021-01-03)") == 2
+    assert plan.partition("Exchange hashpartitioning")[2].count("LeftSemi") == 2
+    inserted = merged.outcome().where("action != 'kept'").select(*DAILY.key, "action")
+    assert_same_rows(inserted, [(20, datetime.date(2021, 1, 3), "inserted")])
+
+
+def test_a_record_is_no_longer_rejected_once_its_system_has_arrived(spark, store, odd):
+    def unknown_systems():
+        return {row.sid for row in store.read(REJECTED_RECORDS).where("reason = 'unknown_system'").collect()}
+
+    records.upsert_days(odd.read(SCRAPED_DAYS), store.copy_from(odd, [SYSTEMS]))
+    assert unknown_systems() == {41, 45, 99}
+    store.put(SYSTEMS, frame(spark, SYSTEMS, [{"sid": sid, "pk": sid, "country_sid": 7} for sid in (41, 45)]))
+    records.upsert_days(odd.read(SCRAPED_DAYS).where("sid != 45"), store)
+    assert unknown_systems() == {45, 99}
+    store.compact(REJECTED_RECORDS)
+    assert unknown_systems() == {45, 99}
 
 
 def test_replaying_older_system_records_undoes_nothing(store, odd):
@@ -115,7 +157,9 @@ def test_replaying_older_system_records_undoes_nothing(store, odd):
     assert_same_rows(store.read(SYSTEMS), patched)
 
 
-def test_every_record_is_either_accepted_or_rejected_with_its_values(spark, store, odd_dir):
+def test_every_record_is_either_accepted_or_rejected_even_if_its_parent_came_late(spark, store, odd, odd_dir):
+    early = {table: odd.read(table) for table in SCRAPED_TABLES}
+    records.quarantine(early | {SCRAPED_SYSTEMS: early[SCRAPED_SYSTEMS].where("kind != 'ladder'")}, odd, store)
     record_jobs.quarantine_records(spark, odd_dir, output=store.location)
     rejects = store.read(REJECTED_RECORDS).collect()
     assert all(json.loads(row.raw_values)["record_id"] == row.record_id for row in rejects)
@@ -138,8 +182,7 @@ def test_a_rollup_refresh_that_stopped_after_merging_the_days_can_be_run_again(s
 
 
 @pytest.mark.parametrize("grain", ["weekly", "yearly"])
-def test_a_refresh_that_reads_part_of_a_large_table_equals_a_whole_rollup(store, odd, monkeypatch, grain):
-    monkeypatch.setattr(upsert, "LARGE_TABLE_BYTES", 0)
+def test_a_refresh_that_reads_part_of_the_days_equals_a_whole_rollup(store, odd, grain):
     refresh_rollup(odd.read(SCRAPED_DAYS), store.copy_from(odd, [SYSTEMS, DAILY]), grain)
     assert_same_rows(store.read(ROLLUPS[grain]), rollup(store.live(DAILY), grain).collect())
 
@@ -169,12 +212,29 @@ def test_a_stopped_collection_can_be_run_again(store, odd, odd_dir):
 
 def test_loading_days_into_an_empty_store_runs_the_earlier_stages(store, odd, odd_dir):
     ingest.ingest_daily(odd.read(CRAWL_PAGES), store)
-    expected = Collector(Crawl(odd_dir)).everything()
+    expected = Collector(Crawl(odd_dir)).countries().systems().details().series()
     for table in (COUNTRIES, SYSTEMS, DAILY):
         assert expected.rows(table.name)
         assert_same_rows(store.read(table).drop("pk"), expected.rows(table.name))
 
 
+def test_systems_load_into_an_empty_store_as_they_do_after_their_countries(spark, store, odd, tmp_path):
+    fetches, in_stages = odd.read(CRAWL_PAGES), Store(spark, str(tmp_path / "stages"))
+    ingest.ingest_countries(fetches, in_stages)
+    ingest.ingest_systems(fetches, in_stages)
+    ingest.ingest_systems(fetches, store)
+    assert_same_rows(store.read(SYSTEMS), in_stages.read(SYSTEMS).collect())
+    assert store.read(SYSTEMS).where("country_sid = 7").isEmpty(), "its complete ladders bear its earlier names"
+
+
+@pytest.mark.parametrize("job", [collection.ingest_system_details, collection.ingest_daily, collection.ingest_periods])
+def test_stored_countries_keep_their_keys_when_systems_are_collected_first(spark, store, odd_dir, tmp_path, job):
+    tables = {table.name: read_rows(odd_dir, table.name) for table in (COUNTRIES, CRAWL_PAGES)}
+    job(spark, write_tables(tmp_path / "input", **tables), output=store.location)
+    assert_same_rows(store.read(COUNTRIES), tables[COUNTRIES.name])
+    assert not store.is_empty(SYSTEMS)
+
+
 def test_a_mistyped_data_folder_leaves_no_empty_tables_behind(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError):
         collection.ingest_all(spark, str(tmp_path / "mistyped"), output=store.location)

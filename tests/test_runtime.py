@@ -79,14 +79,13 @@ def test_unknown_systems_are_broadcast_only_if_they_are_few(hot_rows, monkeypatc
     assert screened.where(F.col("reason") == validate.UNKNOWN_SYSTEM).count() == 20
 
 
-def test_a_system_with_too_many_rows_loses_its_repeats_before_it_meets_in_one_task(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr("sunledger.sources.store.MAX_ROWS_PER_SYSTEM", 10)
+def test_a_system_loses_its_repeats_before_it_meets_in_one_task(spark, odd_dir):
     outages = reports.outage_runs(spark, odd_dir)
     assert "partial_min_by" in physical_plan(outages).rpartition("Exchange")[2]
     assert_matches_sql(outages, open_duckdb(odd_dir), reports_sql.OUTAGE_RUNS)
 
 
-def test_a_report_scans_only_the_columns_that_it_needs_and_shuffles_them_once(spark, odd_dir):
+def test_a_report_scans_only_the_columns_that_it_needs_and_its_windows_share_a_shuffle(spark, odd_dir):
     plan = physical_plan(reports.rolling_generation(spark, odd_dir))
     assert "ReadSchema: struct<pk:bigint,sid:bigint,gen_date:date,generated_kwh:decimal(18,6)>" in plan
-    assert plan.count("Exchange") == 1
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2

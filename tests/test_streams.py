@@ -1,18 +1,22 @@
 """Streams end in the same state however their input is ordered, repeated or interrupted."""
 
+import datetime
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
+from sunledger.operators.chains import LISTING_SCOPE
 from sunledger.operators.extract import REJECTED_ROWS
+from sunledger.operators.pages import SHREDDED_PAGES, classify, shred
 from sunledger.operators.validate import REJECTED_RECORDS
-from sunledger.queries import streams_sql
-from sunledger.schemas import CRAWL_PAGES, DAILY, SCRAPED_DAYS, SCRAPED_SYSTEMS, STORE_TABLES, SYSTEMS
+from sunledger.queries import extraction, streams_sql
+from sunledger.schemas import CRAWL_PAGES, DAILY, REMOVED, SCRAPED_DAYS, SCRAPED_SYSTEMS, STORE_TABLES, SYSTEMS
 from sunledger.sources.store import Store
 from sunledger.streaming import files, pages, records
 from tests.brute_force import Collector, Crawl
-from tests.tables import assert_same_rows, open_duckdb, read_rows, stop_once_at, to_arrow
+from tests.tables import assert_same_rows, open_duckdb, physical_plan, read_rows, stop_once_at, to_arrow
 
 
 @pytest.fixture
@@ -67,7 +71,7 @@ def test_details_wait_for_their_system(stream_in_disorder, store, odd_dir):
     assert {row.reason for row in rejects} == {"missing_sid", "bad_kind", "short_form", "unknown_country"}
 
 
-def test_pages_wait_for_their_listing_and_their_system(stream_in_disorder, store, odd_dir):
+def test_pages_wait_for_their_listing_and_their_system(spark, stream_in_disorder, store, odd_dir):
     states = stream_in_disorder(pages.keep_store_current, CRAWL_PAGES, DAILY)
     expected = Collector(Crawl(odd_dir), odd_dir).everything()
     for table in STORE_TABLES:
@@ -75,4 +79,30 @@ def test_pages_wait_for_their_listing_and_their_system(stream_in_disorder, store
     first, second, last = ({(row.pk, row.sid, row.gen_date) for row in state} for state in states)
     assert first <= second <= last
     assert {row.owner_sid for row in store.read(pages.WAITING_PAGES).collect()} == {99}
-    assert store.read(REJECTED_ROWS).count() == 11
+    assert_same_rows(store.read(REJECTED_ROWS), extraction.quarantine_pages(spark, odd_dir).collect())
+    assert not store.history(REJECTED_ROWS).where(REMOVED).isEmpty()
+
+
+def test_a_batch_of_pages_reads_no_other_kind_or_crawl(spark, store, odd_dir):
+    store.put(SHREDDED_PAGES, shred(classify(Store(spark, odd_dir).read(CRAWL_PAGES))).distinct())
+    kept = pages.kept_pages(store, spark.createDataFrame([(3, "daily", 1)], LISTING_SCOPE))
+    assert_same_rows(kept.select(*LISTING_SCOPE), [(3, "daily", 1)] * 2)
+    plan = physical_plan(kept)
+    assert re.search(r"PartitionFilters: \[[^\]]*kind#[0-9]+ = daily", plan)
+    assert "GreaterThanOrEqual(crawl_id,3), LessThanOrEqual(crawl_id,3)" in plan
+
+
+def test_totals_are_added_up_only_for_the_touched_days_and_countries(spark, store, odd_dir):
+    days = store.copy_from(Store(spark, odd_dir), [SYSTEMS, DAILY]).live(DAILY)
+    store.put(records.LATEST_READINGS, days.select(*records.LATEST_READINGS.columns))
+    day, home = datetime.date(2021, 1, 3), read_rows(odd_dir, SYSTEMS.name)[0]["country_sid"]
+    totals = records.touched_totals(store, spark.createDataFrame([(0, day)], DAILY.key))
+    assert_same_rows(totals.select(*records.COUNTRY_TOTALS.key), [(home, day)])
+    assert re.search(r"PartitionFilters: \[[^\]]*year#[0-9]+ = 2021", physical_plan(totals))
+
+
+def test_the_keys_of_all_fetches_are_kept_off_the_heap(spark, store, odd_dir):
+    stream = files.replay(Store(spark, odd_dir).read(CRAWL_PAGES), CRAWL_PAGES, batches=1)
+    running = pages.keep_crawl_progress_current(stream, store)
+    running.awaitTermination()
+    assert all("rocksdbPutCount" in state.customMetrics for state in running.lastProgress.stateOperators)
