@@ -13,11 +13,9 @@ from sunledger.schemas import BIGINT, DOUBLE, TEXT, Table
 
 FOLDS = 5
 
-HELD_OUT_ERRORS = Table(
-    "held_out_errors",
-    {"predictor": TEXT, "example_count": BIGINT, "mae_kwh_per_kw": DOUBLE, "rmse_kwh_per_kw": DOUBLE},
-    key=("predictor",),
-)
+_ERROR_COLUMNS = {"predictor": TEXT, "example_count": BIGINT, "mae_kwh_per_kw": DOUBLE, "rmse_kwh_per_kw": DOUBLE}
+DAILY_YIELD_ERRORS = Table("daily_yield_errors", _ERROR_COLUMNS, key=("predictor",))
+FORECAST_ERRORS = Table("forecast_errors", _ERROR_COLUMNS, key=("predictor",))
 
 
 def fold_no() -> Column:
@@ -37,7 +35,7 @@ def daily_examples(days: DataFrame, systems: DataFrame) -> DataFrame:
 
 
 def held_out_errors(predictions: DataFrame, predictors: Mapping[str, str]) -> DataFrame:
-    """One `HELD_OUT_ERRORS` row per named column of predictions. Errors are per kW, so large systems don't dominate."""
+    """One row of errors per named column of predictions. They are per kW, so large systems don't dominate."""
     errors = {name: F.try_divide(F.col(column) - F.col("actual_kwh"), "kw") for name, column in predictors.items()}
     return (
         predictions.select(*named(errors))

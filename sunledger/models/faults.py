@@ -105,3 +105,32 @@ def score_days(days: DataFrame, systems: DataFrame) -> DataFrame:
             lost.alias("lost_kwh"),
         )
     )
+
+
+def check_reports(reports: DataFrame, scored: DataFrame) -> DataFrame:
+    """One row per owner's report, with what `score_days` found from its first to its last date.
+
+    `judged_days` counts the days that could be scored, `fault_days` those with a fault, and `detected`
+    names the commonest. The `status` is `incomplete` if the report covers no days, `no_data` if none
+    could be scored, `confirmed` if at least half of those have a fault, and otherwise `unconfirmed`.
+    """
+    days = scored.where(F.col("fault_score").isNotNull()).withColumnRenamed("sid", "day_sid")
+    covers = (F.col("sid") == F.col("day_sid")) & F.col("gen_date").between(F.col("first_date"), F.col("last_date"))
+    is_complete = (F.col("sid").isNotNull() & (F.col("first_date") <= F.col("last_date"))).eqNullSafe(True)
+    status = (
+        F.when(~is_complete, "incomplete")
+        .when(F.col("judged_days") == 0, "no_data")
+        .when(2 * F.col("fault_days") >= F.col("judged_days"), "confirmed")
+        .otherwise("unconfirmed")
+    )
+    return (
+        reports.join(days.hint("rebalance"), covers, "left")
+        .groupBy(*reports.columns)
+        .agg(
+            F.count("gen_date").alias("judged_days"),
+            F.count("fault").alias("fault_days"),
+            F.mode("fault", deterministic=True).alias("detected"),
+            F.sum("lost_kwh").alias("lost_kwh"),
+        )
+        .withColumn("status", status)
+    )

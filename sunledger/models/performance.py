@@ -6,87 +6,60 @@ putting it in leaves one linear equation per system:
 
     a + (sum over its days of (a - the day's mean a)) = sum over its days of (log yield - the day's mean)
 
-Each country is dealt into blocks of bounded size, and a task solves each block on its own. That is
-already exact for a country of one block and close for the others, which conjugate gradients on Spark
-then bring to the joint minimum. The inverse of the equations' matrix has non-negative rows that sum
-to 1, so no effect is further from the minimum than the largest residual, which is the stopping rule.
+Conjugate gradients solve these over a table with one row per system. Each country takes steps of its
+own length, but all sums are partial aggregates, so no country meets in one task. A country's effects
+add up to zero; keeping the steps so removes the one direction in which they would converge slowly.
+
+The inverse of the equations' matrix has non-negative rows that sum to 1, so no effect is further from
+the minimum than the largest residual, which is the stopping rule.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.operators.rows import join_back
-from sunledger.runtime import checkpoint, materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
+from sunledger.operators.rows import join_back, union_all
+from sunledger.runtime import materialize
 
-READINGS_PER_BLOCK = 2_000_000
 MAX_STEPS = 1_000
 
 _DAY = ["country_sid", "day"]
-_BLOCK_TOLERANCE = 1e-7
+_SYSTEM = ["sid", "country_sid"]
+
 
+def weather_adjusted(days: DataFrame, systems: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per system that shares a day with another of its country: `day_count` and `performance`, 1 being typical.
 
-def weather_adjusted(
-    days: DataFrame, systems: DataFrame, tolerance: float = 0.005, readings_per_block: int = READINGS_PER_BLOCK
-) -> DataFrame:
-    """Per system that shares a day with another of its country: `day_count` and `performance`, 1 being typical."""
-    readings = materialize(
+    The logarithm of `performance` is within `tolerance` of its exact value.
+    """
+    readings = (
         days.where(F.col("efficiency_kwh_per_kw") > 0)
-        .join(systems.select("sid", "country_sid"), "sid")
-        .withColumns({"day": F.unix_date("gen_date"), "log_yield": F.log("efficiency_kwh_per_kw")})
-        .select("sid", *_DAY, "log_yield"),
-        "readings",
+        .join(systems.select(*_SYSTEM), "sid")
+        .select(*_SYSTEM, F.unix_date("gen_date").alias("day"), F.log("efficiency_kwh_per_kw").alias("log_yield"))
     )
-    blocks = readings.groupBy("country_sid").agg(F.ceil(F.count("*") / readings_per_block).alias("blocks"))
-    blocks = materialize(blocks, "blocks")
-    effects = (
-        readings.join(blocks, "country_sid")
-        .withColumn("block", F.pmod(F.xxhash64("sid"), F.col("blocks")))
-        .groupBy("country_sid", "block")
-        .applyInArrow(_solve_block, "sid bigint, country_sid bigint, day_count bigint, effect double")
-    )
-    divided = blocks.where(F.col("blocks") > 1)
-    if not divided.isEmpty():
-        effects = checkpoint(effects)
-        refined = _refine(effects, readings.join(divided, "country_sid", "left_semi"), tolerance)
-        effects = effects.join(divided, "country_sid", "left_anti").unionByName(refined)
-    scored = effects.where(F.col("day_count") > 0)
-    return scored.select("sid", "country_sid", "day_count", F.exp("effect").alias("performance"))
-
-
-def _solve_block(readings: pa.Table) -> pa.Table:
-    """Solve the equations of one block's systems by preconditioned conjugate gradients."""
-    sids, system = np.unique(readings["sid"].to_numpy(), return_inverse=True)
-    _, day, company = np.unique(readings["day"].to_numpy(), return_inverse=True, return_counts=True)
-
-    def lead(values: np.ndarray) -> np.ndarray:
-        return np.bincount(system, values - (np.bincount(day, values) / company)[day])
-
-    diagonal = 1 + np.bincount(system, 1 - 1 / company[day])
-    effect, residual = np.zeros(len(sids)), lead(readings["log_yield"].to_numpy())
-    direction = residual / diagonal
-    while np.abs(residual).max() > _BLOCK_TOLERANCE:
-        image = direction + lead(direction[system])
-        energy = residual @ (residual / diagonal)
-        step = energy / (direction @ image)
-        effect, residual = effect + step * direction, residual - step * image
-        direction = residual / diagonal + direction * (residual @ (residual / diagonal)) / energy
-    day_count = np.bincount(system, company[day] > 1).astype(np.int64)
-    country = pa.repeat(readings["country_sid"][0], len(sids))
-    return pa.table({"sid": sids, "country_sid": country, "day_count": day_count, "effect": effect})
-
-
-def _lead(per_reading: DataFrame, value: str) -> DataFrame:
-    """Per system, `lead`, the sum of the value's excess over each day's mean, and the `days` that it shares."""
-    means = per_reading.groupBy(*_DAY).agg(F.avg(value).alias("mean"), F.count("*").alias("company"))
+    start = _leads(readings, "log_yield").withColumnRenamed("lead", "residual")
+    state = materialize(start.withColumns(dict.fromkeys(["effect", "direction", "image"], F.lit(0.0))), "effects")
+    settled = []
+    for _ in range(MAX_STEPS):
+        unsettled = state.where(F.abs("residual") > tolerance).select("country_sid")
+        settled.append(join_back(state, unsettled.distinct(), "country_sid", "left_anti"))
+        if unsettled.isEmpty():
+            day_count, performance = F.size("days").cast("bigint"), F.exp("effect")
+            return union_all(settled).select(*_SYSTEM, day_count.alias("day_count"), performance.alias("performance"))
+        state = materialize(_with_image(_step(state, tolerance)), "effects")
+    raise RuntimeError(f"the system effects did not settle within {MAX_STEPS} steps")
+
+
+def _leads(readings: DataFrame, value: str, *carried: str) -> DataFrame:
+    """Per system: `lead`, the sum of the value's excess over each day's mean, and the `days` that it shares.
+
+    `diagonal` is the weight of the system's own effect in its equation.
+    """
+    means = readings.groupBy(*_DAY).agg(F.avg(value).alias("mean"), F.count("*").alias("company"))
     return (
-        join_back(per_reading, means.where(F.col("company") > 1), _DAY)
-        .groupBy("sid")
+        join_back(readings, means.where(F.col("company") > 1), _DAY)
+        .groupBy(*_SYSTEM, *carried)
         .agg(
             F.sum(F.col(value) - F.col("mean")).alias("lead"),
             F.collect_list("day").alias("days"),
@@ -95,27 +68,27 @@ def _lead(per_reading: DataFrame, value: str) -> DataFrame:
     )
 
 
-def _refine(start: DataFrame, readings: DataFrame, tolerance: float) -> DataFrame:
-    """The same method as `_solve_block`, over a table with one row per system, stepping each country on its own."""
+def _with_image(state: DataFrame) -> DataFrame:
+    """Add `image`, the left side of each system's equation if the effects were the `direction`."""
+    leads = _leads(state.withColumn("day", F.explode("days")), "direction", "effect", "residual", "direction")
+    return leads.withColumn("image", F.col("direction") + F.col("lead")).drop("lead")
+
+
+def _step(state: DataFrame, tolerance: float) -> DataFrame:
+    """Move the countries that have not settled along their direction, and choose their next one."""
     effect, residual, direction, image, diagonal = map(F.col, ["effect", "residual", "direction", "image", "diagonal"])
-    unexplained = readings.join(start.select("sid", "effect"), "sid").withColumn("rest", F.col("log_yield") - effect)
-    state = start.join(_lead(unexplained, "rest"), "sid").withColumn("residual", F.col("lead") - effect)
-    state = checkpoint(state.withColumn("direction", residual / diagonal).drop("lead", "day_count"))
-    for _ in range(MAX_STEPS):
-        if state.where(F.abs(residual) > tolerance).isEmpty():
-            return state.select("sid", "country_sid", F.size("days").cast("bigint").alias("day_count"), "effect")
-        leads = _lead(state.select("sid", "country_sid", "direction", F.explode("days").alias("day")), "direction")
-        probed = state.join(leads.select("sid", "lead"), "sid")
-        probed = checkpoint(probed.withColumn("image", direction + F.col("lead")))
-        energy = F.sum(residual * residual / diagonal)
-        step = F.try_divide(energy, F.sum(direction * image))
-        overlap, image_energy = F.sum(residual * image / diagonal), F.sum(image * image / diagonal)
-        momentum = F.try_divide(energy - 2 * step * overlap + step * step * image_energy, energy)
-        moves = probed.groupBy("country_sid").agg(step.alias("step"), momentum.alias("momentum"))
-        state = checkpoint(
-            join_back(probed, moves.fillna(0.0), "country_sid")
-            .withColumns({"effect": effect + F.col("step") * direction, "residual": residual - F.col("step") * image})
-            .withColumn("direction", residual / diagonal + F.col("momentum") * direction)
-            .select(*state.columns)
-        )
-    raise RuntimeError(f"the system effects did not settle within {MAX_STEPS} steps")
+    energy = F.sum(residual * residual / diagonal)
+    length = F.coalesce(F.try_divide(energy, F.sum(direction * image)), F.lit(0.0))
+    # What the move leaves of the residuals follows from sums over the present ones, which saves a pass.
+    overlap, image_energy = F.sum(residual * image / diagonal), F.sum(image * image / diagonal)
+    moves = state.groupBy("country_sid").agg(
+        length.alias("length"),
+        F.try_divide(energy - 2 * length * overlap + length * length * image_energy, energy).alias("momentum"),
+        (F.avg(residual / diagonal) - length * F.avg(image / diagonal)).alias("drift"),
+        F.max(F.abs(residual)).alias("worst"),
+    )
+    return (
+        join_back(state, moves.where(F.col("worst") > tolerance), "country_sid")
+        .withColumns({"effect": effect + F.col("length") * direction, "residual": residual - F.col("length") * image})
+        .withColumn("direction", residual / diagonal - F.col("drift") + F.col("momentum") * direction)
+    )

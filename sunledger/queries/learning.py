@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from sunledger.models import design, faults, forecast, orientation, performance, seasons, sky
 from sunledger.models.daily_yield import DailyYieldModel, with_baseline
-from sunledger.models.examples import HELD_OUT_ERRORS, daily_examples, held_out_errors
+from sunledger.models.examples import DAILY_YIELD_ERRORS, FORECAST_ERRORS, daily_examples, held_out_errors
 from sunledger.queries.common import output_store, read_live
 from sunledger.runtime import concurrently, materialize
-from sunledger.schemas import DAILY, EFFICIENCY, GENERATED, MONTHLY, SYSTEMS
+from sunledger.schemas import DAILY, EFFICIENCY, FAULT_REPORTS, GENERATED, MONTHLY, SYSTEMS
 from sunledger.sources.store import read_table
 
 HELD_OUT_FROM = datetime.date(2022, 11, 1)
@@ -30,9 +30,10 @@ def predict_daily_generation(
     training = examples.where(~is_held_out)
     DailyYieldModel.fit(training, systems).save(results)
     predictions = DailyYieldModel.load(results).predict(examples.where(is_held_out), systems)
+    predictions = materialize(predictions, "predictions")
     compared = with_baseline(predictions, training)
     errors = held_out_errors(compared, {"model": "predicted_kwh", "baseline": "baseline_kwh"})
-    results.replace(HELD_OUT_ERRORS, errors)
+    results.replace(DAILY_YIELD_ERRORS, errors)
     return predictions.select("sid", "gen_date", "actual_kwh", "predicted_kwh")
 
 
@@ -48,7 +49,7 @@ def forecast_next_day(
     forecasts = forecast.with_forecast(outlooks.where(is_held_out), model)
     errors = held_out_errors(forecasts, {"model": "forecast_kwh", "baseline": "previous_kwh"})
     save_model = partial(model.save, results, forecast.MODEL_NAME)
-    concurrently(spark, [save_model, partial(results.replace, HELD_OUT_ERRORS, errors)])
+    concurrently(spark, [save_model, partial(results.replace, FORECAST_ERRORS, errors)])
     return forecasts.select("sid", "gen_date", "actual_kwh", "previous_kwh", "forecast_kwh")
 
 
@@ -110,3 +111,8 @@ def detect_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every system-day for outages, failed strings and soiling or shade, and price what they cost."""
     days = read_live(spark, data_dir, DAILY, EFFICIENCY, "conditions")
     return faults.score_days(days, read_table(spark, data_dir, SYSTEMS))
+
+
+def check_fault_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each fault that an owner reported against the faults detected on its days, and price it."""
+    return faults.check_reports(read_table(spark, data_dir, FAULT_REPORTS), detect_faults(spark, data_dir))

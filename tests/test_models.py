@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from sunledger.functions.solar import SKIES
 from sunledger.models import design, faults, forecast, performance, seasons, sky
 from sunledger.models.daily_yield import DailyYieldModel
-from sunledger.models.examples import HELD_OUT_ERRORS, daily_examples
+from sunledger.models.examples import DAILY_YIELD_ERRORS, FORECAST_ERRORS, daily_examples
 from sunledger.models.linear import LinearModel
 from sunledger.queries import learning
 from sunledger.queries.common_sql import LIVE_DAYS, LIVE_MONTHS, LOCATED, SIZED, trim
-from sunledger.schemas import DAILY, SYSTEMS
+from sunledger.schemas import DAILY, FAULT_REPORTS, SYSTEMS
 from sunledger.sources.store import Store
 from tests.tables import assert_matches_sql, assert_same_rows, checks, frame, open_duckdb, read_rows, write_tables
 
@@ -71,7 +71,7 @@ def test_daily_predictions_beat_the_baseline_without_seeing_held_out_figures(spa
     error = np.mean([abs(row.predicted_kwh - row.actual_kwh) / kw for row, kw, _ in rows])
     baseline_error = np.mean([abs(usual - row.actual_kwh / kw) for row, kw, usual in rows])
     assert error <= 0.7 * baseline_error
-    reported = store.read(HELD_OUT_ERRORS).select("predictor", "mae_kwh_per_kw")
+    reported = store.read(DAILY_YIELD_ERRORS).select("predictor", "mae_kwh_per_kw")
     assert_same_rows(reported, [("model", float(error)), ("baseline", float(baseline_error))])
 
     def blank_held_out(row):
@@ -104,7 +104,7 @@ def test_forecasts_beat_persistence_without_seeing_the_future(spark, store, samp
         for name, column in {"model": "forecast_kwh", "baseline": "previous_kwh"}.items()
     }
     assert errors["model"] <= 0.95 * errors["baseline"]
-    assert_same_rows(store.read(HELD_OUT_ERRORS).select("predictor", "rmse_kwh_per_kw"), errors.items())
+    assert_same_rows(store.read(FORECAST_ERRORS).select("predictor", "rmse_kwh_per_kw"), errors.items())
 
     eve = datetime.date(2022, 11, 14)
     tables = Store(spark, sample_dir)
@@ -277,13 +277,13 @@ def assert_near_best(result, folder, tolerance):
 
 @checks(learning.weather_adjusted_performance)
 def test_performance_is_at_the_minimum(result, data_dir):
-    assert_near_best(result, data_dir, 1e-6)
+    assert_near_best(result, data_dir, math.expm1(0.005))
 
 
-def test_countries_split_over_several_tasks_reach_the_same_minimum(spark, sample_dir):
-    tables = Store(spark, sample_dir)
-    split = performance.weather_adjusted(tables.live(DAILY), tables.read(SYSTEMS), readings_per_block=2_000)
-    assert_near_best(split, sample_dir, 0.006)
+def test_a_finer_tolerance_comes_closer_to_the_minimum(spark, odd_dir):
+    tables = Store(spark, odd_dir)
+    closer = performance.weather_adjusted(tables.live(DAILY), tables.read(SYSTEMS), tolerance=1e-7)
+    assert_near_best(closer, odd_dir, 1e-6)
 
 
 @checks(learning.detect_faults)
@@ -322,3 +322,21 @@ def test_planted_faults_are_found_and_healthy_days_are_left_alone(spark, tmp_pat
         assert np.mean(verdicts) >= (0.85 if fault else 0.995), fault
     outage = next(row for row in scored if row.fault == faults.OUTAGE)
     assert outage.lost_kwh == pytest.approx(2 * outage.expected_kwh_per_kw)
+
+
+def test_reports_are_held_against_the_faults_on_their_days(spark):
+    def day(number):
+        return number and datetime.date(2022, 5, number)
+
+    found = {1: None, 2: faults.OUTAGE, 3: faults.OUTAGE, 4: faults.FAILED_STRING, 5: None, 6: None}
+    scored = [(1, day(number), 1.0, fault, 10.0 if fault else None) for number, fault in found.items()]
+    scored = spark.createDataFrame(scored, ["sid", "gen_date", "fault_score", "fault", "lost_kwh"])
+    spells = [(1, 1, 4), (1, 4, 9), (1, 20, 21), (2, 1, 4), (1, 4, 1), (1, 1, None), (None, 1, 4)]
+    reports = [
+        {"report_id": number, "sid": sid, "first_date": day(first), "last_date": day(last)}
+        for number, (sid, first, last) in enumerate(spells)
+    ]
+    checked = faults.check_reports(frame(spark, FAULT_REPORTS, reports), scored)
+    expected = [(0, 4, 3, faults.OUTAGE, 30.0, "confirmed"), (1, 3, 1, faults.FAILED_STRING, 10.0, "unconfirmed")]
+    expected += [(number, 0, 0, None, None, "no_data" if number < 4 else "incomplete") for number in range(2, 7)]
+    assert_same_rows(checked.drop("sid", "first_date", "last_date", "cause"), expected)
