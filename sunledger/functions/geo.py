@@ -65,7 +65,7 @@ def distance_m(first: Column | str, second: Column | str) -> Column:
 
 def cube(position: Column | str, side: Column | float) -> Column:
     """The cube that holds a point, in a grid of cubes with the given side."""
-    return per_axis(lambda axis: F.floor(as_column(position)[axis] / side).cast("int"))
+    return per_axis(lambda axis: F.floor(as_column(position)[axis] / side))
 
 
 def z_order() -> Column:

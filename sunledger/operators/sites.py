@@ -11,25 +11,22 @@ from __future__ import annotations
 import itertools
 import math
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions import geo
 from sunledger.functions.solar import capacity_kw
+from sunledger.operators.graph import connected_components, with_component
 from sunledger.operators.rows import join_back, top_per_group, union_all
-from sunledger.runtime import checkpoint, ship_with_tasks
-
-ship_with_tasks(__name__)
+from sunledger.runtime import checkpoint
 
 LINK_DISTANCE_M = 2_000
 
 # How many of a cube's points are compared directly. Cubes with more are split until that settles it.
 WITNESSES = 32
 
-# Sides, in cubes, of the tiles within which components are joined first. What is left then are only the
-# links across the borders of the largest tiles.
-_TILE_SIDES = (64, 1024)
+# Parts are not split below a micrometre, where the witnesses are as good as any other of their points.
+_SMALLEST_SIDE_M = 1e-6
 
 # With a diagonal as long as a link, a cube can be linked to cubes up to two steps away. Each pair is listed once.
 _FORWARD_STEPS = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
@@ -84,7 +81,7 @@ def _is_linked(link_distance_m: int) -> Column:
 
     witnessed = F.exists("a.witnesses", reaches_b)
     all_compared = (F.size("a.witnesses") == F.col("a.size")) & (F.size("b.witnesses") == F.col("b.size"))
-    too_far = geo.length(gap) > link_distance_m + geo.ROUNDING_MARGIN_M
+    too_far = geo.arc_m(geo.length(gap)) > link_distance_m
     return F.when(too_far, False).when(witnessed, True).when(all_compared, False)
 
 
@@ -106,7 +103,7 @@ def _linked_cubes(points: DataFrame, side: float, link_distance_m: int, witnesse
         judged = checkpoint(pairs.select("left", "right", "part_a", "part_b", verdict))
         found.append(judged.where("linked").select("left", "right"))
         undecided = judged.where(F.col("linked").isNull()).join(found[-1], ["left", "right"], "left_anti")
-        if undecided.isEmpty():
+        if side < _SMALLEST_SIDE_M or undecided.isEmpty():
             return union_all(found).distinct()
         # Split both parts of each undecided pair into their eighths and look again.
         in_doubt = undecided.select(F.explode(F.array("part_a", "part_b")).alias("part")).distinct()
@@ -120,35 +117,8 @@ def _linked_cubes(points: DataFrame, side: float, link_distance_m: int, witnesse
         )
 
 
-def _join_within_tile(links: pa.Table) -> pa.Table:
-    """Each cube of the links, as `left`, with the least cube that they connect it to, as `right`."""
-    parent = {}
-
-    def root(cube: tuple) -> tuple:
-        while parent.setdefault(cube, cube) != cube:
-            parent[cube] = parent[parent[cube]]
-            cube = parent[cube]
-        return cube
-
-    for link in links.to_pylist():
-        low, high = sorted(root(tuple(link[end].values())) for end in ("left", "right"))
-        parent[high] = low
-    cube_type = links.schema.field("left").type
-    return pa.table({"left": pa.array(parent.keys(), cube_type), "right": pa.array(map(root, parent), cube_type)})
-
-
 def _with_component(cubes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each cube's `component`, by joining linked cubes within ever larger tiles."""
-    cubes = cubes.withColumn("component", F.col("cube"))
-    for tile in [*(geo.cube("left", side) for side in _TILE_SIDES), F.lit("globe")]:
-        tiles = links.withColumn("tile", tile).groupBy("tile")
-        per_tile = checkpoint(tiles.applyInArrow(_join_within_tile, links.schema))
-        roots = per_tile.groupBy("left").agg(F.min("right").alias("root"))
-        cubes = cubes.join(roots.toDF("component", "root"), "component", "left")
-        cubes = cubes.withColumn("component", F.coalesce("root", "component")).drop("root")
-        # A cube near a border has a root in several tiles, and so links those roots.
-        across = per_tile.join(roots, "left").where(F.col("root") != F.col("right"))
-        links = across.select(F.col("root").alias("left"), "right").distinct()
-        if links.isEmpty():
-            break
-    return cubes
+    """Add each cube's `component`. A cube goes by its lowest `sid`, so a component goes by the lowest of all."""
+    names = cubes.select("cube", "sid")
+    edges = links.join(names.toDF("left", "one"), "left").join(names.toDF("right", "other"), "right")
+    return with_component(cubes, "sid", connected_components(edges.select("one", "other")))

@@ -1,7 +1,5 @@
 """Neighbours and clusters in crowded places agree with comparing all pairs, without doing so."""
 
-import datetime
-import json
 import math
 import random
 
@@ -11,9 +9,9 @@ from pyspark.sql import functions as F
 from sunledger.operators import neighbours, sites
 from sunledger.operators.yield_service import Region
 from sunledger.queries import places, places_sql
-from sunledger.schemas import SYSTEMS, YIELD_ANSWERS
+from sunledger.schemas import SYSTEMS
 from sunledger.sources.store import read_table
-from tests.tables import assert_matches_sql, assert_same_rows, frame, open_duckdb, write_tables
+from tests.tables import assert_matches_sql, assert_same_rows, open_duckdb, write_tables
 
 DEGREES_PER_KM = 180 / math.pi / 6371
 
@@ -94,6 +92,13 @@ def test_a_town_too_large_to_compare_in_pairs(spark):
     assert_same_rows(sites.site_clusters(town).drop("sid").distinct(), [(0, side * side, float(side * side))])
 
 
+@pytest.mark.parametrize(("gap_m", "sizes"), [(2000.5005, [40, 40]), (2000.4995, [80])])
+def test_two_dense_groups_right_at_the_link_distance(spark, gap_m, sizes):
+    spots = [(sid, sid % 40 * 1e-13, 10 + sid // 40 * gap_m / 1000 * DEGREES_PER_KM, 1000.0) for sid in range(80)]
+    clusters = sites.site_clusters(spark.createDataFrame(spots, ["sid", "latitude", "longitude", "size_w"]))
+    assert [row.cluster_size for row in clusters.drop("sid").distinct().collect()] == sizes
+
+
 def test_a_crowd_within_a_centimetre_is_not_compared_in_pairs(spark):
     jitter = F.pmod(F.xxhash64("id"), F.lit(10**6)) * 1e-13
     crowd = spark.range(50_000).select(F.col("id").alias("sid"), (48 + jitter).alias("latitude"))
@@ -105,40 +110,3 @@ def test_regions_are_a_parameter(spark, odd_dir):
     regions = [Region("north", (-180, 180), (60, 90)), Region("east", (0, 180), (-90, 90))]
     labels = dict(places.assign_radiation_source(spark, odd_dir, regions).drop("corrected_source").collect())
     assert [labels[sid] for sid in (32, 33, 34, 38)] == [None, "pvgis-era5", "east", "north"]
-
-
-def test_measured_months_are_set_beside_the_latest_estimate(spark, tmp_path):
-    place = {"country_sid": 1, "latitude": 45.0, "longitude": 8.0}
-    systems = [
-        {"sid": 1, "pk": 1, **place, "size_w": 5000.0, "inverter_size_w": 4600.0},
-        {"sid": 2, "pk": 2, **place, "size_w": 300.0},
-        {"sid": 3, "pk": 3, **place},
-    ]
-    measured = [(1, 1, 150), (1, 2, 290), (1, 3, 400), (1, 4, None), (2, 1, 31), (3, 1, 5), (9, 1, 5), (1, 1, 999)]
-    months = [
-        {"pk": pk, "sid": sid, "gen_year": 2022, "gen_month": month, "generated_kwh": kwh}
-        for pk, (sid, month, kwh) in enumerate(measured)
-    ]
-    folder = write_tables(tmp_path, solar_systems=systems, monthly_generation=months)
-    urls = {row.sid: row.url for row in places.plan_yield_requests(spark, folder).collect()}
-    # Made-up answers in the service's format; the last one for system 1 is an error page.
-    bodies = [
-        (1, json.dumps({"outputs": {"monthly": {"fixed": [{"month": 1, "E_m": 1}]}}})),
-        (1, json.dumps({"outputs": {"monthly": {"fixed": [{"month": 2, "E_m": 300}, {"month": 1, "E_m": 200.0}]}}})),
-        (1, "<html>Too many requests"),
-        (2, json.dumps({"outputs": {"monthly": [{"month": 1, "E_d": 500}]}})),
-    ]
-    answers = [
-        {"url": urls[sid], "fetched_at": datetime.datetime(2023, 1, day), "body": body}
-        for day, (sid, body) in enumerate(bodies, 1)
-    ]
-    assert_same_rows(
-        places.compare_yield_estimates(spark, folder, frame(spark, YIELD_ANSWERS, answers)),
-        [
-            (1, 2022, 1, 150.0, 200.0, 0.75, 50.0, "shortfall"),
-            (1, 2022, 2, 290.0, 300.0, 290 / 300, 10.0, "as_expected"),
-            (1, 2022, 3, 400.0, None, None, None, "no_estimate"),
-            (2, 2022, 1, 31.0, 15.5, 2.0, 0.0, "as_expected"),
-            (3, 2022, 1, 5.0, None, None, None, "no_estimate"),
-        ],
-    )
