@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sunledger.functions.text import as_column
+from sunledger.schemas import TOTAL
 
 
 def finite(number: Column | str) -> Column:
@@ -23,3 +24,10 @@ def positive(number: Column | str) -> Column:
 def exact_mean(measure: Column | str) -> Column:
     """The mean of a decimal column as a double, summed exactly and not rounded to a decimal scale."""
     return F.try_divide(F.sum(measure).cast("double"), F.count(measure))
+
+
+def exact_total(measures: Column | str) -> Column:
+    """The sum of an array of decimals, skipping nulls; null if it has no value."""
+    values = F.array_compact(measures)
+    total = F.aggregate(values, F.lit(0).cast(TOTAL), lambda so_far, value: (so_far + value).cast(TOTAL))
+    return F.when(F.size(values) > 0, total)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from sunledger.functions import solar
 from sunledger.functions.numeric import finite
 from sunledger.functions.text import plain_decimal
-from sunledger.operators.rows import join_back, named
+from sunledger.operators.rows import join_back, named, with_computed_once
+from sunledger.schemas import BIGINT, INT, MEASURE, Table
 
 SERVICE_URL = "https://yield.example/api/"
 
@@ -42,11 +43,18 @@ WORLDWIDE_SOURCE = "pvgis-era5"
 # The service's endpoints for systems with and without an inverter.
 GRID_ENDPOINT, OFF_GRID_ENDPOINT = "PVcalc", "SHScalc"
 
-# The parts of the service's JSON answers that are used: kWh per month, and Wh per day off the grid.
-_GRID_ANSWER = "outputs struct<monthly: struct<fixed: array<struct<month: int, E_m: double>>>>"
-_OFF_GRID_ANSWER = "outputs struct<monthly: array<struct<month: int, E_d: double>>>"
+# Where each endpoint's JSON answer lists the months, and the member with the yield: kWh per month with an
+# inverter, and Wh per day without one. The service describes a year without a leap day.
+_MONTH_LISTS = {GRID_ENDPOINT: ("$.outputs.monthly.fixed", "$.E_m"), OFF_GRID_ENDPOINT: ("$.outputs.monthly", "$.E_d")}
+_YIELD_LIMIT = 10**11
 _DAYS_IN_MONTH = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 
+EXPECTED_YIELDS = Table(
+    "expected_yields",
+    {"sid": BIGINT, "gen_month": INT, "expected_kwh": MEASURE, "answer_id": BIGINT},
+    key=("sid", "gen_month"),
+)
+
 
 def radiation_source(regions: Sequence[Region] = DEFAULT_REGIONS, elsewhere: str = WORLDWIDE_SOURCE) -> Column:
     """The dataset of the first region that contains a system; null without finite coordinates."""
@@ -84,42 +92,75 @@ def yield_requests(
     return systems.withColumns(choices).select("sid", *choices, F.when(can_ask, url).alias("url"))
 
 
-def _of_month(twelve_values: Column, month: Column) -> Column:
-    return F.when(month.between(1, 12), F.element_at(twelve_values, month))
+def _json_document(body: Column) -> Column:
+    """The body as a variant, or null if it isn't JSON. Spark ignores what follows a value, but not within an array."""
+    closed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(', "end"]'))).try_cast("array<variant>")
+    is_whole = (F.size(closed) == 2) & (F.get(closed, 1).cast("string") == "end")
+    return F.when(is_whole, F.get(closed, 0))
+
+
+def _month_entries(document: Column, endpoint: str) -> Column:
+    """The `month` and the `kwh` of each entry of a month list, each null if it isn't what it should be."""
+    list_path, yield_path = _MONTH_LISTS[endpoint]
 
+    def read(entry: Column) -> Column:
+        month, value = (F.try_variant_get(entry, path, "variant") for path in ("$.month", yield_path))
+        month = F.when(F.schema_of_variant(month) == "BIGINT", month.try_cast("tinyint")).cast("int")
+        exact = value.try_cast("decimal(30,18)")
+        is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+        kwh = F.when(is_number & (value.try_cast("double") >= 0) & (exact < _YIELD_LIMIT), exact)
+        if endpoint == OFF_GRID_ENDPOINT:
+            kwh *= (F.get(F.lit(_DAYS_IN_MONTH), month - 1) / 1000).cast("decimal(3,3)")
+        return F.struct(month.alias("month"), kwh.cast(MEASURE).alias("kwh"))
 
-def monthly_estimates(answers: DataFrame) -> DataFrame:
-    """Read the service's answers (`url`, `fetched_at`, JSON `body`) into `url` and `expected_kwh` per month.
+    return F.transform(F.try_variant_get(document, list_path, "array<variant>"), read)
 
-    `expected_kwh` is an array of twelve values. The latest answer that has any estimate counts.
+
+def estimates(answers: DataFrame) -> DataFrame:
+    """Per `url`: `answer_count`, `usable_count`, and the newest usable `answer_id` with its twelve `expected_kwh`.
+
+    An answer is usable if it is JSON that lists each month once, with a yield that is a number and not negative.
     """
-    grid = F.from_json("body", _GRID_ANSWER)["outputs"]["monthly"]["fixed"]
-    off_grid = F.transform(
-        F.from_json("body", _OFF_GRID_ANSWER)["outputs"]["monthly"],
-        lambda entry: F.struct(
-            entry["month"].alias("month"),
-            (entry["E_d"] * _of_month(F.lit(_DAYS_IN_MONTH), entry["month"]) / 1000).alias("E_m"),
-        ),
+    endpoint = F.substring_index(F.substring_index("url", "?", 1), "/", -1)
+    listed = [F.when(endpoint == name, _month_entries(F.col("document"), name)) for name in _MONTH_LISTS]
+    parsed = with_computed_once(answers, "document", _json_document(F.col("body")))
+    parsed = with_computed_once(parsed, "entries", F.sort_array(F.coalesce(*listed)))
+    is_usable = (F.col("entries.month") == F.lit(list(range(1, 13)))) & F.forall("entries.kwh", F.isnotnull)
+    newest = F.max(F.when(is_usable, F.struct("fetched_at", "answer_id", F.col("entries.kwh").alias("expected_kwh"))))
+    return parsed.groupBy("url").agg(
+        F.count("*").alias("answer_count"),
+        F.count_if(is_usable).alias("usable_count"),
+        *[newest[name].alias(name) for name in ("answer_id", "expected_kwh")],
     )
-    is_grid = F.substring_index("url", "?", 1).endswith(GRID_ENDPOINT)
-    entries = answers.select("url", "fetched_at", F.when(is_grid, grid).otherwise(off_grid).alias("entries"))
-    latest = F.max(F.when(F.size("entries") > 0, F.struct("fetched_at", "entries")))["entries"]
-    by_month = F.transform(
-        F.sequence(F.lit(1), F.lit(12)),
-        lambda month: F.get(F.filter("entries", lambda entry: entry["month"] == month), 0)["E_m"],
+
+
+def answered_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each system's `sid` and `url` with that url's `estimates`, and a `status` that says what is left to do.
+
+    It is `no_request` without a url, `unasked` without an answer, `unusable` without a usable one, else `loaded`.
+    """
+    status = (
+        F.when(F.col("url").isNull(), "no_request")
+        .when(F.col("answer_count") == 0, "unasked")
+        .when(F.col("usable_count") == 0, "unusable")
+        .otherwise("loaded")
     )
-    return entries.groupBy("url").agg(latest.alias("entries")).select("url", by_month.alias("expected_kwh"))
+    answered = join_back(requests.select("sid", "url"), estimates(answers), "url", "left")
+    return answered.fillna(0, ["answer_count", "usable_count"]).withColumn("status", status)
 
 
-def compare_with_estimates(
-    months: DataFrame, requests: DataFrame, estimates: DataFrame, shortfall_below: float = 0.8
-) -> DataFrame:
-    """Set the expected yield beside each live, measured month of the systems that have a request.
+def expected_yields(answered: DataFrame) -> DataFrame:
+    """The `EXPECTED_YIELDS` rows of the `answered_requests` that are loaded."""
+    months = answered.select("sid", F.posexplode("expected_kwh").alias("gen_month", "expected_kwh"), "answer_id")
+    return months.withColumn("gen_month", F.col("gen_month") + 1)
+
+
+def compare_with_estimates(months: DataFrame, answered: DataFrame, shortfall_below: float = 0.8) -> DataFrame:
+    """Set the expected yield beside each live, measured month of the systems among the `answered_requests`.
 
     The `status` is `shortfall` below the given share of the estimate, otherwise `as_expected`, and
     `no_estimate` if the service gave none or could not be asked.
     """
-    answered = join_back(requests, estimates, "url").select("sid", "expected_kwh")
     measured, expected = F.col("measured_kwh"), F.col("expected_kwh")
     status = F.when(expected.isNull(), "no_estimate").when(measured < shortfall_below * expected, "shortfall")
     comparison = {
@@ -129,8 +170,8 @@ def compare_with_estimates(
     }
     return (
         months.where(F.col("generated_kwh").isNotNull())
-        .join(requests.select("sid").join(answered, "sid", "left"), "sid")
+        .join(answered.select("sid", "expected_kwh"), "sid")
         .withColumn("measured_kwh", F.col("generated_kwh").cast("double"))
-        .withColumn("expected_kwh", _of_month(expected, F.col("gen_month")))
+        .withColumn("expected_kwh", F.get(expected, F.try_subtract("gen_month", F.lit(1))).cast("double"))
         .select("sid", "gen_year", "gen_month", measured, expected, *named(comparison))
     )

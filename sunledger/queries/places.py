@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.functions.numeric import exact_total
 from sunledger.operators import neighbours, sites, yield_service
-from sunledger.queries.common import read_live
+from sunledger.queries.common import output_store, read_live
+from sunledger.runtime import materialize
 from sunledger.schemas import DAILY, EFFICIENCY, GENERATED, MONTHLY, SYSTEMS, YIELD_ANSWERS
 from sunledger.sources.store import read_table
 
@@ -28,14 +30,27 @@ def plan_yield_requests(spark: SparkSession, data_dir: str, service_url: str = y
     return yield_service.yield_requests(read_table(spark, data_dir, SYSTEMS), service_url)
 
 
+def _answered_requests(spark: SparkSession, data_dir: str, service_url: str) -> DataFrame:
+    requests = plan_yield_requests(spark, data_dir, service_url)
+    return yield_service.answered_requests(requests, read_table(spark, data_dir, YIELD_ANSWERS))
+
+
+def ingest_yield_answers(
+    spark: SparkSession, data_dir: str, output: str | None = None, service_url: str = yield_service.SERVICE_URL
+) -> DataFrame:
+    """Write each system's expected kWh per month from the service's answers, and show which are still to be asked."""
+    answered = materialize(_answered_requests(spark, data_dir, service_url), "answered-requests")
+    output_store(spark, output).replace(yield_service.EXPECTED_YIELDS, yield_service.expected_yields(answered))
+    yearly = exact_total("expected_kwh").cast("double").alias("yearly_kwh")
+    return answered.select("sid", "url", "status", "answer_count", "usable_count", "answer_id", yearly)
+
+
 def compare_yield_estimates(
-    spark: SparkSession, data_dir: str, answers: DataFrame | None = None, service_url: str = yield_service.SERVICE_URL
+    spark: SparkSession, data_dir: str, service_url: str = yield_service.SERVICE_URL
 ) -> DataFrame:
-    """Show each measured month beside the yield service's estimate, from `answers` or the `yield_answers` table."""
-    answers = read_table(spark, data_dir, YIELD_ANSWERS) if answers is None else answers
-    requests = plan_yield_requests(spark, data_dir, service_url)
+    """Show each measured month beside the estimate in the yield service's newest usable answer."""
     months = read_live(spark, data_dir, MONTHLY, GENERATED)
-    return yield_service.compare_with_estimates(months, requests, yield_service.monthly_estimates(answers))
+    return yield_service.compare_with_estimates(months, _answered_requests(spark, data_dir, service_url))
 
 
 def nearest_systems(
