@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.text import as_column
 from sunledger.operators import merge
-from sunledger.operators.rows import all_of, first_per_key, having_parent, join_null_safe, named
-from sunledger.runtime import checkpoint, is_broadcastable
-from sunledger.schemas import Table, require_known
+from sunledger.operators.rows import all_of, first_per_key, having_parent, join_null_safe, named, union_all
+from sunledger.runtime import MAX_BROADCAST_KEYS, checkpoint, is_broadcastable
+from sunledger.schemas import COUNTRIES, STORE_TABLES, SYSTEMS, Table, require_known, struct_of
 
 COMPARISONS = {
     "eq": operator.eq,
@@ -25,6 +25,19 @@ COMPARISONS = {
 
 FOUND, MISSING, AMBIGUOUS, CREATED, REFUSED = "found", "missing", "ambiguous", "created", "refused"
 
+BY_PK, BY_NAME = "by_pk", "by_name"
+
+# For each kind of lookup, the tables that allow it and the column that it compares.
+LOOKUP_COLUMNS = {
+    BY_PK: {table.name: "pk" for table in STORE_TABLES},
+    BY_NAME: {COUNTRIES.name: "country_name", SYSTEMS.name: "system_name"},
+}
+
+# The columns of a lookup that names its own table. What is asked is text, even if it is a pk.
+QUESTION = ("table_name", "kind", "asked")
+
+_ANY_ROW = {name: kind for table in STORE_TABLES for name, kind in table.columns.items()}
+
 
 def _compare(column: str, comparison: str, value: object) -> Column:
     if value is None and comparison in ("eq", "ne"):
@@ -67,9 +80,40 @@ def _matches(rows: DataFrame, match: Sequence[str], answer: Column) -> DataFrame
 def resolve_names(requests: DataFrame, rows: DataFrame, name_column: str) -> DataFrame:
     """Each request with the `status`, `match_count` and, unless it is missing or ambiguous, `sid` of its exact name."""
     answered = join_null_safe(requests, _matches(rows, [name_column], F.col("sid")), [name_column], "left")
+    return answered.select(*requests.columns, *_verdict("sid"))
+
+
+def _verdict(answer_name: str) -> list[Column]:
     count = F.coalesce("match_count", F.lit(0))
     status = F.when(count == 0, MISSING).when(count == 1, FOUND).otherwise(AMBIGUOUS)
-    return answered.select(*requests.columns, *named({"status": status, "match_count": count, "sid": F.col("answer")}))
+    return named({"status": status, "match_count": count, answer_name: F.col("answer")})
+
+
+def lookup_column(table_name: str, kind: str) -> str:
+    """The column that a lookup compares. An unknown table, or a name asked of a table without names, is an error."""
+    require_known("kind of lookup", [kind], LOOKUP_COLUMNS)
+    require_known(f"table for a lookup {kind}", [table_name], LOOKUP_COLUMNS[kind])
+    return LOOKUP_COLUMNS[kind][table_name]
+
+
+def answer_mixed(lookups: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
+    """Each distinct `QUESTION` with its `status`, `match_count` and, if just one matches, the whole `row`.
+
+    `row` has the columns of all six tables, null where the asked one lacks them. `read` gives a table by
+    name; only the tables that are asked are read, once for each kind. A question for null is dropped.
+    """
+    questions = checkpoint(lookups.select(*QUESTION).where(F.col("asked").isNotNull()).distinct())
+    most_targets = sum(map(len, LOOKUP_COLUMNS.values()))
+    found = [questions.limit(0).withColumn("row", F.lit(None).cast(struct_of(_ANY_ROW)))]
+    for table_name, kind, count in questions.groupBy("table_name", "kind").count().take(most_targets + 1):
+        column, rows = lookup_column(table_name, kind), read(table_name)
+        own = questions.where((F.col("table_name") == table_name) & (F.col("kind") == kind))
+        own = own.withColumn(column, F.col("asked").try_cast(_ANY_ROW[column]))
+        row = [name if name in rows.columns else F.lit(None).cast(of).alias(name) for name, of in _ANY_ROW.items()]
+        matching = rows.join(F.broadcast(own) if count <= MAX_BROADCAST_KEYS else own, column)
+        found.append(matching.select(*QUESTION, F.struct(*row).alias("row")))
+    matches = _matches(union_all(found), QUESTION, F.col("row"))
+    return questions.join(matches, list(QUESTION), "left").select(*QUESTION, *_verdict("row"))
 
 
 def decide_get_or_create(

@@ -13,8 +13,6 @@ from sunledger.operators.rows import oversized_groups, union_all
 from sunledger.runtime import concurrently, materialize
 from sunledger.schemas import Table
 
-MAX_CHILDREN_PER_RECORD = 100_000
-
 
 def with_parent(children: DataFrame, column: str, parents: DataFrame, name: str, how: str = "left") -> DataFrame:
     """Each child with the whole parent row whose sid is in `column`, as the struct `name`; null for an orphan."""
@@ -25,14 +23,21 @@ def with_parent(children: DataFrame, column: str, parents: DataFrame, name: str,
 def with_children(
     parents: DataFrame,
     children: Mapping[str, tuple[Table, DataFrame]],
-    max_children: int = MAX_CHILDREN_PER_RECORD,
+    children_per_record: int | None = None,
 ) -> DataFrame:
     """Each parent with one list of whole rows per entry of `children`, in order of natural key, then pk.
 
-    A parent without children has an empty list, and children without a parent appear nowhere. A
-    parent is normally one record, with `part` 0. Longer lists than `max_children` would not fit a
-    task, so they continue, in order, in further records of the parent with `part` 1, 2 and so on.
+    A parent without children has an empty list, and children without a parent appear nowhere. A parent
+    is one record, which must fit a task. For larger ones, ask for `children_per_record`: the lists then
+    continue, in order, in further records of the parent, which a column `part` numbers from 0.
     """
+    nested = _in_parts(parents, children, children_per_record)
+    return nested if children_per_record else nested.drop("part")
+
+
+def _in_parts(
+    parents: DataFrame, children: Mapping[str, tuple[Table, DataFrame]], max_children: int | None
+) -> DataFrame:
     names = list(children)
     if not names:
         return parents.withColumn("part", F.lit(0))
@@ -44,7 +49,7 @@ def with_children(
     return parents.join(lists, "sid", "left").withColumns({"part": F.coalesce("part", F.lit(0)), **filled})
 
 
-def _child_rows(name: str, table: Table, rows: DataFrame, max_children: int) -> DataFrame:
+def _child_rows(name: str, table: Table, rows: DataFrame, max_children: int | None) -> DataFrame:
     """Children as their parent's `sid`, their `part` and a struct `name` that sorts in list order."""
     order = [column for column in (*table.key, "pk") if column != table.parent_column]
     sortable = F.struct(*order, F.struct(*rows.columns).alias("row"))
@@ -52,9 +57,8 @@ def _child_rows(name: str, table: Table, rows: DataFrame, max_children: int) ->
     return parts.select(F.col(table.parent_column).alias("sid"), "part", sortable.alias(name))
 
 
-def _with_part(rows: DataFrame, parent_column: str, order: Sequence[str], max_children: int) -> DataFrame:
-    oversized = oversized_groups(rows, [parent_column], max_children)
-    if oversized.isEmpty():
+def _with_part(rows: DataFrame, parent_column: str, order: Sequence[str], max_children: int | None) -> DataFrame:
+    if not max_children or (oversized := oversized_groups(rows, [parent_column], max_children)).isEmpty():
         return rows.withColumn("part", F.lit(0))
     oversized = materialize(oversized, "oversized")
     numbered = with_position(rows.join(oversized, parent_column, "left_semi"), [parent_column], order)

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.functions.numeric import exact_total
 from sunledger.operators import lookups
 from sunledger.operators.relations import with_children, with_parent
 from sunledger.operators.rows import decimals_as_doubles, named, union_all
 from sunledger.plans.upsert import get_or_create
 from sunledger.queries.common import output_store, working_store
+from sunledger.queries.storage import read_country_list
 from sunledger.schemas import (
     COUNTRIES,
     DAILY,
@@ -20,7 +23,6 @@ from sunledger.schemas import (
     LOOKUP_REQUESTS,
     SERIES,
     SYSTEMS,
-    TOTAL,
     Table,
     require_known,
 )
@@ -68,16 +70,42 @@ def _requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, LOOKUP_REQUESTS).where(F.col("kind") == kind)
 
 
-def lookup_by_pk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request for a daily row by its pk, including those that find nothing."""
-    requests = _requests(spark, data_dir, "by_pk").select("request_id", "daily_pk")
-    return decimals_as_doubles(lookups.by_pk(requests, "daily_pk", read_table(spark, data_dir, DAILY)))
+def lookup_by_pk(spark: SparkSession, data_dir: str, table: str = DAILY.name) -> DataFrame:
+    """Answer every request for a table's row by its pk, including those that find nothing."""
+    requests = _requests(spark, data_dir, lookups.BY_PK).select("request_id", "daily_pk")
+    require_known("table", [table], lookups.LOOKUP_COLUMNS[lookups.BY_PK])
+    return decimals_as_doubles(lookups.by_pk(requests, "daily_pk", read_table(spark, data_dir, table)))
 
 
-def resolve_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request for a system's sid by its name; a shared name is reported, never guessed."""
-    requests = _requests(spark, data_dir, "by_name").select("request_id", "system_name")
-    return lookups.resolve_names(requests, read_table(spark, data_dir, SYSTEMS), "system_name")
+def resolve_names(spark: SparkSession, data_dir: str, table: str = SYSTEMS.name) -> DataFrame:
+    """Answer every request for a system's or country's sid by its name; a shared name is reported, never guessed."""
+    requests = _requests(spark, data_dir, lookups.BY_NAME).select("request_id", "system_name")
+    name = F.col(lookups.lookup_column(table, lookups.BY_NAME)).alias("system_name")
+    return lookups.resolve_names(requests, read_table(spark, data_dir, table).select("sid", name), "system_name")
+
+
+def lookup_any_table(spark: SparkSession, data_dir: str, asked: Sequence[Sequence[object]] | None = None) -> DataFrame:
+    """Answer lookups by pk or name that each name their table, such as `[["countries", "by_name", "Chile"]]`.
+
+    Without `asked`, every requested pk is looked up in all six tables, and every requested name and
+    every name on the country list in both tables that have names.
+    """
+    if asked is None:
+        listed = read_country_list(spark, data_dir).select("country_name")
+        values = {
+            lookups.BY_PK: _requests(spark, data_dir, lookups.BY_PK).select(F.col("daily_pk").cast("string")),
+            lookups.BY_NAME: _requests(spark, data_dir, lookups.BY_NAME).select("system_name").union(listed),
+        }
+        batch = union_all(
+            rows.select(F.explode(F.lit(list(lookups.LOOKUP_COLUMNS[kind]))), F.lit(kind), "*").toDF(*lookups.QUESTION)
+            for kind, rows in values.items()
+        )
+    else:
+        batch = spark.createDataFrame(asked, ", ".join(f"{name} string" for name in lookups.QUESTION))
+    answers = lookups.answer_mixed(batch, partial(read_table, spark, data_dir))
+    name = F.coalesce("row.country_name", "row.system_name").alias("row_name")
+    shown = answers.select(*lookups.QUESTION, "status", "match_count", "row.pk", "row.sid", name, "row.generated_kwh")
+    return decimals_as_doubles(shown)
 
 
 def get_or_create_systems(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -109,30 +137,30 @@ def series_with_system(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_dataset(nested: DataFrame, name: str, output: str | None) -> DataFrame:
-    table = Table(name, {field.name: field.dataType for field in nested.schema}, key=("sid", "part"))
+    table = Table(name, {field.name: field.dataType for field in nested.schema}, key=("sid",))
     store = output_store(nested.sparkSession, output)
     store.replace(table, nested)
     return store.read(table)
 
 
-def _joined_over_parts(numbers: str) -> Column:
-    """The numbers in the lists of all a parent's records, in order, joined by commas."""
-    text = F.when(F.size(numbers) > 0, F.array_join(F.col(numbers).cast("array<string>"), ","))
-    return F.array_join(F.sort_array(F.collect_list(F.struct("part", text.alias("text"))))["text"], ",")
+def _length(values: str) -> Column:
+    return F.size(values).cast("bigint")
+
+
+def _joined(numbers: str) -> Column:
+    return F.array_join(F.col(numbers).cast("array<string>"), ",")
 
 
 def countries_with_systems(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every country with its systems nested inside, for modelling, and summarise each country's list."""
     children = {"systems": (SYSTEMS, read_table(spark, data_dir, SYSTEMS))}
     nested = with_children(read_table(spark, data_dir, COUNTRIES), children)
-    return (
-        _write_dataset(nested, "countries_with_systems", output)
-        .groupBy("sid", "country_name")
-        .agg(
-            F.sum(F.size("systems.sid")).alias("system_count"),
-            _joined_over_parts("systems.sid").alias("system_sids"),
-            F.min_by(F.get("systems.system_name", 0), "part").alias("first_system_name"),
-        )
+    return _write_dataset(nested, "countries_with_systems", output).select(
+        "sid",
+        "country_name",
+        _length("systems.sid").alias("system_count"),
+        _joined("systems.sid").alias("system_sids"),
+        F.get("systems.system_name", 0).alias("first_system_name"),
     )
 
 
@@ -143,15 +171,11 @@ def systems_with_series(
     require_known("series", series, SERIES)
     children = {grain: (SERIES[grain], read_table(spark, data_dir, SERIES[grain])) for grain in series}
     nested = with_children(read_table(spark, data_dir, SYSTEMS), children)
-    dataset = _write_dataset(nested, "systems_with_series", output)
-    if not series:
-        return dataset.select("sid", "system_name")
     summary = {
-        **{f"{grain}_rows": F.sum(F.size(f"{grain}.pk")) for grain in series},
-        **{f"{grain}_pks": _joined_over_parts(f"{grain}.pk") for grain in series},
+        **{f"{grain}_rows": _length(f"{grain}.pk") for grain in series},
+        **{f"{grain}_pks": _joined(f"{grain}.pk") for grain in series},
     }
     if "daily" in series:
-        values = F.array_compact("daily.generated_kwh")
-        total = F.aggregate(values, F.lit(0).cast(TOTAL), lambda so_far, value: (so_far + value).cast(TOTAL))
-        summary["daily_kwh"] = F.sum(F.when(F.size(values) > 0, total))
-    return decimals_as_doubles(dataset.groupBy("sid", "system_name").agg(*named(summary)))
+        summary["daily_kwh"] = exact_total("daily.generated_kwh")
+    dataset = _write_dataset(nested, "systems_with_series", output)
+    return decimals_as_doubles(dataset.select("sid", "system_name", *named(summary)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from sunledger.queries.common_sql import DAILY_MEASURES, ENERGY_MEASURES, SERIES_KEYS
+from sunledger.queries.storage_sql import READ_COUNTRY_LIST
 from sunledger.schemas import SERIES
 
 _ALL_SERIES = " UNION ALL BY NAME ".join(f"SELECT '{table}' AS table_name, * FROM {table}" for table in SERIES_KEYS)
@@ -89,3 +90,25 @@ SELECT sid, system_name,
     daily.kwh::DOUBLE AS daily_kwh
 FROM solar_systems {_SERIES_LISTS}
 """
+
+LOOKUP_ANY_TABLE = f"""
+WITH stored AS (
+    SELECT table_name, pk, sid, NULL AS row_name, generated_kwh FROM ({_ALL_SERIES})
+    UNION ALL SELECT 'countries', pk, sid, country_name, NULL FROM countries
+    UNION ALL SELECT 'solar_systems', pk, sid, system_name, NULL FROM solar_systems
+), findable AS (
+    SELECT 'by_pk' AS kind, pk::VARCHAR AS asked, * FROM stored UNION ALL SELECT 'by_name', row_name, * FROM stored
+), questions AS (
+    SELECT unnest({["countries", "solar_systems", *SERIES_KEYS]}) AS table_name, kind, daily_pk::VARCHAR AS asked
+    FROM lookup_requests WHERE kind = 'by_pk'
+    UNION SELECT unnest(['countries', 'solar_systems']), kind, system_name FROM lookup_requests WHERE kind = 'by_name'
+    UNION SELECT unnest(['countries', 'solar_systems']), 'by_name', country_name FROM ({READ_COUNTRY_LIST})
+)
+SELECT table_name, kind, asked,
+    CASE count(pk) WHEN 0 THEN 'missing' WHEN 1 THEN 'found' ELSE 'ambiguous' END AS status, count(pk) AS match_count,
+    if(match_count = 1, min(pk), NULL) AS pk, if(match_count = 1, min(sid), NULL) AS sid,
+    if(match_count = 1, min(row_name), NULL) AS row_name,
+    if(match_count = 1, min(generated_kwh), NULL)::DOUBLE AS generated_kwh
+FROM questions LEFT JOIN findable USING (table_name, kind, asked)
+WHERE asked IS NOT NULL GROUP BY table_name, kind, asked
+"""

@@ -8,7 +8,7 @@ from sunledger.plans.upsert import get_or_create
 from sunledger.queries import access, crawl
 from sunledger.schemas import COUNTRIES, DAILY, SYSTEMS, YEARLY
 from sunledger.sources.store import Store, read_table
-from tests.tables import assert_same_rows, frame, physical_plan, read_rows
+from tests.tables import assert_same_rows, frame, physical_plan, read_rows, write_tables
 
 
 @pytest.fixture
@@ -76,10 +76,11 @@ def test_created_systems_are_stored_and_found_the_next_time(spark, store, odd_di
     assert created and {(row.request_id, "found", row.sid, row.id) for row in created} <= again
 
 
-def test_long_lists_continue_in_further_records(spark, odd_dir):
+def test_long_lists_continue_in_further_records_on_request(spark, odd_dir):
     tables = Store(spark, odd_dir)
     children = {"daily": (DAILY, tables.read(DAILY)), "yearly": (YEARLY, tables.read(YEARLY))}
-    nested = relations.with_children(tables.read(SYSTEMS), children, max_children=20).orderBy("sid", "part").collect()
+    nested = relations.with_children(tables.read(SYSTEMS), children, children_per_record=20)
+    nested = nested.orderBy("sid", "part").collect()
     assert max(len(record.daily) for record in nested) == 20
     assert [record.sid for record in nested if record.part == 0] == list(range(40))
     for name, (table, _) in children.items():
@@ -87,6 +88,41 @@ def test_long_lists_continue_in_further_records(spark, odd_dir):
         assert [row.asDict() for record in nested for row in record[name]] == [row for row in stored if row["sid"] < 40]
 
 
+def test_a_parent_is_one_record_however_many_children_it_has(spark):
+    systems = spark.range(100_001).selectExpr("id AS sid", "id AS pk", "7L AS country_sid")
+    nested = relations.with_children(spark.range(7, 8).toDF("sid"), {"systems": (SYSTEMS, systems)})
+    assert nested.columns == ["sid", "systems"]
+    assert_same_rows(nested.selectExpr("sid", "systems.sid = sequence(0L, 100000L)"), [(7, True)])
+
+
+def test_each_lookup_names_its_own_table(spark, odd_dir):
+    asked = [["countries", "by_name", "007"], ["countries", "by_pk", 100], ["solar_systems", "by_name", "007"]]
+    assert_same_rows(
+        access.lookup_any_table(spark, odd_dir, asked),
+        [
+            ("countries", "by_name", "007", "found", 1, 91, 9, "007", None),
+            ("countries", "by_pk", "100", "found", 1, 100, 0, "Nullland", None),
+            ("solar_systems", "by_name", "007", "missing", 0, None, None, None, None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("lookup", [["hourly", "by_pk", 1], [DAILY.name, "by_name", "A"], ["countries", "x", 1]])
+def test_a_lookup_that_no_table_can_answer_is_an_error(spark, odd_dir, lookup):
+    with pytest.raises(ValueError, match="unknown"):
+        access.lookup_any_table(spark, odd_dir, [lookup])
+
+
+def test_requests_can_be_answered_from_another_table(spark, tmp_path):
+    requests = [
+        {"request_id": 1, "kind": "by_pk", "daily_pk": 4},
+        {"request_id": 2, "kind": "by_name", "system_name": "A"},
+    ]
+    folder = write_tables(tmp_path, lookup_requests=requests, countries=[{"sid": 0, "pk": 4, "country_name": "A"}])
+    assert_same_rows(access.lookup_by_pk(spark, folder, "countries"), [(1, 4, True, 0, "A")])
+    assert_same_rows(access.resolve_names(spark, folder, "countries"), [(2, "A", "found", 1, 0)])
+
+
 def test_any_subset_of_series_can_be_nested(spark, odd_dir):
     assert access.systems_with_series(spark, odd_dir, series=["yearly"]).columns[2:] == ["yearly_rows", "yearly_pks"]
     assert access.systems_with_series(spark, odd_dir, series=[]).count() == 40
