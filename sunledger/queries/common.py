@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.runtime import scratch_folder, spread
 from sunledger.schemas import CRAWL_PAGES, SCRAPED_DAYS, Table
+from sunledger.sources.database import Database
 from sunledger.sources.store import Store, read_table
 
 log = logging.getLogger(__name__)
@@ -39,3 +40,8 @@ def output_store(spark: SparkSession, output: str | None) -> Store:
 def working_store(spark: SparkSession, data_dir: str, output: str | None, tables: Iterable[Table]) -> Store:
     """The store at `output`, with a copy of each of the input's tables that it doesn't have yet."""
     return output_store(spark, output).copy_from(Store(spark, data_dir), tables)
+
+
+def chosen_database(spark: SparkSession, database: Database | None) -> Database:
+    """The given database, or else the one in the session's settings, or else a new one inside this process."""
+    return database or Database.from_settings(spark) or Database.embedded(spark)

@@ -17,8 +17,6 @@ FROM (
 ) GROUP BY ALL
 """
 
-COMPACT_STORE = STORE_TABLES
-
 EXPORT_CSV = f"""
 WITH series AS (
     SELECT sid, generated_kwh, true AS is_daily FROM daily_generation

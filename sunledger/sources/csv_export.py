@@ -7,14 +7,14 @@ Each export gets the next number, so exporting again neither doubles rows nor re
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.runtime import concurrently
-from sunledger.schemas import COUNTRIES, STORE_TABLES, TEXT, Table, declared
+from sunledger.runtime import concurrently, materialize
+from sunledger.schemas import COUNTRIES, STORE_TABLES, SYSTEMS, TEXT, Table, declared
 from sunledger.sources.folders import Folder
 from sunledger.sources.store import Store
 
@@ -23,9 +23,10 @@ UNKNOWN_COUNTRY = "_unknown"
 # Files with line breaks inside values can't be split for reading, so they are kept to a task's size.
 ROWS_PER_FILE = 2_000_000
 
-# File systems allow 255 bytes in a name, and escaping can triple a character. A longer country name
-# is cut short and given a mark and a hash; its full form is in the country's own file.
-_MAX_NAME_BYTES = 80
+# File systems allow 255 bytes in a name, and Spark writes each of these characters as three. Only a name
+# that no folder could bear is cut short and given a mark and a hash; its full form is in the country's file.
+_MAX_NAME_BYTES = 255 - len("country=")
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 _CUT_NAME_CHARACTERS = 40
 _CUT_MARK = "~~"
 
@@ -57,14 +58,15 @@ def _restore(text: str) -> Column:
 def _folder_name(country_name: str) -> Column:
     name = F.lower(country_name)
     cut = F.concat(F.substring(name, 1, _CUT_NAME_CHARACTERS), F.lit(_CUT_MARK), F.sha2(name, 256))
-    return F.when(F.octet_length(name) <= _MAX_NAME_BYTES, name).otherwise(cut)
+    escaped_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED))
+    return F.when(escaped_bytes <= _MAX_NAME_BYTES, name).otherwise(cut)
 
 
-def _with_country(store: Store, table: Table) -> DataFrame:
-    rows = store.read(table)
+def _with_country(rows: DataFrame, table: Table, folders: Mapping[Table, DataFrame]) -> DataFrame:
+    """Add `country`, the name of a row's folder. `folders` has it by `sid` for the table's parent."""
     if table is COUNTRIES:
         return rows.withColumn("country", _folder_name("country_name"))
-    parents = _with_country(store, table.parent).select(F.col("sid").alias(table.parent_column), "country")
+    parents = folders[table.parent].select(F.col("sid").alias(table.parent_column), "country")
     return rows.join(parents, table.parent_column, "left").fillna({"country": UNKNOWN_COUNTRY})
 
 
@@ -72,9 +74,13 @@ def export_csv(store: Store, output: str) -> str:
     """Write every row of the six tables and return the export's folder. A series row goes with its system."""
     exports = Folder(store.spark, output)
     export = exports.next_numbered("export")
+    folders = {COUNTRIES: _with_country(store.read(COUNTRIES), COUNTRIES, {})}
+    homes = _with_country(store.read(SYSTEMS), SYSTEMS, folders)
+    folders[SYSTEMS] = materialize(homes.select("sid", "country"), "system-folders")
 
     def write(table: Table) -> None:
-        rows = _map_text(_with_country(store, table).select(*table.columns, "country"), table, _protect)
+        rows = _with_country(store.read(table), table, folders)
+        rows = _map_text(rows.select(*table.columns, "country"), table, _protect)
         # Rebalancing gives a small country one file and spreads a large one over many tasks. It would
         # leave all of the countries' own tiny files to a single task.
         cores = store.spark.sparkContext.defaultParallelism

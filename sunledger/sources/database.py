@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
 from urllib.parse import urlparse
@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegralType
 from sunledger.functions.numeric import finite
 from sunledger.operators.rows import flag_parent, having_parent, lacking_parent, union_all
 from sunledger.runtime import checkpoint, concurrently, is_local, scratch_folder
-from sunledger.schemas import BIGINT, COUNTRIES, DATE, DOUBLE, INT, MEASURE, SERIES, SYSTEMS, TEXT, Table
+from sunledger.schemas import BIGINT, COUNTRIES, DATE, DOUBLE, INT, MEASURE, SERIES, STORE_TABLES, SYSTEMS, TEXT, Table
 from sunledger.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,11 @@ REFUSED_ROWS = Table(
     {"table_name": TEXT, "pk": BIGINT, "reason": TEXT, "raw_values": TEXT},
     key=("table_name", "pk"),
 )
+NULLED_VALUES = Table(
+    "nulled_values",
+    {"table_name": TEXT, "pk": BIGINT, "column_name": TEXT, "value": DOUBLE},
+    key=("table_name", "pk", "column_name"),
+)
 
 _SQL_TYPES = {BIGINT: "BIGINT", INT: "INTEGER", DOUBLE: "DOUBLE PRECISION", DATE: "DATE", MEASURE: "DECIMAL(18,6)"}
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
@@ -131,7 +136,7 @@ def read_database_table(spark: SparkSession, database: Database, name: str) -> D
     return load(dbtable=name, numPartitions=database.max_connections, **ranges)
 
 
-def create_table(spark: SparkSession, database: Database, table: Table, with_foreign_key: bool = True) -> None:
+def create_table(spark: SparkSession, database: Database, table: Table) -> None:
     """Create one of the store's tables, with its keys, unless it exists."""
     if has_table(spark, database, table.name):
         return
@@ -143,7 +148,7 @@ def create_table(spark: SparkSession, database: Database, table: Table, with_for
     parts.append('PRIMARY KEY ("pk")')
     if table.key == ("sid",):
         parts.append('UNIQUE ("sid")')
-    if table.parent and with_foreign_key:
+    if table.parent:
         parts.append(f'FOREIGN KEY ("{table.parent_column}") REFERENCES {table.parent.name} ("sid")')
     database.execute(spark, f"CREATE TABLE {table.name} ({', '.join(parts)})")
 
@@ -187,43 +192,69 @@ def update_changed_rows(rows: DataFrame, database: Database, table: Table) -> No
     changed = checkpoint(_storable(rows.join(present, "pk", "left_semi"), database, table).subtract(present))
     if changed.isEmpty():
         return
-    staging = replace(table, name=f"changes_{uuid.uuid4().hex}", parent=None)
     assignments = ", ".join(f'"{name}" = source."{name}"' for name in table.columns if name not in ("pk", *table.key))
-    create_table(spark, database, staging)
-    try:
-        insert_new_rows(changed, database, staging)
+    with staged(changed, database, table) as staging:
         database.execute(
             spark,
-            f'MERGE INTO {table.name} target USING {staging.name} source ON target."pk" = source."pk" '
+            f'MERGE INTO {table.name} target USING {staging} source ON target."pk" = source."pk" '
             f"WHEN MATCHED THEN UPDATE SET {assignments}",
         )
+
+
+@contextmanager
+def staged(rows: DataFrame, database: Database, table: Table) -> Iterator[str]:
+    """The name of a new database table with a store table's columns that holds just these rows, until it is dropped."""
+    staging = replace(table, name=f"staged_{uuid.uuid4().hex}", parent=None)
+    create_table(rows.sparkSession, database, staging)
+    try:
+        insert_new_rows(rows, database, staging)
+        yield staging.name
     finally:
-        database.execute(spark, f"DROP TABLE {staging.name}")
+        database.execute(rows.sparkSession, f"DROP TABLE {staging.name}")
 
 
-def publish(store: Store, database: Database) -> DataFrame:
-    """Write the store's six tables to a database, parents first: only the rows that are new or have changed.
+def write_tables(tables: Mapping[Table, DataFrame], database: Database, update: bool = True) -> None:
+    """Insert the new rows of the six tables, parents first, and with `update` overwrite those that differ."""
+    spark = tables[COUNTRIES].sparkSession
 
-    Rows that would break a foreign key are left out and returned as `REFUSED_ROWS`, with the reason
-    `missing_parent` or, if the parent was itself left out, `refused_parent`.
+    def write(table: Table) -> None:
+        if update:
+            update_changed_rows(tables[table], database, table)
+        insert_new_rows(tables[table], database, table)
+
+    for table in STORE_TABLES:
+        create_table(spark, database, table)
+    for siblings in ([COUNTRIES], [SYSTEMS], SERIES.values()):
+        concurrently(spark, [partial(write, table) for table in siblings])
+
+
+def publishable(store: Store) -> tuple[dict[Table, DataFrame], DataFrame]:
+    """The rows of each table that keep the foreign keys, and the others as `REFUSED_ROWS`.
+
+    Their reason is `missing_parent` or, if the parent is itself refused, `refused_parent`.
     """
-    spark = store.spark
-    accepted = {COUNTRIES: store.read(COUNTRIES)}
-    refused = []
+    accepted, refused = {COUNTRIES: store.read(COUNTRIES)}, []
     for table in (SYSTEMS, *SERIES.values()):
         rows, parents = store.read(table), accepted[table.parent]
         accepted[table] = having_parent(rows, table.parent_column, parents)
         refused.append(_refusals(lacking_parent(rows, table.parent_column, parents), table, store.keys(table.parent)))
+    return accepted, union_all(refused)
 
-    def write(table: Table) -> None:
-        update_changed_rows(accepted[table], database, table)
-        insert_new_rows(accepted[table], database, table)
 
-    for table in accepted:
-        create_table(spark, database, table)
-    for siblings in ([COUNTRIES], [SYSTEMS], SERIES.values()):
-        concurrently(spark, [partial(write, table) for table in siblings])
-    return union_all(refused)
+def publish(store: Store, database: Database) -> dict[Table, DataFrame]:
+    """Write the store's new and changed rows to a database. Returns the `REFUSED_ROWS` and the `NULLED_VALUES`."""
+    accepted, refused = publishable(store)
+    write_tables(accepted, database)
+    return {REFUSED_ROWS: refused, NULLED_VALUES: _nulled_values(accepted[SYSTEMS], database)}
+
+
+def _nulled_values(systems: DataFrame, database: Database) -> DataFrame:
+    """Each NaN and infinity that `_storable` turns into null. Only systems have columns that can hold one."""
+    doubles = [name for name, kind in SYSTEMS.columns.items() if kind == DOUBLE]
+    values = systems.withColumn("table_name", F.lit(SYSTEMS.name))
+    values = values.unpivot(["table_name", "pk"], doubles, "column_name", "value")
+    is_lost = F.col("value").isNotNull() & finite("value").isNull()
+    return values.where(is_lost & F.lit(not database.holds_non_finite_numbers))
 
 
 def _refusals(rows: DataFrame, table: Table, stored_parents: DataFrame) -> DataFrame:

@@ -1,16 +1,21 @@
 """Values survive the trip through CSV files, text files and a SQL database."""
 
+import math
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from sunledger.schemas import COUNTRIES, DAILY, STORE_TABLES, SYSTEMS
+from sunledger.operators.rows import live_rows
+from sunledger.queries import collection, storage
+from sunledger.schemas import COUNTRIES, DAILY, MONTHLY, STORE_TABLES, SYSTEMS
 from sunledger.sources import country_list, csv_export, database
 from sunledger.sources.store import Store
-from tests.tables import assert_same_rows, read_rows
+from tests.brute_force import Collector, Crawl
+from tests.tables import assert_same_rows, read_rows, write_tables
 
 
 def test_csv_files_read_back_exactly_even_after_a_second_export(spark, odd_dir, tmp_path):
@@ -27,6 +32,16 @@ def test_csv_files_read_back_exactly_even_after_a_second_export(spark, odd_dir,
     ]
 
 
+def test_a_folder_bears_the_whole_name_whenever_it_can(spark, tmp_path):
+    names = ["a" * 81, "b" * 247, "c/" * 61 + "ccc", "d" * 248, "e/" * 62]
+    countries = [{"sid": sid, "pk": sid, "country_name": name} for sid, name in enumerate(names)]
+    export = csv_export.export_csv(Store(spark, write_tables(tmp_path, countries=countries)), str(tmp_path / "csv"))
+    folders = sorted(unquote(path.name).removeprefix("country=") for path in Path(export).glob("countries/*=*"))
+    assert folders[:3] == names[:3]
+    read_back = csv_export.read_csv_export(spark, str(tmp_path / "csv"), COUNTRIES)
+    assert_same_rows(read_back.select("sid", "country"), enumerate(names))
+
+
 def test_the_last_line_wins_in_a_file_that_is_read_in_many_pieces(spark, tmp_path):
     path = tmp_path / "countries.txt"
     path.write_bytes("".join(f"Land {number % 3}:{number}\r\n" for number in range(3000)).encode())
@@ -47,16 +62,58 @@ def published(spark, odd_dir):
     return target, database.publish(tables, target)
 
 
-def test_published_rows_arrive_once_and_the_rest_are_refused(spark, odd_dir, published):
-    target, refusals = published
-    refused = {(row.table_name, row.pk): row.reason for row in refusals.collect()}
+def test_published_rows_arrive_once_and_what_is_left_out_is_listed(spark, odd_dir, published):
+    target, left_out = published
+    refused = {(row.table_name, row.pk): row.reason for row in left_out[database.REFUSED_ROWS].collect()}
     assert set(refused.values()) == {"missing_parent", "refused_parent"}
+    nulled = []
     for table in STORE_TABLES:
         arrived = database.read_database_table(spark, target, table.name)
         assert arrived.dtypes == Store(spark, odd_dir).read(table).dtypes
-        may_be_nan = [name for name, kind in arrived.dtypes if kind == "double"]
         expected = [row for row in read_rows(odd_dir, table.name) if (table.name, row["pk"]) not in refused]
-        assert_same_rows(arrived.drop(*may_be_nan), expected)
+        for row in expected:
+            for name in [name for name, value in row.items() if isinstance(value, float) and not math.isfinite(value)]:
+                nulled.append((table.name, row["pk"], name, row[name]))
+                row[name] = None
+        assert_same_rows(arrived, expected)
+    assert nulled
+    assert_same_rows(left_out[database.NULLED_VALUES], nulled)
+
+
+def test_reading_a_copy_does_not_depend_on_what_the_database_holds(spark, odd_dir, published):
+    read_back = storage.read_database(spark, odd_dir, database=published[0])
+    assert_same_rows(read_back, read_rows(odd_dir, MONTHLY.name))
+
+
+def test_pages_are_collected_into_a_database_even_after_a_stop(spark, odd_dir, tmp_path):
+    target, tables = database.Database.embedded(spark), {}
+    for table in STORE_TABLES:
+        parents = table.parent and {row["sid"] for row in tables[table.parent.name]}
+        rows = read_rows(odd_dir, table.name)
+        tables[table.name] = [row for row in rows if not parents or row[table.parent_column] in parents]
+    expected = Collector(Crawl(odd_dir), write_tables(tmp_path, **tables)).everything()
+
+    update = database.update_changed_rows
+
+    def update_or_stop(rows, into, table):
+        if table is DAILY:
+            raise RuntimeError("stopped for the test")
+        update(rows, into, table)
+
+    with patch.object(database, "update_changed_rows", update_or_stop), pytest.raises(RuntimeError, match="stopped"):
+        collection.collect_to_database(spark, odd_dir, database=target)
+    stock = {row[:2]: row for row in collection.collect_to_database(spark, odd_dir, database=target).collect()}
+
+    for table in STORE_TABLES:
+        arrived, wanted = database.read_database_table(spark, target, table.name), expected.rows(table.name)
+        for row in wanted:
+            row.update({name: None for name, x in row.items() if isinstance(x, float) and not math.isfinite(x)})
+        assert_same_rows(live_rows(arrived, table).drop("pk"), wanted)
+        for sid in {row["sid"] for row in wanted}:
+            old = [row["pk"] for row in tables[table.name] if row["sid"] == sid]
+            new = sum(row["sid"] == sid and row["action"] == "inserted" for row in wanted)
+            assert stock.pop((table.name, sid))[2:5] == (len(old) + new, new, min(old, default=None))
+    assert not stock
 
 
 @pytest.mark.parametrize(("table", "sid"), [(SYSTEMS, 0), (DAILY, 12345)])
