@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import lookups, merge
 from sunledger.operators.rows import first_per_key, none_null, union_all
-from sunledger.runtime import is_broadcastable, materialize
+from sunledger.runtime import MAX_BROADCAST_KEYS, materialize
 from sunledger.schemas import REMOVED, Table, declared
 from sunledger.sources.store import Scope, Store, in_periods
 
@@ -51,10 +51,9 @@ def scope_of(table: Table, keys: DataFrame) -> Scope:
     The calendar bounds the periods, which skip folders and files. The systems keep other rows out of
     the shuffle, if they are few enough to broadcast.
     """
-    systems, scope = keys.select("sid").distinct(), []
-    if table.period_column:
-        scope.append(in_periods(table, keys.agg(F.collect_set(table.period_column)).first()[0]))
-    return [*scope, F.broadcast(systems)] if is_broadcastable(systems) else scope
+    periods, n_systems = keys.agg(F.collect_set(table.period_column or F.lit(0)), F.count_distinct("sid")).first()
+    scope = [in_periods(table, periods)] if table.period_column else []
+    return [*scope, F.broadcast(keys.select("sid").distinct())] if n_systems <= MAX_BROADCAST_KEYS else scope
 
 
 def upsert(store: Store, table: Table | str, updates: DataFrame) -> Merge:
