@@ -1,10 +1,10 @@
 """Personal data: found by rule, then by the wording around what the rules found.
 
-Rules find e-mail addresses, IP addresses, card numbers and phone numbers. These are the seeds. The
-words beside a seed are a lexical pattern, and patterns and identifier-like strings form a bipartite
-graph. A pattern is trusted if what it holds is mostly known; what a trusted pattern holds becomes
-known; and so on in turns, as in Snowball (Agichtein and Gravano, 2000). All of it is built-in Spark
-functions: the texts are scanned once, and only matches are shuffled.
+Rules find e-mail addresses, IP addresses, card numbers and phone numbers. These are the seeds, along
+with evident credentials. The words beside a seed are a lexical pattern, and patterns and identifier-like
+strings form a bipartite graph. A pattern is trusted if what it holds is mostly known; what a trusted
+pattern holds becomes known; and so on in turns, as in Snowball (Agichtein and Gravano, 2000). All of it
+is built-in Spark functions, and only matches are shuffled to find the spans.
 """
 
 from __future__ import annotations
@@ -39,6 +39,10 @@ COUNTER_EXAMPLE = (
     r"|[0-9]++\.[0-9]++|v?[0-9]{1,3}(?:\.[0-9]{1,3}){2,3}|[0-9](?:[\x20-]?[0-9]){12,18})$"
 )
 
+# A candidate is a seed of the kind `secret` if it has a well-known key's form, or anywhere follows such a label.
+KEY_FORM = r"^(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{20,})$"
+CREDENTIAL_LABEL = r"""(?:password|passwd|secret|token|api[ _-]?key)["']? ?[:=] ?["']?\n"""
+
 # The kind of a discovery whose pattern holds personal data of several kinds.
 MIXED_KIND = "identifier"
 
@@ -95,7 +99,8 @@ def redact(docs: DataFrame, seeds: DataFrame | None = None, method: Bootstrap =
 def _with_spans(rows: DataFrame, docs: DataFrame, seeds: DataFrame | None, method: Bootstrap) -> DataFrame:
     mentions = store(_mentions(docs), "mentions")
     by_rule = mentions.where(F.col("kind").isNotNull())
-    known = by_rule.select("value", "kind")
+    is_secret = F.col("value").rlike(KEY_FORM) | F.exists("patterns", lambda pattern: pattern.rlike(CREDENTIAL_LABEL))
+    known = mentions.select("value", F.coalesce("kind", F.when(is_secret, "secret")).alias("kind")).dropna()
     if seeds is not None:
         known = known.union(seeds.select("value", F.coalesce("kind", F.lit(MIXED_KIND))))
     graph = store(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct(), "pattern-graph")

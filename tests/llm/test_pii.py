@@ -75,6 +75,12 @@ def test_given_seeds_count_but_repeats_of_one_value_do_not(spark):
     assert found[len(texts) - 1].spans == []
 
 
+def test_a_labelled_credential_is_found_wherever_it_occurs(spark):
+    texts = ['API_KEY = "k3y-made-up"', "try k3y-made-up again", "the token b4rely-there", "password: ask me"]
+    redacted = by_id(redact(table(spark, documents(texts))))
+    assert [redacted[n].text for n in range(4)] == ['API_KEY = "[SECRET]"', "try [SECRET] again", *texts[2:]]
+
+
 def test_redaction_keeps_rows_and_columns_and_survives_long_runs(spark):
     long_runs = f"{'a' * 200_000} {'1 ' * 50_000}x {'a.' * 30_000}"
     changes = {
