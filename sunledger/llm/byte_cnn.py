@@ -62,11 +62,11 @@ class ByteNetwork:
         return gradients
 
     def fit(self, windows: np.ndarray, classes: np.ndarray, steps: int, draw: np.random.Generator) -> None:
-        """Train in place. A quarter of the windows are cut short, so that short texts are learned too."""
+        """Train in place. Half of the windows are cut short, so that short texts are learned too."""
         optimizer, length = Adam(self.weights), windows.shape[1]
         for step in range(steps):
             chosen = draw.integers(len(windows), size=_BATCH_WINDOWS)
-            kept = draw.integers(length // 8, 4 * length, size=(_BATCH_WINDOWS, 1))
+            kept = max(self.widths) + length * (2 * draw.random((_BATCH_WINDOWS, 1))) ** 2
             batch = np.where(np.arange(length) < kept, windows[chosen], PADDING)
             optimizer.step(self.gradients(batch, classes[chosen]), _LEARNING_RATE * (1 - step / steps))
 
