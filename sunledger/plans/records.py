@@ -58,7 +58,7 @@ def system_updates(records: DataFrame, countries: DataFrame) -> DataFrame:
 def _revise_rejects(store: Store, source: Table, rejects: DataFrame, record_ids: DataFrame) -> None:
     """Record a batch's rejects, and retire those of its records that have found their parent since."""
     may_be_stale = (F.col("table_name") == source.name) & (F.isnull("reason") | F.col("reason").isin(*MISSING_PARENT))
-    revise(store, validate.REJECTED_RECORDS, rejects, [may_be_stale, record_ids])
+    revise(store, validate.REJECTED_RECORDS, rejects, record_ids, may_be_stale)
 
 
 def _upsert_series(records: DataFrame, source: Table, store: Store, grains: Sequence[str]) -> dict[str, Merge]:

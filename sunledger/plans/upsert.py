@@ -75,10 +75,15 @@ def insert_missing(store: Store, table: Table | str, candidates: DataFrame, orde
     return _put_with_keys(store, table, merge.missing_rows(stored, candidates, table, order), content, candidates)
 
 
-def revise(store: Store, table: Table, rows: DataFrame, judged: Scope) -> None:
-    """Make the rows the whole content of a part of a removable table. Earlier rows of that part are taken out."""
+def revise(store: Store, table: Table, rows: DataFrame, judged: DataFrame, *conditions: Column) -> None:
+    """Make the rows all that a removable table holds on the `judged` keys. Its other rows on them are taken out.
+
+    Only rows that meet the conditions, and that lie in the range of the first judged column, are read.
+    """
     if store.exists(table):
-        earlier = store.live(table, judged).select(*table.key, F.lit(True).alias(REMOVED))
+        first = judged.columns[0]
+        scope = [F.col(first).between(*judged.agg(F.min(first), F.max(first)).first()), *conditions, judged]
+        earlier = store.live(table, scope).select(*table.key, F.lit(True).alias(REMOVED))
         rows = first_per_key(union_all([rows, earlier]), table.key, F.asc_nulls_first(REMOVED))
     store.put(table, rows)
 
