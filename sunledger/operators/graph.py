@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.operators.rows import join_back
-from sunledger.runtime import materialize
+from sunledger.runtime import MAX_BROADCAST_KEYS, materialize
+
+EDGES_PER_TASK = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,8 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = (links[name] for name in links.columns)
     downward = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("to"))
     edges = materialize(downward.distinct(), "edges")
-    while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+    steps = _Steps(edges.count())
+    while not steps.is_stars(edges):
+        edges = materialize(steps.small_star(steps.large_star(edges)), "edges")
     return edges.withColumnRenamed("to", "component")
 
 
@@ -34,25 +37,36 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("to").alias("lowest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the lower end of each edge to that end's lowest neighbour."""
-    moved = join_back(edges, _lowest_neighbours(edges).withColumnRenamed("node", "to"), "to", "left")
-    return moved.select("node", F.coalesce("lowest", "to").alias("to")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its lower neighbours to the lowest of them."""
-    attached = F.when(F.col("to") == F.col("lowest"), F.col("node")).otherwise(F.col("to"))
-    paired = join_back(edges, _lowest_neighbours(edges), "node")
-    return paired.select(attached.alias("node"), F.col("lowest").alias("to")).distinct()
+class _Steps:
+    """The steps on a graph that never has more than so many edges, each from a `node` down `to` a lower one.
 
+    They are many and short, so their tasks and joins follow that number and not the size of the session.
+    """
 
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether every node with an edge downward has no other edge."""
-    ends = edges.select(F.posexplode(F.array("to", "node")).alias("is_upper", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("degree"))
-    return degrees.where((F.col("is_upper") == 1) & (F.col("degree") > 1)).isEmpty()
+    def __init__(self, n_edges: int) -> None:
+        self._tasks = n_edges // EDGES_PER_TASK + 1
+        self._is_broadcastable = n_edges <= MAX_BROADCAST_KEYS
+
+    def large_star(self, edges: DataFrame) -> DataFrame:
+        """Move the lower end of each edge to that end's lowest neighbour."""
+        moved = self._with_lowest(edges, "to").select("node", F.coalesce("lowest", "to").alias("to"))
+        return moved.distinct().coalesce(self._tasks)
+
+    def small_star(self, edges: DataFrame) -> DataFrame:
+        """Attach each node and its lower neighbours to the lowest of them."""
+        node = F.when(F.col("to") == F.col("lowest"), F.col("node")).otherwise(F.col("to"))
+        attached = self._with_lowest(edges, "node").select(node.alias("node"), F.col("lowest").alias("to"))
+        return attached.distinct().coalesce(self._tasks)
+
+    def is_stars(self, edges: DataFrame) -> bool:
+        """Whether every node with an edge downward has no other edge."""
+        ends = edges.select(F.posexplode(F.array("to", "node")).alias("is_upper", "end"))
+        degrees = ends.groupBy("end").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("degree"))
+        return degrees.coalesce(self._tasks).where((F.col("is_upper") == 1) & (F.col("degree") > 1)).isEmpty()
+
+    def _with_lowest(self, edges: DataFrame, end: str) -> DataFrame:
+        """Add `lowest`, the lowest node that one end of each edge has an edge down to."""
+        lowest = edges.groupBy("node").agg(F.min("to")).coalesce(self._tasks).toDF(end, "lowest")
+        if self._is_broadcastable:
+            return edges.join(F.broadcast(lowest), end, "left")
+        return join_back(edges, lowest, end, "left")

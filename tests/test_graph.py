@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from sunledger.operators import graph
 from sunledger.operators.graph import connected_components, with_component
 
 
@@ -29,6 +30,16 @@ def sparse_graph(size):
     ids=["empty", "loops and repeats", "path", "sparse", "hub"],
 )
 def test_each_node_gets_the_smallest_node_it_can_reach(spark, links):
+    assert_components(spark, links)
+
+
+def test_a_graph_too_large_to_broadcast_has_the_same_components(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", 40)
+    assert_components(spark, sparse_graph(200))
+
+
+def assert_components(spark, links):
     components = connected_components(spark.createDataFrame([*links, (None, 1)], "a long, b long"))
     labelled = with_component(spark.range(200), "id", components)
     assert dict(labelled.collect()) == smallest_reachable(range(200), links)
