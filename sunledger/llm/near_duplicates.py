@@ -4,10 +4,12 @@ Documents that agree in a band are candidates, but pairs of them are never liste
 million copies would have too many. Instead:
 
 1. Documents with equal sets are linked by their digest, and one of them stands for all.
-2. Candidates are sent to blocks of bounded size, by the lowest id that they share a bucket with. A task
-   compares the candidates within a block, skipping those already connected, and returns only a forest.
-3. Where a bucket still holds several components, the documents of all but the largest visit the
-   bucket's other blocks. So every candidate pair is in the end either compared or connected.
+2. Documents have a random standing, and the highest in a bucket leads it. Candidates are sent to blocks
+   of bounded size by their highest leader. A task compares the candidates within a block, skipping those
+   already connected, and labels each with the highest document that it is connected to. A block's
+   highest leaders join it wherever they live, so all blocks of a large group arrive at one label.
+3. Where a bucket still holds several labels, its documents visit the blocks that hold higher ones. So
+   every candidate pair is in the end either compared or connected.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.batches import by_text_size, flat_bytes
+from sunledger.llm.batches import by_text_size, flat_bytes, places_in_runs
 from sunledger.llm.columns import DOCUMENT_KEY, document_key, restore_rows, text_or_empty, whole_row
 from sunledger.llm.minhash import Similarity, sketch, survivors
 from sunledger.llm.scratch import store
@@ -31,11 +33,14 @@ from sunledger.runtime import broadcast_if_short
 
 _BATCH_BYTES = 4 << 20
 _SKETCHES = "doc_id long, text_hash long, n_shingles long, digest binary, signature binary, bands array<long>"
+_LABELS = "doc_id long, label long, is_resident boolean"
 _BLOCK = ["home", "slice"]
 
 # A document with more shingles than this takes the room of several in a block.
 _SHINGLES_PER_PLACE = 1000
 
+_LEADERS_PER_BLOCK = 16
+
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 256) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `kept`.
@@ -68,97 +73,112 @@ def _group(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFram
 
     sketches = store(first_per_key(texts.mapInArrow(sketch_all, _SKETCHES), ["doc_id"], "text_hash"), "sketches")
     worded = sketches.where(F.col("n_shingles") > 0)
-    copies = store(_with_leader(worded, "digest").where("doc_id > leader").select("doc_id", "leader"), "copies")
+    copies = store(_with_leader(worded, "digest").where("doc_id != leader").select("doc_id", "leader"), "copies")
     originals = worded.join(broadcast_if_short(copies.select("doc_id")), "doc_id", "left_anti")
     members = store(_with_leader(originals.withColumn("bucket", F.explode("bands")), "bucket"), "buckets")
     candidates = store(_candidates(members, sketches, texts, block_size), "candidates")
-
-    near = connected_components(_links_within_blocks(candidates, similarity))
-    far = _links_between_blocks(candidates, members, near, similarity, block_size)
-    grouped = with_component(sketches, "doc_id", connected_components(near.union(far).union(copies)))
+    labels = store(_labels_within_blocks(candidates, similarity), "labels")
+
+    links = copies.union(labels.select("doc_id", "label"))
+    residents = candidates.join(labels.where("is_resident").select("doc_id", "label"), "doc_id")
+    visits = store(_visits(members, residents), "visits")
+    if not visits.isEmpty():
+        links = links.union(_labels_between_blocks(residents, visits, similarity, block_size).select("doc_id", "label"))
+    grouped = with_component(sketches, "doc_id", connected_components(links))
     kept = (F.col("doc_id") == F.col("component")).alias("kept")
     return grouped.select(*DOCUMENT_KEY, "n_shingles", F.col("component").alias("component_id"), kept)
 
 
+def _standing(doc_id: Column | str) -> Column:
+    """Random, so that the highest of many documents most likely belongs to the largest group among them."""
+    return F.xxhash64(doc_id)
+
+
 def _with_leader(rows: DataFrame, key: str) -> DataFrame:
-    """The documents that share a key with another, with the lowest id that has it as `leader`."""
-    shared = rows.groupBy(key).agg(F.min("doc_id").alias("leader"), F.count("*").alias("count")).where("count > 1")
-    return join_back(rows.select(key, "doc_id"), shared.drop("count"), key)
+    """The documents that share a key with another, with the highest that has it as `leader`."""
+    leaders = rows.groupBy(key).agg(F.max_by("doc_id", _standing("doc_id")).alias("leader"), F.count("*").alias("n"))
+    return join_back(rows.select(key, "doc_id"), leaders.where("n > 1").drop("n"), key)
 
 
 def _candidates(members: DataFrame, sketches: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
-    """The documents that share a bucket, each with its block, its sketch and its text."""
-    homes = members.groupBy("doc_id").agg(F.min("leader").alias("home")).join(sketches, "doc_id")
-    homes = store(homes.withColumn("places", F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)), "homes")
-    wanted = texts.join(broadcast_if_short(homes.select("doc_id")), "doc_id", "left_semi")
+    """The documents that share a bucket, each with its block, its `leaders`, its sketch and its text."""
+    home = F.max_by("leader", _standing("leader")).alias("home")
+    homes = members.groupBy("doc_id").agg(home, F.collect_set("leader").alias("leaders")).join(sketches, "doc_id")
+    homes = homes.withColumn("places", F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
+    wanted = texts.join(broadcast_if_short(members.select("doc_id")), "doc_id", "left_semi")
     wanted = first_per_key(wanted, ["doc_id"], "text_hash").select("doc_id", F.col("text").cast("binary"))
     blocks = _divide(homes, ["home"], "slice", block_size)
-    return blocks.select("doc_id", *_BLOCK, "places", "signature", "bands").join(wanted, "doc_id")
+    return blocks.select("doc_id", *_BLOCK, "places", "leaders", "signature", "bands").join(wanted, "doc_id")
 
 
 def _divide(rows: DataFrame, group: list[str], part: str, block_size: int) -> DataFrame:
     """Deal each group's documents by hash into as many parts as their `places` need."""
-    sizes = rows.groupBy(*group).agg(F.ceil(F.sum("places") / block_size).alias("n_parts"))
-    dealt = F.pmod(F.xxhash64(F.lit(part), "doc_id"), F.col("n_parts"))
-    return join_back(rows, sizes, group).withColumn(part, dealt).drop("n_parts")
-
-
-def _links_within_blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links within each block. An eighth of a slice also joins an earlier one, which ties a large group together."""
-    is_bridge = (F.col("slice") > 0) & (F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0)
-    slices = F.array_compact(F.array("slice", F.when(is_bridge, F.shiftright("slice", 2))))
-    roles = {"component": F.col("doc_id"), "size": F.lit(1), "is_host": F.lit(True), "is_guest": F.lit(True)}
-    return _links(candidates.withColumn("slice", F.explode(slices)).withColumns(roles), _BLOCK, similarity)
-
-
-def _links_between_blocks(
-    candidates: DataFrame, members: DataFrame, components: DataFrame, similarity: Similarity, block_size: int
-) -> DataFrame:
-    """Links among the candidate pairs that lie in different blocks and different components."""
-    placed = with_component(candidates.select("doc_id", *_BLOCK, "places"), "doc_id", components)
-    sizes = placed.groupBy("component").agg(F.count("*").alias("size"))
-    placed = store(join_back(placed, sizes, "component"), "placed-candidates")
-
-    own, standing = F.struct(*_BLOCK).alias("own"), F.struct("size", "component").alias("standing")
-    entries = members.join(placed, "doc_id").select("bucket", "doc_id", "places", own, standing)
+    sizes = rows.groupBy(*group).agg(F.ceil(F.sum("places") / block_size).alias("n_parts")).where("n_parts > 1")
+    dealt = F.pmod(F.xxhash64(F.lit(part), "doc_id"), F.coalesce("n_parts", F.lit(1)))
+    return join_back(rows, sizes, group, "left").withColumn(part, dealt).drop("n_parts")
+
+
+def _labels_within_blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `label` of each document in its own block, where it `is_resident`, and in those that it leads."""
+    leaders = F.array_distinct(F.flatten(F.collect_list("leaders")))
+    ranked = F.sort_array(F.transform(leaders, lambda one: F.struct(_standing(one), one.alias("doc_id"))), asc=False)
+    invited = F.array_except(F.slice(ranked["doc_id"], 1, _LEADERS_PER_BLOCK), F.collect_list("doc_id"))
+    invited = candidates.groupBy(*_BLOCK).agg(F.explode(invited).alias("doc_id"))
+    seats = candidates.withColumn("is_resident", F.lit(True)).unionByName(
+        invited.join(candidates.drop(*_BLOCK), "doc_id").withColumn("is_resident", F.lit(False))
+    )
+    return _labels(seats.withColumn("label", F.col("doc_id")), _BLOCK, similarity, among_residents=True)
+
+
+def _visits(members: DataFrame, residents: DataFrame) -> DataFrame:
+    """Each document with the other blocks in which it has a candidate of a higher label."""
+    own, standing = F.struct(*_BLOCK).alias("own"), _standing("label").alias("standing")
+    entries = members.join(residents, "doc_id").select("bucket", "doc_id", "places", own, standing)
     hosts = entries.groupBy("bucket", F.col("own").alias("block")).agg(F.max("standing").alias("host_standing"))
     highest = hosts.groupBy("bucket").agg(F.max("host_standing").alias("highest"), F.count("*").alias("n_blocks"))
     outsiders = join_back(entries, highest.where("n_blocks > 1"), "bucket").where("standing < highest")
     visits = join_back(outsiders, hosts, "bucket").where("standing < host_standing AND own != block")
-    visits = store(visits.select("doc_id", "places", "block.*").distinct(), "visits")
-    if visits.isEmpty():
-        return components.limit(0)
+    return visits.select("doc_id", "places", "block.*").distinct()
+
 
+def _labels_between_blocks(
+    residents: DataFrame, visits: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """The labels after the visits. A block receives its visitors in parties of its own size."""
     tile = [*_BLOCK, "party"]
-    guests = _divide(visits, _BLOCK, "party", block_size).select("doc_id", *tile, F.lit(True).alias("is_guest"))
-    visited = join_back(placed.select("doc_id", *_BLOCK), guests.select(*tile).distinct(), _BLOCK)
-    seats = guests.unionByName(visited.withColumn("is_guest", F.lit(False))).withColumn("is_host", ~F.col("is_guest"))
-    contents = candidates.drop(*_BLOCK).join(placed.select("doc_id", "component", "size"), "doc_id")
-    return _links(seats.join(contents, "doc_id"), tile, similarity)
+    visitors = _divide(visits, _BLOCK, "party", block_size).select("doc_id", *tile)
+    visited = join_back(residents.select("doc_id", *_BLOCK), visitors.select(*tile).distinct(), _BLOCK)
+    seats = visitors.withColumn("is_resident", F.lit(False)).unionByName(visited.withColumn("is_resident", F.lit(True)))
+    return _labels(seats.join(residents.drop(*_BLOCK), "doc_id"), tile, similarity, among_residents=False)
+
 
+def _labels(seats: DataFrame, tile: list[str], similarity: Similarity, among_residents: bool) -> DataFrame:
+    bounds, standing = similarity.pruning_bounds(), _standing("label").alias("standing")
+    tiles = seats.select(*tile, "doc_id", "label", standing, "is_resident", "signature", "bands", "text").groupBy(*tile)
+    return tiles.applyInArrow(lambda table: _verify(table, similarity, bounds, among_residents), _LABELS)
 
-def _links(seats: DataFrame, tile: list[str], similarity: Similarity) -> DataFrame:
-    bounds = similarity.pruning_bounds()
-    return seats.groupBy(*tile).applyInArrow(lambda table: _verify(table, similarity, bounds), "one long, other long")
 
+def _verify(tile: pa.Table, similarity: Similarity, bounds: list[tuple[int, int]], among_residents: bool) -> pa.Table:
+    """Compare documents with those of a higher label that share a band, and pass that label down the links.
 
-def _verify(tile: pa.Table, similarity: Similarity, bounds: list[tuple[int, int]]) -> pa.Table:
-    """Compare each guest with the hosts of higher standing that share a band with it; link their components."""
-    tile = tile.sort_by([("size", "descending"), ("component", "descending")]).combine_chunks().to_batches()[0]
+    Unless `among_residents` is set, only visitors are compared, and only with residents.
+    """
+    tile = tile.sort_by([("standing", "descending"), ("label", "ascending")]).combine_chunks().to_batches()[0]
     signatures = flat_bytes(tile["signature"])[0].reshape(len(tile), -1)
     bands = pc.list_flatten(tile["bands"]).to_numpy().reshape(len(tile), -1)
-    is_host, components = np.asarray(tile["is_host"]), tile["component"].to_numpy()
+    is_resident, labels = np.asarray(tile["is_resident"]), tile["label"].to_numpy()
     shingles = cache(lambda row: similarity.shingles(tile["text"][row].as_py()))
 
-    merged = components.copy()
-    for guest in np.flatnonzero(tile["is_guest"]).tolist():
-        hosts = np.flatnonzero(is_host[:guest] & (merged[:guest] != merged[guest]))
-        hosts = hosts[(bands[hosts] == bands[guest]).any(axis=1)]
-        hosts = hosts[survivors(signatures[guest], signatures[hosts], bounds)]
-        while len(hosts):
-            host, hosts = int(hosts[0]), hosts[1:]
-            if similarity.holds(shingles(guest), shingles(host)):
-                lower, higher = sorted((merged[guest], merged[host]))
-                merged[merged == higher] = lower
-                hosts = hosts[merged[hosts] != lower]
-    return pa.table({"one": components, "other": merged}).filter(components != merged)
+    # For each row, the first row of its component, which has the highest label.
+    head = np.arange(len(tile)) - places_in_runs(labels)
+    for row in np.flatnonzero(~is_resident | among_residents).tolist():
+        others = np.flatnonzero((is_resident[:row] | among_residents) & (head[:row] != head[row]))
+        others = others[(bands[others] == bands[row]).any(axis=1)]
+        others = others[survivors(signatures[row], signatures[others], bounds)]
+        while len(others):
+            other, others = int(others[0]), others[1:]
+            if similarity.holds(shingles(row), shingles(other)):
+                first, later = sorted((head[row], head[other]))
+                head[head == later] = first
+                others = others[head[others] != first]
+    return pa.table({"doc_id": tile["doc_id"], "label": labels[head], "is_resident": tile["is_resident"]})

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sunledger.llm import queries
+from sunledger.llm import near_duplicates, queries
 from sunledger.llm.batches import flat_bytes
 from sunledger.llm.minhash import Similarity, sketch, survivors
 from sunledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from sunledger.llm.scratch import store
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose, table
 from tests.tables import assert_same_rows, read_rows
 
@@ -56,6 +57,15 @@ def test_report_on_the_sample_corpus(spark, sample_dir):
     assert_same_rows(queries.near_duplicate_groups(spark, sample_dir), expected)
 
 
+def test_a_large_group_of_near_copies_needs_hardly_any_visits(spark, monkeypatch):
+    draw, stored = random.Random(3), {}
+    texts = [edited(prose(200, "crowd"), 1 if number > 20 else 12, draw) for number in range(3000)]
+    monkeypatch.setattr(near_duplicates, "store", lambda rows, label: stored.setdefault(label, store(rows, label)))
+    groups = group_near_duplicates(table(spark, documents(texts)), Similarity(3, 85), block_size=32)
+    assert groups.where("component_id = 21").count() == 2979
+    assert stored["visits"].count() < 2 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = documents([prose(200, 1), prose(200, 1) + " more", prose(200, 2), None, None])
     docs = table(spark, [*rows, rows[0], rows[2], {"doc_id": None, "text": prose(9, 3)}])
