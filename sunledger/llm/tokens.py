@@ -1,26 +1,35 @@
-"""Token ids for batches of texts."""
+"""Token ids for batches of texts, equal to those that the `tokenizers` library gives each text."""
 
 from __future__ import annotations
 
 import json
 import os
+import string
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from sunledger.llm.batches import binary_array, flat_bytes, offsets_of
 
-_MAX_REMEMBERED_WORDS = 1_000_000
 _TEXTS_PER_CALL = 256
 
+# What a byte-level tokenizer leaves in one piece: Latin or Cyrillic letters, perhaps after a space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+
+# The classes of bytes that decide where a text may be cut.
+_OTHER, _SPACE, _VISIBLE, _LETTER, _MARK = range(5)
+
 
 class BatchEncoder:
     """Encodes texts as a `tokenizers` definition does, without adding special tokens.
 
-    A byte-level tokenizer never looks across the space before a word. With such a one, each distinct
-    word is encoded once and remembered, which gives the same ids several times faster.
+    Byte-level byte-pair encoding never looks across the space before a word or the punctuation after it.
+    With such a definition each distinct word of a batch is encoded once, and the pairs of plain words are
+    merged by `tiktoken`. That gives the same ids about ten times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -29,30 +38,29 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _treats_words_apart(json.loads(definition))
-        self._forget()
+        parts = json.loads(definition)
+        self._merger = _line_merger(parts["model"]["vocab"]) if _is_plain_byte_pair_encoding(parts) else None
+        self._byte_classes = _byte_classes("".join(token["content"] for token in parts["added_tokens"]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets at which each text's start and the last end."""
-        if not self._by_word:
+        if self._merger is None:
             encoded = self._encode_each(texts)
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         data, text_offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, text_offsets)
-        encoded = self._encode_words(binary_array(data, cuts))
+        cuts = _word_cuts(data, text_offsets, self._byte_classes)
+        words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
+        is_plain = np.asarray(pc.match_substring_regex(words.dictionary, _PLAIN_WORD), bool)
+        plain, others = words.dictionary.filter(is_plain), words.dictionary.filter(~is_plain)
+        place = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        encoded = pa.concat_arrays([self._merge_each(plain), self._encode_each(others)]).take(place[words.indices])
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > _MAX_REMEMBERED_WORDS:
-            self._forget()
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(self._words[n_known:])])
-        return self._ids.take(coded.indices[n_known:])
+    def _merge_each(self, words: pa.Array) -> pa.ListArray:
+        lines = flat_bytes(pc.binary_join_element_wise(words, "\n", ""))[0].tobytes().decode()
+        ids = self._merger.encode_to_numpy(lines, disallowed_special=())
+        ends = np.flatnonzero(ids == self._merger.encode_single_token("\n"))
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         raw, ids, lengths = texts.cast(pa.binary()).to_numpy(zero_copy_only=False), [np.empty(0, np.uint32)], []
@@ -64,24 +72,46 @@ class BatchEncoder:
         return pa.ListArray.from_arrays(offsets_of(np.array(lengths, np.int64)), np.concatenate(ids))
 
 
-def _treats_words_apart(definition: dict) -> bool:
-    splitter, added = definition.get("pre_tokenizer") or {}, definition["added_tokens"]
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    )
+def _is_plain_byte_pair_encoding(parts: dict) -> bool:
+    """Whether a definition merges the bytes of unchanged words, and numbers its tokens in the order of the merges."""
+    model, splitter = parts["model"], parts.get("pre_tokenizer") or {}
+    extras = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    if (model.get("type"), splitter.get("type"), splitter.get("use_regex", True)) != ("BPE", "ByteLevel", True):
+        return False
+    if parts.get("normalizer") or splitter.get("add_prefix_space") or any(map(model.get, extras)):
+        return False
+    if any(token["lstrip"] or token["rstrip"] or token["content"].strip().isalpha() for token in parts["added_tokens"]):
+        return False
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return merged == sorted(merged)
+
+
+def _line_merger(vocabulary: dict[str, int]) -> Encoding:
+    """An encoding that merges each line as one word. A vocabulary spells invisible bytes as characters from 256 on."""
+    invisible = [value for value in range(256) if chr(value) == " " or not chr(value).isprintable()]
+    byte_of = dict(enumerate(invisible, 256))
+    ranks = {token.translate(byte_of).encode("latin-1"): rank for token, rank in vocabulary.items()}
+    return Encoding("lines", pat_str="[^\n]+|\n", mergeable_ranks=ranks, special_tokens={})
+
+
+def _byte_classes(reserved: str) -> bytes:
+    """The class of each byte value. No cut falls at a character that is reserved for the added tokens."""
+    classes = dict.fromkeys(string.digits + string.punctuation, _VISIBLE) | dict.fromkeys(string.ascii_letters, _LETTER)
+    classes |= dict.fromkeys(set(string.punctuation) - set(reserved), _MARK)
+    classes |= dict.fromkeys(set(string.whitespace) - set(reserved), _SPACE)
+    return bytes(classes.get(chr(value), _OTHER) for value in range(256))
 
 
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The texts' offsets, and those of the spaces that follow a visible ASCII character.
+def _word_cuts(data: np.ndarray, text_offsets: np.ndarray, byte_classes: bytes) -> np.ndarray:
+    """Where texts start, where punctuation follows a letter or white space a visible character, and where lines start.
 
-    Any other character before a space might be white space, and a run of that is tokenized as a whole.
+    A run of white space is tokenized as a whole, so it is never cut. No two-byte character from U+00C0 on is in one.
     """
+    classes = np.frombuffer(data.tobytes().translate(byte_classes), np.uint8)
+    before, here = classes[1:-1], classes[2:]
+    follows_visible = (before >= _VISIBLE) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
+    starts_line = (here == _LETTER) & (before == _SPACE) & (data[1:-1] == ord("\n")) & (classes[:-2] >= _VISIBLE)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1 : len(data)] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    is_cut[2 : len(data)] = ((here == _SPACE) & follows_visible) | ((here == _MARK) & (before == _LETTER)) | starts_line
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)

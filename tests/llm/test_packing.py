@@ -17,6 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.tables import read_rows
 
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "a", "Word", "'s", "'", "é", "1", ".", "<|endoftext|>"]
+FRAGMENTS += ["%", "|", "×", "'re", "\r\n", "\x0b", "\u3000", "字"]
 
 
 @pytest.fixture(scope="module")
