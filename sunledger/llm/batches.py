@@ -25,6 +25,8 @@ def by_text_size(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[
                 yield full
     if held:
         yield pa.concat_batches(held)
+    # The worker outlives its task, and would keep the freed memory from whatever runs next.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

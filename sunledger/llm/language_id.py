@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _WINDOWS_AT_ONCE = 32
+_LOWER_CASE = np.array(list(bytes(range(256)).lower()), np.int16)
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,7 @@ class _Windows:
     """The windows that cover a batch of texts, with A to Z in lower case."""
 
     def __init__(self, texts: pa.Array, step: int, widest_filter: int) -> None:
-        self._data, offsets = flat_bytes(pc.ascii_lower(texts))
+        self._data, offsets = flat_bytes(texts)
         self._places = np.arange(step + widest_filter - 1)
         self.counts = -(-np.diff(offsets) // step)
         self.text_no = np.repeat(np.arange(len(texts)), self.counts)
@@ -136,6 +136,6 @@ class _Windows:
         self.own_bytes = np.minimum(self._remaining, step)
 
     def cut(self, chosen: slice | np.ndarray) -> np.ndarray:
-        values = self._data.take(self.starts[chosen, None] + self._places, mode="clip").astype(np.int16)
+        values = _LOWER_CASE[self._data.take(self.starts[chosen, None] + self._places, mode="clip")]
         values[self._places >= self._remaining[chosen, None]] = PADDING
         return values

@@ -28,10 +28,10 @@ from sunledger.llm.columns import DOCUMENT_KEY, document_key, restore_rows, text
 from sunledger.llm.minhash import Similarity, sketch, survivors
 from sunledger.llm.scratch import store
 from sunledger.operators.graph import connected_components, with_component
-from sunledger.operators.rows import first_per_key, join_back
+from sunledger.operators.rows import first_per_key, join_back, oversized_groups
 from sunledger.runtime import broadcast_if_short
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 _SKETCHES = "doc_id long, text_hash long, n_shingles long, digest binary, signature binary, bands array<long>"
 _LABELS = "doc_id long, label long, is_resident boolean"
 _BLOCK = ["home", "slice"]
@@ -53,17 +53,6 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     share an id are one document; if their texts differ, the one with the lowest hash counts. Rows with a
     null id are left out.
     """
-    return _group(docs, similarity, block_size).drop("text_hash")
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 256) -> DataFrame:
-    """One row, with all its columns, of each document that `group_near_duplicates` keeps."""
-    kept = _group(docs, similarity, block_size).where("kept").select(*DOCUMENT_KEY)
-    rows = first_per_key(docs.select(*document_key(), whole_row()), DOCUMENT_KEY, "text_hash")
-    return restore_rows(rows.join(kept, list(DOCUMENT_KEY), "left_semi"))
-
-
-def _group(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     texts = docs.where(F.col("doc_id").isNotNull()).select(*document_key(), text_or_empty().alias("text"))
     texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
 
@@ -86,7 +75,22 @@ def _group(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFram
         links = links.union(_labels_between_blocks(residents, visits, similarity, block_size).select("doc_id", "label"))
     grouped = with_component(sketches, "doc_id", connected_components(links))
     kept = (F.col("doc_id") == F.col("component")).alias("kept")
-    return grouped.select(*DOCUMENT_KEY, "n_shingles", F.col("component").alias("component_id"), kept)
+    return grouped.select("doc_id", "n_shingles", F.col("component").alias("component_id"), kept)
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 256) -> DataFrame:
+    """One row, with all its columns, of each document that `group_near_duplicates` keeps.
+
+    While the ids to drop are few enough to broadcast, only the rows that share an id are shuffled.
+    """
+    dropped = group_near_duplicates(docs, similarity, block_size).where("NOT kept").select("doc_id")
+    rows = docs.where(F.col("doc_id").isNotNull()).select(*document_key(), whole_row())
+    shared = oversized_groups(rows, ["doc_id"], max_rows=1).withColumn("is_dropped", F.lit(False))
+    special = store(dropped.withColumn("is_dropped", F.lit(True)).union(shared), "dropped-and-shared")
+    special = broadcast_if_short(special)
+    repeats = rows.join(special.where("NOT is_dropped"), "doc_id", "left_semi")
+    firsts = first_per_key(repeats.join(special.where("is_dropped"), "doc_id", "left_anti"), ["doc_id"], "text_hash")
+    return restore_rows(rows.join(special, "doc_id", "left_anti").union(firsts))
 
 
 def _standing(doc_id: Column | str) -> Column:

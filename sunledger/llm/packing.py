@@ -22,7 +22,7 @@ from sunledger.llm.scratch import store
 from sunledger.llm.tokens import BatchEncoder
 from sunledger.runtime import broadcast_if_short
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, block int, place long"
 
 

@@ -87,13 +87,18 @@ def redact(docs: DataFrame, seeds: DataFrame | None = None, method: Bootstrap =
 
     Overlapping spans become one. `n_chars`, if present, follows a changed text. A null text stays null.
     """
-    rows = _with_spans(docs.select(*document_key(), whole_row()), docs, seeds, method)
+    rows = _with_spans(docs.where(_may_match()).select(*document_key(), whole_row()), docs, seeds, method)
     has_spans = F.size("spans") > 0
     text = F.when(has_spans, _masked(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.when(has_spans, F.length("text")).otherwise(F.col("row.n_chars"))
-    return restore_rows(rows.withColumn("text", text), changes)
+    return restore_rows(rows.withColumn("text", text), changes).union(docs.where(~_may_match()))
+
+
+def _may_match() -> Column:
+    """Every rule and every candidate needs a digit or an @. Other texts are neither searched nor joined."""
+    return F.col("text").rlike("[0-9@]").eqNullSafe(True)
 
 
 def _with_spans(rows: DataFrame, docs: DataFrame, seeds: DataFrame | None, method: Bootstrap) -> DataFrame:
@@ -153,7 +158,7 @@ def _matches(docs: DataFrame) -> DataFrame:
     scans = F.array(*(scan(kind, pattern) for kind, pattern in {**RULES, None: CANDIDATE}.items()))
     after = F.slice("before", 2, F.size("before")).alias("after")
     return (
-        docs.where(F.col("text").rlike("[0-9@]"))
+        docs.where(_may_match())
         .select(*document_key(), "text")
         .select(*DOCUMENT_KEY, F.inline(scans))
         .where(F.size("value") > 0)

@@ -14,14 +14,17 @@ from sunledger.runtime import materialize, session_setting
 from sunledger.sources.folders import Folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to shared scratch space and read them back, so that they outlive any executor.
 
-    The shuffles that led to them are of no further use, and Spark is told to free them at once.
+    The shuffles that led to them are of no further use, and Spark is told to free them at once. Texts go
+    to Python in small batches, since both sides hold several copies of one outside the executor's heap.
     """
-    with session_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+    spark = rows.sparkSession
+    with session_setting(spark, _RELEASE_SHUFFLES, "true"), session_setting(spark, _ARROW_BATCH_BYTES, "4m"):
         return materialize(rows, label)
 
 
