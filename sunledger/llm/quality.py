@@ -123,9 +123,6 @@ def _with_measures(texts: DataFrame) -> DataFrame:
 def _repeated_word_count(text_words: Column) -> Column:
     """How many words lie in a window that occurs twice. Only texts that have such a window are sorted."""
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(text_words[start + step] for step in range(REPEAT_WINDOW_WORDS)))
-
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
             return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
@@ -141,5 +138,21 @@ def _repeated_word_count(text_words: Column) -> Column:
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
 
-    last_start = F.size(text_words) - REPEAT_WINDOW_WORDS
-    return F.when(last_start > 0, let(F.transform(F.sequence(F.lit(0), last_start), window_at), count)).otherwise(0)
+    return F.when(F.size(text_words) > REPEAT_WINDOW_WORDS, let(_window_hashes(text_words), count)).otherwise(0)
+
+
+def _window_hashes(text_words: Column) -> Column:
+    """A 64-bit hash of each window of a text, built from those of pairs, of pairs of pairs, and so on."""
+
+    def of_length(length: int) -> Column:
+        def joined(first: Column, second: Column, distance: int) -> Column:
+            later = F.slice(second, distance + 1, F.size(second))
+            return F.zip_with(first, later, lambda one, other: F.xxhash64(one, other))
+
+        if length == 1:
+            return text_words
+        if length % 2:
+            return joined(of_length(length - 1), text_words, length - 1)
+        return let(of_length(length // 2), lambda halves: joined(halves, halves, length // 2))
+
+    return F.slice(of_length(REPEAT_WINDOW_WORDS), 1, F.size(text_words) - REPEAT_WINDOW_WORDS + 1)
