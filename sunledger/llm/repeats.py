@@ -54,20 +54,20 @@ def remove_repeats(
     index = ShardedIndex(texts, Phrasing(min_length), shard_bytes)
     intervals = index.repeated_intervals()
     is_wide = F.col("block_width") > max_task_interval
-    n_narrow, n_wide = intervals.agg(*(F.sum(F.when(side, F.col("width"))) for side in (~is_wide, is_wide))).first()
 
     def flanks(runs: DataFrame) -> DataFrame:
         return index.per_shard(runs, partial(_cut_flanks, min_length), _FLANKS)
 
-    finds = index.runs.select("shard", F.array().cast("array<int>").alias("anchors"), F.lit(0), F.lit(0))
-    finds = finds.toDF("shard", "anchors", "min_lead", "max_lead")
-    if n_narrow:
-        lot = F.pmod(F.xxhash64("prefix"), F.lit(-(-n_narrow // _FLANKS_AT_ONCE)))
-        lots = flanks(intervals.where(~is_wide)).withColumn("lot", lot).groupBy("lot")
-        finds = finds.union(lots.applyInArrow(lambda table: _compare_in_task(table, min_length), _FINDS))
-    if n_wide:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_compare_in_task(batch, min_length) for batch in _whole_intervals(batches))
+
+    finds = flanks(intervals.where(~is_wide)).repartition("prefix").sortWithinPartitions("prefix")
+    finds = finds.mapInArrow(compare, _FINDS)
+    if not intervals.where(is_wide).isEmpty():
         finds = finds.union(_compare_across_tasks(store(flanks(intervals.where(is_wide)), "flanks"), min_length))
-    return index.per_shard(store(finds, "repeats"), partial(_cut_out, min_length), _RESULT)
+    # An empty find for every shard brings out those without repeats too.
+    every_shard = index.runs.select("shard", F.array().cast("array<int>"), F.lit(0), F.lit(0))
+    return index.per_shard(store(finds, "repeats").union(every_shard), partial(_cut_out, min_length), _RESULT)
 
 
 def _cut_flanks(min_length: int, shard: Shard, runs: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -88,11 +88,23 @@ def _cut_flanks(min_length: int, shard: Shard, runs: pa.Table) -> Iterator[pa.Re
         yield batch.append_column("anchors", pa.array(anchors_of.values(), pa.list_(pa.int32())))
 
 
-def _compare_in_task(flanks: pa.Table, min_length: int) -> pa.Table:
+def _whole_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup flanks that come in order of their prefix, so that no interval is divided."""
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        last_start = pc.index(batch["prefix"], batch["prefix"][-1]).as_py()
+        if last_start:
+            yield batch.slice(0, last_start)
+        unfinished = [batch.slice(last_start)]
+    yield from unfinished
+
+
+def _compare_in_task(flanks: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     """The finds among whole intervals. For each lead, equal strings agree that far left and the rest right."""
-    interval = flanks["prefix"].combine_chunks().dictionary_encode().indices.to_numpy()
-    left = _SortedFlanks(interval, pc.binary_reverse(flanks["left"].combine_chunks()))
-    right = _SortedFlanks(interval, flanks["right"].combine_chunks())
+    interval = flanks["prefix"].dictionary_encode().indices.to_numpy()
+    left = _SortedFlanks(interval, pc.binary_reverse(flanks["left"]))
+    right = _SortedFlanks(interval, flanks["right"])
     flank_bytes = min_length - flanks["common"].to_numpy()
     has_twin = pc.list_value_length(flanks["anchors"]).to_numpy() > 1
     min_lead, max_lead = np.full((2, len(flanks)), -1, np.int32)
@@ -104,7 +116,7 @@ def _compare_in_task(flanks: pa.Table, min_length: int) -> pa.Table:
         max_lead[repeated] = lead
         min_lead[repeated[min_lead[repeated] < 0]] = lead
     finds = {"shard": flanks["shard"], "anchors": flanks["anchors"], "min_lead": min_lead, "max_lead": max_lead}
-    return pa.table(finds).filter(max_lead >= 0)
+    return pa.record_batch(finds).filter(max_lead >= 0)
 
 
 class _SortedFlanks:

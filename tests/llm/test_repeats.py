@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sunledger.llm import bwt, queries
 from sunledger.llm.interleave import ShardedIndex
 from sunledger.llm.repeats import remove_repeats
+from sunledger.runtime import session_setting
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table
 from tests.tables import read_rows
 
@@ -43,8 +44,8 @@ def awkward_texts(length):
 @pytest.mark.parametrize(("length", "max_task_interval"), [(400, 10_000), (400, 6), (21, 10_000)])
 def test_removal_equals_brute_force(spark, length, max_task_interval):
     texts = awkward_texts(length)
-    result = remove_repeats(table(spark, documents(texts)), length, 20_000, max_task_interval)
-    found = by_id(result)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "50"):
+        found = by_id(remove_repeats(table(spark, documents(texts)), length, 20_000, max_task_interval))
     for number, (runs, kept) in enumerate(brute_force(texts, length)):
         assert [tuple(run) for run in found[number].removed] == runs, texts[number]
         assert found[number].kept == kept
