@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.columns import DOCUMENT_KEY, document_key, let, restore_rows, whole_row
 from sunledger.llm.scratch import store
-from sunledger.operators.rows import join_back, join_null_safe
+from sunledger.operators.rows import any_of, join_back, join_null_safe
 
 # The look-behinds and possessive repeats don't change what matches. They keep a long run of letters
 # from taking quadratic time, and a long run of digits from overflowing the stack.
@@ -27,10 +27,15 @@ RULES = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-# What may be an identifier: groups of digits, or six or more joined characters with a digit or an @.
+# The forms of well-known access keys. Some such keys happen to have no digit.
+KEY_FORMS = (r"AKIA[A-Z0-9]{16}", r"gh[pousr]_[A-Za-z0-9]{36}", r"xox[abp]-[A-Za-z0-9-]{20,}")
+_KEY = f"(?:{'|'.join(KEY_FORMS)})"
+
+# What may be an identifier: groups of digits, a key, or six or more joined characters with a digit or an @.
 CANDIDATE = (
     r"(?<![\w@%+./-])"
-    r"(?:\(?[0-9]{2,4}\)?(?:[\x20.-][0-9]{2,4}){2,5}(?![\w@]|[./-]\w)|(?=[\w%+./-]*?[0-9@])[\w@%+./-]{5,}\w)"
+    r"(?:\(?[0-9]{2,4}\)?(?:[\x20.-][0-9]{2,4}){2,5}(?![\w@]|[./-]\w)|(?=[\w%+./-]*?[0-9@])[\w@%+./-]{5,}\w"
+    rf"|{_KEY}(?!\w))"
 )
 
 # Candidates that speak against a pattern: dates, ranges of years, decimals and versions, and near misses of a card.
@@ -40,7 +45,6 @@ COUNTER_EXAMPLE = (
 )
 
 # A candidate is a seed of the kind `secret` if it has a well-known key's form, or anywhere follows such a label.
-KEY_FORM = r"^(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{20,})$"
 CREDENTIAL_LABEL = r"""(?:password|passwd|secret|token|api[ _-]?key)["']? ?[:=] ?["']?\n"""
 
 # The kind of a discovery whose pattern holds personal data of several kinds.
@@ -97,14 +101,15 @@ def redact(docs: DataFrame, seeds: DataFrame | None = None, method: Bootstrap =
 
 
 def _may_match() -> Column:
-    """Every rule and every candidate needs a digit or an @. Other texts are neither searched nor joined."""
-    return F.col("text").rlike("[0-9@]").eqNullSafe(True)
+    """Every rule and every candidate needs a digit, an @ or a key. Other texts are neither searched nor joined."""
+    return any_of(F.col("text").rlike(sign) for sign in ("[0-9@]", *KEY_FORMS)).eqNullSafe(True)
 
 
 def _with_spans(rows: DataFrame, docs: DataFrame, seeds: DataFrame | None, method: Bootstrap) -> DataFrame:
     mentions = store(_mentions(docs), "mentions")
     by_rule = mentions.where(F.col("kind").isNotNull())
-    is_secret = F.col("value").rlike(KEY_FORM) | F.exists("patterns", lambda pattern: pattern.rlike(CREDENTIAL_LABEL))
+    is_labelled = F.exists("patterns", lambda pattern: pattern.rlike(CREDENTIAL_LABEL))
+    is_secret = F.col("value").rlike(f"^{_KEY}$") | is_labelled
     known = mentions.select("value", F.coalesce("kind", F.when(is_secret, "secret")).alias("kind")).dropna()
     if seeds is not None:
         known = known.union(seeds.select("value", F.coalesce("kind", F.lit(MIXED_KIND))))

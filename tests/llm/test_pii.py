@@ -81,6 +81,13 @@ def test_a_labelled_credential_is_found_wherever_it_occurs(spark):
     assert [redacted[n].text for n in range(4)] == ['API_KEY = "[SECRET]"', "try [SECRET] again", *texts[2:]]
 
 
+def test_a_well_known_key_needs_no_digit(spark):
+    keys = ["AKIA" + "MADEUPKY" * 2, "ghp_" + "madeUp" * 6, "xoxb-" + "made-up-key" * 2]
+    texts = [f"use {key} here" for key in keys] + [f"in 1999 {keys[0]}.", "AKIAMADEUP and ghp_short stay"]
+    redacted = by_id(redact(table(spark, documents(texts))))
+    assert [redacted[n].text for n in range(5)] == [*["use [SECRET] here"] * 3, "in 1999 [SECRET].", texts[4]]
+
+
 def test_redaction_keeps_rows_and_columns_and_survives_long_runs(spark):
     long_runs = f"{'a' * 200_000} {'1 ' * 50_000}x {'a.' * 30_000}"
     changes = {
