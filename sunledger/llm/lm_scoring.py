@@ -50,6 +50,7 @@ class ModelTraining:
             short, so that all tasks settle on the same use of the state before they drift apart.
         max_broadcast_tokens: The bound on the counts that every task gets. Rarer tokens are counted
             just the same, and looked up by a join.
+        max_broadcast_token_bytes: So are longer tokens than this, for a text without spaces is one token.
     """
 
     state_size: int = 16
@@ -59,6 +60,7 @@ class ModelTraining:
     learning_rate: float = 0.01
     phases: tuple[float, ...] = (0.03, 0.2, 1.0)
     max_broadcast_tokens: int = 250_000
+    max_broadcast_token_bytes: int = 128
     seed: int = 0
 
 
@@ -68,7 +70,7 @@ class CorpusModel:
 
     Attributes:
         counts: Every `token` of the training texts with its `count`. The end of a text is the empty string.
-        common: The commonest of those rows, in order, as an Arrow batch.
+        common: The commonest of those rows with a short token, in order, as an Arrow batch.
         n_listed: How many of them the network has an output for.
         n_tokens: The number of training tokens.
         n_distinct: The number of distinct ones.
@@ -90,7 +92,8 @@ def train_corpus_model(docs: DataFrame, training: ModelTraining = ModelTraining(
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "token string, count long")
     counts = store(partial_counts.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = _commonest(counts, training.max_broadcast_tokens)
+    is_short = F.octet_length("token") <= training.max_broadcast_token_bytes
+    common = _commonest(counts.where(is_short), training.max_broadcast_tokens)
 
     masses = np.zeros((training.n_classes, training.class_size))
     listed = common.take(np.arange(min(masses.size, len(common))))
