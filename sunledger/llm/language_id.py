@@ -19,6 +19,7 @@ from sunledger.llm.byte_cnn import PADDING, ByteNetwork
 from sunledger.llm.columns import restore_rows, whole_row
 from sunledger.llm.scratch import store
 from sunledger.operators.rows import first_per_key, top_per_group, with_computed_once
+from sunledger.runtime import broadcast_if_short
 
 UNDETERMINED = "und"
 
@@ -69,7 +70,7 @@ def train_language_model(labelled: DataFrame, training: LanguageTraining = Langu
     """Learn from `text` and `lang`. Rows with a null language or without a letter are left out."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     usable = usable.select("lang", "text", F.xxhash64(F.lit(training.seed), "lang", "text").alias("draw"))
-    ranked = top_per_group(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], training.max_documents)
+    ranked = top_per_group(_low_draws(usable, training.max_documents), ["lang"], ["draw"], training.max_documents)
     drawn = store(ranked.orderBy("position", "draw").limit(training.max_documents).select("draw"), "language-sample")
     sample = first_per_key(usable.join(F.broadcast(drawn), "draw", "left_semi"), ["draw"], "lang")
 
@@ -123,6 +124,17 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return restore_rows(kept, {"lang": F.coalesce("row.lang", "found.lang_pred")})
 
 
+def _low_draws(texts: DataFrame, count: int) -> DataFrame:
+    """Somewhat more than `count` of each language's lowest distinct draws, however many it has.
+
+    Spark limits a window before its shuffle only up to 1,000 rows, so it would sort a whole language in one task.
+    """
+    draws = store(texts.select("lang", "draw").distinct(), "language-draws")
+    sizes = store(draws.groupBy("lang").agg(F.count("*").alias("n_texts")), "language-sizes")
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("n_texts")
+    return draws.join(broadcast_if_short(sizes), "lang").where(expected_rank < 1.2 * count + 64).drop("n_texts")
+
+
 class _Windows:
     """The windows that cover a batch of texts, with A to Z in lower case."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm import queries
 from sunledger.llm.byte_cnn import ByteNetwork
-from sunledger.llm.language_id import LanguageTraining, keep_identified, language_of, train_language_model
+from sunledger.llm.language_id import LanguageTraining, _low_draws, keep_identified, language_of, train_language_model
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table
 from tests.llm.gradients import assert_gradients_match
 from tests.tables import read_rows
@@ -45,6 +45,14 @@ def test_report_is_accurate_on_held_out_documents(spark, sample_dir):
     assert np.mean([found[row["doc_id"]].lang_pred == row["lang"] for row in held_out]) >= 0.97
 
 
+def test_a_large_language_is_thinned_to_its_lowest_draws_before_it_is_sorted(spark):
+    texts = spark.range(60_000).selectExpr("if(id < 30, 'small', 'large') AS lang", "xxhash64(id div 2) AS draw")
+    given, low = set(texts.collect()), sorted(_low_draws(texts, 2000).collect())
+    large = [row for row in low if row.lang == "large"]
+    assert 2000 <= len(large) < 3000 and large == sorted(given)[: len(large)]
+    assert low[len(large) :] == sorted(row for row in given if row.lang == "small")
+
+
 def test_the_whole_text_decides_and_not_its_start(spark, model):
     texts = [f"{prose(3000, 1, 'de')} {prose(30_000, 2, 'es')}", prose(8, "short", "de")]
     assert model.languages == ("de", "en", "es")
