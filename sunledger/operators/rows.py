@@ -51,7 +51,8 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     """The first rows of each group, numbered from 1 in `position`.
 
     Spark applies the limit in every task before the shuffle (a partial WindowGroupLimit), so a hot
-    group shrinks where it is read and never meets in one task.
+    group shrinks where it is read and never meets in one task. By default it does so only for a count
+    of up to 1,000; for more, thin out hot groups first.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)
