@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
-EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
+EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
 # Names that the operators use for columns of their own.
@@ -37,6 +37,22 @@ def lower_words(text):
     return words((text or "").encode().lower().decode())
 
 
+def edit_distance(one, other):
+    row = list(range(len(other) + 1))
+    for done, letter in enumerate(one, 1):
+        above, row = row, [done]
+        for place, rival in enumerate(other):
+            row.append(min(above[place] + (letter != rival), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
+def misspelt(text, n_edits, draw, letters):
+    for _ in range(n_edits):
+        place = draw.randrange(len(text) + 1)
+        text = text[:place] + draw.choice(["", *draw.choices(letters, k=2)]) + text[place + draw.randint(0, 1) :]
+    return text
+
+
 def documents(texts, **columns):
     """Rows with ids from 0."""
     return [{"doc_id": number, "text": text, **columns} for number, text in enumerate(texts)]
