@@ -15,6 +15,7 @@ from sunledger.llm import packing, pii, warc
 from sunledger.llm.capture_index import merge_runs
 from sunledger.llm.columns import in_fold
 from sunledger.llm.language_id import language_of, train_language_model
+from sunledger.llm.licenses import labels_of, scan_licenses
 from sunledger.llm.lm_scoring import score_documents, train_corpus_model
 from sunledger.llm.minhash import Similarity
 from sunledger.llm.mixing import Mix, plan_repeats
@@ -23,19 +24,16 @@ from sunledger.llm.quality import judge_quality
 from sunledger.llm.repeats import remove_repeats
 from sunledger.llm.vector_search import VectorIndex
 from sunledger.runtime import scratch_folder
-from sunledger.sources.folders import Folder
 
 TRAINING_MIX = Mix(weights=(3, 1, 2), total_share=1.5, max_epochs=2)
 END_OF_DOCUMENT_ID = 1
 
-_BYTES_PER_CORE = 4 << 20
+# The notices whose exact places the license report counts.
+BASE_WORDINGS = ("under the mit license", "apache license version 2", "cc by nc")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table. One that is too small for its files to keep all cores busy is spread over them."""
-    path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
-    rows = spark.read.parquet(path)
-    return rows.repartition(cores) if Folder(spark, path).size_in_bytes() < cores * _BYTES_PER_CORE else rows
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def default_tokenizer_file() -> str:
@@ -113,7 +111,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products, among all vectors, of each vector whose id is divisible by 20."""
-    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
     return VectorIndex(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
@@ -132,3 +130,24 @@ def archived_captures(spark: SparkSession, data_dir: str, output: str | None = N
         *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
         *("url_key", "timestamp", "capture_no"),
     )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the exact places of three common notices, and the labels and spans of all that it has.
+
+    `score` is the similarity of its best notice, and 0 without one.
+    """
+    base = F.filter("notices", lambda found: (found["edits"] == 0) & found["wording"].isin(*BASE_WORDINGS))
+    spans = F.transform("notices", lambda found: F.concat_ws(":", *(found[name] for name in ("label", "start", "end"))))
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join(labels_of("notices"), ",").alias("labels"),
+        F.coalesce(F.array_max("notices.similarity"), F.lit(0.0)).alias("score"),
+        F.size(F.filter("notices", lambda found: found["edits"] > 0)).cast("long").alias("n_inexact"),
+        F.array_join(spans, ",").alias("spans"),
+    )

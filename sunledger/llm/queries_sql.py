@@ -28,3 +28,25 @@ SELECT doc_id,
     n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM texts LEFT JOIN covered USING (doc_id) LEFT JOIN lines USING (doc_id)
 """
+
+EXACT_LICENSE_PLACES = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), runs AS (
+    SELECT doc_id, place - 1 AS place, string_agg(word || ' ', '') OVER ahead AS run
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+), places AS (
+    SELECT doc_id, place, CASE
+        WHEN run LIKE 'under the mit license %' THEN 'mit'
+        WHEN run LIKE 'apache license version 2 %' THEN 'apache-2'
+        WHEN run LIKE 'cc by nc %' THEN 'cc-by-nc' END AS label
+    FROM runs WHERE label IS NOT NULL
+)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id) GROUP BY doc_id, n_words
+"""

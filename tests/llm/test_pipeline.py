@@ -19,6 +19,7 @@ REPORTS = (
     queries.nearest_embeddings,
     queries.predicted_languages,
     queries.archived_captures,
+    queries.license_labels,
 )
 
 
