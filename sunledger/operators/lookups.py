@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.text import as_column
 from sunledger.operators import merge
 from sunledger.operators.rows import all_of, first_per_key, having_parent, join_null_safe, named, union_all
-from sunledger.runtime import MAX_BROADCAST_KEYS, checkpoint, is_broadcastable
+from sunledger.runtime import MAX_BROADCAST_KEYS, MAX_BROADCAST_TEXT_BYTES, checkpoint, is_broadcastable
 from sunledger.schemas import COUNTRIES, STORE_TABLES, SYSTEMS, Table, require_known, struct_of
 
 COMPARISONS = {
@@ -105,12 +105,14 @@ def answer_mixed(lookups: DataFrame, read: Callable[[str], DataFrame]) -> DataFr
     questions = checkpoint(lookups.select(*QUESTION).where(F.col("asked").isNotNull()).distinct())
     most_targets = sum(map(len, LOOKUP_COLUMNS.values()))
     found = [questions.limit(0).withColumn("row", F.lit(None).cast(struct_of(_ANY_ROW)))]
-    for table_name, kind, count in questions.groupBy("table_name", "kind").count().take(most_targets + 1):
+    sizes = questions.groupBy("table_name", "kind").agg(F.count("*"), F.sum(F.octet_length("asked")))
+    for table_name, kind, count, n_bytes in sizes.take(most_targets + 1):
         column, rows = lookup_column(table_name, kind), read(table_name)
         own = questions.where((F.col("table_name") == table_name) & (F.col("kind") == kind))
         own = own.withColumn(column, F.col("asked").try_cast(_ANY_ROW[column]))
         row = [name if name in rows.columns else F.lit(None).cast(of).alias(name) for name, of in _ANY_ROW.items()]
-        matching = rows.join(F.broadcast(own) if count <= MAX_BROADCAST_KEYS else own, column)
+        is_short = count <= MAX_BROADCAST_KEYS and n_bytes <= MAX_BROADCAST_TEXT_BYTES
+        matching = rows.join(F.broadcast(own) if is_short else own, column)
         found.append(matching.select(*QUESTION, F.struct(*row).alias("row")))
     matches = _matches(union_all(found), QUESTION, F.col("row"))
     return questions.join(matches, list(QUESTION), "left").select(*QUESTION, *_verdict("row"))

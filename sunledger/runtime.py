@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,11 +13,17 @@ from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 << 20
+
+# For each session and overridden setting: its own value, then the values that callers are holding.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -27,16 +34,22 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the enclosed actions."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Give a setting a value for the enclosed actions. Of concurrent callers, the last to leave restores it."""
+    with _overrides_lock:
+        values = _overrides.setdefault((spark, name), [spark.conf.get(name, None)])
+        values.append(value)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _overrides_lock:
+            del values[values.index(value, 1)]
+            if values[-1] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, values[-1])
+            if len(values) == 1:
+                del _overrides[spark, name]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,8 +91,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def is_broadcastable(keys: DataFrame) -> bool:
-    """Whether a stored or checkpointed list of keys is short enough to send to every executor."""
-    return keys.count() <= MAX_BROADCAST_KEYS
+    """Whether a stored or checkpointed list of keys has few enough rows and bytes to go to every executor."""
+    lengths = [F.sum(F.octet_length(name)) for name, kind in keys.dtypes if kind in ("string", "binary")]
+    n_rows, *n_bytes = keys.agg(F.count("*"), *lengths).first()
+    return n_rows <= MAX_BROADCAST_KEYS and sum(filter(None, n_bytes)) <= MAX_BROADCAST_TEXT_BYTES
 
 
 def broadcast_if_short(keys: DataFrame) -> DataFrame:

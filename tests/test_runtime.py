@@ -1,5 +1,6 @@
 """The command line, the shared scratch folder, and plans under a hot key."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -89,3 +90,17 @@ def test_a_report_scans_only_the_columns_that_it_needs_and_its_windows_share_a_s
     plan = physical_plan(reports.rolling_generation(spark, odd_dir))
     assert "ReadSchema: struct<pk:bigint,sid:bigint,gen_date:date,generated_kwh:decimal(18,6)>" in plan
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2
+
+
+def test_overlapping_users_of_a_setting_leave_it_as_it_was(spark):
+    name = "spark.sunledger.test.setting"
+    with ExitStack() as second:
+        with runtime.session_setting(spark, name, "on"):
+            second.enter_context(runtime.session_setting(spark, name, "on"))
+        assert spark.conf.get(name) == "on"
+    assert spark.conf.get(name, None) is None
+
+
+def test_a_few_very_long_keys_are_not_broadcast(spark):
+    keys = [spark.range(100).select(F.repeat(F.col("id").cast("string"), times).alias("name")) for times in (1, 10**6)]
+    assert list(map(runtime.is_broadcastable, keys)) == [True, False]
