@@ -18,7 +18,7 @@ from sunledger.sources.store import Store
 
 def build_rollup(source: Store, target: Store, grain: str) -> None:
     """Write the whole rollup of one grain from the daily table of `source`, which may be `target` itself."""
-    target.replace(ROLLUPS[grain], rollup(source.live_by_system(DAILY, *ENERGY_MEASURES), grain))
+    target.replace(ROLLUPS[grain], rollup(source.live_measures(DAILY, *ENERGY_MEASURES), grain))
 
 
 def refresh_rollup(day_records: DataFrame, store: Store, grain: str) -> int:
@@ -30,12 +30,12 @@ def refresh_rollup(day_records: DataFrame, store: Store, grain: str) -> int:
     """
     steps = [partial(records.upsert_days, day_records, store)]
     if not store.exists(ROLLUPS[grain]):
-        days_before = store.create([DAILY]).live_by_system(DAILY, *ENERGY_MEASURES)
+        days_before = store.create([DAILY]).live_measures(DAILY, *ENERGY_MEASURES)
         steps.append(partial(store.replace, ROLLUPS[grain], rollup(days_before, grain)))
     accepted = concurrently(store.spark, steps)[0].updates
 
     touched = with_period(accepted, grain).groupBy(*ROLLUPS[grain].key).agg(F.min("gen_date").alias("gen_date"))
     touched = materialize(touched, "touched-periods")
     their_days = touched.select("sid", F.explode(days_of_period(grain, "gen_date")).alias("gen_date"))
-    days = store.live_by_system(DAILY, *ENERGY_MEASURES, within=scope_of(DAILY, their_days))
+    days = store.live_measures(DAILY, *ENERGY_MEASURES, within=scope_of(DAILY, their_days))
     return store.put(ROLLUPS[grain], rollup(days, grain).join(touched, list(ROLLUPS[grain].key), "left_semi"))

@@ -7,12 +7,18 @@ a success marker, so a write that was stopped halfway is simply never read.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+
+# The options of a write whose folder must not count before its notes are there.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _NUMBERED = re.compile(rf"/([a-z]+)=([0-9]+)(?:/{SUCCESS_MARKER})?\Z")
+_NOTE = re.compile(r"_([a-z_]+)-(-?[0-9]+)")
 
 
 @dataclass(frozen=True, order=True)
@@ -49,22 +55,27 @@ class Folder:
     def next_numbered(self, label: str) -> NumberedFolder:
         return self._child(label, max((folder.number for folder in self.started()), default=0) + 1)
 
-    def mark_finished(self, folder: NumberedFolder) -> None:
-        """Add the success marker, unless Spark's own writer has left one."""
-        self._files.createNewFile(self._hadoop_path(f"{folder.path}/{SUCCESS_MARKER}"))
+    def mark_finished(self, folder: NumberedFolder, notes: Mapping[str, int] | None = None) -> None:
+        """Keep some numbers with a folder, then add the success marker unless Spark's own writer has left one.
 
-    def note(self, folder: NumberedFolder, name: str, number: int) -> None:
-        """Keep a number with a folder, in the name of an empty file that Parquet readers pass over."""
-        self._files.createNewFile(self._hadoop_path(f"{folder.path}/_{name}-{number}"))
+        Each number is in the name of an empty file that Parquet readers pass over.
+        """
+        for name in (*(f"_{name}-{number}" for name, number in (notes or {}).items()), SUCCESS_MARKER):
+            self._files.createNewFile(self._hadoop_path(f"{folder.path}/{name}"))
 
-    def noted(self, folder: NumberedFolder, name: str) -> int | None:
-        found = self._files.globStatus(self._hadoop_path(f"{folder.path}/_{name}-*")) or []
-        return max((int(status.getPath().getName().rpartition("-")[2]) for status in found), default=None)
+    def notes(self, folder: NumberedFolder) -> dict[str, int]:
+        found = self._files.globStatus(self._hadoop_path(f"{folder.path}/_*-*")) or []
+        matches = filter(None, (_NOTE.fullmatch(status.getPath().getName()) for status in found))
+        return {match[1]: int(match[2]) for match in matches}
 
     def size_in_bytes(self, folder: NumberedFolder | None = None) -> int:
         """The size of a numbered folder, or of everything at this path."""
         return self._files.getContentSummary(self._hadoop_path((folder or self).path)).getLength()
 
+    def modified_at(self) -> int:
+        """When this path was last changed, in milliseconds."""
+        return self._files.getFileStatus(self._hadoop_path(self.path)).getModificationTime()
+
     def qualified(self) -> str:
         """This path in full, with the scheme and authority of its file system."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toString()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,7 +13,7 @@ from sunledger.operators import merge
 from sunledger.operators.rows import first_per_key, live_rows
 from sunledger.runtime import concurrently
 from sunledger.schemas import INT, REMOVED, STORE_TABLES, Table, declared
-from sunledger.sources.folders import Folder, NumberedFolder
+from sunledger.sources.folders import UNMARKED, Folder, NumberedFolder
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
@@ -25,6 +25,7 @@ WRITE_NO = "write_no"
 YEAR = "year"
 
 _HIGHEST_PK = "highest_pk"
+_MAX_LISTED_VALUES = 2000
 
 # The part of a table to read: conditions on key columns, and frames that list the wanted values of some.
 Scope = Sequence[Column | DataFrame]
@@ -53,7 +54,7 @@ class Store:
         self.compaction_interval = compaction_interval
 
     def exists(self, table: Table | str) -> bool:
-        return bool(self._current_folders(declared(table)))
+        return bool(self.writes(table))
 
     def is_empty(self, table: Table | str) -> bool:
         """Whether the table is absent or has no rows."""
@@ -61,13 +62,29 @@ class Store:
 
     def change_sets(self, table: Table | str) -> int:
         """How many sets of changed rows have been written since the latest snapshot."""
-        return len(self._current_folders(declared(table))[1:])
+        return len(self.writes(table)[1:])
+
+    def writes(self, table: Table | str) -> list[NumberedFolder]:
+        """The latest snapshot and the change sets after it; none if the table is absent."""
+        table = declared(table)
+        home = self._home(table)
+        folders = home.finished()
+        snapshots = [index for index, folder in enumerate(folders) if folder.label == SNAPSHOT]
+        if snapshots:
+            return folders[snapshots[-1] :]
+        if Folder(self.spark, self.location).matching(f"{table.name}.parquet"):
+            return [NumberedFolder(0, SNAPSHOT, f"{home.path}.parquet"), *folders]
+        return []
+
+    def notes(self, table: Table | str) -> dict[str, int]:
+        """The numbers that were kept with the table's latest write."""
+        folders = self.writes(table)
+        return self._home(declared(table)).notes(folders[-1]) if folders else {}
 
     def highest_pk(self, table: Table | str) -> int:
         """The key above which new rows are numbered. Each write notes it, so only a foreign table is scanned."""
         table = declared(table)
-        folders = self._current_folders(table)
-        noted = self._home(table).noted(folders[-1], _HIGHEST_PK) if folders else 0
+        noted = self.notes(table).get(_HIGHEST_PK) if self.exists(table) else 0
         return merge.highest_pk(self.history(table)) if noted is None else noted
 
     def create(self, tables: Iterable[Table] = STORE_TABLES) -> Store:
@@ -92,15 +109,17 @@ class Store:
         table = declared(table)
         return _not_removed(table, self._only_live(table, self.history(table, within)))
 
+    def live_measures(self, table: Table | str, *measures: str, within: Scope = ()) -> DataFrame:
+        """The keys and the given measures of a series' live rows."""
+        table = declared(table)
+        return self._only_live(table, self.history(table, within).select("pk", *table.key, *measures, WRITE_NO))
+
     def live_by_system(self, table: Table | str, *measures: str, within: Scope = ()) -> DataFrame:
-        """The keys and the given measures of a series' live rows, partitioned by `sid`.
+        """The same, partitioned by `sid`, which then serves every later window, grouping and join by system.
 
-        Repeats are removed first, so the calendar bounds a system's rows. The partitioning then serves
-        every later window, grouping and join by system.
+        Repeats are removed first, so the calendar bounds a system's rows.
         """
-        table = declared(table)
-        rows = self.history(table, within).select("pk", *table.key, *measures, WRITE_NO)
-        return self._only_live(table, rows).repartition("sid")
+        return self.live_measures(table, *measures, within=within).repartition("sid")
 
     def history(self, table: Table | str, within: Scope = ()) -> DataFrame:
         """A table's rows along with versions since replaced: the cheap way to ask whether a key is stored."""
@@ -111,27 +130,28 @@ class Store:
         """The distinct natural keys of a table."""
         table = declared(table)
         keys = self.history(table).select(*table.key)
-        return keys.distinct() if table.key_may_repeat or len(self._current_folders(table)) > 1 else keys
+        return keys.distinct() if table.key_may_repeat or len(self.writes(table)) > 1 else keys
 
     def replace(self, table: Table | str, rows: DataFrame) -> int:
         """Make the rows the table's whole content. Returns the number of the write."""
-        return self._write(declared(table), rows, SNAPSHOT)
+        return self._write(declared(table), rows, SNAPSHOT, {})
 
-    def put(self, table: Table | str, rows: DataFrame) -> int:
+    def put(self, table: Table | str, rows: DataFrame, **notes: int) -> int:
         """Add rows, replacing stored ones with the same row key. Returns the number of the write.
 
         The rows must have distinct, non-null row keys. An absent table is created. In a removable table,
-        a row in which `REMOVED` is set takes the stored one out.
+        a row in which `REMOVED` is set takes the stored one out. The notes take effect together with the rows;
+        one named `highest_pk` reserves the keys up to it.
         """
         table = declared(table)
-        change_sets = len(self._current_folders(table)) - 1
+        change_sets = len(self.writes(table)) - 1
         if change_sets < 0:
-            return self.replace(table, rows)
+            return self._write(table, rows, SNAPSHOT, notes)
         if change_sets and change_sets % self.compaction_interval == 0:
             snapshot_size, *change_sizes = self._sizes(table)
             if 2 * sum(change_sizes) >= snapshot_size:
                 self.compact(table)
-        return self._write(table, rows, CHANGES)
+        return self._write(table, rows, CHANGES, notes)
 
     def compact(self, table: Table | str) -> None:
         """Fold the change sets into a new snapshot, which any Parquet reader can use on its own.
@@ -139,17 +159,18 @@ class Store:
         Each file gets one stretch of time, so that a filter on a few days skips most of a year's files.
         """
         table = declared(table)
-        self.replace(table, self.read(table, with_origins=True).repartitionByRange(*_file_order(table)))
+        rows = self.read(table, with_origins=True).repartitionByRange(*_file_order(table))
+        self._write(table, rows, SNAPSHOT, self.notes(table))
 
     def obsolete_folders(self, table: Table | str) -> list[str]:
         """Folders from before the latest snapshot, for a retention job to remove once no reader uses them."""
         table = declared(table)
-        current = self._current_folders(table)
+        current = self.writes(table)
         return [old.path for old in self._home(table).started() if current and old.number < current[0].number]
 
     def _only_live(self, table: Table, history: DataFrame) -> DataFrame:
-        if len(self._current_folders(table)) > 1:
-            return first_per_key(history, table.key, *table.row_key, F.desc(WRITE_NO))
+        if len(self.writes(table)) > 1:
+            return newest_live_rows(history, table)
         return live_rows(history, table) if table.key_may_repeat else history
 
     def _add_missing(self, tables: Iterable[Table], content: Callable[[Table], DataFrame]) -> Store:
@@ -162,22 +183,11 @@ class Store:
     def _home(self, table: Table) -> Folder:
         return Folder(self.spark, f"{self.location}/{table.name}")
 
-    def _current_folders(self, table: Table) -> list[NumberedFolder]:
-        """The latest snapshot and the change sets after it."""
-        home = self._home(table)
-        folders = home.finished()
-        snapshots = [index for index, folder in enumerate(folders) if folder.label == SNAPSHOT]
-        if snapshots:
-            return folders[snapshots[-1] :]
-        if Folder(self.spark, self.location).matching(f"{table.name}.parquet"):
-            return [NumberedFolder(0, SNAPSHOT, f"{home.path}.parquet"), *folders]
-        return []
-
     def _sizes(self, table: Table) -> list[int]:
-        return list(map(self._home(table).size_in_bytes, self._current_folders(table)))
+        return list(map(self._home(table).size_in_bytes, self.writes(table)))
 
     def _snapshot_and_changes(self, table: Table, within: Scope) -> tuple[DataFrame, DataFrame | None]:
-        folders = self._current_folders(table)
+        folders = self.writes(table)
         if not folders:
             raise FileNotFoundError(f"no table {table.name} in {self.location}")
         snapshot, *change_sets = folders
@@ -191,21 +201,21 @@ class Store:
         changes = reader.parquet(*[folder.path for folder in change_sets]).withColumnRenamed(CHANGES, WRITE_NO)
         return rows, _narrowed(table, changes, within)
 
-    def _write(self, table: Table, rows: DataFrame, label: str) -> int:
+    def _write(self, table: Table, rows: DataFrame, label: str, notes: Mapping[str, int]) -> int:
         _require_fit(table, rows)
         home, keys = self._home(table), Observation()
         rows = rows.select(*[name for name in table.stored_schema.names if name in rows.columns])
         if has_keys := "pk" in table.columns:
-            highest_before = self.highest_pk(table) if label == CHANGES else 0
+            highest_before = max(self.highest_pk(table) if label == CHANGES else 0, notes.get(_HIGHEST_PK, 0))
             rows = rows.observe(keys, merge.highest_key().alias(_HIGHEST_PK))
         split = YEAR if table.period_column else table.split_by
         if split:
-            rows = _with_year(table, rows).sortWithinPartitions(split, *_file_order(table))
+            rows = with_year(table, rows).sortWithinPartitions(split, *_file_order(table))
         folder = home.next_numbered(label)
-        rows.write.parquet(folder.path, partitionBy=split)
+        rows.write.options(**UNMARKED).parquet(folder.path, partitionBy=split)
         if has_keys:
-            home.note(folder, _HIGHEST_PK, max(highest_before, keys.get[_HIGHEST_PK]))
-        home.mark_finished(folder)
+            notes = {**notes, _HIGHEST_PK: max(highest_before, keys.get[_HIGHEST_PK])}
+        home.mark_finished(folder, notes)
         return folder.number
 
 
@@ -219,7 +229,28 @@ def in_periods(table: Table, periods: Collection[datetime.date] | Collection[int
     return F.expr(f"{YEAR} IN ({', '.join(map(str, sorted(years)))}) AND {table.period_column} IN ({values})")
 
 
-def _with_year(table: Table, rows: DataFrame) -> DataFrame:
+def among(rows: DataFrame, column: str) -> Column:
+    """A condition for `within`: an integer column has one of the rows' values. Files without any aren't read.
+
+    Values too many to list are widened to their range.
+    """
+    values = [row[0] for row in rows.select(column).dropna().distinct().orderBy(column).take(_MAX_LISTED_VALUES + 1)]
+    if len(values) > _MAX_LISTED_VALUES:
+        return F.col(column).between(values[0], rows.agg(F.max(column)).first()[0])
+    return F.expr(f"{column} IN ({', '.join(f'{value}L' for value in values)})") if values else F.lit(False)
+
+
+def matching(rows: DataFrame, first: str, *others: str) -> Scope:
+    """The part of a table that agrees with some stored rows in these columns. The first must be an integer."""
+    return [among(rows, first), rows.select(first, *others)]
+
+
+def newest_live_rows(history: DataFrame, table: Table) -> DataFrame:
+    """Of rows as `Store.history` gives them, the latest version of each natural key's live row."""
+    return first_per_key(history, table.key, *table.row_key, F.desc(WRITE_NO))
+
+
+def with_year(table: Table, rows: DataFrame) -> DataFrame:
     """Add `YEAR` to the rows of a table with a period, unless their folders have supplied it."""
     if not table.period_column or YEAR in rows.columns:
         return rows
@@ -227,7 +258,7 @@ def _with_year(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _narrowed(table: Table, scan: DataFrame, within: Scope) -> DataFrame:
-    scan = _with_year(table, scan)
+    scan = with_year(table, scan)
     for wanted in within:
         scan = scan.where(wanted) if isinstance(wanted, Column) else scan.join(wanted, wanted.columns, "left_semi")
     return scan.select(*table.stored_schema.names, WRITE_NO)

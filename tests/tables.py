@@ -95,10 +95,10 @@ def stop_once_at(table_name):
     """Expect the enclosed job to stop where it is about to put rows into a table."""
     put = Store.put
 
-    def put_or_stop(store, table, rows):
+    def put_or_stop(store, table, rows, **notes):
         if declared(table).name == table_name:
             raise RuntimeError("stopped for the test")
-        return put(store, table, rows)
+        return put(store, table, rows, **notes)
 
     with patch.object(Store, "put", put_or_stop), pytest.raises(Exception, match="stopped for the test"):
         yield
