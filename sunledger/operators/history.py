@@ -10,12 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.solar import capacity_kw
 from sunledger.operators import normalize
+from sunledger.operators.as_of import as_of_join
 from sunledger.operators.ordered import SLICE_ROWS, with_runs
 from sunledger.operators.rows import union_all
 from sunledger.schemas import DAILY
 
 TRACKED_SPECS = ("number_of_panels", "size_w", "inverter_size_w", "tilt_deg")
+DESIGN_SPECS = ("number_of_panels", "size_w", "orientation", "inverter_size_w", "tilt_deg")
+
+_BEFORE_ALL_CRAWLS = -(1 << 63)
 
 
 def daily_revisions(records: DataFrame, days: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -58,3 +63,37 @@ def spec_versions(records: DataFrame, fields: Sequence[str] = TRACKED_SPECS, sli
             *[F.min_by(name, "crawl_id").alias(name) for name in fields],
         )
     )
+
+
+def days_with_specs(
+    days: DataFrame,
+    system_records: DataFrame,
+    systems: DataFrame,
+    fields: Sequence[str] = DESIGN_SPECS,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """Each readable daily record with the specification that its system had at its crawl, and its yield by that.
+
+    In force is the newest full form from that crawl or an earlier one, and before the first form the stored
+    specification. `spec_source` says which: `scraped`, `stored` or `none`. All fields come from the one source.
+    """
+    needed = list(dict.fromkeys([*fields, "size_w"]))
+    forms = normalize.normalize_specs(system_records, ["sid", "crawl_id", "record_id"])
+    scraped = forms.select("sid", "crawl_id", "record_id", F.lit("scraped").alias("source"), *needed)
+    at_the_start = F.lit(_BEFORE_ALL_CRAWLS).alias("crawl_id")
+    stored = systems.select("sid", at_the_start, F.lit("stored").alias("source"), *needed)
+    specs, owned = union_all([scraped, stored]), days.where(F.col("sid").isNotNull())
+    joined = as_of_join(owned, specs, by=["sid"], on="crawl_id", ties=["record_id"], slice_rows=slice_rows)
+    typed = normalize.normalize_series(joined, "daily", ["record_id", "sid", "crawl_id", "version"])
+    return (
+        typed.where(F.col("gen_date").isNotNull())
+        .withColumns({name: F.col(f"version.{name}") for name in needed})
+        .select(
+            *("record_id", "sid", "crawl_id", "gen_date", "generated_kwh"),
+            F.coalesce("version.source", F.lit("none")).alias("spec_source"),
+            F.col("version.record_id").alias("spec_record_id"),
+            *fields,
+            F.try_divide(F.col("generated_kwh").cast("double"), capacity_kw()).alias("kwh_per_kw"),
+        )
+        .distinct()
+    )

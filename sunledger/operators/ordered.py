@@ -37,7 +37,7 @@ class SlicedGroups:
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int = SLICE_ROWS):
         rows, place = rows.where(none_null(group)), F.struct(*order)
-        drawn = rows.select(*group, place.alias("_cut"), F.xxhash64(*order).alias("_draw"))
+        drawn = rows.select(*group, place.alias("_cut"), F.xxhash64(*group, *order).alias("_draw"))
         cuts = F.broadcast(
             drawn.where(F.pmod("_draw", F.lit(slice_rows)) == 0)
             .orderBy("_draw", *group, "_cut")

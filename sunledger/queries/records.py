@@ -121,6 +121,13 @@ def system_spec_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.spec_versions(read_table(spark, data_dir, SCRAPED_SYSTEMS))
 
 
+def days_with_spec_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each scraped day the specification in force at its crawl, so that later extensions don't distort yields."""
+    system_records, systems = (read_table(spark, data_dir, table) for table in (SCRAPED_SYSTEMS, SYSTEMS))
+    days = read_raw(spark, data_dir, SCRAPED_DAYS)
+    return decimals_as_doubles(history.days_with_specs(days, system_records, systems))
+
+
 def approx_scrape_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct systems and system-days in the daily records, per month and overall."""
     return sketches.scrape_coverage(read_table(spark, data_dir, SCRAPED_DAYS))

@@ -7,6 +7,7 @@ from sunledger.queries.common_sql import (
     LIVE_DAYS,
     LIVE_PERIODS,
     PERIOD_MEASURES,
+    SIZED,
     SPEC_FIELDS,
     TYPED_DAYS,
     TYPED_PERIODS,
@@ -163,6 +164,26 @@ SELECT sid, (row_number() OVER history)::INTEGER AS version_no, from_crawl_id,
 FROM versions WINDOW history AS (PARTITION BY sid ORDER BY from_crawl_id)
 """
 
+_DESIGN = "number_of_panels, size_w, orientation, inverter_size_w, tilt_deg"
+
+DAYS_WITH_SPEC_IN_FORCE = f"""
+WITH forms AS (
+    SELECT sid, crawl_id, record_id AS spec_record_id, {SPEC_FIELDS} FROM scraped_systems WHERE {_FULL_FORM}
+    QUALIFY row_number() OVER (PARTITION BY sid, crawl_id ORDER BY record_id DESC) = 1
+), matched AS (
+    SELECT days.*, spec_record_id FROM {TYPED_DAYS} AS days ASOF LEFT JOIN forms USING (sid, crawl_id)
+    WHERE days.sid IS NOT NULL AND gen_date IS NOT NULL
+), specified AS (
+    SELECT matched.*, 'scraped' AS spec_source, {_DESIGN} FROM matched JOIN forms USING (spec_record_id)
+    UNION ALL
+    SELECT matched.*, CASE WHEN pk IS NULL THEN 'none' ELSE 'stored' END, {_DESIGN}
+    FROM matched LEFT JOIN solar_systems USING (sid) WHERE spec_record_id IS NULL
+)
+SELECT record_id, sid, crawl_id, gen_date, generated_kwh::DOUBLE AS generated_kwh, spec_source, spec_record_id,
+    {_DESIGN}, CASE WHEN {SIZED} THEN generated_kwh::DOUBLE / (size_w / 1000) END AS kwh_per_kw
+FROM specified
+"""
+
 APPROX_HOT_SYSTEMS = """
 SELECT sid, count(*) AS estimated_rows, (sum(count(*)) OVER ())::BIGINT AS total_rows
 FROM scraped_days WHERE sid IS NOT NULL GROUP BY sid QUALIFY estimated_rows * 100 >= total_rows
