@@ -16,6 +16,7 @@ from sunledger.queries import (
     crawl,
     extraction,
     learning,
+    ledgers,
     places,
     quality,
     records,
@@ -25,7 +26,10 @@ from sunledger.queries import (
 )
 from sunledger.session import build_session
 
-_JOB_MODULES = (crawl, extraction, collection, records, streams, storage, access, quality, reports, places, learning)
+_JOB_MODULES = (
+    *(crawl, extraction, collection, records, streams, storage),
+    *(access, quality, reports, ledgers, places, learning),
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -69,9 +73,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     job, parameters = jobs()[options.job], dict(options.parameters)
-    accepted = list(inspect.signature(job).parameters)[2:]
+    accepted = dict(list(inspect.signature(job).parameters.items())[2:])
     if unknown := sorted(parameters.keys() - accepted):
         parser.error(f"{options.job} has no parameter {unknown[0]}; it takes: {', '.join(accepted) or 'none'}")
+    for name, parameter in accepted.items():
+        if parameter.default is parameter.empty and name not in parameters:
+            parser.error(f"{options.job} needs {name}=VALUE")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("sunledger").setLevel(logging.INFO)
     result = job(build_session(), options.data_dir, **parameters)

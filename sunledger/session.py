@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins between bucketed tables rely on the order in their files, and need no sort.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # A load runs dozens of distinct stages, and a stream runs the same ones again for every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression takes longer than building it.
