@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from sunledger.functions import markup, urls
 from sunledger.runtime import ship_with_tasks
-from sunledger.schemas import BIGINT, BOOLEAN, TEXT, Table, struct_of
+from sunledger.schemas import BIGINT, BOOLEAN, TEXT, TIMESTAMP, Table, struct_of
 
 ship_with_tasks(markup.__name__)
 
@@ -28,6 +28,7 @@ _PAGE_CONTENT = {
     "next_href": TEXT,
 }
 SHREDDED_PAGES = Table("shredded_pages", {**_PAGE_HEADER, **_PAGE_CONTENT}, key=tuple(PAGE_KEY), split_by="kind")
+TIMED_LINK = {**_PAGE_HEADER, "fetched_at": TIMESTAMP, "has_html": BOOLEAN, "next_url": TEXT}
 
 # How many pages a task holds as Python objects at a time.
 _PAGES_PER_STEP = 256
@@ -75,11 +76,21 @@ def shred(classified: DataFrame) -> DataFrame:
     return _read_html(classified.where(F.col("status") == "page").select(*_PAGE_HEADER, "html"), _PAGE_CONTENT)
 
 
+def _with_next_href(classified: DataFrame, *kept: str) -> DataFrame:
+    paged_html = F.when(F.col("kind").isin(*urls.PAGED_KINDS), F.col("html")).alias("html")
+    fetches = classified.select(*_PAGE_HEADER, *kept, F.col("html").isNotNull().alias("has_html"), paged_html)
+    return _read_html(fetches, ["next_href"])
+
+
 def outline(classified: DataFrame) -> DataFrame:
     """Every classified fetch, once, with `has_html` and, for a paged page, `next_href` in place of its markup."""
-    paged_html = F.when(F.col("kind").isin(*urls.PAGED_KINDS), F.col("html"))
-    fetches = classified.select(*_PAGE_HEADER, F.col("html").isNotNull().alias("has_html"), paged_html.alias("html"))
-    return _read_html(fetches, ["next_href"]).distinct()
+    return _with_next_href(classified).distinct()
+
+
+def timed_links(classified: DataFrame) -> DataFrame:
+    """Every classified fetch as a `TIMED_LINK`, with the target of a paged page's Next link. Works on streams too."""
+    fetches = _with_next_href(classified, "fetched_at")
+    return fetches.withColumn("next_url", urls.link_target("url", "next_href")).select(*TIMED_LINK)
 
 
 def page_links(pages: DataFrame) -> DataFrame:

@@ -20,3 +20,17 @@ SELECT date_trunc('hour', fetched_at) AS hour_start, coalesce(kind, 'unknown') A
     count(*) FILTER (html IS NULL) AS failed_count, coalesce(sum(strlen(html)), 0)::BIGINT AS html_bytes
 FROM {CLASSIFIED_FETCHES} GROUP BY ALL
 """
+
+STREAM_FETCH_SESSIONS = f"""
+WITH paused AS (
+    SELECT *, fetched_at - lag(fetched_at) OVER (PARTITION BY owner_sid ORDER BY fetched_at) AS pause
+    FROM {CLASSIFIED_FETCHES} WHERE kind <> 'ladder'
+), numbered AS (
+    SELECT *, count(*) FILTER (pause >= INTERVAL 30 MINUTE) OVER so_far AS session_no
+    FROM paused WINDOW so_far AS (PARTITION BY owner_sid ORDER BY fetched_at)
+)
+SELECT owner_sid AS sid, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+    count(*) AS fetch_count, count(*) FILTER (html IS NULL) AS failed_count, count(DISTINCT crawl_id) AS crawl_count,
+    coalesce(sum(strlen(html)), 0)::BIGINT AS html_bytes
+FROM numbered GROUP BY owner_sid, session_no
+"""

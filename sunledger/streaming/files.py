@@ -39,7 +39,12 @@ def replay(rows: DataFrame, table: Table, batches: int, folder: str | None = Non
 
 
 def start(
-    stream: DataFrame, store: Store, name: str, load_batch: Callable[[DataFrame], object], interval: str | None = None
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    load_batch: Callable[[DataFrame], object],
+    interval: str | None = None,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Hand each batch of new or updated rows to `load_batch`, which must be safe to repeat.
 
@@ -48,7 +53,7 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, _: load_batch(batch))
         .option("checkpointLocation", f"{store.location}/streams/{name}")
         .trigger(**trigger)

@@ -198,6 +198,14 @@ def key_in(url, name):
     return number(parameters(url).get(name), "[0-9]{1,18}", int)
 
 
+def kind_and_owner(url):
+    grain = {"w": "weekly", "m": "monthly", "y": "yearly"}.get(parameters(url).get("t"))
+    kinds = {"ladder": "ladder", "display": "info", "listmap": "location", "list": "daily", "aggregate": grain}
+    kind = next((kind for file, kind in kinds.items() if url.partition("?")[0].endswith(f"/{file}.jsp")), None)
+    owner = key_in(url, "country" if kind == "ladder" else "sid")
+    return (kind, owner) if kind and owner is not None else (None, None)
+
+
 class Crawl:
     """The pages and listings in a folder's fetch log."""
 
@@ -205,12 +213,8 @@ class Crawl:
         self.fetches = {(row["crawl_id"], row["url"]): row["html"] for row in read_rows(folder, "crawl_pages")}
         self.pages = {}
         for (crawl_id, url), html in self.fetches.items():
-            path = url.partition("?")[0]
-            grain = {"w": "weekly", "m": "monthly", "y": "yearly"}.get(parameters(url).get("t"))
-            kinds = {"ladder": "ladder", "display": "info", "listmap": "location", "list": "daily", "aggregate": grain}
-            kind = next((kind for file, kind in kinds.items() if path.endswith(f"/{file}.jsp")), None)
-            owner = key_in(url, "country" if kind == "ladder" else "sid")
-            if html is not None and kind and owner is not None:
+            path, (kind, owner) = url.partition("?")[0], kind_and_owner(url)
+            if html is not None and kind:
                 page = {"crawl_id": crawl_id, "url": url, "kind": kind, "owner_sid": owner, **read_page(html)}
                 page["next_url"] = None if page["next_href"] is None else path + page["next_href"]
                 self.pages[crawl_id, url] = page
