@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.numeric import exact_total
-from sunledger.operators import lookups
+from sunledger.operators import lookups, similarity
 from sunledger.operators.relations import with_children, with_parent
 from sunledger.operators.rows import decimals_as_doubles, named, union_all
 from sunledger.plans.upsert import get_or_create
@@ -84,6 +84,12 @@ def resolve_names(spark: SparkSession, data_dir: str, table: str = SYSTEMS.name)
     return lookups.resolve_names(requests, read_table(spark, data_dir, table).select("sid", name), "system_name")
 
 
+def suggest_system_names(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """List, for each name that a lookup failed to find, the stored system names that are spelt nearly the same."""
+    requests = _requests(spark, data_dir, lookups.BY_NAME)
+    return similarity.suggest_names(requests, read_table(spark, data_dir, SYSTEMS), max_distance)
+
+
 def lookup_any_table(spark: SparkSession, data_dir: str, asked: Sequence[Sequence[object]] | None = None) -> DataFrame:
     """Answer lookups by pk or name that each name their table, such as `[["countries", "by_name", "Chile"]]`.
 

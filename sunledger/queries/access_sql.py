@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sunledger.queries.common_sql import DAILY_MEASURES, ENERGY_MEASURES, SERIES_KEYS
+from sunledger.queries.common_sql import DAILY_MEASURES, ENERGY_MEASURES, SERIES_KEYS, trim
 from sunledger.queries.storage_sql import READ_COUNTRY_LIST
 from sunledger.schemas import SERIES
 
@@ -112,3 +112,30 @@ SELECT table_name, kind, asked,
 FROM questions LEFT JOIN findable USING (table_name, kind, asked)
 WHERE asked IS NOT NULL GROUP BY table_name, kind, asked
 """
+
+# DuckDB counts edits in bytes, so each pair is first respelt with one byte for each character that both have.
+# All pairs are compared, so this suits small tables only.
+SUGGEST_SYSTEM_NAMES = f"""
+WITH stored AS (
+    SELECT system_name AS suggested_name, regexp_extract_all(lower({trim("system_name")}), '(?s).') AS theirs,
+        count(*) AS system_count, CASE WHEN count(*) = 1 THEN min(sid) END AS sid
+    FROM solar_systems WHERE system_name IS NOT NULL GROUP BY system_name
+), asked AS (
+    SELECT system_name AS asked_name, regexp_extract_all(lower({trim("system_name")}), '(?s).') AS ours,
+        count(*) AS request_count
+    FROM lookup_requests ANTI JOIN solar_systems USING (system_name)
+    WHERE kind = 'by_name' AND system_name IS NOT NULL GROUP BY system_name
+), pairs AS (
+    SELECT *, list_intersect(ours, theirs) AS shared FROM asked, stored WHERE abs(len(ours) - len(theirs)) <= 2
+), compared AS (
+    SELECT asked_name, suggested_name, system_count, sid, levenshtein(
+        concat(array_to_string([chr(coalesce(list_position(shared, letter) + 2, 1)) FOR letter IN ours], '')),
+        concat(array_to_string([chr(coalesce(list_position(shared, letter) + 2, 2)) FOR letter IN theirs], ''))
+    )::INTEGER AS distance
+    FROM pairs
+)
+SELECT asked_name,
+    (count(distance) OVER (PARTITION BY asked_name ORDER BY distance, suggested_name))::INTEGER AS position,
+    request_count, suggested_name, distance, coalesce(system_count, 0) AS system_count, sid
+FROM asked LEFT JOIN (FROM compared WHERE distance <= 2) USING (asked_name)
+"""
