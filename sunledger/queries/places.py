@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.functions.numeric import exact_total
-from sunledger.operators import neighbours, sites, yield_service
+from sunledger.operators import areas, neighbours, sites, yield_service
 from sunledger.queries.common import output_store, read_live
 from sunledger.runtime import materialize
 from sunledger.schemas import DAILY, EFFICIENCY, GENERATED, MONTHLY, SYSTEMS, YIELD_ANSWERS
@@ -72,3 +72,8 @@ def peer_underperformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_clusters(spark: SparkSession, data_dir: str, link_distance_m: int = sites.LINK_DISTANCE_M) -> DataFrame:
     """Group systems into contiguous neighbourhoods and total their capacity."""
     return sites.site_clusters(read_table(spark, data_dir, SYSTEMS), link_distance_m)
+
+
+def misplaced_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outline each country from where its systems gather, and find those that lie outside it or inside another."""
+    return areas.misplaced_systems(read_table(spark, data_dir, SYSTEMS))

@@ -83,3 +83,36 @@ SELECT sid, cluster_sid, count(*) OVER members AS cluster_size, coalesce(sum(kw)
 FROM (SELECT sid, min(source) AS cluster_sid FROM reached GROUP BY sid) JOIN located USING (sid)
 WINDOW members AS (PARTITION BY cluster_sid)
 """
+
+# A point is in a hull unless the line through two corners has it on one side and all corners on the other.
+# Coordinates are scaled to integers, which is exact for those of at least 2 ** -48 degrees.
+MISPLACED_SYSTEMS = f"""
+WITH located AS (
+    SELECT sid, country_sid, floor(longitude)::INTEGER AS whole_x,
+        (whole_x + 180) % 360 - 180 AS cell_x, floor(latitude)::INTEGER AS cell_y,
+        (longitude * 2 ** 100)::HUGEINT AS x, (latitude * 2 ** 100)::HUGEINT AS y, (2 ** 100)::HUGEINT AS unit
+    FROM solar_systems WHERE {LOCATED}
+), cells AS (
+    SELECT country_sid, cell_x, cell_y, count(*) AS n FROM located GROUP BY ALL
+), countries AS (
+    SELECT country_sid, first(cell_x ORDER BY n DESC, cell_x) - 180 AS west, sum(n) AS total FROM cells GROUP BY ALL
+), corners AS MATERIALIZED (
+    SELECT DISTINCT country_sid AS area, west, west + (cell_x - west + 720) % 360 + dx AS cx, cell_y + dy AS cy
+    FROM cells JOIN countries USING (country_sid), (VALUES (-1), (2)) AS across(dx), (VALUES (-1), (2)) AS up(dy)
+    WHERE n >= 3 AND 95 * total > 100 * (
+        SELECT coalesce(sum(n), 0) FROM cells AS more WHERE more.country_sid = cells.country_sid AND more.n > cells.n)
+), edges AS (
+    SELECT area, a.west, a.cx, a.cy, b.cx - a.cx AS dx, b.cy - a.cy AS dy
+    FROM corners AS a JOIN corners AS b USING (area) JOIN corners AS c USING (area)
+    GROUP BY ALL HAVING min((b.cx - a.cx) * (c.cy - a.cy) - (b.cy - a.cy) * (c.cx - a.cx)) >= 0
+), held AS (
+    SELECT sid, area FROM located, edges GROUP BY ALL
+    HAVING bool_and(dx * (y - cy * unit) >= dy * (x + (west + (cell_x - west + 720) % 360 - whole_x - cx) * unit))
+)
+SELECT sid, country_sid, CASE
+        WHEN bool_or(area = country_sid) THEN 'inside'
+        WHEN country_sid IN (SELECT area FROM corners) THEN 'outside'
+        ELSE 'no_area' END AS status,
+    count(*) FILTER (area <> country_sid) AS other_count, min(area) FILTER (area <> country_sid) AS other_country_sid
+FROM located LEFT JOIN held USING (sid) GROUP BY sid, country_sid
+"""

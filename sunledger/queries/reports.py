@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.operators import reports, sketches, timeline
+from sunledger.operators import fleet, reports, sketches, timeline
 from sunledger.operators.rollups import ROLLUPS
 from sunledger.operators.rows import decimals_as_doubles
 from sunledger.plans.rollups import build_rollup, refresh_rollup
@@ -64,6 +64,12 @@ def country_monthly_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(report)
 
 
+def estimate_fleet_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each country's whole generation per day, filling in silent systems from the yield around them."""
+    store = Store(spark, data_dir)
+    return decimals_as_doubles(fleet.fleet_generation(store.live_measures(DAILY, GENERATED), store.read(SYSTEMS)))
+
+
 def country_top_systems(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the most efficient systems of each country and year."""
     store = Store(spark, data_dir)

@@ -144,3 +144,28 @@ JOIN (
 ) USING (sid)
 WHERE peak_w > 0 GROUP BY ALL
 """
+
+ESTIMATE_FLEET_GENERATION = f"""
+WITH fleet AS (
+    SELECT sid, country_sid, size_w, size_w / 1000 AS kw, {day("installation_date")} AS installed_on,
+        CASE WHEN {LOCATED} THEN [floor(latitude)::INTEGER, floor(longitude)::INTEGER] END AS cell
+    FROM solar_systems WHERE {SIZED}
+), readings AS (
+    FROM {LIVE_DAYS} JOIN fleet USING (sid)
+    WHERE (generated_kwh::DECIMAL(28, 6) * 1000)::DOUBLE BETWEEN 0 AND 12 * size_w
+), days AS (
+    SELECT country_sid, gen_date, count(*) AS reporting_count, sum(generated_kwh)::DOUBLE AS measured_kwh,
+        measured_kwh / sum(kw) AS country_yield
+    FROM readings GROUP BY country_sid, gen_date
+), cells AS (
+    SELECT country_sid, gen_date, cell, sum(generated_kwh)::DOUBLE / sum(kw) AS cell_yield FROM readings GROUP BY ALL
+), silent AS (
+    SELECT country_sid, gen_date, kw, kw * coalesce(cell_yield, country_yield) AS kwh
+    FROM days JOIN fleet USING (country_sid) ANTI JOIN readings USING (sid, gen_date)
+    LEFT JOIN cells USING (country_sid, gen_date, cell)
+    WHERE (installed_on > gen_date) IS NOT TRUE
+)
+SELECT country_sid, gen_date, reporting_count, measured_kwh, count(kw) AS silent_count,
+    coalesce(sum(kw), 0) AS silent_kw, measured_kwh + coalesce(sum(kwh), 0) AS estimated_kwh
+FROM days LEFT JOIN silent USING (country_sid, gen_date) GROUP BY country_sid, gen_date, reporting_count, measured_kwh
+"""
