@@ -6,12 +6,12 @@ merged in any order, any number of times, and the table ends up with the same va
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.operators.rows import any_of, first_per_key, none_null, union_all
+from sunledger.operators.rows import any_of, first_per_key, named, none_null, union_all
 from sunledger.schemas import ORIGIN, Table
 
 # New rows are numbered in this many independent sequences. Changing it changes the keys that a batch gets.
@@ -31,20 +31,20 @@ def record_origin() -> Column:
     return origin(crawl_id="crawl_id", record_id="record_id")
 
 
-def changed_rows(live: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
+def changed_rows(live: DataFrame, updates: DataFrame, table: Table, one_per_key: bool = False) -> DataFrame:
     """The whole rows that result from applying updates to a table's live rows; `pk` is null for a new row.
 
     An update has the natural key and, for each field group that it supplies, the group's fields
     and origin. The newest update of a group sets all its fields, nulls too; a group that no update
     supplies keeps its stored values. Updates are ignored if their key is incomplete, or if they
-    would create a row without saying whose child it is.
+    would create a row without saying whose child it is. If there is only `one_per_key`, none has to be chosen.
     """
     groups = {name: F.struct(name, *fields) for name, fields in table.field_groups.items() if name in updates.columns}
     if not groups:
         raise ValueError(f"updates to {table.name} need one of the columns: {', '.join(table.field_groups)}")
     # A group's struct starts with its origin, so the greatest struct is the newest update.
-    newest = [F.max(group).alias(f"new_{name}") for name, group in groups.items()]
-    met = updates.where(none_null(table.key)).groupBy(*table.key).agg(*newest).join(live, list(table.key), "left")
+    offers = {f"new_{name}": group for name, group in groups.items()}
+    met = greatest_per_key(updates, table, offers, one_per_key).join(live, list(table.key), "left")
     wins, merged = [], {}
     for name, stored in groups.items():
         new, stored_origin = F.col(f"new_{name}"), F.col(name)
@@ -57,6 +57,12 @@ def changed_rows(live: DataFrame, updates: DataFrame, table: Table) -> DataFrame
     return rows.where(F.isnotnull(table.parent_column)) if table.parent else rows
 
 
+def greatest_per_key(rows: DataFrame, table: Table, values: Mapping[str, Column], one_per_key: bool) -> DataFrame:
+    """Each complete natural key among the rows, with the greatest of each value."""
+    keyed = rows.where(none_null(table.key)).select(*table.key, *named(values))
+    return keyed if one_per_key else keyed.groupBy(*table.key).agg(*[F.max(name).alias(name) for name in values])
+
+
 def missing_rows(stored: DataFrame, candidates: DataFrame, table: Table, order: Column | str) -> DataFrame:
     """The distinct candidates that equal no stored row in all declared columns, with a null `pk`.
 
@@ -89,15 +95,11 @@ def with_new_keys(rows: DataFrame, identity: Sequence[str], above: int) -> DataF
     One sequence would need one task. Instead the `identity` columns, which must be unique, hash each
     row to a lane, and lane i hands out the i-th key of every block of `KEY_LANES` keys. That leaves
     holes, but the keys depend on neither row order nor partitioning, so a retried task repeats them.
-    Rows that have a key are not shuffled.
+    Rows that have a key pass through the same window, since setting them aside would work out all rows twice.
     """
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity)).cast("bigint")
-    offset = (turn - 1) * KEY_LANES + F.col("_lane") + 1
+    so_far = Window.partitionBy("_lane").orderBy(*identity).rowsBetween(Window.unboundedPreceding, 0)
+    offset = (F.count_if(F.isnull("pk")).over(so_far) - 1) * KEY_LANES + F.col("_lane") + 1
     exhausted = F.raise_error(f"no keys are left above {above}")
-    numbered = (
-        rows.where(F.col("pk").isNull())
-        .withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(KEY_LANES)))
-        .withColumn("pk", F.when(offset < KEY_LIMIT - above, offset + above).otherwise(exhausted))
-        .drop("_lane")
-    )
-    return rows.where(F.col("pk").isNotNull()).union(numbered)
+    new_key = F.when(F.col("_offset") < KEY_LIMIT - above, F.col("_offset") + above).otherwise(exhausted)
+    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(KEY_LANES))).withColumn("_offset", offset)
+    return laned.withColumn("pk", F.coalesce("pk", new_key)).drop("_lane", "_offset")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.text import trim
 from sunledger.operators import normalize, validate
 from sunledger.operators.merge import record_origin
-from sunledger.operators.rows import union_all
+from sunledger.operators.rows import first_per_key, union_all
 from sunledger.operators.validate import MISSING_PARENT
 from sunledger.plans.upsert import Merge, insert_missing, revise, upsert
 from sunledger.runtime import concurrently, materialize
@@ -29,11 +29,20 @@ from sunledger.schemas import (
 from sunledger.sources.store import Store
 
 
-def read_series(records: DataFrame, source: Table, store: Store) -> DataFrame:
-    """Parse and judge daily or period records, once, for `normalize.series_updates` and `validate.rejections`."""
+def read_series(records: DataFrame, source: Table, store: Store, newest_only: bool = True) -> DataFrame:
+    """Parse and judge daily or period records, once, for `normalize.series_updates` and `validate.rejections`.
+
+    Crawls overlap, so most records are outdated by a newer one for their period. With `newest_only`, these are
+    dropped before their measures are read. Every rejected record stays.
+    """
     is_daily = source is SCRAPED_DAYS
     sound = validate.screen_days(records) if is_daily else validate.screen_periods(records)
-    typed = validate.require_system(sound, store.history(SYSTEMS), records).select(
+    judged = validate.require_system(sound, store.history(SYSTEMS), records)
+    if newest_only:
+        judged = judged.withColumn("rejected_id", F.when(F.isnotnull("reason"), F.col("record_id")))
+        period = ["sid", "period_start", "rejected_id", *([] if is_daily else ["grain"])]
+        judged = first_per_key(judged, period, F.desc("crawl_id"), F.desc("record_id"))
+    typed = judged.select(
         "sid",
         record_origin().alias("origin"),
         F.lit("daily").alias("grain") if is_daily else "grain",
@@ -63,8 +72,9 @@ def _revise_rejects(store: Store, source: Table, rejects: DataFrame, record_ids:
 
 def _upsert_series(records: DataFrame, source: Table, store: Store, grains: Sequence[str]) -> dict[str, Merge]:
     typed = read_series(records, source, store)
-    merges = [partial(upsert, store, SERIES[grain], normalize.series_updates(typed, grain)) for grain in grains]
-    reject = partial(_revise_rejects, store, source, validate.rejections(typed), typed.select("origin.record_id"))
+    updates = {SERIES[grain]: normalize.series_updates(typed, grain) for grain in grains}
+    merges = [partial(upsert, store, table, rows, one_per_key=True) for table, rows in updates.items()]
+    reject = partial(_revise_rejects, store, source, validate.rejections(typed), records.select("record_id"))
     *merged, _ = concurrently(store.spark, [*merges, reject])
     return dict(zip(grains, merged))
 
@@ -96,9 +106,9 @@ def patch_systems(records: DataFrame, store: Store) -> Merge:
 def append_missing(records: DataFrame, store: Store, grain: str) -> Merge:
     """Add the readable rows of stored systems that the grain's table doesn't hold yet. Nothing is updated."""
     if grain == "daily":
-        typed = read_series(records, SCRAPED_DAYS, store)
+        typed = read_series(records, SCRAPED_DAYS, store, newest_only=False)
     else:
-        typed = read_series(records.where(F.col("grain") == grain), SCRAPED_PERIODS, store)
+        typed = read_series(records.where(F.col("grain") == grain), SCRAPED_PERIODS, store, newest_only=False)
     return insert_missing(store, SERIES[grain], normalize.series_updates(typed, grain), "origin.record_id")
 
 

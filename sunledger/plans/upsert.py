@@ -15,7 +15,7 @@ from sunledger.operators import lookups, merge
 from sunledger.operators.rows import first_per_key, none_null, union_all
 from sunledger.runtime import MAX_BROADCAST_KEYS, materialize
 from sunledger.schemas import REMOVED, Table, declared
-from sunledger.sources.store import Scope, Store, in_periods
+from sunledger.sources.store import Scope, Store, among, in_periods
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -28,6 +28,7 @@ class Merge:
     table: Table
     updates: DataFrame
     highest_pk_before: int
+    one_per_key: bool = False
 
     def is_inserted(self) -> Column:
         return merge.is_key_above(self.highest_pk_before)
@@ -39,7 +40,7 @@ class Merge:
         `batch_origin` is the origin of the newest such update. Ask before the table is written again.
         """
         origins = F.array(*[name for name in self.table.field_groups if name in self.updates.columns])
-        met = self.updates.groupBy(*self.table.key).agg(F.max(F.array_max(origins)).alias("batch_origin"))
+        met = merge.greatest_per_key(self.updates, self.table, {"batch_origin": F.array_max(origins)}, self.one_per_key)
         action = F.when(self.is_inserted(), INSERTED).when(F.isnotnull("batch_origin"), UPDATED).otherwise(KEPT)
         rows = self.store.live(self.table).join(met, list(self.table.key), "left")
         return rows.withColumns({"action": action, "stored_pk": F.when(~self.is_inserted(), F.col("pk"))})
@@ -56,7 +57,7 @@ def scope_of(table: Table, keys: DataFrame) -> Scope:
     return [*scope, F.broadcast(keys.select("sid").distinct())] if n_systems <= MAX_BROADCAST_KEYS else scope
 
 
-def upsert(store: Store, table: Table | str, updates: DataFrame) -> Merge:
+def upsert(store: Store, table: Table | str, updates: DataFrame, one_per_key: bool = False) -> Merge:
     """Merge updates into a table, creating it if needed.
 
     See `merge.changed_rows` for what updates look like. They are read several times, so they should be
@@ -64,7 +65,8 @@ def upsert(store: Store, table: Table | str, updates: DataFrame) -> Merge:
     """
     table = declared(table)
     live = store.create([table]).live(table, scope_of(table, updates))
-    return _put_with_keys(store, table, merge.changed_rows(live, updates, table), table.key, updates)
+    highest = _put_with_keys(store, table, merge.changed_rows(live, updates, table, one_per_key), table.key)
+    return Merge(store, table, updates.where(none_null(table.key)), highest, one_per_key)
 
 
 def insert_missing(store: Store, table: Table | str, candidates: DataFrame, order: Column | str) -> Merge:
@@ -72,26 +74,27 @@ def insert_missing(store: Store, table: Table | str, candidates: DataFrame, orde
     table = declared(table)
     stored = store.create([table]).read(table, within=scope_of(table, candidates))
     content = [name for name in table.columns if name != "pk"]
-    return _put_with_keys(store, table, merge.missing_rows(stored, candidates, table, order), content, candidates)
+    highest = _put_with_keys(store, table, merge.missing_rows(stored, candidates, table, order), content)
+    return Merge(store, table, candidates.where(none_null(table.key)), highest)
 
 
 def revise(store: Store, table: Table, rows: DataFrame, judged: DataFrame, *conditions: Column) -> None:
     """Make the rows all that a removable table holds on the `judged` keys. Its other rows on them are taken out.
 
-    Only rows that meet the conditions, and that lie in the range of the first judged column, are read.
+    Only rows that meet the conditions, and whose first judged column has one of its values, are read.
     """
     if store.exists(table):
-        first = judged.columns[0]
-        scope = [F.col(first).between(*judged.agg(F.min(first), F.max(first)).first()), *conditions, judged]
+        scope = [among(judged, judged.columns[0]), *conditions, judged]
         earlier = store.live(table, scope).select(*table.key, F.lit(True).alias(REMOVED))
         rows = first_per_key(union_all([rows, earlier]), table.key, F.asc_nulls_first(REMOVED))
     store.put(table, rows)
 
 
-def _put_with_keys(store: Store, table: Table, rows: DataFrame, identity: Sequence[str], updates: DataFrame) -> Merge:
+def _put_with_keys(store: Store, table: Table, rows: DataFrame, identity: Sequence[str]) -> int:
+    """Write rows, of which those without a pk get one. Returns the highest pk beforehand."""
     highest = store.highest_pk(table)
     store.put(table, merge.with_new_keys(rows, identity, highest))
-    return Merge(store, table, updates.where(none_null(table.key)), highest)
+    return highest
 
 
 def get_or_create(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import merge
 from sunledger.operators.extract import REJECTED_ROWS
+from sunledger.operators.normalize import series_updates
 from sunledger.operators.rollups import ROLLUPS, rollup
 from sunledger.operators.validate import REJECTED_RECORDS
 from sunledger.plans import ingest, records, upsert
@@ -136,6 +137,18 @@ def test_a_merge_reads_only_the_year_day_and_systems_of_its_batch(spark, store,
     assert_same_rows(inserted, [(20, datetime.date(2021, 1, 3), "inserted")])
 
 
+@pytest.mark.parametrize("one_per_key", [False, True])
+def test_a_merge_reads_its_batch_and_the_stored_rows_once(store, odd, one_per_key):
+    typed = records.read_series(odd.read(SCRAPED_DAYS), SCRAPED_DAYS, store.copy_from(odd, [SYSTEMS, DAILY]))
+    updates = series_updates(typed, "daily")
+    assert updates.count() == updates.select(*DAILY.key).distinct().count()
+    with patch.object(Store, "put") as put:
+        upsert.upsert(store, DAILY, updates, one_per_key)
+    plan = physical_plan(put.call_args.args[1])
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "origin" in line]
+    assert len(scans) == 2 and plan.count("partial_max") == (not one_per_key)
+
+
 def test_a_record_is_no_longer_rejected_once_its_system_has_arrived(spark, store, odd):
     def unknown_systems():
         return {row.sid for row in store.read(REJECTED_RECORDS).where("reason = 'unknown_system'").collect()}
