@@ -111,6 +111,12 @@ def listed_systems(entries: DataFrame) -> DataFrame:
     )
 
 
+def listed_sids(pages: DataFrame) -> DataFrame:
+    """The `sid` of every system that a ladder page names, whether or not it can be stored."""
+    links = pages.where(F.col("kind") == "ladder").select(F.explode("ladder_rows.href").alias("href"))
+    return links.select(urls.key_parameter("href", "sid").alias("sid"))
+
+
 def system_details(pages: DataFrame) -> DataFrame:
     """Specifications and map positions as updates to the system table. A page without one hides no older page."""
     details = pages.withColumnRenamed("owner_sid", "sid")

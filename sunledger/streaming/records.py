@@ -16,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sunledger.operators import validate
 from sunledger.operators.merge import changed_rows
 from sunledger.operators.normalize import is_full_form, series_updates
-from sunledger.operators.rows import first_per_key, join_back, lacking_parent
+from sunledger.operators.rows import first_per_key, join_back
 from sunledger.plans import records
 from sunledger.plans.upsert import scope_of, upsert
-from sunledger.runtime import concurrently
+from sunledger.runtime import concurrently, materialize
 from sunledger.schemas import (
     BIGINT,
     COUNTRIES,
@@ -34,8 +34,9 @@ from sunledger.schemas import (
 )
 from sunledger.sources.store import Store, in_periods
 from sunledger.streaming.files import start
+from sunledger.streaming.waiting import WaitingRoom
 
-WAITING_DETAILS = Table("waiting_system_details", SCRAPED_SYSTEMS.columns, key=("sid", "kind"))
+WAITING_DETAILS = Table("waiting_system_details", SCRAPED_SYSTEMS.columns, key=("sid", "kind"), removable=True)
 LATEST_READINGS = Table(
     "latest_readings",
     {"sid": BIGINT, "gen_date": DATE, "generated_kwh": MEASURE},
@@ -65,19 +66,17 @@ def keep_country_totals_current(stream: DataFrame, store: Store, interval: str |
 
 
 def _patch_batch(batch: DataFrame, store: Store) -> None:
-    """Apply a batch of system records together with the details still waiting, and keep those that must wait on."""
-    if store.exists(WAITING_DETAILS):
-        batch = store.read(WAITING_DETAILS).unionByName(batch)
-    countries = store.keys(COUNTRIES)
+    """Apply a batch of system records with the details that wait for its systems, and keep those that must wait on."""
+    room = WaitingRoom(store, WAITING_DETAILS)
+    called = room.call(batch.select("sid"))
+    batch, countries = materialize(called.unionByName(batch), "system-records"), store.keys(COUNTRIES)
     merge = partial(upsert, store, SYSTEMS, records.system_updates(batch, countries))
     rejects = validate.rejected(validate.screen_systems(batch, countries), SCRAPED_SYSTEMS)
     concurrently(store.spark, [merge, partial(store.put, validate.REJECTED_RECORDS, rejects)])
 
-    # Written last: a detail may only stop waiting once it is in the system table.
-    details = batch.where((F.col("kind") == "location") | ((F.col("kind") == "info") & is_full_form()))
-    waiting = lacking_parent(details.where(F.col("sid").isNotNull()), "sid", store.history(SYSTEMS))
-    newest = first_per_key(waiting, WAITING_DETAILS.key, F.desc("crawl_id"), F.desc("record_id"))
-    store.replace(WAITING_DETAILS, newest.select(*WAITING_DETAILS.columns))
+    is_detail = (F.col("kind") == "location") | ((F.col("kind") == "info") & is_full_form())
+    details = batch.where(is_detail & F.col("sid").isNotNull())
+    room.update(called, first_per_key(details, WAITING_DETAILS.key, F.desc("crawl_id"), F.desc("record_id")))
 
 
 def _total_batch(batch: DataFrame, store: Store) -> None:
@@ -85,7 +84,7 @@ def _total_batch(batch: DataFrame, store: Store) -> None:
     readings = series_updates(records.read_series(batch, SCRAPED_DAYS, store), "daily")
     readings = readings.select(*LATEST_READINGS.stored_schema.names)
     earlier = store.create([LATEST_READINGS]).live(LATEST_READINGS, scope_of(LATEST_READINGS, readings))
-    store.put(LATEST_READINGS, changed_rows(earlier, readings, LATEST_READINGS))
+    store.put(LATEST_READINGS, changed_rows(earlier, readings, LATEST_READINGS, one_per_key=True))
     store.put(COUNTRY_TOTALS, touched_totals(store, readings))
 
 

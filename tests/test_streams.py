@@ -6,6 +6,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sunledger.operators.chains import LISTING_SCOPE
 from sunledger.operators.extract import REJECTED_ROWS
@@ -13,10 +14,11 @@ from sunledger.operators.pages import SHREDDED_PAGES, classify, shred
 from sunledger.operators.validate import REJECTED_RECORDS
 from sunledger.queries import extraction, streams_sql
 from sunledger.schemas import CRAWL_PAGES, DAILY, REMOVED, SCRAPED_DAYS, SCRAPED_SYSTEMS, STORE_TABLES, SYSTEMS
-from sunledger.sources.store import Store
+from sunledger.sources.store import WRITE_NO, Store
 from sunledger.streaming import files, pages, records
+from tests import site
 from tests.brute_force import Collector, Crawl
-from tests.tables import assert_same_rows, open_duckdb, physical_plan, read_rows, stop_once_at, to_arrow
+from tests.tables import assert_same_rows, frame, open_duckdb, physical_plan, read_rows, stop_once_at, to_arrow
 
 
 @pytest.fixture
@@ -85,11 +87,29 @@ def test_pages_wait_for_their_listing_and_their_system(spark, stream_in_disorder
 
 def test_a_batch_of_pages_reads_no_other_kind_or_crawl(spark, store, odd_dir):
     store.put(SHREDDED_PAGES, shred(classify(Store(spark, odd_dir).read(CRAWL_PAGES))).distinct())
-    kept = pages.kept_pages(store, spark.createDataFrame([(3, "daily", 1)], LISTING_SCOPE))
-    assert_same_rows(kept.select(*LISTING_SCOPE), [(3, "daily", 1)] * 2)
+    scopes = [(3, "daily", 1), (1, "daily", 2)]
+    kept = pages.kept_pages(store, spark.createDataFrame(scopes, LISTING_SCOPE), ["daily"])
+    assert_same_rows(kept.select(*LISTING_SCOPE), [scopes[0], *scopes])
     plan = physical_plan(kept)
     assert re.search(r"PartitionFilters: \[[^\]]*kind#[0-9]+ = daily", plan)
-    assert "GreaterThanOrEqual(crawl_id,3), LessThanOrEqual(crawl_id,3)" in plan
+    assert "In(crawl_id, [1,3])" in plan
+
+
+def test_a_batch_writes_no_unrelated_waiting_page_or_table(spark, store, tmp_path):
+    def deliver(name, sids):
+        listings = [site.fetch(1, f"list.jsp?sid={sid}", site.figures([["01/06/22", "1kWh"]])) for sid in sids]
+        pq.write_table(to_arrow(CRAWL_PAGES, listings), inbox / name)
+        pages.keep_store_current(files.read_stream(spark, str(inbox), CRAWL_PAGES), store).awaitTermination()
+        last_write = F.col(WRITE_NO) == store.writes(pages.WAITING_PAGES)[-1].number
+        return {(row.owner_sid, row.removed) for row in store.history(pages.WAITING_PAGES, [last_write]).collect()}
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    assert deliver("first.parquet", [1, 2, 3]) == {(1, None), (2, None), (3, None)}
+    store.put(SYSTEMS, frame(spark, SYSTEMS, [{"sid": 2, "pk": 1, "country_sid": 7}]))
+    assert deliver("second.parquet", [4]) == {(2, True), (4, None)}
+    assert [row.sid for row in store.read(DAILY).collect()] == [2]
+    assert [store.change_sets(table) for table in STORE_TABLES] == [0, 1, 2, 0, 0, 0]
 
 
 def test_totals_are_added_up_only_for_the_touched_days_and_countries(spark, store, odd_dir):
