@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from sunledger.functions.numeric import finite
-from sunledger.operators.rows import flag_parent, having_parent, lacking_parent, union_all
+from sunledger.operators.merge import KEY_LIMIT
+from sunledger.operators.rows import flag_parent, having_parent, lacking_parent, none_null, union_all
 from sunledger.runtime import checkpoint, concurrently, is_local, scratch_folder
 from sunledger.schemas import BIGINT, COUNTRIES, DATE, DOUBLE, INT, MEASURE, SERIES, STORE_TABLES, SYSTEMS, TEXT, Table
 from sunledger.sources.store import Store
@@ -120,20 +121,48 @@ def read_database_table(spark: SparkSession, database: Database, name: str) -> D
     """
     if not has_table(spark, database, name):
         raise ValueError(f"unknown database table {name!r}")
-
-    def load(**options: object) -> DataFrame:
-        return spark.read.format("jdbc").options(**database.options(fetchsize=10_000, **options)).load()
-
-    whole = load(dbtable=name)
+    whole = _load(spark, database, dbtable=name)
     integers = [column.name for column in whole.schema if isinstance(column.dataType, IntegralType)]
     if not integers:
         return whole
     split = next((column for column in integers if column.lower() == "pk"), integers[0])
-    least, greatest = load(query=f'SELECT MIN("{split}") AS lo, MAX("{split}") AS hi FROM {name}').first()
-    if least is None:
-        return whole
-    ranges = {"partitionColumn": split, "lowerBound": least, "upperBound": greatest}
-    return load(dbtable=name, numPartitions=database.max_connections, **ranges)
+    return _load(spark, database, dbtable=name, **_ranges(spark, database, name, split))
+
+
+def highest_stored_pk(spark: SparkSession, database: Database, table: Table) -> int:
+    """The key above which a database table's new rows are numbered."""
+    query = f'SELECT MAX("pk") AS highest FROM {table.name} WHERE "pk" < {KEY_LIMIT}'
+    return max(_load(spark, database, query=query).first()[0] or 0, 0)
+
+
+@contextmanager
+def rows_within(keys: DataFrame, database: Database, table: Table) -> Iterator[DataFrame]:
+    """A database table's rows that have the `sid` of some keys and lie between that sid's first and last period.
+
+    The sids go to a passing table, one row each, so the database finds the rows by its index however many there
+    are. Read them before the context ends.
+    """
+    period, ends = table.period_column, {"earliest": F.min, "latest": F.max} if table.period_column else {}
+    spans = keys.where(none_null(table.key)).groupBy("sid")
+    spans = spans.agg(F.max("sid").alias("pk"), *[end(period).alias(name) for name, end in ends.items()])
+    declaration = Table("wanted", {column.name: column.dataType for column in spans.schema}, key=("sid",))
+    with staged(checkpoint(spans), database, declaration) as wanted:
+        in_span = f' AND held."{period}" BETWEEN wanted."earliest" AND wanted."latest"' if period else ""
+        found = f'(SELECT held.* FROM {wanted} wanted JOIN {table.name} held ON held."sid" = wanted."sid"{in_span}) met'
+        ranges = _ranges(keys.sparkSession, database, wanted, "sid")
+        yield _load(keys.sparkSession, database, dbtable=found, **ranges).select(*table.columns)
+
+
+def _load(spark: SparkSession, database: Database, **options: object) -> DataFrame:
+    return spark.read.format("jdbc").options(**database.options(fetchsize=10_000, **options)).load()
+
+
+def _ranges(spark: SparkSession, database: Database, name: str, column: str) -> dict[str, object]:
+    """The options that divide a read among the connections by the values of a table's column."""
+    query = f'SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {name}'
+    least, greatest = _load(spark, database, query=query).first()
+    ranges = {"partitionColumn": column, "lowerBound": least, "upperBound": greatest}
+    return {} if least is None else {**ranges, "numPartitions": database.max_connections}
 
 
 def create_table(spark: SparkSession, database: Database, table: Table) -> None:
@@ -148,6 +177,9 @@ def create_table(spark: SparkSession, database: Database, table: Table) -> None:
     parts.append('PRIMARY KEY ("pk")')
     if table.key == ("sid",):
         parts.append('UNIQUE ("sid")')
+    elif table.parent:
+        # With the pk this forbids nothing, but it has the database index the series by system and period.
+        parts.append(f'UNIQUE ("sid", "{table.period_column}", "pk")')
     if table.parent:
         parts.append(f'FOREIGN KEY ("{table.parent_column}") REFERENCES {table.parent.name} ("sid")')
     database.execute(spark, f"CREATE TABLE {table.name} ({', '.join(parts)})")
@@ -160,8 +192,8 @@ def _storable(rows: DataFrame, database: Database, table: Table) -> DataFrame:
     return rows.select(*table.columns)
 
 
-def insert_new_rows(rows: DataFrame, database: Database, table: Table) -> None:
-    """Insert the rows whose pk the database table doesn't have yet.
+def insert_new_rows(rows: DataFrame, database: Database, table: Table, above: int | None = None) -> None:
+    """Insert the rows whose pk the database table doesn't have yet. If all are `above` a pk, only those are read.
 
     Each task commits its rows in one transaction. If its executor is lost just after that, Spark's
     retry of the task runs into the primary key; the write is then planned again from what has arrived.
@@ -169,6 +201,7 @@ def insert_new_rows(rows: DataFrame, database: Database, table: Table) -> None:
     options = database.options(dbtable=table.name, isolationLevel="READ_COMMITTED")
     for attempts_left in reversed(range(WRITE_ATTEMPTS)):
         present = read_database_table(rows.sparkSession, database, table.name)
+        present = present if above is None else present.where(F.col("pk") > above)
         missing = _storable(rows.join(present, "pk", "left_anti"), database, table)
         in_key_order = missing.repartitionByRange(database.max_connections, "pk").sortWithinPartitions("pk")
         try:
@@ -180,13 +213,14 @@ def insert_new_rows(rows: DataFrame, database: Database, table: Table) -> None:
             log.warning("writing %s failed; trying again with the rows that are still missing", table.name)
 
 
-def update_changed_rows(rows: DataFrame, database: Database, table: Table) -> None:
+def update_changed_rows(rows: DataFrame, database: Database, table: Table, present: DataFrame | None = None) -> None:
     """Overwrite the database's rows that differ from those with the same pk.
 
     Spark finds them and writes them to a table made for the purpose, from which one MERGE applies them.
+    Given a copy of the rows that are `present`, it reads nothing from the database.
     """
     spark = rows.sparkSession
-    present = read_database_table(spark, database, table.name).select(*table.columns)
+    present = (read_database_table(spark, database, table.name) if present is None else present).select(*table.columns)
     if present.isEmpty():
         return
     changed = checkpoint(_storable(rows.join(present, "pk", "left_semi"), database, table).subtract(present))
@@ -224,6 +258,11 @@ def write_tables(tables: Mapping[Table, DataFrame], database: Database, update:
 
     for table in STORE_TABLES:
         create_table(spark, database, table)
+    parents_first(spark, write)
+
+
+def parents_first(spark: SparkSession, write: Callable[[Table], None]) -> None:
+    """Write each of the six tables after its parent, and the four series side by side."""
     for siblings in ([COUNTRIES], [SYSTEMS], SERIES.values()):
         concurrently(spark, [partial(write, table) for table in siblings])
 

@@ -1,5 +1,6 @@
 """Values survive the trip through CSV files, text files and a SQL database."""
 
+import datetime
 import math
 from pathlib import Path
 from unittest.mock import patch
@@ -10,12 +11,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from sunledger.operators.rows import live_rows
+from sunledger.plans.database import ingest_into_database
 from sunledger.queries import collection, storage
-from sunledger.schemas import COUNTRIES, DAILY, MONTHLY, STORE_TABLES, SYSTEMS
+from sunledger.schemas import COUNTRIES, CRAWL_PAGES, DAILY, MONTHLY, STORE_TABLES, SYSTEMS
 from sunledger.sources import country_list, csv_export, database
 from sunledger.sources.store import Store
+from tests import site
 from tests.brute_force import Collector, Crawl
-from tests.tables import assert_same_rows, read_rows, write_tables
+from tests.tables import assert_same_rows, frame, read_rows, write_tables
 
 
 def test_csv_files_read_back_exactly_even_after_a_second_export(spark, odd_dir, tmp_path):
@@ -95,10 +98,10 @@ def test_pages_are_collected_into_a_database_even_after_a_stop(spark, odd_dir, t
 
     update = database.update_changed_rows
 
-    def update_or_stop(rows, into, table):
+    def update_or_stop(rows, into, table, **known):
         if table is DAILY:
             raise RuntimeError("stopped for the test")
-        update(rows, into, table)
+        update(rows, into, table, **known)
 
     with patch.object(database, "update_changed_rows", update_or_stop), pytest.raises(RuntimeError, match="stopped"):
         collection.collect_to_database(spark, odd_dir, database=target)
@@ -116,6 +119,25 @@ def test_pages_are_collected_into_a_database_even_after_a_stop(spark, odd_dir, t
     assert not stock
 
 
+def test_a_small_crawl_reads_only_the_database_rows_that_it_can_meet(spark, odd_dir):
+    target, copied, put = database.Database.embedded(spark), {}, Store.put
+    database.publish(Store(spark, odd_dir), target)
+    before = database.read_database_table(spark, target, DAILY.name).collect()
+    sid, days = before[0].sid, [datetime.date(2020, 11, 30), datetime.date(2020, 12, 5)]
+
+    def count_and_put(store, table, rows, **notes):
+        copied.setdefault(table, rows.count())
+        return put(store, table, rows, **notes)
+
+    listing = site.fetch(1, f"list.jsp?sid={sid}", site.figures([[f"{day:%d/%m/%y}", "77kWh"] for day in days]))
+    with patch.object(Store, "put", count_and_put):
+        ingest_into_database(frame(spark, CRAWL_PAGES, [listing]), target)
+    n_met = sum(row.sid == sid and row.gen_date <= days[1] for row in before)
+    assert [copied[table] for table in STORE_TABLES] == [0, 1, n_met, 0, 0, 0] and 0 < n_met < 11
+    written = set(database.read_database_table(spark, target, DAILY.name).collect()) - set(before)
+    assert sorted((row.gen_date, row.generated_kwh) for row in written) == [(day, 77) for day in days]
+
+
 @pytest.mark.parametrize(("table", "sid"), [(SYSTEMS, 0), (DAILY, 12345)])
 def test_the_database_enforces_its_keys(spark, odd_dir, published, table, sid):
     intruder = Store(spark, odd_dir).read(table).limit(1).withColumns(
