@@ -33,7 +33,7 @@ class _Trace(NamedTuple):
 
 
 class _Members(NamedTuple):
-    """The second softmax, for the steps whose target has one, in order of their class."""
+    """The second softmax, with the steps in order of their target's class."""
 
     steps: np.ndarray
     classes: list[tuple[int, slice]]
@@ -44,16 +44,14 @@ class _Members(NamedTuple):
 
 @dataclass(frozen=True)
 class RecurrentModel:
-    """Targets below `n_classes * class_size` are tokens. That number itself is a last class, for all others."""
+    """Targets are numbered class by class, and all classes have the same size."""
 
     weights: Weights
 
     @classmethod
-    def untrained(
-        cls, masses: np.ndarray, other_mass: float, n_inputs: int, state_size: int, draw: np.random.Generator
-    ) -> RecurrentModel:
+    def untrained(cls, masses: np.ndarray, n_inputs: int, state_size: int, draw: np.random.Generator) -> RecurrentModel:
         """A model that starts near the unigram distribution with these masses, a row for each class."""
-        class_masses = np.append(masses.sum(axis=1), other_mass)
+        class_masses = masses.sum(axis=1)
         return cls(
             {
                 "embedding": random_weights(draw, n_inputs, state_size),
@@ -144,8 +142,8 @@ class RecurrentModel:
     def _predict_members(self, states: np.ndarray, targets: np.ndarray) -> _Members:
         n_classes, class_size, size = self.weights["members"].shape
         class_of, member = np.divmod(targets.ravel(), class_size)
-        bounds = offsets_of(np.bincount(class_of, minlength=n_classes)[:n_classes]).tolist()
-        steps = np.argsort(class_of.astype(np.uint16), kind="stable")[: bounds[-1]]
+        bounds = offsets_of(np.bincount(class_of, minlength=n_classes)).tolist()
+        steps = np.argsort(class_of.astype(np.uint16), kind="stable")
         classes = [(number, slice(*ends)) for number, ends in enumerate(zip(bounds, bounds[1:])) if ends[0] < ends[1]]
         chosen = states.transpose(0, 2, 1).reshape(-1, size).take(steps, axis=0)
         logits = np.empty((class_size, len(steps)), states.dtype)
@@ -166,7 +164,7 @@ class RecurrentModel:
         }
         members = self._predict_members(states, targets)
         members.probabilities[members.targets] -= 1
-        by_step = np.zeros((targets.size, size), states.dtype)
+        by_step = np.empty((targets.size, size), states.dtype)
         for number, part in members.classes:
             errors = members.probabilities[:, part]
             gradients["members"][number] = errors @ members.states[part]

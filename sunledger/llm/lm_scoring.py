@@ -1,9 +1,12 @@
 """Scoring documents with a recurrent language model that is trained on the corpus itself.
 
-A text's tokens are its words, with A to Z in lower case, and one end. The network predicts the commonest
-tokens itself. All others share one class, within which they weigh their corpus count plus one, so every
-text has a probability. Counts and training cover all training documents: each task trains on its own
-partition, and the tasks' weights are averaged several times along the way.
+A text's tokens are its words, with A to Z in lower case, and one end. The network has an output for each of
+the commonest tokens. Of any other it predicts how it begins, and the tokens that begin alike share that
+probability by their corpus count plus one, so every text has a probability.
+
+Counts and training cover all training documents. A hash deals them to shards and orders them there; each shard
+trains a copy of the network, and the copies are averaged in rounds. So the model depends on the documents alone,
+and not on their layout or on the cluster.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ _TRAIN_BATCH_BYTES = 8 << 20
 _SCORE_BATCH_BYTES = 12 << 20
 _MAX_LANES = 512
 _MIN_UPDATES_PER_BATCH = 100
+_GROUP_BYTES = 2
 
 # Weights are averaged as integers in this unit, so that the order of the terms can't change the sum.
 _WEIGHT_UNIT = 2.0**-16
@@ -44,46 +48,94 @@ class ModelTraining:
     Attributes:
         state_size: The length of the recurrent state and of an embedding.
         n_classes: The classes that the commonest tokens fill, in order of their counts,
-        class_size: with so many tokens in each.
+        n_prefix_classes: and those that the beginnings of all other tokens fill,
+        class_size: with so many outputs in each.
         window: The steps through which errors are propagated back. The state itself is carried on.
-        phases: The shares of the corpus after which the tasks' weights are averaged. Early phases are
-            short, so that all tasks settle on the same use of the state before they drift apart.
+        first_shard_tokens: The size of the first round's only shard. Each further round has twice as many
+            shards of twice the size, so all copies settle on one use of the state before they drift apart.
+        max_shard_tokens: Shards grow no further than this; from there on only their number does.
         max_broadcast_tokens: The bound on the counts that every task gets. Rarer tokens are counted
             just the same, and looked up by a join.
         max_broadcast_token_bytes: So are longer tokens than this, for a text without spaces is one token.
     """
 
     state_size: int = 16
-    n_classes: int = 24
-    class_size: int = 32
+    n_classes: int = 64
+    n_prefix_classes: int = 16
+    class_size: int = 64
     window: int = 16
-    learning_rate: float = 0.01
-    phases: tuple[float, ...] = (0.03, 0.2, 1.0)
+    learning_rate: float = 0.02
+    first_shard_tokens: int = 1 << 16
+    max_shard_tokens: int = 1 << 26
     max_broadcast_tokens: int = 250_000
     max_broadcast_token_bytes: int = 128
     seed: int = 0
 
+    def rounds(self, n_tokens: int) -> Iterator[tuple[float, int]]:
+        """For each round, the share of the corpus that has been read at its end, and its number of shards."""
+        done, size, shard_tokens = 0, self.first_shard_tokens, self.first_shard_tokens
+        while done < n_tokens:
+            # A small remainder would make a round of shards too short to learn from.
+            done = done + size if done + 2 * size <= n_tokens else n_tokens
+            yield done / n_tokens, size // shard_tokens
+            size, shard_tokens = 4 * size, min(2 * shard_tokens, self.max_shard_tokens)
+
+
+@dataclass(frozen=True)
+class Symbols:
+    """What the network reads and predicts in place of tokens: a `listed` one's rank, or else one of `n_groups`."""
+
+    listed: pa.Array
+    n_listed: int
+    n_groups: int
+
+    def targets(self, tokens: pa.Array) -> np.ndarray:
+        """An unlisted token is predicted by its first bytes."""
+        ranks = _ranks(tokens, self.listed)
+        return np.where(ranks < self.n_listed, ranks, self.n_listed + self._group(tokens, from_end=False))
+
+    def inputs_and_targets(self, tokens: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What is read before each token of some texts, and the token. An unlisted one is read by its last bytes."""
+        targets = self.targets(tokens)
+        read = np.where(targets < self.n_listed, targets, self.n_listed + self._group(tokens, from_end=True))
+        inputs = np.roll(START + 1 + read, 1)
+        inputs[offsets[:-1]] = START
+        return inputs, targets
+
+    def _group(self, tokens: pa.Array, from_end: bool) -> np.ndarray:
+        data, bounds = flat_bytes(tokens)
+        mixed, lengths = np.zeros(len(tokens), np.uint32), np.diff(bounds)
+        for place in range(min(_GROUP_BYTES, len(data))):
+            places = bounds[1:] - 1 - place if from_end else bounds[:-1] + place
+            mixed = (mixed + data.take(places, mode="clip") * (place < lengths)) * np.uint32(0x9E3779B1)
+        return ((mixed >> 8) % self.n_groups).astype(np.int32)
+
 
 @dataclass(frozen=True)
 class CorpusModel:
     """A trained model.
 
     Attributes:
+        masses: For each output, the counts plus one of its tokens; a group also has one unseen token.
         counts: Every `token` of the training texts with its `count`. The end of a text is the empty string.
         common: The commonest of those rows with a short token, in order, as an Arrow batch.
-        n_listed: How many of them the network has an output for.
         n_tokens: The number of training tokens.
         n_distinct: The number of distinct ones.
-        other_mass: The counts plus one, summed over the tokens without an output and one unseen token.
     """
 
     network: RecurrentModel
+    symbols: Symbols
+    masses: np.ndarray
     counts: DataFrame
     common: Broadcast
-    n_listed: int
     n_tokens: int
     n_distinct: int
-    other_mass: int
+
+    @property
+    def coverage(self) -> float:
+        """The share of the training tokens that have an output of their own."""
+        n_own = len(self.symbols.listed)
+        return (self.masses[:n_own].sum() - n_own) / max(self.n_tokens, 1)
 
 
 def train_corpus_model(docs: DataFrame, training: ModelTraining = ModelTraining()) -> CorpusModel:
@@ -95,18 +147,15 @@ def train_corpus_model(docs: DataFrame, training: ModelTraining = ModelTraining(
     is_short = F.octet_length("token") <= training.max_broadcast_token_bytes
     common = _commonest(counts.where(is_short), training.max_broadcast_tokens)
 
-    masses = np.zeros((training.n_classes, training.class_size))
-    listed = common.take(np.arange(min(masses.size, len(common))))
-    masses.flat[: len(listed)] = listed["count"].to_numpy() + 1
-    other_mass = n_tokens + n_distinct + 1 - int(masses.sum())
-    draw = np.random.default_rng(training.seed)
-    network = RecurrentModel.untrained(masses, other_mass, 1 + masses.size + 256, training.state_size, draw)
-
-    share = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id"), F.lit(1 << 20)) / (1 << 20)
-    for start, end in zip((0.0, *training.phases), training.phases):
-        network = _train_phase(texts.where((share >= start) & (share < end)), network, listed["token"], training)
+    n_listed, n_groups = (n * training.class_size for n in (training.n_classes, training.n_prefix_classes))
+    symbols = Symbols(common["token"].take(np.arange(min(n_listed, len(common)))), n_listed, n_groups)
+    masses, draw = _masses(counts, symbols), np.random.default_rng(training.seed)
+    by_class = masses.reshape(-1, training.class_size)
+    network = RecurrentModel.untrained(by_class, START + 1 + len(masses), training.state_size, draw)
+    for shards in _deal(texts, list(training.rounds(n_tokens)), training.seed):
+        network = _train_round(shards, network, symbols, training)
     shared = docs.sparkSession.sparkContext.broadcast(common)
-    return CorpusModel(network, counts, shared, masses.size, n_tokens, n_distinct, other_mass)
+    return CorpusModel(network, symbols, masses, counts, shared, n_tokens, n_distinct)
 
 
 def score_documents(docs: DataFrame, model: CorpusModel, keep: Iterable[Column | str] = ("doc_id",)) -> DataFrame:
@@ -118,13 +167,13 @@ def score_documents(docs: DataFrame, model: CorpusModel, keep: Iterable[Column |
     end. Repeated rows and rows with a null id are scored like any other.
     """
     texts = docs.select(F.struct(*keep).alias("kept"), text_or_empty().alias("text"))
-    network, common, n_listed = model.network, model.common, model.n_listed
+    network, symbols, masses, common = model.network, model.symbols, model.masses, model.common
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, _SCORE_BATCH_BYTES):
-            yield _score_batch(batch, network, common.value, n_listed)
+            yield _score_batch(batch, network, symbols, masses, common.value)
 
-    sums = "n_tokens long, n_other long, network double, listed double, unlisted double, rare array<string>"
+    sums = "n_tokens long, per_mass double, common double, rare array<string>"
     scored = texts.mapInArrow(score, StructType([texts.schema["kept"], *StructType.fromDDL(sums)]))
     scored = store(scored.withColumn("row_no", F.monotonically_increasing_id()), "scores")
     rare = (
@@ -134,13 +183,13 @@ def score_documents(docs: DataFrame, model: CorpusModel, keep: Iterable[Column |
         .agg(F.count("*").alias("n_seen"), F.sum(F.log10(F.col("count") + 1)).alias("seen"))
     )
     rows = scored.withColumn("rare", F.size("rare")).join(rare, "row_no", "left").fillna(0, ["n_seen", "seen"])
-    unlisted, all_mass = F.col("unlisted") + F.col("seen"), model.n_tokens + model.n_distinct + 1
+    counted, all_mass = F.col("common") + F.col("seen"), model.n_tokens + model.n_distinct + 1
     return rows.select(
         "kept.*",
         "n_tokens",
         (F.col("n_tokens") - F.col("rare") + F.col("n_seen")).alias("n_known"),
-        (F.col("listed") + unlisted - F.col("n_tokens") * math.log10(all_mass)).alias("base_score"),
-        (F.col("network") + unlisted - F.col("n_other") * math.log10(model.other_mass)).alias("score"),
+        (counted - F.col("n_tokens") * math.log10(all_mass)).alias("base_score"),
+        (counted + F.col("per_mass")).alias("score"),
     )
 
 
@@ -164,32 +213,46 @@ def _ranks(tokens: pa.Array, ordered: pa.Array) -> np.ndarray:
     return pc.index_in(tokens, ordered).fill_null(np.iinfo(np.int32).max).to_numpy()
 
 
-def _inputs_and_targets(
-    tokens: pa.Array, offsets: np.ndarray, ranks: np.ndarray, n_listed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """What the network reads before each token and has to predict. It reads a rarer word's last byte."""
-    data, bounds = flat_bytes(tokens)
-    targets = np.minimum(ranks, n_listed)
-    last_bytes = data[bounds[1:] - 1] * (bounds[1:] > bounds[:-1]) if len(data) else 0
-    inputs = np.roll(START + 1 + targets + last_bytes * (targets == n_listed), 1)
-    inputs[offsets[:-1]] = START
-    return inputs, targets
+def _masses(counts: DataFrame, symbols: Symbols) -> np.ndarray:
+    def with_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"target": symbols.targets(batch["token"]), "count": batch["count"]})
+
+    targets = counts.mapInArrow(with_target, "target int, count long")
+    sums = targets.groupBy("target").agg(F.sum(F.col("count") + 1).alias("mass")).toArrow()
+    masses = np.repeat([0.0, 1.0], [symbols.n_listed, symbols.n_groups])
+    masses[sums["target"].to_numpy()] += sums["mass"].to_numpy()
+    return masses
+
 
+def _deal(texts: DataFrame, rounds: list[tuple[float, int]], seed: int) -> Iterator[DataFrame]:
+    """Each round's texts, with a partition for each shard, in the order of their hashes."""
+    share = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) / (1 << 52)
+    starts = [0.0, *(end for end, _ in rounds)]
+    # All rounds before the last two have few texts. Setting those aside spares each a scan of the corpus.
+    early = store(texts.where(share < starts[-3]), "early-texts") if len(rounds) > 3 else texts
+    for number, (end, n_shards) in enumerate(rounds):
+        own = (texts if number >= len(rounds) - 2 else early).where((share >= starts[number]) & (share < end))
+        drawn = own.select(F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"), "text")
+        dealt = drawn.repartitionById(n_shards, F.pmod("draw", F.lit(n_shards)).cast("int"))
+        yield dealt.sortWithinPartitions("draw").select("text")
 
-def _train_phase(
-    texts: DataFrame, network: RecurrentModel, listed: pa.Array, training: ModelTraining
+
+def _train_round(
+    shards: DataFrame, network: RecurrentModel, symbols: Symbols, training: ModelTraining
 ) -> RecurrentModel:
-    """Train a copy of the network in every task, and average the copies by the tokens that each has seen."""
+    """Train a copy of the network on every shard, and average the copies by the tokens that each has seen."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, n_tokens = _train_copy(network, batches, listed, training)
+        weights, n_tokens = _train_copy(network, batches, symbols, training)
         if n_tokens:
             flat, votes = _flattened(weights).astype(np.float64), -(-n_tokens // 1000)
             weighted = np.rint(flat / _WEIGHT_UNIT).astype(np.int64) * votes
             yield pa.record_batch({"place": np.arange(len(flat)), "sum": weighted, "votes": np.full(len(flat), votes)})
 
-    copies = texts.select("text").mapInArrow(train, "place long, sum long, votes long")
-    means = copies.groupBy("place").agg((F.sum("sum") / F.sum("votes") * _WEIGHT_UNIT).alias("mean")).toArrow()
+    copies = shards.mapInArrow(train, "place long, sum long, votes long")
+    means = copies.groupBy("place").agg((F.sum("sum") / F.sum("votes") * _WEIGHT_UNIT).alias("mean"))
+    means = store(means, "weights").toArrow()
     if not len(means):
         return network
     flat = means.sort_by("place")["mean"].to_numpy().astype(np.float32)
@@ -202,7 +265,7 @@ def _flattened(weights: Weights) -> np.ndarray:
 
 
 def _train_copy(
-    network: RecurrentModel, batches: Iterator[pa.RecordBatch], listed: pa.Array, training: ModelTraining
+    network: RecurrentModel, batches: Iterator[pa.RecordBatch], symbols: Symbols, training: ModelTraining
 ) -> tuple[Weights, int]:
     """Weights after truncated backpropagation over the texts, smoothed over the last steps, and the tokens read."""
     network = RecurrentModel({name: value.copy() for name, value in network.weights.items()})
@@ -210,7 +273,7 @@ def _train_copy(
     optimizer, n_tokens = Adam(network.weights), 0
     for batch in by_text_size(batches, _TRAIN_BATCH_BYTES):
         tokens, offsets = words_and_ends(batch["text"])
-        stream = _inputs_and_targets(tokens, offsets, _ranks(tokens, listed), training.n_classes * training.class_size)
+        stream = symbols.inputs_and_targets(tokens, offsets)
         # The texts are one stream, cut into equal lanes; the last lane is filled up from the stream's start.
         lanes = int(np.clip(len(tokens) // (training.window * _MIN_UPDATES_PER_BATCH), 16, _MAX_LANES))
         inputs, targets = (np.resize(part, (lanes, -(-len(tokens) // lanes))).T.copy() for part in stream)
@@ -226,26 +289,26 @@ def _train_copy(
 
 
 def _score_batch(
-    batch: pa.RecordBatch, network: RecurrentModel, common: pa.RecordBatch, n_listed: int
+    batch: pa.RecordBatch, network: RecurrentModel, symbols: Symbols, masses: np.ndarray, common: pa.RecordBatch
 ) -> pa.RecordBatch:
-    """Per text, the network's log10 probability, sums of log10(count + 1), and the tokens not in `common`."""
+    """Per text, sums of log10: of each output's probability over its mass, and of the `common` counts plus one.
+
+    The tokens that aren't among those are listed as `rare`.
+    """
     tokens, offsets = words_and_ends(batch["text"])
-    ranks = _ranks(tokens, common["token"])
-    is_other, is_rare = ranks >= n_listed, ranks >= len(common)
+    ranks, (inputs, targets) = _ranks(tokens, common["token"]), symbols.inputs_and_targets(tokens, offsets)
+    is_rare = ranks >= len(common)
 
     def per_text(values: np.ndarray, kind: type = np.float64) -> np.ndarray:
         return np.add.reduceat(values, offsets[:-1], dtype=kind)
 
-    chances = _log_probabilities(network, *_inputs_and_targets(tokens, offsets, ranks, n_listed), np.diff(offsets))
-    log_counts = np.log10(np.append(common["count"].to_numpy(), 0) + 1.0).take(ranks, mode="clip")
+    chances = _log_probabilities(network, inputs, targets, np.diff(offsets))
     return pa.record_batch(
         {
             "kept": batch["kept"],
             "n_tokens": np.diff(offsets).astype(np.int64),
-            "n_other": per_text(is_other, np.int64),
-            "network": per_text(chances) / math.log(10),
-            "listed": per_text(log_counts * ~is_other),
-            "unlisted": per_text(log_counts * is_other),
+            "per_mass": per_text(chances) / math.log(10) - per_text(np.log10(masses.clip(min=1))[targets]),
+            "common": per_text(np.log10(np.append(common["count"].to_numpy(), 0) + 1.0).take(ranks, mode="clip")),
             "rare": pa.ListArray.from_arrays(offsets_of(per_text(is_rare, np.int64)), tokens.filter(is_rare)),
         }
     )
