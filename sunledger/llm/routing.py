@@ -1,12 +1,15 @@
 """Learned partitions of a vector space, after Dong et al., "Learning Space Partitions" (2020).
 
-A sample's neighbour graph is cut into parts of equal size with few edges between them. A small network
-then learns to tell, from a vector's direction, in which parts its neighbours lie.
+A sample's neighbour graph is cut into parts of equal size with few edges between them. One small network learns to
+place any vector in a part, by its direction and its length. Another learns, from a query's direction, in which
+parts its largest inner products lie, which is seldom among short vectors.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,63 +24,99 @@ _SMOOTHING_STEPS = 40
 _EXCHANGE_STEPS = 10
 
 
-@dataclass(frozen=True)
-class Router:
-    """A network with one hidden layer that ranks the partitions for a vector."""
+class Router(NamedTuple):
+    """Two networks with one hidden layer each, and the logarithm of a typical vector's length."""
 
-    weights: Weights
+    placer: Weights
+    guide: Weights
+    usual_log_length: float
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_partitions: int, seed: int) -> Router:
-        draw, inputs = np.random.default_rng(seed), _directions(sample)
-        neighbours = neighbour_graph(inputs)
+    def fit(cls, sample: np.ndarray, n_parts: int, seed: int) -> Router:
+        draw, (directions, log_lengths) = np.random.default_rng(seed), _polar(sample)
+        usual = float(np.median(log_lengths))
+        points = _points(sample, usual)
+        neighbours = neighbour_graph(points)
         # The label of a vector is the spread of its neighbourhood, itself included, over the parts.
-        labels = balanced_parts(neighbours, n_partitions, draw)[neighbours]
-        router = cls(
-            {
-                "hidden": random_weights(draw, _HIDDEN_UNITS, inputs.shape[1]),
-                "hidden_bias": np.zeros(_HIDDEN_UNITS, np.float32),
-                "output": 0.1 * random_weights(draw, n_partitions, _HIDDEN_UNITS),
-                "output_bias": np.zeros(n_partitions, np.float32),
-            }
-        )
-        optimizer = Adam(router.weights)
-        for step in range(_TRAINING_STEPS):
-            chosen = draw.integers(len(inputs), size=_BATCH_VECTORS)
-            gradients = router._gradients(inputs[chosen], labels[chosen])
-            optimizer.step(gradients, _LEARNING_RATE * (1 - step / _TRAINING_STEPS))
-        return router
+        placer = _train(points, balanced_parts(neighbours, n_parts, draw)[neighbours], n_parts, draw)
+        to_scale = directions * np.exp(log_lengths - log_lengths.max()).astype(np.float32)
+        homes = _layers(placer, points)[1].argmax(axis=1)
+        return cls(placer, _train(directions, homes[_best_rows(directions, to_scale, 0)], n_parts, draw), usual)
 
-    @property
-    def n_partitions(self) -> int:
-        return len(self.weights["output"])
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        return _layers(self.placer, _points(vectors, self.usual_log_length))[1].argmax(axis=1)
 
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        """A row for each vector, in which a likelier partition has a higher value."""
-        return self._layers(_directions(vectors))[1]
+    def chances(self, queries: np.ndarray) -> np.ndarray:
+        """A row for each query, with the share of its best matches that it may expect in each part."""
+        return softmax(_layers(self.guide, _polar(queries)[0])[1])
 
-    def _layers(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.maximum(inputs @ self.weights["hidden"].T + self.weights["hidden_bias"], 0)
-        return hidden, hidden @ self.weights["output"].T + self.weights["output_bias"]
 
-    def _gradients(self, inputs: np.ndarray, labels: np.ndarray) -> Weights:
-        hidden, logits = self._layers(inputs)
+@dataclass(frozen=True)
+class Partitioning:
+    """One router, or two levels of them: each part of the first is then divided into `width` partitions."""
+
+    top: Router
+    below: Mapping[int, Router] = field(default_factory=dict)
+    width: int = 1
+
+    @property
+    def n_partitions(self) -> int:
+        return len(self.top.guide["output"]) * self.width
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        parts = self.top.homes(vectors)
+        homes = parts * self.width
+        for part in self.below.keys() & set(parts.tolist()):
+            homes[parts == part] += self.below[part].homes(vectors[parts == part])
+        return homes
+
+    def chances(self, queries: np.ndarray) -> np.ndarray:
+        chances = np.repeat(self.top.chances(queries)[:, :, None], self.width, axis=2)
+        for part, router in self.below.items():
+            chances[:, part] *= router.chances(queries)
+        return chances.reshape(len(queries), -1)
+
+
+def _train(inputs: np.ndarray, labels: np.ndarray, n_classes: int, draw: np.random.Generator) -> Weights:
+    """A network that predicts how each input's row of labels is spread over the classes."""
+    weights = {
+        "hidden": random_weights(draw, _HIDDEN_UNITS, inputs.shape[1]),
+        "hidden_bias": np.zeros(_HIDDEN_UNITS, np.float32),
+        "output": 0.1 * random_weights(draw, n_classes, _HIDDEN_UNITS),
+        "output_bias": np.zeros(n_classes, np.float32),
+    }
+    optimizer = Adam(weights)
+    for step in range(_TRAINING_STEPS):
+        chosen = draw.integers(len(inputs), size=_BATCH_VECTORS)
+        hidden, logits = _layers(weights, inputs[chosen])
         error = softmax(logits)
-        np.subtract.at(error, (np.arange(len(labels))[:, None], labels), np.float32(1 / labels.shape[1]))
-        hidden_error = (error @ self.weights["output"]) * (hidden > 0)
-        return {
+        np.subtract.at(error, (np.arange(len(chosen))[:, None], labels[chosen]), np.float32(1 / labels.shape[1]))
+        hidden_error = (error @ weights["output"]) * (hidden > 0)
+        gradients = {
             "output": error.T @ hidden,
             "output_bias": error.sum(axis=0),
-            "hidden": hidden_error.T @ inputs,
+            "hidden": hidden_error.T @ inputs[chosen],
             "hidden_bias": hidden_error.sum(axis=0),
         }
+        optimizer.step(gradients, _LEARNING_RATE * (1 - step / _TRAINING_STEPS))
+    return weights
+
+
+def _layers(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    hidden = np.maximum(inputs @ weights["hidden"].T + weights["hidden_bias"], 0)
+    return hidden, hidden @ weights["output"].T + weights["output_bias"]
+
 
+def neighbour_graph(points: np.ndarray) -> np.ndarray:
+    """For each point, the rows of the nearest ones, among which it is itself."""
+    return _best_rows(points, points, (points * points).sum(axis=1) / 2)
 
-def neighbour_graph(directions: np.ndarray) -> np.ndarray:
-    """For each vector of equal length, the rows of the nearest ones, among which it is itself."""
-    count = min(_GRAPH_NEIGHBOURS + 1, len(directions))
-    blocks = np.array_split(directions, -(-len(directions) // 256))
-    return np.vstack([np.argpartition(block @ directions.T, -count, axis=1)[:, -count:].copy() for block in blocks])
+
+def _best_rows(queries: np.ndarray, vectors: np.ndarray, handicaps: np.ndarray | float) -> np.ndarray:
+    """For each query, the rows with the largest inner product less their handicap."""
+    count, blocks = min(_GRAPH_NEIGHBOURS + 1, len(vectors)), np.array_split(queries, -(-len(queries) // 256))
+    scores = (block @ vectors.T - handicaps for block in blocks)
+    return np.vstack([np.argpartition(some, -count, axis=1)[:, -count:].copy() for some in scores])
 
 
 def balanced_parts(neighbours: np.ndarray, n_parts: int, draw: np.random.Generator) -> np.ndarray:
@@ -121,7 +160,15 @@ def _bisect(n_nodes: int, edges: np.ndarray, n_lower: int, draw: np.random.Gener
     return side > 0
 
 
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    """Non-zero vectors scaled so that their components have a mean square of 1."""
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return (scaled / np.sqrt(np.mean(scaled * scaled, axis=1, keepdims=True))).astype(np.float32)
+def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-zero vectors scaled so that their components have a mean square of 1, and the logarithms of the factors."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    rest = np.sqrt(np.mean(np.square(vectors / largest), axis=1, keepdims=True))
+    return (vectors / largest / rest).astype(np.float32), np.log(largest) + np.log(rest)
+
+
+def _points(vectors: np.ndarray, usual_log_length: float) -> np.ndarray:
+    """Directions with one more axis for the length, on which doubling is about as far as a right angle."""
+    directions, log_lengths = _polar(vectors)
+    height = 2 * np.sqrt(vectors.shape[1]) * (log_lengths - usual_log_length).clip(-3, 3)
+    return np.hstack([directions, height.astype(np.float32)])

@@ -1,16 +1,19 @@
 """Approximate search for the largest inner products, over learned partitions.
 
-A router (`routing`) is fitted to a bounded sample and puts every vector into a partition. A query goes to
-its likeliest partitions and is compared exactly with all that they hold. How many it must visit is not
-guessed but measured, against brute force. Partitions and their queries meet in tiles of bounded size,
-so a crowded partition becomes many tasks.
+Routers (`routing`) are fitted to bounded samples and put every vector into a partition. A query goes to the
+partitions that promise it the most matches for their size, and is compared exactly with all that they hold. How
+little promise is still worth a visit is not guessed but measured, against brute force. Partitions and their
+queries meet in tiles of bounded size, so a crowded partition becomes many tasks.
 """
 
 from __future__ import annotations
 
-import logging
 import math
+import pickle
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.batches import offsets_of, places_in_runs
-from sunledger.llm.routing import Router
+from sunledger.llm.batches import places_in_runs
+from sunledger.llm.routing import Partitioning, Router
 from sunledger.llm.scratch import store
+from sunledger.llm.tiles import Tiles
 from sunledger.operators.rows import first_per_key, top_per_group
 
-_log = logging.getLogger(__name__)
-
 _MATCHES = "query_id long, vec_id long, partition int, score double"
 _QUERIES_AT_ONCE = 256
 
@@ -34,108 +36,152 @@ class IndexSettings:
     """The bounds of an index.
 
     Attributes:
-        sample_size: The most vectors that the router is fitted to, drawn by hash. All are indexed.
-        max_partitions: Partitions number a quarter of the square root of the vectors, up to this.
+        sample_size: The most vectors that one router is fitted to, drawn by hash. All are indexed.
+        fan_out: The most parts that one router has. Partitions number a quarter of the square root of the
+            vectors; for more than this, each part gets a router of its own.
+        max_spaces: How many of the commonest dimensions get routers. Any other is a single partition.
         tile_size: About how many vectors, and how many queries, meet in one tile.
         calibration_queries: The most queries, drawn by hash, whose recall is measured against brute force.
     """
 
     sample_size: int = 16_384
-    max_partitions: int = 512
+    fan_out: int = 256
+    max_spaces: int = 4
     tile_size: int = 4096
     calibration_queries: int = 256
     seed: int = 0
 
 
+class _Space(NamedTuple):
+    """The partitions of the vectors of one dimension, which are numbered from `first` on."""
+
+    partitioning: Partitioning
+    first: int
+
+
 class VectorIndex:
     """An index of the rows of a table with `vec_id` and `embedding`.
 
-    A vector takes no part, in the index or as a query, if it or its id is null, if it is empty or zero,
-    if a component is null or not finite, or if its length is not the commonest one. Rows that share an
-    id count once, with the lowest of their vectors. An index of no vectors finds nothing.
+    A query is compared with the vectors of its own dimension. A vector takes no part, in the index or as a
+    query, if it or its id is null, if it is empty or zero, or if a component is null or not finite. Rows that
+    share an id count once, with the lowest of their vectors. An index of no vectors finds nothing.
     """
 
     def __init__(self, vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> None:
         self.settings = settings
         usable = store(_usable(vectors), "vectors")
-        lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        self.dimension, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        usable = usable.where(F.size("embedding") == self.dimension)
-
-        sample = self._draw(usable, n_vectors, settings.sample_size).toArrow().sort_by("vec_id")
-        n_partitions = int(np.clip(math.ceil(math.sqrt(n_vectors) / 4), 1, settings.max_partitions))
-        sample = _matrix(sample["embedding"]) if len(sample) else np.ones((1, self.dimension))
-        self.router = Router.fit(sample, n_partitions, settings.seed)
+        dimensions = usable.groupBy(F.size("embedding").alias("dimension")).count()
+        fitted = {
+            dimension: self._fit(usable.where(F.size("embedding") == dimension), count)
+            for dimension, count in dimensions.orderBy(F.desc("count"), "dimension").take(settings.max_spaces)
+        }
+        *firsts, self.n_partitions = accumulate((each.n_partitions for each in fitted.values()), initial=0)
+        spaces = dict(zip(fitted, map(_Space, fitted.values(), firsts)))
+        self._spaces = vectors.sparkSession.sparkContext.broadcast(spaces)
         self.rows = store(usable.withColumn("partition", self._home()), "vector-index")
-        sizes = dict(self.rows.groupBy("partition").count().collect())
-        self.sizes = np.array([sizes.get(partition, 0) for partition in range(n_partitions)])
+        sizes = dict(self.rows.where(F.col("partition") >= 0).groupBy("partition").count().collect())
+        self._sizes = np.array([sizes.get(partition, 0) for partition in range(self.n_partitions)])
 
     def search(self, queries: DataFrame, k: int, min_recall: float = 0.95, probes: int | None = None) -> DataFrame:
-        """The `k` nearest rows found for each query, other than the one with the query's own id.
+        """The `k` nearest rows found for each query on its `route`, other than the one with the query's own id.
 
         Returns `query_id`, `rank` (from 1; ties go to the lower id), `vec_id` and `score`, the inner
-        product in double precision. Each query visits `probes` partitions, or else as few as reach
-        `min_recall` on the calibration queries; and further ones until it has met `k` other rows.
+        product in double precision.
         """
-        queries = store(_usable(queries).where(F.size("embedding") == self.dimension), "queries")
-        found = self._nearest(queries, k, probes or self._calibrate(queries, k, min_recall))
+        found = self._nearest(self.route(queries, k, min_recall, probes), k)
         return found.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
-    def _draw(self, rows: DataFrame, n_rows: int, count: int) -> DataFrame:
-        """The rows with the lowest hashes. The filter spares each task from sending its own lowest."""
-        share = F.pmod(F.xxhash64(F.lit(self.settings.seed), "vec_id"), F.lit(1 << 52)) / (1 << 52)
-        return rows.where(share * n_rows < 1.2 * count + 64).orderBy(share, "vec_id").limit(count)
+    def route(self, queries: DataFrame, k: int, min_recall: float = 0.95, probes: int | None = None) -> DataFrame:
+        """The queries with the `partitions` that each visits, and the `share` of its dimension's vectors in those.
+
+        A query visits its `probes` most promising partitions, or else all whose promise is as high as it takes
+        to reach `min_recall` on the calibration queries; and further ones until it has met `k` other rows.
+        """
+        queries = store(_usable(queries), "queries")
+        return self._routed(queries, k, math.inf if probes else self._calibrate(queries, k, min_recall), probes or 0)
+
+    def _draw(self, rows: DataFrame, n_rows: Column | int, count: int) -> DataFrame:
+        """Somewhat more than so many rows, with a `draw` that is lower than that of all others."""
+        draw = F.pmod(F.xxhash64(F.lit(self.settings.seed), "vec_id"), F.lit(1 << 52)) / (1 << 52)
+        return rows.withColumn("draw", draw).where(F.col("draw") * n_rows < 1.2 * count + 64)
+
+    def _fit(self, vectors: DataFrame, n_vectors: int) -> Partitioning:
+        size, fan_out, seed = self.settings.sample_size, self.settings.fan_out, self.settings.seed
+        wanted = math.ceil(math.sqrt(n_vectors) / 4)
+        width = wanted if wanted <= fan_out else min(math.ceil(math.sqrt(wanted)), fan_out)
+
+        def fit(sample: pa.Table) -> Router:
+            lowest = sample.sort_by([("draw", "ascending"), ("vec_id", "ascending")]).slice(0, size)
+            return Router.fit(_matrix(lowest["embedding"]), width, seed)
+
+        top = fit(self._draw(vectors, n_vectors, size).toArrow())
+        if wanted <= fan_out:
+            return Partitioning(top)
+
+        @F.arrow_udf("long")
+        def part_of(embeddings: pa.Array) -> pa.Array:
+            return pa.array(top.homes(_matrix(embeddings)))
+
+        def fit_part(sample: pa.Table) -> pa.Table:
+            return pa.table({"part": sample["part"][:1], "router": [pickle.dumps(tuple(fit(sample)))]})
+
+        parted = store(vectors.withColumn("part", part_of("embedding")), "parts")
+        counts = dict(parted.groupBy("part").count().collect())
+        samples = self._draw(parted, F.lit([counts.get(part, 0) for part in range(width)])[F.col("part")], size)
+        routers = samples.groupBy("part").applyInArrow(fit_part, "part long, router binary").collect()
+        return Partitioning(top, {part: Router(*pickle.loads(router)) for part, router in routers}, width)
 
     def _home(self) -> Column:
-        router = self.router
+        spaces = self._spaces
 
         @F.arrow_udf("int")
         def home(embeddings: pa.Array) -> pa.Array:
-            return pa.array(router.logits(_matrix(embeddings)).argmax(axis=1), pa.int32())
+            homes = _unrouted(embeddings)
+            for rows, vectors, space in _by_space(embeddings, spaces.value):
+                homes[rows] = space.first + space.partitioning.homes(vectors)
+            return pa.array(homes)
 
         return home("embedding")
 
-    def _route(self, probes: int, k: int) -> Column:
-        """A query's likeliest partitions in order: so many, or more if those don't hold over `k` rows."""
-        router, sizes = self.router, self.sizes
+    def _routed(self, queries: DataFrame, k: int, min_promise: float, probes: int) -> DataFrame:
+        spaces, all_sizes = self._spaces, self._sizes
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("partitions array<int>, share double")
         def route(embeddings: pa.Array) -> pa.Array:
-            ranked = np.argsort(-router.logits(_matrix(embeddings)), axis=1, kind="stable").astype(np.int32)
-            is_visited = (np.arange(len(sizes)) < probes) | (np.cumsum(sizes[ranked], axis=1) - sizes[ranked] <= k)
-            return pa.ListArray.from_arrays(offsets_of(is_visited.sum(axis=1)), ranked[is_visited])
-
-        return route("embedding")
-
-    def _calibrate(self, queries: DataFrame, k: int, min_recall: float) -> int:
-        """The fewest probes with which the wanted share of a sample's true neighbours would have been found."""
-        sample = store(self._draw(queries, queries.count(), self.settings.calibration_queries), "calibration")
-        everywhere = self.router.n_partitions
-        routes = sample.select(F.col("vec_id").alias("query_id"), self._route(everywhere, k).alias("route"))
-        truth = self._nearest(sample, k, everywhere).join(F.broadcast(routes), "query_id")
-        needed = F.percentile(F.array_position("route", F.col("partition")), min_recall)
-        probes = math.ceil(truth.agg(needed).first()[0] or 1)
-        _log.info("a recall of %s takes %d of %d partitions", min_recall, probes, everywhere)
-        return probes
-
-    def _nearest(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        routed = store(queries.withColumn("route", self._route(probes, k)), "routes")
-        visits = routed.select("vec_id", "embedding", F.explode("route").alias("partition"))
-
-        def n_blocks(side: DataFrame, name: str) -> DataFrame:
-            return side.groupBy("partition").agg(F.ceil(F.count("*") / self.settings.tile_size).alias(name))
-
-        grid = F.broadcast(n_blocks(self.rows, "row_block").join(n_blocks(visits, "query_block"), "partition"))
-
-        def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-            """Put each row into one block of its own side, and send it to every block of the other."""
-            placed = side.join(grid, "partition").withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
-            return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-
-        seats = tiles(self.rows, "row_block", "query_block").withColumn("is_query", F.lit(False))
-        seats = seats.unionByName(tiles(visits, "query_block", "row_block").withColumn("is_query", F.lit(True)))
-        by_tile = seats.groupBy("partition", "row_block", "query_block")
-        matches = by_tile.applyInArrow(lambda tile: _rerank(tile, k), _MATCHES)
+            routes, shares = list(_unrouted(embeddings)[:, None]), np.ones(len(embeddings))
+            for rows, vectors, space in _by_space(embeddings, spaces.value):
+                sizes = all_sizes[space.first : space.first + space.partitioning.n_partitions]
+                for row, promise in zip(rows, _promise(vectors, space, all_sizes)):
+                    ranked = np.argsort(-promise, kind="stable").astype(np.int32)
+                    enough = np.searchsorted(np.cumsum(sizes[ranked]), k + 1) + 1
+                    visited = ranked[: max(probes, enough, np.sum(promise >= min_promise))]
+                    routes[row], shares[row] = space.first + visited, sizes[visited].sum() / sizes.sum()
+            return pa.StructArray.from_arrays([pa.array(routes, pa.list_(pa.int32())), shares], ["partitions", "share"])
+
+        return store(queries.select("*", route("embedding").alias("way")).select(*queries.columns, "way.*"), "routes")
+
+    def _calibrate(self, queries: DataFrame, k: int, min_recall: float) -> float:
+        """The promise that the partitions of the wanted share of a sample's true neighbours had."""
+        spaces, all_sizes, count = self._spaces, self._sizes, self.settings.calibration_queries
+
+        @F.arrow_udf("double")
+        def promise_of(embeddings: pa.Array, partitions: pa.Array) -> pa.Array:
+            found = np.empty(len(embeddings))
+            for rows, vectors, space in _by_space(embeddings, spaces.value):
+                columns = partitions.to_numpy()[rows] - space.first
+                found[rows] = _promise(vectors, space, all_sizes)[np.arange(len(rows)), columns]
+            return pa.array(found)
+
+        sample = self._draw(queries, queries.count(), count).orderBy("draw", "vec_id").limit(count)
+        sample = self._routed(sample, k, min_promise=0, probes=0)
+        asked = F.broadcast(sample.select(F.col("vec_id").alias("query_id"), "embedding"))
+        truth = self._nearest(sample, k).where(F.col("partition") >= 0).join(asked, "query_id")
+        return truth.agg(F.percentile(promise_of("embedding", "partition"), 1 - min_recall)).first()[0] or 0
+
+    def _nearest(self, routed: DataFrame, k: int) -> DataFrame:
+        visits = routed.select("vec_id", "embedding", F.explode("partitions").alias("partition"))
+        tiles = Tiles(self.rows, visits, ["partition"], "vec_id", F.lit(1), self.settings.tile_size)
+        matches = tiles.search(lambda rows, queries: _rerank(rows, queries, k), _MATCHES)
         return top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
@@ -150,21 +196,39 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
 
 
-def _rerank(tile: pa.Table, k: int) -> pa.Table:
-    """Each query's `k` nearest among the tile's vectors."""
-    queries, rows = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])).sort_by("vec_id")
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(queries) and len(rows):
-        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
-        # Of equal vectors only the lowest ids can win, and one of those may be the query's own.
-        kind = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
-        by_kind = np.argsort(kind, kind="stable")
-        may_win = by_kind[places_in_runs(kind[by_kind]) <= k]
-        ids, vectors = ids[may_win], vectors[may_win]
-        for some in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-            found.append(_top(some["vec_id"].to_numpy(), _matrix(some["embedding"]), ids, vectors, k))
+def _unrouted(embeddings: pa.Array) -> np.ndarray:
+    """The partition that each vector has if its dimension has no routers: a negative one."""
+    return -pc.list_value_length(embeddings).to_numpy().astype(np.int32)
+
+
+def _by_space(embeddings: pa.Array, spaces: Mapping[int, _Space]) -> Iterator[tuple[np.ndarray, np.ndarray, _Space]]:
+    """The rows and vectors that lie in each space, a few at a time."""
+    for dimension, space in spaces.items():
+        own = np.flatnonzero(_unrouted(embeddings) == -dimension)
+        for first in range(0, len(own), _QUERIES_AT_ONCE):
+            rows = own[first : first + _QUERIES_AT_ONCE]
+            yield rows, _matrix(embeddings.take(rows)), space
+
+
+def _promise(queries: np.ndarray, space: _Space, all_sizes: np.ndarray) -> np.ndarray:
+    """For each query and partition, the share of the best matches expected there over the share of the vectors."""
+    sizes = all_sizes[space.first : space.first + space.partitioning.n_partitions]
+    return space.partitioning.chances(queries) * (sizes > 0) * sizes.sum() / sizes.clip(min=1)
+
+
+def _rerank(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """Each query's `k` nearest among a tile's vectors."""
+    rows = rows.sort_by("vec_id")
+    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
+    # Of equal vectors only the lowest ids can win, and one of those may be the query's own.
+    kind = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
+    by_kind = np.argsort(kind, kind="stable")
+    may_win = by_kind[places_in_runs(kind[by_kind]) <= k]
+    ids, vectors = ids[may_win], vectors[may_win]
+    batches = queries.combine_chunks().to_batches(_QUERIES_AT_ONCE)
+    found = [_top(some["vec_id"].to_numpy(), _matrix(some["embedding"]), ids, vectors, k) for some in batches]
     query_ids, vec_ids, scores = map(np.concatenate, zip(*found))
-    partition = pa.repeat(tile["partition"][0], len(scores))
+    partition = pa.repeat(rows["partition"][0], len(scores))
     return pa.table({"query_id": query_ids, "vec_id": vec_ids, "partition": partition, "score": scores})
 
 

@@ -1,6 +1,8 @@
 import math
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from sunledger.llm import queries
 from sunledger.llm.routing import balanced_parts, neighbour_graph
@@ -49,7 +51,7 @@ def test_few_probes_suffice_where_the_vectors_cluster(spark):
     rows = as_rows(clustered(4000, 40))
     vectors = table(spark, rows, EMBEDDINGS)
     index = VectorIndex(vectors, IndexSettings(sample_size=1500))
-    assert index.rows.count() == 4000 and index.router.n_partitions == 16
+    assert index.rows.count() == 4000 and index.n_partitions == 16
     assert recall(index.search(vectors.where("vec_id % 20 = 0"), 10, probes=2), rows, 10) >= 0.9
 
 
@@ -57,7 +59,7 @@ def test_probing_everything_is_exact_with_ties_a_hot_vector_and_odd_rows(spark):
     vectors = clustered(300, 5) * np.linspace(0.5, 3, 300, dtype=np.float32)[:, None]
     vectors[::3] = vectors[-1]
     rows = as_rows(vectors)
-    unusable = [None, [], [0.0] * 16, [1.0] * 15 + [None], [math.nan] * 16, [1.0] * 15 + [-math.inf], [9.0] * 3]
+    unusable = [None, [], [0.0] * 16, [1.0] * 15 + [None], [math.nan] * 16, [1.0] * 15 + [-math.inf]]
     odd = [{"vec_id": 1000 + 20 * number, "embedding": vector} for number, vector in enumerate(unusable)]
     given = table(spark, [*rows, *rows[:30], *odd, {"vec_id": None, "embedding": [9.0] * 16}], EMBEDDINGS)
     found = VectorIndex(given, IndexSettings(tile_size=12)).search(given.where("vec_id % 20 = 0"), 7, probes=100)
@@ -69,3 +71,21 @@ def test_fewer_candidates_than_asked_for_are_all_returned(spark):
     vectors = table(spark, rows, EMBEDDINGS)
     found = VectorIndex(vectors).search(vectors.where("vec_id % 20 = 0"), 25, probes=1)
     assert sorted(map(tuple, found.collect())) == list(brute_force(rows, 25))
+
+
+@pytest.mark.parametrize("fan_out", [256, 5])
+def test_clustered_vectors_of_unequal_length_are_searched_in_a_small_share(spark, fan_out):
+    lengths = np.random.default_rng(2).lognormal(0, 0.5, (6000, 1)).astype(np.float32)
+    rows = as_rows(clustered(6000, 40) * lengths)
+    vectors = table(spark, rows, EMBEDDINGS)
+    index, asked = VectorIndex(vectors, IndexSettings(3000, fan_out)), vectors.where("vec_id % 20 = 0")
+    assert index.n_partitions == {256: 20, 5: 25}[fan_out]
+    assert index.route(asked, 10).agg(F.avg("share")).first()[0] < 0.25
+    assert recall(index.search(asked, 10), rows, 10) >= 0.9
+
+
+def test_each_dimension_is_searched_among_its_own(spark):
+    rows = [row | {"embedding": row["embedding"][: 3 + row["vec_id"] % 3]} for row in as_rows(clustered(200, 4))]
+    vectors = table(spark, [*rows, {"vec_id": 1000, "embedding": [1.0]}], EMBEDDINGS)
+    found = VectorIndex(vectors, IndexSettings(max_spaces=2)).search(vectors.where("vec_id % 20 = 0"), 5, min_recall=1)
+    assert sorted(map(tuple, found.collect())) == sorted(row for n in range(3) for row in brute_force(rows[n::3], 5))
