@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -99,12 +100,9 @@ def sketch(texts: pa.Array, similarity: Similarity) -> dict[str, pa.Array | np.n
     permutations = draw.integers(1 << 32, size=similarity.n_hashes, dtype=np.uint32) | 1
     band_factors = draw.integers(1 << 64, size=(n_bands, band_length), dtype=np.uint64) | 1
 
-    hashes, offsets = _shingle_hashes(texts, similarity.shingle_words)
     minima = np.full((len(texts), similarity.n_hashes), np.iinfo(np.uint32).max, np.uint32)
     sizes, digests = [], []
-    for least, start, end in zip(minima, offsets.tolist(), (offsets[1:] - 1).tolist()):
-        own = np.sort(hashes[min(start + similarity.shingle_words, end) - 1 : end] if start < end else hashes[:0])
-        own = own[run_starts(own)]
+    for least, own in zip(minima, hashed_sets(texts, similarity.shingle_words)):
         sizes.append(len(own))
         digests.append(hashlib.sha256(own).digest()[:16])
         for first in range(0, len(own), _SHINGLES_AT_ONCE):
@@ -121,6 +119,14 @@ def sketch(texts: pa.Array, similarity: Similarity) -> dict[str, pa.Array | np.n
     }
 
 
+def hashed_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+    """For each text, the distinct hashes of its shingles in order."""
+    hashes, offsets = _shingle_hashes(texts, shingle_words)
+    for start, end in zip(offsets.tolist(), (offsets[1:] - 1).tolist()):
+        own = np.sort(hashes[min(start + shingle_words, end) - 1 : end] if start < end else hashes[:0])
+        yield own[run_starts(own)]
+
+
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """For each token of `words_and_ends`, a hash of the shingle that ends with it, cut off at its text's start."""
     tokens, offsets = words_and_ends(texts)

@@ -10,6 +10,9 @@ million copies would have too many. Instead:
    highest leaders join it wherever they live, so all blocks of a large group arrive at one label.
 3. Where a bucket still holds several labels, its documents visit the blocks that hold higher ones. So
    every candidate pair is in the end either compared or connected.
+4. Pages made from one template share many buckets without being linked, and would all visit each other. Two
+   documents of such crowded buckets meet only if they also share one of their rarest shingles, which
+   linked documents always do.
 """
 
 from __future__ import annotations
@@ -20,12 +23,12 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.llm.batches import by_text_size, flat_bytes, places_in_runs
 from sunledger.llm.columns import DOCUMENT_KEY, document_key, restore_rows, text_or_empty, whole_row
-from sunledger.llm.minhash import Similarity, sketch, survivors
+from sunledger.llm.minhash import Similarity, hashed_sets, sketch, survivors
 from sunledger.llm.scratch import store
 from sunledger.operators.graph import connected_components, with_component
 from sunledger.operators.rows import first_per_key, join_back, oversized_groups
@@ -41,6 +44,9 @@ _SHINGLES_PER_PLACE = 1000
 
 _LEADERS_PER_BLOCK = 16
 
+# A bucket with more labels than this is crowded. Like the block size, it only decides how the links are found.
+_MAX_LABELS_PER_BUCKET = 32
+
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 256) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `kept`.
@@ -70,7 +76,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     links = copies.union(labels.select("doc_id", "label"))
     residents = candidates.join(labels.where("is_resident").select("doc_id", "label"), "doc_id")
-    visits = store(_visits(members, residents), "visits")
+    visits = store(_visits(_meetings(members, residents, similarity)), "visits")
     if not visits.isEmpty():
         links = links.union(_labels_between_blocks(residents, visits, similarity, block_size).select("doc_id", "label"))
     grouped = with_component(sketches, "doc_id", connected_components(links))
@@ -109,7 +115,7 @@ def _candidates(members: DataFrame, sketches: DataFrame, texts: DataFrame, block
     home = F.max_by("leader", _standing("leader")).alias("home")
     homes = members.groupBy("doc_id").agg(home, F.collect_set("leader").alias("leaders")).join(sketches, "doc_id")
     homes = homes.withColumn("places", F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    wanted = texts.join(broadcast_if_short(members.select("doc_id")), "doc_id", "left_semi")
+    wanted = texts.join(broadcast_if_short(members.select("doc_id").distinct()), "doc_id", "left_semi")
     wanted = first_per_key(wanted, ["doc_id"], "text_hash").select("doc_id", F.col("text").cast("binary"))
     blocks = _divide(homes, ["home"], "slice", block_size)
     return blocks.select("doc_id", *_BLOCK, "places", "leaders", "signature", "bands").join(wanted, "doc_id")
@@ -134,15 +140,60 @@ def _labels_within_blocks(candidates: DataFrame, similarity: Similarity) -> Data
     return _labels(seats.withColumn("label", F.col("doc_id")), _BLOCK, similarity, among_residents=True)
 
 
-def _visits(members: DataFrame, residents: DataFrame) -> DataFrame:
-    """Each document with the other blocks in which it has a candidate of a higher label."""
-    own, standing = F.struct(*_BLOCK).alias("own"), _standing("label").alias("standing")
-    entries = members.join(residents, "doc_id").select("bucket", "doc_id", "places", own, standing)
-    hosts = entries.groupBy("bucket", F.col("own").alias("block")).agg(F.max("standing").alias("host_standing"))
-    highest = hosts.groupBy("bucket").agg(F.max("host_standing").alias("highest"), F.count("*").alias("n_blocks"))
-    outsiders = join_back(entries, highest.where("n_blocks > 1"), "bucket").where("standing < highest")
-    visits = join_back(outsiders, hosts, "bucket").where("standing < host_standing AND own != block")
-    return visits.select("doc_id", "places", "block.*").distinct()
+def _meetings(members: DataFrame, residents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Buckets whose documents must be compared across blocks, in all pairs of which at least one `insists`."""
+    seats = residents.select("doc_id", "places", F.struct(*_BLOCK).alias("own"), _standing("label").alias("standing"))
+    banded = store(_unsettled(members.select("bucket", "doc_id", F.lit(True).alias("insists")), seats), "unsettled")
+    crowded = oversized_groups(banded.select("bucket", "standing").distinct(), ["bucket"], _MAX_LABELS_PER_BUCKET)
+    crowd = store(banded.join(crowded, "bucket", "left_semi").select("doc_id").distinct(), "crowd")
+    if crowd.isEmpty():
+        return banded
+    crowd = broadcast_if_short(crowd.withColumn("in_crowd", F.lit(True)))
+    yielding = banded.join(crowd, "doc_id", "left").withColumn("insists", F.isnull("in_crowd")).drop("in_crowd")
+    by_shingle = _unsettled(_rarest_shingles(residents.join(crowd, "doc_id", "left_semi"), similarity), seats)
+    return store(yielding.unionByName(by_shingle), "meetings")
+
+
+def _unsettled(members: DataFrame, seats: DataFrame) -> DataFrame:
+    """The members, with their seats, of the buckets that hold several labels and blocks and someone who insists."""
+    entries, block = members.join(seats, "doc_id"), F.xxhash64("own")
+    is_mixed = (F.min("standing") < F.max("standing")) & (F.min(block) < F.max(block)) & F.bool_or("insists")
+    mixed = entries.groupBy("bucket").agg(is_mixed.alias("is_mixed"), F.max("standing").alias("highest"))
+    return join_back(entries, mixed.where("is_mixed").drop("is_mixed"), "bucket")
+
+
+def _rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's rarest shingles as buckets, leaving out those that no other has.
+
+    At a similarity of t, the larger of two linked sets shares at least t of its shingles, and the smaller
+    2t / (1 + t). So their rarest common shingle comes early in both, and very early in the smaller, which
+    `insists` on it (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches, _BATCH_BYTES):
+            sets = [own.view(np.int64) for own in hashed_sets(batch["text"], similarity.shingle_words)]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "set": pa.array(sets, pa.list_(pa.int64()))})
+
+    sets = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(list_shingles, "doc_id long, set array<long>")
+    shingles = sets.select("doc_id", F.size("set").cast("long").alias("size"), F.explode("set").alias("bucket"))
+    shared = join_back(shingles, shingles.groupBy("bucket").count().where("count > 1"), "bucket")
+    from_end = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")).cast("long")
+    ranked, percent = shared.withColumn("from_end", from_end), similarity.min_percent
+    insists = (100 + percent) * F.col("from_end") >= 2 * percent * F.col("size")
+    rarest = ranked.where(100 * F.col("from_end") >= percent * F.col("size"))
+    return store(rarest.select("bucket", "doc_id", insists.alias("insists")), "rarest-shingles")
+
+
+def _visits(meetings: DataFrame) -> DataFrame:
+    """Each document with the other blocks in which it must meet one of a higher label."""
+    hosts = meetings.groupBy("bucket", F.col("own").alias("block")).agg(
+        F.max("standing").alias("any_host"), F.max(F.when(F.col("insists"), F.col("standing"))).alias("insisting_host")
+    )
+    host = F.when(F.col("insists"), F.col("any_host")).otherwise(F.col("insisting_host"))
+    hosts = hosts.withColumn("insists", F.explode(F.lit([True, False]))).withColumn("host", host).dropna(subset="host")
+    visits = join_back(meetings.where("standing < highest"), hosts, ["bucket", "insists"])
+    return visits.where("standing < host AND own != block").select("doc_id", "places", "block.*").distinct()
 
 
 def _labels_between_blocks(

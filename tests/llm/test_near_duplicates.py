@@ -66,6 +66,29 @@ def test_a_large_group_of_near_copies_needs_hardly_any_visits(spark, monkeypatch
     assert stored["visits"].count() < 2 * len(texts)
 
 
+def from_one_template(count, draw, own_words=(30, 30)):
+    own = (" ".join(f"w{draw.random()}" for _ in range(draw.randint(*own_words))) for _ in range(count))
+    return [f"{prose(200, 'template')} {words}" for words in own]
+
+
+def test_links_within_a_template_family_equal_brute_force(spark):
+    draw = random.Random(4)
+    texts = from_one_template(300, draw, (15, 40))
+    texts += [edited(text, draw.randint(3, 8), draw) for text in texts[:100]]
+    rows = documents(texts)
+    assert_same_rows(group_near_duplicates(table(spark, rows), Similarity(3, 85), 16), brute_force(rows, 3, 85))
+
+
+def test_a_template_family_below_the_threshold_does_not_visit_itself(spark, monkeypatch):
+    draw, stored = random.Random(5), {}
+    texts = from_one_template(4000, draw)
+    texts += [f"{text} more" for text in texts[:50]]
+    monkeypatch.setattr(near_duplicates, "store", lambda rows, label: stored.setdefault(label, store(rows, label)))
+    groups = group_near_duplicates(table(spark, documents(texts)), Similarity(3, 85), block_size=32)
+    assert_same_rows(groups.where("NOT kept").select("doc_id", "component_id"), [(4000 + n, n) for n in range(50)])
+    assert stored["visits"].count() <= 50
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = documents([prose(200, 1), prose(200, 1) + " more", prose(200, 2), None, None])
     docs = table(spark, [*rows, rows[0], rows[2], {"doc_id": None, "text": prose(9, 3)}])
