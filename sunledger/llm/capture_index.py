@@ -20,11 +20,13 @@ from pyspark.sql.types import StructType
 from sunledger.llm.batches import places_in_runs, run_starts
 from sunledger.llm.scratch import store
 from sunledger.llm.warc import INDEX_ORDER
+from sunledger.runtime import broadcast_if_short
 
 T = TypeVar("T")
 
-# Bounds the splitters and the summaries of the ranges, which are broadcast. Beyond it ranges grow.
+# These bound the splitters, which are broadcast, and the sample that they come from. Beyond them ranges grow.
 MAX_RANGES = 1 << 16
+MAX_SAMPLE_BYTES = 64 << 20
 
 _DRAWS_PER_RANGE = 4
 
@@ -51,7 +53,7 @@ def merge_runs(runs: DataFrame, range_size: int = 4096) -> DataFrame:
     # Only the first and the last URL of a range can have captures in another one.
     edges = merged.where("at_edge").groupBy("url_key", "range_no").count()
     earlier = F.sum("count").over(Window.partitionBy("url_key").orderBy("range_no")) - F.col("count")
-    edges = F.broadcast(edges.select("url_key", "range_no", earlier.alias("earlier")))
+    edges = broadcast_if_short(store(edges.select("url_key", "range_no", earlier.alias("earlier")), "range-edges"))
     numbered = merged.join(edges, ["url_key", "range_no"], "left")
     numbered = numbered.withColumn("capture_no", F.col("capture_no") + F.coalesce("earlier", F.lit(0)))
     return numbered.drop("earlier", "at_edge")
@@ -91,6 +93,8 @@ def _splitters(runs: DataFrame, range_size: int) -> list[tuple]:
     one_in = max(range_size, runs.count() // MAX_RANGES, _DRAWS_PER_RANGE) // _DRAWS_PER_RANGE
     draw = F.xxhash64("record_id", "offset")
     drawn = runs.where(F.pmod(draw, F.lit(one_in)) == 0).orderBy(draw).limit(MAX_RANGES * _DRAWS_PER_RANGE)
+    drawn = drawn.withColumn("bytes", F.sum(F.octet_length("url_key")).over(Window.orderBy(draw)))
+    drawn = drawn.where(F.col("bytes") <= MAX_SAMPLE_BYTES)
     return sorted(_keys(drawn.select(*INDEX_ORDER).toArrow()))[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE]
 
 

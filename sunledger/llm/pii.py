@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.columns import DOCUMENT_KEY, document_key, let, restore_rows, whole_row
 from sunledger.llm.scratch import store
-from sunledger.operators.rows import any_of, join_back, join_null_safe
+from sunledger.operators.rows import any_of, join_back, join_null_safe, union_all
 
 # The look-behinds and possessive repeats don't change what matches. They keep a long run of letters
 # from taking quadratic time, and a long run of digits from overflowing the stack.
@@ -44,9 +44,12 @@ COUNTER_EXAMPLE = (
     r"|[0-9]++\.[0-9]++|v?[0-9]{1,3}(?:\.[0-9]{1,3}){2,3}|[0-9](?:[\x20-]?[0-9]){12,18})$"
 )
 
-# A candidate is a seed of the kind `secret` if it has a well-known key's form, or anywhere follows such a label.
+# A candidate is a `secret` if it has a well-known key's form, or where it follows such a label.
 CREDENTIAL_LABEL = r"""(?:password|passwd|secret|token|api[ _-]?key)["']? ?[:=] ?["']?\n"""
 
+# A value that hardly means anything else elsewhere: it has nine digits, or ten characters of which one is a letter.
+DISTINCTIVE = r"^(?:(?:[^0-9]*+[0-9]){9}|(?=[^A-Za-z]*+[A-Za-z]).{10})"
+
 # The kind of a discovery whose pattern holds personal data of several kinds.
 MIXED_KIND = "identifier"
 
@@ -75,10 +78,11 @@ class Bootstrap:
 def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, method: Bootstrap = Bootstrap()) -> DataFrame:
     """One row per input row: `doc_id` and its `spans`, in order of their start.
 
-    A span has `start` and `end` (code points, the end exclusive), its `kind`, `by_rule`, a `confidence`,
-    and `byte_start`, `byte_end` and `byte_gap` (its distance from earlier spans). Spans of different
-    rules may overlap; a discovered one overlaps nothing. `seeds` may list further known identifiers as
-    `value` and `kind`.
+    A span has `start` and `end` (code points, the end exclusive), its `kind`, a `confidence`, and
+    `byte_start`, `byte_end` and `byte_gap` (its distance from earlier spans). It is `found_by` a `rule`, as
+    an evident `credential`, as the value of a `seed` elsewhere, or by an induced `pattern`. A credential or
+    a pattern's find counts in other contexts only if it is distinctive. Spans of different rules may
+    overlap; the others overlap nothing. `seeds` may list further known identifiers as `value` and `kind`.
 
     A null or empty text has no spans, and a long one takes time in proportion. Repeated rows get equal
     spans and lend a pattern no more support than one. A null id is an id like any other.
@@ -106,29 +110,38 @@ def _may_match() -> Column:
 
 
 def _with_spans(rows: DataFrame, docs: DataFrame, seeds: DataFrame | None, method: Bootstrap) -> DataFrame:
-    mentions = store(_mentions(docs), "mentions")
-    by_rule = mentions.where(F.col("kind").isNotNull())
-    is_labelled = F.exists("patterns", lambda pattern: pattern.rlike(CREDENTIAL_LABEL))
-    is_secret = F.col("value").rlike(f"^{_KEY}$") | is_labelled
-    known = mentions.select("value", F.coalesce("kind", F.when(is_secret, "secret")).alias("kind")).dropna()
-    if seeds is not None:
-        known = known.union(seeds.select("value", F.coalesce("kind", F.lit(MIXED_KIND))))
-    graph = store(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct(), "pattern-graph")
-    known = _propagate(graph, known.groupBy("value").agg(F.min("kind").alias("kind")), method)
-
-    discovered = mentions.where(F.col("kind").isNull()).drop("kind").join(known, "value")
-    spans = by_rule.withColumns({"confidence": F.lit(1.0), "by_rule": F.lit(True)}).unionByName(
-        discovered.withColumn("by_rule", F.lit(False))
-    )
+    spans = _spans(store(_mentions(docs), "mentions"), seeds, method)
     earlier = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "end", "kind")
     reached = F.max("byte_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("byte_gap", F.col("byte_start") - F.coalesce(reached, F.lit(0)))
-    span = F.struct("start", "end", "kind", "by_rule", "confidence", "byte_start", "byte_end", "byte_gap")
+    span = F.struct("start", "end", "kind", "found_by", "confidence", "byte_start", "byte_end", "byte_gap")
     per_document = spans.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list(span)).alias("spans"))
     joined = join_null_safe(rows, store(per_document, "spans"), DOCUMENT_KEY, "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
+def _spans(mentions: DataFrame, given: DataFrame | None, method: Bootstrap) -> DataFrame:
+    """The mentions that are personal data, with their `kind`, `found_by` and `confidence`."""
+    is_labelled = F.exists("patterns", lambda pattern: pattern.rlike(CREDENTIAL_LABEL))
+    is_evident = F.col("kind").isNotNull() | F.col("value").rlike(f"^{_KEY}$") | is_labelled
+    is_distinctive = F.col("value").rlike(DISTINCTIVE) & ~F.col("value").rlike(COUNTER_EXAMPLE)
+    found_by = F.when(F.isnull("kind"), "credential").otherwise("rule")
+    evident = mentions.where(is_evident).withColumns(
+        {"found_by": found_by, "kind": F.coalesce("kind", F.lit("secret")), "confidence": F.lit(1.0)}
+    )
+    seeds = evident.where((F.col("found_by") == "rule") | is_distinctive).select("value", "kind")
+    if given is not None:
+        seeds = seeds.union(given.select("value", F.coalesce("kind", F.lit(MIXED_KIND))))
+    in_context = mentions.withColumn("pattern", F.explode("patterns"))
+    graph = store(in_context.select("pattern", "value").distinct(), "pattern-graph")
+    known, trusted = bootstrap(graph, seeds.groupBy("value").agg(F.min("kind").alias("kind")), method)
+
+    counts_anywhere = (F.col("found_by") == "seed") | is_distinctive
+    anywhere = mentions.where(~is_evident).drop("kind").join(known.where(counts_anywhere), "value")
+    local = in_context.where(~is_evident).drop("kind").join(known.where(~counts_anywhere), "value")
+    return union_all([evident, anywhere, local.join(trusted, "pattern", "left_semi").drop("pattern").distinct()])
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     """The valid matches of the rules and, with a null `kind`, the candidates that touch none of them."""
     so_far = Window.partitionBy(*DOCUMENT_KEY, "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
@@ -215,22 +228,28 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(weighted, F.lit(0), lambda total, x: total + F.when(x > 9, x - 9).otherwise(x)) % 10 == 0
 
 
-def _propagate(graph: DataFrame, seeds: DataFrame, method: Bootstrap) -> DataFrame:
-    """The seeds and the values that trusted patterns lead to: `value`, `kind` and `confidence`."""
-    known = store(seeds.withColumn("confidence", F.lit(1.0)), "seeds")
-    promotable = graph.where(~F.col("value").rlike(COUNTER_EXAMPLE))
+def bootstrap(graph: DataFrame, seeds: DataFrame, method: Bootstrap) -> tuple[DataFrame, DataFrame]:
+    """Score a stored graph of `pattern` and `value` in turns, starting from seeds with a `value` and a `kind`.
+
+    Returns the known values, with `kind`, `confidence` and `found_by`, and each `pattern` trusted in any turn.
+    """
+    known = store(seeds.withColumns({"confidence": F.lit(1.0), "found_by": F.lit("seed")}), "seeds")
+    promotable, ever_trusted = graph.where(~F.col("value").rlike(COUNTER_EXAMPLE)), graph.select("pattern").limit(0)
     for _ in range(method.iterations):
-        held = join_back(promotable.join(known, "value", "left_anti"), _trusted(graph, known, method), "pattern")
+        trusted = store(_trusted(graph, known, method), "trusted")
+        ever_trusted = ever_trusted.union(trusted.select("pattern"))
+        held = promotable.join(known, "value", "left_anti").join(trusted, "pattern")
         # Patterns count as independent witnesses, and the surest one names the kind.
         promoted = held.groupBy("value").agg(
             F.max(F.struct("confidence", "kind"))["kind"].alias("kind"),
             (1 - F.exp(_exact_sum(F.log1p(-F.col("confidence"))))).alias("confidence"),
+            F.lit("pattern").alias("found_by"),
         )
         promoted = store(promoted, "promoted")
         if promoted.isEmpty():
             break
         known = known.unionByName(promoted)
-    return known
+    return known, ever_trusted
 
 
 def _trusted(graph: DataFrame, known: DataFrame, method: Bootstrap) -> DataFrame:

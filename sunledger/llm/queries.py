@@ -42,7 +42,10 @@ def default_tokenizer_file() -> str:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much personal data the rules find of each kind, a digest of that, and all spans."""
+    """Per document, how much personal data the rules find of each kind, a digest of that, and all spans.
+
+    The other spans are counted apart: evident credentials, repeats of a seed's value, and finds of induced patterns.
+    """
 
     def listing(spans: Column) -> Column:
         def entry(span: Column) -> Column:
@@ -55,13 +58,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(spans: Column, kind: str) -> Column:
         return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
 
-    by_rule = F.filter("spans", lambda span: span["by_rule"])
+    def found_by(way: str) -> Column:
+        return F.filter("spans", lambda span: span["found_by"] == way)
+
+    by_rule, others = found_by("rule"), {"n_credentials": "credential", "n_repeated": "seed", "n_induced": "pattern"}
     return pii.find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(count(by_rule, kind).alias(f"n_{kind}") for kind in pii.RULES),
         F.sha2(listing(by_rule), 256).alias("base_sha256"),
         listing(F.col("spans")).alias("spans"),
-        (F.size("spans") - F.size(by_rule)).cast("long").alias("n_discovered"),
+        *(F.size(found_by(way)).cast("long").alias(name) for name, way in others.items()),
     )
 
 
@@ -123,12 +129,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_captures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the pages in `output`, read the archives back, and return their merged index."""
+    """Archive the pages in `output`, read the archives back, and return their index, ordered by range and position."""
     folder = output or scratch_folder(spark, "archives")
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     return merge_runs(warc.read_capture_runs(spark, folder)).select(
         *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
-        *("url_key", "timestamp", "capture_no"),
+        *("url_key", "timestamp", "capture_no", "range_no", "position"),
     )
 
 

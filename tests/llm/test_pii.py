@@ -1,11 +1,15 @@
 """All addresses, numbers and keys here are made up for the test."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter, defaultdict
+
+import pytest
 
 from sunledger.llm import queries
-from sunledger.llm.pii import Bootstrap, find_personal_data, redact
+from sunledger.llm.pii import COUNTER_EXAMPLE, MIXED_KIND, Bootstrap, bootstrap, find_personal_data, redact
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, write_folder
 from tests.tables import read_rows
 
@@ -71,7 +75,7 @@ def test_given_seeds_count_but_repeats_of_one_value_do_not(spark):
     texts = [f"badge EMP-{1000 + number}" for number in range(11)] + ["mail a@b.example"] * 30 + ["mail ZX-90210"]
     seeds = spark.createDataFrame([(f"EMP-{1000 + number}", "staff") for number in range(10)], ["value", "kind"])
     found = by_id(find_personal_data(table(spark, documents(texts)), seeds))
-    assert [(span.kind, span.by_rule) for span in found[10].spans] == [("staff", False)]
+    assert [(span.kind, span.found_by) for span in found[10].spans] == [("staff", "pattern")]
     assert found[len(texts) - 1].spans == []
 
 
@@ -81,6 +85,59 @@ def test_a_labelled_credential_is_found_wherever_it_occurs(spark):
     assert [redacted[n].text for n in range(4)] == ['API_KEY = "[SECRET]"', "try [SECRET] again", *texts[2:]]
 
 
+def test_an_everyday_value_is_redacted_only_where_its_context_marks_it(spark):
+    clean = "Born on 2021-03-04 in a town of 100000 people, with 250000 sheep"
+    texts = [clean, "token: 2021-03-04", "password: 100000", "Phone: 250000"]
+    redacted = by_id(redact(table(spark, documents(texts + [f"Phone: +1 555 010 {2000 + n}" for n in range(20)]))))
+    assert [redacted[n].text for n in range(4)] == [clean, "token: [SECRET]", "password: [SECRET]", "Phone: [PHONE]"]
+
+
+def plain_bootstrap(edges, seeds, method):
+    known = {value: (kind, 1.0) for value, kind in seeds.items()}
+    for _ in range(method.iterations):
+        witnesses = defaultdict(list)
+        for pattern in {pattern for pattern, _ in edges}:
+            held = {value for holder, value in edges if holder == pattern}
+            hits, against = held & known.keys(), {value for value in held if re.match(COUNTER_EXAMPLE, value)}
+            unknown = held - hits - against
+            weight = len(hits) + method.counter_weight * len(against) + method.unknown_weight * len(unknown)
+            confidence = sum(known[value][1] for value in hits) / (weight + 1)
+            if len(hits) >= method.min_support and confidence >= method.min_confidence:
+                [(kind, count)] = Counter(known[value][0] for value in hits).most_common(1)
+                is_one_kind = count > method.min_confidence * len(hits)
+                for value in unknown:
+                    witnesses[value].append((confidence, kind if is_one_kind else MIXED_KIND))
+        known |= {value: (max(own)[1], 1 - math.prod(1 - sure for sure, _ in own)) for value, own in witnesses.items()}
+    return known
+
+
+def test_the_scoring_of_patterns_equals_a_plain_version(spark):
+    draw, method = random.Random(3), Bootstrap(min_confidence=0.69)
+    values = [f"1.{number}" if number % 17 == 0 else f"id-{number}" for number in range(200)]
+    edges = {(f"p{start}", value) for start in range(170) for value in draw.sample(values[start : start + 30], 12)}
+    seeds = {value: "phone" if number < 50 else "email" for number, value in enumerate(values[:60]) if "id" in value}
+    graph = spark.createDataFrame(sorted(edges), ["pattern", "value"])
+    known, _ = bootstrap(graph, spark.createDataFrame(list(seeds.items()), ["value", "kind"]), method)
+    expected = plain_bootstrap(edges, seeds, method)
+    assert len(expected) > len(plain_bootstrap(edges, seeds, Bootstrap(1, min_confidence=0.69))) > len(seeds)
+    found = {row.value: (row.kind, pytest.approx(row.confidence, abs=1e-5)) for row in known.collect()}
+    assert found == expected
+
+
+def test_identifiers_planted_in_the_sample_corpus_are_found_by_their_contexts(spark, sample_dir):
+    draw, rows, planted = random.Random(4), read_rows(sample_dir, "documents"), set()
+    for row in rows:
+        number = f"{draw.randint(200, 999)}-{draw.randint(200, 999)}-{draw.randint(1000, 9999)}"
+        label = draw.choice(["Phone:", "Call us on", "Tel.", "Part number", "Order"])
+        is_phone, has_prefix = label not in ("Part number", "Order"), draw.random() < 0.8
+        row["text"] += f"\n{label} {'+1 ' * (is_phone and has_prefix)}{number} {prose(3, row['doc_id'])}"
+        planted |= {number} if is_phone and not has_prefix else set()
+    found = by_id(find_personal_data(table(spark, rows)))
+    spans = ((row["text"], span) for row in rows for span in found[row["doc_id"]].spans)
+    induced = {text[span.start : span.end] for text, span in spans if span.found_by == "pattern"}
+    assert len(planted) > 100 and induced == planted
+
+
 def test_a_well_known_key_needs_no_digit(spark):
     keys = ["AKIA" + "MADEUPKY" * 2, "ghp_" + "madeUp" * 6, "xoxb-" + "made-up-key" * 2]
     texts = [f"use {key} here" for key in keys] + [f"in 1999 {keys[0]}.", "AKIAMADEUP and ghp_short stay"]

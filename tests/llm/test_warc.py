@@ -34,6 +34,8 @@ def test_report_lists_responses_and_revisits(spark, sample_dir, tmp_path):
     ]
     found = queries.archived_captures(spark, write_folder(tmp_path, pages=pages))
     assert_same_rows(found.select(found.columns[:5]), expected)
+    in_order = [(row.url_key, row.capture_no) for row in found.orderBy("range_no", "position").collect()]
+    assert in_order == sorted(set(in_order))
 
 
 def test_every_payload_comes_back_from_its_place_in_the_index(spark, tmp_path):
