@@ -6,6 +6,7 @@ are read and without a shuffle, to every window of every text.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from sunledger.llm.scratch import store
 from sunledger.operators.rows import first_per_key, top_per_group, with_computed_once
 from sunledger.runtime import broadcast_if_short
 
+_log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
@@ -117,8 +120,12 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose language is identified with that probability.
 
-    A null `lang` is filled in. Repeated rows are kept or dropped alike.
+    A null `lang` is filled in. Repeated rows are kept or dropped alike. A model that has learned no language
+    has no grounds to reject one, so it drops only the texts without a letter, and logs a warning.
     """
+    if not model.languages:
+        _log.warning("there were no labelled texts to learn from, so every text with a letter is kept")
+        return docs.where(F.col("text").rlike(_LETTER))
     judged = with_computed_once(docs.select(whole_row()), "found", language_of(F.col("row.text"), model))
     kept = judged.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score))
     return restore_rows(kept, {"lang": F.coalesce("row.lang", "found.lang_pred")})

@@ -52,9 +52,10 @@ def plan_repeats(docs: DataFrame, mix: Mix) -> DataFrame:
     Documents are taken whole, so a source misses its target by half a document at most. If the caps
     can't hold the whole mix, every source with a weight is taken up to its cap.
 
-    A null text has size 0, and a source without words is not taken. Null is a source of its own. Each of
-    several repeated rows counts, and they are taken or left together; so are rows of one size with a
-    null id. The result doesn't depend on partitioning or on the order of rows.
+    A null text has size 0, and a source without words is not taken. A long text is counted and taken whole,
+    even if it is most of its source. Null is a source of its own. Each of several repeated rows counts, and
+    they are taken or left together; so are rows of one size with a null id. The result doesn't depend on
+    partitioning or on the order of rows.
     """
     sizes = store(docs.select(*_sized()), "sizes")
     planned = _with_repeats(sizes, _plan(sizes, mix), mix)

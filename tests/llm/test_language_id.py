@@ -1,13 +1,14 @@
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sunledger.llm import queries
-from sunledger.llm.byte_cnn import ByteNetwork
+from sunledger.llm.byte_cnn import PADDING, ByteNetwork
 from sunledger.llm.language_id import LanguageTraining, _low_draws, keep_identified, language_of, train_language_model
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, write_folder
 from tests.llm.gradients import assert_gradients_match
 from tests.tables import read_rows
 
@@ -37,13 +38,41 @@ def test_gradients_match_finite_differences():
     assert_gradients_match(network.weights, network.gradients(windows, classes), loss)
 
 
-def test_report_is_accurate_on_held_out_documents(spark, sample_dir):
+def test_report_is_accurate_on_held_out_documents(spark, sample_dir, tmp_path):
     rows, found = read_rows(sample_dir, "documents"), by_id(queries.predicted_languages(spark, sample_dir))
     held_out = [row for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2]
     assert {row.doc_id for row in found.values() if row.held_out} == {row["doc_id"] for row in held_out}
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found.values())
     assert np.mean([found[row["doc_id"]].lang_pred == row["lang"] for row in held_out]) >= 0.97
 
+    for row in held_out:
+        row.update(text=prose(20, row["doc_id"]), lang="xx")
+    again = by_id(queries.predicted_languages(spark, write_folder(tmp_path, rows)))
+    assert all(again[doc_id] == pytest.approx(row, rel=1e-5) for doc_id, row in found.items() if not row.held_out)
+
+
+def test_predictions_equal_a_plain_pass_over_all_windows(spark, model):
+    weights, step = model.network.weights, model.window_bytes
+
+    def probabilities(window):
+        embedded, pooled = weights["embedding"][[*window, *[PADDING] * (step + 4)]], []
+        for width in model.network.widths:
+            responses = [weights[f"filters_{width}"] @ embedded[at : at + width].ravel() for at in range(step)]
+            pooled.extend(np.max(responses, axis=0))
+        odds = np.exp(weights["output"] @ np.maximum(pooled + weights["filter_bias"], 0) + weights["output_bias"])
+        return odds / odds.sum()
+
+    texts = ["A", "Ünï " * 32, "x" * 128, "y" * 129, f"{prose(400, 1).upper()} {prose(500, 2, 'es')}"]
+    for data, found in zip((text.encode().lower() for text in texts), predictions(spark, texts, model)):
+        windows = [data[start : start + step + 4] for start in range(0, len(data), step)]
+        mean = sum(min(len(window), step) * probabilities(window) for window in windows) / len(data)
+        assert found == (model.languages[mean.argmax()], pytest.approx(mean.max(), rel=1e-4))
+
+
+def test_of_equally_likely_languages_the_first_wins(spark, model):
+    blank = replace(model.network, weights={name: 0 * value for name, value in model.network.weights.items()})
+    assert predictions(spark, ["any words"], replace(model, network=blank)) == [("de", pytest.approx(1 / 3))]
+
 
 def test_a_large_language_is_thinned_to_its_lowest_draws_before_it_is_sorted(spark):
     texts = spark.range(60_000).selectExpr("if(id < 30, 'small', 'large') AS lang", "xxhash64(id div 2) AS draw")

@@ -67,3 +67,8 @@ def test_the_mix_follows_its_seed_and_not_the_partitioning(spark):
 def test_a_negative_weight_is_refused():
     with pytest.raises(ValueError):
         Mix((1, -1))
+
+
+def test_a_very_long_text_is_taken_whole(spark):
+    planned = plan_repeats(table(spark, documents(["word " * 500_000], source="a")), Mix([1], 1.75, max_epochs=2))
+    assert [(row.size, row.target, row.taken) for row in planned.collect()] == [(500_000, 875_000, 1_000_000)]

@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sunledger.llm import queries
-from tests.llm.corpus import documents, prose, table, write_folder
+from tests.llm.corpus import by_id, documents, prose, table, write_folder
 
 REPORTS = (
     queries.personal_data_spans,
@@ -53,3 +53,18 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     folder, jobs = write_folder(tmp_path), (corpus_pipeline.run, *REPORTS)
     with ThreadPoolExecutor(max_workers=4) as pool:
         assert list(pool.map(lambda job: job(spark, folder).collect(), jobs)) == [[]] * len(jobs)
+
+
+def test_a_corpus_without_labels_keeps_its_texts(spark, tmp_path):
+    rows = documents([prose(50, 1), prose(50, 2, "de"), None, "12 34"], source="a")
+    assert sorted(by_id(corpus_pipeline.identify_languages(spark, table(spark, rows), str(tmp_path)))) == [0, 1]
+
+
+def test_each_stage_takes_null_empty_and_very_long_texts(spark, tmp_path):
+    rows = documents([None, "", prose(150_000, "long")], lang="en", source="a")
+    docs = table(spark, [*rows, {"doc_id": 3, "text": prose(150_000, "long", "de"), "lang": "de"}])
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        *kept, packed = pool.map(lambda stage: by_id(stage[1](spark, docs, str(tmp_path))), corpus_pipeline.STAGES)
+    assert [sorted(found) for found in kept] == [[2, 3], *[[0, 1, 2, 3]] * 3]
+    assert all(found[row["doc_id"]].text == row["text"] for found in kept for row in rows if row["doc_id"] in found)
+    assert packed[0].doc_tokens == packed[1].doc_tokens == 1 and packed[2].doc_tokens > 150_000

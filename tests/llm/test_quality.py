@@ -1,8 +1,42 @@
+import random
+import re
+from collections import Counter
+
 from sunledger.llm import queries
 from sunledger.llm.quality import QualityLimits, judge_quality
 from sunledger.llm.queries_sql import TEXT_MEASURES
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, write_folder
-from tests.tables import assert_matches_sql, open_duckdb, physical_plan, read_rows
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, words, write_folder
+from tests.tables import assert_matches_sql, assert_same_rows, open_duckdb, physical_plan, read_rows
+
+
+def brute_force(rows):
+    def normalised(line):
+        return re.sub("[0-9]+", "0", "".join(filter(str.isalnum, line))).lower()
+
+    own_lines = [(row["source"], set(map(normalised, (row["text"] or "").split("\n"))) - {""}) for row in rows]
+    host_sizes = Counter(host for host, lines in own_lines if lines)
+    counts = Counter((host, line) for host, lines in own_lines for line in lines)
+    frequent = {key for key, count in counts.items() if count > 20 or (count >= 5 and count > host_sizes[key[0]] / 10)}
+    for row in rows:
+        lines, all_words = (row["text"] or "").split("\n"), words(row["text"])
+        phrases = [tuple(all_words[at : at + 5]) for at in range(len(all_words) - 4)]
+        uses, worded = Counter(phrases), list(filter(words, lines))
+        n_repeated = len({at + step for at, phrase in enumerate(phrases) if uses[phrase] > 1 for step in range(5)})
+        clean = "\n".join(line for line in lines if (row["source"], normalised(line)) not in frequent)
+        n_words, n_left = len(all_words), len(words(clean))
+        failed = n_words < 10 or 5 * n_repeated > n_words
+        measures = n_words, len("".join(all_words)), len(worded) - len(set(worded)), n_repeated
+        yield row["doc_id"], *measures, failed, not failed and n_left >= 10 and n_words - n_left <= 0.6 * n_words, clean
+
+
+def test_verdicts_equal_brute_force(spark, sample_dir):
+    draw, rows = random.Random(1), read_rows(sample_dir, "documents")
+    for row in rows[::2]:
+        row["text"] += f"\n{prose(25, int(draw.expovariate(0.3)))} {draw.randrange(3000)}"
+    columns = "doc_id n_words word_chars n_dup_lines n_repeat_words base_failed kept clean_text".split()
+    judged = judge_quality(table(spark, rows))
+    assert_same_rows(judged.select(columns), brute_force(rows))
+    assert not judged.where("depleted AND NOT base_failed").isEmpty()
 
 
 def test_measures_match_sql(spark, sample_dir, tmp_path):
