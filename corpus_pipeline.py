@@ -1,8 +1,8 @@
 """From raw documents to training sequences: `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns of the documents. What a stage does with nulls and repeated rows is stated
-by the operator that it calls; no documents give no sequences.
+the last return the columns of the documents, extra ones too, whatever their names. Every stage reads long
+texts whole, and no documents give no sequences.
 """
 
 from __future__ import annotations
@@ -24,27 +24,43 @@ from sunledger.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not, more likely than not, in a language that the labelled ones teach."""
+    """Drop the documents that are not, more likely than not, in a language that the labelled ones teach.
+
+    Texts that are null, empty or without a letter go; if no document has a label, only those. Repeated rows go
+    or stay alike, and of equally likely languages the first by code point counts.
+    """
     return keep_identified(docs, train_language_model(docs), min_score=0.5)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents that share 80% of their five-word shingles."""
+    """Keep the lowest id of each group of documents that share 80% of their five-word shingles.
+
+    A null or empty text is in no group and stays. Of rows that share an id one stays, and rows without an id go.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses, card and phone numbers, and the identifiers that their contexts lead to."""
+    """Replace addresses, card and phone numbers, and the identifiers that their contexts lead to.
+
+    Every row stays, a null or empty text as it is. Overlapping finds become one.
+    """
     return redact(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share. A repeat keeps its id."""
+    """Repeat or leave out documents until each source has its share. A repeat keeps its id.
+
+    A null or empty text weighs nothing, null is a source of its own, and repeated rows are taken alike.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences of token ids, each with a checksum."""
+    """Cut the documents into sequences of token ids, each with a checksum.
+
+    Every row is a document of its own, and a null or empty text is the end id alone.
+    """
     sequences = pack(docs, default_tokenizer_file(), END_OF_DOCUMENT_ID, max_length=2048)
     return sequences.withColumn("ids_crc32", F.crc32("ids"))
 
