@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.columns import DOCUMENT_KEY, document_key, let, restore_rows, whole_row
 from sunledger.llm.scratch import store
-from sunledger.operators.rows import any_of, join_back, join_null_safe, union_all
+from sunledger.operators.rows import any_of, join_null_safe, union_all
 
 # The look-behinds and possessive repeats don't change what matches. They keep a long run of letters
 # from taking quadratic time, and a long run of digits from overflowing the stack.
