@@ -136,21 +136,25 @@ def highest_stored_pk(spark: SparkSession, database: Database, table: Table) ->
 
 
 @contextmanager
-def rows_within(keys: DataFrame, database: Database, table: Table) -> Iterator[DataFrame]:
-    """A database table's rows that have the `sid` of some keys and lie between that sid's first and last period.
+def reader_within(keys: DataFrame, database: Database, table: Table) -> Iterator[Callable[[Table], DataFrame]]:
+    """Reads only the rows that have the `sid` of some of a table's keys, from that sid's first period to its last.
 
     The sids go to a passing table, one row each, so the database finds the rows by its index however many there
-    are. Read them before the context ends.
+    are. The reader takes any table with those columns, and what it returns must be used before the context ends.
     """
-    period, ends = table.period_column, {"earliest": F.min, "latest": F.max} if table.period_column else {}
-    spans = keys.where(none_null(table.key)).groupBy("sid")
-    spans = spans.agg(F.max("sid").alias("pk"), *[end(period).alias(name) for name, end in ends.items()])
+    spark, period = keys.sparkSession, table.period_column
+    ends = [F.min(period).alias("earliest"), F.max(period).alias("latest")] if period else []
+    spans = checkpoint(keys.where(none_null(table.key)).groupBy("sid").agg(F.max("sid").alias("pk"), *ends))
+    in_span = f' AND held."{period}" BETWEEN wanted."earliest" AND wanted."latest"' if period else ""
     declaration = Table("wanted", {column.name: column.dataType for column in spans.schema}, key=("sid",))
-    with staged(checkpoint(spans), database, declaration) as wanted:
-        in_span = f' AND held."{period}" BETWEEN wanted."earliest" AND wanted."latest"' if period else ""
-        found = f'(SELECT held.* FROM {wanted} wanted JOIN {table.name} held ON held."sid" = wanted."sid"{in_span}) met'
-        ranges = _ranges(keys.sparkSession, database, wanted, "sid")
-        yield _load(keys.sparkSession, database, dbtable=found, **ranges).select(*table.columns)
+    with staged(spans, database, declaration) as wanted:
+        ranges = _ranges(spark, database, wanted, "sid")
+
+        def read(source: Table) -> DataFrame:
+            query = f'SELECT held.* FROM {wanted} wanted JOIN {source.name} held ON held."sid" = wanted."sid"{in_span}'
+            return _load(spark, database, dbtable=f"({query}) met", **ranges).select(*source.columns)
+
+        yield read
 
 
 def _load(spark: SparkSession, database: Database, **options: object) -> DataFrame:
@@ -165,8 +169,8 @@ def _ranges(spark: SparkSession, database: Database, name: str, column: str) ->
     return {} if least is None else {**ranges, "numPartitions": database.max_connections}
 
 
-def create_table(spark: SparkSession, database: Database, table: Table) -> None:
-    """Create one of the store's tables, with its keys, unless it exists."""
+def create_table(spark: SparkSession, database: Database, table: Table, indexed: bool = True) -> None:
+    """Create a table, with its keys, unless it exists. One with a period is also `indexed` by system and period."""
     if has_table(spark, database, table.name):
         return
     never_null = {"pk", *table.key, table.parent_column}
@@ -177,8 +181,8 @@ def create_table(spark: SparkSession, database: Database, table: Table) -> None:
     parts.append('PRIMARY KEY ("pk")')
     if table.key == ("sid",):
         parts.append('UNIQUE ("sid")')
-    elif table.parent:
-        # With the pk this forbids nothing, but it has the database index the series by system and period.
+    elif indexed and table.period_column:
+        # With the pk in it, this forbids nothing.
         parts.append(f'UNIQUE ("sid", "{table.period_column}", "pk")')
     if table.parent:
         parts.append(f'FOREIGN KEY ("{table.parent_column}") REFERENCES {table.parent.name} ("sid")')
@@ -216,7 +220,6 @@ def insert_new_rows(rows: DataFrame, database: Database, table: Table, above: in
 def update_changed_rows(rows: DataFrame, database: Database, table: Table, present: DataFrame | None = None) -> None:
     """Overwrite the database's rows that differ from those with the same pk.
 
-    Spark finds them and writes them to a table made for the purpose, from which one MERGE applies them.
     Given a copy of the rows that are `present`, it reads nothing from the database.
     """
     spark = rows.sparkSession
@@ -224,14 +227,21 @@ def update_changed_rows(rows: DataFrame, database: Database, table: Table, prese
     if present.isEmpty():
         return
     changed = checkpoint(_storable(rows.join(present, "pk", "left_semi"), database, table).subtract(present))
-    if changed.isEmpty():
+    merge_rows(changed, database, table)
+
+
+def merge_rows(rows: DataFrame, database: Database, table: Table) -> None:
+    """Overwrite or insert stored rows by their pk. They go to a passing table, which one MERGE applies."""
+    if rows.isEmpty():
         return
     assignments = ", ".join(f'"{name}" = source."{name}"' for name in table.columns if name not in ("pk", *table.key))
-    with staged(changed, database, table) as staging:
+    names = [f'"{name}"' for name in table.columns]
+    with staged(rows, database, table) as staging:
         database.execute(
-            spark,
+            rows.sparkSession,
             f'MERGE INTO {table.name} target USING {staging} source ON target."pk" = source."pk" '
-            f"WHEN MATCHED THEN UPDATE SET {assignments}",
+            f"WHEN MATCHED THEN UPDATE SET {assignments} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) VALUES (source.{', source.'.join(names)})",
         )
 
 
@@ -239,7 +249,7 @@ def update_changed_rows(rows: DataFrame, database: Database, table: Table, prese
 def staged(rows: DataFrame, database: Database, table: Table) -> Iterator[str]:
     """The name of a new database table with a store table's columns that holds just these rows, until it is dropped."""
     staging = replace(table, name=f"staged_{uuid.uuid4().hex}", parent=None)
-    create_table(rows.sparkSession, database, staging)
+    create_table(rows.sparkSession, database, staging, indexed=False)
     try:
         insert_new_rows(rows, database, staging)
         yield staging.name

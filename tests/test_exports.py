@@ -119,7 +119,7 @@ def test_pages_are_collected_into_a_database_even_after_a_stop(spark, odd_dir, t
     assert not stock
 
 
-def test_a_small_crawl_reads_only_the_database_rows_that_it_can_meet(spark, odd_dir):
+def test_a_crawl_reads_only_the_database_rows_that_it_can_meet_and_undoes_no_newer_one(spark, odd_dir):
     target, copied, put = database.Database.embedded(spark), {}, Store.put
     database.publish(Store(spark, odd_dir), target)
     before = database.read_database_table(spark, target, DAILY.name).collect()
@@ -129,9 +129,13 @@ def test_a_small_crawl_reads_only_the_database_rows_that_it_can_meet(spark, odd_
         copied.setdefault(table, rows.count())
         return put(store, table, rows, **notes)
 
-    listing = site.fetch(1, f"list.jsp?sid={sid}", site.figures([[f"{day:%d/%m/%y}", "77kWh"] for day in days]))
+    def collect(crawl_id, figure):
+        html = site.figures([[f"{day:%d/%m/%y}", figure] for day in days])
+        ingest_into_database(frame(spark, CRAWL_PAGES, [site.fetch(crawl_id, f"list.jsp?sid={sid}", html)]), target)
+
     with patch.object(Store, "put", count_and_put):
-        ingest_into_database(frame(spark, CRAWL_PAGES, [listing]), target)
+        collect(5, "77kWh")
+    collect(4, "66kWh")
     n_met = sum(row.sid == sid and row.gen_date <= days[1] for row in before)
     assert [copied[table] for table in STORE_TABLES] == [0, 1, n_met, 0, 0, 0] and 0 < n_met < 11
     written = set(database.read_database_table(spark, target, DAILY.name).collect()) - set(before)
