@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -70,8 +70,9 @@ def _revise_rejects(store: Store, source: Table, rejects: DataFrame, record_ids:
     revise(store, validate.REJECTED_RECORDS, rejects, record_ids, may_be_stale)
 
 
-def _upsert_series(records: DataFrame, source: Table, store: Store, grains: Sequence[str]) -> dict[str, Merge]:
-    typed = read_series(records, source, store)
+def merge_series(typed: DataFrame, records: DataFrame, source: Table, store: Store) -> dict[str, Merge]:
+    """Merge what `read_series` made of some records into the table of each grain, and record the rejected ones."""
+    grains = ["daily"] if source is SCRAPED_DAYS else list(PERIOD_SERIES)
     updates = {SERIES[grain]: normalize.series_updates(typed, grain) for grain in grains}
     merges = [partial(upsert, store, table, rows, one_per_key=True) for table, rows in updates.items()]
     reject = partial(_revise_rejects, store, source, validate.rejections(typed), records.select("record_id"))
@@ -81,12 +82,12 @@ def _upsert_series(records: DataFrame, source: Table, store: Store, grains: Sequ
 
 def upsert_days(records: DataFrame, store: Store) -> Merge:
     """Merge daily records of stored systems into the daily table, and record the rejected ones."""
-    return _upsert_series(records, SCRAPED_DAYS, store, ["daily"])["daily"]
+    return merge_series(read_series(records, SCRAPED_DAYS, store), records, SCRAPED_DAYS, store)["daily"]
 
 
 def upsert_periods(records: DataFrame, store: Store) -> dict[str, Merge]:
     """Route period records of stored systems to the table of their grain, and record the rejected ones."""
-    return _upsert_series(records, SCRAPED_PERIODS, store, list(PERIOD_SERIES))
+    return merge_series(read_series(records, SCRAPED_PERIODS, store), records, SCRAPED_PERIODS, store)
 
 
 def patch_systems(records: DataFrame, store: Store) -> Merge:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,9 @@ from sunledger.operators.rollups import PERIOD_KEY, stack_grains
 from sunledger.operators.rows import decimals_as_doubles, join_back
 from sunledger.operators.validate import REJECTED_RECORDS
 from sunledger.plans import records
+from sunledger.plans.upsert import Merge
 from sunledger.queries.common import output_store, read_raw, working_store
+from sunledger.runtime import concurrently
 from sunledger.schemas import (
     COUNTRIES,
     DAILY,
@@ -23,6 +28,7 @@ from sunledger.schemas import (
     SCRAPED_SYSTEMS,
     SCRAPED_TABLES,
     SYSTEMS,
+    Table,
 )
 from sunledger.sources.store import Store, read_table
 
@@ -37,6 +43,16 @@ def _normalized_periods(spark: SparkSession, data_dir: str, grain: str) -> DataF
     return _normalized(read_raw(spark, data_dir, SCRAPED_PERIODS).where(F.col("grain") == grain), grain)
 
 
+def _merged(
+    spark: SparkSession, data_dir: str, output: str | None, source: Table, targets: Iterable[Table]
+) -> dict[str, Merge]:
+    """Merge a scraped table into the working store. Its records are parsed while their targets are being copied."""
+    store, raw = working_store(spark, data_dir, output, [SYSTEMS]), read_raw(spark, data_dir, source)
+    copy = partial(store.copy_from, Store(spark, data_dir), targets)
+    _, typed = concurrently(spark, [copy, partial(records.read_series, raw, source, store)])
+    return records.merge_series(typed, raw, source, store)
+
+
 def normalize_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each daily record's text as a date, kilowatt-hours and a clock time."""
     return _normalized(read_raw(spark, data_dir, SCRAPED_DAYS), "daily")
@@ -72,22 +88,19 @@ def quarantine_records(spark: SparkSession, data_dir: str, output: str | None =
 
 def upsert_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the daily records into the daily table, and say what happened to each day and which record won."""
-    store = working_store(spark, data_dir, output, [SYSTEMS, DAILY])
-    outcome = records.upsert_days(read_raw(spark, data_dir, SCRAPED_DAYS), store).outcome()
+    outcome = _merged(spark, data_dir, output, SCRAPED_DAYS, [DAILY])["daily"].outcome()
     return decimals_as_doubles(outcome.select(*DAILY.key, *DAILY_MEASURES, *_MERGE_REPORT))
 
 
 def assign_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the new days among the daily records under keys of their own, and list every day's key."""
-    store = working_store(spark, data_dir, output, [SYSTEMS, DAILY])
-    merged = records.upsert_days(read_raw(spark, data_dir, SCRAPED_DAYS), store)
+    merged = _merged(spark, data_dir, output, SCRAPED_DAYS, [DAILY])["daily"]
     return merged.outcome().select(*DAILY.key, "pk", "stored_pk", merged.is_inserted().alias("is_new"))
 
 
 def upsert_periods(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each period record into its grain's table, and say what happened to each period and which record won."""
-    store = working_store(spark, data_dir, output, [SYSTEMS, *PERIOD_SERIES.values()])
-    merged = records.upsert_periods(read_raw(spark, data_dir, SCRAPED_PERIODS), store)
+    merged = _merged(spark, data_dir, output, SCRAPED_PERIODS, PERIOD_SERIES.values())
     outcomes = stack_grains({grain: merge.outcome() for grain, merge in merged.items()})
     return decimals_as_doubles(outcomes.select(*PERIOD_KEY, *PERIOD_MEASURES, *_MERGE_REPORT))
 
