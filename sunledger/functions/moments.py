@@ -19,9 +19,9 @@ def micros(moment: Column | str) -> Column:
     return ((as_column(moment) - F.expr(_EPOCH)).cast("decimal(19,6)") * 1_000_000).cast("bigint")
 
 
-def moment_at(microseconds: Column | int) -> Column:
+def moment_at(microseconds: int) -> Column:
     """The inverse of `micros`."""
-    return F.expr(_EPOCH) + F.lit(datetime.timedelta(microseconds=1)) * microseconds
+    return F.expr(f"{_EPOCH} + INTERVAL {microseconds} MICROSECONDS")
 
 
 def event_time(moment: Column | str) -> Column:

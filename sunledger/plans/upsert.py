@@ -15,7 +15,8 @@ from sunledger.operators import lookups, merge
 from sunledger.operators.rows import first_per_key, none_null, union_all
 from sunledger.runtime import MAX_BROADCAST_KEYS, materialize
 from sunledger.schemas import REMOVED, Table, declared
-from sunledger.sources.store import Scope, Store, among, in_periods
+from sunledger.sources.scopes import Scope, among, in_periods
+from sunledger.sources.store import Store
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 

@@ -12,7 +12,8 @@ from pyspark.sql.types import ArrayType
 from sunledger.operators.difference import differing_parts, levels_over, row_changes
 from sunledger.runtime import concurrently
 from sunledger.schemas import STORE_TABLES, TEXT, Table
-from sunledger.sources.store import WRITE_NO, YEAR, Store, empty_table, newest_live_rows, with_year
+from sunledger.sources.scopes import YEAR
+from sunledger.sources.store import WRITE_NO, Store, empty_table, newest_live_rows, with_year
 
 
 @cache
@@ -49,5 +50,5 @@ def _written_rows(store: Store, table: Table) -> DataFrame:
     """All versions of a table's rows, with their writes numbered from the snapshot."""
     if not store.exists(table):
         return with_year(table, empty_table(store.spark, table).withColumn(WRITE_NO, F.lit(0)))
-    write_no = (F.col(WRITE_NO) - store.writes(table)[0].number).alias(WRITE_NO)
-    return with_year(table, store.history(table).select(*table.columns, write_no))
+    rows = store.history_by_year(table).drop(*table.field_groups)
+    return rows.withColumn(WRITE_NO, F.col(WRITE_NO) - store.writes(table)[0].number)

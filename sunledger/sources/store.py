@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +13,7 @@ from sunledger.operators.rows import first_per_key, live_rows
 from sunledger.runtime import concurrently
 from sunledger.schemas import INT, REMOVED, STORE_TABLES, Table, declared
 from sunledger.sources.folders import UNMARKED, Folder, NumberedFolder
+from sunledger.sources.scopes import YEAR, Scope
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
@@ -21,14 +21,7 @@ CHANGES = "changes"
 # The column in which `Store.live` and `Store.history` tell which write a row comes from.
 WRITE_NO = "write_no"
 
-# The partition column of a table with a period.
-YEAR = "year"
-
 _HIGHEST_PK = "highest_pk"
-_MAX_LISTED_VALUES = 2000
-
-# The part of a table to read: conditions on key columns, and frames that list the wanted values of some.
-Scope = Sequence[Column | DataFrame]
 
 
 class Store:
@@ -123,6 +116,10 @@ class Store:
 
     def history(self, table: Table | str, within: Scope = ()) -> DataFrame:
         """A table's rows along with versions since replaced: the cheap way to ask whether a key is stored."""
+        return self.history_by_year(table, within).drop(YEAR)
+
+    def history_by_year(self, table: Table | str, within: Scope = ()) -> DataFrame:
+        """The same, and for a table with a period also `YEAR`, on which a later filter still skips folders."""
         rows, changes = self._snapshot_and_changes(declared(table), within)
         return rows if changes is None else rows.union(changes)
 
@@ -219,32 +216,6 @@ class Store:
         return folder.number
 
 
-def in_periods(table: Table, periods: Collection[datetime.date] | Collection[int]) -> Column:
-    """A condition for `within`: the table's period column has one of the days or years. Other years aren't read."""
-    if not periods:
-        return F.lit(False)
-    by_day = table.period_column == "gen_date"
-    years = {period.year if by_day else period for period in periods}
-    values = ", ".join(f"DATE '{period}'" if by_day else str(period) for period in sorted(periods))
-    return F.expr(f"{YEAR} IN ({', '.join(map(str, sorted(years)))}) AND {table.period_column} IN ({values})")
-
-
-def among(rows: DataFrame, column: str) -> Column:
-    """A condition for `within`: an integer column has one of the rows' values. Files without any aren't read.
-
-    Values too many to list are widened to their range.
-    """
-    values = [row[0] for row in rows.select(column).dropna().distinct().orderBy(column).take(_MAX_LISTED_VALUES + 1)]
-    if len(values) > _MAX_LISTED_VALUES:
-        return F.col(column).between(values[0], rows.agg(F.max(column)).first()[0])
-    return F.expr(f"{column} IN ({', '.join(f'{value}L' for value in values)})") if values else F.lit(False)
-
-
-def matching(rows: DataFrame, first: str, *others: str) -> Scope:
-    """The part of a table that agrees with some stored rows in these columns. The first must be an integer."""
-    return [among(rows, first), rows.select(first, *others)]
-
-
 def newest_live_rows(history: DataFrame, table: Table) -> DataFrame:
     """Of rows as `Store.history` gives them, the latest version of each natural key's live row."""
     return first_per_key(history, table.key, *table.row_key, F.desc(WRITE_NO))
@@ -261,7 +232,7 @@ def _narrowed(table: Table, scan: DataFrame, within: Scope) -> DataFrame:
     scan = with_year(table, scan)
     for wanted in within:
         scan = scan.where(wanted) if isinstance(wanted, Column) else scan.join(wanted, wanted.columns, "left_semi")
-    return scan.select(*table.stored_schema.names, WRITE_NO)
+    return scan.select(*table.stored_schema.names, WRITE_NO, *([YEAR] if table.period_column else []))
 
 
 def _not_removed(table: Table, rows: DataFrame) -> DataFrame:

@@ -4,15 +4,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sunledger.runtime import scratch_folder
+from sunledger.runtime import is_local, scratch_folder, session_setting
 from sunledger.schemas import Table
 from sunledger.sources.folders import Folder
 from sunledger.sources.store import Store
 
+# State may outgrow any heap, so it is kept in RocksDB, with one database for a whole join, and a batch saves
+# only its own changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in a folder, oldest first, with the table's declared schema."""
@@ -51,11 +63,17 @@ def start(
     The stream's progress is kept inside the store, so starting it again resumes it. It looks for new
     data at every `interval`, such as "5 minutes"; without one it stops once it has caught up.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition of the state is a database of its own, and Spark never coalesces them.
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, _: load_batch(batch))
         .option("checkpointLocation", f"{store.location}/streams/{name}")
-        .trigger(**trigger)
-        .start()
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
+    with ExitStack() as overrides:
+        for setting in settings.items():
+            overrides.enter_context(session_setting(spark, *setting))
+        return writer.start()

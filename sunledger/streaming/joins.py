@@ -19,7 +19,8 @@ from sunledger.functions.moments import event_time, spelled_out
 from sunledger.operators.rows import all_of, first_per_key, none_null, union_all
 from sunledger.runtime import materialize
 from sunledger.schemas import Table
-from sunledger.sources.store import Store, matching
+from sunledger.sources.scopes import matching
+from sunledger.sources.store import Store
 from sunledger.streaming.files import start
 
 

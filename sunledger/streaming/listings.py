@@ -21,7 +21,8 @@ from sunledger.operators.rows import union_all
 from sunledger.operators.stalls import PATIENCE, listing_states
 from sunledger.runtime import materialize
 from sunledger.schemas import BIGINT, INT, REMOVED, TEXT, TIMESTAMP, Table
-from sunledger.sources.store import Store, matching
+from sunledger.sources.scopes import matching
+from sunledger.sources.store import Store
 from sunledger.streaming.files import start
 from sunledger.streaming.timers import wake_ups
 

@@ -32,7 +32,8 @@ from sunledger.schemas import (
     TOTAL,
     Table,
 )
-from sunledger.sources.store import Store, in_periods
+from sunledger.sources.scopes import in_periods
+from sunledger.sources.store import Store
 from sunledger.streaming.files import start
 from sunledger.streaming.waiting import WaitingRoom
 

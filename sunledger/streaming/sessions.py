@@ -13,7 +13,7 @@ import math
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,7 +33,8 @@ from sunledger.operators.sessions import (
 )
 from sunledger.runtime import materialize
 from sunledger.schemas import BIGINT, REMOVED, TEXT, TIMESTAMP, Table
-from sunledger.sources.store import Store, matching
+from sunledger.sources.scopes import matching
+from sunledger.sources.store import Store
 from sunledger.streaming.files import start
 
 LATENESS = datetime.timedelta(hours=1)

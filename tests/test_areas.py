@@ -55,5 +55,6 @@ def test_silent_systems_take_the_yield_of_their_cell_or_else_their_country(spark
     systems += [system(8, 1e300, 1.0) | {"country_sid": 8}, system(9, 0.001, 1.0) | {"country_sid": 8}]
     day, readings = datetime.date(2022, 6, 1), {1: 55.2, 2: 10.8, 6: 1, 7: 6.000001, 8: 0}
     days = [{"pk": sid, "sid": sid, "gen_date": day, "generated_kwh": kwh} for sid, kwh in readings.items()]
-    found = reports.estimate_fleet_generation(spark, write_tables(tmp_path, solar_systems=systems, daily_generation=days))
+    folder = write_tables(tmp_path, solar_systems=systems, daily_generation=days)
+    found = reports.estimate_fleet_generation(spark, folder)
     assert_same_rows(found, [(7, day, 2, 66.0, 3, 3.5, 66 + 2 * 12 + 6.6 + 0.5 * 2), (8, day, 1, 0.0, 1, 1e-6, 0.0)])

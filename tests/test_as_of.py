@@ -42,7 +42,8 @@ def test_every_row_gets_its_version(spark, direction, allow_equal, tolerance, sl
     draw = random.Random(1)
 
     def key_and_moment():
-        return draw.choice([0, 0, 0, 0, None, draw.randrange(30)]), draw.choice([None, *draw.sample(range(-200, 200), 9)])
+        key = draw.choice([0, 0, 0, 0, None, draw.randrange(30)])
+        return key, draw.choice([None, *draw.sample(range(-200, 200), 9)])
 
     rows = [key_and_moment() for _ in range(900)] * 2
     versions = [(*place, revision) for place in (key_and_moment() for _ in range(60)) for revision in (1, 3, 3, 2)]
@@ -71,7 +72,7 @@ def test_timestamps_with_a_tolerance_and_columns_of_the_same_name(spark):
 def test_a_hot_key_is_spread_over_slices(spark, monkeypatch):
     made = []
     monkeypatch.setattr(as_of, "SlicedGroups", lambda *given: made.append(SlicedGroups(*given)) or made[-1])
-    rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, 4100).otherwise(F.col("id") % 999).alias("sid"), "id")
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 4100, id % 999) AS sid", "id")
     joined = as_of_join(rows, rows.where("id % 30000 = 0"), ["sid"], "id", slice_rows=2000)
     assert joined.where("sid = 4100 AND version.id = id - id % 30000").count() == 100_000
     assert made[0].rows.groupBy(*made[0].key).count().agg(F.max("count")).first()[0] < 15_000

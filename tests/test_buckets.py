@@ -66,6 +66,7 @@ def test_only_tables_of_systems_that_were_copied_can_be_read(spark, odd_dir, tmp
 def test_a_month_shares_its_remainder_among_the_missing_days(spark):
     days = [{"sid": 1, "gen_date": datetime.date(2022, 2, day), "generated_kwh": 10} for day in range(1, 27)]
     days += [{"sid": 1, "gen_date": datetime.date(2022, 2, 27)}, days[0] | {"gen_date": datetime.date(2022, 3, 1)}]
-    months = [{"sid": 1, "gen_year": 2022, "gen_month": n, "generated_kwh": kwh} for n, kwh in ((1, 9), (2, 275), (3, 9))]
+    totals = {1: 9, 2: 275, 3: 9}
+    months = [{"sid": 1, "gen_year": 2022, "gen_month": month, "generated_kwh": kwh} for month, kwh in totals.items()]
     found = ledgers.unreported_days(frame(spark, DAILY, days), frame(spark, MONTHLY, months))
     assert_same_rows(found, [(1, datetime.date(2022, 2, day), 2, 15.0, 7.5) for day in (27, 28)])

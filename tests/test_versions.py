@@ -20,9 +20,10 @@ def brute_force(old, new):
         return one == other or (one != one and other != other)
 
     for table in STORE_TABLES:
+        compared = sorted(table.columns.keys() - {"pk"})
         for key in old[table.name].keys() | new[table.name].keys():
             before, after = old[table.name].get(key, {}), new[table.name].get(key, {})
-            names = sorted(name for name in table.columns.keys() - {"pk"} if not equal(before.get(name), after.get(name)))
+            names = [name for name in compared if not equal(before.get(name), after.get(name))]
             period = (key[1].year, key[1].timetuple().tm_yday) if table is DAILY else (*key[1:], 0, 0)[:2]
             change = ("changed", ",".join(names)) if before and after else ("added" if after else "removed", None)
             if names:
@@ -56,7 +57,8 @@ def test_nulls_nan_and_zeros(spark):
     new = [(1, math.nan, -0.0), (2, 1.0, None), (3, math.nan, None), (4, None, None), (2**63 - 1, None, None)]
     versions = (spark.createDataFrame(rows, "id long, b double, a double") for rows in (old, new))
     changes = row_changes(*differing_parts(*versions, levels_over("id", -(2**63), 2**63 - 1)), ["id"], ["b", "a"])
-    expected = [(2, "changed", ["a", "b"]), (3, "changed", ["b"]), (-(2**63), "removed", None), (2**63 - 1, "added", None)]
+    expected = [(2, "changed", ["a", "b"]), (3, "changed", ["b"])]
+    expected += [(-(2**63), "removed", None), (2**63 - 1, "added", None)]
     assert_same_rows(changes.select("id", "change", "changed_columns"), expected)
 
 
