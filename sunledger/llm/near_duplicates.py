@@ -23,8 +23,9 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sunledger.llm.batches import by_text_size, flat_bytes, places_in_runs
 from sunledger.llm.columns import DOCUMENT_KEY, document_key, restore_rows, text_or_empty, whole_row
@@ -38,6 +39,8 @@ _BATCH_BYTES = 1 << 20
 _SKETCHES = "doc_id long, text_hash long, n_shingles long, digest binary, signature binary, bands array<long>"
 _LABELS = "doc_id long, label long, is_resident boolean"
 _BLOCK = ["home", "slice"]
+_SEAT = ["doc_id", "places", "own", "standing"]
+_MEETING = ["bucket", "insists"]
 
 # A document with more shingles than this takes the room of several in a block.
 _SHINGLES_PER_PLACE = 1000
@@ -47,6 +50,9 @@ _LEADERS_PER_BLOCK = 16
 # A bucket with more labels than this is crowded. Like the block size, it only decides how the links are found.
 _MAX_LABELS_PER_BUCKET = 32
 
+# The size of the table of shingle counts that every task gets.
+_COUNT_SLOTS = 1 << 21
+
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 256) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `kept`.
@@ -142,58 +148,65 @@ def _labels_within_blocks(candidates: DataFrame, similarity: Similarity) -> Data
 
 def _meetings(members: DataFrame, residents: DataFrame, similarity: Similarity) -> DataFrame:
     """Buckets whose documents must be compared across blocks, in all pairs of which at least one `insists`."""
-    seats = residents.select("doc_id", "places", F.struct(*_BLOCK).alias("own"), _standing("label").alias("standing"))
-    banded = store(_unsettled(members.select("bucket", "doc_id", F.lit(True).alias("insists")), seats), "unsettled")
-    crowded = oversized_groups(banded.select("bucket", "standing").distinct(), ["bucket"], _MAX_LABELS_PER_BUCKET)
-    crowd = store(banded.join(crowded, "bucket", "left_semi").select("doc_id").distinct(), "crowd")
-    if crowd.isEmpty():
-        return banded
-    crowd = broadcast_if_short(crowd.withColumn("in_crowd", F.lit(True)))
-    yielding = banded.join(crowd, "doc_id", "left").withColumn("insists", F.isnull("in_crowd")).drop("in_crowd")
-    by_shingle = _unsettled(_rarest_shingles(residents.join(crowd, "doc_id", "left_semi"), similarity), seats)
-    return store(yielding.unionByName(by_shingle), "meetings")
-
-
-def _unsettled(members: DataFrame, seats: DataFrame) -> DataFrame:
-    """The members, with their seats, of the buckets that hold several labels and blocks and someone who insists."""
-    entries, block = members.join(seats, "doc_id"), F.xxhash64("own")
-    is_mixed = (F.min("standing") < F.max("standing")) & (F.min(block) < F.max(block)) & F.bool_or("insists")
-    mixed = entries.groupBy("bucket").agg(is_mixed.alias("is_mixed"), F.max("standing").alias("highest"))
-    return join_back(entries, mixed.where("is_mixed").drop("is_mixed"), "bucket")
+    seats = residents.withColumns({"own": F.struct(*_BLOCK), "standing": _standing("label")})
+    labels = members.join(seats, "doc_id").select("bucket", "label").distinct()
+    crowded = members.join(oversized_groups(labels, ["bucket"], _MAX_LABELS_PER_BUCKET), "bucket", "left_semi")
+    crowd = store(crowded.select("doc_id", F.lit(False).alias("insists")).distinct(), "crowd")
+    seats = seats.join(broadcast_if_short(crowd), "doc_id", "left").fillna({"insists": True})
+    banded = members.join(seats, "doc_id").select(*_SEAT, "bucket", "insists")
+    return banded if crowd.isEmpty() else banded.union(_rarest_shingles(seats.where("NOT insists"), similarity))
 
 
-def _rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's rarest shingles as buckets, leaving out those that no other has.
+def _rarest_shingles(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's rarest shingles as buckets.
 
     At a similarity of t, the larger of two linked sets shares at least t of its shingles, and the smaller
-    2t / (1 + t). So their rarest common shingle comes early in both, and very early in the smaller, which
-    `insists` on it (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    2t / (1 + t). So in any one order their first common shingle comes early in both, and very early in the
+    smaller, which `insists` on it (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
     """
+    texts, percent = seats.select(*_SEAT, F.col("text").cast("string")), similarity.min_percent
+    counts = seats.sparkSession.sparkContext.broadcast(_slot_counts(texts.select("text"), similarity))
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, _BATCH_BYTES):
-            sets = [own.view(np.int64) for own in hashed_sets(batch["text"], similarity.shingle_words)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "set": pa.array(sets, pa.list_(pa.int64()))})
+            sets = list(hashed_sets(batch["text"], similarity.shingle_words))
+            hashes, sizes = np.concatenate(sets), np.array(list(map(len, sets)))
+            row = np.repeat(np.arange(len(sets)), sizes)
+            hashes = hashes[np.lexsort((hashes, counts.value[hashes % _COUNT_SLOTS], row))].view(np.int64)
+            remaining = sizes[row] - places_in_runs(row)
+            listed = batch.select(_SEAT).take(row).append_column("bucket", pa.array(hashes))
+            insists = pa.array((100 + percent) * remaining >= 2 * percent * sizes[row])
+            yield listed.append_column("insists", insists).filter(100 * remaining >= percent * sizes[row])
 
-    sets = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(list_shingles, "doc_id long, set array<long>")
-    shingles = sets.select("doc_id", F.size("set").cast("long").alias("size"), F.explode("set").alias("bucket"))
-    shared = join_back(shingles, shingles.groupBy("bucket").count().where("count > 1"), "bucket")
-    from_end = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")).cast("long")
-    ranked, percent = shared.withColumn("from_end", from_end), similarity.min_percent
-    insists = (100 + percent) * F.col("from_end") >= 2 * percent * F.col("size")
-    rarest = ranked.where(100 * F.col("from_end") >= percent * F.col("size"))
-    return store(rarest.select("bucket", "doc_id", insists.alias("insists")), "rarest-shingles")
+    schema = StructType([*texts.select(*_SEAT).schema, *StructType.fromDDL("bucket long, insists boolean")])
+    return store(texts.mapInArrow(list_rarest, schema), "rarest-shingles")
+
+
+def _slot_counts(texts: DataFrame, similarity: Similarity) -> np.ndarray:
+    """How often the shingles that hash to each slot occur. Sharing slots blurs their order, but loses no link."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(_COUNT_SLOTS, np.int64)
+        for batch in by_text_size(batches, _BATCH_BYTES):
+            np.add.at(own, np.concatenate(list(hashed_sets(batch["text"], similarity.shingle_words))) % _COUNT_SLOTS, 1)
+        yield pa.record_batch({"slot": np.flatnonzero(own), "count": own[own > 0]})
+
+    sums = texts.mapInArrow(count, "slot long, count long").groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(_COUNT_SLOTS, np.float32)
+    counts[sums["slot"].to_numpy()] = sums["count"].to_numpy()
+    return counts
 
 
 def _visits(meetings: DataFrame) -> DataFrame:
     """Each document with the other blocks in which it must meet one of a higher label."""
-    hosts = meetings.groupBy("bucket", F.col("own").alias("block")).agg(
-        F.max("standing").alias("any_host"), F.max(F.when(F.col("insists"), F.col("standing"))).alias("insisting_host")
-    )
-    host = F.when(F.col("insists"), F.col("any_host")).otherwise(F.col("insisting_host"))
-    hosts = hosts.withColumn("insists", F.explode(F.lit([True, False]))).withColumn("host", host).dropna(subset="host")
-    visits = join_back(meetings.where("standing < highest"), hosts, ["bucket", "insists"])
-    return visits.where("standing < host AND own != block").select("doc_id", "places", "block.*").distinct()
+    # A host is met by those who insist, and if it insists itself, by the others too.
+    met_by = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("insists"))))
+    offers = meetings.select("bucket", met_by.alias("insists"), F.col("own").alias("block"), "standing")
+    hosts = offers.groupBy(*_MEETING, "block").agg(F.max("standing").alias("host_standing"))
+    highest = hosts.groupBy(*_MEETING).agg(F.max("host_standing").alias("highest"))
+    outsiders = join_back(meetings, highest, _MEETING).where("standing < highest")
+    visits = join_back(outsiders, hosts, _MEETING).where("standing < host_standing AND own != block")
+    return visits.select("doc_id", "places", "block.*").distinct()
 
 
 def _labels_between_blocks(
