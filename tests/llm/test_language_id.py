@@ -48,7 +48,8 @@ def test_report_is_accurate_on_held_out_documents(spark, sample_dir, tmp_path):
     for row in held_out:
         row.update(text=prose(20, row["doc_id"]), lang="xx")
     again = by_id(queries.predicted_languages(spark, write_folder(tmp_path, rows)))
-    assert all(again[doc_id] == pytest.approx(row, rel=1e-5) for doc_id, row in found.items() if not row.held_out)
+    for row in (row for row in found.values() if not row.held_out):
+        assert again[row.doc_id][2:] == (row.lang_pred, pytest.approx(row.score, rel=1e-5))
 
 
 def test_predictions_equal_a_plain_pass_over_all_windows(spark, model):
