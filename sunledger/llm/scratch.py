@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 import posixpath
 import re
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.runtime import materialize, session_setting
@@ -28,6 +30,16 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+@dataclass(frozen=True)
+class WithCode:
+    """Wraps a value of this package's classes for a broadcast, which by itself would name them but not send them."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 @dataclass(frozen=True)
 class TaskFiles:
     """A shared folder in which tasks write and read files of their own, on any file system that Arrow supports.

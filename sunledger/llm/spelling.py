@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.kd_tree import KdTree
 from sunledger.llm.one_edit import N_AXES, WordIndex, edit_range, letter_counts, spelled
-from sunledger.llm.scratch import store
+from sunledger.llm.scratch import WithCode, store
 from sunledger.llm.tiles import Tiles
 from sunledger.operators.rows import union_all, with_computed_once
 
@@ -82,7 +82,7 @@ def group_variants(vocabulary: DataFrame, min_ratio: float = 2, tile_letters: in
 
 def _findings(words: DataFrame, tile_letters: int) -> DataFrame:
     """For each word and each tile in which it has near words, how many and the best of them."""
-    trees = words.sparkSession.sparkContext.broadcast(_upper_levels(words, tile_letters))
+    trees = words.sparkSession.sparkContext.broadcast(WithCode(_upper_levels(words, tile_letters)))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

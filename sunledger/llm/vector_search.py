@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.batches import places_in_runs
 from sunledger.llm.routing import Partitioning, Router
-from sunledger.llm.scratch import store
+from sunledger.llm.scratch import WithCode, store
 from sunledger.llm.tiles import Tiles
 from sunledger.operators.rows import first_per_key, top_per_group
 
@@ -77,7 +77,7 @@ class VectorIndex:
         }
         *firsts, self.n_partitions = accumulate((each.n_partitions for each in fitted.values()), initial=0)
         spaces = dict(zip(fitted, map(_Space, fitted.values(), firsts)))
-        self._spaces = vectors.sparkSession.sparkContext.broadcast(spaces)
+        self._spaces = vectors.sparkSession.sparkContext.broadcast(WithCode(spaces))
         self.rows = store(usable.withColumn("partition", self._home()), "vector-index")
         sizes = dict(self.rows.where(F.col("partition") >= 0).groupBy("partition").count().collect())
         self._sizes = np.array([sizes.get(partition, 0) for partition in range(self.n_partitions)])

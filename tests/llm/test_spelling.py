@@ -1,4 +1,7 @@
+import pickle
 import random
+import subprocess
+import sys
 from itertools import permutations
 
 import numpy as np
@@ -6,7 +9,7 @@ import pytest
 
 from sunledger.llm import spelling
 from sunledger.llm.kd_tree import KdTree
-from sunledger.llm.scratch import store
+from sunledger.llm.scratch import WithCode, store
 from sunledger.llm.spelling import count_words, group_variants, letter_runs
 from tests.llm.corpus import ODD_TEXTS, documents, misspelt, prose, table
 from tests.tables import assert_same_rows
@@ -93,3 +96,9 @@ def test_the_tree_prunes_boxes_but_no_point_within_range():
     gaps = points[:200, None].astype(int) - points
     assert is_reached[(gaps.clip(min=0).sum(axis=2) <= 1) & (gaps.clip(max=0).sum(axis=2) >= -1)].all()
     assert is_reached.mean() < 0.1
+
+
+def test_a_broadcast_tree_can_be_read_where_the_library_is_not_installed(tmp_path):
+    sent = pickle.dumps(WithCode(KdTree(np.eye(3, dtype=np.uint8), 1)))
+    reader = [sys.executable, "-E", "-c", "import pickle, sys; print(len(pickle.load(sys.stdin.buffer).leaves))"]
+    assert int(subprocess.check_output(reader, input=sent, cwd=tmp_path)) == 3
