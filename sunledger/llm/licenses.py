@@ -25,7 +25,7 @@ KNOWN_NOTICES = (
     Notice("apache-2", "Apache License, Version 2", 3),
     Notice("apache-2", "SPDX-License-Identifier: Apache-2.0", 2),
     Notice("bsd", "Redistribution and use in source and binary forms", 4),
-    Notice("bsd", "under the BSD License", 2),
+    Notice("bsd", "under the BSD License", 2, name="BSD"),
     Notice("cc-by-4", "CC BY 4.0"),
     Notice("cc-by-4", "Creative Commons Attribution 4.0", 3),
     Notice("cc-by-nc", "CC BY-NC"),
@@ -37,12 +37,13 @@ KNOWN_NOTICES = (
     Notice("cc0", "CC0 1.0 Universal", 1),
     Notice("gpl-2", "GNU General Public License, version 2", 4),
     Notice("gpl-3", "GNU General Public License, version 3", 4),
+    Notice("isc", "under the ISC License", 2, name="ISC"),
     Notice("lgpl", "GNU Lesser General Public License", 3),
     Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining", 4),
-    Notice("mit", "SPDX-License-Identifier: MIT", 1),
-    Notice("mit", "under the MIT License", 2),
+    Notice("mit", "SPDX-License-Identifier: MIT", 1, name="MIT"),
+    Notice("mit", "under the MIT License", 2, name="MIT"),
     Notice("mpl", "Mozilla Public License", 2),
-    Notice("mpl", "under the MPL License"),
+    Notice("mpl", "under the MPL License", 2, name="MPL"),
     Notice("public-domain", "released into the public domain", 3),
 )
 

@@ -33,21 +33,28 @@ class Notice:
     """A wording that stands for a label. Case and punctuation don't count, in it or in the texts.
 
     Up to `max_edits` characters may be inserted, deleted or replaced. Its numbers must remain, since another
-    version is another license.
+    version is another license. So must its `name`, a word so short that a few edits make any other of it.
     """
 
     label: str
     phrase: str
     max_edits: int = 0
+    name: str = ""
 
     def __post_init__(self) -> None:
         if not self.wording or not 0 <= self.max_edits < max(len(self.wording) // _MIN_SEED_LENGTH, 1):
             raise ValueError(f"{self.phrase!r} is too short to be found with {self.max_edits} edits")
+        if not all(part in self.wording for part in self.fixed_parts):
+            raise ValueError(f"{self.name!r} is no part of {self.phrase!r}")
 
     @property
     def wording(self) -> str:
         return plain_words(self.phrase.encode()).strip(" ")
 
+    @property
+    def fixed_parts(self) -> list[str]:
+        return [*re.findall("[0-9]+", self.wording), *WORD.findall(plain_words(self.name.encode()))]
+
 
 class Hit(NamedTuple):
     """A run of whole words, as offsets into a plain text, that is so many edits from the notice with that number."""
@@ -82,7 +89,7 @@ class _Verifier:
     def __init__(self, notice: Notice) -> None:
         literal = regex.escape(notice.wording)
         self._length, self._slack = len(notice.wording), notice.max_edits
-        self._numbers = re.findall("[0-9]+", notice.wording)
+        self._fixed_parts = notice.fixed_parts
         self._within = [regex.compile(f"(?:{literal}){{e<={edits}}}") for edits in range(notice.max_edits + 1)]
 
     def runs(self, plain: str, expected_start: int) -> Iterator[tuple[int, int, int]]:
@@ -90,7 +97,7 @@ class _Verifier:
         for before in self._spaces_near(plain, expected_start - 1):
             for end in self._spaces_near(plain, before + 1 + self._length):
                 run = plain[before + 1 : end]
-                if all(number in run for number in self._numbers) and self._within[-1].fullmatch(run):
+                if all(part in run for part in self._fixed_parts) and self._within[-1].fullmatch(run):
                     yield before + 1, end, next(n for n, pattern in enumerate(self._within) if pattern.fullmatch(run))
 
     def _spaces_near(self, plain: str, place: int) -> list[int]:

@@ -17,9 +17,10 @@ def brute_force(plain, notices):
     spaces, hits = [at for at, character in enumerate(plain) if character == " "], []
     for number, notice in enumerate(notices):
         wording = notice.wording
+        fixed = [*re.findall(r"\d+", wording), notice.name.lower()]
         for start, end in ((before + 1, end) for before in spaces for end in spaces):
             run = plain[start:end]
-            if abs(len(run) - len(wording)) <= notice.max_edits and all(n in run for n in re.findall(r"\d+", wording)):
+            if abs(len(run) - len(wording)) <= notice.max_edits and all(part in run for part in fixed):
                 hits.append((edit_distance(run, wording), start, end, number))
     kept = []
     for edits, start, end, number in sorted(hits):
@@ -59,6 +60,18 @@ def test_damaged_notices_are_found_with_their_spans(spark):
     assert found[0].notices[0].similarity == pytest.approx(1 - 1 / 21)
 
 
+def test_a_word_that_resembles_a_short_name_does_not_get_its_label():
+    def labels(text):
+        hits = NoticeFinder(KNOWN_NOTICES).find(plain_words(text.encode()))
+        return [KNOWN_NOTICES[hit.notice_no].label for hit in hits]
+
+    assert [labels(f"Under the {word} license") for word in ("old", "site", "main", "BSL", "PSF", "SIL")] == [[]] * 6
+    # The damaged notices are made up for the test.
+    assert labels("undr the ISC licence, underthe BSD License, under the MPL lisense") == ["isc", "bsd", "mpl"]
+    with pytest.raises(ValueError, match="no part"):
+        Notice("mit", "under the MIT License", 2, name="BSD")
+
+
 def test_report_on_odd_long_and_repeated_texts(spark, tmp_path):
     long_text = f"cc by nc {prose(100_000, 1)} {'under the MIT license, ' * 5000}"
     rows = documents([*ODD_TEXTS, long_text, "CC_BY\x00NC cc by ncé", "under the mit licence", "cc by\xa0nc"])
