@@ -2,7 +2,8 @@
 
 Following Pouransari et al., "Dataset Decomposition" (2024), a document is cut into pieces whose lengths
 are the binary digits of its own. Each piece is one sequence, and sequences of equal length make up a
-bucket, from which batches with a fixed number of tokens are drawn. Token ids are never shuffled.
+bucket, from which batches with a fixed number of tokens are drawn. Token ids are shuffled only if the
+sequences are to be dealt in a seeded order.
 """
 
 from __future__ import annotations
@@ -26,9 +27,15 @@ _BATCH_BYTES = 2 << 20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, block int, place long"
 
 
-def pack(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 2048) -> DataFrame:
-    """Cut the documents into sequences and number these: `decompose`, then `into_buckets`."""
-    return into_buckets(decompose(docs, tokenizer_file, end_id, max_length))
+def pack(
+    docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 2048, seed: int | None = None
+) -> DataFrame:
+    """Cut the documents into sequences and number these: `decompose`, with a seed `deal`, then `into_buckets`.
+
+    Without a seed, each bucket has its sequences in the order in which they were read.
+    """
+    pieces = decompose(docs, tokenizer_file, end_id, max_length)
+    return into_buckets(pieces if seed is None else deal(pieces, seed))
 
 
 def decompose(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 2048) -> DataFrame:
@@ -71,6 +78,20 @@ def decompose(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(cut, _PIECES)
 
 
+def deal(pieces: DataFrame, seed: int = 0, n_blocks: int = 1 << 14) -> DataFrame:
+    """Put the pieces of each bucket in a random order that follows from them and the parameters alone.
+
+    Sequence ids and batches are then the same on any cluster and for any layout of the documents, and a long
+    document is spread over many batches. Each block of a bucket is sorted by one task, so a larger corpus wants
+    more blocks. Pieces that are equal in every column, the id too, follow each other.
+    """
+    content = pieces.drop("block", "place").columns
+    drawn = pieces.withColumn("place", F.xxhash64(F.lit(seed), *content))
+    dealt = drawn.withColumn("block", F.pmod("place", F.lit(n_blocks)).cast("int"))
+    position = F.row_number().over(Window.partitionBy("length", "block").orderBy("place", *content))
+    return dealt.withColumn("place", position.cast("long") - 1)
+
+
 def into_buckets(pieces: DataFrame, batch_tokens: int = 1 << 16) -> DataFrame:
     """Add `sequence_id`, `offset` and `batch_no` to the pieces of `decompose`, keeping their other columns.
 

@@ -97,7 +97,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     """Per training sequence of at most 2048 tokens, where in its document it lies and a checksum of its ids."""
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = packing.decompose(docs, tokenizer_file or default_tokenizer_file(), END_OF_DOCUMENT_ID, max_length=2048)
-    sequences = packing.into_buckets(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    sequences = packing.into_buckets(packing.deal(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
     return sequences.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "batch_no")
 
 

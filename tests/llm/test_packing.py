@@ -56,6 +56,20 @@ def test_pieces_are_binary_and_give_back_every_document(spark, ids_of):
         assert np.frombuffer(b"".join(piece.ids for piece in own[::2]), "<u4").tolist() == ids
 
 
+def test_a_seed_gives_the_same_sequences_and_batches_on_any_layout(spark):
+    rows = documents([*ODD_TEXTS, *(prose(size, size) for size in (3, 40, 41, 500, 5000))])
+    rows += [rows[-2], {"doc_id": None, "text": "no id"}, {"doc_id": None, "text": "no ID"}]
+
+    def packed(docs, seed):
+        pieces = pack(docs, queries.default_tokenizer_file(), end_id=1, max_length=64, seed=seed)
+        return sorted(pieces.collect(), key=lambda piece: piece.sequence_id)
+
+    first, reseeded = (packed(table(spark, rows).coalesce(1), seed) for seed in (1, 2))
+    assert first == packed(table(spark, rows[::-1]).repartition(5), 1) != reseeded
+    assert Counter(piece[:5] for piece in first) == Counter(piece[:5] for piece in reseeded)
+    assert [piece.sequence_id for piece in first] == list(range(len(first)))
+
+
 def test_report_on_the_sample_corpus(spark, data_root, ids_of):
     folder, pieces = str(data_root / "sf0.001"), defaultdict(list)
     for piece in queries.packed_sequences(spark, folder).collect():
