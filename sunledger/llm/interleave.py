@@ -19,13 +19,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm import bwt
 from sunledger.llm.batches import binary_array, by_text_size
 from sunledger.llm.scratch import TaskFiles, store, task_files
-from sunledger.operators.rows import union_all
+from sunledger.operators.rows import join_back, union_all
 from sunledger.runtime import scratch_folder
 
 # `common` is the prefix's length in bytes, and `last` that of its last phrase.
@@ -89,7 +89,7 @@ class ShardedIndex:
         return rows.repartition(max(self._n_shards, 1), "shard").groupBy("shard").applyInArrow(visit, schema)
 
     def refine(self, runs: DataFrame, enough_bytes: int) -> DataFrame:
-        """One pass: the runs of the blocks with one more symbol, and each block's `block_width`.
+        """One pass: the runs of the blocks with one more symbol.
 
         A prefix that has `enough_bytes` even without its last phrase is not formed, since the pass
         before has already told what is wanted of its rows.
@@ -106,8 +106,7 @@ class ShardedIndex:
             longer = _runs(prefix, shard, first_row=new["longer"].to_numpy(), width=width, common=common, last=last)
             yield longer.filter(common - last < enough_bytes)
 
-        extended = self.per_shard(runs.drop("block_width"), extend, RUNS)
-        return extended.withColumn("block_width", F.sum("width").over(Window.partitionBy("prefix")))
+        return self.per_shard(runs.drop("block_width"), extend, RUNS)
 
     def repeated_intervals(self) -> DataFrame:
         """The runs of the blocks of two or more suffixes that have the phrasing's sure bytes in common.
@@ -117,13 +116,24 @@ class ShardedIndex:
         """
         runs, intervals, wanted = self.runs, [], self.phrasing.sure_bytes
         for remaining in reversed(range(MAX_PASSES)):
-            runs = store(self.refine(runs, wanted).where(F.col("block_width") > 1), "interleave")
+            runs = store(in_shared_blocks(self.refine(runs, wanted)), "interleave")
             intervals.append(runs.where(F.col("common") >= wanted) if remaining else runs)
             if runs.isEmpty():
                 break
         return union_all(intervals)
 
 
+def in_shared_blocks(runs: DataFrame) -> DataFrame:
+    """The runs of the blocks of more than one row, with that `block_width`.
+
+    A common passage has a run in every shard. Its widths are summed up in each task first, and adaptive execution
+    splits it in the join. The runs are worked out twice, which costs less than storing them all.
+    """
+    widths = runs.groupBy(F.col("prefix").alias("prefix")).agg(F.sum("width").alias("block_width"))
+    # Spark takes a pass to give as few runs as it gets, and would broadcast them.
+    return join_back(runs.hint("merge"), widths.where(F.col("block_width") > 1), "prefix")
+
+
 def _runs(prefix: pa.Array, shard: Shard, **numbers: np.ndarray | list[int]) -> pa.RecordBatch:
     columns = {name: np.asarray(values, np.int32) for name, values in numbers.items()}
     return pa.record_batch({"prefix": prefix, "shard": np.full(len(prefix), shard.number), **columns})

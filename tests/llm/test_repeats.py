@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunledger.llm import bwt, queries
-from sunledger.llm.interleave import ShardedIndex
+from sunledger.llm.interleave import ShardedIndex, in_shared_blocks
 from sunledger.llm.repeats import remove_repeats
 from sunledger.runtime import session_setting
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table
-from tests.tables import read_rows
+from tests.tables import physical_plan, read_rows
 
 
 def brute_force(texts, length):
@@ -83,6 +83,19 @@ def test_the_refined_interleave_spells_the_transform_of_all_texts(spark):
     assert sorted(row.prefix for row in merged) == [prefix for prefix, _ in expected]
 
 
+def test_the_runs_of_a_passage_in_every_shard_do_not_meet_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    runs = session.range(60_000).selectExpr(
+        "binary(string(if(id % 2 = 0, 0, id))) AS prefix", "xxhash64(id) AS shard", "if(id = 1, 2, 1) AS width"
+    )
+    shared = in_shared_blocks(runs)
+    assert Counter((row.prefix, row.block_width) for row in shared.collect()) == {(b"0", 30_000): 30_000, (b"1", 2): 1}
+    assert "skew=true" in physical_plan(shared) and "Broadcast" not in physical_plan(shared)
+
+
 def test_report_on_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows, found = read_rows(folder, "documents"), by_id(queries.repeated_passages(spark, folder))
