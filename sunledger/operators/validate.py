@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.urls import DETAIL_KINDS
 from sunledger.operators.normalize import is_full_form, with_period_start
 from sunledger.operators.rows import first_per_key, flag_parent, having_parent, lacking_parent
-from sunledger.runtime import checkpoint, is_broadcastable
+from sunledger.runtime import broadcast_if_short, checkpoint, is_broadcastable
 from sunledger.schemas import BIGINT, PERIOD_SERIES, TEXT, Table
 
 MISSING_SID = "missing_sid"
@@ -66,14 +66,16 @@ def screen_systems(records: DataFrame, countries: DataFrame) -> DataFrame:
 def require_system(screened: DataFrame, systems: DataFrame, unscreened: DataFrame | None = None) -> DataFrame:
     """Give the last `reason` to the screened records that have none yet and belong to none of the systems.
 
-    Unknown sids are normally few. Then they are broadcast, and the records need no shuffle. Given the
-    `unscreened` records too, finding them reads one column and parses nothing.
+    The records need no shuffle if either the known sids or the unknown ones are few enough to broadcast. Finding
+    the latter takes a pass over the records; given the `unscreened` ones too, it reads one column and parses nothing.
     """
-    sids = (screened if unscreened is None else unscreened).select("sid").distinct()
-    unknown = checkpoint(lacking_parent(sids, "sid", systems))
-    verdicts = unknown.withColumn("last_reason", F.lit(UNKNOWN_SYSTEM))
-    judged = screened.join(F.broadcast(verdicts) if is_broadcastable(unknown) else verdicts, "sid", "left")
-    return judged.withColumn("reason", F.coalesce("reason", "last_reason")).drop("last_reason")
+    if is_broadcastable(known := systems.select("sid")):
+        listed, is_unknown = F.broadcast(known.distinct()), F.isnull("is_listed")
+    else:
+        sids = (screened if unscreened is None else unscreened).select("sid").distinct()
+        listed, is_unknown = broadcast_if_short(checkpoint(lacking_parent(sids, "sid", known))), F.col("is_listed")
+    judged = screened.join(listed.withColumn("is_listed", F.lit(True)), "sid", "left")
+    return judged.withColumn("reason", F.coalesce("reason", F.when(is_unknown, UNKNOWN_SYSTEM))).drop("is_listed")
 
 
 def accepted_ladder_records(records: DataFrame, countries: DataFrame) -> DataFrame:

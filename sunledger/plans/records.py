@@ -14,6 +14,7 @@ from sunledger.operators import normalize, validate
 from sunledger.operators.merge import record_origin
 from sunledger.operators.rows import first_per_key, union_all
 from sunledger.operators.validate import MISSING_PARENT
+from sunledger.plans.batches import SeriesBatch
 from sunledger.plans.upsert import Merge, insert_missing, revise, upsert
 from sunledger.runtime import concurrently, materialize
 from sunledger.schemas import (
@@ -29,8 +30,8 @@ from sunledger.schemas import (
 from sunledger.sources.store import Store
 
 
-def read_series(records: DataFrame, source: Table, store: Store, newest_only: bool = True) -> DataFrame:
-    """Parse and judge daily or period records, once, for `normalize.series_updates` and `validate.rejections`.
+def read_series(records: DataFrame, source: Table, store: Store, newest_only: bool = True) -> SeriesBatch:
+    """Parse daily or period records, once, and judge them against the store's systems.
 
     Crawls overlap, so most records are outdated by a newer one for their period. With `newest_only`, these are
     dropped before their measures are read. Every rejected record stays.
@@ -51,7 +52,7 @@ def read_series(records: DataFrame, source: Table, store: Store, newest_only: bo
         "reason",
         validate.rejection(source),
     )
-    return materialize(typed, source.name)
+    return SeriesBatch(typed, ["daily"] if is_daily else list(PERIOD_SERIES), one_per_key=newest_only)
 
 
 def system_updates(records: DataFrame, countries: DataFrame) -> DataFrame:
@@ -70,14 +71,12 @@ def _revise_rejects(store: Store, source: Table, rejects: DataFrame, record_ids:
     revise(store, validate.REJECTED_RECORDS, rejects, record_ids, may_be_stale)
 
 
-def merge_series(typed: DataFrame, records: DataFrame, source: Table, store: Store) -> dict[str, Merge]:
+def merge_series(batch: SeriesBatch, records: DataFrame, source: Table, store: Store) -> dict[str, Merge]:
     """Merge what `read_series` made of some records into the table of each grain, and record the rejected ones."""
-    grains = ["daily"] if source is SCRAPED_DAYS else list(PERIOD_SERIES)
-    updates = {SERIES[grain]: normalize.series_updates(typed, grain) for grain in grains}
-    merges = [partial(upsert, store, table, rows, one_per_key=True) for table, rows in updates.items()]
-    reject = partial(_revise_rejects, store, source, validate.rejections(typed), records.select("record_id"))
+    merges = [partial(batch.merge_into, store, grain) for grain in batch.grains]
+    reject = partial(_revise_rejects, store, source, validate.rejections(batch.rows), records.select("record_id"))
     *merged, _ = concurrently(store.spark, [*merges, reject])
-    return dict(zip(grains, merged))
+    return dict(zip(batch.grains, merged))
 
 
 def upsert_days(records: DataFrame, store: Store) -> Merge:
@@ -107,10 +106,10 @@ def patch_systems(records: DataFrame, store: Store) -> Merge:
 def append_missing(records: DataFrame, store: Store, grain: str) -> Merge:
     """Add the readable rows of stored systems that the grain's table doesn't hold yet. Nothing is updated."""
     if grain == "daily":
-        typed = read_series(records, SCRAPED_DAYS, store, newest_only=False)
+        batch = read_series(records, SCRAPED_DAYS, store, newest_only=False)
     else:
-        typed = read_series(records.where(F.col("grain") == grain), SCRAPED_PERIODS, store, newest_only=False)
-    return insert_missing(store, SERIES[grain], normalize.series_updates(typed, grain), "origin.record_id")
+        batch = read_series(records.where(F.col("grain") == grain), SCRAPED_PERIODS, store, newest_only=False)
+    return insert_missing(store, SERIES[grain], batch.updates(grain), "origin.record_id")
 
 
 def accepted_table(source: Table) -> Table:

@@ -58,14 +58,16 @@ def scope_of(table: Table, keys: DataFrame) -> Scope:
     return [*scope, F.broadcast(keys.select("sid").distinct())] if n_systems <= MAX_BROADCAST_KEYS else scope
 
 
-def upsert(store: Store, table: Table | str, updates: DataFrame, one_per_key: bool = False) -> Merge:
+def upsert(
+    store: Store, table: Table | str, updates: DataFrame, one_per_key: bool = False, scope: Scope | None = None
+) -> Merge:
     """Merge updates into a table, creating it if needed.
 
     See `merge.changed_rows` for what updates look like. They are read several times, so they should be
-    stored and not parsed anew.
+    stored and not parsed anew. A caller that knows a `scope` which covers them saves one of those passes.
     """
     table = declared(table)
-    live = store.create([table]).live(table, scope_of(table, updates))
+    live = store.create([table]).live(table, scope_of(table, updates) if scope is None else scope)
     highest = _put_with_keys(store, table, merge.changed_rows(live, updates, table, one_per_key), table.key)
     return Merge(store, table, updates.where(none_null(table.key)), highest, one_per_key)
 

@@ -47,10 +47,10 @@ def _merged(
     spark: SparkSession, data_dir: str, output: str | None, source: Table, targets: Iterable[Table]
 ) -> dict[str, Merge]:
     """Merge a scraped table into the working store. Its records are parsed while their targets are being copied."""
-    store, raw = working_store(spark, data_dir, output, [SYSTEMS]), read_raw(spark, data_dir, source)
-    copy = partial(store.copy_from, Store(spark, data_dir), targets)
-    _, typed = concurrently(spark, [copy, partial(records.read_series, raw, source, store)])
-    return records.merge_series(typed, raw, source, store)
+    given, store, raw = Store(spark, data_dir), output_store(spark, output), read_raw(spark, data_dir, source)
+    parse = partial(records.read_series, raw, source, store if store.exists(SYSTEMS) else given)
+    batch, _ = concurrently(spark, [parse, partial(store.copy_from, given, [SYSTEMS, *targets])])
+    return records.merge_series(batch, raw, source, store)
 
 
 def normalize_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.operators import validate
 from sunledger.operators.merge import changed_rows
-from sunledger.operators.normalize import is_full_form, series_updates
+from sunledger.operators.normalize import is_full_form
 from sunledger.operators.rows import first_per_key, join_back
 from sunledger.plans import records
-from sunledger.plans.upsert import scope_of, upsert
+from sunledger.plans.upsert import upsert
 from sunledger.runtime import concurrently, materialize
 from sunledger.schemas import (
     BIGINT,
@@ -82,9 +82,9 @@ def _patch_batch(batch: DataFrame, store: Store) -> None:
 
 def _total_batch(batch: DataFrame, store: Store) -> None:
     """Record a batch's readings, then add up again the days of the countries that it touches."""
-    readings = series_updates(records.read_series(batch, SCRAPED_DAYS, store), "daily")
-    readings = readings.select(*LATEST_READINGS.stored_schema.names)
-    earlier = store.create([LATEST_READINGS]).live(LATEST_READINGS, scope_of(LATEST_READINGS, readings))
+    parsed = records.read_series(batch, SCRAPED_DAYS, store)
+    readings = parsed.updates("daily").select(*LATEST_READINGS.stored_schema.names)
+    earlier = store.create([LATEST_READINGS]).live(LATEST_READINGS, parsed.scope("daily"))
     store.put(LATEST_READINGS, changed_rows(earlier, readings, LATEST_READINGS, one_per_key=True))
     store.put(COUNTRY_TOTALS, touched_totals(store, readings))
 

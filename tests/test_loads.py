@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import merge
 from sunledger.operators.extract import REJECTED_ROWS
-from sunledger.operators.normalize import series_updates
 from sunledger.operators.rollups import ROLLUPS, rollup
 from sunledger.operators.validate import REJECTED_RECORDS
-from sunledger.plans import ingest, records, upsert
+from sunledger.plans import batches, ingest, records, upsert
 from sunledger.plans.rollups import refresh_rollup
 from sunledger.queries import collection, records_sql, reports, reports_sql
 from sunledger.queries import records as record_jobs
@@ -24,8 +23,10 @@ from sunledger.schemas import (
     DAILY,
     DAILY_MEASURES,
     SCRAPED_DAYS,
+    SCRAPED_PERIODS,
     SCRAPED_SYSTEMS,
     SCRAPED_TABLES,
+    SERIES,
     STORE_TABLES,
     SYSTEMS,
 )
@@ -139,8 +140,8 @@ def test_a_merge_reads_only_the_year_day_and_systems_of_its_batch(spark, store,
 
 @pytest.mark.parametrize("one_per_key", [False, True])
 def test_a_merge_reads_its_batch_and_the_stored_rows_once(store, odd, one_per_key):
-    typed = records.read_series(odd.read(SCRAPED_DAYS), SCRAPED_DAYS, store.copy_from(odd, [SYSTEMS, DAILY]))
-    updates = series_updates(typed, "daily")
+    batch = records.read_series(odd.read(SCRAPED_DAYS), SCRAPED_DAYS, store.copy_from(odd, [SYSTEMS, DAILY]))
+    updates = batch.updates("daily")
     assert updates.count() == updates.select(*DAILY.key).distinct().count()
     with patch.object(Store, "put") as put:
         upsert.upsert(store, DAILY, updates, one_per_key)
@@ -149,6 +150,36 @@ def test_a_merge_reads_its_batch_and_the_stored_rows_once(store, odd, one_per_ke
     assert len(scans) == 2 and plan.count("partial_max") == (not one_per_key)
 
 
+@pytest.mark.parametrize("source", [SCRAPED_DAYS, SCRAPED_PERIODS], ids=["days", "periods"])
+def test_a_batch_learns_its_scope_while_it_is_stored(odd, source):
+    def plan(table, scope):
+        return re.sub(r"(#|plan_id=)[0-9]+", "", physical_plan(odd.history(table, scope)))
+
+    batch = records.read_series(odd.read(source), source, odd)
+    for grain in batch.grains:
+        with patch.object(batches, "scope_of", side_effect=AssertionError("read the batch again")):
+            learnt = batch.scope(grain)
+        assert plan(SERIES[grain], learnt) == plan(SERIES[grain], upsert.scope_of(SERIES[grain], batch.updates(grain)))
+
+
+@pytest.mark.parametrize(("max_keys", "is_broadcast"), [(3, True), (2, False)])
+def test_the_systems_of_a_batch_are_counted_if_they_might_be_too_many(spark, store, monkeypatch, max_keys, is_broadcast):
+    sids = [-(2**63), 0, 2**63 - 1]
+    store.put(SYSTEMS, frame(spark, SYSTEMS, [{"sid": sid, "pk": pk, "country_sid": 7} for pk, sid in enumerate(sids)]))
+    days = [{"record_id": n, "crawl_id": 1, "sid": sids[n % 3], "date_text": f"{n + 1}/1/21"} for n in range(9)]
+    for module in (batches, upsert):
+        monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", max_keys)
+    batch = records.read_series(frame(spark, SCRAPED_DAYS, days), SCRAPED_DAYS, store)
+    assert len(batch.scope("daily")) == 1 + is_broadcast
+    assert batch.merge_into(store, "daily").outcome().where("action = 'inserted'").count() == 9
+
+
+def test_records_are_judged_by_the_systems_that_the_output_already_has(spark, store, odd_dir):
+    store.put(SYSTEMS, frame(spark, SYSTEMS, [{"sid": 41, "pk": 1, "country_sid": 7}]))
+    met = record_jobs.upsert_daily(spark, odd_dir, output=store.location).where("action != 'kept'")
+    assert {row.sid for row in met.collect()} == {41}
+
+
 def test_a_record_is_no_longer_rejected_once_its_system_has_arrived(spark, store, odd):
     def unknown_systems():
         return {row.sid for row in store.read(REJECTED_RECORDS).where("reason = 'unknown_system'").collect()}

@@ -80,6 +80,15 @@ def test_unknown_systems_are_broadcast_only_if_they_are_few(hot_rows, monkeypatc
     assert screened.where(F.col("reason") == validate.UNKNOWN_SYSTEM).count() == 20
 
 
+def test_records_are_read_once_if_the_known_systems_are_few(hot_rows, monkeypatch):
+    monkeypatch.setattr(validate, "lacking_parent", lambda *_: pytest.fail("searched the records for unknown sids"))
+    sound = hot_rows.withColumn("reason", F.when(F.col("sid") == 100, validate.BAD_PERIOD))
+    screened = validate.require_system(sound, hot_rows.where("sid <= 30"))
+    assert "BroadcastHashJoin" in final_plan(screened)
+    expected = [(None, 30_020), (validate.BAD_PERIOD, 1), (validate.UNKNOWN_SYSTEM, 59_979)]
+    assert_same_rows(screened.groupBy("reason").count(), expected)
+
+
 def test_a_system_loses_its_repeats_before_it_meets_in_one_task(spark, odd_dir):
     outages = reports.outage_runs(spark, odd_dir)
     assert "partial_min_by" in physical_plan(outages).rpartition("Exchange")[2]
