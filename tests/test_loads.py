@@ -163,7 +163,7 @@ def test_a_batch_learns_its_scope_while_it_is_stored(odd, source):
 
 
 @pytest.mark.parametrize(("max_keys", "is_broadcast"), [(3, True), (2, False)])
-def test_the_systems_of_a_batch_are_counted_if_they_might_be_too_many(spark, store, monkeypatch, max_keys, is_broadcast):
+def test_a_batchs_systems_are_counted_if_they_might_be_too_many(spark, store, monkeypatch, max_keys, is_broadcast):
     sids = [-(2**63), 0, 2**63 - 1]
     store.put(SYSTEMS, frame(spark, SYSTEMS, [{"sid": sid, "pk": pk, "country_sid": 7} for pk, sid in enumerate(sids)]))
     days = [{"record_id": n, "crawl_id": 1, "sid": sids[n % 3], "date_text": f"{n + 1}/1/21"} for n in range(9)]
