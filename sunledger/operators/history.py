@@ -15,6 +15,7 @@ from sunledger.operators import normalize
 from sunledger.operators.as_of import as_of_join
 from sunledger.operators.ordered import SLICE_ROWS, with_runs
 from sunledger.operators.rows import union_all
+from sunledger.runtime import distinct_in_parts, materialize
 from sunledger.schemas import DAILY
 
 TRACKED_SPECS = ("number_of_panels", "size_w", "inverter_size_w", "tilt_deg")
@@ -83,17 +84,18 @@ def days_with_specs(
     at_the_start = F.lit(_BEFORE_ALL_CRAWLS).alias("crawl_id")
     stored = systems.select("sid", at_the_start, F.lit("stored").alias("source"), *needed)
     specs, owned = union_all([scraped, stored]), days.where(F.col("sid").isNotNull())
-    joined = as_of_join(owned, specs, by=["sid"], on="crawl_id", ties=["record_id"], slice_rows=slice_rows)
-    typed = normalize.normalize_series(joined, "daily", ["record_id", "sid", "crawl_id", "version"])
+    typed = normalize.normalize_series(owned, "daily", ["record_id", "sid", "crawl_id"])
+    readable = typed.where(F.isnotnull("gen_date")).select("record_id", "sid", "crawl_id", "gen_date", "generated_kwh")
+    # Copies go while the rows are narrow. After the join, that would also keep a hot crawl from being split.
+    records = materialize(distinct_in_parts(readable, owned.count()), "days")
     return (
-        typed.where(F.col("gen_date").isNotNull())
+        as_of_join(records, specs, by=["sid"], on="crawl_id", ties=["record_id"], slice_rows=slice_rows)
         .withColumns({name: F.col(f"version.{name}") for name in needed})
         .select(
-            *("record_id", "sid", "crawl_id", "gen_date", "generated_kwh"),
+            *records.columns,
             F.coalesce("version.source", F.lit("none")).alias("spec_source"),
             F.col("version.record_id").alias("spec_record_id"),
             *fields,
             F.try_divide(F.col("generated_kwh").cast("double"), capacity_kw()).alias("kwh_per_kw"),
         )
-        .distinct()
     )

@@ -6,13 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sunledger import runtime
 from sunledger.operators import as_of
 from sunledger.operators.as_of import as_of_join
 from sunledger.operators.history import days_with_specs
 from sunledger.operators.ordered import SlicedGroups
 from sunledger.schemas import SCRAPED_DAYS, SCRAPED_SYSTEMS, SYSTEMS
 from tests.site import FORM
-from tests.tables import assert_same_rows, frame
+from tests.tables import assert_same_rows, frame, physical_plan
 
 
 def brute_force(rows, versions, direction, allow_equal, tolerance):
@@ -94,3 +95,26 @@ def test_an_extension_does_not_change_earlier_yields(spark):
     expected = [(1, "stored", None, 5.0), (2, "scraped", 9, 4.0), (3, "scraped", 9, 4.0), (4, "scraped", 6, 2.0)]
     expected += [(5, "scraped", 5, None), (6, "none", None, None)]
     assert_same_rows(found.select("record_id", "spec_source", "spec_record_id", "kwh_per_kw"), expected)
+
+
+def test_the_days_of_a_hot_crawl_do_not_meet_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    day = frame(session, SCRAPED_DAYS, [{"sid": 1, "crawl_id": 1, "date_text": "01/12/22", "generated_text": "20kWh"}])
+    delivered_twice = session.range(60_000).selectExpr("id % 30000 AS record_id")
+    days = runtime.materialize(delivered_twice.crossJoin(F.broadcast(day.drop("record_id"))), "days")
+    systems = frame(session, SYSTEMS, [{"sid": 1, "size_w": 4000.0}])
+    found = days_with_specs(days, frame(session, SCRAPED_SYSTEMS, []), systems)
+    assert sorted((row.record_id, row.kwh_per_kw) for row in found.collect()) == [(n, 5.0) for n in range(30_000)]
+    assert "skew=true" in physical_plan(found)
+
+
+def test_more_rows_make_more_tasks_that_drop_copies_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "DISTINCT_ROWS_PER_TASK", 500)
+    for count in (5_000, 20_000):
+        sizes = runtime.distinct_in_parts(spark.range(count), count).groupBy(F.spark_partition_id()).count()
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        assert total == count and largest < 600
