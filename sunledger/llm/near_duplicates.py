@@ -32,7 +32,7 @@ from sunledger.llm.columns import DOCUMENT_KEY, document_key, restore_rows, text
 from sunledger.llm.minhash import Similarity, hashed_sets, sketch, survivors
 from sunledger.llm.scratch import store
 from sunledger.operators.graph import connected_components, with_component
-from sunledger.operators.rows import first_per_key, join_back, oversized_groups
+from sunledger.operators.rows import any_of, first_per_key, join_back, oversized_groups
 from sunledger.runtime import broadcast_if_short
 
 _BATCH_BYTES = 1 << 20
@@ -197,14 +197,35 @@ def _slot_counts(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     return counts
 
 
+def _unsettled(meetings: DataFrame) -> DataFrame:
+    """The meetings of documents that a higher label awaits (`is_visitor`) or a lower one (`is_host`).
+
+    Most buckets lie in one block or have come to one label. Their documents end here, however many they are.
+    """
+    standing, insists = F.col("standing"), F.col("insists")
+    buckets = meetings.groupBy("bucket").agg(
+        F.min(standing).alias("lowest"),
+        F.max(standing).alias("highest"),
+        F.min(F.when(insists, standing)).alias("lowest_insisting"),
+        F.max(F.when(insists, standing)).alias("highest_insisting"),
+        any_of(F.min(f"own.{name}") < F.max(f"own.{name}") for name in _BLOCK).alias("spans_blocks"),
+    )
+    is_visitor = standing < F.when(insists, F.col("highest")).otherwise(F.col("highest_insisting"))
+    is_host = standing > F.when(insists, F.col("lowest")).otherwise(F.col("lowest_insisting"))
+    divided = join_back(meetings, buckets.where("spans_blocks AND lowest < highest"), "bucket")
+    roles = divided.select(*meetings.columns, is_visitor.alias("is_visitor"), is_host.alias("is_host"))
+    return roles.where("is_visitor OR is_host")
+
+
 def _visits(meetings: DataFrame) -> DataFrame:
     """Each document with the other blocks in which it must meet one of a higher label."""
+    unsettled = store(_unsettled(meetings), "unsettled")
     # A host is met by those who insist, and if it insists itself, by the others too.
     met_by = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("insists"))))
-    offers = meetings.select("bucket", met_by.alias("insists"), F.col("own").alias("block"), "standing")
+    offers = unsettled.where("is_host")
+    offers = offers.select("bucket", met_by.alias("insists"), F.col("own").alias("block"), "standing")
     hosts = offers.groupBy(*_MEETING, "block").agg(F.max("standing").alias("host_standing"))
-    highest = hosts.groupBy(*_MEETING).agg(F.max("host_standing").alias("highest"))
-    outsiders = join_back(meetings, highest, _MEETING).where("standing < highest")
+    outsiders = unsettled.where("is_visitor")
     visits = join_back(outsiders, hosts, _MEETING).where("standing < host_standing AND own != block")
     return visits.select("doc_id", "places", "block.*").distinct()
 

@@ -12,7 +12,7 @@ from sunledger.llm.minhash import Similarity, sketch, survivors
 from sunledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from sunledger.llm.scratch import store
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose, table
-from tests.tables import assert_same_rows, read_rows
+from tests.tables import assert_same_rows, read_rows, rows_made
 
 
 def brute_force(rows, length, percent):
@@ -89,6 +89,24 @@ def test_a_template_family_below_the_threshold_does_not_visit_itself(spark, monk
     assert stored["visits"].count() <= 50
 
 
+def test_settled_buckets_make_no_offers_and_no_visit_is_lost(spark):
+    draw = random.Random(6)
+    seats = [(doc_id, 1, (draw.randrange(3), draw.randrange(2)), draw.randrange(-2, 3)) for doc_id in range(80)]
+    mixed = [(*seat, bucket, draw.random() < 0.3) for seat in seats for bucket in draw.sample(range(50), 2)]
+    one_label = [(doc_id, 1, (9, doc_id % 20), 7, 100, True) for doc_id in range(1000, 3000)]
+    one_block = [(doc_id, 1, (8, 0), doc_id, 101, True) for doc_id in range(3000, 3250)]
+    columns = "doc_id long, places int, own struct<home: long, slice: int>, standing long, bucket long, insists boolean"
+    visits = near_duplicates._visits(spark.createDataFrame([*mixed, *one_label, *one_block], columns))
+    expected = {
+        (doc_id, 1, *block)
+        for doc_id, _, own, standing, bucket, insists in mixed
+        for _, _, block, host_standing, host_bucket, host_insists in mixed
+        if bucket == host_bucket and own != block and standing < host_standing and (insists or host_insists)
+    }
+    assert_same_rows(visits, expected)
+    assert 0 < rows_made(visits, "Generate") <= 2 * len(mixed)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = documents([prose(200, 1), prose(200, 1) + " more", prose(200, 2), None, None])
     docs = table(spark, [*rows, rows[0], rows[2], {"doc_id": None, "text": prose(9, 3)}])

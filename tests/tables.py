@@ -90,6 +90,22 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_made(result, operator):
+    """How many rows the plan's nodes of that name put out while the result was collected."""
+    pending, total = [result._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        pending += [children.apply(number) for number in range(children.size())]
+        if name == operator:
+            total += node.metrics().apply("numOutputRows").value()
+        elif name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+    return total
+
+
 @contextmanager
 def stop_once_at(table_name):
     """Expect the enclosed job to stop where it is about to put rows into a table."""
