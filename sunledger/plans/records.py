@@ -34,24 +34,18 @@ def read_series(records: DataFrame, source: Table, store: Store, newest_only: bo
     """Parse daily or period records, once, and judge them against the store's systems.
 
     Crawls overlap, so most records are outdated by a newer one for their period. With `newest_only`, these are
-    dropped before their measures are read. Every rejected record stays.
+    dropped, in a shuffle that carries the raw text of rejected records only. Every rejected record stays.
     """
     is_daily = source is SCRAPED_DAYS
     sound = validate.screen_days(records) if is_daily else validate.screen_periods(records)
     judged = validate.require_system(sound, store.history(SYSTEMS), records)
+    period, arrival = ["sid", "period_start", *([] if is_daily else ["grain"])], ["crawl_id", "record_id"]
+    measures = normalize.measures("daily" if is_daily else "monthly")
+    typed = judged.select(*period, *arrival, *measures, "reason", validate.rejection(source))
     if newest_only:
-        judged = judged.withColumn("rejected_id", F.when(F.isnotnull("reason"), F.col("record_id")))
-        period = ["sid", "period_start", "rejected_id", *([] if is_daily else ["grain"])]
-        judged = first_per_key(judged, period, F.desc("crawl_id"), F.desc("record_id"))
-    typed = judged.select(
-        "sid",
-        record_origin().alias("origin"),
-        F.lit("daily").alias("grain") if is_daily else "grain",
-        "period_start",
-        *normalize.measures("daily" if is_daily else "monthly"),
-        "reason",
-        validate.rejection(source),
-    )
+        typed = first_per_key(typed, [*period, "rejection.record_id"], *map(F.desc, arrival))
+    grain = F.lit("daily") if is_daily else F.col("grain")
+    typed = typed.withColumns({"origin": record_origin(), "grain": grain}).drop(*arrival)
     return SeriesBatch(typed, ["daily"] if is_daily else list(PERIOD_SERIES), one_per_key=newest_only)
 
 
@@ -68,6 +62,9 @@ def system_updates(records: DataFrame, countries: DataFrame) -> DataFrame:
 def _revise_rejects(store: Store, source: Table, rejects: DataFrame, record_ids: DataFrame) -> None:
     """Record a batch's rejects, and retire those of its records that have found their parent since."""
     may_be_stale = (F.col("table_name") == source.name) & (F.isnull("reason") | F.col("reason").isin(*MISSING_PARENT))
+    if store.exists(validate.REJECTED_RECORDS) and store.history(validate.REJECTED_RECORDS, [may_be_stale]).isEmpty():
+        # With nothing to retire, the batch's ids need no shuffle.
+        record_ids = record_ids.limit(0)
     revise(store, validate.REJECTED_RECORDS, rejects, record_ids, may_be_stale)
 
 

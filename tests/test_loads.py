@@ -150,6 +150,18 @@ def test_a_merge_reads_its_batch_and_the_stored_rows_once(store, odd, one_per_ke
     assert len(scans) == 2 and plan.count("partial_max") == (not one_per_key)
 
 
+def test_a_merge_and_its_new_keys_share_one_shuffle_of_the_updates(store, odd):
+    batch = records.read_series(odd.read(SCRAPED_DAYS), SCRAPED_DAYS, store.copy_from(odd, [SYSTEMS, DAILY]))
+    with patch.object(Store, "put") as put:
+        for one_per_key in (False, True):
+            upsert.upsert(store, DAILY, batch.updates("daily"), one_per_key, scope=())
+    joined, in_lanes = (call.args[1] for call in put.call_args_list)
+    plan = physical_plan(in_lanes)
+    # The other shuffle finds the live ones among the stored keys.
+    assert plan.count("Exchange") == 2 and plan.count("Sort [_lane") == 1 and "Join" not in plan
+    assert_same_rows(in_lanes, joined.collect())
+
+
 @pytest.mark.parametrize("source", [SCRAPED_DAYS, SCRAPED_PERIODS], ids=["days", "periods"])
 def test_a_batch_learns_its_scope_while_it_is_stored(odd, source):
     def plan(table, scope):
