@@ -8,6 +8,7 @@ from urllib.parse import unquote
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from sunledger.operators.rows import live_rows
@@ -187,3 +188,11 @@ def test_connection_settings_come_from_the_session(spark):
     found = database.Database.from_settings(session)
     assert found == database.Database("jdbc:postgresql://db.example/solar", {"password": "sesame"}, 3)
     assert "sesame" not in repr(found)
+
+
+def test_a_statement_is_run_again_only_after_a_deadlock(spark):
+    # These errors are made up for the test.
+    errors = [Py4JJavaError("failed", spark._jvm.java.sql.SQLException("", state)) for state in ("40001", "23505")]
+    with patch.object(database.Database, "_execute_once", side_effect=errors), pytest.raises(Py4JJavaError) as raised:
+        database.Database("jdbc:none").execute(spark, "DROP TABLE staged")
+    assert raised.value is errors[1]
