@@ -59,6 +59,7 @@ class ShardedIndex:
 
     Attributes:
         runs: The interleave before the first pass: one block, with one run per shard.
+        n_shards: How many shards there are.
     """
 
     def __init__(self, texts: DataFrame, phrasing: bwt.Phrasing, shard_bytes: int) -> None:
@@ -74,7 +75,7 @@ class ShardedIndex:
 
         self.phrasing, self._files = phrasing, files
         self.runs = store(texts.mapInArrow(build, RUNS), "shard-list")
-        self._n_shards = self.runs.count()
+        self.n_shards = self.runs.count()
 
     def per_shard(
         self, rows: DataFrame, work: Callable[[Shard, pa.Table], Iterator[pa.RecordBatch]], schema: str
@@ -86,7 +87,7 @@ class ShardedIndex:
             table = pa.Table.from_batches(batches).combine_chunks()
             yield from work(Shard(files, table["shard"][0].as_py()), table)
 
-        return rows.repartition(max(self._n_shards, 1), "shard").groupBy("shard").applyInArrow(visit, schema)
+        return rows.repartition(max(self.n_shards, 1), "shard").groupBy("shard").applyInArrow(visit, schema)
 
     def refine(self, runs: DataFrame, enough_bytes: int) -> DataFrame:
         """One pass: the runs of the blocks with one more symbol.

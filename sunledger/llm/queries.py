@@ -72,13 +72,17 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what removing all repeated strings of 400 bytes takes, and a digest of what it leaves."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_length=400).select(
+    """Per document, what removing all repeated strings of 400 bytes takes, and a digest of what it leaves.
+
+    `n_shared` counts the bytes in passages of over 50 words that another document has too, removed or not.
+    """
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_length=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.aggregate("shared", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"]).alias("n_shared"),
     )
 
 

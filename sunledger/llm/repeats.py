@@ -21,6 +21,7 @@ from sunledger.llm.batches import flat_bytes, ranges, run_starts
 from sunledger.llm.bwt import Phrasing
 from sunledger.llm.columns import text_or_empty
 from sunledger.llm.interleave import Shard, ShardedIndex
+from sunledger.llm.passages import SharedPassages
 from sunledger.llm.scratch import store
 from sunledger.operators.rows import join_back
 
@@ -31,12 +32,17 @@ _FLANKS = "prefix binary, common int, shard long, left binary, right binary, anc
 _FINDS = "shard long, anchors array<int>, min_lead int, max_lead int"
 
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+_SHARED = "shared array<struct<start: long, end: long>>"
 
 _FLANKS_AT_ONCE = 30_000
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, shard_bytes: int = 16 << 20, max_task_interval: int = 10_000
+    docs: DataFrame,
+    min_length: int = 400,
+    shard_bytes: int = 16 << 20,
+    max_task_interval: int = 10_000,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte that lies in a string of `min_length` bytes which also starts anywhere else.
 
@@ -47,11 +53,18 @@ def remove_repeats(
     A null text is empty. A text shorter than `min_length` stays, and one longer than a shard is kept in
     one piece. Every row is a text of its own, whatever its id, so repeated rows remove each other.
 
+    With `passage_words` there is also `shared`: the maximal runs of bytes in the passages of that many
+    words that another text has too, however they are spaced. It is judged on the input, by hashes, and
+    changes nothing that is removed, so it also shows the copied passages that are too short to go.
+
     `shard_bytes` and `max_task_interval` only divide the work: an interval of more suffixes than the
     latter is compared by an aggregation over the cluster instead of in one task.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
     index = ShardedIndex(texts, Phrasing(min_length), shard_bytes)
+    passages = None if passage_words is None else SharedPassages(passage_words, max(index.n_shards, 1))
+    # This comes first, so that its shuffle is freed before the passes fill the scratch space.
+    answers = passages and passages.answers(index)
     intervals = index.repeated_intervals()
     is_wide = F.col("block_width") > max_task_interval
 
@@ -67,7 +80,11 @@ def remove_repeats(
         finds = finds.union(_compare_across_tasks(store(flanks(intervals.where(is_wide)), "flanks"), min_length))
     # An empty find for every shard brings out those without repeats too.
     every_shard = index.runs.select("shard", F.array().cast("array<int>"), F.lit(0), F.lit(0))
-    return index.per_shard(store(finds, "repeats").union(every_shard), partial(_cut_out, min_length), _RESULT)
+    finds = store(finds, "repeats").union(every_shard)
+    if passages is None:
+        return index.per_shard(finds, partial(_cut_out, min_length), _RESULT)
+    both = finds.unionByName(answers, allowMissingColumns=True)
+    return index.per_shard(both, partial(_cut_out_and_mark, min_length, passages), f"{_RESULT}, {_SHARED}")
 
 
 def _cut_flanks(min_length: int, shard: Shard, runs: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -157,17 +174,32 @@ def _cut_out(min_length: int, shard: Shard, finds: pa.Table) -> Iterator[pa.Reco
     find, anchors = pc.list_parent_indices(finds["anchors"]).to_numpy(), pc.list_flatten(finds["anchors"]).to_numpy()
     starts = anchors.astype(np.int64) - finds["max_lead"].to_numpy()[find]
     ends = anchors.astype(np.int64) - finds["min_lead"].to_numpy()[find] + min_length
-    order = np.argsort(starts)
-    starts, ends = starts[order], np.maximum.accumulate(ends[order])
-    doc = np.searchsorted(offsets, starts, "right") - 1
-    opens_run = run_starts(doc) | (starts > np.roll(ends, 1))
-    starts, ends, doc = starts[opens_run], ends[np.roll(opens_run, -1)], doc[opens_run]
+    starts, ends, removed = _maximal_runs(starts, ends, offsets)
 
-    first_run, view, kept = np.searchsorted(doc, np.arange(len(offsets))), memoryview(data), []
+    first_run, view, kept = removed.offsets.to_numpy(), memoryview(data), []
     for number in range(len(docs)):
         own = slice(first_run[number], first_run[number + 1])
         gaps = zip([offsets[number], *ends[own]], [*starts[own], offsets[number + 1]])
         kept.append(b"".join(view[start:end] for start, end in gaps))
-    runs = pa.StructArray.from_arrays([starts - offsets[doc], ends - offsets[doc]], ["start", "end"])
-    removed = pa.ListArray.from_arrays(first_run, runs)
     yield pa.record_batch({"doc_id": docs["doc_id"], "n_bytes": np.diff(offsets), "removed": removed, "kept": kept})
+
+
+def _cut_out_and_mark(
+    min_length: int, passages: SharedPassages, shard: Shard, rows: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """The same with the documents' shared passages. The rows are the shard's finds and the answers to it."""
+    texts, is_answer = shard.docs()["text"], pc.field("anchors").is_null()
+    *_, shared = _maximal_runs(*passages.locate(texts, rows.filter(is_answer)), flat_bytes(texts)[1])
+    for docs in _cut_out(min_length, shard, rows.filter(~is_answer)):
+        yield docs.append_column("shared", shared)
+
+
+def _maximal_runs(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The starts and ends of the runs that ranges cover in a shard's bytes, and each document's list of its own."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    doc = np.searchsorted(offsets, starts, "right") - 1
+    opens_run = run_starts(doc) | (starts > np.roll(ends, 1))
+    starts, ends, doc = starts[opens_run], ends[np.roll(opens_run, -1)], doc[opens_run]
+    runs = pa.StructArray.from_arrays([starts - offsets[doc], ends - offsets[doc]], ["start", "end"])
+    return starts, ends, pa.ListArray.from_arrays(np.searchsorted(doc, np.arange(len(offsets))), runs)

@@ -12,7 +12,7 @@ from sunledger.llm import bwt, queries
 from sunledger.llm.interleave import ShardedIndex, in_shared_blocks
 from sunledger.llm.repeats import remove_repeats
 from sunledger.runtime import session_setting
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, write_folder
 from tests.tables import physical_plan, read_rows
 
 
@@ -29,6 +29,24 @@ def brute_force(texts, length):
         yield [run.span() for run in re.finditer(b"\1+", covered)], kept
 
 
+def brute_force_shared(texts, n_words):
+    """Per text, the runs of bytes in the passages that another text has too."""
+
+    def passages(text):
+        words = list(re.finditer(rb"[^\x20\x09-\x0D]+", text))
+        for first, last in zip(words, words[n_words - 1 :]):
+            yield hash(tuple(text[first.start() : last.end()].split())), first.start(), last.end()
+
+    encoded = [(text or "").encode() for text in texts]
+    holders = Counter(passage for text in encoded for passage in {passage for passage, *_ in passages(text)})
+    for text in encoded:
+        covered = bytearray(len(text))
+        for passage, start, end in passages(text):
+            if holders[passage] > 1:
+                covered[start:end] = b"\1" * (end - start)
+        yield [run.span() for run in re.finditer(b"\1+", covered)]
+
+
 def awkward_texts(length):
     draw, shared = random.Random(length), prose(length, "shared")
     texts = [*ODD_TEXTS, "a" * length, "b" * (length + 1), "é" * 4 * length, "abc" * length + "x" + "abc" * length]
@@ -57,6 +75,33 @@ def test_repeated_rows_and_null_ids_are_texts_of_their_own(spark):
     assert Counter((row.doc_id, row.kept) for row in found) == {(1, b""): 2, (None, prose(200, 2).encode()): 1}
 
 
+@pytest.mark.parametrize(("n_words", "shard_bytes"), [(51, 3000), (2, 1 << 20)])
+def test_shared_passages_equal_brute_force(spark, n_words, shard_bytes):
+    spaced = prose(60, "spaced", "de")
+    texts = [*awkward_texts(400), spaced, spaced.replace(" ", "\r\n\t"), spaced.upper()]
+    texts += ["x " * 90, " x" * 51, "y " * 90]
+    found = by_id(remove_repeats(table(spark, documents(texts)), shard_bytes=shard_bytes, passage_words=n_words))
+    for number, (shared, (runs, kept)) in enumerate(zip(brute_force_shared(texts, n_words), brute_force(texts, 400))):
+        assert [tuple(run) for run in found[number].shared] == shared, texts[number]
+        assert ([tuple(run) for run in found[number].removed], found[number].kept) == (runs, kept)
+
+
+def test_rows_share_passages_whatever_their_ids(spark):
+    given = [(1, "a b c"), (1, "a b c"), (None, "z a b c"), (None, "d e f d e f"), (2, None), (3, " "), (4, "a b")]
+    docs = table(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in given])
+    found = remove_repeats(docs, shard_bytes=1, passage_words=3).collect()
+    expected = [(1, (0, 5)), (1, (0, 5)), (None, (2, 7)), (None,), (2,), (3,), (4,)]
+    assert Counter((row.doc_id, *map(tuple, row.shared)) for row in found) == Counter(expected)
+
+
+def test_the_report_counts_a_passage_of_over_fifty_words_that_is_too_short_to_remove(spark, tmp_path):
+    over, fifty, own = (" ".join(f"{letter}{at}" for at in range(n)) for letter, n in zip("abc", (51, 50, 51)))
+    texts = [f"one {over}", f"{over} two", f"one {fifty}", f"{fifty} two", f"{own} and {own}"]
+    found = by_id(queries.repeated_passages(spark, write_folder(tmp_path, documents(texts))))
+    assert [found[number].n_removed for number in range(5)] == [0] * 5
+    assert [found[number].n_shared for number in range(5)] == [len(over), len(over), 0, 0, 0]
+
+
 def test_the_refined_interleave_spells_the_transform_of_all_texts(spark):
     phrasing, shared = bwt.Phrasing(40), prose(4, "shared")
     texts = [f"{prose(10, number)} {shared} {prose(10, -number - 1)}" for number in range(12)]
@@ -99,6 +144,8 @@ def test_the_runs_of_a_passage_in_every_shard_do_not_meet_in_one_task(spark):
 def test_report_on_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows, found = read_rows(folder, "documents"), by_id(queries.repeated_passages(spark, folder))
-    for row, (runs, kept) in zip(rows, brute_force([row["text"] for row in rows], 400)):
-        size = len(row["text"].encode())
-        assert found[row["doc_id"]][1:] == (size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+    texts = [row["text"] for row in rows]
+    for row, (runs, kept), shared in zip(rows, brute_force(texts, 400), brute_force_shared(texts, 51)):
+        size, n_shared = len(row["text"].encode()), sum(end - start for start, end in shared)
+        expected = (size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), n_shared)
+        assert found[row["doc_id"]][1:] == expected
