@@ -1,8 +1,8 @@
 """Finds the rows in which two versions of a table differ, without shuffling those in which they agree.
 
 Key ranges form a tree, and a range's digest is a sum of row hashes, so it depends on neither the order nor the
-layout of the rows. The search descends level by level into the ranges whose digests differ; each task sends on
-only its own sums. A range with changes keeps its digest with a chance of about 2 ** -64.
+layout of the rows. One pass compares the digests of the leaves, and each task sends on only its own sums. A range
+above them differs if one of its leaves does. A leaf with changes keeps its digest with a chance of about 2 ** -64.
 """
 
 from __future__ import annotations
@@ -35,19 +35,19 @@ def differing_parts(
 ) -> tuple[DataFrame, DataFrame]:
     """Both versions, narrowed to the ranges in which any column differs.
 
-    The ranges are broadcast, so narrowing shuffles no row. Where a level has too many for that, the descent
-    ends at the one above it.
+    The ranges are broadcast, so narrowing shuffles no row. Where a level has too many for that, the one above it
+    is worked out from them, without reading the versions again.
     """
-    parts = old, new
-    for level in levels:
-        ranges = materialize(_differing_ranges(*parts, level), "ranges")
+    ranges = below = None
+    for level in reversed(levels):
+        found = _differing_ranges(old, new, level) if below is None else _ranges_above(ranges, below, level)
+        ranges, below = materialize(found, "ranges"), level
         n_ranges, *extents = ranges.agg(F.count("*"), *[F.array(F.min(name), F.max(name)) for name in level]).first()
         if not n_ranges:
             return old.limit(0), new.limit(0)
-        if n_ranges > max_ranges:
-            break
-        parts = _within(old, level, ranges, extents), _within(new, level, ranges, extents)
-    return parts
+        if n_ranges <= max_ranges:
+            return _within(old, level, ranges, extents), _within(new, level, ranges, extents)
+    return old, new
 
 
 def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
@@ -81,6 +81,11 @@ def _differing_ranges(old: DataFrame, new: DataFrame, level: Level) -> DataFrame
     return digests.where(~F.col("_agrees")).drop("_agrees")
 
 
+def _ranges_above(ranges: DataFrame, level: Level, above: Level) -> DataFrame:
+    """The ranges of a higher level that hold some ranges."""
+    return ranges.select(*named(_range_of({name: bits - level[name] for name, bits in above.items()}))).distinct()
+
+
 def _within(rows: DataFrame, level: Level, ranges: DataFrame, extents: Sequence[Sequence[int]]) -> DataFrame:
     """The rows in some ranges. Their outer bounds reach the scan, which skips the folders and files beyond."""
     for (name, bits), (first, last) in zip(level.items(), extents):

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sunledger.functions.text import trim
@@ -30,7 +30,22 @@ from sunledger.schemas import (
 from sunledger.sources.store import Store
 
 
-def read_series(records: DataFrame, source: Table, store: Store, newest_only: bool = True) -> SeriesBatch:
+class RecordBatch(SeriesBatch):
+    """A batch of scraped records, and what its write saw of the `lowest` and `highest` id among the accepted ones."""
+
+    def __init__(self, typed: DataFrame, grains: Sequence[str], one_per_key: bool, ids: Observation) -> None:
+        super().__init__(typed, grains, one_per_key)
+        self._ids = ids
+
+    def accepted_ids(self) -> Column:
+        """A condition on `record_id` that every accepted record meets, even one that was dropped as outdated."""
+        if not self._max_systems():
+            # Spark loses an observation below a shuffle that turns out to be empty.
+            return F.lit(False)
+        return F.col("record_id").between(self._ids.get["lowest"], self._ids.get["highest"])
+
+
+def read_series(records: DataFrame, source: Table, store: Store, newest_only: bool = True) -> RecordBatch:
     """Parse daily or period records, once, and judge them against the store's systems.
 
     Crawls overlap, so most records are outdated by a newer one for their period. With `newest_only`, these are
@@ -42,11 +57,13 @@ def read_series(records: DataFrame, source: Table, store: Store, newest_only: bo
     period, arrival = ["sid", "period_start", *([] if is_daily else ["grain"])], ["crawl_id", "record_id"]
     measures = normalize.measures("daily" if is_daily else "monthly")
     typed = judged.select(*period, *arrival, *measures, "reason", validate.rejection(source))
+    accepted_id, ids = F.when(F.isnull("reason"), F.col("record_id")), Observation()
+    typed = typed.observe(ids, F.min(accepted_id).alias("lowest"), F.max(accepted_id).alias("highest"))
     if newest_only:
         typed = first_per_key(typed, [*period, "rejection.record_id"], *map(F.desc, arrival))
     grain = F.lit("daily") if is_daily else F.col("grain")
     typed = typed.withColumns({"origin": record_origin(), "grain": grain}).drop(*arrival)
-    return SeriesBatch(typed, ["daily"] if is_daily else list(PERIOD_SERIES), one_per_key=newest_only)
+    return RecordBatch(typed, ["daily"] if is_daily else list(PERIOD_SERIES), one_per_key=newest_only, ids=ids)
 
 
 def system_updates(records: DataFrame, countries: DataFrame) -> DataFrame:
@@ -59,19 +76,28 @@ def system_updates(records: DataFrame, countries: DataFrame) -> DataFrame:
     return materialize(union_all([listed, specs, locations]), "system-updates")
 
 
-def _revise_rejects(store: Store, source: Table, rejects: DataFrame, record_ids: DataFrame) -> None:
-    """Record a batch's rejects, and retire those of its records that have found their parent since."""
+def _revise_rejects(store: Store, source: Table, rejects: DataFrame, record_ids: DataFrame, *bounds: Column) -> None:
+    """Record a batch's rejects, and retire those of its records that have found their parent since.
+
+    A stream's batch is read with all its columns each time that its ids are, and `revise` makes up to three passes.
+    So it gets only the ids that wait for a parent, found in one. The accepted ids must all meet the `bounds`.
+    """
     may_be_stale = (F.col("table_name") == source.name) & (F.isnull("reason") | F.col("reason").isin(*MISSING_PARENT))
-    if store.exists(validate.REJECTED_RECORDS) and store.history(validate.REJECTED_RECORDS, [may_be_stale]).isEmpty():
-        # With nothing to retire, the batch's ids need no shuffle.
-        record_ids = record_ids.limit(0)
+    if store.exists(validate.REJECTED_RECORDS):
+        waiting = store.history(validate.REJECTED_RECORDS, [may_be_stale, *bounds]).select("record_id")
+        if waiting.isEmpty():
+            # With nothing to retire, the batch's ids need not be read.
+            record_ids = record_ids.limit(0)
+        else:
+            record_ids = materialize(waiting.join(record_ids, "record_id", "left_semi"), "waiting-ids")
     revise(store, validate.REJECTED_RECORDS, rejects, record_ids, may_be_stale)
 
 
-def merge_series(batch: SeriesBatch, records: DataFrame, source: Table, store: Store) -> dict[str, Merge]:
+def merge_series(batch: RecordBatch, records: DataFrame, source: Table, store: Store) -> dict[str, Merge]:
     """Merge what `read_series` made of some records into the table of each grain, and record the rejected ones."""
     merges = [partial(batch.merge_into, store, grain) for grain in batch.grains]
-    reject = partial(_revise_rejects, store, source, validate.rejections(batch.rows), records.select("record_id"))
+    rejects, record_ids = validate.rejections(batch.rows), records.select("record_id")
+    reject = partial(_revise_rejects, store, source, rejects, record_ids, batch.accepted_ids())
     *merged, _ = concurrently(store.spark, [*merges, reject])
     return dict(zip(batch.grains, merged))
 

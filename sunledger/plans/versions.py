@@ -40,8 +40,8 @@ def table_differences(old: Store, new: Store, table: Table) -> DataFrame:
     the live ones do too.
     """
     versions = _written_rows(old, table), _written_rows(new, table)
-    lowest, highest = versions[0].union(versions[1]).agg(F.min("sid"), F.max("sid")).first()
-    levels = levels_over("sid", lowest or 0, highest or 0, within=[YEAR] if table.period_column else [])
+    # Levels that aren't needed cost nothing, so the tree spans every possible sid and no scan looks for their bounds.
+    levels = levels_over("sid", -(2**63), 2**63 - 1, within=[YEAR] if table.period_column else [])
     live = [newest_live_rows(part, table).select(*table.columns) for part in differing_parts(*versions, levels)]
     return row_changes(*live, table.key, [name for name in table.columns if name not in ("pk", *table.key)])
 

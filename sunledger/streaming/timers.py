@@ -4,18 +4,12 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sunledger.functions.moments import event_time, in_micros, micros, spelled_out
-from sunledger.runtime import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # The resolution of Spark's watermarks.
 _TICK = datetime.timedelta(milliseconds=1)
@@ -24,45 +18,34 @@ _TICK = datetime.timedelta(milliseconds=1)
 def wake_ups(stream: DataFrame, key: Sequence[str], moment: str, after: datetime.timedelta, only: Column) -> DataFrame:
     """The key of each row that meets `only`, once the stream's clock is more than `after` past the row's moment.
 
-    The clock is the latest moment of all rows, read to the millisecond, and it takes effect in the next batch,
+    The clock is the latest moment of all rows, read as a `_step`, and it takes effect in the next batch,
     which Spark runs even if no data has come. A key may be named more often than needed. A row that is already
     overdue when it arrives may set no timer.
 
-    The state is two numbers for each key and stretch of time, and is gone once they have passed. So it holds
-    only the recent past, and a busy key is spread over tasks.
+    A timer is a group of a key and a step, which Spark hands out and forgets when the watermark reaches it. So the
+    state holds only the recent past, and a busy key is spread over tasks. The stream must run in append mode.
     """
-    lag = math.ceil(after / _TICK) + 1
-    due = micros(moment) + in_micros(after)
-    timer = F.struct(*key, F.floor(due.cast("decimal(19,0)") / in_micros(_TICK)).cast("bigint").alias("_due"))
-    timers = (
-        stream.withColumn("_clock", event_time(moment))
+    # The watermark trails the clock by the lag, and timers are set back by as much. That puts them before their row.
+    lag = 2 * math.ceil(after / _TICK) + 3
+    now, due = _step(F.col(moment)), _step(F.col(moment) + after)
+    # A deadline between two milliseconds can pass within its own step, so it has a timer there and one at the next.
+    timers = F.array(due + 1 - lag, F.when(due % 2 != 0, due - lag))
+    steps = F.array_append(F.when(only, F.array_compact(timers)).otherwise(F.array()), now)
+    return (
+        stream.select(*key, F.timestamp_millis(now).alias("_now"), F.explode(steps).alias("_step"))
+        .withColumn("_clock", F.timestamp_millis("_step"))
         .withWatermark("_clock", spelled_out(lag * _TICK))
-        # Spark would move a filter below the watermark, and the other rows would no longer advance the clock.
-        .select("_clock", F.inline(F.when(only, F.array(timer))))
-        .withColumn("_stretch", F.floor(F.col("_due") / lag))
-    )
-    return timers.groupBy(*key, "_stretch").applyInPandasWithState(
-        partial(_tick, names=list(key), lag=lag),
-        outputStructType=timers.select(*key).schema,
-        stateStructType="earliest bigint, latest bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        # Every row has advanced the clock with its own step. Only its timers go on.
+        .where(F.col("_clock") < F.col("_now"))
+        .groupBy(*key, "_clock")
+        .count()
+        .select(*key)
     )
 
 
-def _tick(
-    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, names: list[str], lag: int
-) -> Iterator[pd.DataFrame]:
-    """Name the key at every step of the clock from its earliest deadline until past its latest."""
-    earliest, latest = state.getOption or (math.inf, -math.inf)
-    for rows in filter(len, arrivals):
-        earliest, latest = min(earliest, int(rows["_due"].min())), max(latest, int(rows["_due"].max()))
-    clock = state.getCurrentWatermarkMs() + lag
-    if earliest <= clock:
-        yield pd.DataFrame([key[:-1]], columns=names)
-    if latest < clock:
-        state.remove()
-    else:
-        state.update((earliest, latest))
-        # A timeout fires once the watermark is beyond it, and Spark wants it positive.
-        state.setTimeoutTimestamp(max(max(earliest - 1, clock) - lag, 1))
+def _step(moment: Column) -> Column:
+    """A moment as a count of half milliseconds: even on a whole millisecond, and odd anywhere between two.
+
+    With one step to a tick of the watermark, a clock that stands on a deadline differs from one just past it.
+    """
+    return 2 * F.unix_millis(event_time(moment)) + (micros(moment) % in_micros(_TICK) != 0).cast("int")

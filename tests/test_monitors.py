@@ -3,6 +3,7 @@
 import datetime
 import random
 from collections import defaultdict
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -162,6 +163,26 @@ def test_a_timer_raises_an_alert_and_a_late_page_withdraws_it(deliver, store):
     assert alerts() == {2: (1, "failed")} and state_rows(running) == 0
 
 
+def test_timers_keep_their_state_without_python(deliver):
+    running = deliver(listings.keep_alerts_current, *[page("sid=1", at(100), "sid=1&p=2")] * 3)
+    assert [operator.operatorName for operator in running.lastProgress.stateOperators] == ["stateStoreSave"]
+    assert state_rows(running) == 1
+
+
+@pytest.mark.parametrize("patience", [HALF_AN_HOUR, HALF_AN_HOUR + datetime.timedelta(microseconds=400)])
+def test_a_timer_fires_as_soon_as_the_clock_is_past_its_deadline(deliver, store, patience):
+    def stalled_at(deadline):
+        deliver(job, page("nobody", deadline - HALF_AN_HOUR + patience, failed=True) | {"url": None})
+        return {row.owner_sid for row in written(store, STALLED_LISTINGS).collect()}
+
+    job, moments = partial(listings.keep_alerts_current, patience=patience), [at(100), at(101, 200), at(102, 500)]
+    deliver(job, *[page(f"sid={sid}", moment, f"sid={sid}&p=2") for sid, moment in enumerate(moments)] * 2)
+    assert stalled_at(at(130)) == set()
+    assert stalled_at(at(131, 201)) == {0, 1}
+    assert stalled_at(at(132, 500)) == {0, 1}
+    assert stalled_at(at(132, 1000)) == {0, 1, 2}
+
+
 def test_a_late_fetch_joins_two_closed_sessions_and_reads_no_others(spark, deliver, store):
     def reached(moment):
         fetches = system_fetches(frame(spark, CRAWL_PAGES, [page("sid=1", moment)]))

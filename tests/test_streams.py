@@ -126,3 +126,42 @@ def test_the_keys_of_all_fetches_are_kept_off_the_heap(spark, store, odd_dir):
     running = pages.keep_crawl_progress_current(stream, store)
     running.awaitTermination()
     assert all("rocksdbPutCount" in state.customMetrics for state in running.lastProgress.stateOperators)
+
+
+@pytest.fixture
+def deliver_days(spark, store, tmp_path):
+    """Stream one more file of made-up records, given as id, sid and day. Returns how often Spark read them."""
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    store.put(SYSTEMS, frame(spark, SYSTEMS, [{"sid": 1, "pk": 1, "country_sid": 7}]))
+
+    def run(*days):
+        rows = [{"record_id": number, "crawl_id": 1, "sid": sid, "date_text": day} for number, sid, day in days]
+        pq.write_table(to_arrow(SCRAPED_DAYS, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        running = records.keep_daily_current(files.read_stream(spark, str(inbox), SCRAPED_DAYS), store)
+        running.awaitTermination()
+        return sum(progress.numInputRows for progress in running.recentProgress) / max(len(rows), 1)
+
+    return run
+
+
+def test_a_batch_of_days_is_read_again_only_if_rejects_wait_among_its_ids(deliver_days):
+    assert deliver_days((5000, 99, "01/02/22"), (1, 1, "01/02/22")) == 1
+    assert deliver_days(*((number, 1, "02/02/22") for number in range(6000, 9000))) == 1
+    assert deliver_days(*((number, 1, "03/02/22") for number in range(1001, 6000, 2))) == 2
+
+
+def test_rejects_are_retired_by_id_among_outdated_repeated_and_empty_records(spark, store, deliver_days):
+    def rejects():
+        return store.live(REJECTED_RECORDS).select("record_id", "reason")
+
+    day = "01/02/22"
+    deliver_days((1, 2, day), (2, 2, day), (3, 98, day), (4, 99, day), (5, None, day), (6, 1, None), (None, 99, day))
+    store.put(SYSTEMS, frame(spark, SYSTEMS, [{"sid": 2, "pk": 2, "country_sid": 7}]))
+    standing = [(4, "unknown_system"), (5, "missing_sid"), (6, "bad_period"), (None, "unknown_system")]
+    deliver_days()
+    deliver_days((4, 99, day), (5, None, day))
+    assert_same_rows(rejects(), [*standing, *((number, "unknown_system") for number in (1, 2, 3))])
+    # Record 1 is outdated by 7 within its batch, 2 is not sent again, and the id 3 comes back with another system.
+    deliver_days((1, 2, day), (1, 2, day), (7, 2, day), (3, 1, day), (4, 99, day), (None, 1, "02/02/22"))
+    assert_same_rows(rejects(), [*standing, (2, "unknown_system")])

@@ -73,3 +73,29 @@ def test_only_the_ranges_that_differ_are_shuffled(spark, tmp_path):
     assert_same_rows(part.groupBy("sid").count(), [(0, 10), (7000, 10), (7001, 10)])
     assert "hashpartitioning" not in physical_plan(part) and "LessThanOrEqual(sid,7001)" in physical_plan(part)
     assert [part.count() for part in differing_parts(old, new, levels, max_ranges=2)] == [2 * 128 * 10] * 2
+
+
+def test_one_pass_over_each_version_finds_the_ranges_that_differ(spark, store, odd_dir, monkeypatch):
+    old, reads, history = Store(spark, odd_dir), spark.sparkContext.accumulator(0), Store.history_by_year
+    store.replace(MONTHLY, old.read(MONTHLY).withColumn("fit_credit", F.lit("another")))
+    n_rows = old.read(MONTHLY).count()
+    counted = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(Store, "history_by_year", lambda *args: history(*args).where(counted()))
+    table_differences(old, store, MONTHLY)
+    assert reads.value == 2 * n_rows
+
+
+@pytest.mark.parametrize(("max_ranges", "sids"), [(9, [-3, 1, 2]), (3, range(-4, 4)), (1, [*range(-8, 8), None])])
+def test_null_keys_and_repeated_rows_at_each_level(spark, max_ranges, sids):
+    rows = [(sid, None) for sid in (*range(-8, 8), None)] * 2
+    changed = [*rows[:-1], (-3, "new"), (1, None), (2, "")]
+    old, new = (spark.createDataFrame(version, "sid long, note string") for version in (rows, changed))
+    parts = differing_parts(old, new, [{"sid": 2}, {"sid": 0}], max_ranges)
+    for part, version in zip(parts, (rows, changed)):
+        assert_same_rows(part, [row for row in version if row[0] in sids])
+
+
+def test_empty_versions(spark):
+    rows, levels = spark.createDataFrame([(1, None)], "sid long, note string"), levels_over("sid", 0, 2**20)
+    assert [part.count() for part in differing_parts(rows.limit(0), rows, levels)] == [0, 1]
+    assert [part.count() for part in differing_parts(rows.limit(0), rows.limit(0), levels)] == [0, 0]
