@@ -37,6 +37,10 @@ class RecordBatch(SeriesBatch):
         super().__init__(typed, grains, one_per_key)
         self._ids = ids
 
+    def rejects(self) -> DataFrame:
+        """The rejected records, each once, as `REJECTED_RECORDS` rows."""
+        return validate.rejections(self.rows, may_repeat=not self._one_per_key)
+
     def accepted_ids(self) -> Column:
         """A condition on `record_id` that every accepted record meets, even one that was dropped as outdated."""
         if not self._max_systems():
@@ -60,7 +64,9 @@ def read_series(records: DataFrame, source: Table, store: Store, newest_only: bo
     accepted_id, ids = F.when(F.isnull("reason"), F.col("record_id")), Observation()
     typed = typed.observe(ids, F.min(accepted_id).alias("lowest"), F.max(accepted_id).alias("highest"))
     if newest_only:
-        typed = first_per_key(typed, [*period, "rejection.record_id"], *map(F.desc, arrival))
+        # The reason follows from the rest of the key, so it splits no group. Sorting by it first puts the rejected
+        # records together in each stored file, and a scan for them then skips the Parquet pages of the others.
+        typed = first_per_key(typed, ["reason", *period, "rejection.record_id"], *map(F.desc, arrival))
     grain = F.lit("daily") if is_daily else F.col("grain")
     typed = typed.withColumns({"origin": record_origin(), "grain": grain}).drop(*arrival)
     return RecordBatch(typed, ["daily"] if is_daily else list(PERIOD_SERIES), one_per_key=newest_only, ids=ids)
@@ -96,7 +102,7 @@ def _revise_rejects(store: Store, source: Table, rejects: DataFrame, record_ids:
 def merge_series(batch: RecordBatch, records: DataFrame, source: Table, store: Store) -> dict[str, Merge]:
     """Merge what `read_series` made of some records into the table of each grain, and record the rejected ones."""
     merges = [partial(batch.merge_into, store, grain) for grain in batch.grains]
-    rejects, record_ids = validate.rejections(batch.rows), records.select("record_id")
+    rejects, record_ids = batch.rejects(), records.select("record_id")
     reject = partial(_revise_rejects, store, source, rejects, record_ids, batch.accepted_ids())
     *merged, _ = concurrently(store.spark, [*merges, reject])
     return dict(zip(batch.grains, merged))

@@ -17,6 +17,7 @@ from sunledger.plans import batches, ingest, records, upsert
 from sunledger.plans.rollups import refresh_rollup
 from sunledger.queries import collection, records_sql, reports, reports_sql
 from sunledger.queries import records as record_jobs
+from sunledger.runtime import session_setting
 from sunledger.schemas import (
     COUNTRIES,
     CRAWL_PAGES,
@@ -40,6 +41,7 @@ from tests.tables import (
     open_duckdb,
     physical_plan,
     read_rows,
+    rows_made,
     stop_once_at,
     write_tables,
 )
@@ -213,6 +215,44 @@ def test_replaying_older_system_records_undoes_nothing(store, odd):
     assert_same_rows(store.read(SYSTEMS), patched)
 
 
+def test_rejects_are_listed_without_reading_the_whole_batch_or_shuffling_again(spark, store):
+    store.replace(SYSTEMS, frame(spark, SYSTEMS, [{"pk": sid, "sid": sid, "country_sid": 1} for sid in range(1000)]))
+    # Made-up records of 100 days for each system; one day in a hundred is unreadable.
+    day = F.date_format(F.date_add(F.lit(datetime.date(2022, 1, 1)), (F.col("id") % 100).cast("int")), "dd/MM/yy")
+    cells = {"record_id": F.col("id"), "sid": F.expr("id div 100"), "date_text": F.when(F.col("id") % 100 > 0, day)}
+    days = spark.range(100_000).crossJoin(frame(spark, SCRAPED_DAYS, [{"crawl_id": 1}])).withColumns(cells)
+    with session_setting(spark, "spark.sql.shuffle.partitions", "1"):
+        batch = records.read_series(days.select(*SCRAPED_DAYS.columns), SCRAPED_DAYS, store)
+    rejects = batch.rejects()
+    found = [(row.sid, row.record_id, json.loads(row.raw_values)["record_id"]) for row in rejects.collect()]
+    assert sorted(found) == [(sid, 100 * sid, 100 * sid) for sid in range(1000)]
+    assert batch.updates("daily").count() == 99_000
+    assert 1000 <= rows_made(rejects, "Scan parquet ") <= 25_000 and "Exchange" not in physical_plan(rejects)
+
+
+@pytest.mark.parametrize("newest_only", [True, False])
+@pytest.mark.parametrize("record_ids", [[], [1, 2], [3, 4, 5, 6], [1, 2, 3, 4, 5, 6]])
+def test_each_reject_is_listed_once_among_nulls_and_copies(spark, store, record_ids, newest_only):
+    store.replace(SYSTEMS, frame(spark, SYSTEMS, [{"pk": 1, "sid": 1, "country_sid": 1}]))
+    # Made-up records, each with the reason for which it is rejected.
+    cases = [
+        (1, 1, "01/02/22", None),
+        (2, 1, "01/02/22", None),
+        (3, None, None, "missing_sid"),
+        (4, None, None, "missing_sid"),
+        (5, 1, None, "bad_period"),
+        (6, 2, "01/02/22", "unknown_system"),
+        (6, 2, "", "bad_period"),
+    ]
+    cases = [case for case in cases if case[0] in record_ids]
+    days = [{"record_id": number, "crawl_id": 1, "sid": sid, "date_text": text} for number, sid, text, _ in cases]
+    batch = records.read_series(frame(spark, SCRAPED_DAYS, days * 2), SCRAPED_DAYS, store, newest_only)
+    rejects = batch.rejects().select("record_id", "sid", "raw_label", "reason")
+    assert_same_rows(rejects, [case for case in cases if case[-1]])
+    accepted = [(number,) for number, *_, reason in cases if reason is None]
+    assert_same_rows(batch.updates("daily").select("origin.record_id"), accepted[-1:] if newest_only else accepted * 2)
+
+
 def test_every_record_is_either_accepted_or_rejected_even_if_its_parent_came_late(spark, store, odd, odd_dir):
     early = {table: odd.read(table) for table in SCRAPED_TABLES}
     records.quarantine(early | {SCRAPED_SYSTEMS: early[SCRAPED_SYSTEMS].where("kind != 'ladder'")}, odd, store)
