stream_stalled_listings: find a page's Next link without parsing its tables

Symptom: About half of the job's CPU went to Python, which extracted every row, cell and form value of each page although only its Next link is used.
Evidence: Python took 513 of 1,034 CPU seconds per GB, and the three stages that read the HTML were the longest.
Fix: read_page now takes the parts that are wanted; for the link alone it reads just the anchor that holds the label, and the whole page only where the label's element depends on earlier markup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1468 -> 624 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.96 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 118 -> 110 MB; at 6 GB of input CPU 4726 -> 1239 s, shuffle 0.80 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 5.46 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 237 -> 168 MB; with hot keys, at 1 GB of input CPU 1451 -> 638 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
 # What marks the parts of the site's pages.
@@ -21,6 +22,8 @@ NEXT_LABEL = "Next"
 MAP_MARKER = "var mymap = L.map"
 MAP_CENTRE = re.compile(r"center:\s*\[([0-9.-]+),\s*([0-9.-]+)\]")
 
+PARTS = ("data_rows", "ladder_rows", "form_values", "latitude_text", "longitude_text", "next_href")
+
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ROW_BOUNDARIES = frozenset("tr thead tbody tfoot".split())
 
@@ -49,6 +52,9 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _QUERY_AMPERSAND = re.compile(r"&(?=\w+=)", re.ASCII)
 
+# The groups of one match of `_TOKEN`.
+_Token = tuple[str, ...]
+
 
 def _decode(text: str) -> str:
     try:
@@ -66,6 +72,38 @@ def _attribute(attributes: str, wanted: str) -> str | None:
     return None
 
 
+def _may_spell_label(markup: str) -> bool:
+    return NEXT_LABEL in markup or "&#" in markup
+
+
+def _opened_by(token: _Token) -> str | None:
+    """The element that a token opens, and that therefore holds the token's text."""
+    *_, closing, name, _, _ = token
+    return None if closing or not name or name.lower() in _VOID_ELEMENTS else name.lower()
+
+
+def _labelled(tokens: list[_Token]) -> Iterator[_Token]:
+    """The tokens whose text has the Next label and may be an anchor's own."""
+    for token in tokens:
+        row, text = token[0], token[-1]
+        if row and _may_spell_label(row):
+            yield from _labelled(_TOKEN.findall(row))
+        if text and _may_spell_label(text) and NEXT_LABEL in _decode(text) and _opened_by(token) in ("a", None):
+            yield token
+
+
+def _needed_for_link(tokens: list[_Token]) -> list[_Token]:
+    """Those of a page's tokens that must be read to find its Next link.
+
+    A label right after an anchor's start tag is that anchor's own text, whatever came before. Anywhere else,
+    it takes the whole page to tell which element holds it.
+    """
+    first = next(_labelled(tokens), None)
+    if first is None:
+        return []
+    return [first] if _opened_by(first) == "a" else tokens
+
+
 @dataclass
 class _Anchor:
     attributes: str
@@ -146,8 +184,8 @@ class _PageReader:
         self.scope = _Scope()
         self.at_first_child = True
 
-    def read(self, markup: str) -> None:
-        for row, text_element, _, content, closing, name, attributes, text in _TOKEN.findall(markup):
+    def read(self, tokens: list[_Token]) -> None:
+        for row, text_element, _, content, closing, name, attributes, text in tokens:
             if closing:
                 self.end(name.lower())
             elif name:
@@ -223,9 +261,9 @@ class _PageReader:
     def plain_row(self, markup: str) -> None:
         scope = self.scope
         self.start("tr", "")
-        if scope.ladder_row or NEXT_LABEL in markup or "&#" in markup:
+        if scope.ladder_row or _may_spell_label(markup):
             # An anchor in it may be a ladder link or a Next link, perhaps spelled in entities: read every tag.
-            self.read(markup)
+            self.read(_TOKEN.findall(markup))
             return
         texts = _PLAIN_CELL.findall(markup)
         scope.cells += [text or None for text in (map(_decode, texts) if "&" in markup else texts)]
@@ -242,12 +280,12 @@ class _PageReader:
         self.at_first_child = False
 
 
-def read_page(markup: str) -> dict[str, object]:
-    """The data rows, ladder rows, form values, map centre and Next link of a page. Never raises."""
-    page = _PageReader()
-    page.read(markup)
+def read_page(markup: str, parts: Collection[str] = PARTS) -> dict[str, object]:
+    """The data rows, ladder rows, form values, map centre and Next link of any markup, or just the named `parts`."""
+    page, tokens = _PageReader(), _TOKEN.findall(markup)
+    page.read(_needed_for_link(tokens) if set(parts) == {"next_href"} else tokens)
     centre = MAP_CENTRE.search(page.map_script or "")
-    return {
+    found = {
         "data_rows": page.table_rows[HEADER_ROWS:],
         "ladder_rows": [row.as_record() for row in page.ladder_rows],
         "form_values": page.form_values,
@@ -255,3 +293,4 @@ def read_page(markup: str) -> dict[str, object]:
         "longitude_text": centre and centre[2],
         "next_href": page.next_href,
     }
+    return {name: found[name] for name in parts}

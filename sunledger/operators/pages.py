@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,7 +50,7 @@ def classify(fetches: DataFrame) -> DataFrame:
     return fetches.withColumn("kind", urls.page_kind("url")).withColumns(tags)
 
 
-def _read_html(fetches: DataFrame, parts: Iterable[str]) -> DataFrame:
+def _read_html(fetches: DataFrame, parts: Collection[str]) -> DataFrame:
     """Replace the `html` column by the named parts of each page's content."""
     header = fetches.drop("html").schema
     content = struct_of({name: _PAGE_CONTENT[name] for name in parts})
@@ -60,7 +60,7 @@ def _read_html(fetches: DataFrame, parts: Iterable[str]) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _PAGES_PER_STEP):
                 *kept, bodies = batch.slice(start, _PAGES_PER_STEP).columns
-                pages = [markup.read_page((body or b"").decode(errors="replace")) for body in bodies.to_pylist()]
+                pages = [markup.read_page((body or b"").decode(errors="replace"), parts) for body in bodies.to_pylist()]
                 yield pa.record_batch([*kept, *pa.array(pages, content_type).flatten()], names=names)
 
     as_bytes = fetches.select(*header.names, F.col("html").cast("binary"))

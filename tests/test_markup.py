@@ -1,13 +1,17 @@
 """Reading one page. All markup here is made up, much of it deliberately sloppy."""
 
 import time
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sunledger.functions.markup import read_page
+from sunledger.functions.markup import _PageReader, read_page
+from sunledger.operators.pages import classify, timed_links
+from sunledger.schemas import CRAWL_PAGES
 from tests import brute_force
+from tests.tables import assert_same_rows, frame
 
 HEADER = "<table id=tb><tr><td>title<tr><th>Date"
 
@@ -37,10 +41,32 @@ def test_cell_text_is_the_first_text_node(rows, cells):
         ('<a href="x"><i>Back</i>Next</a>', "x"),
         ('<a href="x">next</a><a href="x"><i>Next</i></a><a href="x">To<br>Next</a><span>Next</span>', None),
         ("<!-- <a href=x>Next</a> --><script>'<a href=x>Next</a>'</script>", None),
+        ('<table><tr><td>Next day</td><td><a href="x">&#78;e&#1;xt</a></td></tr></table><a href=y>Next', "x"),
+        ("<b><a href=x></b>Next<a href=y></b>Next", "y"),
+        ("<a href=x><table><tr><td>Next</td></tr></table>Next", "x"),
+        ('<a href=x title="> Next">Back</a>Next<a href=y>Next', "y"),
+        ("", None),
     ],
 )
 def test_next_link(html, href):
     assert read_page(html)["next_href"] == href
+    assert read_page(html, ["next_href"]) == {"next_href": href}
+
+
+@pytest.mark.parametrize(("pager", "href", "opened"), [('<a href="?p=2">Next</a>', "?p=2", ["a"]), ("", None, [])])
+def test_the_link_alone_is_found_without_following_the_other_elements(pager, href, opened):
+    html = HEADER + '<tr><td><a href="#">1/1/21</a></td><td>Next week</td></tr>' * 30 + f"</table><div>{pager}</div>"
+    with patch.object(_PageReader, "start", autospec=True, side_effect=_PageReader.start) as start:
+        assert read_page(html, ["next_href"]) == {"next_href": href}
+    assert [call.args[1] for call in start.call_args_list] == opened
+
+
+def test_links_of_null_empty_and_repeated_pages(spark):
+    url, link = "list.jsp?sid=1", '<a href="?sid=1&p=2">Next</a>'
+    pages = [(url, link), (url, link), (url, None), (url, ""), (None, link)]
+    fetches = frame(spark, CRAWL_PAGES, [{"crawl_id": 1, "url": url, "html": html} for url, html in pages])
+    expected = [*[(url, True, f"{url}&p=2")] * 2, (url, False, None), (url, True, None), (None, True, None)]
+    assert_same_rows(timed_links(classify(fetches)).select("url", "has_html", "next_url"), expected)
 
 
 def test_a_ladder_link_is_the_first_element_in_its_parent():
@@ -87,12 +113,14 @@ def tables_of(content):
 @given(tables_of(st.one_of(INLINE, INLINE, INLINE, tables_of(INLINE))))
 def test_reading_agrees_with_a_document_tree(html):
     assert read_page(html) == brute_force.read_page(html)
+    assert read_page(html, ["next_href"]).items() <= read_page(html).items()
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(INLINE | st.sampled_from([*"<>/\"'=&", "<tr>", "<td>", "</td>", "</table>", HEADER, "<a", "<!--"])))
 def test_broken_markup_never_raises(pieces):
     assert set(read_page("".join(pieces))) >= {"data_rows", "next_href"}
+    assert read_page("".join(pieces), ["next_href"]).items() <= read_page("".join(pieces)).items()
 
 
 @pytest.mark.parametrize(
@@ -101,4 +129,5 @@ def test_broken_markup_never_raises(pieces):
 def test_junk_takes_linear_time(piece):
     started = time.process_time()
     read_page("<p>&#" + piece * 50_000)
+    read_page("<p>&#" + piece * 50_000 + "Next", ["next_href"])
     assert time.process_time() - started < 5
