diff_store_versions: count and bound the differing ranges as they are written

Symptom: For each of the six tables, the differing key ranges were written and at once read back, only to learn their number and outer bounds.
Evidence: Those extra jobs made up 6 of 118 scans and 12 of 134 stages, and each held up its table's comparison.
Fix: The write itself now observes the count and the bounds, so the extra jobs are gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1662 -> 1637 s, shuffle 2.02 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 3.34 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 6058 -> 5393 s, shuffle 15.26 -> 15.24 GB, spill 0.00 -> 0.00 GB, read 32.10 -> 20.09 GB, longest task 51 -> 51 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1783 -> 1433 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 3.44 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sunledger.operators.rows import all_of, named
@@ -41,8 +41,8 @@ def differing_parts(
     ranges = below = None
     for level in reversed(levels):
         found = _differing_ranges(old, new, level) if below is None else _ranges_above(ranges, below, level)
-        ranges, below = materialize(found, "ranges"), level
-        n_ranges, *extents = ranges.agg(F.count("*"), *[F.array(F.min(name), F.max(name)) for name in level]).first()
+        ranges, n_ranges, extents = _store_ranges(found)
+        below = level
         if not n_ranges:
             return old.limit(0), new.limit(0)
         if n_ranges <= max_ranges:
@@ -86,6 +86,16 @@ def _ranges_above(ranges: DataFrame, level: Level, above: Level) -> DataFrame:
     return ranges.select(*named(_range_of({name: bits - level[name] for name, bits in above.items()}))).distinct()
 
 
+def _store_ranges(ranges: DataFrame) -> tuple[DataFrame, int, list[tuple[int, int]]]:
+    """The ranges from storage, with their number and each column's first and last, as their write saw them."""
+    firsts = {f"first_{name}": F.min(name) for name in ranges.columns}
+    lasts = {f"last_{name}": F.max(name) for name in ranges.columns}
+    written = Observation()
+    stored = materialize(ranges.observe(written, F.count("*").alias("n_ranges"), *named(firsts | lasts)), "ranges")
+    seen = written.get
+    return stored, seen["n_ranges"], [(seen[first], seen[last]) for first, last in zip(firsts, lasts)]
+
+
 def _within(rows: DataFrame, level: Level, ranges: DataFrame, extents: Sequence[Sequence[int]]) -> DataFrame:
     """The rows in some ranges. Their outer bounds reach the scan, which skips the folders and files beyond."""
     for (name, bits), (first, last) in zip(level.items(), extents):

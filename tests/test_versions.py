@@ -5,10 +5,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from sunledger.operators import difference
 from sunledger.operators.difference import differing_parts, levels_over, row_changes
 from sunledger.plans.ingest import ingest_all
 from sunledger.plans.versions import changes_table, table_differences
 from sunledger.queries.storage import diff_store_versions
+from sunledger.runtime import materialize
 from sunledger.schemas import CRAWL_PAGES, DAILY, MONTHLY, STORE_TABLES, SYSTEMS
 from sunledger.sources.store import Store
 from tests.brute_force import Collector, Crawl
@@ -85,6 +87,22 @@ def test_one_pass_over_each_version_finds_the_ranges_that_differ(spark, store, o
     assert reads.value == 2 * n_rows
 
 
+def test_ranges_are_counted_and_bounded_without_reading_them_back(spark, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(difference, "materialize", lambda *args: materialize(*args).where(counted()))
+    same, added = [(2020, 1), (2021, 5), (2023, 9)], [(2021, 7), (2022, -3)]
+    old, new = (spark.createDataFrame(rows, "year int, sid long") for rows in (same, same + added))
+    _, part = differing_parts(old, new, [{"year": 0, "sid": 0}])
+    assert reads.value == 0
+    assert_same_rows(part, added)
+
+
+def test_equal_versions_with_nulls_and_repeats_have_no_differing_parts(spark):
+    rows = spark.createDataFrame([(1, None), (None, ""), (None, None)] * 2, "sid long, note string")
+    assert [part.count() for part in differing_parts(rows, rows, [{"sid": 0}])] == [0, 0]
+
+
 @pytest.mark.parametrize(("max_ranges", "sids"), [(9, [-3, 1, 2]), (3, range(-4, 4)), (1, [*range(-8, 8), None])])
 def test_null_keys_and_repeated_rows_at_each_level(spark, max_ranges, sids):
     rows = [(sid, None) for sid in (*range(-8, 8), None)] * 2
